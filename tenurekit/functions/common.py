@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -43,6 +43,11 @@ def stacked(columns: Sequence[str], name: str, value: str, cast: str | None = No
     return F.inline(F.array(*pairs))
 
 
+def single_row(spark: SparkSession) -> DataFrame:
+    """One row to select constants from. Uniting it with an input keeps fixed result rows when that is empty."""
+    return spark.range(0, 1, 1, 1)
+
+
 def constant_array(values: Sequence, element_type: str) -> Column:
     """A long array constant, handed to the JVM in one call instead of one per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

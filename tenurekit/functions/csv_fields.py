@@ -21,7 +21,7 @@ _NUMBER = r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\
 
 def without_byte_order_mark(text: Column) -> Column:
     """The text less a leading byte-order mark."""
-    return F.regexp_replace(text, r"\A﻿", "")
+    return F.regexp_replace(text, r"\A\uFEFF", "")
 
 
 def is_well_quoted(line: Column) -> Column:

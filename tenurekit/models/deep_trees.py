@@ -4,16 +4,39 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 
-from tenurekit.models.histograms import LEAF, Cuts, Grid, gini_gain, run_starts
+from tenurekit.models.histograms import Cuts, Grid, gini_gain, run_starts
 
-# A node's children lie side by side, the one for rows that pass its test first. A leaf is its own child.
+# A node's children lie side by side, the one for rows that pass its test first. A leaf has neither.
 NODE = np.dtype([("test", "<i4"), ("child", "<i4"), ("value", "<f8")])
+NONE = -1
 
-# A path is a list of steps, 2 * test for passing it and 2 * test + 1 for failing it, padded with NO_STEP.
-NO_STEP = -1
+
+@dataclass(frozen=True)
+class Cells:
+    """Training cells, each with the number of the node that it is in."""
+
+    codes: np.ndarray
+    target: np.ndarray
+    copies: np.ndarray
+    node: np.ndarray | int
+
+    @classmethod
+    def concatenate(cls, parts: list[Cells]) -> Cells:
+        columns = zip(*((part.codes, part.target, part.copies, part.node) for part in parts))
+        return cls(*(np.concatenate(column, axis=-1) for column in columns))
+
+    def take(self, rows: np.ndarray, node: np.ndarray) -> Cells:
+        """Some of the cells, placed in other nodes."""
+        return Cells(self.codes.take(rows, axis=1), self.target.take(rows), self.copies.take(rows), node)
+
+    def histogram(self, grid: Grid, n_nodes: int) -> np.ndarray:
+        """The numbers of stays and exits, with shape (2, nodes, slots)."""
+        by_class = self.target.astype(np.intp) * n_nodes + self.node
+        return grid.histogram(self.codes, by_class, 2 * n_nodes, [self.copies]).reshape(2, n_nodes, grid.n_slots)
 
 
 @dataclass(frozen=True)
@@ -47,22 +70,15 @@ class Grower:
     grid: Grid
     n_tried: int
     random_cuts: bool
-    max_depth: int
+    max_depth: float
     min_split: int
 
-    def is_open(self, sizes: np.ndarray, depth: np.ndarray | int) -> np.ndarray:
+    def is_open(self, sizes: np.ndarray, depth: np.ndarray) -> np.ndarray:
         """Which nodes with these numbers of stays and exits may still be split."""
         return sizes.all(axis=0) & (sizes.sum(axis=0) >= self.min_split) & (depth < self.max_depth)
 
-    def count(
-        self, codes: np.ndarray, target: np.ndarray, copies: np.ndarray, node: np.ndarray | int, n_nodes: int
-    ) -> np.ndarray:
-        """The histogram of stays and exits, with shape (2, nodes, slots)."""
-        by_class = target.astype(np.intp) * n_nodes + node
-        return self.grid.histogram(codes, by_class, 2 * n_nodes, [copies]).reshape(2, n_nodes, self.grid.n_slots)
-
     def split(self, histogram: np.ndarray, class_weights: np.ndarray, draws: np.random.Generator) -> Splits:
-        """Choose each node's split. `class_weights` has shape (2, nodes); nodes of equal rows get none."""
+        """Choose each node's split. `class_weights` has shape (2, nodes); a node of equal rows gets none."""
         cuts = self.grid.cuts(histogram, counted=2)
         if self.n_tried < self.grid.n_features and len(cuts.node):
             cuts = self._among_drawn_features(cuts, draws)
@@ -117,13 +133,12 @@ class Grower:
         Returns their nodes, roots first, and the impurity reduction per feature. A branch without cells
         becomes a leaf.
         """
-        rows, node = np.arange(len(cells.target)), cells.branch.astype(np.intp)
-        histogram = self.count(cells.codes, cells.target, cells.copies, node, len(depth))
+        rows, node = np.arange(len(cells.target)), cells.node.astype(np.intp)
         opened = np.flatnonzero(self.is_open(sizes, depth))
-        histogram = histogram.take(opened, axis=1)
+        histogram = cells.histogram(self.grid, len(depth)).take(opened, axis=1)
         levels, gains, n_nodes = [], np.zeros(self.grid.n_features), 0
         while len(depth):
-            level = _leaves(sizes * class_weights[:, None], n_nodes)
+            level = _leaves(sizes * class_weights[:, None])
             levels.append(level)
             n_nodes += len(level)
             splits = self.split(histogram, np.repeat(class_weights[:, None], len(opened), axis=1), draws)
@@ -132,68 +147,66 @@ class Grower:
             level["child"][parents] = n_nodes + 2 * np.arange(len(parents))
             np.add.at(gains, self.grid.feature[splits.test], splits.gain)
 
-            split_of_node = np.full(len(level), -1)
+            split_of_node = np.full(len(level), NONE)
             split_of_node[parents] = np.arange(len(parents))
             split = split_of_node.take(node)
-            moving = split >= 0
+            moving = split != NONE
             rows, split = rows[moving], split[moving]
-            fails = self.grid.fails_at(cells.codes, rows, split, splits.test)
+            fails = self.grid.examiner(cells.codes, splits.test)(rows, split)
             counted = np.flatnonzero(fails == splits.smaller_fails.take(split))
-            few = rows[counted]
-            smaller = self.count(
-                cells.codes.take(few, axis=1), cells.target[few], cells.copies[few], split[counted], len(parents)
-            )
+            smaller = cells.take(rows[counted], split[counted]).histogram(self.grid, len(parents))
             node, sizes, depth = 2 * split + fails, splits.sizes, np.repeat(depth[parents] + 1, 2)
             opened = np.flatnonzero(self.is_open(sizes, depth))
             histogram = splits.child_histograms(histogram, smaller, opened)
         return np.concatenate(levels), gains
 
 
-@dataclass(frozen=True)
-class Cells:
-    """Training cells, each with the branch that it belongs to."""
-
-    codes: np.ndarray
-    target: np.ndarray
-    copies: np.ndarray
-    branch: np.ndarray
-
-    @classmethod
-    def concatenate(cls, parts: list[Cells]) -> Cells:
-        columns = zip(*((part.codes, part.target, part.copies, part.branch) for part in parts))
-        return cls(*(np.concatenate(column, axis=-1) for column in columns))
-
-
-def _leaves(weighted_sizes: np.ndarray, first: int) -> np.ndarray:
+def _leaves(weighted_sizes: np.ndarray) -> np.ndarray:
     """Leaves holding their weighted share of exits, rounded so that votes add up exactly in any order."""
     stays, exits = weighted_sizes
-    level = np.empty(len(stays), NODE)
-    level["test"], level["child"] = LEAF, first + np.arange(len(stays))
+    level = np.full(len(stays), NONE, NODE)
     level["value"] = np.rint(exits / np.maximum(stays + exits, np.finfo(float).tiny) * 2.0**44) / 2.0**44
     return level
 
 
-def rows_on_paths(grid: Grid, codes: np.ndarray, paths: np.ndarray) -> Iterator[np.ndarray]:
-    """For each path, the rows that take all its steps. Each step is evaluated once, as a bitmap."""
-    n_rows = codes.shape[1]
-    steps, places = np.unique(paths, return_inverse=True)
-    bitmaps = np.full((len(steps), (n_rows + 7) // 8), 0xFF, np.uint8)
-    for bitmap, step in zip(bitmaps, steps.tolist()):
-        if step != NO_STEP:
-            bitmap[:] = np.packbits(grid.fails(codes, step // 2) == bool(step % 2))
-    for path in places.reshape(paths.shape):
-        yield np.flatnonzero(np.unpackbits(np.bitwise_and.reduce(bitmaps[path]), count=n_rows).view(bool))
-
-
 def leaf_values(grid: Grid, nodes: np.ndarray, codes: np.ndarray, root: np.ndarray) -> np.ndarray:
     """The value of the leaf that each row reaches from its root."""
-    tests, child = nodes["test"].astype(np.intp), nodes["child"].astype(np.intp)
-    inner = tests != LEAF
-    reached = root.astype(np.intp)
-    rows = np.flatnonzero(inner.take(reached))
-    node = reached[rows]
+    fails, child = grid.examiner(codes, nodes["test"]), nodes["child"].astype(np.intp)
+    reached = node = root.astype(np.intp)
+    rows = np.arange(len(root))
     while len(rows):
-        reached[rows] = node = child.take(node) + grid.fails_at(codes, rows, node, tests)
-        moving = inner.take(node)
-        rows, node = rows[moving], node[moving]
+        below = child.take(node)
+        moving = below != NONE
+        arrived = np.flatnonzero(~moving)
+        reached[rows[arrived]] = node[arrived]
+        rows, node = rows[moving], (below + fails(rows, node))[moving]
     return nodes["value"][reached]
+
+
+@dataclass(frozen=True)
+class Trunk:
+    """The upper nodes of many trees: each one's parent, and the `step` from there to it.
+
+    A step is 2 * test for passing the parent's test and 2 * test + 1 for failing it.
+    """
+
+    parents: np.ndarray
+    steps: np.ndarray
+
+    def rows_in(self, grid: Grid, codes: np.ndarray, nodes: np.ndarray) -> Iterator[np.ndarray]:
+        """For each of the nodes, which come tree by tree, the rows that reach it. Row sets are bitmaps."""
+        n_rows = codes.shape[1]
+        everyone = np.packbits(np.ones(n_rows, bool))
+        taking = cache(lambda step: np.packbits(grid.fails(codes, step // 2) == bool(step % 2)))
+        parents, steps = self.parents.tolist(), self.steps.tolist()
+        known: dict[int, np.ndarray] = {}
+        for wanted in nodes.tolist():
+            node, trail = wanted, []
+            while node not in known and parents[node] != NONE:
+                trail.append(node)
+                node = parents[node]
+            if node not in known:
+                known = {node: everyone}
+            for node in reversed(trail):
+                known[node] = known[parents[node]] & taking(steps[node])
+            yield np.unpackbits(known[wanted], count=n_rows).view(bool).nonzero()[0]

@@ -29,92 +29,97 @@ from pyspark.sql import functions as F
 
 from tenurekit.models import batches
 from tenurekit.models.base import FIT, Classifier, Model, once_per_profile
-from tenurekit.models.deep_trees import NO_STEP, NODE, Cells, Grower, leaf_values, rows_on_paths
+from tenurekit.models.deep_trees import NODE, NONE, Cells, Grower, Trunk, leaf_values
 from tenurekit.models.histograms import Grid, run_starts
 from tenurekit.models.training_set import BLOCK_CELLS, NO_FOLD, Block, Blocks, Summary, TrainingSet
 from tenurekit.operators.joins import fits_broadcast
 from tenurekit.runtime import stage, task_count
 from tenurekit.spec import SEED
 
-# The depth at which a "fully grown" tree stops.
-FULL_DEPTH = 30
-
-# A branch holds at most a quarter of the cells, within these bounds. Wide feature spaces lower the upper one.
+# A branch holds at most half of the cells, within these bounds. Wide feature spaces lower the upper one.
 MIN_BRANCH_CELLS = 2_048
 MAX_BRANCH_CELLS = 500_000
 MAX_BRANCH_SLOTS = 200_000_000
 
-SHARD_CELLS = 100_000
-SHARDS_PER_TASK = 100
+SHARD_CELLS = 200_000
+SHARDS_PER_TASK = 50
+
+# What is known about a trunk node while the trees grow; `sizes` are its stays and exits.
+_TRUNK_NODE = np.dtype(
+    [(name, np.int32) for name in ("number", "parent", "step", "fit", "tree", "depth", "shard")]
+    + [("cells", np.int64), ("sizes", float, (2,)), ("open", bool)]
+)
 
 
 class _Forest(Classifier):
-    """A fit lists its branches: each one's path from the root and the shard that holds the rest of it."""
+    """A fit holds its trunks and, for each branch, the shard in which the tree goes on."""
 
     bootstrap: ClassVar[bool] = False
     draws_features: ClassVar[bool] = False
     random_cuts: ClassVar[bool] = False
 
     n_trees: int
-    max_depth: int
+    max_depth: int | None
     min_split: int
     seed: int
 
     def train(self, training: TrainingSet) -> Model:
-        grid = training.grid
+        grid, spark = training.grid, training.spark
         n_tried = max(1, math.isqrt(grid.n_features)) if self.draws_features else grid.n_features
-        grower = Grower(grid, n_tried, self.random_cuts, self.max_depth, self.min_split)
+        grower = Grower(grid, n_tried, self.random_cuts, self.max_depth or math.inf, self.min_split)
         class_weights = np.array([training.balanced_weights(fold) for fold in training.held_out])
         with closing(training.blocks.derive(partial(_Sample.of, self))) as samples:
-            branches = _bundle(self._grow_trunk(training, samples, grower, class_weights))
-            packets = training.spark.createDataFrame(
-                samples.rdd.flatMap(partial(_deal_cells, grid, branches)), "shard bigint, packet binary"
-            )
+            nodes = self._grow_trunk(training, samples, grower, class_weights)
+            branches = _bundle(nodes[~np.isin(nodes["number"], nodes["parent"])])
+            packets = samples.rdd.flatMap(partial(_deal_cells, grid, _trunk(nodes), branches))
             shards = (
-                packets.repartition(task_count(training.spark, branches["shard"][-1] + 1, SHARDS_PER_TASK), "shard")
+                spark.createDataFrame(packets, "shard bigint, packet binary")
+                .repartition(task_count(spark, branches["shard"][-1] + 1, SHARDS_PER_TASK), "shard")
                 .groupBy("shard")
                 .applyInArrow(
-                    lambda packets: _grow_shard(grower, branches, class_weights, self.seed, packets),
+                    lambda own_packets: _grow_shard(grower, branches, class_weights, self.seed, own_packets),
                     f"shard bigint, {FIT} bigint, nodes binary, gains array<double>",
                 )
             )
             table = stage(shards, "forest")
-        own = [branches[branches["fit"] == fit] for fit in range(len(class_weights))]
-        fits = [{"paths": each["path"].copy(), "shards": each["shard"].copy()} for each in own]
+        fits = [_parameters(nodes, branches, fit) for fit in range(len(class_weights))]
         return Model(self, training.features, fits, table)
 
     def _grow_trunk(
         self, training: TrainingSet, samples: Blocks, grower: Grower, class_weights: np.ndarray
     ) -> np.ndarray:
-        """Split the nodes that are too large for a task, and return the branches left below them."""
+        """Split the nodes that are too large for a task, and return all nodes so far."""
         bound = min(MAX_BRANCH_CELLS, MAX_BRANCH_SLOTS // grower.grid.n_slots)
-        limit = max(MIN_BRANCH_CELLS, min(training.n_cells // 4, bound))
+        limit = max(MIN_BRANCH_CELLS, min(training.n_cells // 2, bound))
         draws = np.random.default_rng(self.seed)
-        nodes = np.zeros(len(class_weights) * self.n_trees, _branch_type(self.max_depth))
-        nodes["fit"], nodes["tree"] = np.divmod(np.arange(len(nodes)), self.n_trees)
-        nodes["path"] = NO_STEP
-        histogram, nodes["cells"] = samples.total(partial(_count_nodes, grower, nodes))
-        nodes["sizes"] = grower.grid.totals(histogram).T
+        level = np.zeros(len(class_weights) * self.n_trees, _TRUNK_NODE)
+        level["number"], level["parent"] = np.arange(len(level)), NONE
+        level["fit"], level["tree"] = np.divmod(level["number"], self.n_trees)
+        histogram, level["cells"] = samples.total(partial(_count_nodes, grower.grid, _trunk(level), level))
+        level["sizes"] = grower.grid.totals(histogram).T
 
-        branches, histograms_of = [], partial(histogram.take, axis=1)
+        above, histograms_of = level[:0], partial(histogram.take, axis=1)
         while True:
-            nodes["open"] = grower.is_open(nodes["sizes"].T, nodes["depth"])
-            large = np.flatnonzero(nodes["open"] & (nodes["cells"] > limit))
+            level["open"] = grower.is_open(level["sizes"].T, level["depth"])
+            large = np.flatnonzero(level["open"] & (level["cells"] > limit))
+            level["open"][large] = False
+            above = np.concatenate([above, level])
             histogram = histograms_of(large)
-            splits = grower.split(histogram, class_weights[nodes["fit"][large]].T, draws)
-            nodes["open"][large] = False
-            parents = nodes[large[splits.node]]
-            branches.append(np.delete(nodes, large[splits.node]))
+            splits = grower.split(histogram, class_weights[level["fit"][large]].T, draws)
+            parents = level[large[splits.node]]
             if not len(parents):
-                return np.concatenate(branches)
-
-            nodes = np.repeat(parents, 2)
-            nodes["path"][:, parents["depth"][0]] = 2 * np.repeat(splits.test, 2) + np.arange(len(nodes)) % 2
-            nodes["depth"] += 1
-            nodes["sizes"] = splits.sizes.T
+                return above
+
+            level = np.repeat(parents, 2)
+            level["parent"] = level["number"]
+            level["number"] = len(above) + np.arange(len(level))
+            level["step"] = 2 * np.repeat(splits.test, 2) + np.arange(len(level)) % 2
+            level["depth"] += 1
+            level["sizes"] = splits.sizes.T
             smaller = 2 * np.arange(len(parents)) + splits.smaller_fails
-            counted, cells = samples.total(partial(_count_nodes, grower, nodes[smaller]))
-            nodes["cells"][smaller], nodes["cells"][smaller ^ 1] = cells, parents["cells"] - cells
+            trunk = _trunk(np.concatenate([above, level]))
+            counted, cells = samples.total(partial(_count_nodes, grower.grid, trunk, level[smaller]))
+            level["cells"][smaller], level["cells"][smaller ^ 1] = cells, parents["cells"] - cells
             histograms_of = partial(splits.child_histograms, histogram, counted)
 
     def score(self, model: Model, encoded: DataFrame) -> DataFrame:
@@ -149,7 +154,7 @@ class DecisionTree(_Forest):
     n_trees = 1
     seed = SEED
 
-    max_depth: int = FULL_DEPTH
+    max_depth: int | None = None
     min_split: int = 2
 
 
@@ -158,12 +163,12 @@ class RandomForest(_Forest):
     """Trees on Poisson bootstrap samples that try the square root of the features at each node."""
 
     name = "random_forest"
-    search_space = {"n_trees": (50, 100, 150), "max_depth": (5, 10, FULL_DEPTH), "min_split": (2, 5)}
+    search_space = {"n_trees": (50, 100, 150), "max_depth": (5, 10, None), "min_split": (2, 5)}
     bootstrap = True
     draws_features = True
 
     n_trees: int = 100
-    max_depth: int = FULL_DEPTH
+    max_depth: int | None = None
     min_split: int = 2
     seed: int = SEED
 
@@ -177,11 +182,20 @@ class ExtraTrees(RandomForest):
     random_cuts = True
 
 
-def _branch_type(max_depth: int) -> np.dtype:
-    numbers = [(name, np.int32) for name in ("fit", "tree", "depth", "shard")]
-    return np.dtype(
-        [*numbers, ("cells", np.int64), ("sizes", float, (2,)), ("open", bool), ("path", np.int32, (max_depth,))]
-    )
+def _trunk(nodes: np.ndarray) -> Trunk:
+    return Trunk(nodes["parent"].copy(), nodes["step"].copy())
+
+
+def _parameters(nodes: np.ndarray, branches: np.ndarray, fit: int) -> dict:
+    """One fit's part of the trunk, numbered on its own."""
+    nodes, branches = nodes[nodes["fit"] == fit], branches[branches["fit"] == fit]
+    renumber = partial(np.searchsorted, nodes["number"])
+    return {
+        "parents": np.where(nodes["parent"] == NONE, NONE, renumber(nodes["parent"])),
+        "steps": nodes["step"].copy(),
+        "branches": renumber(branches["number"]),
+        "shards": branches["shard"].copy(),
+    }
 
 
 def _bundle(branches: np.ndarray) -> np.ndarray:
@@ -221,35 +235,34 @@ class _Sample:
         draws = np.random.default_rng([forest.seed, block.number, 1])
         return cls(block, np.array([_narrow(draws.poisson(block.copies)) for _ in range(forest.n_trees)]))
 
-    def copies(self, tree: np.ndarray | int, rows: np.ndarray) -> np.ndarray:
-        return self.draws[tree % len(self.draws), rows]
-
-    def rows_in(self, grid: Grid, nodes: np.ndarray) -> Iterator[np.ndarray]:
+    def rows_in(self, grid: Grid, trunk: Trunk, nodes: np.ndarray) -> Iterator[np.ndarray]:
         """For each node, the cells that reach it and are in its tree's sample."""
-        reached = rows_on_paths(grid, self.block.codes, nodes["path"])
+        reached = trunk.rows_in(grid, self.block.codes, nodes["number"])
         for rows, fit, tree in zip(reached, nodes["fit"].tolist(), nodes["tree"].tolist()):
-            yield rows[(self.block.fold.take(rows) != fit + NO_FOLD) & (self.copies(tree, rows) > 0)]
+            drawn = self.draws[tree % len(self.draws)].take(rows) > 0
+            yield rows[drawn & (self.block.fold.take(rows) != fit + NO_FOLD)]
+
+    def cells(self, rows: np.ndarray, tree: np.ndarray | int, node: np.ndarray | int) -> Cells:
+        """Some cells, each as often as its tree drew it."""
+        copies = self.draws[tree % len(self.draws), rows]
+        return Cells(self.block.codes.take(rows, axis=1), self.block.target.take(rows), copies, node)
 
 
-def _count_nodes(grower: Grower, nodes: np.ndarray, sample: _Sample) -> Summary:
+def _count_nodes(grid: Grid, trunk: Trunk, nodes: np.ndarray, sample: _Sample) -> Summary:
     """A block's histogram and number of cells in each node."""
-    block = sample.block
-    histograms, cells = [], []
-    for rows, tree in zip(sample.rows_in(grower.grid, nodes), nodes["tree"].tolist()):
-        codes = block.codes.take(rows, axis=1)
-        histograms.append(grower.count(codes, block.target.take(rows), sample.copies(tree, rows), 0, 1))
-        cells.append(len(rows))
-    return np.concatenate(histograms, axis=1), np.array(cells)
+    histograms, sizes = [], []
+    for rows, tree in zip(sample.rows_in(grid, trunk, nodes), nodes["tree"].tolist()):
+        histograms.append(sample.cells(rows, tree, 0).histogram(grid, 1))
+        sizes.append(len(rows))
+    return np.concatenate(histograms, axis=1), np.array(sizes)
 
 
-def _deal_cells(grid: Grid, branches: np.ndarray, sample: _Sample) -> Iterator[tuple[int, bytes]]:
+def _deal_cells(grid: Grid, trunk: Trunk, branches: np.ndarray, sample: _Sample) -> Iterator[tuple[int, bytes]]:
     """A block's cells in the open branches, as one packet per shard."""
-    block = sample.block
-    reached = sample.rows_in(grid, branches[branches["open"]])
+    reached = sample.rows_in(grid, trunk, branches[branches["open"]])
     row_sets = (next(reached) if is_open else np.empty(0, np.intp) for is_open in branches["open"])
     for first, rows, branch in _by_shard(branches["shard"], row_sets):
-        copies = sample.copies(branches["tree"][first:][branch], rows)
-        cells = Cells(block.codes.take(rows, axis=1), block.target.take(rows), copies, branch)
+        cells = sample.cells(rows, branches["tree"][first:][branch], branch)
         yield int(branches["shard"][first]), pickle.dumps(cells)
 
 
@@ -272,11 +285,12 @@ def _route(grid: Grid, fits: list[dict], profiles: Iterable[pa.RecordBatch]) ->
         for index in np.unique(fit_of_row):
             own = chunk.filter(fit_of_row == index)
             codes, ids = grid.codes(own), _narrow(batches.column(own, "profile_id"))
-            paths, shards = np.asarray(fits[index]["paths"]), np.asarray(fits[index]["shards"])
-            for first, rows, branch in _by_shard(shards, rows_on_paths(grid, codes, paths)):
+            fit = {name: np.asarray(values) for name, values in fits[index].items()}
+            reached = Trunk(fit["parents"], fit["steps"]).rows_in(grid, codes, fit["branches"])
+            for first, rows, branch in _by_shard(fit["shards"], reached):
                 if len(rows):
                     packet = pickle.dumps((ids.take(rows), codes.take(rows, axis=1), branch))
-                    yield pa.record_batch({"shard": [int(shards[first])], "packet": [packet]})
+                    yield pa.record_batch({"shard": [int(fit["shards"][first])], "packet": [packet]})
 
 
 def _vote(grid: Grid, packets: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,7 @@ level" or "the category is this one". A row fills one slot per column, however m
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,8 +15,6 @@ import pyarrow as pa
 from tenurekit.models import batches
 from tenurekit.models.features import FeatureSpace
 
-LEAF = -1
-
 
 class Grid:
     """The slots of a feature space, with each slot's column, code, and feature index (-1 for no category)."""
@@ -53,12 +51,13 @@ class Grid:
         values = codes[self.column[test]]
         return values > self.code[test] if self.is_numeric[test] else values != self.code[test]
 
-    def fails_at(self, codes: np.ndarray, rows: np.ndarray, node: np.ndarray, tests: np.ndarray) -> np.ndarray:
-        """Which of `rows` fail the test of the node that they are in."""
+    def examiner(self, codes: np.ndarray, tests: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """Given each node's test, a function that tells which of some rows fail the test of their node."""
+        flat, offset = codes.ravel(), self.column[tests] * codes.shape[1]
         lowest = np.where(self.is_numeric[tests], 0, self.code[tests])
-        values = codes.ravel().take((self.column[tests] * codes.shape[1]).take(node) + rows)
+        span = self.code[tests] - lowest
         # Unsigned subtraction wraps around, so one comparison checks both ends of the passing range.
-        return values - lowest.take(node) > (self.code[tests] - lowest).take(node)
+        return lambda rows, node: flat.take(offset.take(node) + rows) - lowest.take(node) > span.take(node)
 
     def histogram(
         self, codes: np.ndarray, node: np.ndarray | int, n_nodes: int, weights: Sequence[np.ndarray]

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenurekit.runtime import stage
+
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 64 << 20
 
@@ -27,40 +29,45 @@ def fits_broadcast(df: DataFrame) -> bool:
     return rows <= BROADCAST_ROWS and (size or 0) <= BROADCAST_BYTES
 
 
-def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", small: bool | None = None
-) -> DataFrame:
+def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Attach to each fact the one lookup row with its key; `how` is "left" or "inner".
 
     A lookup within the broadcast bounds is broadcast, so the facts stay in place. A larger one is joined by
-    a salted shuffle. Pass `small` if `fits_broadcast` has already measured this lookup or a superset of it.
+    a shuffle in which each hot key is spread over as many tasks as its rows need.
     """
-    if fits_broadcast(lookup) if small is None else small:
-        return facts.join(F.broadcast(lookup), list(on), how)
-    return salted_join(facts, lookup, on, how)
+    return lookup_joins(facts, [(lookup, on)], fits_broadcast(lookup), how)
 
 
-def salted_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, rows_per_salt: int = ROWS_PER_SALT
+def lookup_joins(
+    facts: DataFrame, lookups: Sequence[tuple[DataFrame, Sequence[str]]], small: bool, how: str = "left"
 ) -> DataFrame:
-    """A shuffle join in which each hot key is spread over as many tasks as its rows need.
+    """`lookup_join` for several (lookup, key) pairs cut from one table, which `fits_broadcast` found `small`."""
+    joined = facts
+    for lookup, on in lookups:
+        if small:
+            joined = joined.join(F.broadcast(lookup), list(on), how)
+        else:
+            joined = _salted_join(joined, lookup, on, how, _hot_keys(facts, on))
+    return joined
+
+
+def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The hashes of the hottest keys with the number of salts that each needs. All others need none."""
+    salts = F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts")
+    hot = facts.groupBy(F.xxhash64(*on).alias("_hot_key")).agg(salts).where(F.col("_salts") > 1)
+    return stage(hot.orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS), "hot-keys")
 
-    Only the lookup rows of hot keys are repeated. The salt is a hash of the fact row, not a random number,
-    so a retried task sends its rows to the same place. Keys beyond the hottest are joined unsalted.
+
+def _salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, hot: DataFrame) -> DataFrame:
+    """Repeat the lookup rows of hot keys once per salt.
+
+    A fact's salt is a hash of its row, not a random number, so a retried task sends it to the same place.
     """
-    key_hash = F.xxhash64(*on)
-    hot = (
-        facts.groupBy(key_hash.alias("_hot_key"))
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), "_hot_key")
-        .limit(MAX_HOT_KEYS)
-    )
-    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(MAX_SALTS))
-    spread = facts.join(F.broadcast(hot), key_hash == F.col("_hot_key"), "left").select(
+    is_hot, salts = F.xxhash64(*on) == F.col("_hot_key"), F.coalesce("_salts", F.lit(1))
+    spread = facts.join(F.broadcast(hot), is_hot, "left").select(
         *facts.columns, F.pmod(F.xxhash64(*facts.columns), salts).alias("_salt")
     )
-    repeated = lookup.join(F.broadcast(hot), key_hash == F.col("_hot_key"), "left").select(
+    repeated = lookup.join(F.broadcast(hot), is_hot, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
     return spread.join(repeated, [*on, "_salt"], how).drop("_salt")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenurekit.functions.labels import TENURE_COHORTS, Bins, flag, is_exit
-from tenurekit.operators.joins import fits_broadcast, lookup_join
+from tenurekit.operators.joins import fits_broadcast, lookup_joins
 from tenurekit.sources.tables import PROFILE_FIELDS
 from tenurekit.spec import PANEL, RULE_FLAGS, PanelSpec
 
@@ -93,12 +93,9 @@ def with_display_labels(
     df: DataFrame, labels: DataFrame, columns: Mapping[str, str] = LABEL_COLUMNS
 ) -> DataFrame:
     """Add display names from (field_name, raw_value, display_label); a value without one passes through."""
-    small = fits_broadcast(labels)
-    shown = df
+    lookups = []
     for field, label in columns.items():
-        names = labels.where(F.col("field_name") == field).select(
-            F.col("raw_value").alias(field), F.col("display_label").alias(label)
-        )
-        shown = lookup_join(shown, names, [field], small=small)
-    fallbacks = [F.coalesce(label, field).alias(label) for field, label in columns.items()]
-    return shown.select(*df.columns, *fallbacks)
+        names = labels.where(F.col("field_name") == field).select("raw_value", "display_label")
+        lookups.append((names.toDF(field, label), [field]))
+    shown = [F.coalesce(label, field).alias(label) for field, label in columns.items()]
+    return lookup_joins(df, lookups, fits_broadcast(labels)).select(*df.columns, *shown)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenurekit.functions.common import stacked
-from tenurekit.operators.joins import fits_broadcast, lookup_join
+from tenurekit.operators.joins import fits_broadcast, lookup_joins
 from tenurekit.runtime import stage
 from tenurekit.sources.tables import PROFILE_FIELDS
 from tenurekit.spec import PANEL
@@ -34,15 +34,19 @@ class PickLists:
         entries = stage(entries, "pick-lists")
         return cls(entries, fits_broadcast(entries))
 
-    def mark(self, profiles: DataFrame, field: str, marker: str, per_department: bool = False) -> DataFrame:
-        """Add the column `marker`: true where the profile's value is listed, else null."""
-        keys = {field: F.col("value").try_cast(profiles.schema[field].dataType)}
-        if per_department:
-            keys["department_name"] = F.col("department")
-        listed = self.entries.where(F.col("field") == field).withColumns(keys).select(*keys)
-        if field == "job_title" and not per_department:
-            listed = listed.distinct()
-        return lookup_join(profiles, listed.withColumn(marker, F.lit(True)), list(keys), small=self.small)
+    def mark(self, profiles: DataFrame) -> DataFrame:
+        """Add `_known_<field>` for each listed field and `_title_fits`: true where listed, else null."""
+        lookups = []
+        for field in PANEL.categorical:
+            value = F.col("value").try_cast(profiles.schema[field].dataType).alias(field)
+            listed = self.entries.where(F.col("field") == field)
+            known = listed.select(value, F.lit(True).alias(f"_known_{field}"))
+            if field == "job_title":
+                pairs = listed.select(value, F.col("department").alias("department_name"))
+                lookups.append((pairs.withColumn("_title_fits", F.lit(True)), pairs.columns))
+                known = known.distinct()
+            lookups.append((known, [field]))
+        return lookup_joins(profiles, lookups, self.small)
 
 
 def validate_profiles(profiles: DataFrame, lists: PickLists) -> DataFrame:
@@ -50,16 +54,12 @@ def validate_profiles(profiles: DataFrame, lists: PickLists) -> DataFrame:
 
     A title must occur in the profile's department; where that department is unknown, any known title will do.
     """
-    marked = lists.mark(profiles, "job_title", "_title_fits", per_department=True)
-    for field in PANEL.categorical:
-        marked = lists.mark(marked, field, f"_known_{field}")
-
     checks = {field: F.col(f"_known_{field}") for field in PANEL.categorical}
     checks |= {field: F.col(field).between(*limits) for field, limits in FORM_LIMITS.items()}
     checks["gender_full"] = F.col("gender_full").isin(*GENDERS)
     checks["job_title"] = F.when(checks["department_name"], F.col("_title_fits")).otherwise(checks["job_title"])
     failures = F.array(*[F.when(checks[field], None).otherwise(field) for field in PROFILE_FIELDS])
-    return marked.withColumn("_failed", F.array_compact(failures)).select(
+    return lists.mark(profiles).withColumn("_failed", F.array_compact(failures)).select(
         *profiles.columns,
         (F.size("_failed") == 0).alias("valid"),
         F.size("_failed").alias("n_violations"),

@@ -1,4 +1,4 @@
-"""Getting a panel in: from a table, from raw CSV exports, or by merging the update feed."""
+"""Getting data in: from tables, from raw CSV exports, or by merging the update feed."""
 
 from __future__ import annotations
 
@@ -13,7 +13,9 @@ from tenurekit.operators.prepare import require_columns
 from tenurekit.operators.versions import RECORD_KEY, merge_updates
 from tenurekit.runtime import stage
 from tenurekit.sources.csv_files import read_lines
+from tenurekit.sources.files import holds_parquet
 from tenurekit.sources.outputs import OutputFolder
+from tenurekit.sources.reports import read_run_folders
 from tenurekit.sources.tables import RECORD_FIELDS
 from tenurekit.spec import PANEL
 
@@ -37,12 +39,12 @@ def ingest_exports(lines: DataFrame, output: OutputFolder) -> DataFrame:
     return parsed.select("file_id", "line_no", "accepted", *RECORD_FIELDS)
 
 
-def read_panel(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
-    """Read a panel by column name from Parquet or from header CSV; by default the file names decide which.
+def read_panel(spark: SparkSession, path: str) -> DataFrame:
+    """Read a panel by column name from Parquet or from header CSV; the file names decide which.
 
     Records that have no `record_no` are numbered in file order, or else by employee and year.
     """
-    if (file_format or _guess_format(spark, path)) == "csv":
+    if not holds_parquet(spark, path):
         output = OutputFolder.scratch(spark, "ingest")
         lines = ingest_exports(read_lines(spark, path, "file_id"), output)
         if rejected := lines.where(~F.col("accepted")).count():
@@ -60,12 +62,12 @@ def read_panel(spark: SparkSession, path: str, file_format: str | None = None) -
 
 def read_csv_lines(spark: SparkSession, path: str, file_key: str) -> DataFrame:
     """Raw lines from CSV files, or from a Parquet table that already holds them."""
-    return read_lines(spark, path, file_key) if _guess_format(spark, path) == "csv" else spark.read.parquet(path)
+    return spark.read.parquet(path) if holds_parquet(spark, path) else read_lines(spark, path, file_key)
 
 
-def _guess_format(spark: SparkSession, path: str) -> str:
-    first = spark.read.format("binaryFile").load(path).select("path").first()
-    return "parquet" if first and first.path.endswith(".parquet") else "csv"
+def read_runs(spark: SparkSession, path: str) -> DataFrame:
+    """The reports of archived runs from their folders, or from a Parquet table that already holds them."""
+    return spark.read.parquet(path) if holds_parquet(spark, path) else read_run_folders(spark, path)
 
 
 def merge_feed(panel: DataFrame, updates: DataFrame, output: OutputFolder) -> DataFrame:

@@ -21,6 +21,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def holds_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a Parquet file or a table of them, possibly in `column=value` partitions."""
+    names = child_names(spark, path)
+    return any(name.endswith(".parquet") or "=" in name for name in names)
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file under a draft name and rename it, so that nobody reads half of it."""
     file_system, location = _locate(spark, path)

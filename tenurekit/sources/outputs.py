@@ -8,7 +8,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenurekit.runtime import concurrently, scratch_path
+from tenurekit.runtime import concurrently, scratch_path, stage
+from tenurekit.sources import files
 from tenurekit.sources.csv_files import read_csv, write_csv
 
 
@@ -32,7 +33,9 @@ class OutputFolder:
         return f"{self.root.rstrip('/')}/{name}"
 
     def write_table(self, name: str, df: DataFrame) -> DataFrame:
-        """Write a Parquet table and return a scan of it."""
+        """Write a Parquet table and return a scan of it. It may be computed from the table that it replaces."""
+        if files.exists(self.spark, self.path(name)) and any(f"/{name}/" in file for file in df.inputFiles()):
+            df = stage(df, name)
         df.write.parquet(self.path(name), mode="overwrite")
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
