@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import zlib
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -51,3 +52,15 @@ def single_row(spark: SparkSession) -> DataFrame:
 def constant_array(values: Sequence, element_type: str) -> Column:
     """A long array constant, handed to the JVM in one call instead of one per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def place_in(text: Column, values: Sequence[str]) -> Column:
+    """The text's place among the values, from 1, or null.
+
+    Spark searches a constant array or map from end to end, so the values are spread over hash buckets first.
+    """
+    buckets: list[dict[str, int]] = [{} for _ in range(len(values) + 1)]
+    for place, value in enumerate(values, start=1):
+        buckets[zlib.crc32(value.encode()) % len(buckets)][value] = place
+    bucket = (F.crc32(text) % len(buckets)).cast("int")
+    return F.try_element_at(F.get(constant_array(buckets, "map<string, int>"), bucket), text)

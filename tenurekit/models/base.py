@@ -21,6 +21,13 @@ from tenurekit.runtime import ship_package, stage
 # The column that tells a classifier which of a model's fits scores a row.
 FIT = "_fit"
 
+# A row of a model's table can be a megabyte. Small Parquet row groups keep readers from loading hundreds at once.
+TABLE_LAYOUT = {
+    "parquet.block.size": str(8 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.enable.dictionary": "false",
+}
+
 
 class Classifier(ABC):
     """An algorithm with its settings. Subclasses are frozen dataclasses whose fields are those settings."""

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenurekit.models.base import Classifier, Model
-from tenurekit.models.histograms import Cuts, Grid
+from tenurekit.models.histograms import Cuts, Grid, first_best
 from tenurekit.models.shallow_trees import ShallowTree, additive_fit, tree_sum
 from tenurekit.models.training_set import Block, Summary, TrainingSet
 from tenurekit.spec import SEED
@@ -96,7 +96,7 @@ class _Booster(Classifier):
         parted = self.merit(cuts.passed) + self.merit(cuts.failed)
         gain = parted - self.merit(cuts.passed + cuts.failed)
         # Single precision lets cuts that part the same rows tie, whatever order their sums were added in.
-        best = cuts.best(gain.astype(np.float32))
+        best = first_best(cuts.node, gain.astype(np.float32))
         best = best[gain[best] > parted[best] * _ROUNDING_NOISE]
         best = best[np.argsort(-gain[best], kind="stable")]
         cuts, gain = cuts[best], gain[best]

@@ -4,16 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 
-from tenurekit.models.histograms import Cuts, Grid, gini_gain, run_starts
+from tenurekit.models.histograms import Grid, first_best, gini_gain, runs
 
 # A node's children lie side by side, the one for rows that pass its test first. A leaf has neither.
 NODE = np.dtype([("test", "<i4"), ("child", "<i4"), ("value", "<f8")])
 NONE = -1
 
+# Each node picks one of this many random feature orders, which is far cheaper than shuffling per node.
+_FEATURE_ORDERS = 2_048
+
+_STEPS_PER_SWEEP = 4
+
 
 @dataclass(frozen=True)
 class Cells:
@@ -26,6 +31,7 @@ class Cells:
 
     @classmethod
     def concatenate(cls, parts: list[Cells]) -> Cells:
+        """All parts as one."""
         columns = zip(*((part.codes, part.target, part.copies, part.node) for part in parts))
         return cls(*(np.concatenate(column, axis=-1) for column in columns))
 
@@ -41,26 +47,67 @@ class Cells:
 
 @dataclass(frozen=True)
 class Splits:
-    """The chosen splits of some nodes. `sizes` has the stays and exits of both children, side by side."""
+    """The splits chosen on one level. `sizes` has the stays and exits of the next level's nodes."""
 
     node: np.ndarray
     test: np.ndarray
     gain: np.ndarray
     sizes: np.ndarray
+    level_size: int
 
-    @property
+    @cached_property
+    def of_node(self) -> np.ndarray:
+        """Each node's place among the splits, or NONE."""
+        places = np.full(self.level_size, NONE)
+        places[self.node] = np.arange(len(self.node))
+        return places
+
+    @cached_property
     def smaller_fails(self) -> np.ndarray:
         """Whether the smaller child is the one that fails the test."""
         rows = self.sizes.sum(axis=0)
         return rows[1::2] < rows[0::2]
 
-    def child_histograms(self, parents: np.ndarray, smaller: np.ndarray, children: np.ndarray) -> np.ndarray:
-        """The histograms of some children. Only the smaller of two is counted; its sibling is the rest."""
-        split, side = np.divmod(children, 2)
-        histograms = smaller.take(split, axis=1)
-        larger = np.flatnonzero(side != self.smaller_fails[split])
-        histograms[:, larger] = parents.take(self.node[split[larger]], axis=1) - histograms[:, larger]
-        return histograms
+
+@dataclass(frozen=True)
+class Tallies:
+    """A sparse histogram of a level's open nodes: the stays and exits in each slot that they occupy.
+
+    Most nodes of a deep tree hold a handful of rows. A node's entries lie together, in slot order.
+    """
+
+    node: np.ndarray
+    slot: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, histogram: np.ndarray) -> Tallies:
+        """The occupied slots of a dense histogram."""
+        node, slot = np.nonzero(histogram.any(axis=0))
+        return cls(node, slot, histogram[:, node, slot])
+
+    def where(self, kept: np.ndarray) -> Tallies:
+        """The entries that a mask keeps."""
+        index = kept.nonzero()[0]
+        return Tallies(self.node.take(index), self.slot.take(index), self.counts.take(index, axis=1))
+
+    def count(self, grid: Grid, cells: Cells) -> np.ndarray:
+        """How many stays and exits of each entry are among these cells."""
+        n_entries = len(self.node)
+        entry = np.empty((self.node.max(initial=0) + 1) * grid.n_slots, np.int32)
+        entry[self.node * grid.n_slots + self.slot] = np.arange(n_entries)
+        keys = entry.take(grid.keys(cells.codes, cells.node)) + cells.target.astype(np.intp) * n_entries
+        return np.bincount(keys.ravel(), np.tile(cells.copies, len(keys)), 2 * n_entries).reshape(2, n_entries)
+
+    def children(self, splits: Splits, in_smaller: np.ndarray, is_open: np.ndarray) -> Tallies:
+        """The tallies of the open children. Only the smaller of two is counted; its sibling has the rest."""
+        split = splits.of_node.take(self.node)
+        smaller = 2 * split + splits.smaller_fails.take(split)
+        sides = [
+            Tallies(child, self.slot, counts).where((split != NONE) & is_open.take(child) & (counts.sum(axis=0) > 0))
+            for child, counts in ((smaller, in_smaller), (smaller ^ 1, self.counts - in_smaller))
+        ]
+        return Tallies(*(np.concatenate(pair, axis=-1) for pair in zip(*(vars(side).values() for side in sides))))
 
 
 @dataclass(frozen=True)
@@ -72,93 +119,83 @@ class Grower:
     random_cuts: bool
     max_depth: float
     min_split: int
+    seed: int
 
     def is_open(self, sizes: np.ndarray, depth: np.ndarray) -> np.ndarray:
         """Which nodes with these numbers of stays and exits may still be split."""
         return sizes.all(axis=0) & (sizes.sum(axis=0) >= self.min_split) & (depth < self.max_depth)
 
-    def split(self, histogram: np.ndarray, class_weights: np.ndarray, draws: np.random.Generator) -> Splits:
-        """Choose each node's split. `class_weights` has shape (2, nodes); a node of equal rows gets none."""
-        cuts = self.grid.cuts(histogram, counted=2)
-        if self.n_tried < self.grid.n_features and len(cuts.node):
-            cuts = self._among_drawn_features(cuts, draws)
-        tests = None
-        if self.random_cuts and len(cuts.node):
-            cuts, tests = self._at_random_points(cuts, draws)
-        weights = class_weights.take(cuts.node, axis=1)
-        gain = gini_gain(cuts.passed * weights, cuts.failed * weights)
-        best = cuts.best(gain)
+    def split(self, tallies: Tallies, sizes: np.ndarray, weights: np.ndarray, draws: np.random.Generator) -> Splits:
+        """Choose the splits of a level, given its nodes' class sizes and class weights. Equal rows get none."""
+        tried = self._tried(tallies, sizes.sum(axis=0), draws)
+        node, slot = tried.node, tried.slot
+        firsts, lengths = runs(node * self.grid.n_features + self.grid.feature.take(slot))
+        running = tried.counts.cumsum(axis=1)
+        passed = running - np.repeat((running - tried.counts).take(firsts, axis=1), lengths, axis=1)
+        failed = sizes.take(node, axis=1) - passed
+        if self.random_cuts:
+            tests = self.grid.between(slot[firsts], slot[firsts + lengths - 1], draws.random(len(firsts)))
+            cuts = firsts + np.add.reduceat(slot <= np.repeat(tests, lengths), firsts) - 1
+        else:
+            cuts = failed.any(axis=0).nonzero()[0]
+        weight = weights.take(node[cuts], axis=1)
+        gain = gini_gain(passed.take(cuts, axis=1) * weight, failed.take(cuts, axis=1) * weight)
+        best = first_best(node[cuts], gain)
         cuts = cuts[best]
-        tests = self.grid.between(cuts.slot, cuts.next_slot, 0.5) if tests is None else tests[best]
-        return Splits(cuts.node, tests, gain[best], np.stack([cuts.passed, cuts.failed], axis=2).reshape(2, -1))
-
-    def _feature_runs(self, cuts: Cuts) -> tuple[np.ndarray, np.ndarray]:
-        """Where the cuts of each node and feature begin, and how many they are."""
-        firsts = run_starts(cuts.node * self.grid.n_features + self.grid.feature[cuts.slot])
-        return firsts, np.diff(firsts, append=len(cuts.node))
-
-    def _among_drawn_features(self, cuts: Cuts, draws: np.random.Generator) -> Cuts:
-        """Draw `n_tried` of all features per node, and further ones only until one can part its rows.
-
-        Most features are constant within a node, so only the number of usable ones in the draw is drawn.
-        """
-        firsts, lengths = self._feature_runs(cuts)
-        node = cuts.node[firsts]
-        node_firsts = run_starts(node)
-        usable = np.diff(node_firsts, append=len(node))
-        quota = np.maximum(draws.hypergeometric(usable, self.grid.n_features - usable, self.n_tried), 1)
-        drawn = np.empty(len(node), bool)
-        shuffled = np.argsort(node + draws.random(len(node)) / 2)
-        drawn[shuffled] = np.arange(len(node)) < np.repeat(node_firsts + quota, usable)
-        return cuts[np.repeat(drawn, lengths)]
-
-    def _at_random_points(self, cuts: Cuts, draws: np.random.Generator) -> tuple[Cuts, np.ndarray]:
-        """One cut per node and feature, uniform between the node's lowest and highest value, with its test."""
-        firsts, lengths = self._feature_runs(cuts)
-        lowest, highest = cuts.slot[firsts], cuts.next_slot[firsts + lengths - 1]
-        tests = self.grid.between(lowest, highest, draws.random(len(firsts)))
-        offsets = cuts.node * self.grid.n_slots
-        return cuts[np.searchsorted(offsets + cuts.slot, offsets[firsts] + tests, "right") - 1], tests
+        following = slot.take(cuts + 1, mode="clip")
+        tests = tests[best] if self.random_cuts else self.grid.between(slot[cuts], following, 0.5)
+        children = np.stack([passed[:, cuts], failed[:, cuts]], axis=2).reshape(2, 2 * len(cuts))
+        return Splits(node[cuts], tests, gain[best], children, sizes.shape[1])
+
+    @cached_property
+    def _feature_orders(self) -> np.ndarray:
+        turns = np.tile(np.arange(self.grid.n_features, dtype=np.uint16), (_FEATURE_ORDERS, 1))
+        return np.random.default_rng(self.seed).permuted(turns, axis=1).ravel()
+
+    def _tried(self, tallies: Tallies, rows: np.ndarray, draws: np.random.Generator) -> Tallies:
+        """Draw `n_tried` of all features per node, and further ones only until one is not constant there."""
+        feature, n_features = self.grid.feature.take(tallies.slot), self.grid.n_features
+        usable = (feature != NONE) & (tallies.counts.sum(axis=0) < rows.take(tallies.node))
+        if self.n_tried < n_features:
+            order = draws.integers(_FEATURE_ORDERS, size=len(rows)) * n_features
+            turn = self._feature_orders.take(order.take(tallies.node) + feature)
+            firsts, lengths = runs(tallies.node)
+            first_usable = np.minimum.reduceat(np.where(usable, turn, n_features), firsts)
+            usable &= turn <= np.repeat(np.maximum(first_usable, self.n_tried - 1), lengths)
+        return tallies.where(usable)
 
     def grow(
-        self,
-        cells: Cells,
-        sizes: np.ndarray,
-        depth: np.ndarray,
-        class_weights: np.ndarray,
-        draws: np.random.Generator,
+        self, cells: Cells, sizes: np.ndarray, depth: np.ndarray, class_weights: np.ndarray, draws: np.random.Generator
     ) -> tuple[np.ndarray, np.ndarray]:
         """Finish branches with the given sizes and depths, all of them a level at a time.
 
         Returns their nodes, roots first, and the impurity reduction per feature. A branch without cells
         becomes a leaf.
         """
+        grid = self.grid
         rows, node = np.arange(len(cells.target)), cells.node.astype(np.intp)
-        opened = np.flatnonzero(self.is_open(sizes, depth))
-        histogram = cells.histogram(self.grid, len(depth)).take(opened, axis=1)
-        levels, gains, n_nodes = [], np.zeros(self.grid.n_features), 0
-        while len(depth):
-            level = _leaves(sizes * class_weights[:, None])
+        tallies = Tallies.of(cells.histogram(grid, len(depth)))
+        levels, gains, n_nodes = [], np.zeros(grid.n_features), 0
+        while True:
+            weights = np.repeat(class_weights[:, None], len(depth), axis=1)
+            level = _leaves(sizes * weights)
             levels.append(level)
             n_nodes += len(level)
-            splits = self.split(histogram, np.repeat(class_weights[:, None], len(opened), axis=1), draws)
-            parents = opened[splits.node]
-            level["test"][parents] = splits.test
-            level["child"][parents] = n_nodes + 2 * np.arange(len(parents))
-            np.add.at(gains, self.grid.feature[splits.test], splits.gain)
-
-            split_of_node = np.full(len(level), NONE)
-            split_of_node[parents] = np.arange(len(parents))
-            split = split_of_node.take(node)
+            splits = self.split(tallies, sizes, weights, draws)
+            if not len(splits.node):
+                return np.concatenate(levels), gains
+            level["test"][splits.node] = splits.test
+            level["child"][splits.node] = n_nodes + 2 * np.arange(len(splits.node))
+            np.add.at(gains, grid.feature[splits.test], splits.gain)
+
+            split = splits.of_node.take(node)
             moving = split != NONE
             rows, split = rows[moving], split[moving]
-            fails = self.grid.examiner(cells.codes, splits.test)(rows, split)
-            counted = np.flatnonzero(fails == splits.smaller_fails.take(split))
-            smaller = cells.take(rows[counted], split[counted]).histogram(self.grid, len(parents))
-            node, sizes, depth = 2 * split + fails, splits.sizes, np.repeat(depth[parents] + 1, 2)
-            opened = np.flatnonzero(self.is_open(sizes, depth))
-            histogram = splits.child_histograms(histogram, smaller, opened)
-        return np.concatenate(levels), gains
+            fails = grid.examiner(cells.codes, splits.test)(rows, split)
+            few = (fails == splits.smaller_fails.take(split)).nonzero()[0]
+            in_smaller = tallies.count(grid, cells.take(rows.take(few), splits.node.take(split.take(few))))
+            node, sizes, depth = 2 * split + fails, splits.sizes, np.repeat(depth[splits.node] + 1, 2)
+            tallies = tallies.children(splits, in_smaller, self.is_open(sizes, depth))
 
 
 def _leaves(weighted_sizes: np.ndarray) -> np.ndarray:
@@ -170,16 +207,17 @@ def _leaves(weighted_sizes: np.ndarray) -> np.ndarray:
 
 
 def leaf_values(grid: Grid, nodes: np.ndarray, codes: np.ndarray, root: np.ndarray) -> np.ndarray:
-    """The value of the leaf that each row reaches from its root."""
-    fails, child = grid.examiner(codes, nodes["test"]), nodes["child"].astype(np.intp)
+    """The value of the leaf that each row reaches from its root. Rows wait in leaves until the next sweep."""
+    inner = nodes["test"] != NONE
+    fails, child = grid.examiner(codes, nodes["test"]), np.where(inner, nodes["child"], np.arange(len(nodes)))
     reached = node = root.astype(np.intp)
     rows = np.arange(len(root))
     while len(rows):
-        below = child.take(node)
-        moving = below != NONE
-        arrived = np.flatnonzero(~moving)
-        reached[rows[arrived]] = node[arrived]
-        rows, node = rows[moving], (below + fails(rows, node))[moving]
+        for _ in range(_STEPS_PER_SWEEP):
+            node = child.take(node) + fails(rows, node)
+        reached[rows] = node
+        moving = inner.take(node).nonzero()[0]
+        rows, node = rows.take(moving), node.take(moving)
     return nodes["value"][reached]
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tenurekit.functions.common import all_present, constant_array, row_count, stacked
+from tenurekit.functions.common import all_present, constant_array, place_in, row_count, stacked
 from tenurekit.operators.prepare import require_columns, with_flags
 from tenurekit.runtime import concurrently
 from tenurekit.spec import PANEL, PanelSpec
@@ -47,8 +47,7 @@ class CategoricalFeature:
 
     def code(self) -> Column:
         """The value's place from 1, or 0 for a null or unseen value, which sets no indicator."""
-        place = F.array_position(constant_array(self.values, "string"), F.col(self.name).cast("string"))
-        return F.coalesce(place, F.lit(0)).cast("int")
+        return F.coalesce(place_in(F.col(self.name).cast("string"), self.values), F.lit(0))
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ Following PLANET (Panda et al., 2009):
 2. The *branches* below it are bundled into bounded *shards*. One shuffle takes each shard's cells to a task
    that finishes its branches, and the shards are written as the model's table.
 
-Scoring sends profiles down the trunk, joins them to the shards that they reach and adds up the votes.
+Scoring sends profiles down the trunk, shuffles them to the shards that they reach and adds up the votes.
 """
 
 from __future__ import annotations
@@ -28,11 +28,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenurekit.models import batches
-from tenurekit.models.base import FIT, Classifier, Model, once_per_profile
-from tenurekit.models.deep_trees import NODE, NONE, Cells, Grower, Trunk, leaf_values
-from tenurekit.models.histograms import Grid, run_starts
+from tenurekit.models.base import FIT, TABLE_LAYOUT, Classifier, Model, once_per_profile
+from tenurekit.models.deep_trees import NODE, NONE, Cells, Grower, Tallies, Trunk, leaf_values
+from tenurekit.models.histograms import Grid, runs
 from tenurekit.models.training_set import BLOCK_CELLS, NO_FOLD, Block, Blocks, Summary, TrainingSet
-from tenurekit.operators.joins import fits_broadcast
 from tenurekit.runtime import stage, task_count
 from tenurekit.spec import SEED
 
@@ -41,8 +40,8 @@ MIN_BRANCH_CELLS = 2_048
 MAX_BRANCH_CELLS = 500_000
 MAX_BRANCH_SLOTS = 200_000_000
 
-SHARD_CELLS = 200_000
-SHARDS_PER_TASK = 50
+SHARD_CELLS = 100_000
+SHARDS_PER_TASK = 8
 
 # What is known about a trunk node while the trees grow; `sizes` are its stays and exits.
 _TRUNK_NODE = np.dtype(
@@ -66,7 +65,7 @@ class _Forest(Classifier):
     def train(self, training: TrainingSet) -> Model:
         grid, spark = training.grid, training.spark
         n_tried = max(1, math.isqrt(grid.n_features)) if self.draws_features else grid.n_features
-        grower = Grower(grid, n_tried, self.random_cuts, self.max_depth or math.inf, self.min_split)
+        grower = Grower(grid, n_tried, self.random_cuts, self.max_depth or math.inf, self.min_split, self.seed)
         class_weights = np.array([training.balanced_weights(fold) for fold in training.held_out])
         with closing(training.blocks.derive(partial(_Sample.of, self))) as samples:
             nodes = self._grow_trunk(training, samples, grower, class_weights)
@@ -77,11 +76,11 @@ class _Forest(Classifier):
                 .repartition(task_count(spark, branches["shard"][-1] + 1, SHARDS_PER_TASK), "shard")
                 .groupBy("shard")
                 .applyInArrow(
-                    lambda own_packets: _grow_shard(grower, branches, class_weights, self.seed, own_packets),
+                    lambda own_packets: _grow_shard(grower, branches, class_weights, own_packets),
                     f"shard bigint, {FIT} bigint, nodes binary, gains array<double>",
                 )
             )
-            table = stage(shards, "forest")
+            table = stage(shards, "forest", TABLE_LAYOUT)
         fits = [_parameters(nodes, branches, fit) for fit in range(len(class_weights))]
         return Model(self, training.features, fits, table)
 
@@ -98,49 +97,52 @@ class _Forest(Classifier):
         histogram, level["cells"] = samples.total(partial(_count_nodes, grower.grid, _trunk(level), level))
         level["sizes"] = grower.grid.totals(histogram).T
 
-        above, histograms_of = level[:0], partial(histogram.take, axis=1)
-        while True:
-            level["open"] = grower.is_open(level["sizes"].T, level["depth"])
-            large = np.flatnonzero(level["open"] & (level["cells"] > limit))
-            level["open"][large] = False
-            above = np.concatenate([above, level])
-            histogram = histograms_of(large)
-            splits = grower.split(histogram, class_weights[level["fit"][large]].T, draws)
-            parents = level[large[splits.node]]
-            if not len(parents):
-                return above
+        def is_large(nodes: np.ndarray) -> np.ndarray:
+            return grower.is_open(nodes["sizes"].T, nodes["depth"]) & (nodes["cells"] > limit)
 
+        nodes, tallies = level, Tallies.of(histogram * is_large(level)[:, None])
+        while len((splits := grower.split(tallies, level["sizes"].T, class_weights[level["fit"]].T, draws)).node):
+            parents = level[splits.node]
             level = np.repeat(parents, 2)
             level["parent"] = level["number"]
-            level["number"] = len(above) + np.arange(len(level))
+            level["number"] = len(nodes) + np.arange(len(level))
             level["step"] = 2 * np.repeat(splits.test, 2) + np.arange(len(level)) % 2
             level["depth"] += 1
             level["sizes"] = splits.sizes.T
             smaller = 2 * np.arange(len(parents)) + splits.smaller_fails
-            trunk = _trunk(np.concatenate([above, level]))
-            counted, cells = samples.total(partial(_count_nodes, grower.grid, trunk, level[smaller]))
+            trunk = _trunk(np.concatenate([nodes, level]))
+            histogram, cells = samples.total(partial(_count_nodes, grower.grid, trunk, level[smaller]))
             level["cells"][smaller], level["cells"][smaller ^ 1] = cells, parents["cells"] - cells
-            histograms_of = partial(splits.child_histograms, histogram, counted)
+            in_smaller = histogram[:, splits.of_node[tallies.node], tallies.slot]
+            nodes, tallies = np.concatenate([nodes, level]), tallies.children(splits, in_smaller, is_large(level))
+        nodes["open"] = grower.is_open(nodes["sizes"].T, nodes["depth"]) & ~is_large(nodes)
+        return nodes
 
     def score(self, model: Model, encoded: DataFrame) -> DataFrame:
-        grid, shards = Grid(model.features), model.table.select("shard", "nodes")
-        if fits_broadcast(shards):
-            shards = F.broadcast(shards)
-
-        def votes(profiles: DataFrame, count: int) -> DataFrame:
-            return (
-                profiles.repartition(task_count(encoded.sparkSession, count, 4 * BLOCK_CELLS), "profile_id")
-                .sortWithinPartitions(FIT, "profile_id")
-                .mapInArrow(partial(_route, grid, model.fits), "shard bigint, packet binary")
-                .join(shards, "shard")
-                .mapInArrow(partial(_vote, grid), "profile_id bigint, vote double")
-                .groupBy("profile_id")
-                .agg(F.sum("vote").alias("_votes"))
-            )
-
-        voted = once_per_profile(encoded, model.features, votes)
+        voted = once_per_profile(encoded, model.features, partial(self._votes, model))
         return voted.withColumn("score", F.coalesce("_votes", F.lit(0.0)) / self.n_trees)
 
+    def _votes(self, model: Model, profiles: DataFrame, count: int) -> DataFrame:
+        """Sort each shard in front of the packets that reach it, so that it crosses into Python only once.
+
+        When there is more to score than the shards were grown on, each is repeated in several lanes.
+        """
+        grid, spark = Grid(model.features), profiles.sparkSession
+        n_shards = int(model.fits[-1]["shards"][-1]) + 1
+        n_lanes = max(1, math.ceil(count * self.n_trees / (n_shards * MAX_BRANCH_CELLS)))
+        lanes = F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))).alias("lane")
+        shards = model.table.select("shard", lanes, F.lit(False).alias("is_packet"), F.col("nodes").alias("content"))
+        packets = profiles.mapInArrow(partial(_route, grid, model.fits), "shard bigint, content binary")
+        packets = packets.select("shard", F.pmod(F.xxhash64("content"), F.lit(n_lanes)), F.lit(True), "content")
+        return (
+            shards.union(packets)
+            .repartition(task_count(spark, n_shards * n_lanes, SHARDS_PER_TASK), "shard", "lane")
+            .sortWithinPartitions("shard", "lane", "is_packet")
+            .mapInArrow(partial(_vote, grid), "profile_id bigint, vote double")
+            .groupBy("profile_id")
+            .agg(F.sum("vote").alias("_votes"))
+        )
+
     def feature_gains(self, model: Model) -> np.ndarray:
         gains = model.table.where(F.col(FIT) == 0).select(F.posexplode("gains").alias("feature", "gain"))
         return np.array([gain for _, gain in sorted(gains.groupBy("feature").sum("gain").collect())])
@@ -209,8 +211,7 @@ def _bundle(branches: np.ndarray) -> np.ndarray:
 
 def _by_shard(shards: np.ndarray, row_sets: Iterator[np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Join the row sets of consecutive branches into (first branch, rows, each row's branch in the shard)."""
-    firsts = run_starts(shards)
-    for first, count in zip(firsts.tolist(), np.diff(firsts, append=len(shards)).tolist()):
+    for first, count in zip(*runs(shards)):
         rows = list(islice(row_sets, count))
         branch = np.repeat(np.arange(count, dtype=np.min_scalar_type(count)), [len(each) for each in rows])
         yield first, np.concatenate(rows), branch
@@ -266,37 +267,40 @@ def _deal_cells(grid: Grid, trunk: Trunk, branches: np.ndarray, sample: _Sample)
         yield int(branches["shard"][first]), pickle.dumps(cells)
 
 
-def _grow_shard(
-    grower: Grower, branches: np.ndarray, class_weights: np.ndarray, seed: int, packets: pa.Table
-) -> pa.Table:
+def _grow_shard(grower: Grower, branches: np.ndarray, class_weights: np.ndarray, packets: pa.Table) -> pa.Table:
     shard = packets["shard"][0].as_py()
     own = branches[branches["shard"] == shard]
     fit = int(own["fit"][0])
     cells = Cells.concatenate([pickle.loads(packet.as_py()) for packet in packets["packet"]])
-    draws = np.random.default_rng([seed, shard, 2])
+    draws = np.random.default_rng([grower.seed, shard, 2])
     nodes, gains = grower.grow(cells, own["sizes"].T, own["depth"], class_weights[fit], draws)
     return pa.table({"shard": [shard], FIT: [fit], "nodes": [nodes.tobytes()], "gains": [gains]})
 
 
 def _route(grid: Grid, fits: list[dict], profiles: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Send profiles down the trunks, giving a packet for each shard that some of them reach."""
-    for chunk in batches.chunks(profiles, BLOCK_CELLS):
+    for chunk in batches.chunks(profiles, BLOCK_CELLS * len(fits)):
         fit_of_row = batches.column(chunk, FIT)
         for index in np.unique(fit_of_row):
             own = chunk.filter(fit_of_row == index)
-            codes, ids = grid.codes(own), _narrow(batches.column(own, "profile_id"))
+            codes, ids = grid.codes(own), batches.column(own, "profile_id")
+            first_id, offsets = ids.min(), _narrow(ids - ids.min())
             fit = {name: np.asarray(values) for name, values in fits[index].items()}
             reached = Trunk(fit["parents"], fit["steps"]).rows_in(grid, codes, fit["branches"])
             for first, rows, branch in _by_shard(fit["shards"], reached):
                 if len(rows):
-                    packet = pickle.dumps((ids.take(rows), codes.take(rows, axis=1), branch))
-                    yield pa.record_batch({"shard": [int(fit["shards"][first])], "packet": [packet]})
-
-
-def _vote(grid: Grid, packets: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk each packet through its shard. Most leaves hold no exit, and those votes are left out."""
-    for packet, nodes in batches.rows(packets, "packet", "nodes"):
-        ids, codes, branch = pickle.loads(packet)
-        votes = leaf_values(grid, np.frombuffer(nodes, NODE), codes, branch)
+                    packet = pickle.dumps((first_id, offsets.take(rows), codes.take(rows, axis=1), branch))
+                    yield pa.record_batch({"shard": [int(fit["shards"][first])], "content": [packet]})
+
+
+def _vote(grid: Grid, deliveries: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Walk each packet through the shard before it. Most leaves hold no exit, and those votes are left out."""
+    nodes = None
+    for is_packet, content in batches.rows(deliveries, "is_packet", "content"):
+        if not is_packet:
+            nodes = np.frombuffer(content, NODE)
+            continue
+        first_id, offsets, codes, branch = pickle.loads(content)
+        votes = leaf_values(grid, nodes, codes, branch)
         cast = votes > 0
-        yield pa.record_batch({"profile_id": ids[cast].astype(np.int64), "vote": votes[cast]})
+        yield pa.record_batch({"profile_id": first_id + offsets[cast].astype(np.int64), "vote": votes[cast]})

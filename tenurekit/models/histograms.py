@@ -52,20 +52,31 @@ class Grid:
         return values > self.code[test] if self.is_numeric[test] else values != self.code[test]
 
     def examiner(self, codes: np.ndarray, tests: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-        """Given each node's test, a function that tells which of some rows fail the test of their node."""
-        flat, offset = codes.ravel(), self.column[tests] * codes.shape[1]
-        lowest = np.where(self.is_numeric[tests], 0, self.code[tests])
-        span = self.code[tests] - lowest
+        """Given each node's test, a function of (rows, their nodes) that tells who fails. Nobody fails test -1."""
+        flat, offset = codes.ravel(), (self.column * codes.shape[1]).take(tests)
+        lowest = np.where(self.is_numeric, 0, self.code)
+        span = np.append(self.code - lowest, ~self.code_type.type(0)).take(tests)
+        lowest = lowest.take(tests)
         # Unsigned subtraction wraps around, so one comparison checks both ends of the passing range.
         return lambda rows, node: flat.take(offset.take(node) + rows) - lowest.take(node) > span.take(node)
 
+    def keys(self, codes: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """node * n_slots + slot for each column of each row."""
+        return codes + self.starts[:-1, None] + node * self.n_slots
+
     def histogram(
         self, codes: np.ndarray, node: np.ndarray | int, n_nodes: int, weights: Sequence[np.ndarray]
     ) -> np.ndarray:
         """Each weight summed per node and slot, with shape (weights, nodes, slots)."""
-        keys = (codes + self.starts[:-1, None] + np.asarray(node, np.intp) * self.n_slots).ravel()
-        sums = [np.bincount(keys, np.tile(weight, len(codes)), n_nodes * self.n_slots) for weight in weights]
-        return np.array(sums, float).reshape(len(weights), n_nodes, self.n_slots)
+        weights = [np.asarray(weight, float) for weight in weights]
+        sums = np.empty((len(weights), n_nodes, self.n_slots))
+        widest = np.diff(self.starts).max()
+        offset = np.asarray(node, np.intp) * widest
+        for column, start, end in zip(codes, self.starts, self.starts[1:]):
+            keys = offset + column
+            for own, weight in zip(sums, weights):
+                own[:, start:end] = np.bincount(keys, weight, n_nodes * widest).reshape(n_nodes, -1)[:, : end - start]
+        return sums
 
     def between(self, lower: np.ndarray, upper: np.ndarray, fraction: np.ndarray | float) -> np.ndarray:
         """The tests that cut this far from one level to a higher one; category tests stay as they are."""
@@ -82,17 +93,15 @@ class Grid:
         """Each node's sums, with shape (weights, nodes)."""
         return histogram[:, :, : self.starts[1]].sum(axis=2)
 
-    def cuts(self, histogram: np.ndarray, counted: int = 1) -> Cuts:
-        """Every way to part a node's rows. The first `counted` weights must add up to the row count."""
-        occupied = np.flatnonzero((histogram[:counted] > 0).any(axis=0))
-        node, slot = np.divmod(occupied, self.n_slots)
-        passed = histogram.reshape(len(histogram), -1)[:, occupied]
-        for column, (start, end) in enumerate(zip(self.starts, self.starts[1 : self.n_numeric + 1])):
-            here = np.flatnonzero(self.column[slot] == column)
-            passed[:, here] = histogram[:, :, start:end].cumsum(axis=2)[:, node[here], slot[here] - start]
+    def cuts(self, histogram: np.ndarray) -> Cuts:
+        """Every way to part a node's rows. The histogram's first weight must be the row count."""
+        running = histogram.copy()
+        for start, end in zip(self.starts, self.starts[1 : self.n_numeric + 1]):
+            running[:, :, start:end] = histogram[:, :, start:end].cumsum(axis=2)
+        node, slot = np.nonzero(histogram[0])
+        passed = running[:, node, slot]
         failed = self.totals(histogram)[:, node] - passed
-        usable = (failed[:counted] > 0).any(axis=0) & (self.feature[slot] >= 0)
-        return Cuts(node, slot, np.roll(slot, -1), passed, failed)[usable]
+        return Cuts(node, slot, np.roll(slot, -1), passed, failed)[(failed[0] > 0) & (self.feature[slot] >= 0)]
 
 
 @dataclass(frozen=True)
@@ -107,22 +116,22 @@ class Cuts:
 
     def __getitem__(self, chosen: np.ndarray) -> Cuts:
         index = np.flatnonzero(chosen) if chosen.dtype == bool else chosen
-        arrays = (self.node, self.slot, self.next_slot, self.passed, self.failed)
-        return Cuts(*(array.take(index, axis=-1) for array in arrays))
-
-    def best(self, gain: np.ndarray) -> np.ndarray:
-        """The index of each node's cut with the greatest gain, the first of equals."""
-        if not len(gain):
-            return np.empty(0, np.intp)
-        firsts = run_starts(self.node)
-        greatest = np.repeat(np.maximum.reduceat(gain, firsts), np.diff(firsts, append=len(gain)))
-        winners = np.flatnonzero(gain == greatest)
-        return winners[run_starts(self.node[winners])]
-
-
-def run_starts(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal, non-negative values begins."""
-    return np.flatnonzero(np.diff(values, prepend=-1))
+        return Cuts(*(array.take(index, axis=-1) for array in vars(self).values()))
+
+
+def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal values begins, and how long it is."""
+    changes = np.ones(len(values) + 1, bool)
+    changes[1:-1] = values[1:] != values[:-1]
+    edges = changes.nonzero()[0]
+    return edges[:-1], edges[1:] - edges[:-1]
+
+
+def first_best(node: np.ndarray, gain: np.ndarray) -> np.ndarray:
+    """For each run of one node's candidates, the index of the first with the greatest gain."""
+    firsts, lengths = runs(node)
+    winners = (gain == np.repeat(np.maximum.reduceat(gain, firsts), lengths)).nonzero()[0]
+    return winners[runs(node[winners])[0]]
 
 
 def gini_gain(passed: np.ndarray, failed: np.ndarray) -> np.ndarray:

@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenurekit.models import batches
-from tenurekit.models.base import FIT, Classifier, Model, once_per_profile
+from tenurekit.models.base import FIT, TABLE_LAYOUT, Classifier, Model, once_per_profile
 from tenurekit.models.features import FeatureSpace
-from tenurekit.models.histograms import run_starts
+from tenurekit.models.histograms import runs
 from tenurekit.models.training_set import NO_FOLD, TrainingSet
 from tenurekit.operators.joins import fits_broadcast
 from tenurekit.runtime import ship_package, stage, task_count
@@ -72,7 +72,7 @@ class NearestNeighbours(Classifier):
             .withColumn("position", F.monotonically_increasing_id())
             .mapInArrow(partial(_cut_tiles, space, size), _TILES)
         )
-        return Model(self, features, [{} for _ in training.held_out], stage(tiles, "tiles"))
+        return Model(self, features, [{} for _ in training.held_out], stage(tiles, "tiles", TABLE_LAYOUT))
 
     def score(self, model: Model, encoded: DataFrame) -> DataFrame:
         return _summarise_nearest(model, encoded, F.avg("target").alias("score"))
@@ -227,7 +227,7 @@ def _cut_tiles(space: _Space, size: int, records: Iterable[pa.RecordBatch]) -> I
 def _packets(profiles: np.ndarray, tiles: np.ndarray) -> pa.RecordBatch:
     """One packet of profiles for each tile that is visited."""
     order = np.argsort(tiles, kind="stable")
-    firsts = run_starts(tiles[order])
+    firsts, _ = runs(tiles[order])
     packets = [part.tobytes() for part in np.split(profiles.take(order), firsts[1:])]
     return pa.record_batch({"tile": tiles[order[firsts]], "packet": packets})
 
