@@ -36,3 +36,16 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
             pending = pending.slice(size)
     if pending is not None and pending.num_rows:
         yield pending
+
+
+def gathered(pieces: Iterable[Sequence[np.ndarray]], size: int) -> Iterator[list[np.ndarray]]:
+    """Join many short pieces of parallel columns into pieces of about `size` rows."""
+    pending, count = [], 0
+    for piece in pieces:
+        pending.append(piece)
+        count += len(piece[0])
+        if count >= size:
+            yield [np.concatenate(parts) for parts in zip(*pending)]
+            pending, count = [], 0
+    if count:
+        yield [np.concatenate(parts) for parts in zip(*pending)]

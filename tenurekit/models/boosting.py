@@ -10,6 +10,7 @@ its leaf values always come from the finished earlier trees. That makes one job
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from functools import cache, partial
 
@@ -18,19 +19,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenurekit.models.base import Classifier, Model
-from tenurekit.models.histograms import Cuts, Grid, first_best
-from tenurekit.models.shallow_trees import ShallowTree, additive_fit, tree_sum
+from tenurekit.models.histograms import Bundles, Cuts, Grid, first_best
+from tenurekit.models.shallow_trees import ShallowTree, additive_fit, summed, tree_sum
 from tenurekit.models.training_set import Block, Summary, TrainingSet
 from tenurekit.spec import SEED
 
 # Tasks replay the trees finished since the margins were last cached; the cache's lineage is cut less often.
-TREES_PER_REFRESH = 20
+TREES_PER_REFRESH = 12
 TREES_PER_CHECKPOINT = 60
 
 # The three sums in a histogram.
 _ROWS, _RESIDUAL, _CURVATURE = range(3)
 
 _MIN_CURVATURE = 1e-12
+_LOWEST_MARGIN = -500.0
 _ROUNDING_NOISE = 1e-10
 
 
@@ -65,7 +67,7 @@ class _Booster(Classifier):
     def train(self, training: TrainingSet) -> Model:
         grid = training.grid
         ensembles = [_Ensemble.of(self.begin(training, fold), training) for fold in training.held_out]
-        states = training.blocks.derive(partial(_State.of, self, [ensemble.start for ensemble in ensembles]))
+        states = training.blocks.derive(partial(_State.of, self, grid, [ensemble.start for ensemble in ensembles]))
         stale, n_cached = None, 0
         try:
             while any([ensemble.plant(self) for ensemble in ensembles]):
@@ -261,17 +263,18 @@ class _State:
     """A block with each fit's cached margins and the records of each cell held back for validation."""
 
     block: Block
+    bundles: Bundles
     margins: list[np.ndarray]
     held_back: np.ndarray
 
     @classmethod
-    def of(cls, booster: _Booster, starts: list[float], block: Block) -> _State:
-        draws = np.random.default_rng([booster.seed, block.number])
+    def of(cls, booster: _Booster, grid: Grid, starts: list[float], block: Block) -> _State:
+        held_back = np.random.default_rng([booster.seed, block.number]).binomial(block.copies, booster.validation_share)
         margins = [np.full(len(block.target), start) for start in starts]
-        return cls(block, margins, draws.binomial(block.copies, booster.validation_share))
+        return cls(block, Bundles(grid, block.codes), margins, held_back)
 
-    def margin(self, grid: Grid, fit: int, trees: list[ShallowTree]) -> np.ndarray:
-        return sum((tree.predict(grid, self.block.codes) for tree in trees), self.margins[fit])
+    def margin(self, grid: Grid, fit: int, trees: Sequence[ShallowTree]) -> np.ndarray:
+        return self.margins[fit] + summed(trees, grid.failures(self.block.codes), len(self.block.target))
 
     def after(self, grid: Grid, trees: list[list[ShallowTree]]) -> _State:
         return replace(self, margins=[self.margin(grid, fit, news) for fit, news in enumerate(trees)])
@@ -279,31 +282,31 @@ class _State:
 
 def _measure(booster: _Booster, grid: Grid, tasks: list[_Task], state: _State) -> Summary:
     """A block's validation loss and weight per fit, and its histogram over the leaves of all growing trees."""
-    block = state.block
+    block, fails = state.block, grid.failures(state.block.codes)
+    target = block.target.astype(float)
 
     @cache
     def sample(tree_number: int, validates: bool) -> np.ndarray:
         copies = block.copies - state.held_back if validates else block.copies
-        if booster.subsample < 1:
-            draws = np.random.default_rng([booster.seed, block.number, tree_number + 1])
-            copies = draws.binomial(copies, booster.subsample)
-        return copies.astype(float)
+        if booster.subsample == 1:
+            return copies
+        return np.random.default_rng([booster.seed, block.number, tree_number + 1]).binomial(copies, booster.subsample)
 
     losses, histograms = np.zeros((len(tasks), 2)), []
     for fit, task in enumerate(tasks):
         if not task.growing:
             continue
         margin = state.margin(grid, fit, task.uncached)
-        in_training = block.fold != task.held_out
-        weight = task.class_weights.take(block.target) * in_training
+        in_training = (block.fold != task.held_out).astype(float)
+        weight = task.class_weights.take(block.target)
         if task.validates:
-            checked = weight * state.held_back
-            losses[fit] = checked @ np.logaddexp(0.0, np.where(block.target, -margin, margin)), checked.sum()
+            checked = weight * in_training * state.held_back
+            losses[fit] = checked @ np.logaddexp(0.0, (1 - 2 * target) * margin), checked.sum()
         for tree in task.growing:
-            leaf, copies = tree.leaves(grid, block.codes), sample(tree.number, task.validates)
-            chance = 1 / (1 + np.exp(-np.maximum(margin, -500.0)))
-            mass = weight * copies
-            sums = [copies * in_training, mass * (block.target - chance), mass * chance * (1 - chance)]
-            histograms.append(grid.histogram(block.codes, leaf, len(tree.values), sums))
-            margin = margin + np.take(tree.values, leaf)
+            leaf, rows = tree.leaves(fails, len(target)), in_training * sample(tree.number, task.validates)
+            chance = 1 / (1 + np.exp(-np.maximum(margin, _LOWEST_MARGIN)))
+            mass = weight * rows
+            weights = [rows, mass * (target - chance), mass * chance * (1 - chance)]
+            histograms.append(state.bundles.histogram(leaf, len(tree.values), weights))
+            margin += np.array(tree.values).take(leaf)
     return losses, np.concatenate(histograms, axis=1)

@@ -235,7 +235,8 @@ class Trunk:
         """For each of the nodes, which come tree by tree, the rows that reach it. Row sets are bitmaps."""
         n_rows = codes.shape[1]
         everyone = np.packbits(np.ones(n_rows, bool))
-        taking = cache(lambda step: np.packbits(grid.fails(codes, step // 2) == bool(step % 2)))
+        fails = grid.failures(codes)
+        taking = cache(lambda step: np.packbits(fails(step // 2) == bool(step % 2)))
         parents, steps = self.parents.tolist(), self.steps.tolist()
         known: dict[int, np.ndarray] = {}
         for wanted in nodes.tolist():

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ import pyarrow as pa
 from tenurekit.models import batches
 from tenurekit.models.features import FeatureSpace
 
+MAX_BUNDLE_VALUES = 512
+
 
 class Grid:
     """The slots of a feature space, with each slot's column, code, and feature index (-1 for no category)."""
@@ -46,10 +49,15 @@ class Grid:
         places += [batches.column(encoded, name) for name in self._code_columns]
         return np.array(places).astype(self.code_type)
 
-    def fails(self, codes: np.ndarray, test: int) -> np.ndarray:
-        """Which rows fail one test."""
-        values = codes[self.column[test]]
-        return values > self.code[test] if self.is_numeric[test] else values != self.code[test]
+    def failures(self, codes: np.ndarray) -> Callable[[int], np.ndarray]:
+        """A function that tells which of these rows fail a test, working each test out only once."""
+
+        @cache
+        def fails(test: int) -> np.ndarray:
+            values = codes[self.column[test]]
+            return values > self.code[test] if self.is_numeric[test] else values != self.code[test]
+
+        return fails
 
     def examiner(self, codes: np.ndarray, tests: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
         """Given each node's test, a function of (rows, their nodes) that tells who fails. Nobody fails test -1."""
@@ -68,15 +76,7 @@ class Grid:
         self, codes: np.ndarray, node: np.ndarray | int, n_nodes: int, weights: Sequence[np.ndarray]
     ) -> np.ndarray:
         """Each weight summed per node and slot, with shape (weights, nodes, slots)."""
-        weights = [np.asarray(weight, float) for weight in weights]
-        sums = np.empty((len(weights), n_nodes, self.n_slots))
-        widest = np.diff(self.starts).max()
-        offset = np.asarray(node, np.intp) * widest
-        for column, start, end in zip(codes, self.starts, self.starts[1:]):
-            keys = offset + column
-            for own, weight in zip(sums, weights):
-                own[:, start:end] = np.bincount(keys, weight, n_nodes * widest).reshape(n_nodes, -1)[:, : end - start]
-        return sums
+        return _sums_by_code(codes, self.starts, node, n_nodes, weights)
 
     def between(self, lower: np.ndarray, upper: np.ndarray, fraction: np.ndarray | float) -> np.ndarray:
         """The tests that cut this far from one level to a higher one; category tests stay as they are."""
@@ -104,6 +104,58 @@ class Grid:
         return Cuts(node, slot, np.roll(slot, -1), passed, failed)[(failed[0] > 0) & (self.feature[slot] >= 0)]
 
 
+class Bundles:
+    """Some rows' columns, merged where they take few values together, as a store and its city do.
+
+    Fewer columns mean fewer sums per row, which pays off for rows that are summed in every pass.
+    """
+
+    def __init__(self, grid: Grid, codes: np.ndarray) -> None:
+        bundles: list[tuple[list[int], np.ndarray]] = []
+        for column in np.argsort(-np.diff(grid.starts), kind="stable").tolist():
+            merged = [_renumbered(values * (int(codes[column].max()) + 1) + codes[column]) for _, values in bundles]
+            fitting = [index for index, values in enumerate(merged) if values.max() < MAX_BUNDLE_VALUES]
+            if fitting:
+                best = min(fitting, key=lambda index: merged[index].max() - bundles[index][1].max())
+                bundles[best] = (bundles[best][0] + [column], merged[best])
+            else:
+                bundles.append(([column], _renumbered(codes[column])))
+
+        self._codes = np.array([values for _, values in bundles], np.uint16)
+        self._starts = np.cumsum([0, *(values.max() + 1 for _, values in bundles)])
+        links = []
+        for (columns, values), start in zip(bundles, self._starts):
+            distinct, row = np.unique(values, return_index=True)
+            links += [(start + distinct, grid.starts[column] + codes[column, row]) for column in columns]
+        value, slot = np.concatenate(links, axis=1)
+        order = np.argsort(slot, kind="stable")
+        self._values, self._slots, self._n_slots = value[order], slot[order], grid.n_slots
+
+    def histogram(self, node: np.ndarray, n_nodes: int, weights: Sequence[np.ndarray]) -> np.ndarray:
+        """`Grid.histogram` of these rows: they are summed per bundle value, and those sums per slot."""
+        sums = _sums_by_code(self._codes, self._starts, node, n_nodes, weights)
+        firsts, _ = runs(self._slots)
+        histogram = np.zeros((len(weights), n_nodes, self._n_slots))
+        histogram[:, :, self._slots[firsts]] = np.add.reduceat(sums.take(self._values, axis=2), firsts, axis=2)
+        return histogram
+
+
+def _renumbered(values: np.ndarray) -> np.ndarray:
+    return np.unique(values, return_inverse=True)[1]
+
+
+def _sums_by_code(
+    codes: np.ndarray, starts: np.ndarray, node: np.ndarray | int, n_nodes: int, weights: Sequence[np.ndarray]
+) -> np.ndarray:
+    weights = [np.asarray(weight, float) for weight in weights]
+    sums = np.empty((len(weights), n_nodes, starts[-1]))
+    for column, start, end in zip(codes, starts, starts[1:]):
+        keys = node * (end - start) + column
+        for own, weight in zip(sums, weights):
+            own[:, start:end] = np.bincount(keys, weight, n_nodes * (end - start)).reshape(n_nodes, -1)
+    return sums
+
+
 @dataclass(frozen=True)
 class Cuts:
     """Candidate splits ordered by node and slot, with the next occupied slot and the sums on both sides."""

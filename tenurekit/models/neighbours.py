@@ -1,11 +1,9 @@
 """Exact nearest training records, as a partitioned join with distance bounds (after Lu et al., 2012).
 
-Records are sorted by category and then by number, and cut into *tiles* of bounded size. A small directory
-holds what bounds the distance to each tile. Every profile visits the tile where it would sort, which caps
-the distance of its k-th neighbour, and then only the tiles that could hold something that close.
-
-The squared distance adds the squared standardised differences of the numbers and, per categorical column,
-2 for different indicators or 1 if only one side sets any.
+Spark sorts the records and cuts them into *tiles* of bounded size. A small directory holds what bounds the
+distance to each tile. Every profile is first joined to the tile where it would sort, which caps the distance of
+its k-th neighbour, and then only to the tiles that could hold something that close. Each visit gives at most k
+candidates, and a window keeps the best. Profiles travel in packets, one per tile.
 """
 
 from __future__ import annotations
@@ -22,8 +20,8 @@ from pyspark.sql import functions as F
 
 from tenurekit.models import batches
 from tenurekit.models.base import FIT, TABLE_LAYOUT, Classifier, Model, once_per_profile
-from tenurekit.models.features import FeatureSpace
 from tenurekit.models.histograms import runs
+from tenurekit.models.tiles import DISTANCE_PLACES, PAIRS_PER_STEP, TILE_SCHEMA, Directory, Space
 from tenurekit.models.training_set import NO_FOLD, TrainingSet
 from tenurekit.operators.joins import fits_broadcast
 from tenurekit.runtime import ship_package, stage, task_count
@@ -32,17 +30,14 @@ from tenurekit.runtime import ship_package, stage, task_count
 TILE_RECORDS = 512
 DIRECTORY_BYTES = 32 << 20
 
-ROWS_PER_TASK = 500_000
-VISITS_PER_FLUSH = 200_000
-PAIRS_PER_STEP = 100_000
-
-# Squared distances are compared at this many places, so that rounding never decides between equals.
-DISTANCE_PLACES = 9
+PROFILES_PER_TASK = 500_000
+ROWS_PER_FLUSH = 300_000
 
 _PACKETS = "tile bigint, packet binary"
-_TILES = "tile bigint, records binary, first binary, low array<double>, high array<double>, gaps binary"
 _CANDIDATES = "profile_id bigint, squared double, record_no bigint, target int"
 
+Batches = Iterable[pa.RecordBatch]
+
 
 @dataclass(frozen=True)
 class NearestNeighbours(Classifier):
@@ -54,23 +49,22 @@ class NearestNeighbours(Classifier):
     k: int = 5
 
     def train(self, training: TrainingSet) -> Model:
-        features, spec = training.features, training.spec
-        has_numbers = spec.row_id in training.records.columns
-        record_no = F.col(spec.row_id) if has_numbers else F.xxhash64(spec.entity, spec.period)
-        place = [*features.code_columns, *features.number_columns]
-        records = features.encode(training.records).select(*place, "fold", "target", record_no.alias("id"))
+        features, spec, space = training.features, training.spec, Space(training.features)
+        numbered = spec.row_id in training.records.columns
+        record_no = F.col(spec.row_id) if numbered else F.xxhash64(spec.entity, spec.period)
+        place = [*features.encoded_columns, "fold"]
+        records = features.encode(training.records).select(*place, "target", record_no.alias("id"))
         # Of identical records only the first k can be neighbours. Spark applies this limit before it shuffles.
-        copy_no = F.row_number().over(Window.partitionBy(*place, "fold").orderBy("id"))
-        n_records = min(int(training.class_counts().sum()), self.k * training.n_cells)
-        space = _Space(features)
-        size = max(TILE_RECORDS, 8 * self.k, math.ceil(n_records * space.entry_bytes / DIRECTORY_BYTES))
+        copy_no = F.row_number().over(Window.partitionBy(F.xxhash64(*place), *place).orderBy("id"))
+        n_records = min(training.class_counts().sum(), self.k * training.n_cells)
+        size = max(TILE_RECORDS, 8 * self.k, math.ceil(n_records * space.directory_entry_bytes / DIRECTORY_BYTES))
         tiles = (
             records.withColumn("copy_no", copy_no)
             .where(F.col("copy_no") <= self.k)
-            .repartitionByRange(*place)
-            .sortWithinPartitions(*place, "id")
+            .repartitionByRange(*space.order())
+            .sortWithinPartitions(*space.order(), "id")
             .withColumn("position", F.monotonically_increasing_id())
-            .mapInArrow(partial(_cut_tiles, space, size), _TILES)
+            .mapInArrow(partial(_cut_tiles, space, size), TILE_SCHEMA)
         )
         return Model(self, features, [{} for _ in training.held_out], stage(tiles, "tiles", TABLE_LAYOUT))
 
@@ -78,42 +72,44 @@ class NearestNeighbours(Classifier):
         return _summarise_nearest(model, encoded, F.avg("target").alias("score"))
 
 
-def with_neighbours(model: Model, df: DataFrame, slack: float = 0.0) -> DataFrame:
+def with_neighbours(model: Model, df: DataFrame, tolerance: float = 0.0) -> DataFrame:
     """Add `neighbours`: the nearest records as (distance, record_no, target), nearest first.
 
-    With `slack`, a tile is skipped unless it could lower the squared distance of the k-th neighbour by more
-    than that. No returned squared distance then exceeds the true k-th one by more than `slack`.
+    With `tolerance`, a tile is skipped unless it could bring the k-th neighbour closer by more than that share.
+    No returned distance then exceeds the true k-th one by more than that share.
     """
     ship_package(df.sparkSession)
     entry = F.struct(F.sqrt("squared").alias("distance"), "record_no", "target")
     nearest = F.sort_array(F.collect_list(F.struct("rank_no", entry.alias("entry"))))["entry"]
     encoded = model.features.encode(df).withColumn(FIT, F.lit(0))
-    found = _summarise_nearest(model, encoded, nearest.alias("neighbours"), slack)
+    found = _summarise_nearest(model, encoded, nearest.alias("neighbours"), tolerance)
     return found.select(*df.columns, "neighbours")
 
 
-def _summarise_nearest(model: Model, encoded: DataFrame, summary: Column, slack: float = 0.0) -> DataFrame:
-    """Add an aggregate over each row's k nearest records."""
-    k, space = model.classifier.k, _Space(model.features)
-    directory = _Directory(space, model.table.drop("records").toArrow().sort_by("tile"))
+def _summarise_nearest(model: Model, encoded: DataFrame, summary: Column, tolerance: float = 0.0) -> DataFrame:
+    """Add an aggregate over each row's k nearest records.
+
+    Tiles too large to broadcast meet the packets in a plain shuffle join, whose hot tiles Spark splits adaptively.
+    """
+    k, space = model.classifier.k, Space(model.features)
+    directory = Directory(space, model.table.drop("records").toArrow().sort_by("tile"))
     tiles = model.table.select("tile", "records")
     if fits_broadcast(tiles):
         tiles = F.broadcast(tiles)
-    place = [*model.features.code_columns, *model.features.number_columns]
-    by_distance = Window.partitionBy("profile_id").orderBy(
-        F.rint(F.col("squared") * 10.0**DISTANCE_PLACES), "record_no"
-    )
+    closeness = Window.partitionBy("profile_id").orderBy(F.rint(F.col("squared") * 10.0**DISTANCE_PLACES), "record_no")
 
     def search(profiles: DataFrame, count: int) -> DataFrame:
+        n_tasks = task_count(encoded.sparkSession, math.ceil(count / TILE_RECORDS), PROFILES_PER_TASK // TILE_RECORDS)
         return (
-            profiles.repartitionByRange(task_count(encoded.sparkSession, count, ROWS_PER_TASK), *place)
-            .select(*place, F.col("profile_id").alias("id"), (F.col(FIT) + NO_FOLD).alias("fold"))
+            profiles.repartitionByRange(n_tasks, *space.order())
+            .sortWithinPartitions(*space.order())
+            .withColumns({"id": F.col("profile_id"), "fold": F.col(FIT) + NO_FOLD})
             .mapInArrow(partial(_send_home, directory), _PACKETS)
             .join(tiles, "tile")
-            .mapInArrow(partial(_send_within_reach, directory, k, slack), _PACKETS)
+            .mapInArrow(partial(_send_within_reach, directory, k, tolerance), _PACKETS)
             .join(tiles, "tile")
             .mapInArrow(partial(_candidates, space, k), _CANDIDATES)
-            .withColumn("rank_no", F.row_number().over(by_distance))
+            .withColumn("rank_no", F.row_number().over(closeness))
             .where(F.col("rank_no") <= k)
             .groupBy("profile_id")
             .agg(summary)
@@ -122,106 +118,9 @@ def _summarise_nearest(model: Model, encoded: DataFrame, summary: Column, slack:
     return once_per_profile(encoded, model.features, search)
 
 
-class _Space:
-    """Records and profiles as arrays of points, and the distances between them.
-
-    A profile's `fold` is the one that it must not see, and its `reach` the greatest squared distance at which
-    a record can still be among its neighbours.
-    """
-
-    def __init__(self, features: FeatureSpace) -> None:
-        self._number_columns, self._code_columns = features.number_columns, features.code_columns
-        self.spreads = np.array([column.spread for column in features.numeric])
-        self.widths = [len(column.values) + 1 for column in features.categorical]
-        scalars = [("id", "<i8"), ("reach", "<f8"), ("fold", "<i2"), ("target", "<i2")]
-        self.point = np.dtype(
-            [*scalars, ("numbers", "<f8", (len(self.spreads),)), ("codes", "<u2", (len(self.widths),))]
-        )
-        self.entry_bytes = 3 * self.point.itemsize + sum(self.widths)
-
-    def points(self, table: pa.Table) -> np.ndarray:
-        points = np.zeros(table.num_rows, self.point)
-        points["reach"] = np.finfo(float).max
-        points["numbers"] = batches.matrix(table, self._number_columns, np.float64).T
-        points["codes"] = batches.matrix(table, self._code_columns, np.uint16).T
-        for name in {"id", "fold", "target"} & set(table.column_names):
-            points[name] = batches.column(table, name)
-        return points
-
-    def sort_keys(self, points: np.ndarray) -> np.ndarray:
-        """Byte strings that sort as the tiles do: by the codes, then by the numbers."""
-        bits = np.ascontiguousarray(points["numbers"]).view(np.int64)
-        rising = (bits ^ ((bits >> 63) | np.iinfo(np.int64).min)).view(np.uint64)
-        keys = np.hstack([points["codes"], rising]).astype(">u8")
-        return keys.view(f"S{keys.shape[1] * 8}").ravel()
-
-    def compare(self, packets: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        """(tile, profiles, records, squared distances) for each packet, a bounded number of pairs at a time."""
-        for tile, packet, tile_bytes in batches.rows(packets, "tile", "packet", "records"):
-            visitors, records = np.frombuffer(packet, self.point), np.frombuffer(tile_bytes, self.point)
-            numbers, codes, folds = records["numbers"].T.copy(), records["codes"].T.copy(), records["fold"].copy()
-            step = max(1, PAIRS_PER_STEP // len(records))
-            for start in range(0, len(visitors), step):
-                profiles = visitors[start : start + step]
-                mismatch = np.zeros((len(profiles), len(records)), np.uint8)
-                for own, other in zip(profiles["codes"].T[:, :, None], codes):
-                    mismatch += (own != other) * ((own > 0).view(np.uint8) + (other > 0))
-                squared = mismatch.astype(float)
-                for own, other, spread in zip(profiles["numbers"].T[:, :, None], numbers, self.spreads):
-                    squared += np.square(own - other) * spread**-2
-                squared[profiles["fold"][:, None] == folds] = np.inf
-                yield tile, profiles, records, squared
-
-
-class _Directory:
-    """Per tile: its first record, the range of its numbers and the least mismatch for each category code."""
-
-    def __init__(self, space: _Space, entries: pa.Table) -> None:
-        self.space = space
-        self.tiles = batches.column(entries, "tile")
-        self.firsts = space.sort_keys(np.frombuffer(b"".join(entries["first"].to_pylist()), space.point))
-        self.low, self.high = (np.array(entries[name].to_pylist()).T.copy() for name in ("low", "high"))
-        gaps = np.frombuffer(b"".join(entries["gaps"].to_pylist()), np.uint8)
-        self.gaps = gaps.reshape(len(self.tiles), sum(space.widths)).T.copy()
-        self.starts = np.cumsum([0, *space.widths])[:-1]
-
-    def home(self, profiles: np.ndarray) -> np.ndarray:
-        """The tile in which each profile would sort."""
-        return self.tiles[np.maximum(np.searchsorted(self.firsts, self.space.sort_keys(profiles), "right") - 1, 0)]
-
-    def within_reach(self, profiles: np.ndarray, slack: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """(profile indexes, tiles) for all tiles that a profile's reach, less the slack, may touch."""
-        reach = profiles["reach"] - slack + 10.0**-DISTANCE_PLACES
-        kinds, kind = np.unique(profiles["codes"], axis=0, return_inverse=True)
-        for index, codes in enumerate(kinds):
-            alike = np.flatnonzero(kind == index)
-            mismatch = self.gaps[self.starts + codes].sum(axis=0, dtype=np.uint8)
-            near = np.flatnonzero(mismatch <= reach[alike].max())
-            for some in np.array_split(alike, 1 + len(alike) * len(near) // PAIRS_PER_STEP):
-                values = profiles["numbers"][some].T[:, :, None]
-                outside = values - np.clip(values, self.low[:, None, near], self.high[:, None, near])
-                least = mismatch[near] + np.square(outside / self.space.spreads[:, None, None]).sum(axis=0)
-                profile, tile = np.nonzero(least <= reach[some, None])
-                yield some[profile], self.tiles[near[tile]]
-
-
-def _cut_tiles(space: _Space, size: int, records: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_tiles(space: Space, size: int, records: Batches) -> Batches:
     for chunk in batches.chunks(records, size):
-        points = space.points(chunk)
-        gaps = []
-        for codes, width in zip(points["codes"].T, space.widths):
-            gap = np.full(width, 1 if 0 in codes else 2, np.uint8)
-            gap[0], gap[codes] = 1, 0
-            gaps.append(gap.tobytes())
-        tile = {
-            "tile": chunk["position"][0].as_py(),
-            "records": points[np.argsort(points["id"])].tobytes(),
-            "first": points[:1].tobytes(),
-            "low": points["numbers"].min(axis=0),
-            "high": points["numbers"].max(axis=0),
-            "gaps": b"".join(gaps),
-        }
-        yield pa.RecordBatch.from_pylist([tile])
+        yield pa.RecordBatch.from_pylist([space.tile(chunk["position"][0].as_py(), space.points(chunk))])
 
 
 def _packets(profiles: np.ndarray, tiles: np.ndarray) -> pa.RecordBatch:
@@ -232,55 +131,45 @@ def _packets(profiles: np.ndarray, tiles: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"tile": tiles[order[firsts]], "packet": packets})
 
 
-def _send_home(directory: _Directory, profiles: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in batches.chunks(profiles, VISITS_PER_FLUSH):
+def _meetings(space: Space, packets: Batches) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(tile, visiting profiles, its records) for packets joined to their tiles, in steps of bounded size."""
+    for tile, packet, content in batches.rows(packets, "tile", "packet", "records"):
+        visitors, records = np.frombuffer(packet, space.point), np.frombuffer(content, space.point)
+        step = 1 + PAIRS_PER_STEP // len(records)
+        for start in range(0, len(visitors), step):
+            yield tile, visitors[start : start + step], records
+
+
+def _send_home(directory: Directory, profiles: Batches) -> Batches:
+    for chunk in batches.chunks(profiles, ROWS_PER_FLUSH):
         points = directory.space.points(chunk)
         yield _packets(points, directory.home(points))
 
 
-def _kth_smallest(squared: np.ndarray, k: int) -> np.ndarray:
-    if squared.shape[1] < k:
-        return np.full(len(squared), np.inf)
-    return np.partition(squared, k - 1, axis=1)[:, k - 1].round(DISTANCE_PLACES)
+def _send_within_reach(directory: Directory, k: int, tolerance: float, packets: Batches) -> Batches:
+    """Set each profile's reach from its home tile, and address it to every tile that it must visit."""
 
+    def visits() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for home, arrived, records in _meetings(directory.space, packets):
+            profile, _, squared, rank = directory.space.nearest(arrived, records, k)
+            profiles = arrived.copy()
+            profiles["reach"][profile[rank == k - 1]] = squared[rank == k - 1]
+            yield profiles, np.full(len(profiles), home)
+            for visitors, tiles in directory.within_reach(profiles, tolerance):
+                if (away := tiles != home).any():
+                    yield profiles.take(visitors[away]), tiles[away]
 
-def _visits(directory: _Directory, k: int, slack: float, packets: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    """Set each profile's reach from its home tile, and list (profiles, tiles) for every visit it must make."""
-    for home, arrived, _, squared in directory.space.compare(packets):
-        profiles = arrived.copy()
-        profiles["reach"] = np.minimum(_kth_smallest(squared, k), profiles["reach"])
-        yield profiles, np.full(len(profiles), home)
-        for visitors, tiles in directory.within_reach(profiles, slack):
-            away = tiles != home
-            yield profiles.take(visitors[away]), tiles[away]
+    for profiles, tiles in batches.gathered(visits(), ROWS_PER_FLUSH):
+        yield _packets(profiles, tiles)
 
 
-def _send_within_reach(
-    directory: _Directory, k: int, slack: float, packets: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    pending, count = [], 0
-    for profiles, tiles in _visits(directory, k, slack, packets):
-        pending.append((profiles, tiles))
-        count += len(tiles)
-        if count >= VISITS_PER_FLUSH:
-            yield _packets(*map(np.concatenate, zip(*pending)))
-            pending, count = [], 0
-    if count:
-        yield _packets(*map(np.concatenate, zip(*pending)))
+def _candidates(space: Space, k: int, packets: Batches) -> Batches:
+    """Each visitor's k nearest records in a tile, as far as they are within its reach."""
 
+    def found() -> Iterator[tuple[np.ndarray, ...]]:
+        for _, profiles, records in _meetings(space, packets):
+            profile, record, squared, _ = space.nearest(profiles, records, k)
+            yield profiles["id"][profile], squared, records["id"][record], records["target"][record].astype(np.int32)
 
-def _candidates(space: _Space, k: int, packets: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each visitor's k nearest records in a tile, as far as they are within its reach."""
-    for _, profiles, records, squared in space.compare(packets):
-        profile, record = np.nonzero(squared <= profiles["reach"][:, None] + 10.0**-DISTANCE_PLACES)
-        found = squared[profile, record]
-        order = np.lexsort((found.round(DISTANCE_PLACES), profile))
-        kept = order[np.arange(len(order)) - np.searchsorted(profile, profile) < k]
-        if len(kept):
-            columns = {
-                "profile_id": profiles["id"][profile[kept]],
-                "squared": found[kept],
-                "record_no": records["id"][record[kept]],
-                "target": records["target"][record[kept]].astype(np.int32),
-            }
-            yield pa.record_batch(columns)
+    for columns in batches.gathered(found(), ROWS_PER_FLUSH):
+        yield pa.record_batch(columns, names=["profile_id", "squared", "record_no", "target"])

@@ -65,11 +65,12 @@ def cross_validate(model: Model, training: TrainingSet) -> DataFrame:
 
 
 def compare_models(
-    training: TrainingSet, test: DataFrame, classifiers: Sequence[Classifier] = CLASSIFIERS
+    training: TrainingSet, test: DataFrame, classifiers: Sequence[Classifier] = CLASSIFIERS, in_turn: bool = False
 ) -> DataFrame:
-    """Fit and assess the classifiers side by side, giving `evaluation.leaderboard` with `fit_seconds`.
+    """Fit and assess the classifiers, giving `evaluation.leaderboard` with `fit_seconds`.
 
-    A model's `fit_seconds` is the wall time of all its fits, the cross-validation ones included.
+    `fit_seconds` is the wall time of all of a model's fits, the cross-validation ones included. The models run
+    side by side and so wait for each other's tasks; use `in_turn` when it is their times that are compared.
     """
     test_cells = stage(count_cells(test, training.spec), "test-cells")
 
@@ -82,7 +83,7 @@ def compare_models(
         return seconds, stage(_tally(model, training, test_rows).withColumns(labels), "predictions")
 
     jobs = [partial(assess, order, classifier) for order, classifier in enumerate(classifiers, start=1)]
-    seconds, tallies = zip(*concurrently(training.spark, jobs))
+    seconds, tallies = zip(*([job() for job in jobs] if in_turn else concurrently(training.spark, jobs)))
     board = leaderboard(reduce(DataFrame.union, tallies))
     timed = board.withColumn("fit_seconds", F.element_at(F.lit(list(seconds)), F.col("model_order")))
     return stage(timed, "leaderboard")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -21,16 +22,20 @@ class ShallowTree:
     splits: list[tuple[int, int]] = field(default_factory=list)
     values: list[float] = field(default_factory=lambda: [0.0])
 
-    def leaves(self, grid: Grid, codes: np.ndarray) -> np.ndarray:
-        """Each row's leaf. Whole-column byte operations beat following pointers on trees this small."""
-        leaf = np.zeros(codes.shape[1], np.min_scalar_type(len(self.splits)))
+    def leaves(self, fails: Callable[[int], np.ndarray], n_rows: int) -> np.ndarray:
+        """Each row's leaf, given `Grid.failures`. On trees this small, byte masks beat following pointers."""
+        leaf = np.zeros(n_rows, np.min_scalar_type(len(self.splits)))
         for new, (old, test) in enumerate(self.splits, start=1):
-            leaf += ((leaf == old) & grid.fails(codes, test)).view(np.uint8) * leaf.dtype.type(new - old)
+            leaf += ((leaf == old) & fails(test)).view(np.uint8) * leaf.dtype.type(new - old)
         return leaf.astype(np.intp)
 
-    def predict(self, grid: Grid, codes: np.ndarray) -> np.ndarray:
-        """Each row's leaf value."""
-        return np.take(self.values, self.leaves(grid, codes))
+
+def summed(trees: Iterable[ShallowTree], fails: Callable[[int], np.ndarray], n_rows: int) -> np.ndarray:
+    """Each row's sum of leaf values."""
+    total = np.zeros(n_rows)
+    for tree in trees:
+        total += np.array(tree.values).take(tree.leaves(fails, n_rows))
+    return total
 
 
 def additive_fit(start: float, trees: list[ShallowTree], gains: np.ndarray) -> dict:
@@ -50,9 +55,8 @@ def tree_sum(model: Model) -> Column:
         result = np.empty(batch.num_rows)
         for index in np.unique(fit_of_row):
             rows = np.flatnonzero(fit_of_row == index)
-            own_codes, fit = codes.take(rows, axis=1), fits[index]
-            values = (ShallowTree(*tree).predict(grid, own_codes) for tree in fit["trees"])
-            result[rows] = sum(values, fit["start"])
+            trees = (ShallowTree(*tree) for tree in fits[index]["trees"])
+            result[rows] = fits[index]["start"] + summed(trees, grid.failures(codes.take(rows, axis=1)), len(rows))
         return pa.array(result)
 
     return margins(*names)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import pickle
+import threading
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -27,7 +28,7 @@ from tenurekit.models.features import FeatureSpace
 from tenurekit.models.histograms import Grid
 from tenurekit.operators.prepare import with_label
 from tenurekit.operators.splits import with_folds
-from tenurekit.runtime import concurrently, ship_package, stage
+from tenurekit.runtime import concurrently, ship_package, stage, task_count
 from tenurekit.spec import PANEL, SEED, PanelSpec
 
 # The "held-out fold" of the fit that uses every training record.
@@ -35,7 +36,7 @@ NO_FOLD = -1
 
 BLOCK_CELLS = 32_768
 MIN_BLOCKS = 2
-MAX_BLOCKS_PER_TASK = 64
+MAX_BLOCKS_PER_TASK = 32
 REDUCE_FAN_IN = 32
 
 Summary = tuple[np.ndarray, ...]
@@ -126,13 +127,23 @@ class TrainingSet:
         )
         self.n_cells = sum(size.n for size in self._sizes)
         self.grid = Grid(self.features)
-        self.blocks = self._spread()
+        self._blocks: Blocks | None = None
+        self._spreading = threading.Lock()
+        ship_package(self.spark)
 
     def __enter__(self) -> TrainingSet:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self.blocks.close()
+        if self._blocks:
+            self._blocks.close()
+
+    @property
+    def blocks(self) -> Blocks:
+        """The cells in blocks, spread over the executors when a classifier first asks for them."""
+        with self._spreading:
+            self._blocks = self._blocks or self._spread()
+            return self._blocks
 
     @property
     def held_out(self) -> range:
@@ -151,32 +162,32 @@ class TrainingSet:
 
     def _spread(self) -> Blocks:
         """Hash the cells into blocks. Their content depends on the data alone, so seeded draws repeat."""
-        ship_package(self.spark)
         n_blocks = max(MIN_BLOCKS, math.ceil(self.n_cells / BLOCK_CELLS))
-        n_tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(n_blocks / MAX_BLOCKS_PER_TASK))
-        identity = [*self.features.encoded_columns, "target"]
+        encoded = self.features.encoded_columns
         packed = (
             self.features.encode(self.cells)
-            .select(*identity, "fold", "copies")
-            .repartition(n_blocks, *identity)
-            .sortWithinPartitions(F.xxhash64(*identity), "fold")
-            .withColumn("block", F.spark_partition_id())
+            .select(*encoded, "fold", "target", "copies", F.xxhash64(*encoded, "fold", "target").alias("hash"))
+            .withColumn("block", F.pmod("hash", F.lit(n_blocks)).cast("int"))
+            .repartitionById(task_count(self.spark, n_blocks, MAX_BLOCKS_PER_TASK), "block")
             .mapInArrow(partial(_pack, self.features), "block binary")
         )
-        return Blocks(packed.rdd.coalesce(n_tasks).map(lambda row: pickle.loads(row.block)))
+        return Blocks(packed.rdd.map(lambda row: pickle.loads(row.block)))
 
 
 def _pack(features: FeatureSpace, partition: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = list(partition)
+    parts, grid = list(partition), Grid(features)
     if not parts:
         return
     cells = pa.Table.from_batches(parts)
-    block = Block(
-        number=cells["block"][0].as_py(),
-        numbers=batches.matrix(cells, features.number_columns, np.float64),
-        codes=Grid(features).codes(cells),
-        fold=batches.column(cells, "fold").astype(np.int16),
-        target=batches.column(cells, "target").astype(np.uint8),
-        copies=batches.column(cells, "copies"),
-    )
-    yield pa.record_batch({"block": [pickle.dumps(block)]})
+    numbers = batches.column(cells, "block")
+    for number in np.unique(numbers).tolist():
+        own = cells.filter(numbers == number).sort_by("hash")
+        block = Block(
+            number=number,
+            numbers=batches.matrix(own, features.number_columns, np.float64),
+            codes=grid.codes(own),
+            fold=batches.column(own, "fold").astype(np.int16),
+            target=batches.column(own, "target").astype(np.uint8),
+            copies=batches.column(own, "copies"),
+        )
+        yield pa.record_batch({"block": [pickle.dumps(block)]})

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tenurekit.sources.tables import RECORD_FIELDS
@@ -12,32 +12,39 @@ from tenurekit.spec import PANEL
 
 RECORD_KEY = (PANEL.entity, PANEL.period)
 
-# The later edit wins, whenever it arrived. Nulls sort lowest, so any update beats a row that has neither.
+# The later edit wins, whenever it arrived. Nulls come last, so any update beats a row that has neither.
 UPDATE_ORDER = ("changed_at", "update_id")
 
 
-def latest_versions(df: DataFrame, key: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:
-    """The whole row with the greatest `order` for each key, and any `extra` aggregates over its versions.
+def _newest_first(key: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*key).orderBy(*map(F.desc_nulls_last, order))
 
-    This is an aggregate, not a window, so a key with very many versions is thinned before the shuffle.
+
+def latest_versions(df: DataFrame, key: Sequence[str], order: Sequence[str], n: int = 1) -> DataFrame:
+    """The `n` whole rows with the greatest `order` for each key.
+
+    Spark applies the limit on both sides of the shuffle, so a key with very many versions is thinned first.
     """
-    payload = [name for name in df.columns if name not in key]
-    winners = df.groupBy(*key).agg(F.max_by(F.struct(*payload), F.struct(*order)).alias("_winner"), *extra)
-    columns = [name if name in key else F.col("_winner")[name].alias(name) for name in df.columns]
-    return winners.select(*columns, *winners.columns[len(key) + 1 :])
+    ranked = df.withColumn("_version", F.row_number().over(_newest_first(key, order)))
+    return ranked.where(F.col("_version") <= n).drop("_version")
 
 
 def merge_updates(panel: DataFrame, updates: DataFrame) -> DataFrame:
     """Upsert the feed into the panel and tell in `merge_action` what happened to each employee-year.
 
-    Among panel rows the highest `record_no` wins. An earlier merge has none and needs none, so its result
-    can be the next merge's panel.
+    Among panel rows the highest `record_no` wins. An earlier merge has none and needs none, so its result can
+    be the next merge's panel. The panel is shuffled once.
     """
     position = F.col(PANEL.row_id) if PANEL.row_id in panel.columns else F.lit(0)
-    versions = panel.select(*RECORD_FIELDS, position.alias("_position")).unionByName(
-        updates.select(*RECORD_FIELDS, *UPDATE_ORDER), allowMissingColumns=True
+    feed = latest_versions(updates, RECORD_KEY, UPDATE_ORDER).select(*RECORD_FIELDS, F.lit(True), F.lit(0))
+    versions = panel.select(*RECORD_FIELDS, F.lit(False).alias("_from_feed"), position.alias("_position")).union(feed)
+    order = ["_from_feed", "_position"]
+    newest_first = _newest_first(RECORD_KEY, order)
+    has_runner_up = F.lead("_from_feed").over(newest_first).isNotNull()
+    action = F.when(~F.col("_from_feed"), "kept").when(has_runner_up, "updated").otherwise("inserted")
+    return (
+        latest_versions(versions, RECORD_KEY, order, n=2)
+        .withColumns({"merge_action": action, "_version": F.row_number().over(newest_first)})
+        .where(F.col("_version") == 1)
+        .select(*RECORD_FIELDS, "merge_action")
     )
-    from_feed = F.col("update_id").isNotNull()
-    action = F.when(F.every(from_feed), "inserted").when(F.some(from_feed), "updated").otherwise("kept")
-    merged = latest_versions(versions, RECORD_KEY, [*UPDATE_ORDER, "_position"], action.alias("merge_action"))
-    return merged.select(*RECORD_FIELDS, "merge_action")

@@ -127,15 +127,15 @@ def test_neighbours_never_come_from_the_held_out_fold(training, small_tasks):
     assert scores(model, training.records, held_out=F.col("fold")) == pytest.approx(expected)
 
 
-def test_approximate_neighbours_stay_within_their_slack(spark, training, small_tasks):
-    found = with_neighbours(NearestNeighbours().fit(training), frame(spark, "profile_requests", REQUESTS), slack=1.0)
+def test_approximate_neighbours_stay_within_their_tolerance(spark, training, small_tasks):
+    found = with_neighbours(NearestNeighbours().fit(training), frame(spark, "profile_requests", REQUESTS), 0.2)
     for (_, neighbours), profile in zip(tuples(found, "request_id", "neighbours"), NEW_X, strict=True):
         everyone = brute_force.nearest(RECORDS, X, profile, len(RECORDS))
         squared = {number: distance for distance, number in everyone}
         assert len({neighbour.record_no for neighbour in neighbours}) == 5
         for neighbour in neighbours:
             assert neighbour.distance**2 == pytest.approx(squared[neighbour.record_no], abs=1e-8)
-            assert neighbour.distance**2 <= everyone[4][0] + 1.0 + 1e-8
+            assert neighbour.distance**2 <= everyone[4][0] * 1.2**2 + 1e-8
 
 
 def test_fewer_records_than_neighbours(spark, tmp_path):
