@@ -10,7 +10,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenurekit.models.store import ModelNotFoundError
 from tenurekit.operators import profile
 from tenurekit.operators.prepare import MissingColumnsError, entity_history
 from tenurekit.plans import exploration, ingestion, reporting, scoring, training
@@ -76,8 +75,9 @@ def retrain(spark: SparkSession, panel: str, updates: str, model: str, output: O
 
 
 def score_uploads(spark: SparkSession, uploads: str, model: str, output: OutputFolder, costs: CostModel) -> None:
-    """Check and score uploaded staff lists."""
+    """Check and score uploaded staff lists, and report on their risk."""
     lines = scoring.score_uploads(read_csv_lines(spark, uploads, "upload_id"), model, output, costs)
+    reporting.risk_breakdowns(lines.where("scored"), output, "upload_id", "line_no")
     _show("Lines", lines.groupBy("scored").count())
     _show("Refused uploads", spark.read.parquet(output.path("refused_uploads")))
 
@@ -200,7 +200,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         arguments["costs"] = CostModel(*arguments["costs"])
     try:
         arguments.pop("command")(spark, **arguments)
-    except (MissingColumnsError, ModelNotFoundError) as problem:
+    except (MissingColumnsError, FileExistsError, FileNotFoundError) as problem:
         print(f"tenurekit: {problem}", file=sys.stderr)
         return 1
     return 0

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def parse_document(text: Column) -> Column:
-    """The text as a variant if it is one complete JSON object, else null.
+    """The text as a variant if it is one complete JSON object that repeats no key, else null.
 
     The parser stops at the end of the first value, so the text is wrapped in a list that ends with its own
     checksum. Anything trailing the object then breaks the list or displaces the checksum.

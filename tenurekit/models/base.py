@@ -74,11 +74,11 @@ class Model:
     fits: list[dict]
     table: DataFrame | None = None
 
-    def transform(self, df: DataFrame, held_out: Column | None = None) -> DataFrame:
+    def transform(self, df: DataFrame, held_out: Column | None = None, threshold: float | None = None) -> DataFrame:
         """Add the ranking `score`, the `probability` of an exit and the 0/1 `prediction`.
 
-        All three are null for a row that lacks a number. `held_out` picks, per row, the fit that never saw
-        that fold.
+        All three are null for a row that lacks a number. `held_out` picks, per row, the fit that never saw that
+        fold. With `threshold`, scores at or above it are flagged instead of those that the model itself would.
         """
         ship_package(df.sparkSession)
         rows = df.drop("score", "probability", "prediction")
@@ -86,11 +86,12 @@ class Model:
         scored = self.classifier.score(self, self.features.encode(rows).withColumn(FIT, fit))
         score = F.when(all_present(self.features.number_columns), F.col("score"))
         probability = score if self.classifier.gives_probability else F.lit(None).cast("double")
+        flagged = score > self.classifier.cutoff if threshold is None else score >= threshold
         return scored.select(
             *rows.columns,
             score.alias("score"),
             probability.alias("probability"),
-            (score > self.classifier.cutoff).cast("int").alias("prediction"),
+            flagged.cast("int").alias("prediction"),
         )
 
     def without_folds(self) -> Model:

@@ -43,8 +43,8 @@ Summary = tuple[np.ndarray, ...]
 
 
 def training_records(panel: DataFrame, spec: PanelSpec = PANEL) -> DataFrame:
-    """The labelled panel rows that have all their numbers. Nothing is imputed."""
-    return with_label(panel.where(all_present(spec.numeric)), spec)
+    """The labelled panel rows that name their employee and have all their numbers. Nothing is imputed."""
+    return with_label(panel.where(all_present([spec.entity, *spec.numeric])), spec)
 
 
 def count_cells(records: DataFrame, spec: PanelSpec, *extra: str) -> DataFrame:

@@ -5,9 +5,9 @@ The input has a file key, `line_no` and `line_text`; a file's lowest line is its
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenurekit.functions import csv_fields
@@ -43,7 +43,7 @@ def parse_uploads(lines: DataFrame) -> DataFrame:
     )
 
 
-def check_columns(lines: DataFrame, file_key: str, required: Mapping[str, str]) -> DataFrame:
+def check_columns(lines: DataFrame, file_key: str, required: Iterable[str]) -> DataFrame:
     """Per file: whether it is `complete`, its `missing_columns` and its non-empty lines after the header."""
     filled = F.col("line_text") != ""
     files = lines.groupBy(file_key).agg(
@@ -61,6 +61,13 @@ def check_uploads(lines: DataFrame) -> DataFrame:
     return check_columns(lines, "upload_id", PROFILE_FIELDS)
 
 
+def first_lines(lines: DataFrame, file_key: str, n: int = 5) -> DataFrame:
+    """The top of each file, for a look before it is processed: `row_no` 0 and the next `n` non-empty lines."""
+    place = F.row_number().over(Window.partitionBy(file_key).orderBy("line_no"))
+    top = lines.where(F.col("line_text") != "").withColumn("row_no", place).where(F.col("row_no") <= n + 1)
+    return top.withColumn("row_no", F.col("row_no") - 1)
+
+
 def is_scorable() -> Column:
     """True for a parsed line that has all the numbers a model needs."""
     return F.col("accepted") & all_present(PANEL.numeric)

@@ -61,11 +61,11 @@ def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
 def _salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, hot: DataFrame) -> DataFrame:
     """Repeat the lookup rows of hot keys once per salt.
 
-    A fact's salt is a hash of its row, not a random number, so a retried task sends it to the same place.
+    A fact's salt comes from its partition. That spreads even identical rows, and a retried task repeats it.
     """
     is_hot, salts = F.xxhash64(*on) == F.col("_hot_key"), F.coalesce("_salts", F.lit(1))
     spread = facts.join(F.broadcast(hot), is_hot, "left").select(
-        *facts.columns, F.pmod(F.xxhash64(*facts.columns), salts).alias("_salt")
+        *facts.columns, F.pmod(F.spark_partition_id(), salts).alias("_salt")
     )
     repeated = lookup.join(F.broadcast(hot), is_hot, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")

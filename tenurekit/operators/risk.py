@@ -18,10 +18,10 @@ RISK_SEGMENTS = ("department_name", "job_title")
 PRIORITY_COLUMNS = ("employeeid", "age", "length_of_service", "department_name", "job_title", "city_name")
 
 
-def with_risk(scored: DataFrame) -> DataFrame:
+def with_risk(scored: DataFrame, edges: tuple[float, float, float] = risk.BAND_EDGES) -> DataFrame:
     """Add `risk_class`, `risk_pct` and `risk_band`."""
     shown = scored.withColumns({"risk_class": risk.risk_class(), "risk_pct": risk.risk_pct()})
-    return shown.withColumn("risk_band", risk.risk_band(F.col("risk_pct")))
+    return shown.withColumn("risk_band", risk.risk_band(F.col("risk_pct"), edges))
 
 
 def headline_figures(scored: DataFrame, batch: str = "batch_id", costs: CostModel = COSTS) -> DataFrame:

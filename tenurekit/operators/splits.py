@@ -6,6 +6,7 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from tenurekit.spec import PANEL, SEED
 TEST_SHARE = 0.2
 N_FOLDS = 5
 
-_DIGIT_BITS = 12
+_DIGIT_BITS = 18
 
 
 @dataclass(frozen=True)
@@ -45,36 +46,35 @@ def draw_holdout(
     """Draw exactly `test_share` of the distinct employees, rounded up.
 
     The cut is the k-th smallest hash. It is found digit by digit from bounded histograms of the hashes, so
-    the employees are never sorted or gathered; two scans settle it for millions of employees.
+    the employees are never sorted or gathered; two scans settle it for billions of employees.
     """
     if not 0 < test_share < 1:
         raise ValueError("test_share must lie between 0 and 1.")
     draws = df.select(_draw(group, seed, "holdout").alias("draw"))
     shift = 64 - _DIGIT_BITS
-    buckets = _buckets(draws, shift)
-    total = sum(size for _, size, _ in buckets)
+    sizes, largest = _buckets(draws, shift)
+    total = int(sizes.sum())
     wanted = n_test = math.ceil(total * Fraction(str(test_share)))
-    cut = None
     while wanted:
-        for prefix, size, largest in buckets:
-            if size > wanted:
-                draws = draws.where(F.shiftright("draw", shift) == prefix)
-                break
-            wanted, cut = wanted - size, largest
-        if wanted:
-            shift = max(shift - _DIGIT_BITS, 0)
-            buckets = _buckets(draws, shift)
-    return Holdout(group, seed, cut, total - n_test, n_test)
+        bucket = np.searchsorted(sizes.cumsum(), wanted)
+        wanted -= int(sizes[:bucket].sum())
+        if wanted == sizes[bucket]:
+            return Holdout(group, seed, int(largest[bucket]), total - n_test, n_test)
+        draws = draws.where(F.shiftright("draw", shift) == int(largest[bucket]) >> shift)
+        shift = max(shift - _DIGIT_BITS, 0)
+        sizes, largest = _buckets(draws, shift)
+    return Holdout(group, seed, None, 0, 0)
 
 
 def _draw(group: str, seed: int, purpose: str) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), F.col(group))
 
 
-def _buckets(draws: DataFrame, shift: int) -> list[tuple[int, int, int]]:
-    """(leading bits, distinct draws, largest draw) in rising order; at most 2**_DIGIT_BITS rows."""
+def _buckets(draws: DataFrame, shift: int) -> tuple[np.ndarray, np.ndarray]:
+    """The number of distinct draws, and the largest, in each of at most 2**_DIGIT_BITS rising buckets."""
     by_prefix = draws.distinct().groupBy(F.shiftright("draw", shift))
-    return sorted(by_prefix.agg(F.count("*"), F.max("draw")).collect())
+    buckets = by_prefix.agg(F.count("*").alias("size"), F.max("draw").alias("largest")).toArrow().sort_by("largest")
+    return buckets["size"].to_numpy(), buckets["largest"].to_numpy()
 
 
 def with_split(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tenurekit.functions.common import stacked
 from tenurekit.operators.joins import fits_broadcast, lookup_joins
 from tenurekit.runtime import stage
+from tenurekit.sources.outputs import OutputFolder
 from tenurekit.sources.tables import PROFILE_FIELDS
 from tenurekit.spec import PANEL
 
@@ -26,12 +27,12 @@ class PickLists:
     small: bool
 
     @classmethod
-    def of(cls, panel: DataFrame) -> PickLists:
-        """Gather the lists in one scan of the panel."""
+    def of(cls, panel: DataFrame, output: OutputFolder | None = None) -> PickLists:
+        """Gather the lists in one scan of the panel. A job that runs for long keeps them in its own `output`."""
         values = panel.select(stacked(PANEL.categorical, "field", "value", "string"), "department_name")
         department = F.when(F.col("field") == "job_title", F.col("department_name")).alias("department")
         entries = values.select("field", "value", department).dropna(subset=["value"]).distinct()
-        entries = stage(entries, "pick-lists")
+        entries = output.write_table("pick_lists", entries) if output else stage(entries, "pick-lists")
         return cls(entries, fits_broadcast(entries))
 
     def mark(self, profiles: DataFrame) -> DataFrame:

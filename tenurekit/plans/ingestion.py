@@ -7,20 +7,22 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenurekit.operators.intake import parse_exports
+from tenurekit.operators.intake import check_columns, parse_exports
 from tenurekit.operators.ordering import with_rank
-from tenurekit.operators.prepare import require_columns
+from tenurekit.operators.prepare import MissingColumnsError, require_columns
 from tenurekit.operators.versions import RECORD_KEY, merge_updates
 from tenurekit.runtime import stage
 from tenurekit.sources.csv_files import read_lines
 from tenurekit.sources.files import holds_parquet
 from tenurekit.sources.outputs import OutputFolder
 from tenurekit.sources.reports import read_run_folders
-from tenurekit.sources.tables import RECORD_FIELDS
+from tenurekit.sources.tables import HEADER_SPELLINGS, PROFILE_FIELDS, RECORD_FIELDS
 from tenurekit.spec import PANEL
 
 log = logging.getLogger(__name__)
 
+NEEDED_COLUMNS = (PANEL.entity, *PROFILE_FIELDS, PANEL.status)
+
 
 def ingest_exports(lines: DataFrame, output: OutputFolder) -> DataFrame:
     """Parse export lines into the table `panel`, and set the unreadable ones aside in `rejected_lines`.
@@ -40,24 +42,41 @@ def ingest_exports(lines: DataFrame, output: OutputFolder) -> DataFrame:
 
 
 def read_panel(spark: SparkSession, path: str) -> DataFrame:
-    """Read a panel by column name from Parquet or from header CSV; the file names decide which.
+    """Read a panel from Parquet or from header CSV; the file names decide which.
 
-    Records that have no `record_no` are numbered in file order, or else by employee and year.
+    Columns bind by name, and only `NEEDED_COLUMNS` must be there. Records that have no `record_no` are numbered
+    in file order, or else by employee and year.
     """
-    if not holds_parquet(spark, path):
-        output = OutputFolder.scratch(spark, "ingest")
-        lines = ingest_exports(read_lines(spark, path, "file_id"), output)
-        if rejected := lines.where(~F.col("accepted")).count():
-            log.warning("%d unreadable lines were set aside in %s", rejected, output.path("rejected_lines"))
-        panel = lines.where("accepted")
+    if holds_parquet(spark, path):
+        stored = spark.read.parquet(path)
+        panel = stored.toDF(*[name.lower() for name in stored.columns])
+        require_columns(panel, NEEDED_COLUMNS)
     else:
-        panel = spark.read.parquet(path)
-        panel = panel.toDF(*[name.lower() for name in panel.columns])
-    require_columns(panel, list(RECORD_FIELDS))
+        panel = _read_csv_panel(spark, path)
     if PANEL.row_id not in panel.columns:
         order = ["file_id", "line_no"] if "line_no" in panel.columns else RECORD_KEY
         panel = stage(with_rank(panel, [], order, PANEL.row_id), "panel")
-    return panel.select(PANEL.row_id, *[F.col(name).cast(kind) for name, kind in RECORD_FIELDS.items()])
+    filled = panel.withColumns({name: F.lit(None) for name in RECORD_FIELDS if name not in panel.columns})
+    return filled.select(PANEL.row_id, *[F.col(name).cast(kind) for name, kind in RECORD_FIELDS.items()])
+
+
+def _read_csv_panel(spark: SparkSession, path: str) -> DataFrame:
+    """The readable records of CSV files whose headers use either the table's or the exports' spellings."""
+    header = text = F.col("line_text")
+    for name, spelling in HEADER_SPELLINGS.items():
+        header = F.regexp_replace(header, rf"\b{name}\b", spelling)
+    lines = read_lines(spark, path, "file_id")
+    lines = stage(lines.withColumn("line_text", F.when(F.col("line_no") == 1, header).otherwise(text)), "panel-lines")
+    missing = F.split("missing_columns", ",")
+    in_no_file = [F.every(F.array_contains(missing, name)).alias(name) for name in map(header_name, NEEDED_COLUMNS)]
+    absent = check_columns(lines, "file_id", NEEDED_COLUMNS).agg(*in_no_file).first().asDict()
+    if any(absent.values()):
+        raise MissingColumnsError([name for name in absent if absent[name]])
+    output = OutputFolder.scratch(spark, "ingest")
+    parsed = ingest_exports(lines, output)
+    if rejected := parsed.where(~F.col("accepted")).count():
+        log.warning("%d unreadable lines were set aside in %s", rejected, output.path("rejected_lines"))
+    return parsed.where("accepted")
 
 
 def read_csv_lines(spark: SparkSession, path: str, file_key: str) -> DataFrame:

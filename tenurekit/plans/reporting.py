@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tenurekit.operators import archive, pricing, risk
 from tenurekit.operators.evaluation import leaderboard
 from tenurekit.runtime import concurrently, stage
-from tenurekit.sources.csv_files import write_csv
 from tenurekit.sources.outputs import OutputFolder
 from tenurekit.sources.reports import write_summary
 from tenurekit.spec import COSTS, CostModel
@@ -20,22 +19,32 @@ REPORTED_MODELS = 7
 
 
 def risk_report(scored: DataFrame, output: OutputFolder, costs: CostModel = COSTS) -> DataFrame:
-    """Write every table of the risk report and the download for each scored list; return the headlines."""
+    """Write the headlines, the breakdowns and the download of each scored list, and return the headlines."""
+    headlines, *_ = concurrently(
+        output.spark,
+        [
+            lambda: output.write_table("headline_figures", risk.headline_figures(scored, costs=costs)),
+            lambda: risk_breakdowns(scored, output),
+            lambda: output.write_csv(SCORED_FILE, risk.with_risk(scored)),
+        ],
+    )
+    return headlines
+
+
+def risk_breakdowns(scored: DataFrame, output: OutputFolder, batch: str = "batch_id", row_id: str = "row_id") -> None:
+    """Write each list's `band_counts`, `class_profiles`, `top_segments` and `priority_list`."""
     tables = {
-        "headline_figures": risk.headline_figures(scored, costs=costs),
-        "band_counts": risk.band_counts(scored),
-        "class_profiles": risk.class_profiles(scored),
-        "top_segments": risk.top_segments(scored),
+        "band_counts": risk.band_counts(scored, batch),
+        "class_profiles": risk.class_profiles(scored, batch),
+        "top_segments": risk.top_segments(scored, batch),
     }
-    written, *_ = concurrently(
+    concurrently(
         output.spark,
         [
+            lambda: output.write_table("priority_list", risk.priority_list(scored, batch, row_id)),
             lambda: output.write_tables(tables),
-            lambda: output.write_table("priority_list", risk.priority_list(scored)),
-            lambda: write_csv(risk.with_risk(scored), output.path(SCORED_FILE)),
         ],
     )
-    return written["headline_figures"]
 
 
 def management_report(runs: DataFrame, output: OutputFolder) -> DataFrame:

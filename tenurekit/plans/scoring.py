@@ -12,7 +12,6 @@ from tenurekit.operators import intake
 from tenurekit.operators.risk import headline_figures, with_risk
 from tenurekit.operators.validation import PickLists, validate_profiles
 from tenurekit.runtime import concurrently, stage
-from tenurekit.sources.csv_files import write_csv
 from tenurekit.sources.outputs import OutputFolder
 from tenurekit.sources.tables import PROFILE_FIELDS, header_name
 from tenurekit.spec import COSTS, PANEL, CostModel
@@ -52,7 +51,7 @@ def score_uploads(
         output.spark,
         [
             lambda: output.write_tables(tables),
-            lambda: write_csv(_download(rows.where(scored)), output.path(DOWNLOAD_FILE)),
+            lambda: output.write_csv(DOWNLOAD_FILE, _download(rows.where(scored))),
         ],
     )
     return rows

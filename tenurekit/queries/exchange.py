@@ -25,6 +25,12 @@ def check_upload_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.check_uploads(read_table(spark, data_dir, "upload_lines"))
 
 
+def preview_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The header and the first five lines of every upload."""
+    shown = intake.first_lines(read_table(spark, data_dir, "upload_lines"), "upload_id")
+    return shown.select("upload_id", "row_no", "line_no", "line_text")
+
+
 def parse_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete uploads as typed profiles with their extra columns."""
     profiles = intake.parse_uploads(read_table(spark, data_dir, "upload_lines"))
@@ -40,10 +46,10 @@ def merge_panel_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled panel without its leakage columns, written as CSV and read back."""
     clean = without_leakage(read_table(spark, data_dir, "employee_years"))
-    return OutputFolder.scratch(spark, "export").write_csv(CLEAN_PANEL_FILE, clean)
+    return OutputFolder.scratch(spark, "export").round_trip_csv(CLEAN_PANEL_FILE, clean)
 
 
 def scored_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored staff with class, percentage and band, written as CSV and read back."""
     scored = with_risk(read_table(spark, data_dir, "scored_staff"))
-    return OutputFolder.scratch(spark, "export").write_csv(SCORED_FILE, scored)
+    return OutputFolder.scratch(spark, "export").round_trip_csv(SCORED_FILE, scored)

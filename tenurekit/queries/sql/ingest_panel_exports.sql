@@ -10,7 +10,8 @@ WITH split AS (
     SELECT file_id, cells AS names
     FROM split WHERE is_header
 ), lines AS (
-    SELECT *, list_transform(cells, lambda cell: if(cell IN ('', 'NA', 'N/A', 'NULL', 'null', 'NaN'), NULL, cell)) AS texts
+    SELECT *,
+           list_transform(cells, lambda cell: if(cell IN ('', 'NA', 'N/A', 'NULL', 'null', 'NaN'), NULL, cell)) AS texts
     FROM split JOIN headers USING (file_id) WHERE NOT is_header AND line_text <> ''
 ), named AS (
     SELECT *,

@@ -22,7 +22,8 @@ WITH tested AS (
     GROUP BY model_name, split, cv_fold
 ), folds AS (
     SELECT model_name, min(first_order) AS model_order, avg(f1) FILTER (cv_fold IS NOT NULL) AS cv_f1_mean,
-           stddev_pop(f1) FILTER (cv_fold IS NOT NULL) AS cv_f1_std, max(accuracy) FILTER (split = 'train') AS train_accuracy
+           stddev_pop(f1) FILTER (cv_fold IS NOT NULL) AS cv_f1_std,
+           max(accuracy) FILTER (split = 'train') AS train_accuracy
     FROM sides GROUP BY model_name
 ), board AS (
     SELECT model_name, row_number() OVER (ORDER BY round(f1, 4) DESC, model_order, model_name)::INT AS f1_rank,

@@ -3,7 +3,8 @@ WITH files AS (
            list_filter(all_lines[2:], lambda line: line <> '') AS lines
     FROM run_reports
 ), models AS (
-    SELECT run_id, names, generate_subscripts(lines, 1)::INT AS model_no, string_split(unnest(lines), ',') AS cells FROM files
+    SELECT run_id, names, generate_subscripts(lines, 1)::INT AS model_no, string_split(unnest(lines), ',') AS cells
+    FROM files
 ), measures AS (
     SELECT run_id, model_no, nullif(cells[list_position(names, 'Model')], '') AS model_name,
            try_cast(cells[list_position(names, 'Train Accuracy')] AS DECIMAL(18, 12)) AS train,

@@ -13,7 +13,8 @@ WITH split AS (
            list_filter(required, lambda name: NOT list_contains(cells, name)) AS missing
     FROM split WHERE is_header
 ), lines AS (
-    SELECT *, list_transform(cells, lambda cell: if(cell IN ('', 'NA', 'N/A', 'NULL', 'null', 'NaN'), NULL, cell)) AS texts
+    SELECT *,
+           list_transform(cells, lambda cell: if(cell IN ('', 'NA', 'N/A', 'NULL', 'null', 'NaN'), NULL, cell)) AS texts
     FROM split JOIN headers USING (upload_id) WHERE NOT is_header AND line_text <> '' AND len(missing) = 0
 ), named AS (
     SELECT *,
@@ -37,7 +38,8 @@ WITH split AS (
 ), with_extras AS (
     SELECT *, list_filter(range(1, len(names) + 1), lambda place:
                NOT list_contains(required, names[place]) OR list_position(names, names[place]) < place) AS others,
-           list_select(names, others) AS extra_names, list_select(list_resize(texts, len(names)), others) AS extra_values
+           list_select(names, others) AS extra_names,
+           list_select(list_resize(texts, len(names)), others) AS extra_values
     FROM readable
 )
 SELECT upload_id, line_no, with_extras.line_no IS NOT NULL AS accepted,

@@ -7,9 +7,11 @@ WITH rounded AS (
                 WHEN hundredths >= 5000 THEN 'high' WHEN hundredths >= 2000 THEN 'medium' ELSE 'low' END AS risk_band
     FROM rounded
 ), predicted AS (
-    SELECT store_name, department_name, count(risk_pct) AS n_scored, avg(risk_pct) AS mean_risk_pct FROM risks GROUP BY ALL
+    SELECT store_name, department_name, count(risk_pct) AS n_scored,
+           avg(risk_pct) AS mean_risk_pct FROM risks GROUP BY ALL
 ), history AS (
-    SELECT store_name, department_name, count(*) AS n_records, 100 * count(*) FILTER (status = 'TERMINATED') / count(*) AS rate_pct
+    SELECT store_name, department_name, count(*) AS n_records,
+           100 * count(*) FILTER (status = 'TERMINATED') / count(*) AS rate_pct
     FROM employee_years GROUP BY ALL
 )
 SELECT store_name, department_name, coalesce(n_records, 0) AS n_records, rate_pct,

@@ -1,5 +1,6 @@
+-- A JSON value cast to text keeps its quotes or brackets, so only real numbers survive the second cast.
 WITH documents AS (
-    SELECT *, CASE WHEN json_valid(summary_json) THEN if(json_type(summary_json) = 'OBJECT', summary_json::JSON, NULL) END AS doc
+    SELECT *, CASE WHEN json_valid(summary_json) AND summary_json ~ '(?s)^\s*\{.*' THEN summary_json::JSON END AS doc
     FROM run_reports
 ), named AS (
     SELECT *, if(json_type(doc, '$.best_model_name') = 'VARCHAR', doc ->> '$.best_model_name', NULL) AS best_model_name,
@@ -8,12 +9,8 @@ WITH documents AS (
     FROM documents
 )
 SELECT run_id, doc IS NOT NULL AS readable, best_model_name,
-       if(json_type(doc, '$.net_savings') IN ('BIGINT', 'UBIGINT', 'DOUBLE'), doc ->> '$.net_savings', NULL)::DOUBLE
-           AS net_savings,
-       if(json_type(doc, '$.optimal_net_savings') IN ('BIGINT', 'UBIGINT', 'DOUBLE'), doc ->> '$.optimal_net_savings', NULL)::DOUBLE
-           AS optimal_net_savings,
-       if(json_type(doc, '$.optimal_threshold') IN ('BIGINT', 'UBIGINT', 'DOUBLE'), doc ->> '$.optimal_threshold', NULL)::DOUBLE
-           AS optimal_threshold,
-       100 * if(json_type(winner, '$."Test Accuracy"') IN ('BIGINT', 'UBIGINT', 'DOUBLE'), winner ->> '$."Test Accuracy"', NULL)::DOUBLE
-           AS test_accuracy_pct
+       try_cast((doc -> '$.net_savings')::VARCHAR AS DOUBLE) AS net_savings,
+       try_cast((doc -> '$.optimal_net_savings')::VARCHAR AS DOUBLE) AS optimal_net_savings,
+       try_cast((doc -> '$.optimal_threshold')::VARCHAR AS DOUBLE) AS optimal_threshold,
+       100 * try_cast((winner -> '$."Test Accuracy"')::VARCHAR AS DOUBLE) AS test_accuracy_pct
 FROM named

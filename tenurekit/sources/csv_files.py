@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,13 +24,13 @@ _DIALECT = {
 _INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a folder of CSV parts from which `read_csv` restores every value."""
-    df.write.options(**_DIALECT, timeZone="UTC", timestampFormat=_INSTANT_FORMAT).csv(path, mode="overwrite")
+def csv_writer(df: DataFrame) -> DataFrameWriter:
+    """A writer of CSV parts from which `read_csv` restores every value."""
+    return df.write.format("csv").options(**_DIALECT, timeZone="UTC", timestampFormat=_INSTANT_FORMAT)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read what `write_csv` wrote, binding the schema's columns by name and not by position."""
+    """Read what `csv_writer` wrote, binding the schema's columns by name and not by position."""
     # Spark reads "" as null unless the null marker is something else, so it is given one that cannot occur.
     reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, nullValue=uuid.uuid4().hex)
     text = require_columns(reader.csv(path), schema.names)

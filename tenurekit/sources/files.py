@@ -24,6 +24,8 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 def holds_parquet(spark: SparkSession, path: str) -> bool:
     """Whether a path is a Parquet file or a table of them, possibly in `column=value` partitions."""
     names = child_names(spark, path)
+    if not names:
+        raise FileNotFoundError(f"There is nothing to read in {path}.")
     return any(name.endswith(".parquet") or "=" in name for name in names)
 
 

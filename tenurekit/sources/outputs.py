@@ -9,15 +9,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tenurekit.runtime import concurrently, scratch_path, stage
-from tenurekit.sources import files
-from tenurekit.sources.csv_files import read_csv, write_csv
+from tenurekit.sources import csv_files, files
 
 
 @dataclass(frozen=True)
 class OutputFolder:
     """Each result has a sub-folder of its own name.
 
-    A rerun replaces those results, whether they were finished or not, and touches nothing else in `root`.
+    A rerun replaces those results, whether they were finished or not. It touches nothing else in `root`, and
+    refuses to replace anything that is not a folder of Spark part files.
     """
 
     spark: SparkSession
@@ -33,10 +33,8 @@ class OutputFolder:
         return f"{self.root.rstrip('/')}/{name}"
 
     def write_table(self, name: str, df: DataFrame) -> DataFrame:
-        """Write a Parquet table and return a scan of it. It may be computed from the table that it replaces."""
-        if files.exists(self.spark, self.path(name)) and any(f"/{name}/" in file for file in df.inputFiles()):
-            df = stage(df, name)
-        df.write.parquet(self.path(name), mode="overwrite")
+        """Write a Parquet table and return a scan of it."""
+        self._cleared_to_write(name, df).write.parquet(self.path(name), mode="overwrite")
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def write_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -44,7 +42,23 @@ class OutputFolder:
         jobs = [partial(self.write_table, name, df) for name, df in tables.items()]
         return dict(zip(tables, concurrently(self.spark, jobs)))
 
-    def write_csv(self, name: str, df: DataFrame) -> DataFrame:
+    def write_json(self, name: str, df: DataFrame) -> DataFrame:
+        """Write one JSON document per row and return a scan of them."""
+        self._cleared_to_write(name, df).write.json(self.path(name), mode="overwrite", ignoreNullFields=False)
+        return self.spark.read.schema(df.schema).json(self.path(name))
+
+    def write_csv(self, name: str, df: DataFrame) -> None:
+        """Write a header CSV export."""
+        csv_files.csv_writer(self._cleared_to_write(name, df)).save(self.path(name), mode="overwrite")
+
+    def round_trip_csv(self, name: str, df: DataFrame) -> DataFrame:
         """Write a header CSV export and return its rows as read back from the files."""
-        write_csv(df, self.path(name))
-        return read_csv(self.spark, self.path(name), df.schema)
+        self.write_csv(name, df)
+        return csv_files.read_csv(self.spark, self.path(name), df.schema)
+
+    def _cleared_to_write(self, name: str, df: DataFrame) -> DataFrame:
+        """Check what is about to be replaced, and compute `df` first if it reads that very result."""
+        present = files.child_names(self.spark, self.path(name))
+        if foreign := [entry for entry in present if not entry.startswith(("part-", "_", "."))]:
+            raise FileExistsError(f"Not replacing {self.path(name)}: {foreign[0]} was not written by a job.")
+        return stage(df, name) if present and any(f"/{name}/" in file for file in df.inputFiles()) else df

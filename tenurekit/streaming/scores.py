@@ -4,31 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tenurekit.functions import risk
 from tenurekit.models.store import load_model
 from tenurekit.operators.risk import with_risk
 from tenurekit.operators.validation import PickLists
 from tenurekit.plans.scoring import assess_profiles
-from tenurekit.runtime import stage
 from tenurekit.sources.outputs import OutputFolder
 from tenurekit.spec import COSTS, PANEL, CostModel
 from tenurekit.streaming.tables import BatchLog, KeyedTable, StreamJob
 
 _SECONDS_PER_DAY = 86_400
+_ANSWER = """
+    request_id bigint, requested_at timestamp, valid boolean, violations string, probability double, risk_class string
+"""
 
 
 def request_answers(requests: DataFrame, panel: DataFrame, model_folder: str, output: OutputFolder) -> StreamJob:
     """Append one answer per request id to the table `answers`, using the model saved at the start."""
-    spark = output.spark
-    model, lists = load_model(spark, model_folder), PickLists.of(panel)
-    schema = "valid boolean, violations string, probability double, risk_class string"
-    fields = requests.select("request_id", "requested_at").schema
-    answers = BatchLog(spark, output.path("answers"), fields.fromDDL(f"{fields.toDDL()}, {schema}"))
+    model, lists = load_model(output.spark, model_folder), PickLists.of(panel, output)
+    answers = BatchLog(output.spark, output.path("answers"), StructType.fromDDL(_ANSWER))
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        # Models with a table read their input twice, which a stateful micro-batch should not be.
-        profiles = batch if model.table is None else stage(batch, "requests")
+        # Scoring may read its input more than once, which would repeat the stream's stateful step.
+        profiles = output.write_table("current_batch", batch)
         answers.write(assess_profiles(profiles, lists, model), batch_id)
 
     return StreamJob(requests.dropDuplicates(["request_id"]), answer, answers.read, output)

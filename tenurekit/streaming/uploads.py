@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenurekit.operators.intake import upload_receipts
-from tenurekit.runtime import concurrently, stage
+from tenurekit.runtime import concurrently
 from tenurekit.sources.outputs import OutputFolder
 from tenurekit.streaming.tables import BatchLog, KeyedTable, StreamJob
 
@@ -28,7 +28,7 @@ def intake_receipts(lines: DataFrame, output: OutputFolder) -> StreamJob:
     receipts = KeyedTable(output.spark, output.path("receipts"), StructType.fromDDL(_RECEIPT), ["upload_id"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        uploads = stage(_touched_uploads(batch, receipts, batch_id), "touched-uploads")
+        uploads = output.write_table("current_batch", _touched_uploads(batch, receipts, batch_id))
         to_count = batch.drop("uploaded_at").unionByName(
             uploads.where(F.col("carried").isNotNull()).select("upload_id", "header.*")
         )

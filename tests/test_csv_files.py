@@ -29,14 +29,14 @@ def test_export_keeps_every_kind_of_value(spark, output):
     numbers = [None, nan, inf, -0.0, 0.1 + 0.2, 5e-324]
     rows = [(text, numbers[n % 6], instant(n / 7) if n else None) for n, text in enumerate(texts)]
     df = spark.createDataFrame(rows, "text string, number double, at timestamp")
-    assert_same_rows(output.write_csv("export", df), df)
+    assert_same_rows(output.round_trip_csv("export", df), df)
 
 
 @FEW_LARGE_EXAMPLES
 @given(st.lists(st.tuples(TRICKY_TEXT, st.none() | TRICKY_TEXT), min_size=150, max_size=200))
 def test_export_keeps_random_text(spark, output, rows):
     df = spark.createDataFrame(rows, "first string, second string")
-    assert_same_rows(output.write_csv("export", df), df)
+    assert_same_rows(output.round_trip_csv("export", df), df)
 
 
 @FEW_LARGE_EXAMPLES
@@ -64,10 +64,28 @@ def test_a_rerun_replaces_its_result_and_nothing_else(spark, output, tmp_path):
     output.write_csv("export", spark.range(5))
     (tmp_path / "output" / "export" / "part-partial.csv").write_text("id\n99\n")
     (tmp_path / "output" / "notes.txt").write_text("keep")
-    assert tuples(output.write_csv("export", spark.range(2))) == [(0,), (1,)]
+    assert tuples(output.round_trip_csv("export", spark.range(2))) == [(0,), (1,)]
     assert (tmp_path / "output" / "notes.txt").read_text() == "keep"
 
 
+def test_files_that_no_job_wrote_are_never_replaced(spark, output, tmp_path):
+    (tmp_path / "output" / "panel").mkdir(parents=True)
+    (tmp_path / "output" / "panel" / "2024.csv").write_text("keep")
+    with pytest.raises(FileExistsError, match="2024.csv"):
+        output.write_table("panel", spark.range(1))
+    assert (tmp_path / "output" / "panel" / "2024.csv").read_text() == "keep"
+
+
+def test_a_csv_panel_may_use_the_tables_spellings_but_not_lack_columns(spark, tmp_path):
+    file = tmp_path / "panel.csv"
+    file.write_text(f"status,employeeid,{made_up.PROFILE_HEADER.lower()}\nTERMINATED,7,{made_up.PROFILE_LINE}\n")
+    record = read_panel(spark, str(file)).first()
+    assert (record.employeeid, record.status_year, record.status, record.gender_short) == (7, 2020, "TERMINATED", None)
+    file.write_text(f"{made_up.PROFILE_HEADER}\n{made_up.PROFILE_LINE}\n")
+    with pytest.raises(MissingColumnsError, match="EmployeeID, STATUS"):
+        read_panel(spark, str(file))
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, as_if_large):
     (tmp_path / "long.csv").write_text("".join(f"line {number}\r\n" for number in range(1, 3001)))
     (tmp_path / "short.csv").write_text("line 1\n\nline 3")

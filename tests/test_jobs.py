@@ -140,7 +140,8 @@ def test_scoring_without_a_model_stops_before_writing(spark, awkward, output, tm
 
 def test_the_risk_report_tables_agree_with_its_headlines(spark, awkward, output):
     headlines = reporting.risk_report(read_table(spark, awkward, "scored_staff"), output)
-    assert tuples(written(output, "band_counts").groupBy("batch_id").sum("n")) == tuples(headlines, "batch_id", "n_rows")
+    banded = written(output, "band_counts").groupBy("batch_id").sum("n")
+    assert tuples(banded) == tuples(headlines, "batch_id", "n_rows")
     listed = written(output, "priority_list").groupBy("batch_id").max("rank_no")
     assert tuples(listed) == tuples(headlines.where("n_high > 0"), "batch_id", "n_high")
     assert len(csv_rows(output, reporting.SCORED_FILE)) == 400

@@ -74,6 +74,12 @@ def test_absent_files_are_named(spark, training, tmp_path):
         load_model(spark, str(tmp_path))
 
 
+def test_a_threshold_overrides_the_models_own_decision(records, training):
+    scored = Logistic().fit(training).transform(records, threshold=0.15).collect()
+    assert all(row.prediction == (row.probability >= 0.15) for row in scored)
+    assert any(0.15 <= row.probability < 0.5 for row in scored)
+
+
 def test_the_test_side_never_shapes_the_preprocessing(records, training):
     ages = [age for (age,) in tuples(selection.side(records, "train"), "age")]
     fitted = training.features.numeric[0]
@@ -98,7 +104,8 @@ def test_the_leaderboard_reports_each_models_own_predictions(records, training):
         train, test = sides["train"], sides["test"]
         assert row.model_name == classifier.name
         assert row.train_accuracy == pytest.approx((train.prediction == train.target).mean())
-        assert row.f1 == pytest.approx(2 * (test.prediction & test.target).sum() / (test.prediction + test.target).sum())
+        caught = (test.prediction & test.target).sum()
+        assert row.f1 == pytest.approx(2 * caught / (test.prediction + test.target).sum())
         assert row.roc_auc == pytest.approx(brute_force.auc(test.target.to_numpy(), test.score.to_numpy()))
         assert row.cv_f1_mean == pytest.approx(selection.cross_validate(model, training).first().f1_mean)
 

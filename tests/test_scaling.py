@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tenurekit.models.training_set import TrainingSet, training_records
+from tenurekit.models.boosting import GradientBoosting
+from tenurekit.models.forests import RandomForest
+from tenurekit.models.training_set import Blocks, TrainingSet, training_records
 from tenurekit.operators.intake import parse_exports
 from tenurekit.operators.joins import fits_broadcast, lookup_join
 from tenurekit.operators.ordering import running_totals
@@ -34,7 +36,8 @@ def largest_share(df):
 
 
 def mostly_one_key(spark):
-    return spark.range(9000).withColumn("key", F.when(F.col("id") % 4 == 0, F.nullifzero(F.col("id") % 7)).otherwise(1))
+    key = F.when(F.col("id") % 4 == 0, F.nullifzero(F.col("id") % 7)).otherwise(1)
+    return spark.range(0, 9000, 1, 60).withColumn("key", key)
 
 
 def test_scans_read_only_what_they_need(spark, awkward, plan):
@@ -45,7 +48,13 @@ def test_scans_read_only_what_they_need(spark, awkward, plan):
 
 @pytest.mark.parametrize(
     "query",
-    [panel.table_profile, panel.inspect_panel, attrition.box_stats, attrition.correlation_matrix, assessment.best_threshold],
+    [
+        panel.table_profile,
+        panel.inspect_panel,
+        attrition.box_stats,
+        attrition.correlation_matrix,
+        assessment.best_threshold,
+    ],
 )
 def test_one_scan_is_enough(spark, awkward, plan, query):
     assert len(re.findall(r"^\(\d+\) Scan parquet", plan(query(spark, awkward)), re.MULTILINE)) == 1
@@ -73,7 +82,7 @@ def test_running_totals_spread_a_hot_group(spark, as_if_large):
 
 
 def test_a_large_lookup_is_joined_with_its_hot_key_spread(spark, as_if_large):
-    facts, lookup = mostly_one_key(spark), spark.range(5).selectExpr("id AS key", "id * 10 AS found")
+    facts, lookup = mostly_one_key(spark).select("key"), spark.range(5).selectExpr("id AS key", "id * 10 AS found")
     joined = lookup_join(facts, lookup, ["key"])
     assert_same_rows(joined, facts.join(lookup, "key", "left"))
     assert largest_share(joined) < 0.35
@@ -98,6 +107,26 @@ def test_training_work_does_not_grow_with_repeated_profiles(spark):
         assert (often.class_counts() == 100 * once.class_counts()).all()
 
 
+@pytest.mark.parametrize("classifier", [GradientBoosting(n_trees=9, subsample=0.8), RandomForest(n_trees=3)], ids=str)
+def test_losing_every_cached_block_midway_changes_nothing(spark, monkeypatch, classifier):
+    monkeypatch.setattr("tenurekit.models.boosting.TREES_PER_REFRESH", 2)
+    monkeypatch.setattr("tenurekit.models.boosting.TREES_PER_CHECKPOINT", 6)
+    monkeypatch.setattr("tenurekit.models.forests.MIN_BRANCH_CELLS", 1)
+    total = Blocks.total
+
+    def total_then_lose_caches(blocks, summarise):
+        result = total(blocks, summarise)
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return result
+
+    with TrainingSet(training_records(frame(spark, "employee_years", made_up.panel()))) as training:
+        undisturbed = classifier.fit(training)
+        monkeypatch.setattr(Blocks, "total", total_then_lose_caches)
+        disturbed = classifier.fit(training)
+    assert_same_rows(disturbed.transform(training.records), undisturbed.transform(training.records))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
