@@ -49,3 +49,8 @@ def gathered(pieces: Iterable[Sequence[np.ndarray]], size: int) -> Iterator[list
             pending, count = [], 0
     if count:
         yield [np.concatenate(parts) for parts in zip(*pending)]
+
+
+def narrow(counts: np.ndarray) -> np.ndarray:
+    """Non-negative integers in the smallest type that holds them, to keep caches and shuffles small."""
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))

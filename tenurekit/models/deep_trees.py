@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, cached_property
+from functools import cached_property
 
 import numpy as np
 
@@ -219,33 +218,3 @@ def leaf_values(grid: Grid, nodes: np.ndarray, codes: np.ndarray, root: np.ndarr
         moving = inner.take(node).nonzero()[0]
         rows, node = rows.take(moving), node.take(moving)
     return nodes["value"][reached]
-
-
-@dataclass(frozen=True)
-class Trunk:
-    """The upper nodes of many trees: each one's parent, and the `step` from there to it.
-
-    A step is 2 * test for passing the parent's test and 2 * test + 1 for failing it.
-    """
-
-    parents: np.ndarray
-    steps: np.ndarray
-
-    def rows_in(self, grid: Grid, codes: np.ndarray, nodes: np.ndarray) -> Iterator[np.ndarray]:
-        """For each of the nodes, which come tree by tree, the rows that reach it. Row sets are bitmaps."""
-        n_rows = codes.shape[1]
-        everyone = np.packbits(np.ones(n_rows, bool))
-        fails = grid.failures(codes)
-        taking = cache(lambda step: np.packbits(fails(step // 2) == bool(step % 2)))
-        parents, steps = self.parents.tolist(), self.steps.tolist()
-        known: dict[int, np.ndarray] = {}
-        for wanted in nodes.tolist():
-            node, trail = wanted, []
-            while node not in known and parents[node] != NONE:
-                trail.append(node)
-                node = parents[node]
-            if node not in known:
-                known = {node: everyone}
-            for node in reversed(trail):
-                known[node] = known[parents[node]] & taking(steps[node])
-            yield np.unpackbits(known[wanted], count=n_rows).view(bool).nonzero()[0]

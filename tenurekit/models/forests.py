@@ -29,9 +29,10 @@ from pyspark.sql import functions as F
 
 from tenurekit.models import batches
 from tenurekit.models.base import FIT, TABLE_LAYOUT, Classifier, Model, once_per_profile
-from tenurekit.models.deep_trees import NODE, NONE, Cells, Grower, Tallies, Trunk, leaf_values
+from tenurekit.models.deep_trees import NODE, NONE, Cells, Grower, leaf_values
 from tenurekit.models.histograms import Grid, runs
-from tenurekit.models.training_set import BLOCK_CELLS, NO_FOLD, Block, Blocks, Summary, TrainingSet
+from tenurekit.models.training_set import BLOCK_CELLS, TrainingSet
+from tenurekit.models.trunks import Sample, Trunks, grow_trunks
 from tenurekit.runtime import stage, task_count
 from tenurekit.spec import SEED
 
@@ -43,12 +44,6 @@ MAX_BRANCH_SLOTS = 200_000_000
 SHARD_CELLS = 100_000
 SHARDS_PER_TASK = 8
 
-# What is known about a trunk node while the trees grow; `sizes` are its stays and exits.
-_TRUNK_NODE = np.dtype(
-    [(name, np.int32) for name in ("number", "parent", "step", "fit", "tree", "depth", "shard")]
-    + [("cells", np.int64), ("sizes", float, (2,)), ("open", bool)]
-)
-
 
 class _Forest(Classifier):
     """A fit holds its trunks and, for each branch, the shard in which the tree goes on."""
@@ -67,10 +62,13 @@ class _Forest(Classifier):
         n_tried = max(1, math.isqrt(grid.n_features)) if self.draws_features else grid.n_features
         grower = Grower(grid, n_tried, self.random_cuts, self.max_depth or math.inf, self.min_split, self.seed)
         class_weights = np.array([training.balanced_weights(fold) for fold in training.held_out])
-        with closing(training.blocks.derive(partial(_Sample.of, self))) as samples:
-            nodes = self._grow_trunk(training, samples, grower, class_weights)
-            branches = _bundle(nodes[~np.isin(nodes["number"], nodes["parent"])])
-            packets = samples.rdd.flatMap(partial(_deal_cells, grid, _trunk(nodes), branches))
+        bound = min(MAX_BRANCH_CELLS, MAX_BRANCH_SLOTS // grid.n_slots)
+        limit = max(MIN_BRANCH_CELLS, min(training.n_cells // 2, bound))
+        draw = partial(Sample.bootstrapped, self.n_trees, self.seed) if self.bootstrap else Sample.whole
+        with closing(training.blocks.derive(draw)) as samples:
+            nodes = grow_trunks(samples, grower, class_weights, self.n_trees, limit)
+            branches = _branches(nodes)
+            packets = samples.rdd.flatMap(partial(_deal_cells, grid, Trunks.of(nodes), branches))
             shards = (
                 spark.createDataFrame(packets, "shard bigint, packet binary")
                 .repartition(task_count(spark, branches["shard"][-1] + 1, SHARDS_PER_TASK), "shard")
@@ -84,40 +82,6 @@ class _Forest(Classifier):
         fits = [_parameters(nodes, branches, fit) for fit in range(len(class_weights))]
         return Model(self, training.features, fits, table)
 
-    def _grow_trunk(
-        self, training: TrainingSet, samples: Blocks, grower: Grower, class_weights: np.ndarray
-    ) -> np.ndarray:
-        """Split the nodes that are too large for a task, and return all nodes so far."""
-        bound = min(MAX_BRANCH_CELLS, MAX_BRANCH_SLOTS // grower.grid.n_slots)
-        limit = max(MIN_BRANCH_CELLS, min(training.n_cells // 2, bound))
-        draws = np.random.default_rng(self.seed)
-        level = np.zeros(len(class_weights) * self.n_trees, _TRUNK_NODE)
-        level["number"], level["parent"] = np.arange(len(level)), NONE
-        level["fit"], level["tree"] = np.divmod(level["number"], self.n_trees)
-        histogram, level["cells"] = samples.total(partial(_count_nodes, grower.grid, _trunk(level), level))
-        level["sizes"] = grower.grid.totals(histogram).T
-
-        def is_large(nodes: np.ndarray) -> np.ndarray:
-            return grower.is_open(nodes["sizes"].T, nodes["depth"]) & (nodes["cells"] > limit)
-
-        nodes, tallies = level, Tallies.of(histogram * is_large(level)[:, None])
-        while len((splits := grower.split(tallies, level["sizes"].T, class_weights[level["fit"]].T, draws)).node):
-            parents = level[splits.node]
-            level = np.repeat(parents, 2)
-            level["parent"] = level["number"]
-            level["number"] = len(nodes) + np.arange(len(level))
-            level["step"] = 2 * np.repeat(splits.test, 2) + np.arange(len(level)) % 2
-            level["depth"] += 1
-            level["sizes"] = splits.sizes.T
-            smaller = 2 * np.arange(len(parents)) + splits.smaller_fails
-            trunk = _trunk(np.concatenate([nodes, level]))
-            histogram, cells = samples.total(partial(_count_nodes, grower.grid, trunk, level[smaller]))
-            level["cells"][smaller], level["cells"][smaller ^ 1] = cells, parents["cells"] - cells
-            in_smaller = histogram[:, splits.of_node[tallies.node], tallies.slot]
-            nodes, tallies = np.concatenate([nodes, level]), tallies.children(splits, in_smaller, is_large(level))
-        nodes["open"] = grower.is_open(nodes["sizes"].T, nodes["depth"]) & ~is_large(nodes)
-        return nodes
-
     def score(self, model: Model, encoded: DataFrame) -> DataFrame:
         voted = once_per_profile(encoded, model.features, partial(self._votes, model))
         return voted.withColumn("score", F.coalesce("_votes", F.lit(0.0)) / self.n_trees)
@@ -184,10 +148,6 @@ class ExtraTrees(RandomForest):
     random_cuts = True
 
 
-def _trunk(nodes: np.ndarray) -> Trunk:
-    return Trunk(nodes["parent"].copy(), nodes["step"].copy())
-
-
 def _parameters(nodes: np.ndarray, branches: np.ndarray, fit: int) -> dict:
     """One fit's part of the trunk, numbered on its own."""
     nodes, branches = nodes[nodes["fit"] == fit], branches[branches["fit"] == fit]
@@ -200,8 +160,9 @@ def _parameters(nodes: np.ndarray, branches: np.ndarray, fit: int) -> dict:
     }
 
 
-def _bundle(branches: np.ndarray) -> np.ndarray:
-    """Number the shards: runs of one fit's branches with about SHARD_CELLS cells still to be split."""
+def _branches(nodes: np.ndarray) -> np.ndarray:
+    """The trunks' ends, tree by tree, cut into shards: runs within one fit of about SHARD_CELLS cells."""
+    branches = nodes[~np.isin(nodes["number"], nodes["parent"])]
     branches = branches[np.lexsort((branches["tree"], branches["fit"]))]
     work = np.where(branches["open"], branches["cells"], np.minimum(branches["cells"], SHARD_CELLS))
     filled = (np.cumsum(work) - work) // SHARD_CELLS
@@ -217,50 +178,9 @@ def _by_shard(shards: np.ndarray, row_sets: Iterator[np.ndarray]) -> Iterator[tu
         yield first, np.concatenate(rows), branch
 
 
-def _narrow(counts: np.ndarray) -> np.ndarray:
-    """Non-negative integers in the smallest type that holds them, to keep caches and shuffles small."""
-    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
-
-
-@dataclass(frozen=True)
-class _Sample:
-    """A block with how often each tree draws each cell; trees that use all records share one row of draws."""
-
-    block: Block
-    draws: np.ndarray
-
-    @classmethod
-    def of(cls, forest: _Forest, block: Block) -> _Sample:
-        if not forest.bootstrap:
-            return cls(block, _narrow(block.copies)[None])
-        draws = np.random.default_rng([forest.seed, block.number, 1])
-        return cls(block, np.array([_narrow(draws.poisson(block.copies)) for _ in range(forest.n_trees)]))
-
-    def rows_in(self, grid: Grid, trunk: Trunk, nodes: np.ndarray) -> Iterator[np.ndarray]:
-        """For each node, the cells that reach it and are in its tree's sample."""
-        reached = trunk.rows_in(grid, self.block.codes, nodes["number"])
-        for rows, fit, tree in zip(reached, nodes["fit"].tolist(), nodes["tree"].tolist()):
-            drawn = self.draws[tree % len(self.draws)].take(rows) > 0
-            yield rows[drawn & (self.block.fold.take(rows) != fit + NO_FOLD)]
-
-    def cells(self, rows: np.ndarray, tree: np.ndarray | int, node: np.ndarray | int) -> Cells:
-        """Some cells, each as often as its tree drew it."""
-        copies = self.draws[tree % len(self.draws), rows]
-        return Cells(self.block.codes.take(rows, axis=1), self.block.target.take(rows), copies, node)
-
-
-def _count_nodes(grid: Grid, trunk: Trunk, nodes: np.ndarray, sample: _Sample) -> Summary:
-    """A block's histogram and number of cells in each node."""
-    histograms, sizes = [], []
-    for rows, tree in zip(sample.rows_in(grid, trunk, nodes), nodes["tree"].tolist()):
-        histograms.append(sample.cells(rows, tree, 0).histogram(grid, 1))
-        sizes.append(len(rows))
-    return np.concatenate(histograms, axis=1), np.array(sizes)
-
-
-def _deal_cells(grid: Grid, trunk: Trunk, branches: np.ndarray, sample: _Sample) -> Iterator[tuple[int, bytes]]:
+def _deal_cells(grid: Grid, trunks: Trunks, branches: np.ndarray, sample: Sample) -> Iterator[tuple[int, bytes]]:
     """A block's cells in the open branches, as one packet per shard."""
-    reached = sample.rows_in(grid, trunk, branches[branches["open"]])
+    reached = sample.rows_in(grid, trunks, branches[branches["open"]])
     row_sets = (next(reached) if is_open else np.empty(0, np.intp) for is_open in branches["open"])
     for first, rows, branch in _by_shard(branches["shard"], row_sets):
         cells = sample.cells(rows, branches["tree"][first:][branch], branch)
@@ -284,9 +204,9 @@ def _route(grid: Grid, fits: list[dict], profiles: Iterable[pa.RecordBatch]) ->
         for index in np.unique(fit_of_row):
             own = chunk.filter(fit_of_row == index)
             codes, ids = grid.codes(own), batches.column(own, "profile_id")
-            first_id, offsets = ids.min(), _narrow(ids - ids.min())
+            first_id, offsets = ids.min(), batches.narrow(ids - ids.min())
             fit = {name: np.asarray(values) for name, values in fits[index].items()}
-            reached = Trunk(fit["parents"], fit["steps"]).rows_in(grid, codes, fit["branches"])
+            reached = Trunks(fit["parents"], fit["steps"]).rows_in(grid, codes, fit["branches"])
             for first, rows, branch in _by_shard(fit["shards"], reached):
                 if len(rows):
                     packet = pickle.dumps((first_id, offsets.take(rows), codes.take(rows, axis=1), branch))

@@ -23,7 +23,6 @@ from tenurekit.models.base import FIT, TABLE_LAYOUT, Classifier, Model, once_per
 from tenurekit.models.histograms import runs
 from tenurekit.models.tiles import DISTANCE_PLACES, PAIRS_PER_STEP, TILE_SCHEMA, Directory, Space
 from tenurekit.models.training_set import NO_FOLD, TrainingSet
-from tenurekit.operators.joins import fits_broadcast
 from tenurekit.runtime import ship_package, stage, task_count
 
 # Tiles grow beyond their usual size where that is needed to keep the directory within its bound.
@@ -89,13 +88,11 @@ def with_neighbours(model: Model, df: DataFrame, tolerance: float = 0.0) -> Data
 def _summarise_nearest(model: Model, encoded: DataFrame, summary: Column, tolerance: float = 0.0) -> DataFrame:
     """Add an aggregate over each row's k nearest records.
 
-    Tiles too large to broadcast meet the packets in a plain shuffle join, whose hot tiles Spark splits adaptively.
+    Tiles are never broadcast. They meet the packets in plain shuffle joins, whose hot tiles Spark splits adaptively.
     """
     k, space = model.classifier.k, Space(model.features)
     directory = Directory(space, model.table.drop("records").toArrow().sort_by("tile"))
-    tiles = model.table.select("tile", "records")
-    if fits_broadcast(tiles):
-        tiles = F.broadcast(tiles)
+    tiles = model.table.select("tile", "records").hint("merge")
     closeness = Window.partitionBy("profile_id").orderBy(F.rint(F.col("squared") * 10.0**DISTANCE_PLACES), "record_no")
 
     def search(profiles: DataFrame, count: int) -> DataFrame:

@@ -18,7 +18,7 @@ from tenurekit.spec import PANEL, SEED
 TEST_SHARE = 0.2
 N_FOLDS = 5
 
-_DIGIT_BITS = 18
+_DIGIT_BITS = 11
 
 
 @dataclass(frozen=True)
@@ -45,12 +45,12 @@ def draw_holdout(
 ) -> Holdout:
     """Draw exactly `test_share` of the distinct employees, rounded up.
 
-    The cut is the k-th smallest hash. It is found digit by digit from bounded histograms of the hashes, so
-    the employees are never sorted or gathered; two scans settle it for billions of employees.
+    The cut is the k-th smallest hash. The table is scanned once for its hashes, and the cut is then found digit by
+    digit from bounded histograms of them, so the employees are never sorted or gathered.
     """
     if not 0 < test_share < 1:
         raise ValueError("test_share must lie between 0 and 1.")
-    draws = df.select(_draw(group, seed, "holdout").alias("draw"))
+    draws = stage(df.select(_draw(group, seed, "holdout").alias("draw")).distinct(), "draws")
     shift = 64 - _DIGIT_BITS
     sizes, largest = _buckets(draws, shift)
     total = int(sizes.sum())
@@ -71,8 +71,8 @@ def _draw(group: str, seed: int, purpose: str) -> Column:
 
 
 def _buckets(draws: DataFrame, shift: int) -> tuple[np.ndarray, np.ndarray]:
-    """The number of distinct draws, and the largest, in each of at most 2**_DIGIT_BITS rising buckets."""
-    by_prefix = draws.distinct().groupBy(F.shiftright("draw", shift))
+    """The number of draws, and the largest, in each of at most 2**_DIGIT_BITS rising buckets."""
+    by_prefix = draws.groupBy(F.shiftright("draw", shift))
     buckets = by_prefix.agg(F.count("*").alias("size"), F.max("draw").alias("largest")).toArrow().sort_by("largest")
     return buckets["size"].to_numpy(), buckets["largest"].to_numpy()
 

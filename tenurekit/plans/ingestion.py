@@ -16,7 +16,7 @@ from tenurekit.sources.csv_files import read_lines
 from tenurekit.sources.files import holds_parquet
 from tenurekit.sources.outputs import OutputFolder
 from tenurekit.sources.reports import read_run_folders
-from tenurekit.sources.tables import HEADER_SPELLINGS, PROFILE_FIELDS, RECORD_FIELDS
+from tenurekit.sources.tables import HEADER_SPELLINGS, PROFILE_FIELDS, RECORD_FIELDS, header_name
 from tenurekit.spec import PANEL
 
 log = logging.getLogger(__name__)

@@ -30,9 +30,9 @@ def test_exactly_a_fifth_of_the_employees_rounded_up_is_held_out(spark, count):
 
 def test_the_cut_is_the_same_however_many_scans_it_takes(spark, monkeypatch):
     df = employees(spark, 3000)
-    in_one_scan = held_out(df)
+    in_few_scans = held_out(df)
     monkeypatch.setattr("tenurekit.operators.splits._DIGIT_BITS", 3)
-    assert held_out(df) == in_one_scan
+    assert held_out(df) == in_few_scans
 
 
 def test_the_draw_follows_the_seed_and_nothing_else(spark):
