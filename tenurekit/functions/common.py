@@ -37,6 +37,11 @@ def row_count(df: DataFrame) -> Column:
     return F.col("copies") if "copies" in df.columns else F.lit(1)
 
 
+def with_copies(df: DataFrame) -> DataFrame:
+    """The table with a `copies` column, so that raw and pre-aggregated rows can be summed alike."""
+    return df.withColumn("copies", row_count(df))
+
+
 def stacked(columns: Sequence[str], name: str, value: str, cast: str | None = None) -> Column:
     """A generator with one (name, value) row per column, so that one scan serves all of them."""
     values = [F.col(column).cast(cast) if cast else F.col(column) for column in columns]

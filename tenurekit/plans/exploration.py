@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tenurekit.operators import distributions, profile, rates, significance
 from tenurekit.operators.distributions import CAREER_COLUMNS
 from tenurekit.operators.prepare import with_flags, with_label
+from tenurekit.runtime import concurrently, stage
 from tenurekit.sources.outputs import OutputFolder
 from tenurekit.spec import PANEL, RULE_FLAGS
 
-DIMENSIONS = ("business_unit", "gender_full", "department_name", "city_name", "job_title", "length_of_service")
+TESTED_SEGMENTS = ("business_unit", "gender_full")
+SEGMENTS = (*TESTED_SEGMENTS, "department_name", "city_name", "job_title")
 CORRELATED = (*PANEL.numeric, *RULE_FLAGS, "target")
 
 TOP_SEGMENTS = 10
@@ -21,25 +24,42 @@ MIN_CITY_RECORDS = 30
 
 
 def explore(panel: DataFrame, output: OutputFolder) -> dict[str, DataFrame]:
-    """Write all of the study's tables and return them by name. Each scan reads only the columns it needs."""
-    labelled = with_flags(with_label(panel))
+    """Write all of the study's tables and return them by name.
+
+    The panel is counted once by its categories and once by its numbers. All but two of the tables are then read
+    from those two small cubes.
+    """
+
+    def cube(*columns: str) -> DataFrame:
+        return with_label(stage(panel.groupBy(*columns, PANEL.status).agg(F.count("*").alias("copies")), "cube"))
+
+    def describe() -> dict[str, DataFrame]:
+        ends = profile.preview(panel, PANEL.row_id)
+        return output.write_tables({"column_profile": profile.column_profile(panel), "first_and_last_rows": ends})
+
+    def analyse() -> dict[str, DataFrame]:
+        segments, careers = concurrently(output.spark, [lambda: cube(*SEGMENTS), lambda: cube(*PANEL.numeric)])
+        return output.write_tables(_analyses(segments, with_flags(careers)))
+
+    described, analysed = concurrently(output.spark, [describe, analyse])
+    return described | analysed
+
+
+def _analyses(segments: DataFrame, careers: DataFrame) -> dict[str, DataFrame]:
     status = PANEL.status
-    return output.write_tables(
-        {
-            "welch_tests": significance.welch_test(panel, CAREER_COLUMNS),
-            "chi_square_tests": significance.chi_square_test(panel, ["business_unit", "gender_full"]),
-            "correlations": significance.correlations(labelled, CORRELATED),
-            "column_profile": profile.column_profile(panel),
-            "first_and_last_rows": profile.preview(panel, PANEL.row_id),
-            "class_balance": profile.value_shares(panel, status),
-            "means_by_status": distributions.means_by(panel, [status]),
-            "segment_rates": rates.segment_rates(labelled, DIMENSIONS),
-            "cohort_rates": rates.cohort_rates(labelled),
-            "top_cities": rates.ranked_rates(labelled, "city_name", TOP_SEGMENTS, MIN_CITY_RECORDS),
-            "top_job_titles": rates.ranked_rates(labelled, "job_title", TOP_SEGMENTS),
-            "hotspots": rates.hotspots(labelled, "department_name", "city_name", TOP_SEGMENTS),
-            "histograms": distributions.histogram(panel, CAREER_COLUMNS, status, HISTOGRAM_WIDTH),
-            "box_stats": distributions.box_stats(panel, CAREER_COLUMNS, status),
-            "age_tenure_grid": distributions.density_grid(panel, *CAREER_COLUMNS, status),
-        }
-    )
+    service_rates = rates.segment_rates(careers, ["length_of_service"])
+    return {
+        "welch_tests": significance.welch_test(careers, CAREER_COLUMNS),
+        "chi_square_tests": significance.chi_square_test(segments, TESTED_SEGMENTS),
+        "correlations": significance.correlations(careers, CORRELATED),
+        "class_balance": profile.value_shares(careers, status),
+        "means_by_status": distributions.means_by(careers, [status]),
+        "segment_rates": rates.segment_rates(segments, SEGMENTS).union(service_rates),
+        "cohort_rates": rates.cohort_rates(careers),
+        "top_cities": rates.ranked_rates(segments, "city_name", TOP_SEGMENTS, MIN_CITY_RECORDS),
+        "top_job_titles": rates.ranked_rates(segments, "job_title", TOP_SEGMENTS),
+        "hotspots": rates.hotspots(segments, "department_name", "city_name", TOP_SEGMENTS),
+        "histograms": distributions.histogram(careers, CAREER_COLUMNS, status, HISTOGRAM_WIDTH),
+        "box_stats": distributions.box_stats(careers, CAREER_COLUMNS, status),
+        "age_tenure_grid": distributions.density_grid(careers, *CAREER_COLUMNS, status),
+    }

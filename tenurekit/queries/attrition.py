@@ -8,13 +8,11 @@ from tenurekit.operators import distributions, rates, significance
 from tenurekit.operators.distributions import CAREER_COLUMNS
 from tenurekit.operators.prepare import with_flags, with_label
 from tenurekit.plans import exploration
-from tenurekit.plans.exploration import HISTOGRAM_WIDTH, MIN_CITY_RECORDS, TOP_SEGMENTS
+from tenurekit.plans.exploration import HISTOGRAM_WIDTH, MIN_CITY_RECORDS, TESTED_SEGMENTS, TOP_SEGMENTS
 from tenurekit.sources.outputs import OutputFolder
 from tenurekit.sources.tables import read_table
 from tenurekit.spec import PANEL
 
-_GROUPINGS = ("business_unit", "gender_full")
-
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_label(read_table(spark, data_dir, "employee_years"))
@@ -81,7 +79,7 @@ def means_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contingency_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records by business unit and status, and by gender and status."""
-    return distributions.contingency(_labelled(spark, data_dir), _GROUPINGS, PANEL.status)
+    return distributions.contingency(_labelled(spark, data_dir), TESTED_SEGMENTS, PANEL.status)
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +104,7 @@ def welch_t_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chi_square_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether leaving is independent of business unit and of gender."""
-    return significance.chi_square_test(_labelled(spark, data_dir), _GROUPINGS)
+    return significance.chi_square_test(_labelled(spark, data_dir), TESTED_SEGMENTS)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,10 +39,11 @@ def attrition_rates(updates: DataFrame, output: OutputFolder, segment: str = "de
     rates = KeyedTable(output.spark, output.path("rates"), rate_by(slim, *by).schema, by)
 
     def recount(batch: DataFrame, batch_id: int) -> None:
-        versions.write(latest_versions(batch, RECORD_KEY, UPDATE_ORDER), batch_id)
-        touched = batch.select(*RECORD_KEY).distinct()
-        gained = versions.read(batch_id + 1, touched).select(*by, F.lit(1), "target")
-        lost = versions.read(batch_id, touched).select(*by, F.lit(-1), -F.col("target"))
+        arrived = latest_versions(batch, RECORD_KEY, UPDATE_ORDER)
+        versions.write(arrived, batch_id)
+        stored = versions.read(batch_id, keys=batch.select(*RECORD_KEY).distinct())
+        gained = latest_versions(stored.union(arrived), RECORD_KEY, UPDATE_ORDER).select(*by, F.lit(1), "target")
+        lost = stored.select(*by, F.lit(-1), -F.col("target"))
         entries = rates.read(batch_id).drop("rate_pct").union(gained).union(lost).dropna()
         totals = entries.groupBy(*by).agg(F.sum("n").alias("n"), F.sum("n_exits").alias("n_exits"))
         rates.write(totals.select("*", rate_pct()), batch_id)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tenurekit.operators.joins import fits_broadcast
 from tenurekit.operators.versions import latest_versions
 from tenurekit.sources import files
 from tenurekit.sources.outputs import OutputFolder
@@ -99,7 +100,9 @@ class KeyedTable(BatchLog):
     def read(self, before: float = float("inf"), keys: DataFrame | None = None) -> DataFrame:
         """The current rows, optionally as they were before a micro-batch, or only those of some keys."""
         versions = self._load(self._folders(before))
-        return self._current(versions if keys is None else versions.join(keys, list(self.key), "left_semi"))
+        if keys is not None:
+            versions = versions.join(F.broadcast(keys) if fits_broadcast(keys) else keys, list(self.key), "left_semi")
+        return self._current(versions)
 
     def _current(self, versions: DataFrame) -> DataFrame:
         return latest_versions(versions, self.key, [*self.order, _BATCH]).select(*self.schema.names)

@@ -15,10 +15,11 @@ from tenurekit.models.boosting import GradientBoosting
 from tenurekit.models.linear import Ridge
 from tenurekit.models.store import ModelNotFoundError, load_model
 from tenurekit.plans import exploration, ingestion, reporting, scoring, training
+from tenurekit.queries import attrition, sql_definitions
 from tenurekit.sources.outputs import OutputFolder
 from tenurekit.sources.tables import read_table, table_path
 from tests import brute_force, made_up
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, run_sql, tuples
 
 SMALL_BOOSTER = GradientBoosting(n_trees=6, learning_rate=0.5)
 
@@ -152,9 +153,24 @@ def test_the_dashboard_names_runs_without_a_comparison(awkward, output):
     assert tuples(written(output, "runs_without_comparison")) == [(13,), (14,)]
 
 
+def test_the_study_reads_the_same_figures_from_its_cubes_as_from_the_panel(spark, awkward, panel, output):
+    tables = exploration.explore(panel, output)
+    same_name = ("class_balance", "means_by_status", "top_cities", "top_job_titles", "box_stats", "age_tenure_grid")
+    definitions = {name: name for name in same_name} | {
+        "correlations": "correlation_matrix",
+        "cohort_rates": "rate_by_cohort",
+        "hotspots": "hotspot_matrix",
+        "histograms": "histogram_by_status",
+    }
+    for table, name in definitions.items():
+        assert_same_rows(tables[table], run_sql(sql_definitions()[name], awkward))
+    assert_same_rows(tables["welch_tests"], attrition.welch_t_test(spark, awkward))
+    assert_same_rows(tables["chi_square_tests"], attrition.chi_square_test(spark, awkward))
+
+
 def test_the_exploratory_study_runs_on_a_csv_panel(output, tmp_path):
     leaver = made_up.RECORD_LINE.replace("ACTIVE", "TERMINATED")
     (tmp_path / "panel.csv").write_text("\n".join([made_up.RECORD_HEADER, leaver, *[made_up.RECORD_LINE] * 3]))
     assert main(["explore", "--panel", str(tmp_path / "panel.csv"), "--output", output.root]) == 0
     rates = tuples(written(output, "segment_rates"), "dimension", "rate_pct")
-    assert rates == [(dimension, 25.0) for dimension in sorted(exploration.DIMENSIONS)]
+    assert rates == [(dimension, 25.0) for dimension in sorted([*exploration.SEGMENTS, "length_of_service"])]
