@@ -20,7 +20,11 @@ from tenurekit.models.training_set import Block, Summary, TrainingSet
 # From margins and labels of ±1 to each row's loss with its first and second derivative by the margin.
 Loss = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
-# Convergence is quadratic, so the error left after a step this small is about its square.
+# Beyond this many features no Hessian is built. Each step is then solved by further passes that multiply by it.
+MAX_HESSIAN_FEATURES = 1_000
+_STEP_ACCURACY = 1e-2
+
+# Near the minimum the error shrinks by orders of magnitude per step, so little is left after one this small.
 _FINAL_STEP = 1e-6
 
 
@@ -32,7 +36,7 @@ def log_loss(margin: np.ndarray, sign: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def squared_loss(margin: np.ndarray, sign: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The `Loss` of least squares, which a single step minimises."""
+    """The `Loss` of least squares."""
     return (margin - sign) ** 2 / 2, margin - sign, np.ones_like(margin)
 
 
@@ -46,9 +50,8 @@ def minimise(
         moving = [search for search in searches if not search.converged]
         if not moving:
             break
-        sums = training.blocks.total(partial(_derivatives, loss, training.features, moving))
-        for search, total, gradient, hessian in zip(moving, *sums):
-            search.advance(total, gradient, hessian, penalties)
+        for search, objective, step in zip(moving, *_newton_steps(training, loss, penalties, moving)):
+            search.advance(objective, step)
     return {search.held_out: search.weights for search in searches}
 
 
@@ -69,41 +72,104 @@ class _Search:
     objective: float = np.inf
     converged: bool = False
 
-    def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray, penalties: np.ndarray) -> None:
-        objective = loss + penalties @ self.weights**2 / 2
+    def advance(self, objective: float, step: np.ndarray) -> None:
         if objective > self.objective * (1 + 1e-12):
             self.step = self.step / 2
             self.weights = self.weights - self.step
         else:
-            self.objective = objective
-            self.step = -np.linalg.solve(hessian + np.diag(penalties), gradient + penalties * self.weights)
-            self.weights = self.weights + self.step
+            self.objective, self.step = objective, step
+            self.weights = self.weights + step
         self.converged = np.abs(self.step).max() < _FINAL_STEP
 
 
-def _derivatives(loss: Loss, features: FeatureSpace, searches: list[_Search], block: Block) -> Summary:
-    """A block's loss, gradient and Hessian for each fit. Products of indicators are counted from the codes."""
-    scaled = [(values - column.center) / column.spread for values, column in zip(block.numbers, features.numeric)]
-    dense = np.array([np.ones(len(block.target)), *scaled])
-    head = slice(0, len(dense))
-    categories = list(zip(block.codes[len(scaled) :].astype(np.intp), indicator_spans(features)))
+def _newton_steps(
+    training: TrainingSet, loss: Loss, penalties: np.ndarray, searches: list[_Search]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each fit's objective at its present weights, and its Newton step from there."""
+    features, weights = training.features, np.array([search.weights for search in searches])
+    wide = len(features.names) > MAX_HESSIAN_FEATURES
+    losses, gradients, hessians = training.blocks.total(partial(_derivatives, loss, features, searches, wide))
+    objectives, downhill = losses + weights**2 @ penalties / 2, -(gradients + penalties * weights)
+    if not wide:
+        return objectives, np.linalg.solve(hessians + np.diag(penalties), downhill[:, :, None])[:, :, 0]
+
+    def times_hessians(vectors: np.ndarray) -> np.ndarray:
+        (products,) = training.blocks.total(partial(_hessian_products, loss, features, searches, vectors))
+        return products + penalties * vectors
+
+    return objectives, _conjugate_gradients(times_hessians, hessians + penalties, downhill)
+
+
+def _conjugate_gradients(
+    times: Callable[[np.ndarray], np.ndarray], diagonals: np.ndarray, residuals: np.ndarray
+) -> np.ndarray:
+    """Solve one positive definite system per row, all in step, preconditioned by their diagonals."""
+
+    def dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.maximum((left * right).sum(axis=1, keepdims=True), np.finfo(float).tiny)
+
+    solutions, directions = np.zeros_like(residuals), residuals / diagonals
+    error = first_error = dot(residuals, directions)
+    for _ in range(residuals.shape[1]):
+        products = times(directions)
+        length = error / dot(directions, products)
+        solutions, residuals = solutions + length * directions, residuals - length * products
+        error, last_error = dot(residuals, residuals / diagonals), error
+        if (error <= first_error * _STEP_ACCURACY**2 + np.finfo(float).tiny).all():
+            break
+        directions = residuals / diagonals + error / last_error * directions
+    return solutions
+
+
+class _Design:
+    """A block's feature matrix X. The indicators are never written out, but counted from the codes."""
+
+    def __init__(self, features: FeatureSpace, block: Block) -> None:
+        scaled = [(values - column.center) / column.spread for values, column in zip(block.numbers, features.numeric)]
+        self._block = block
+        self._dense = np.array([np.ones(len(block.target)), *scaled])
+        self._categories = list(zip(block.codes[len(scaled) :].astype(np.intp), indicator_spans(features)))
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """X · weights."""
+        indicators = (np.append(0.0, weights[span])[code] for code, span in self._categories)
+        return sum(indicators, weights[: len(self._dense)] @ self._dense)
+
+    def sums(self, values: np.ndarray, power: int = 1) -> np.ndarray:
+        """Xᵀ · values, with X's entries raised to a power."""
+        by_code = [np.bincount(code, values, span.stop - span.start + 1)[1:] for code, span in self._categories]
+        return np.concatenate([self._dense**power @ values, *by_code])
+
+    def gram(self, values: np.ndarray) -> np.ndarray:
+        """Xᵀ · diag(values) · X."""
+        top = np.array([self.sums(values * column) for column in self._dense])
+        gram = np.pad(top, ((0, top.shape[1] - len(top)), (0, 0)))
+        for (code_a, span_a), (code_b, span_b) in combinations_with_replacement(self._categories, 2):
+            height, width = (span.stop - span.start + 1 for span in (span_a, span_b))
+            joint = np.bincount(code_a * width + code_b, values, height * width)
+            gram[span_a, span_b] = joint.reshape(height, width)[1:, 1:]
+        return np.triu(gram) + np.triu(gram, 1).T
+
+    def weighted_loss(self, loss: Loss, search: _Search) -> list[np.ndarray]:
+        """Each cell's share of a fit's loss and of its two derivatives."""
+        target = self._block.target
+        weight = self._block.copies_outside(search.held_out) * search.class_weights[target]
+        return [weight * part for part in loss(self.times(search.weights), 2.0 * target - 1)]
 
-    def feature_sums(values: np.ndarray) -> np.ndarray:
-        by_code = [np.bincount(code, values, span.stop - span.start + 1)[1:] for code, span in categories]
-        return np.concatenate([dense @ values, *by_code])
 
-    results = []
+def _derivatives(loss: Loss, features: FeatureSpace, searches: list[_Search], wide: bool, block: Block) -> Summary:
+    """A block's loss, gradient and Hessian for each fit; of a wide Hessian only the diagonal."""
+    design, results = _Design(features, block), []
     for search in searches:
-        margin = search.weights[head] @ dense
-        for code, span in categories:
-            margin += np.append(0.0, search.weights[span])[code]
-        weight = block.copies_outside(search.held_out) * search.class_weights[block.target]
-        value, slope, curvature = (weight * part for part in loss(margin, 2.0 * block.target - 1))
-        hessian = np.zeros((len(search.weights),) * 2)
-        hessian[head] = [feature_sums(curvature * values) for values in dense]
-        for (code_a, span_a), (code_b, span_b) in combinations_with_replacement(categories, 2):
-            height, width = (span.stop - span.start + 1 for span in (span_a, span_b))
-            joint = np.bincount(code_a * width + code_b, curvature, height * width)
-            hessian[span_a, span_b] = joint.reshape(height, width)[1:, 1:]
-        results.append((value.sum(), feature_sums(slope), np.triu(hessian) + np.triu(hessian, 1).T))
+        value, slope, curvature = design.weighted_loss(loss, search)
+        results.append((value.sum(), design.sums(slope), design.sums(curvature, 2) if wide else design.gram(curvature)))
     return tuple(np.array(part) for part in zip(*results))
+
+
+def _hessian_products(
+    loss: Loss, features: FeatureSpace, searches: list[_Search], vectors: np.ndarray, block: Block
+) -> Summary:
+    """A block's Hessian times a vector, for each fit."""
+    design = _Design(features, block)
+    curvatures = (design.weighted_loss(loss, search)[2] for search in searches)
+    return (np.array([design.sums(each * design.times(vector)) for each, vector in zip(curvatures, vectors)]),)

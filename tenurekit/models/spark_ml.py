@@ -39,7 +39,7 @@ def with_vectors(features: FeatureSpace, encoded: DataFrame) -> DataFrame:
     return assembler.transform(rows).select(*encoded.columns, "features")
 
 
-def labelled_vectors(training: TrainingSet, held_out: int, balanced: bool) -> DataFrame:
+def _labelled_vectors(training: TrainingSet, held_out: int, balanced: bool) -> DataFrame:
     """The cells outside a fold as (features, label, weight)."""
     stay_weight, exit_weight = training.balanced_weights(held_out).tolist() if balanced else (1.0, 1.0)
     weight = F.col("copies") * F.when(F.col("target") == 1, exit_weight).otherwise(stay_weight)
@@ -60,7 +60,7 @@ class SparkMLClassifier(Classifier):
     def train(self, training: TrainingSet) -> Model:
         weighted = {self.estimator.getParam("weightCol"): "weight"}
         fits = [
-            {"stage": self.estimator.fit(labelled_vectors(training, fold, self.balanced), weighted)}
+            {"stage": self.estimator.fit(_labelled_vectors(training, fold, self.balanced), weighted)}
             for fold in training.held_out
         ]
         return Model(self, training.features, fits)

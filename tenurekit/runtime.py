@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import TypeVar
+from zipfile import ZipFile
 
 from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ _shipped_to: set[str] = set()
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session. Without `master`, the cluster and its settings come from spark-submit."""
+    """Start a session in UTC and without a web page. The cluster is `master`, or else spark-submit's."""
     defaults = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -84,8 +85,12 @@ def ship_package(spark: SparkSession) -> None:
     with _setup_lock:
         if context.applicationId in _shipped_to or not _PACKAGE.is_dir():
             return
-        target = Path(SparkFiles.getRootDirectory()) / "outgoing" / f"{_PACKAGE.name}-code"
-        context.addPyFile(shutil.make_archive(str(target), "zip", _PACKAGE.parent, _PACKAGE.name))
+        target = Path(SparkFiles.getRootDirectory()) / "outgoing" / f"{_PACKAGE.name}-code.zip"
+        target.parent.mkdir(exist_ok=True)
+        with ZipFile(target, "w", strict_timestamps=False) as archive:
+            for module in _PACKAGE.rglob("*.py"):
+                archive.write(module, module.relative_to(_PACKAGE.parent))
+        context.addPyFile(str(target))
         _shipped_to.add(context.applicationId)
 
 

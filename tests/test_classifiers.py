@@ -90,11 +90,13 @@ def test_ridge_equals_the_closed_form(spark, awkward):
 
 
 @pytest.mark.parametrize("classifier", [Logistic(), Ridge()], ids=["logistic", "ridge"])
-def test_the_solver_for_wide_feature_spaces_agrees(spark, monkeypatch, classifier):
-    with TrainingSet(training_records(frame(spark, "employee_years", RECORDS))) as training:
-        narrow = training_scores(classifier, training)
-        monkeypatch.setattr("tenurekit.models.linear.MAX_NEWTON_FEATURES", 0)
-        assert training_scores(classifier, training) == pytest.approx(narrow, abs=1e-3)
+def test_the_solver_for_wide_feature_spaces_agrees_even_around_an_absurd_value(spark, monkeypatch, classifier):
+    panel = frame(spark, "employee_years", [RECORDS[0] | {"length_of_service": 2**31 - 1}, *RECORDS[1:]])
+    with TrainingSet(training_records(panel), n_folds=2) as training:
+        narrow = classifier.fit(training)
+        monkeypatch.setattr("tenurekit.models.newton.MAX_HESSIAN_FEATURES", 0)
+        for wide, expected in zip(classifier.fit(training).fits, narrow.fits, strict=True):
+            assert wide["weights"] == pytest.approx(expected["weights"], abs=1e-6)
 
 
 def test_linear_queries_give_no_rows_for_one_class(spark, tmp_path):
