@@ -62,16 +62,19 @@ def read_panel(spark: SparkSession, path: str) -> DataFrame:
 
 def _read_csv_panel(spark: SparkSession, path: str) -> DataFrame:
     """The readable records of CSV files whose headers use either the table's or the exports' spellings."""
-    header = text = F.col("line_text")
+    respelt = text = F.col("line_text")
     for name, spelling in HEADER_SPELLINGS.items():
-        header = F.regexp_replace(header, rf"\b{name}\b", spelling)
-    lines = read_lines(spark, path, "file_id")
-    lines = stage(lines.withColumn("line_text", F.when(F.col("line_no") == 1, header).otherwise(text)), "panel-lines")
+        respelt = F.regexp_replace(respelt, rf"\b{name}\b", spelling)
+    is_table_header = (F.col("line_no") == 1) & ~text.rlike(rf"\b({'|'.join(HEADER_SPELLINGS.values())})\b")
+    lines = read_lines(spark, path, "file_id").withColumn("line_text", F.when(is_table_header, respelt).otherwise(text))
+    lines = stage(lines, "panel-lines")
+
     missing = F.split("missing_columns", ",")
     in_no_file = [F.every(F.array_contains(missing, name)).alias(name) for name in map(header_name, NEEDED_COLUMNS)]
     absent = check_columns(lines, "file_id", NEEDED_COLUMNS).agg(*in_no_file).first().asDict()
     if any(absent.values()):
         raise MissingColumnsError([name for name in absent if absent[name]])
+
     output = OutputFolder.scratch(spark, "ingest")
     parsed = ingest_exports(lines, output)
     if rejected := parsed.where(~F.col("accepted")).count():
