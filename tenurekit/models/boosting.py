@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from collections.abc import Sequence
+from contextlib import ExitStack, closing
 from dataclasses import dataclass, field, replace
 from functools import cache, partial
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from tenurekit.models.base import Classifier, Model
 from tenurekit.models.histograms import Bundles, Cuts, Grid, first_best
 from tenurekit.models.shallow_trees import ShallowTree, additive_fit, summed, tree_sum
-from tenurekit.models.training_set import Block, Summary, TrainingSet
+from tenurekit.models.training_set import Block, Blocks, Summary, TrainingSet
 from tenurekit.spec import SEED
 
 # Tasks replay the trees finished since the margins were last cached; the cache's lineage is cut less often.
@@ -67,27 +68,18 @@ class _Booster(Classifier):
     def train(self, training: TrainingSet) -> Model:
         grid = training.grid
         ensembles = [_Ensemble.of(self.begin(training, fold), training) for fold in training.held_out]
-        states = training.blocks.derive(partial(_State.of, self, grid, [ensemble.start for ensemble in ensembles]))
-        stale, n_cached = None, 0
-        try:
-            while any([ensemble.plant(self) for ensemble in ensembles]):
-                tasks = [ensemble.next_task(n_cached) for ensemble in ensembles]
-                losses, histogram = states.total(partial(_measure, self, grid, tasks))
-                if stale:
-                    stale.close()
-                    stale = None
-                self._deepen(grid, [tree for task in tasks for tree in task.growing], histogram)
+        first = training.blocks.derive(partial(_State.of, self, grid, [ensemble.start for ensemble in ensembles]))
+        with closing(_MarginCache(grid, first)) as margins:
+            while True:
+                for ensemble in ensembles:
+                    ensemble.plant(self)
+                growing = [tree for ensemble in ensembles for tree in ensemble.growing]
+                if not growing:
+                    break
+                losses, histogram = margins.measure(self, ensembles)
+                self._deepen(grid, growing, histogram)
                 for ensemble, loss in zip(ensembles, losses):
                     ensemble.harvest(self, grid, loss)
-                n_finished = max(len(ensemble.finished) for ensemble in ensembles)
-                if n_finished - n_cached >= TREES_PER_REFRESH:
-                    news = [ensemble.finished[n_cached:] for ensemble in ensembles]
-                    cut_lineage = n_finished % TREES_PER_CHECKPOINT == 0
-                    stale, n_cached = states, n_finished
-                    states = stale.derive(partial(_State.after, grid=grid, trees=news), cut_lineage)
-        finally:
-            for cached in filter(None, (stale, states)):
-                cached.close()
         fits = [additive_fit(each.start, each.finished, each.gains) for each in ensembles]
         return Model(self, training.features, fits)
 
@@ -234,12 +226,11 @@ class _Ensemble:
         stays, exits = np.maximum(training.class_counts(task.held_out) * task.class_weights, _MIN_CURVATURE)
         return cls(task, np.log(exits / stays), np.zeros(training.grid.n_features))
 
-    def plant(self, booster: _Booster) -> bool:
-        """Start the next tree if it is due, and tell whether any tree is growing."""
+    def plant(self, booster: _Booster) -> None:
+        """Start the next tree if it is due."""
         number = len(self.finished) + len(self.growing)
         if not self.stalled and number < booster.n_trees and (booster.staggered or not self.growing):
             self.growing.append(_Sapling(number=number))
-        return bool(self.growing)
 
     def next_task(self, n_cached: int) -> _Task:
         return replace(self.task, uncached=tuple(self.finished[n_cached:]), growing=tuple(self.growing))
@@ -258,6 +249,29 @@ class _Ensemble:
             self.finished.append(ShallowTree(tree.splits, tree.values))
 
 
+class _MarginCache:
+    """The blocks' `_State`s on the executors, which include the first `n_cached` trees of every fit."""
+
+    def __init__(self, grid: Grid, states: Blocks) -> None:
+        self.grid, self.states, self.n_cached = grid, states, 0
+
+    def measure(self, booster: _Booster, ensembles: list[_Ensemble]) -> Summary:
+        """Run one pass. When enough trees have been finished, the same pass brings the cache up to date."""
+        n_finished = max(len(ensemble.finished) for ensemble in ensembles)
+        with ExitStack() as after_pass:
+            if n_finished - self.n_cached >= TREES_PER_REFRESH:
+                after_pass.callback(self.states.close)
+                news = [ensemble.finished[self.n_cached :] for ensemble in ensembles]
+                update = partial(_State.after, grid=self.grid, trees=news)
+                self.states = self.states.derive(update, checkpoint=n_finished % TREES_PER_CHECKPOINT == 0)
+                self.n_cached = n_finished
+            tasks = [ensemble.next_task(self.n_cached) for ensemble in ensembles]
+            return self.states.total(partial(_measure, booster, self.grid, tasks))
+
+    def close(self) -> None:
+        self.states.close()
+
+
 @dataclass(frozen=True)
 class _State:
     """A block with each fit's cached margins and the records of each cell held back for validation."""
