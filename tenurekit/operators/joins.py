@@ -13,8 +13,7 @@ BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 64 << 20
 
 ROWS_PER_SALT = 200_000
-MAX_HOT_KEYS = 1_000
-MAX_SALTS = 4_096
+SALT_SLOTS = 500_000
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -30,7 +29,7 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Attach to each fact the one lookup row with its key; `how` is "left" or "inner".
+    """Attach to each fact the lookup row, or the few rows, with its key; `how` is "left" or "inner".
 
     A lookup within the broadcast bounds is broadcast, so the facts stay in place. A larger one is joined by
     a shuffle in which each hot key is spread over as many tasks as its rows need.
@@ -52,10 +51,13 @@ def lookup_joins(
 
 
 def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The hashes of the hottest keys with the number of salts that each needs. All others need none."""
-    salts = F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts")
-    hot = facts.groupBy(F.xxhash64(*on).alias("_hot_key")).agg(salts).where(F.col("_salts") > 1)
-    return stage(hot.orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS), "hot-keys")
+    """How many salts the hot keys need, by the slot that they hash to. All other keys need none.
+
+    A slot gets as many as its hottest key needs, so every hot key is covered by at most `SALT_SLOTS` rows.
+    """
+    hot = facts.groupBy(F.xxhash64(*on).alias("hash")).count().where(F.col("count") > ROWS_PER_SALT)
+    slots = hot.groupBy(F.pmod("hash", F.lit(SALT_SLOTS)).alias("_slot"))
+    return stage(slots.agg(F.ceil(F.max("count") / ROWS_PER_SALT).alias("_salts")), "hot-keys")
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, hot: DataFrame) -> DataFrame:
@@ -63,7 +65,7 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: st
 
     A fact's salt comes from its partition. That spreads even identical rows, and a retried task repeats it.
     """
-    is_hot, salts = F.xxhash64(*on) == F.col("_hot_key"), F.coalesce("_salts", F.lit(1))
+    is_hot, salts = F.pmod(F.xxhash64(*on), F.lit(SALT_SLOTS)) == F.col("_slot"), F.coalesce("_salts", F.lit(1))
     spread = facts.join(F.broadcast(hot), is_hot, "left").select(
         *facts.columns, F.pmod(F.spark_partition_id(), salts).alias("_salt")
     )
