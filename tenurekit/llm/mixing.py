@@ -62,13 +62,13 @@ def plan_mix(docs: DataFrame, curriculum: Curriculum) -> DataFrame:
     return _plan(docs.select("doc_id", "source", _size()), curriculum)
 
 
-def training_order(docs: DataFrame, curriculum: Curriculum) -> DataFrame:
-    """The rows that `plan_mix` takes, once per take, range-sorted by a new or replaced column `position`."""
+def training_order(docs: DataFrame, curriculum: Curriculum, position_column: str | None = None) -> DataFrame:
+    """The rows that `plan_mix` takes, once per take, range-sorted by position, which `position_column` can show."""
     plan = _plan(docs.select("doc_id", "source", _size(), row_digest().alias("row_key")), curriculum)
     takes = plan.select("row_key", F.explode("positions").alias("position"))
     rows = docs.select(row_digest().alias("row_key"), F.struct("*").alias("row")).dropDuplicates(["row_key"])
-    ordered = takes.join(rows, "row_key").orderBy("position", "row_key")
-    return ordered.select(F.col("row").withField("position", F.col("position")).alias("row")).select("row.*")
+    row = F.col("row").withField(position_column, F.col("position")) if position_column else F.col("row")
+    return takes.join(rows, "row_key").orderBy("position", "row_key").select(row.alias("row")).select("row.*")
 
 
 def _weights(schedule: Schedule) -> Column:

@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
+import os
 from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenurekit.llm import mixing, quality, secret_scan, url_filter
+from tenurekit.llm import (
+    collision_search,
+    html_extraction,
+    jaccard_join,
+    mixing,
+    packing,
+    ppm,
+    quality,
+    secret_scan,
+    url_filter,
+)
+from tenurekit.llm.columns import in_fold
+from tenurekit.llm.shingle_sets import Similarity
 from tenurekit.llm.tables import read_corpus_table
 from tenurekit.llm.url_filter import ALLOW, BLOCK, UrlRule
 
@@ -31,11 +44,50 @@ def sql_definition(name: str) -> str:
     return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
 
 
+def word_packing(tokenizer_dir: str | None = None) -> packing.Packing:
+    """Sequences of 4,096 ids of the word-level BPE vocabulary in `tokenizer_dir`, by default $TOKENIZER_DIR."""
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.Packing(file, end_id=1, capacity=4096, wordwise=True)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word, symbol and repetition counts, and whether the adaptive rules keep it."""
     return quality.judge_quality(read_corpus_table(spark, data_dir, "documents"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, linking texts whose four-word shingles are at least 85% alike."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return jaccard_join.near_duplicate_groups(docs, Similarity(shingle_words=4, min_percent=85))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article, without its site's template."""
+    return html_extraction.extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings to each one whose id is divisible by 100."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return collision_search.nearest_vectors(vectors.where(F.col("vec_id") % 100 == 0), vectors)
+
+
+def ppm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under PPM and under word unigrams, both trained on six sevenths of them."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = in_fold(F.col("doc_id"), fold=2, folds=7)
+    model = ppm.train_ppm(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by a rule or else by its host's standing in the link graph."""
     return url_filter.judge_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES, BLOCKED_HOST_WORDS)
@@ -70,3 +122,10 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("size") * F.size("positions")).alias("taken"),
         F.get("positions", 0).alias("first_position"),
     ).orderBy(F.asc_nulls_last("first_position"), "doc_id")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
+    settings = word_packing()
+    pieces = packing.cut_pieces(read_corpus_table(spark, data_dir, "documents"), settings)
+    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), settings)
