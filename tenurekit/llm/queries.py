@@ -17,6 +17,7 @@ from tenurekit.llm import (
     ppm,
     quality,
     secret_scan,
+    toxicity,
     url_filter,
 )
 from tenurekit.llm.columns import in_fold
@@ -35,6 +36,8 @@ URL_RULES = (
 # Words that make a host a blocked seed when its name holds one.
 BLOCKED_HOST_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "xxx")
 
+TOXIC_FROM = 0.7
+
 # Training starts on an even mix and leans ever more on the favoured sources. The mean weights are 5, 2 and 1.
 CURRICULUM = mixing.Curriculum(mixing.in_rotation([(1, 9), (1, 3), (1, 1)]), budget=1.0, max_epochs=3)
 
@@ -111,6 +114,15 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, from a model that never saw the labels of a third of them."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = in_fold(F.col("doc_id"), fold=1, folds=3)
+    scored = toxicity.train_toxicity(docs, labels.where(~held_out)).score(docs)
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the curriculum takes of each document, in the order in which training first meets them."""
     plan = mixing.plan_mix(read_corpus_table(spark, data_dir, "documents"), CURRICULUM)
