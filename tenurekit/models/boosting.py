@@ -1,16 +1,13 @@
 """Log-loss gradient boosting on histograms that Spark adds up across the blocks.
 
-Growing one tree after another takes a Spark job per tree *level*, and on any cluster the wait between jobs
-then outweighs the work. So the trees are *staggered*: every pass starts a new tree and deepens all unfinished
-ones by a level, each on the residuals left by its elders as far as they have grown. A tree's last splits and
-its leaf values always come from the finished earlier trees. That makes one job per tree, whatever the depth.
-`staggered=False` gives the strictly sequential schedule.
+Trees are grown strictly in turn, each on the residuals of the finished trees before it. One Spark pass deepens the
+current tree by a level, for the main fit and all cross-validation fits together.
 """
 
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack, closing
 from dataclasses import dataclass, field, replace
 from functools import cache, partial
@@ -20,14 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenurekit.models.base import Classifier, Model
+from tenurekit.models.features import FeatureSpace
 from tenurekit.models.histograms import Bundles, Cuts, Grid, first_best
 from tenurekit.models.shallow_trees import ShallowTree, additive_fit, summed, tree_sum
 from tenurekit.models.training_set import Block, Blocks, Summary, TrainingSet
 from tenurekit.spec import SEED
 
 # Tasks replay the trees finished since the margins were last cached; the cache's lineage is cut less often.
-TREES_PER_REFRESH = 12
-TREES_PER_CHECKPOINT = 60
+TREES_PER_REFRESH = 4
+TREES_PER_CHECKPOINT = 40
 
 # The three sums in a histogram.
 _ROWS, _RESIDUAL, _CURVATURE = range(3)
@@ -44,7 +42,6 @@ class _Booster(Classifier):
     max_depth: int
     learning_rate: float
     seed: int
-    staggered: bool
     subsample: float = 1.0
     max_leaves: float = np.inf
     validation_share: float = 0.0
@@ -61,19 +58,24 @@ class _Booster(Classifier):
     def merit(self, sums: np.ndarray) -> np.ndarray:
         """How much a leaf with these sums lowers the splitting criterion."""
 
+    def visible(self, features: FeatureSpace) -> FeatureSpace:
+        """The features with the levels that the trees tell apart."""
+        return features
+
     def has_stalled(self, losses: list[float]) -> bool:
         """Whether to stop early, given the validation loss after each tree."""
         return False
 
     def train(self, training: TrainingSet) -> Model:
-        grid = training.grid
+        features = self.visible(training.features)
+        grid = Grid(features)
         ensembles = [_Ensemble.of(self.begin(training, fold), training) for fold in training.held_out]
         first = training.blocks.derive(partial(_State.of, self, grid, [ensemble.start for ensemble in ensembles]))
         with closing(_MarginCache(grid, first)) as margins:
             while True:
                 for ensemble in ensembles:
                     ensemble.plant(self)
-                growing = [tree for ensemble in ensembles for tree in ensemble.growing]
+                growing = [ensemble.growing for ensemble in ensembles if ensemble.growing]
                 if not growing:
                     break
                 losses, histogram = margins.measure(self, ensembles)
@@ -81,7 +83,7 @@ class _Booster(Classifier):
                 for ensemble, loss in zip(ensembles, losses):
                     ensemble.harvest(self, grid, loss)
         fits = [additive_fit(each.start, each.finished, each.gains) for each in ensembles]
-        return Model(self, training.features, fits)
+        return Model(self, features, fits)
 
     def _deepen(self, grid: Grid, trees: list[_Sapling], histogram: np.ndarray) -> None:
         """Give the leaves of all growing trees fresh values and split those that gain by it."""
@@ -98,14 +100,14 @@ class _Booster(Classifier):
         leaves = [(tree, leaf) for tree in trees for leaf in range(len(tree.values))]
         for (tree, leaf), value in zip(leaves, self._steps(grid.totals(histogram))):
             tree.values[leaf] = value
+        for tree in trees:
+            tree.depth, tree.has_grown = tree.depth + 1, False
         tests = grid.between(cuts.slot, cuts.next_slot, 0.5).tolist()
         sides = zip(self._steps(cuts.passed), self._steps(cuts.failed))
         for node, test, (passed, failed), worth in zip(cuts.node, tests, sides, gain.tolist()):
             tree, leaf = leaves[node]
             if len(tree.values) < self.max_leaves:
                 tree.split(leaf, test, passed, failed, worth)
-        for tree in trees:
-            tree.depth += 1
 
     def _steps(self, sums: np.ndarray) -> list[float]:
         """Leaf values: a Newton step on the log loss, shrunk by the learning rate."""
@@ -131,7 +133,6 @@ class GradientBoosting(_Booster):
     subsample: float = 1.0
     min_split: int = 2
     seed: int = SEED
-    staggered: bool = True
 
     def begin(self, training: TrainingSet, held_out: int) -> _Task:
         return _Task(held_out, np.ones(2), validates=False)
@@ -145,7 +146,7 @@ class GradientBoosting(_Booster):
 
 @dataclass(frozen=True)
 class HistBoosting(_Booster):
-    """Class-balanced boosting with second-order gains and a cap on leaves.
+    """Class-balanced boosting on at most `max_bins` bins per number, with second-order gains and a cap on leaves.
 
     Above `validate_above` records it holds back a share of them, and stops once their loss has not fallen by
     `tolerance` within `patience` trees.
@@ -157,6 +158,7 @@ class HistBoosting(_Booster):
     n_trees: int = 100
     max_depth: int = 5
     learning_rate: float = 0.1
+    max_bins: int = 255
     max_leaves: int = 31
     min_leaf: int = 20
     min_curvature: float = 1e-3
@@ -165,7 +167,6 @@ class HistBoosting(_Booster):
     patience: int = 10
     tolerance: float = 1e-7
     seed: int = SEED
-    staggered: bool = True
 
     def begin(self, training: TrainingSet, held_out: int) -> _Task:
         validates = training.class_counts(held_out).sum() > self.validate_above
@@ -178,6 +179,9 @@ class HistBoosting(_Booster):
     def merit(self, sums: np.ndarray) -> np.ndarray:
         return sums[_RESIDUAL] ** 2 / sums[_CURVATURE]
 
+    def visible(self, features: FeatureSpace) -> FeatureSpace:
+        return features.binned(self.max_bins)
+
     def has_stalled(self, losses: list[float]) -> bool:
         recent = losses[-self.patience - 1 :]
         return len(recent) > self.patience and min(recent[1:]) >= recent[0] - self.tolerance
@@ -189,6 +193,7 @@ class _Sapling(ShallowTree):
 
     number: int = 0
     depth: int = 0
+    has_grown: bool = False
     gains: list[float] = field(default_factory=list)
 
     def split(self, leaf: int, test: int, passed_value: float, failed_value: float, gain: float) -> None:
@@ -196,6 +201,7 @@ class _Sapling(ShallowTree):
         self.values[leaf] = passed_value
         self.values.append(failed_value)
         self.gains.append(gain)
+        self.has_grown = True
 
 
 @dataclass(frozen=True)
@@ -206,18 +212,18 @@ class _Task:
     class_weights: np.ndarray
     validates: bool
     uncached: tuple[ShallowTree, ...] = ()
-    growing: tuple[_Sapling, ...] = ()
+    growing: _Sapling | None = None
 
 
 @dataclass
 class _Ensemble:
-    """One fit's trees; the growing ones are listed oldest first."""
+    """One fit's finished trees and the one that is growing."""
 
     task: _Task
     start: float
     gains: np.ndarray
     finished: list[ShallowTree] = field(default_factory=list)
-    growing: list[_Sapling] = field(default_factory=list)
+    growing: _Sapling | None = None
     losses: list[float] = field(default_factory=list)
     stalled: bool = False
 
@@ -228,25 +234,25 @@ class _Ensemble:
 
     def plant(self, booster: _Booster) -> None:
         """Start the next tree if it is due."""
-        number = len(self.finished) + len(self.growing)
-        if not self.stalled and number < booster.n_trees and (booster.staggered or not self.growing):
-            self.growing.append(_Sapling(number=number))
+        if not (self.growing or self.stalled) and len(self.finished) < booster.n_trees:
+            self.growing = _Sapling(number=len(self.finished))
 
     def next_task(self, n_cached: int) -> _Task:
-        return replace(self.task, uncached=tuple(self.finished[n_cached:]), growing=tuple(self.growing))
+        return replace(self.task, uncached=tuple(self.finished[n_cached:]), growing=self.growing)
 
     def harvest(self, booster: _Booster, grid: Grid, loss: np.ndarray) -> None:
-        """Note the validation loss of the finished trees; then stop, or finish the oldest tree if it is due."""
+        """Note the validation loss of the finished trees; then stop, or finish the tree if it can grow no more."""
         total, weight = loss
         if weight and len(self.losses) == len(self.finished):
             self.losses.append(total / weight)
             self.stalled = booster.has_stalled(self.losses)
+        tree = self.growing
         if self.stalled:
-            self.growing.clear()
-        elif self.growing and self.growing[0].depth >= booster.max_depth:
-            tree = self.growing.pop(0)
+            self.growing = None
+        elif tree and not (tree.has_grown and tree.depth < booster.max_depth and len(tree.values) < booster.max_leaves):
             np.add.at(self.gains, grid.feature[[test for _, test in tree.splits]], tree.gains)
             self.finished.append(ShallowTree(tree.splits, tree.values))
+            self.growing = None
 
 
 class _MarginCache:
@@ -285,13 +291,15 @@ class _State:
     def of(cls, booster: _Booster, grid: Grid, starts: list[float], block: Block) -> _State:
         held_back = np.random.default_rng([booster.seed, block.number]).binomial(block.copies, booster.validation_share)
         margins = [np.full(len(block.target), start) for start in starts]
+        block = replace(block, codes=grid.recoded(block.numbers, block.codes))
         return cls(block, Bundles(grid, block.codes), margins, held_back)
 
-    def margin(self, grid: Grid, fit: int, trees: Sequence[ShallowTree]) -> np.ndarray:
-        return self.margins[fit] + summed(trees, grid.failures(self.block.codes), len(self.block.target))
+    def margin(self, fails: Callable[[int], np.ndarray], fit: int, trees: Sequence[ShallowTree]) -> np.ndarray:
+        return self.margins[fit] + summed(trees, fails, len(self.block.target))
 
     def after(self, grid: Grid, trees: list[list[ShallowTree]]) -> _State:
-        return replace(self, margins=[self.margin(grid, fit, news) for fit, news in enumerate(trees)])
+        fails = grid.failures(self.block.codes)
+        return replace(self, margins=[self.margin(fails, fit, news) for fit, news in enumerate(trees)])
 
 
 def _measure(booster: _Booster, grid: Grid, tasks: list[_Task], state: _State) -> Summary:
@@ -310,17 +318,16 @@ def _measure(booster: _Booster, grid: Grid, tasks: list[_Task], state: _State) -
     for fit, task in enumerate(tasks):
         if not task.growing:
             continue
-        margin = state.margin(grid, fit, task.uncached)
+        margin = state.margin(fails, fit, task.uncached)
         in_training = (block.fold != task.held_out).astype(float)
         weight = task.class_weights.take(block.target)
         if task.validates:
             checked = weight * in_training * state.held_back
             losses[fit] = checked @ np.logaddexp(0.0, (1 - 2 * target) * margin), checked.sum()
-        for tree in task.growing:
-            leaf, rows = tree.leaves(fails, len(target)), in_training * sample(tree.number, task.validates)
-            chance = 1 / (1 + np.exp(-np.maximum(margin, _LOWEST_MARGIN)))
-            mass = weight * rows
-            weights = [rows, mass * (target - chance), mass * chance * (1 - chance)]
-            histograms.append(state.bundles.histogram(leaf, len(tree.values), weights))
-            margin += np.array(tree.values).take(leaf)
+        tree = task.growing
+        leaf, rows = tree.leaves(fails, len(target)), in_training * sample(tree.number, task.validates)
+        chance = 1 / (1 + np.exp(-np.maximum(margin, _LOWEST_MARGIN)))
+        mass = weight * rows
+        weights = [rows, mass * (target - chance), mass * chance * (1 - chance)]
+        histograms.append(state.bundles.histogram(leaf, len(tree.values), weights))
     return losses, np.concatenate(histograms, axis=1)

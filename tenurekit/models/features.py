@@ -3,26 +3,18 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
-from itertools import accumulate
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tenurekit.functions.common import all_present, constant_array, place_in, row_count, stacked
+from tenurekit.functions.common import place_in, row_count, stacked
 from tenurekit.operators.prepare import require_columns, with_flags
 from tenurekit.runtime import concurrently
 from tenurekit.spec import PANEL, PanelSpec
 
-# Every model holds parameters per category, so a column of identifiers is refused rather than gathered.
-MAX_CATEGORIES = 65_000
-
-# Trees tell this many values of a number apart; beyond that they work on quantiles.
-MAX_LEVELS = 255
-
 
 @dataclass(frozen=True)
 class NumericFeature:
@@ -37,6 +29,11 @@ class NumericFeature:
         """The column's value in deviations from the training mean."""
         return (F.col(self.name) - self.center) / self.spread
 
+    def binned(self, bins: int) -> NumericFeature:
+        """The feature with at most this many levels, evenly spaced among its own."""
+        places = sorted({(2 * step + 1) * len(self.levels) // (2 * bins) for step in range(bins)})
+        return replace(self, levels=[self.levels[place] for place in places])
+
 
 @dataclass(frozen=True)
 class CategoricalFeature:
@@ -61,13 +58,9 @@ class FeatureSpace:
     @classmethod
     def fit(cls, records: DataFrame, spec: PanelSpec = PANEL) -> FeatureSpace:
         """Learn the scaling values and category lists; the records may be pre-aggregated with `copies`."""
-        flagged = with_flags(records, spec.flags)
         numeric, categorical = concurrently(
             records.sparkSession,
-            [
-                lambda: _fit_numeric(flagged, [*spec.numeric, *spec.flags]),
-                lambda: _fit_categorical(records, list(spec.categorical)),
-            ],
+            [lambda: fit_numeric(records, spec, with_levels=True), lambda: _fit_categorical(records, spec)],
         )
         return cls(numeric, categorical, dict(spec.flags))
 
@@ -99,18 +92,9 @@ class FeatureSpace:
         """All columns that `encode` adds."""
         return self.number_columns + self.code_columns
 
-    def dictionary(self, spark: SparkSession) -> DataFrame:
-        """One row per feature with its index, name, source column and scaling values."""
-        sources = [column.name for column in self.categorical for _ in column.values]
-        unscaled = [None] * len(sources)
-        columns = {
-            "feature_index": pa.array(range(len(self.names)), pa.int32()),
-            "feature_name": self.names,
-            "source_column": [column.name for column in self.numeric] + sources,
-            "center": [column.center for column in self.numeric] + unscaled,
-            "spread": [column.spread for column in self.numeric] + unscaled,
-        }
-        return spark.createDataFrame(pa.table(columns))
+    def binned(self, bins: int) -> FeatureSpace:
+        """The same features with at most this many levels per number."""
+        return replace(self, numeric=[column.binned(bins) for column in self.numeric])
 
     def encode(self, df: DataFrame) -> DataFrame:
         """Add the compact form that the models read: each number as a double and each category as a code."""
@@ -121,57 +105,48 @@ class FeatureSpace:
         encoded = [value.alias(name) for name, value in zip(self.encoded_columns, values)]
         return with_flags(df, self.flags).select(*df.columns, *encoded)
 
-    def entries(self, df: DataFrame, key: str) -> DataFrame:
-        """The features of each complete profile in long form, leaving out the indicators that are not set."""
-        sizes = [len(column.values) for column in self.categorical]
-        entries = [(F.lit(index), column.standardised()) for index, column in enumerate(self.numeric)]
-        for column, first in zip(self.categorical, accumulate(sizes, initial=len(self.numeric))):
-            entries.append((F.nullifzero(column.code()) + (first - 1), F.lit(1.0)))
-        pairs = [F.struct(i.alias("feature_index"), value.alias("feature_value")) for i, value in entries]
-        complete = with_flags(df, self.flags).where(all_present([column.name for column in self.numeric]))
-        name = F.get(constant_array(self.names, "string"), F.col("feature_index")).alias("feature_name")
-        return (
-            complete.select(key, F.inline(F.array(*pairs)))
-            .where(F.col("feature_index").isNotNull())
-            .select(key, "feature_index", name, "feature_value")
-        )
-
 
-def _fit_numeric(records: DataFrame, columns: list[str]) -> list[NumericFeature]:
-    value, n = F.col("value"), F.col("n")
-    shares = ", ".join(f"{(level + 0.5) / MAX_LEVELS}D" for level in range(MAX_LEVELS))
+def fit_numeric(records: DataFrame, spec: PanelSpec = PANEL, with_levels: bool = False) -> list[NumericFeature]:
+    """The scaling of the numbers and rule flags. Only trees need their `levels`, which are all different values."""
+    columns, value, n = [*spec.numeric, *spec.flags], F.col("value"), F.col("n")
+    all_levels = F.sort_array(F.collect_list(value)) if with_levels else F.array()
     moments = (
-        records.select(stacked(columns, "name", "value", "double"), row_count(records).alias("n"))
+        with_flags(records, spec.flags)
+        .select(stacked(columns, "name", "value", "double"), row_count(records).alias("n"))
         .dropna()
         .groupBy("name", "value")
         .agg(F.sum(n).alias("n"))
         .groupBy("name")
-        .agg(
-            F.sum(n),
-            F.sum(n * value),
-            F.sum(n * value * value),
-            F.array_distinct(F.percentile_approx(value, F.expr(f"array({shares})"))),
-        )
+        .agg(F.sum(n), F.sum(n * value), F.sum(n * value * value), F.count("*") > 1, all_levels)
     )
     fitted = {name: NumericFeature(name, 0.0, 1.0, [0.0]) for name in columns}
-    for name, count, total, squares, levels in moments.collect():
+    for name, count, total, squares, varies, levels in moments.collect():
         # Sums of whole numbers are exact, so in fractions the fit does not depend on the partitioning.
         mean = Fraction(total) / count
         variance = Fraction(squares) / count - mean**2
-        spread = math.sqrt(variance) if len(levels) > 1 and variance > 0 else 1.0
+        spread = math.sqrt(variance) if varies and variance > 0 else 1.0
         fitted[name] = NumericFeature(name, float(mean), spread, levels)
     return list(fitted.values())
 
 
-def _fit_categorical(records: DataFrame, columns: list[str]) -> list[CategoricalFeature]:
-    if not columns:
-        return []
-    distinct = records.select(stacked(columns, "name", "value", "string")).dropna().distinct()
-    found = distinct.take(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"{', '.join(columns)} hold over {MAX_CATEGORIES} values: too many for indicators.")
-    fitted = []
-    for column in columns:
-        order = int if isinstance(records.schema[column].dataType, IntegralType) else str
-        fitted.append(CategoricalFeature(column, sorted((v for name, v in found if name == column), key=order)))
-    return fitted
+def category_values(records: DataFrame, spec: PanelSpec = PANEL) -> DataFrame:
+    """The different (source_column, value), with a `sort_key` that puts their indicators in order.
+
+    Whole numbers go by number and text by code point.
+    """
+    numbered = [name for name in spec.categorical if isinstance(records.schema[name].dataType, IntegralType)]
+    source, value = F.col("source_column"), F.col("value")
+    sort_key = F.struct(
+        F.array_position(F.lit(list(spec.categorical)), source).alias("column_no"),
+        F.when(source.isin(numbered), value.cast("bigint")).otherwise(0).alias("number"),
+        value,
+    )
+    values = records.select(stacked(spec.categorical, "source_column", "value", "string")).dropna().distinct()
+    return values.withColumn("sort_key", sort_key)
+
+
+def _fit_categorical(records: DataFrame, spec: PanelSpec) -> list[CategoricalFeature]:
+    found = sorted(category_values(records, spec).collect(), key=lambda row: row.sort_key) if spec.categorical else []
+    return [
+        CategoricalFeature(name, [row.value for row in found if row.source_column == name]) for name in spec.categorical
+    ]

@@ -42,12 +42,16 @@ class Grid:
 
     def codes(self, encoded: pa.Table | pa.RecordBatch) -> np.ndarray:
         """Rows of `FeatureSpace.encode` as small integers, a number becoming its nearest level's place."""
-        places = [
-            np.searchsorted((levels[:-1] + levels[1:]) / 2, batches.column(encoded, name))
-            for levels, name in zip(self._levels, self._number_columns)
-        ]
-        places += [batches.column(encoded, name) for name in self._code_columns]
-        return np.array(places).astype(self.code_type)
+        numbers = [batches.column(encoded, name) for name in self._number_columns]
+        return self._coded(numbers, [batches.column(encoded, name) for name in self._code_columns])
+
+    def recoded(self, numbers: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """The codes of rows that were coded on a grid with other levels."""
+        return self._coded(numbers, codes[self.n_numeric :])
+
+    def _coded(self, numbers: Sequence[np.ndarray], categories: Sequence[np.ndarray]) -> np.ndarray:
+        places = [np.searchsorted((levels[:-1] + levels[1:]) / 2, own) for levels, own in zip(self._levels, numbers)]
+        return np.array([*places, *categories]).astype(self.code_type)
 
     def failures(self, codes: np.ndarray) -> Callable[[int], np.ndarray]:
         """A function that tells which of these rows fail a test, working each test out only once."""
@@ -121,7 +125,7 @@ class Bundles:
             else:
                 bundles.append(([column], _renumbered(codes[column])))
 
-        self._codes = np.array([values for _, values in bundles], np.uint16)
+        self._codes = batches.narrow(np.array([values for _, values in bundles]))
         self._starts = np.cumsum([0, *(values.max() + 1 for _, values in bundles)])
         links = []
         for (columns, values), start in zip(bundles, self._starts):

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenurekit.models.features import FeatureSpace
+from tenurekit.models import feature_tables
+from tenurekit.models.features import fit_numeric
 from tenurekit.models.training_set import training_records
 from tenurekit.operators import prepare, splits, validation
 from tenurekit.sources.tables import read_requests, read_table
-from tenurekit.spec import FLAGGED_PANEL, PANEL, PanelSpec
+from tenurekit.spec import FLAGGED_PANEL, PANEL
 
 
-def _features(spark: SparkSession, data_dir: str, spec: PanelSpec = PANEL) -> FeatureSpace:
-    return FeatureSpace.fit(training_records(read_table(spark, data_dir, "employee_years")), spec)
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training_records(read_table(spark, data_dir, "employee_years"))
 
 
 def employee_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,17 +49,17 @@ def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's features in order, with their scaling values."""
-    return _features(spark, data_dir).dictionary(spark)
+    return feature_tables.feature_dictionary(_records(spark, data_dir))
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests encoded with the panel's preprocessing, one row per feature that is set."""
-    return _features(spark, data_dir).entries(read_requests(spark, data_dir), "request_id")
+    return feature_tables.feature_entries(_records(spark, data_dir), read_requests(spark, data_dir), "request_id")
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests' numbers and rule flags, standardised by the panel's means and deviations."""
-    scaled = [column.standardised() for column in _features(spark, data_dir, FLAGGED_PANEL).numeric]
+    scaled = [column.standardised() for column in fit_numeric(_records(spark, data_dir), FLAGGED_PANEL)]
     requests = prepare.with_flags(read_requests(spark, data_dir)).select("request_id", *scaled)
     return requests.toDF("request_id", "z_age", "z_service", "z_year", "z_retirement", "z_critical_year")
 

@@ -43,23 +43,30 @@ def auc(y: np.ndarray, score: np.ndarray) -> float:
     return float(((leavers > stayers) + (leavers == stayers) / 2).mean())
 
 
-def partings(x: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def partings(x: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Every way to part some rows by one feature."""
-    for feature in x[rows].T:
+    for index, feature in enumerate(x[rows].T):
         for value in np.unique(feature)[:-1]:
-            yield rows[feature <= value], rows[feature > value]
+            yield index, rows[feature <= value], rows[feature > value]
 
 
 def leaves(
-    x: np.ndarray, rows: np.ndarray, merit: Callable[[np.ndarray], float], depth: int, min_leaf: int = 1
+    x: np.ndarray,
+    rows: np.ndarray,
+    merit: Callable[[np.ndarray], float],
+    depth: int,
+    min_leaf: int = 1,
+    credit: np.ndarray | None = None,
 ) -> list[np.ndarray]:
-    """The row sets of a greedy tree that maximises the summed merit of its leaves."""
-    options = [pair for pair in partings(x, rows) if min(map(len, pair)) >= min_leaf] if depth else []
-    gains = [merit(left) + merit(right) - merit(rows) for left, right in options]
+    """The row sets of a greedy tree that maximises its leaves' summed merit. Gains are added to `credit`."""
+    options = [way for way in partings(x, rows) if min(map(len, way[1:])) >= min_leaf] if depth else []
+    gains = [merit(left) + merit(right) - merit(rows) for _, left, right in options]
     if not gains or max(gains) < 1e-12:
         return [rows]
-    best = options[int(np.argmax(np.float32(gains)))]
-    return [leaf for part in best for leaf in leaves(x, part, merit, depth - 1, min_leaf)]
+    feature, *best = options[int(np.argmax(np.float32(gains)))]
+    if credit is not None:
+        credit[feature] += max(gains)
+    return [leaf for part in best for leaf in leaves(x, part, merit, depth - 1, min_leaf, credit)]
 
 
 def gini_merit(y: np.ndarray, weight: np.ndarray) -> Callable[[np.ndarray], float]:
@@ -67,7 +74,13 @@ def gini_merit(y: np.ndarray, weight: np.ndarray) -> Callable[[np.ndarray], floa
 
 
 def boost(
-    x: np.ndarray, y: np.ndarray, n_trees: int, depth: int, second_order: bool = False, min_leaf: int = 1
+    x: np.ndarray,
+    y: np.ndarray,
+    n_trees: int,
+    depth: int,
+    second_order: bool = False,
+    min_leaf: int = 1,
+    credit: np.ndarray | None = None,
 ) -> np.ndarray:
     """Training probabilities of sequential log-loss boosting at rate 0.1; second order is class-balanced."""
     weight = balanced(y) if second_order else np.ones(len(y))
@@ -79,7 +92,7 @@ def boost(
         def merit(rows, residual=residual, scale=curvature if second_order else weight):
             return residual[rows].sum() ** 2 / scale[rows].sum()
 
-        for leaf in leaves(x, np.arange(len(y)), merit, depth, min_leaf):
+        for leaf in leaves(x, np.arange(len(y)), merit, depth, min_leaf, credit):
             margin[leaf] += 0.1 * residual[leaf].sum() / curvature[leaf].sum()
     return sigmoid(margin)
 
