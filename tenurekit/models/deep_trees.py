@@ -13,9 +13,6 @@ from tenurekit.models.histograms import Grid, first_best, gini_gain, runs
 NODE = np.dtype([("test", "<i4"), ("child", "<i4"), ("value", "<f8")])
 NONE = -1
 
-# Each node picks one of this many random feature orders, which is far cheaper than shuffling per node.
-_FEATURE_ORDERS = 2_048
-
 _STEPS_PER_SWEEP = 4
 
 
@@ -28,6 +25,11 @@ class Cells:
     copies: np.ndarray
     node: np.ndarray | int
 
+    @classmethod
+    def none(cls, grid: Grid) -> Cells:
+        """No cells at all."""
+        return cls(np.empty((len(grid.starts) - 1, 0), grid.code_type), *np.empty((3, 0), np.uint8))
+
     @classmethod
     def concatenate(cls, parts: list[Cells]) -> Cells:
         """All parts as one."""
@@ -146,22 +148,19 @@ class Grower:
         children = np.stack([passed[:, cuts], failed[:, cuts]], axis=2).reshape(2, 2 * len(cuts))
         return Splits(node[cuts], tests, gain[best], children, sizes.shape[1])
 
-    @cached_property
-    def _feature_orders(self) -> np.ndarray:
-        turns = np.tile(np.arange(self.grid.n_features, dtype=np.uint16), (_FEATURE_ORDERS, 1))
-        return np.random.default_rng(self.seed).permuted(turns, axis=1).ravel()
-
     def _tried(self, tallies: Tallies, rows: np.ndarray, draws: np.random.Generator) -> Tallies:
-        """Draw `n_tried` of all features per node, and further ones only until one is not constant there."""
+        """Draw `n_tried` of all features afresh per node, and further ones only until one is not constant there.
+
+        Constant features need not be named: it is enough to draw how many of the others come up, and then which.
+        """
         feature, n_features = self.grid.feature.take(tallies.slot), self.grid.n_features
-        usable = (feature != NONE) & (tallies.counts.sum(axis=0) < rows.take(tallies.node))
-        if self.n_tried < n_features:
-            order = draws.integers(_FEATURE_ORDERS, size=len(rows)) * n_features
-            turn = self._feature_orders.take(order.take(tallies.node) + feature)
-            firsts, lengths = runs(tallies.node)
-            first_usable = np.minimum.reduceat(np.where(usable, turn, n_features), firsts)
-            usable &= turn <= np.repeat(np.maximum(first_usable, self.n_tried - 1), lengths)
-        return tallies.where(usable)
+        usable = tallies.where((feature != NONE) & (tallies.counts.sum(axis=0) < rows.take(tallies.node)))
+        if self.n_tried >= n_features:
+            return usable
+        firsts, lengths = runs(usable.node * n_features + self.grid.feature.take(usable.slot))
+        starts, offered = runs(usable.node.take(firsts))
+        wanted = np.maximum(draws.hypergeometric(offered, n_features - offered, self.n_tried), 1)
+        return usable.where(np.repeat(_random_subsets(starts, offered, wanted, draws), lengths))
 
     def grow(
         self, cells: Cells, sizes: np.ndarray, depth: np.ndarray, class_weights: np.ndarray, draws: np.random.Generator
@@ -197,6 +196,17 @@ class Grower:
             tallies = tallies.children(splits, in_smaller, self.is_open(sizes, depth))
 
 
+def _random_subsets(starts: np.ndarray, sizes: np.ndarray, wanted: np.ndarray, draws: np.random.Generator) -> np.ndarray:
+    """Mark `wanted` members of each consecutive range, by as many steps of a Fisher-Yates shuffle."""
+    members, chosen = np.arange(sizes.sum()), np.zeros(sizes.sum(), bool)
+    for step in range(wanted.max(initial=0)):
+        drawing = (wanted > step).nonzero()[0]
+        picks = starts[drawing] + draws.integers(step, sizes[drawing])
+        chosen[members[picks]] = True
+        members[picks] = members[starts[drawing] + step]
+    return chosen
+
+
 def _leaves(weighted_sizes: np.ndarray) -> np.ndarray:
     """Leaves holding their weighted share of exits, rounded so that votes add up exactly in any order."""
     stays, exits = weighted_sizes

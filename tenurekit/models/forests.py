@@ -4,11 +4,11 @@ Such trees grow with the data, so neither their training nor the finished forest
 Following PLANET (Panda et al., 2009):
 
 1. The *trunk*: nodes too large for a task are split from histograms added up over the blocks, one Spark pass
-   per level for all trees together.
+   per level for a *grove* of trees together. The more cells there are, the fewer trees a grove has.
 2. The *branches* below it are bundled into bounded *shards*. One shuffle takes each shard's cells to a task
-   that finishes its branches, and the shards are written as the model's table.
+   that finishes its branches. Trunks and shards are written as the model's table.
 
-Scoring sends profiles down the trunk, shuffles them to the shards that they reach and adds up the votes.
+Scoring sends profiles down a grove's trunks, shuffles them to the shards that they reach and adds up the votes.
 """
 
 from __future__ import annotations
@@ -17,9 +17,9 @@ import math
 import pickle
 from collections.abc import Iterable, Iterator
 from contextlib import closing
-from dataclasses import dataclass
-from functools import partial
-from itertools import islice
+from dataclasses import dataclass, replace
+from functools import partial, reduce
+from itertools import groupby
 from typing import ClassVar
 
 import numpy as np
@@ -30,9 +30,9 @@ from pyspark.sql import functions as F
 from tenurekit.models import batches
 from tenurekit.models.base import FIT, TABLE_LAYOUT, Classifier, Model, once_per_profile
 from tenurekit.models.deep_trees import NODE, NONE, Cells, Grower, leaf_values
-from tenurekit.models.histograms import Grid, runs
+from tenurekit.models.histograms import Grid
 from tenurekit.models.training_set import BLOCK_CELLS, TrainingSet
-from tenurekit.models.trunks import Sample, Trunks, grow_trunks
+from tenurekit.models.trunks import TRUNK_NODE, Routes, Sample, grow_trunks
 from tenurekit.runtime import stage, task_count
 from tenurekit.spec import SEED
 
@@ -44,9 +44,12 @@ MAX_BRANCH_SLOTS = 200_000_000
 SHARD_CELLS = 100_000
 SHARDS_PER_TASK = 8
 
+# A grove has as many trees as would fill this many branches.
+GROVE_BRANCHES = 2_048
+
 
 class _Forest(Classifier):
-    """A fit holds its trunks and, for each branch, the shard in which the tree goes on."""
+    """The table has a row for each shard of a grove, and for each fit one without a shard that holds the trunks."""
 
     bootstrap: ClassVar[bool] = False
     draws_features: ClassVar[bool] = False
@@ -58,53 +61,78 @@ class _Forest(Classifier):
     seed: int
 
     def train(self, training: TrainingSet) -> Model:
-        grid, spark = training.grid, training.spark
+        grid = training.grid
         n_tried = max(1, math.isqrt(grid.n_features)) if self.draws_features else grid.n_features
         grower = Grower(grid, n_tried, self.random_cuts, self.max_depth or math.inf, self.min_split, self.seed)
-        class_weights = np.array([training.balanced_weights(fold) for fold in training.held_out])
         bound = min(MAX_BRANCH_CELLS, MAX_BRANCH_SLOTS // grid.n_slots)
         limit = max(MIN_BRANCH_CELLS, min(training.n_cells // 2, bound))
-        draw = partial(Sample.bootstrapped, self.n_trees, self.seed) if self.bootstrap else Sample.whole
+        grove_size = max(1, GROVE_BRANCHES * limit // (training.n_cells * len(training.held_out)))
+        groves = []
+        for grove, first in enumerate(range(0, self.n_trees, grove_size)):
+            own = replace(grower, seed=self.seed * self.n_trees + first)
+            table = self._grow_grove(training, own, min(grove_size, self.n_trees - first), limit)
+            groves.append(table.withColumn("grove", F.lit(grove)))
+        fits = [{"groves": len(groves)} for _ in training.held_out]
+        return Model(self, training.features, fits, reduce(DataFrame.union, groves))
+
+    def _grow_grove(self, training: TrainingSet, grower: Grower, n_trees: int, limit: int) -> DataFrame:
+        spark, grid = training.spark, training.grid
+        class_weights = np.array([training.balanced_weights(fold) for fold in training.held_out])
+        draw = partial(Sample.bootstrapped, n_trees, grower.seed) if self.bootstrap else Sample.whole
         with closing(training.blocks.derive(draw)) as samples:
-            nodes = grow_trunks(samples, grower, class_weights, self.n_trees, limit)
+            nodes = _with_shards(grow_trunks(samples, grower, class_weights, n_trees, limit))
             branches = _branches(nodes)
-            packets = samples.rdd.flatMap(partial(_deal_cells, grid, Trunks.of(nodes), branches))
+            n_shards, routes = int(branches["shard"][-1]) + 1, Routes(nodes, branches)
+            packets = samples.rdd.flatMap(partial(_deal_cells, grid, routes, branches, _shard_places(branches)))
+            every_shard = spark.range(0, n_shards, 1, 1).select("id", F.lit(pickle.dumps(Cells.none(grid))))
             shards = (
                 spark.createDataFrame(packets, "shard bigint, packet binary")
-                .repartition(task_count(spark, branches["shard"][-1] + 1, SHARDS_PER_TASK), "shard")
+                .union(every_shard)
+                .repartition(task_count(spark, n_shards, SHARDS_PER_TASK), "shard")
                 .groupBy("shard")
                 .applyInArrow(
                     lambda own_packets: _grow_shard(grower, branches, class_weights, own_packets),
                     f"shard bigint, {FIT} bigint, nodes binary, gains array<double>",
                 )
             )
-            table = stage(shards, "forest", TABLE_LAYOUT)
-        fits = [_parameters(nodes, branches, fit) for fit in range(len(class_weights))]
-        return Model(self, training.features, fits, table)
+            fits = range(len(class_weights))
+            trunks = spark.createDataFrame(pa.table({FIT: fits, "nodes": [_own_trunks(nodes, fit) for fit in fits]}))
+            return stage(shards.unionByName(trunks, allowMissingColumns=True), "forest", TABLE_LAYOUT)
 
     def score(self, model: Model, encoded: DataFrame) -> DataFrame:
         voted = once_per_profile(encoded, model.features, partial(self._votes, model))
         return voted.withColumn("score", F.coalesce("_votes", F.lit(0.0)) / self.n_trees)
 
     def _votes(self, model: Model, profiles: DataFrame, count: int) -> DataFrame:
+        """Add up the votes one grove after another, so that no job carries the trunks of all."""
+        totals = None
+        for grove in range(model.fits[0]["groves"]):
+            votes = self._grove_votes(model, model.table.where(F.col("grove") == grove), profiles, count)
+            votes = votes if totals is None else votes.union(stage(totals, "votes"))
+            totals = votes.groupBy("profile_id").agg(F.sum("vote").alias("_votes"))
+        return totals
+
+    def _grove_votes(self, model: Model, grove: DataFrame, profiles: DataFrame, count: int) -> DataFrame:
         """Sort each shard in front of the packets that reach it, so that it crosses into Python only once.
 
         When there is more to score than the shards were grown on, each is repeated in several lanes.
         """
         grid, spark = Grid(model.features), profiles.sparkSession
-        n_shards = int(model.fits[-1]["shards"][-1]) + 1
-        n_lanes = max(1, math.ceil(count * self.n_trees / (n_shards * MAX_BRANCH_CELLS)))
+        stored = grove.where(F.col("shard").isNull()).select(FIT, "nodes").collect()
+        trunks = {fit: np.frombuffer(nodes, TRUNK_NODE) for fit, nodes in stored}
+        n_shards = max(int(nodes["shard"].max()) for nodes in trunks.values()) + 1
+        n_trees = int(trunks[0]["tree"].max()) + 1
+        n_lanes = max(1, math.ceil(count * n_trees / (n_shards * MAX_BRANCH_CELLS)))
         lanes = F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))).alias("lane")
-        shards = model.table.select("shard", lanes, F.lit(False).alias("is_packet"), F.col("nodes").alias("content"))
-        packets = profiles.mapInArrow(partial(_route, grid, model.fits), "shard bigint, content binary")
+        shards = grove.where(F.col("shard").isNotNull())
+        shards = shards.select("shard", lanes, F.lit(False).alias("is_packet"), F.col("nodes").alias("content"))
+        packets = profiles.mapInArrow(partial(_route, grid, trunks), "shard bigint, content binary")
         packets = packets.select("shard", F.pmod(F.xxhash64("content"), F.lit(n_lanes)), F.lit(True), "content")
         return (
             shards.union(packets)
             .repartition(task_count(spark, n_shards * n_lanes, SHARDS_PER_TASK), "shard", "lane")
             .sortWithinPartitions("shard", "lane", "is_packet")
             .mapInArrow(partial(_vote, grid), "profile_id bigint, vote double")
-            .groupBy("profile_id")
-            .agg(F.sum("vote").alias("_votes"))
         )
 
     def feature_gains(self, model: Model) -> np.ndarray:
@@ -148,43 +176,55 @@ class ExtraTrees(RandomForest):
     random_cuts = True
 
 
-def _parameters(nodes: np.ndarray, branches: np.ndarray, fit: int) -> dict:
-    """One fit's part of the trunk, numbered on its own."""
-    nodes, branches = nodes[nodes["fit"] == fit], branches[branches["fit"] == fit]
-    renumber = partial(np.searchsorted, nodes["number"])
-    return {
-        "parents": np.where(nodes["parent"] == NONE, NONE, renumber(nodes["parent"])),
-        "steps": nodes["step"].copy(),
-        "branches": renumber(branches["number"]),
-        "shards": branches["shard"].copy(),
-    }
+def _with_shards(nodes: np.ndarray) -> np.ndarray:
+    """Cut the trunks' ends, tree by tree, into shards: runs within one fit of about SHARD_CELLS cells."""
+    ends = _tree_by_tree(nodes[~np.isin(nodes["number"], nodes["parent"])])
+    work = np.where(ends["open"], ends["cells"], np.minimum(ends["cells"], SHARD_CELLS))
+    filled = (np.cumsum(work) - work) // SHARD_CELLS
+    nodes["shard"][ends["number"]] = np.unique(filled + ends["fit"], return_inverse=True)[1]
+    return nodes
+
+
+def _tree_by_tree(nodes: np.ndarray) -> np.ndarray:
+    return nodes[np.lexsort((nodes["tree"], nodes["fit"]))]
 
 
 def _branches(nodes: np.ndarray) -> np.ndarray:
-    """The trunks' ends, tree by tree, cut into shards: runs within one fit of about SHARD_CELLS cells."""
-    branches = nodes[~np.isin(nodes["number"], nodes["parent"])]
-    branches = branches[np.lexsort((branches["tree"], branches["fit"]))]
-    work = np.where(branches["open"], branches["cells"], np.minimum(branches["cells"], SHARD_CELLS))
-    filled = (np.cumsum(work) - work) // SHARD_CELLS
-    branches["shard"] = np.unique(filled + branches["fit"], return_inverse=True)[1]
-    return branches
+    return _tree_by_tree(nodes[nodes["shard"] != NONE])
+
+
+def _shard_places(branches: np.ndarray) -> np.ndarray:
+    """Each branch's shard, and its number within that shard."""
+    shards = branches["shard"]
+    return np.array([shards, np.arange(len(shards)) - np.searchsorted(shards, shards)])
+
+
+def _own_trunks(nodes: np.ndarray, fit: int) -> bytes:
+    """One fit's trunk nodes, numbered on their own."""
+    own = nodes[nodes["fit"] == fit]
+    own["parent"] = np.where(own["parent"] == NONE, NONE, np.searchsorted(own["number"], own["parent"]))
+    own["number"] = np.arange(len(own))
+    return own.tobytes()
 
 
-def _by_shard(shards: np.ndarray, row_sets: Iterator[np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Join the row sets of consecutive branches into (first branch, rows, each row's branch in the shard)."""
-    for first, count in zip(*runs(shards)):
-        rows = list(islice(row_sets, count))
-        branch = np.repeat(np.arange(count, dtype=np.min_scalar_type(count)), [len(each) for each in rows])
-        yield first, np.concatenate(rows), branch
+def _by_shard(
+    shard_places: np.ndarray, reached: Iterable[tuple[int, np.ndarray]]
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Join the rows of consecutive branches into (shard, rows, their branches, and those numbered in the shard)."""
+    shards, numbers = shard_places
+    for shard, members in groupby(reached, key=lambda member: shards.item(member[0])):
+        places, row_sets = map(list, zip(*members))
+        sizes = [len(rows) for rows in row_sets]
+        yield shard, np.concatenate(row_sets), np.repeat(places, sizes), batches.narrow(numbers[places]).repeat(sizes)
 
 
-def _deal_cells(grid: Grid, trunks: Trunks, branches: np.ndarray, sample: Sample) -> Iterator[tuple[int, bytes]]:
-    """A block's cells in the open branches, as one packet per shard."""
-    reached = sample.rows_in(grid, trunks, branches[branches["open"]])
-    row_sets = (next(reached) if is_open else np.empty(0, np.intp) for is_open in branches["open"])
-    for first, rows, branch in _by_shard(branches["shard"], row_sets):
-        cells = sample.cells(rows, branches["tree"][first:][branch], branch)
-        yield int(branches["shard"][first]), pickle.dumps(cells)
+def _deal_cells(
+    grid: Grid, routes: Routes, branches: np.ndarray, shard_places: np.ndarray, sample: Sample
+) -> Iterator[tuple[int, bytes]]:
+    """A block's cells in the open branches, as one packet for each shard that gets any."""
+    reached = (member for member in sample.rows_in(grid, routes, branches) if branches["open"][member[0]])
+    for shard, rows, places, branch in _by_shard(shard_places, reached):
+        yield shard, pickle.dumps(sample.cells(rows, branches["tree"][places], branch))
 
 
 def _grow_shard(grower: Grower, branches: np.ndarray, class_weights: np.ndarray, packets: pa.Table) -> pa.Table:
@@ -197,20 +237,18 @@ def _grow_shard(grower: Grower, branches: np.ndarray, class_weights: np.ndarray,
     return pa.table({"shard": [shard], FIT: [fit], "nodes": [nodes.tobytes()], "gains": [gains]})
 
 
-def _route(grid: Grid, fits: list[dict], profiles: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send profiles down the trunks, giving a packet for each shard that some of them reach."""
-    for chunk in batches.chunks(profiles, BLOCK_CELLS * len(fits)):
+def _route(grid: Grid, trunks: dict[int, np.ndarray], profiles: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Send profiles down their fit's trunks, giving a packet for each shard that some of them reach."""
+    ways = {fit: (Routes(nodes, _branches(nodes)), _shard_places(_branches(nodes))) for fit, nodes in trunks.items()}
+    for chunk in batches.chunks(profiles, BLOCK_CELLS * len(trunks)):
         fit_of_row = batches.column(chunk, FIT)
-        for index in np.unique(fit_of_row):
-            own = chunk.filter(fit_of_row == index)
+        for fit in np.unique(fit_of_row).tolist():
+            own, (routes, shard_places) = chunk.filter(fit_of_row == fit), ways[fit]
             codes, ids = grid.codes(own), batches.column(own, "profile_id")
             first_id, offsets = ids.min(), batches.narrow(ids - ids.min())
-            fit = {name: np.asarray(values) for name, values in fits[index].items()}
-            reached = Trunks(fit["parents"], fit["steps"]).rows_in(grid, codes, fit["branches"])
-            for first, rows, branch in _by_shard(fit["shards"], reached):
-                if len(rows):
-                    packet = pickle.dumps((first_id, offsets.take(rows), codes.take(rows, axis=1), branch))
-                    yield pa.record_batch({"shard": [int(fit["shards"][first])], "content": [packet]})
+            for shard, rows, _, branch in _by_shard(shard_places, routes.follow(grid, codes)):
+                packet = pickle.dumps((first_id, offsets.take(rows), codes.take(rows, axis=1), branch))
+                yield pa.record_batch({"shard": [shard], "content": [packet]})
 
 
 def _vote(grid: Grid, deliveries: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

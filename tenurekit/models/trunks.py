@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
+from operator import itemgetter
 
 import numpy as np
 
@@ -14,45 +15,65 @@ from tenurekit.models.histograms import Grid
 from tenurekit.models.training_set import NO_FOLD, Block, Blocks, Summary
 
 # What is known about a trunk node while the trees grow. `sizes` are its stays and exits. A node without children
-# is a branch; it is `open` if a task has to split it further, and belongs to a `shard`.
+# is a branch; it is `open` if a task has to split it further, and belongs to a `shard`. The `step` from the parent is
+# 2 * test for passing the parent's test and 2 * test + 1 for failing it.
 TRUNK_NODE = np.dtype(
     [(name, np.int32) for name in ("number", "parent", "step", "fit", "tree", "depth", "shard")]
     + [("cells", np.int64), ("sizes", float, (2,)), ("open", bool)]
 )
 
+# A row set is a bitmap until it holds less than one row in this many, and then a list.
+_SPARSE_BELOW = 64
 
-@dataclass(frozen=True)
-class Trunks:
-    """The shape of many trunks: each node's parent, and the step from there to it.
 
-    A step is 2 * test for passing the parent's test and 2 * test + 1 for failing it.
-    """
+class Routes:
+    """The ways from the roots down to some wanted trunk nodes, none of which lies below another."""
 
-    parents: np.ndarray
-    steps: np.ndarray
+    def __init__(self, nodes: np.ndarray, wanted: np.ndarray) -> None:
+        self._steps = nodes["step"].copy()
+        self._places = np.full(len(nodes), NONE, np.int32)
+        self._places[wanted["number"]] = np.arange(len(wanted))
+        self._children = np.full((len(nodes), 2), NONE, np.int32)
+        level, self._roots = wanted, set()
+        while len(level):
+            self._roots.update(level["number"][level["parent"] == NONE].tolist())
+            level = level[level["parent"] != NONE]
+            self._children[level["parent"], level["step"] % 2] = level["number"]
+            level = nodes[np.unique(level["parent"])]
 
-    @classmethod
-    def of(cls, nodes: np.ndarray) -> Trunks:
-        """The shape of `TRUNK_NODE`s that are in the order of their numbers."""
-        return cls(nodes["parent"].copy(), nodes["step"].copy())
+    def follow(self, grid: Grid, codes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """(place among the wanted nodes, rows) for those that any row reaches, tree by tree.
 
-    def rows_in(self, grid: Grid, codes: np.ndarray, numbers: np.ndarray) -> Iterator[np.ndarray]:
-        """For each of some nodes, which come tree by tree, the rows that reach it. Row sets are bitmaps."""
+        Nodes without rows are never entered, so the work follows the rows and their depth, not the trunks' size.
+        """
         n_rows, fails = codes.shape[1], grid.failures(codes)
-        everyone = np.packbits(np.ones(n_rows, bool))
-        taking = cache(lambda step: np.packbits(fails(step // 2) == bool(step % 2)))
-        parents, steps = self.parents.tolist(), self.steps.tolist()
-        known: dict[int, np.ndarray] = {}
-        for wanted in numbers.tolist():
-            node, trail = wanted, []
-            while node not in known and parents[node] != NONE:
-                trail.append(node)
-                node = parents[node]
-            if node not in known:
-                known = {node: everyone}
-            for node in reversed(trail):
-                known[node] = known[parents[node]] & taking(steps[node])
-            yield np.unpackbits(known[wanted], count=n_rows).view(bool).nonzero()[0]
+        everyone = _bitmap(np.ones(n_rows, bool))
+        taking = cache(lambda step: _bitmap(fails(step // 2) == bool(step % 2)))
+
+        def after(step: int, rows: np.ndarray) -> np.ndarray:
+            if rows.dtype == np.intp:
+                return rows[fails(step // 2).take(rows) == bool(step % 2)]
+            rows = rows & taking(step)
+            return rows if np.bitwise_count(rows).sum() * _SPARSE_BELOW >= n_rows else _listed(rows)
+
+        for root in sorted(self._roots):
+            waiting, reached = [(root, everyone)], []
+            while waiting:
+                node, rows = waiting.pop()
+                if (place := self._places.item(node)) != NONE:
+                    reached.append((place, _listed(rows)))
+                for child in self._children[node].tolist():
+                    if child != NONE and len(own := after(self._steps.item(child), rows)):
+                        waiting.append((child, own))
+            yield from sorted(reached, key=itemgetter(0))
+
+
+def _bitmap(mask: np.ndarray) -> np.ndarray:
+    return np.packbits(np.append(mask, np.zeros(-len(mask) % 64, bool))).view(np.uint64)
+
+
+def _listed(rows: np.ndarray) -> np.ndarray:
+    return rows if rows.dtype == np.intp else np.unpackbits(rows.view(np.uint8)).view(bool).nonzero()[0]
 
 
 @dataclass(frozen=True)
@@ -73,12 +94,13 @@ class Sample:
         draws = np.random.default_rng([seed, block.number, 1])
         return cls(block, np.array([narrow(draws.poisson(block.copies)) for _ in range(n_trees)]))
 
-    def rows_in(self, grid: Grid, trunks: Trunks, nodes: np.ndarray) -> Iterator[np.ndarray]:
-        """For each node, the cells that reach it, are in its tree's sample and are not held out from its fit."""
-        reached = trunks.rows_in(grid, self.block.codes, nodes["number"])
-        for rows, fit, tree in zip(reached, nodes["fit"].tolist(), nodes["tree"].tolist()):
-            drawn = self.draws[tree % len(self.draws)].take(rows) > 0
-            yield rows[drawn & (self.block.fold.take(rows) != fit + NO_FOLD)]
+    def rows_in(self, grid: Grid, routes: Routes, wanted: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """`Routes.follow` for the cells that are in a node's tree's sample and are not held out from its fit."""
+        fits, trees = wanted["fit"], wanted["tree"]
+        for place, rows in routes.follow(grid, self.block.codes):
+            drawn = self.draws[trees[place] % len(self.draws)].take(rows) > 0
+            if len(rows := rows[drawn & (self.block.fold.take(rows) != fits.item(place) + NO_FOLD)]):
+                yield place, rows
 
     def cells(self, rows: np.ndarray, tree: np.ndarray | int, node: np.ndarray | int) -> Cells:
         """Some cells, each as often as its tree drew it."""
@@ -100,7 +122,7 @@ def grow_trunks(samples: Blocks, grower: Grower, class_weights: np.ndarray, n_tr
         return may_split(nodes) & (nodes["cells"] > limit)
 
     nodes = level = _roots(len(class_weights), n_trees)
-    histogram, level["cells"] = samples.total(partial(_count, grid, Trunks.of(nodes), level))
+    histogram, level["cells"] = samples.total(partial(_count, grid, Routes(nodes, level), level))
     level["sizes"] = grid.totals(histogram).T
     tallies = Tallies.of(histogram * is_large(level)[:, None])
     while True:
@@ -114,7 +136,7 @@ def grow_trunks(samples: Blocks, grower: Grower, class_weights: np.ndarray, n_tr
 
         # Only the smaller child of each split is counted. Its sibling has whatever is left of the parent.
         smaller = 2 * np.arange(len(parents)) + splits.smaller_fails
-        histogram, cells = samples.total(partial(_count, grid, Trunks.of(nodes), level[smaller]))
+        histogram, cells = samples.total(partial(_count, grid, Routes(nodes, level[smaller]), level[smaller]))
         level["cells"][smaller], level["cells"][smaller ^ 1] = cells, parents["cells"] - cells
         in_smaller = histogram[:, splits.of_node[tallies.node], tallies.slot]
         tallies = tallies.children(splits, in_smaller, is_large(level))
@@ -122,7 +144,7 @@ def grow_trunks(samples: Blocks, grower: Grower, class_weights: np.ndarray, n_tr
 
 def _roots(n_fits: int, n_trees: int) -> np.ndarray:
     roots = np.zeros(n_fits * n_trees, TRUNK_NODE)
-    roots["number"], roots["parent"] = np.arange(len(roots)), NONE
+    roots["number"], roots["parent"], roots["shard"] = np.arange(len(roots)), NONE, NONE
     roots["fit"], roots["tree"] = np.divmod(roots["number"], n_trees)
     return roots
 
@@ -137,10 +159,10 @@ def _children(parents: np.ndarray, splits: Splits, first_number: int) -> np.ndar
     return children
 
 
-def _count(grid: Grid, trunks: Trunks, nodes: np.ndarray, sample: Sample) -> Summary:
+def _count(grid: Grid, routes: Routes, nodes: np.ndarray, sample: Sample) -> Summary:
     """A block's histogram and number of cells in each node."""
-    histograms, sizes = [], []
-    for rows, tree in zip(sample.rows_in(grid, trunks, nodes), nodes["tree"].tolist()):
-        histograms.append(sample.cells(rows, tree, 0).histogram(grid, 1))
-        sizes.append(len(rows))
-    return np.concatenate(histograms, axis=1), np.array(sizes)
+    histogram, sizes = np.zeros((2, len(nodes), grid.n_slots)), np.zeros(len(nodes), np.int64)
+    for place, rows in sample.rows_in(grid, routes, nodes):
+        histogram[:, place : place + 1] = sample.cells(rows, nodes["tree"][place], 0).histogram(grid, 1)
+        sizes[place] = len(rows)
+    return histogram, sizes
