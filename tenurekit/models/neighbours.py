@@ -2,8 +2,9 @@
 
 Spark sorts the records and cuts them into *tiles* of bounded size. A small directory holds what bounds the
 distance to each tile. Every profile is first joined to the tile where it would sort, which caps the distance of
-its k-th neighbour, and then only to the tiles that could hold something that close. Each visit gives at most k
-candidates, and a window keeps the best. Profiles travel in packets, one per tile.
+its k-th neighbour, and then to the most promising few of the tiles that could hold something that close. Where there
+are more, those visits tighten the cap before the profile goes on to the ones still in reach. Each visit gives at most
+k candidates, and a window keeps the best. Profiles travel in packets, one per tile.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from tenurekit.models import batches
 from tenurekit.models.base import FIT, TABLE_LAYOUT, Classifier, Model, once_per_profile
 from tenurekit.models.histograms import runs
-from tenurekit.models.tiles import DISTANCE_PLACES, PAIRS_PER_STEP, TILE_SCHEMA, Directory, Space
+from tenurekit.models.tiles import ANYWHERE, DISTANCE_PLACES, PAIRS_PER_STEP, TILE_SCHEMA, Directory, Space
 from tenurekit.models.training_set import NO_FOLD, TrainingSet
 from tenurekit.runtime import ship_package, stage, task_count
 
@@ -29,11 +31,14 @@ from tenurekit.runtime import ship_package, stage, task_count
 TILE_RECORDS = 512
 DIRECTORY_BYTES = 32 << 20
 
+SCOUTED_TILES = 8
+
 PROFILES_PER_TASK = 500_000
+PROFILES_PER_STEP = 200
 ROWS_PER_FLUSH = 300_000
 
 _PACKETS = "tile bigint, packet binary"
-_CANDIDATES = "profile_id bigint, squared double, record_no bigint, target int"
+_CANDIDATES = "profile_id bigint, squared double, record_no bigint, target int, unfinished boolean"
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -95,22 +100,33 @@ def _summarise_nearest(model: Model, encoded: DataFrame, summary: Column, tolera
     tiles = model.table.select("tile", "records").hint("merge")
     closeness = Window.partitionBy("profile_id").orderBy(F.rint(F.col("squared") * 10.0**DISTANCE_PLACES), "record_no")
 
+    def visit(packets: DataFrame) -> DataFrame:
+        return packets.join(tiles, "tile").mapInArrow(partial(_candidates, space, k), _CANDIDATES)
+
+    def nearest(candidates: DataFrame) -> DataFrame:
+        return candidates.withColumn("rank_no", F.row_number().over(closeness)).where(F.col("rank_no") <= k)
+
     def search(profiles: DataFrame, count: int) -> DataFrame:
         n_tasks = task_count(encoded.sparkSession, math.ceil(count / TILE_RECORDS), PROFILES_PER_TASK // TILE_RECORDS)
-        return (
+        profiles = profiles.withColumns({"id": F.col("profile_id"), "fold": F.col(FIT) + NO_FOLD})
+        scouts = (
             profiles.repartitionByRange(n_tasks, *space.order())
             .sortWithinPartitions(*space.order())
-            .withColumns({"id": F.col("profile_id"), "fold": F.col(FIT) + NO_FOLD})
             .mapInArrow(partial(_send_home, directory), _PACKETS)
             .join(tiles, "tile")
-            .mapInArrow(partial(_send_within_reach, directory, k, tolerance), _PACKETS)
-            .join(tiles, "tile")
-            .mapInArrow(partial(_candidates, space, k), _CANDIDATES)
-            .withColumn("rank_no", F.row_number().over(closeness))
-            .where(F.col("rank_no") <= k)
-            .groupBy("profile_id")
-            .agg(summary)
+            .mapInArrow(partial(_send_scouting, directory, k, tolerance), _PACKETS)
+        )
+        scouted = stage(nearest(visit(scouts)), "scouted")
+        so_far = scouted.where("unfinished")
+        kth = so_far.groupBy("profile_id").agg(F.max(F.when(F.col("rank_no") == k, F.col("squared"))).alias("reach"))
+        onwards = (
+            profiles.join(kth.fillna(ANYWHERE), "profile_id")
+            .repartition(n_tasks, "profile_id")
+            .sortWithinPartitions(*space.order())
+            .mapInArrow(partial(_send_onwards, directory, tolerance), _PACKETS)
         )
+        completed = nearest(so_far.drop("rank_no").union(visit(onwards)))
+        return scouted.where("NOT unfinished").union(completed).groupBy("profile_id").agg(summary)
 
     return once_per_profile(encoded, model.features, search)
 
@@ -143,21 +159,33 @@ def _send_home(directory: Directory, profiles: Batches) -> Batches:
         yield _packets(points, directory.home(points))
 
 
-def _send_within_reach(directory: Directory, k: int, tolerance: float, packets: Batches) -> Batches:
-    """Set each profile's reach from its home tile, and address it to every tile that it must visit."""
+def _send_scouting(directory: Directory, k: int, tolerance: float, packets: Batches) -> Batches:
+    """Set each profile's reach from its home tile, and address it to that and to its most promising tiles."""
 
     def visits() -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for home, arrived, records in _meetings(directory.space, packets):
             profile, _, squared, rank = directory.space.nearest(arrived, records, k)
             profiles = arrived.copy()
             profiles["reach"][profile[rank == k - 1]] = squared[rank == k - 1]
+            visitors, tiles, turns = directory.itineraries(profiles, tolerance)
+            first = turns < SCOUTED_TILES
+            profiles["unfinished"][visitors[~first]] = True
             yield profiles, np.full(len(profiles), home)
-            for visitors, tiles in directory.within_reach(profiles, tolerance):
-                if (away := tiles != home).any():
-                    yield profiles.take(visitors[away]), tiles[away]
+            yield profiles.take(visitors[first]), tiles[first]
+
+    return starmap(_packets, batches.gathered(visits(), ROWS_PER_FLUSH))
+
+
+def _send_onwards(directory: Directory, tolerance: float, profiles: Batches) -> Batches:
+    """Address profiles to all tiles within their tightened reach that they have not scouted."""
+
+    def visits() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for chunk in batches.chunks(profiles, PROFILES_PER_STEP):
+            points = directory.space.points(chunk)
+            visitors, tiles, turns = directory.itineraries(points, tolerance)
+            yield points.take(visitors[turns >= SCOUTED_TILES]), tiles[turns >= SCOUTED_TILES]
 
-    for profiles, tiles in batches.gathered(visits(), ROWS_PER_FLUSH):
-        yield _packets(profiles, tiles)
+    return starmap(_packets, batches.gathered(visits(), ROWS_PER_FLUSH))
 
 
 def _candidates(space: Space, k: int, packets: Batches) -> Batches:
@@ -166,7 +194,8 @@ def _candidates(space: Space, k: int, packets: Batches) -> Batches:
     def found() -> Iterator[tuple[np.ndarray, ...]]:
         for _, profiles, records in _meetings(space, packets):
             profile, record, squared, _ = space.nearest(profiles, records, k)
-            yield profiles["id"][profile], squared, records["id"][record], records["target"][record].astype(np.int32)
+            own, other = profiles.take(profile), records.take(record)
+            yield own["id"], squared, other["id"], other["target"].astype(np.int32), own["unfinished"] > 0
 
     for columns in batches.gathered(found(), ROWS_PER_FLUSH):
-        yield pa.record_batch(columns, names=["profile_id", "squared", "record_no", "target"])
+        yield pa.record_batch(columns, names=["profile_id", "squared", "record_no", "target", "unfinished"])

@@ -9,19 +9,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tenurekit.models import neighbours as neighbour_search
 from tenurekit.models.adaboost import AdaBoost
 from tenurekit.models.baseline import Baseline
 from tenurekit.models.boosting import GradientBoosting, HistBoosting
-from tenurekit.models.features import FeatureSpace
 from tenurekit.models.forests import DecisionTree, ExtraTrees, RandomForest
 from tenurekit.models.linear import Logistic, Ridge
 from tenurekit.models.neighbours import NearestNeighbours, with_neighbours
 from tenurekit.models.spark_ml import with_vectors
 from tenurekit.models.training_set import TrainingSet, training_records
 from tenurekit.queries import classifiers
+from tenurekit.sources.tables import read_table
 from tenurekit.spec import PanelSpec
 from tests import brute_force, made_up
-from tests.support import QUICK_CLASSIFIERS, frame, tuples, write_tables
+from tests.support import QUICK_CLASSIFIERS, frame, sample_dir, tuples, write_tables
 
 RECORDS = brute_force.complete(made_up.panel())
 REQUESTS = brute_force.complete(made_up.tables()["profile_requests"][:140])
@@ -39,10 +40,11 @@ def training(spark):
 
 @pytest.fixture
 def small_tasks(monkeypatch):
-    """Shrink the task bounds so that a few hundred records need a trunk, many shards and many tiles."""
+    """Shrink the task bounds so that a few hundred records need trunks, groves, many shards and many tiles."""
     monkeypatch.setattr("tenurekit.models.forests.MIN_BRANCH_CELLS", 1)
     monkeypatch.setattr("tenurekit.models.forests.MAX_BRANCH_CELLS", 90)
     monkeypatch.setattr("tenurekit.models.forests.SHARD_CELLS", 200)
+    monkeypatch.setattr("tenurekit.models.forests.GROVE_BRANCHES", 400)
     monkeypatch.setattr("tenurekit.models.neighbours.TILE_RECORDS", 8)
 
 
@@ -64,12 +66,6 @@ def test_vectors_follow_the_feature_dictionary(training):
     assert np.array([row.features.toArray() for row in rows]) == pytest.approx(X)
 
 
-def test_a_column_of_identifiers_is_refused(spark, monkeypatch):
-    monkeypatch.setattr("tenurekit.models.features.MAX_CATEGORIES", 10)
-    with pytest.raises(ValueError, match="too many"):
-        FeatureSpace.fit(frame(spark, "employee_years", RECORDS))
-
-
 @pytest.mark.parametrize("strength", [0.1, 10.0])
 def test_logistic_reaches_the_minimum(training, strength):
     model = Logistic(C=strength).fit(training)
@@ -140,6 +136,22 @@ def test_approximate_neighbours_stay_within_their_tolerance(spark, training, sma
             assert neighbour.distance**2 <= everyone[4][0] * 1.2**2 + 1e-8
 
 
+def test_scouting_spares_a_profile_with_an_unseen_city_most_tiles(spark, monkeypatch):
+    visits, make_candidates = spark.sparkContext.accumulator(0), neighbour_search._candidates
+
+    def counting(space, k, packets):
+        for batch in packets:
+            visits.add(batch.num_rows)
+            yield from make_candidates(space, k, [batch])
+
+    with TrainingSet(training_records(read_table(spark, sample_dir("sf0.1"), "employee_years"))) as training:
+        model = NearestNeighbours().fit(training)
+    stranger = training.records.orderBy("record_no").limit(1).withColumn("city_name", F.lit("Nowhere"))
+    monkeypatch.setattr(neighbour_search, "_candidates", counting)
+    assert len(with_neighbours(model, stranger).first().neighbours) == 5
+    assert visits.value < 0.05 * model.table.count()
+
+
 def test_fewer_records_than_neighbours(spark, tmp_path):
     folder = write_tables(tmp_path, {"employee_years": RECORDS[:2], "profile_requests": REQUESTS[:3]})
     assert tuples(classifiers.approx_nearest_records(spark, folder), "rank_no") == [(1,)] * 3 + [(2,)] * 3
@@ -175,25 +187,34 @@ def test_forests_generalise_and_follow_their_seed(training, small_tasks, forest)
     assert model.importances(training.spark, 1).first().feature_name == "age"
 
 
-def test_sequential_boosting_is_the_textbook_algorithm(training, monkeypatch):
+def test_boosting_and_its_importances_are_the_textbook_algorithm(training, monkeypatch):
     monkeypatch.setattr("tenurekit.models.boosting.TREES_PER_REFRESH", 2)
     monkeypatch.setattr("tenurekit.models.boosting.TREES_PER_CHECKPOINT", 4)
-    fitted = training_scores(GradientBoosting(n_trees=7, max_depth=3, staggered=False), training)
-    assert fitted == pytest.approx(brute_force.boost(X, Y, n_trees=7, depth=3))
+    model, gains = GradientBoosting(n_trees=7).fit(training), np.zeros(X.shape[1])
+    assert scores(model, training.records) == pytest.approx(brute_force.boost(X, Y, n_trees=7, depth=3, credit=gains))
+    shares = dict(tuples(model.importances(training.spark, len(gains)), "feature_name", "importance"))
+    assert shares == pytest.approx(dict(zip(training.features.names, gains / gains.sum())))
 
 
-def test_sequential_balanced_boosting_is_the_textbook_algorithm(training):
-    fitted = training_scores(HistBoosting(n_trees=5, max_depth=3, staggered=False), training)
+def test_balanced_boosting_is_the_textbook_algorithm(training):
+    fitted = training_scores(HistBoosting(n_trees=5, max_depth=3), training)
     assert fitted == pytest.approx(brute_force.boost(X, Y, n_trees=5, depth=3, second_order=True, min_leaf=20))
 
 
-def test_staggered_boosting_fits_as_well_as_sequential(training):
-    def log_loss(chance):
-        return -np.log(np.where(Y == 1, chance, 1 - chance)).mean()
-
-    model = GradientBoosting(n_trees=30).fit(training)
-    assert len(model.fits[0]["trees"]) == 30 and max(len(values) for _, values in model.fits[0]["trees"]) <= 8
-    assert log_loss(scores(model, training.records)) < 1.05 * log_loss(brute_force.boost(X, Y, n_trees=30, depth=3))
+def test_trees_tell_every_value_of_a_number_apart(spark):
+    exits = np.random.default_rng(0).random(700) < 0.3
+    rows = [
+        RECORDS[0] | {"record_no": age, "age": age, "status": "TERMINATED" if leaves else "ACTIVE"}
+        for age, leaves in enumerate(exits)
+    ]
+    x, y = brute_force.design(rows, rows), brute_force.labels(rows)
+    with TrainingSet(training_records(frame(spark, "employee_years", rows))) as training:
+        assert (training_scores(DecisionTree(), training) == y).all()
+        assert (training_scores(ExtraTrees(n_trees=3), training) == y).all()
+        assert training_scores(AdaBoost(n_stumps=6), training) == pytest.approx(brute_force.adaboost(x, y, 6))
+        assert training_scores(GradientBoosting(n_trees=3), training) == pytest.approx(brute_force.boost(x, y, 3, 3))
+        assert len(HistBoosting(n_trees=1).fit(training).features.numeric[0].levels) == 255
+        assert len(set(training_scores(HistBoosting(n_trees=3, max_bins=4), training))) == 4
 
 
 def test_boosting_stops_early_and_caps_its_leaves(training):

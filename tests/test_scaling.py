@@ -5,20 +5,26 @@ from __future__ import annotations
 import re
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tenurekit.models.boosting import GradientBoosting
-from tenurekit.models.forests import RandomForest
+from tenurekit.models.features import FeatureSpace, NumericFeature
+from tenurekit.models.forests import DecisionTree, RandomForest
+from tenurekit.models.histograms import Grid
+from tenurekit.models.neighbours import NearestNeighbours
 from tenurekit.models.training_set import Blocks, TrainingSet, training_records
+from tenurekit.models.trunks import TRUNK_NODE, Routes
 from tenurekit.operators.intake import parse_exports
 from tenurekit.operators.joins import fits_broadcast, lookup_join
 from tenurekit.operators.ordering import running_totals
-from tenurekit.queries import assessment, attrition, exchange, panel, staff_risk
+from tenurekit.queries import assessment, attrition, exchange, panel, preparation, staff_risk
 from tenurekit.runtime import shared_folder
+from tenurekit.sources.tables import read_table
 from tests import made_up
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, tuples, write_tables
 
 
 @pytest.fixture
@@ -88,6 +94,49 @@ def test_a_large_lookup_is_joined_with_its_hot_key_spread(spark, as_if_large):
     assert largest_share(joined) < 0.35
 
 
+def test_hot_keys_that_share_a_salt_slot_are_all_spread(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("tenurekit.operators.joins.SALT_SLOTS", 2)
+    facts = spark.range(0, 9000, 1, 30).select((F.col("id") % 9).alias("key"))
+    joined = lookup_join(facts, spark.range(9).toDF("key"), ["key"], "inner").withColumn("task", F.spark_partition_id())
+    spread = tuples(joined.groupBy("key").agg(F.count("*"), F.count_distinct("task") > 4))
+    assert spread == [(key, 1000, True) for key in range(9)]
+
+
+def test_routing_a_block_costs_the_same_however_many_branches_it_misses(monkeypatch):
+    def tests_taken(depth):
+        """In a complete binary trunk over 2 ** depth values, the rows have only the two extreme values."""
+        nodes = np.zeros(2 ** (depth + 1) - 1, TRUNK_NODE)
+        nodes["number"] = np.arange(len(nodes))
+        nodes["parent"] = (nodes["number"] - 1) // 2
+        parent_no = nodes["parent"][1:] + 1
+        below = depth - np.log2(parent_no).astype(int)
+        nodes["step"][1:] = 2 * ((2 * parent_no + 1) * 2 ** (below - 1) - 2**depth - 1) + (nodes["number"][1:] + 1) % 2
+        grid = Grid(FeatureSpace([NumericFeature("x", 0.0, 1.0, list(range(2**depth)))], [], {}))
+        codes = np.array([[0, 2**depth - 1] * 100], grid.code_type)
+        taken, fails = [], grid.failures(codes)
+        monkeypatch.setattr(grid, "failures", lambda _: lambda test: taken.append(test) or fails(test))
+        reached = Routes(nodes, nodes[2**depth - 1 :]).follow(grid, codes)
+        assert [(place, len(rows)) for place, rows in reached] == [(0, 100), (2**depth - 1, 100)]
+        return len(taken)
+
+    assert tests_taken(4) <= 4 * 4 and tests_taken(16) <= 4 * 16
+
+
+def test_seventy_thousand_titles_are_all_features(spark, tmp_path):
+    profile = {"age": 40, "length_of_service": 3, "status_year": 2020}
+    rows = [profile | {"record_no": n, "employeeid": n, "job_title": f"{n:05}"} for n in range(70_000)]
+    rows[-1]["status"] = "TERMINATED"
+    requests = [profile | {"request_id": n, "job_title": f"{n:05}"} for n in (69_999 - 65_536, 69_999)]
+    folder = write_tables(tmp_path, {"employee_years": rows, "profile_requests": requests})
+    assert preparation.feature_dictionary(spark, folder).count() == 70_003
+    assert (69_999, 70_002, "job_title_69999", 1.0) in tuples(preparation.feature_vectors(spark, folder))
+    assert preparation.standard_scale(spark, folder).count() == 2
+    with TrainingSet(training_records(read_table(spark, folder, "employee_years"))) as training:
+        for classifier in (DecisionTree(), NearestNeighbours(k=1)):
+            scored = classifier.fit(training).transform(frame(spark, "profile_requests", requests))
+            assert tuples(scored, "request_id", "prediction") == [(4_463, 0), (69_999, 1)]
+
+
 def test_the_broadcast_check_weighs_long_values(spark):
     assert fits_broadcast(spark.range(100).withColumn("text", F.lit("short")))
     assert not fits_broadcast(spark.range(100).withColumn("text", F.repeat(F.lit("x"), 1 << 20)))
