@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tenurekit.operators.intake import upload_receipts
 from tenurekit.runtime import concurrently
 from tenurekit.sources.outputs import OutputFolder
-from tenurekit.streaming.tables import BatchLog, KeyedTable, StreamJob
+from tenurekit.streaming.tables import KeyedLog, KeyedTable, StreamJob
 
 _COUNTS = ("n_lines", "n_accepted", "n_scorable")
 _RECEIPT = """
@@ -24,7 +24,7 @@ def intake_receipts(lines: DataFrame, output: OutputFolder) -> StreamJob:
     The lowest line so far serves as an upload's header, and new lines are counted on top of its receipt. All
     lines are also logged, so that an upload is counted afresh if its real header comes after some of them.
     """
-    log = BatchLog(output.spark, output.path("lines"), lines.drop("uploaded_at").schema)
+    log = KeyedLog(output.spark, output.path("lines"), lines.drop("uploaded_at").schema, ["upload_id"])
     receipts = KeyedTable(output.spark, output.path("receipts"), StructType.fromDDL(_RECEIPT), ["upload_id"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -34,7 +34,7 @@ def intake_receipts(lines: DataFrame, output: OutputFolder) -> StreamJob:
         )
         displaced = uploads.where("displaced")
         if not displaced.isEmpty():
-            to_count = to_count.unionByName(log.read(batch_id).join(displaced, "upload_id", "left_semi"))
+            to_count = to_count.unionByName(log.read(batch_id, displaced.select("upload_id")))
         totals = {name: F.col(name) + F.coalesce(F.col("carried")[name], F.lit(0)) for name in _COUNTS}
         updated = upload_receipts(to_count).join(uploads, "upload_id").withColumns(totals)
         receipts.write(updated.withColumn("n_rejected", F.col("n_lines") - F.col("n_accepted")), batch_id)

@@ -87,12 +87,31 @@ def test_days_are_utc_days_in_any_session(spark, awkward, output):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def test_a_keyed_table_ignores_unfinished_batches_and_old_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tenurekit.streaming.tables.CHANGES_PER_SNAPSHOT", 2)
+def test_a_keyed_table_ignores_unfinished_batches(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), StructType.fromDDL("id bigint, value int"), ["id"])
     for batch_id in range(4):
         table.write(spark.range(batch_id, batch_id + 2).selectExpr("id", f"{batch_id} AS value"), batch_id)
     assert tuples(table.read()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)]
-    assert not any("changes0" in path for path in table.read().inputFiles())
-    (tmp_path / "changes3" / "_SUCCESS").unlink()
+    (tmp_path / "changes3" / "_manifest.json").unlink()
     assert tuples(table.read()) == tuples(table.read(before=3)) == [(0, 0), (1, 1), (2, 2), (3, 2)]
+
+
+def test_a_one_key_batch_reads_and_compacts_only_its_own_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tenurekit.streaming.tables.CHANGES_PER_SNAPSHOT", 2)
+    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL("id bigint, value int"), ["id"])
+    table.seed(spark.range(1_600).selectExpr("id", "-1 AS value"))
+    one_key = spark.range(7, 8)
+    for batch_id in range(3):
+        table.write(one_key.selectExpr("id", f"{batch_id} AS value"), batch_id)
+
+    (compacted,) = tmp_path.glob("snapshot*/*=*")
+    assert spark.read.parquet(str(compacted)).count() < 200
+    read = {tuple(file.split("/")[-3:-1]) for file in table.read(keys=one_key).inputFiles()}
+    assert read == {("snapshot1", compacted.name), ("changes2", compacted.name)}
+    assert tuples(table.read()) == [(key, 2 if key == 7 else -1) for key in range(1_600)]
+
+
+def test_state_is_kept_off_the_heap(spark, awkward, output):
+    query = scores.risk_alerts(read_stream(spark, f"{awkward}/scored_staff.parquet", "scored_staff"), output).start()
+    query.awaitTermination()
+    assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
