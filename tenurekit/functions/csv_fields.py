@@ -29,6 +29,16 @@ def is_well_quoted(line: Column) -> Column:
     return ~line.contains('"') | line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 
 
+def opens_quote(line: Column) -> Column:
+    """True if the line would start a record and end inside a quoted field. A lone first quote closes instead."""
+    return line.rlike(rf'\A(?!"(?:,|\z))(?:{_FIELD},)*+"(?:[^"]++|"")*+\z')
+
+
+def closes_quote(line: Column) -> Column:
+    """True if the line would end a quoted field that is open at its start, and then the record."""
+    return line.rlike(rf'\A(?:[^"]++|"")*+"(?:,{_FIELD})*+\z')
+
+
 def split_fields(line: Column) -> Column:
     """The line's fields as an array, with their quotes removed."""
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"({_QUOTED}|[^,]*+),"), 1)
@@ -50,6 +60,11 @@ def strict_integer(text: Column, data_type: str) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
 
 
+def whole_number(text: Column, data_type: str) -> Column:
+    """`strict_integer` that also reads 41.0, which is how data frames write an integer column with gaps."""
+    return strict_integer(F.regexp_replace(text, r"\.0*+\z", ""), data_type)
+
+
 def strict_number(text: Column, data_type: str = "double") -> Column:
     """The value of a plain or scientific decimal number, else null; NaN and infinity are not numbers."""
     return F.when(text.rlike(_NUMBER), text.try_cast(data_type))

@@ -5,23 +5,53 @@ The input has a file key, `line_no` and `line_text`; a file's lowest line is its
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenurekit.functions import csv_fields
 from tenurekit.functions.common import all_present
+from tenurekit.operators.ordering import running_totals
 from tenurekit.sources.tables import PROFILE_FIELDS, RECORD_FIELDS, header_name
 from tenurekit.spec import PANEL
 
 LINES_PER_PART = 4_096
 MAX_PARTS = 16_384
 
+# A quote that stays open for more lines than this is reported as unclosed, and the lines after it are read singly.
+MAX_RECORD_LINES = 10_000
 
-def parse_exports(lines: DataFrame) -> DataFrame:
+ReadInteger = Callable[[Column, str], Column]
+
+
+def join_broken_records(lines: DataFrame, file_key: str) -> DataFrame:
+    """Join the lines of each record that has line breaks in a quoted field, under the number of its first line.
+
+    Only lines with an odd number of quotes can start or end such a record, so only those are compared.
+    """
+    text, line_no, last_no = F.col("line_text"), F.col("line_no"), F.col("closing_no_next")
+    uneven = lines.where(F.regexp_count(text, F.lit('"')) % 2 == 1).select(
+        file_key,
+        line_no,
+        csv_fields.opens_quote(text).alias("opens"),
+        F.when(csv_fields.closes_quote(text) & ~csv_fields.opens_quote(text), line_no).alias("closing_no"),
+    )
+    if uneven.isEmpty():
+        return lines
+    broken = running_totals(uneven, [file_key], [line_no], ["closing_no"])
+    members = broken.where(F.col("opens") & (last_no - line_no < MAX_RECORD_LINES)).select(
+        file_key, line_no.alias("first_no"), F.explode(F.sequence(line_no, last_no)).alias("line_no")
+    )
+    marked = lines.join(members, [file_key, "line_no"], "left")
+    in_order = F.sort_array(F.collect_list(F.struct(line_no, text)))["line_text"]
+    joined = marked.dropna(subset="first_no").groupBy(file_key, "first_no").agg(F.array_join(in_order, "\n"))
+    return marked.where(F.col("first_no").isNull()).select(file_key, line_no, text).union(joined)
+
+
+def parse_exports(lines: DataFrame, read_integer: ReadInteger = csv_fields.strict_integer) -> DataFrame:
     """Every non-empty line of the panel exports with `accepted`, `reason` and the eighteen typed fields."""
-    return _parse(_with_header(lines, "file_id", RECORD_FIELDS), RECORD_FIELDS).select(
+    return _parse(_with_header(lines, "file_id", RECORD_FIELDS), RECORD_FIELDS, read_integer).select(
         *lines.columns, "accepted", "reason", *RECORD_FIELDS
     )
 
@@ -115,7 +145,9 @@ def _text_at(place: Column) -> Column:
     return csv_fields.null_if_missing(F.get("_cells", place))
 
 
-def _parse(headed: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+def _parse(
+    headed: DataFrame, fields: Mapping[str, str], read_integer: ReadInteger = csv_fields.strict_integer
+) -> DataFrame:
     """Add `accepted`, the `reason` if not, and the typed fields, which are all null on a rejected line."""
     line = F.col("line_text")
     values = {}
@@ -124,7 +156,7 @@ def _parse(headed: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     for index, (name, data_type) in enumerate(fields.items()):
         values[name] = text = F.col("_texts")[index]
         if data_type != "string":
-            values[name] = csv_fields.strict_integer(text, data_type)
+            values[name] = read_integer(text, data_type)
             reason = reason.when(text.isNotNull() & F.col(name).isNull(), f"{name} is not an integer")
     return (
         headed.withColumn("_cells", csv_fields.split_fields(line))

@@ -7,7 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenurekit.operators.intake import check_columns, parse_exports
+from tenurekit.functions.csv_fields import whole_number
+from tenurekit.operators.intake import check_columns, join_broken_records, parse_exports
 from tenurekit.operators.ordering import with_rank
 from tenurekit.operators.prepare import MissingColumnsError, require_columns
 from tenurekit.operators.versions import RECORD_KEY, merge_updates
@@ -29,30 +30,33 @@ def ingest_exports(lines: DataFrame, output: OutputFolder) -> DataFrame:
 
     Returns every non-empty data line with `accepted` and its typed fields.
     """
-    accepted = F.col("accepted")
-    parsed = parse_exports(lines).withColumn("line_text", F.when(~accepted, F.col("line_text")))
-    parsed = stage(parsed, "parsed-exports")
-    output.write_tables(
-        {
-            "panel": parsed.where(accepted).select("file_id", "line_no", *RECORD_FIELDS),
-            "rejected_lines": parsed.where(~accepted).select("file_id", "line_no", "line_text", "reason"),
-        }
-    )
+    parsed = _staged(parse_exports(lines))
+    panel = parsed.where("accepted").select("file_id", "line_no", *RECORD_FIELDS)
+    output.write_tables({"panel": panel, "rejected_lines": _rejected(parsed)})
     return parsed.select("file_id", "line_no", "accepted", *RECORD_FIELDS)
 
 
-def read_panel(spark: SparkSession, path: str) -> DataFrame:
+def _staged(parsed: DataFrame) -> DataFrame:
+    return stage(parsed.withColumn("line_text", F.when(~F.col("accepted"), F.col("line_text"))), "parsed-exports")
+
+
+def _rejected(parsed: DataFrame) -> DataFrame:
+    return parsed.where(~F.col("accepted")).select("file_id", "line_no", "line_text", "reason")
+
+
+def read_panel(spark: SparkSession, path: str, output: OutputFolder | None = None) -> DataFrame:
     """Read a panel from Parquet or from header CSV; the file names decide which.
 
     Columns bind by name, and only `NEEDED_COLUMNS` must be there. Records that have no `record_no` are numbered
-    in file order, or else by employee and year.
+    in file order, or else by employee and year. CSV fields may hold quoted line breaks, and whole numbers may end
+    in ".0". Unreadable lines go to `rejected_lines` in `output`, or without one in the shared scratch space.
     """
     if holds_parquet(spark, path):
         stored = spark.read.parquet(path)
         panel = stored.toDF(*[name.lower() for name in stored.columns])
         require_columns(panel, NEEDED_COLUMNS)
     else:
-        panel = _read_csv_panel(spark, path)
+        panel = _read_csv_panel(spark, path, output or OutputFolder.scratch(spark, "ingest"))
     if PANEL.row_id not in panel.columns:
         order = ["file_id", "line_no"] if "line_no" in panel.columns else RECORD_KEY
         panel = stage(with_rank(panel, [], order, PANEL.row_id), "panel")
@@ -60,14 +64,14 @@ def read_panel(spark: SparkSession, path: str) -> DataFrame:
     return filled.select(PANEL.row_id, *[F.col(name).cast(kind) for name, kind in RECORD_FIELDS.items()])
 
 
-def _read_csv_panel(spark: SparkSession, path: str) -> DataFrame:
+def _read_csv_panel(spark: SparkSession, path: str, output: OutputFolder) -> DataFrame:
     """The readable records of CSV files whose headers use either the table's or the exports' spellings."""
     respelt = text = F.col("line_text")
     for name, spelling in HEADER_SPELLINGS.items():
         respelt = F.regexp_replace(respelt, rf"\b{name}\b", spelling)
     is_table_header = (F.col("line_no") == 1) & ~text.rlike(rf"\b({'|'.join(HEADER_SPELLINGS.values())})\b")
     lines = read_lines(spark, path, "file_id").withColumn("line_text", F.when(is_table_header, respelt).otherwise(text))
-    lines = stage(lines, "panel-lines")
+    lines = join_broken_records(stage(lines, "panel-lines"), "file_id")
 
     missing = F.split("missing_columns", ",")
     in_no_file = [F.every(F.array_contains(missing, name)).alias(name) for name in map(header_name, NEEDED_COLUMNS)]
@@ -75,9 +79,8 @@ def _read_csv_panel(spark: SparkSession, path: str) -> DataFrame:
     if any(absent.values()):
         raise MissingColumnsError([name for name in absent if absent[name]])
 
-    output = OutputFolder.scratch(spark, "ingest")
-    parsed = ingest_exports(lines, output)
-    if rejected := parsed.where(~F.col("accepted")).count():
+    parsed = _staged(parse_exports(lines, whole_number))
+    if rejected := output.write_table("rejected_lines", _rejected(parsed)).count():
         log.warning("%d unreadable lines were set aside in %s", rejected, output.path("rejected_lines"))
     return parsed.where("accepted")
 

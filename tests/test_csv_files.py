@@ -86,6 +86,25 @@ def test_a_csv_panel_may_use_the_tables_spellings_but_not_lack_columns(spark, tm
         read_panel(spark, str(file))
 
 
+def test_a_csv_panel_keeps_quoted_line_breaks_and_whole_decimals(spark, output, tmp_path):
+    titles = ['"Night\n""first"",\n\nshift"', '"unclosed', "Baker", '"\nCook\n"', "Clerk", 'six" nails']
+    ages = ["40", "40", "41.0", "42", "41.5", "40"]
+    header = "employeeid,age,job_title,length_of_service,city_name,department_name,store_name,gender_full,status_year"
+    lines = [f"{number},{age},{title},3" for number, (age, title) in enumerate(zip(ages, titles))]
+    (tmp_path / "panel.csv").write_text("\n".join([f"{header},business_unit,status", *lines]))
+    panel = read_panel(spark, str(tmp_path / "panel.csv"), output)
+    assert tuples(panel, "record_no", "employeeid", "age", "job_title", "length_of_service") == [
+        (1, 0, 40, 'Night\n"first",\n\nshift', 3),
+        (2, 2, 41, "Baker", 3),
+        (3, 3, 42, "\nCook\n", 3),
+    ]
+    assert tuples(spark.read.parquet(output.path("rejected_lines")), "line_no", "reason") == [
+        (6, "unclosed or stray quote"),
+        (11, "age is not an integer"),
+        (12, "unclosed or stray quote"),
+    ]
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, as_if_large):
     (tmp_path / "long.csv").write_text("".join(f"line {number}\r\n" for number in range(1, 3001)))
     (tmp_path / "short.csv").write_text("line 1\n\nline 3")
