@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+_NUMBER_TYPES = "BIGINT|DOUBLE|DECIMAL"
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of a repeated key win in `parse_document`. Spark offers this only as a session setting."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
 
 def parse_document(text: Column) -> Column:
-    """The text as a variant if it is one complete JSON object that repeats no key, else null.
+    """The text as a variant if it is one complete JSON object, else null.
 
     The parser stops at the end of the first value, so the text is wrapped in a list that ends with its own
     checksum. Anything trailing the object then breaks the list or displaces the checksum.
@@ -25,12 +32,12 @@ def text_at(document: Column, *path: str) -> Column:
 
 def number_at(document: Column, *path: str) -> Column:
     """The number at this path of keys."""
-    return _typed(document, path, "BIGINT|DOUBLE|DECIMAL", "double")
+    return _typed(document, path, _NUMBER_TYPES, "double")
 
 
 def count_at(document: Column, *path: str) -> Column:
-    """The whole number at this path of keys."""
-    return _typed(document, path, r"BIGINT|DECIMAL\(\d+,0\)", "bigint")
+    """The whole number at this path of keys, whether it is written as 100, 100.0 or 1e2."""
+    return F.when(number_at(document, *path) % 1 == 0, _typed(document, path, _NUMBER_TYPES, "bigint"))
 
 
 def list_at(document: Column, *path: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenurekit.functions.csv_fields import strict_number
-from tenurekit.functions.json_fields import count_at, list_at, number_at, parse_document, text_at
+from tenurekit.functions.json_fields import accept_repeated_keys, count_at, list_at, number_at, parse_document, text_at
 from tenurekit.operators.evaluation import OUTCOMES
 from tenurekit.operators.pricing import DEFAULT_THRESHOLD
 from tenurekit.sources.reports import HEADINGS
@@ -21,6 +21,7 @@ _EXACT_DECIMAL = "decimal(37, 22)"
 
 def _with_summary(runs: DataFrame) -> DataFrame:
     """Add the parsed `summary`. A generator keeps later filters from repeating the parse."""
+    accept_repeated_keys(runs.sparkSession)
     return runs.select("*", F.explode(F.array(parse_document(F.col("summary_json")))).alias("summary"))
 
 
@@ -103,11 +104,13 @@ def comparison_lines(runs: DataFrame) -> DataFrame:
         (F.col("index") + 1).alias("model_no"),
         F.nullif(cell("model_name"), F.lit("")).alias("model_name"),
         *[strict_number(cell(name)).alias(name) for name in ("train_accuracy", *TEST_MEASURES)],
-        (train - test).alias("overfit_gap"),
+        (train - test).alias("exact_gap"),
     )
+    # Decimals keep equal gaps equal. Numbers too large for them are subtracted as doubles.
+    gap = F.coalesce(F.col("exact_gap").cast("double"), F.col("train_accuracy") - F.col("test_accuracy"))
     run = Window.partitionBy("run_id")
     ranks = {
         "f1_rank": F.row_number().over(run.orderBy(F.desc_nulls_last("f1"), "model_no")),
-        "overfit_rank": F.row_number().over(run.orderBy(F.asc_nulls_last("overfit_gap"), "model_no")),
+        "overfit_rank": F.row_number().over(run.orderBy(F.asc_nulls_last("overfit_gap"), "exact_gap", "model_no")),
     }
-    return measured.withColumns(ranks).withColumn("overfit_gap", F.col("overfit_gap").cast("double"))
+    return measured.withColumn("overfit_gap", gap).withColumns(ranks).drop("exact_gap")
