@@ -64,31 +64,36 @@ def cross_validate(model: Model, training: TrainingSet) -> DataFrame:
     )
 
 
-def compare_models(
-    training: TrainingSet, test: DataFrame, classifiers: Sequence[Classifier] = CLASSIFIERS, in_turn: bool = False
-) -> DataFrame:
+def compare_models(training: TrainingSet, test: DataFrame, classifiers: Sequence[Classifier] = CLASSIFIERS) -> DataFrame:
     """Fit and assess the classifiers, giving `evaluation.leaderboard` with `fit_seconds`.
 
-    `fit_seconds` is the wall time of all of a model's fits, the cross-validation ones included. The models run
-    side by side and so wait for each other's tasks; use `in_turn` when it is their times that are compared.
+    Each model's fit on all records is first timed on its own. The assessments then run side by side.
     """
+    seconds = _fit_seconds(training.without_folds(), classifiers)
     test_cells = stage(count_cells(test, training.spec), "test-cells")
 
-    def assess(order: int, classifier: Classifier) -> tuple[float, DataFrame]:
-        started = time.perf_counter()
-        model = classifier.fit(training)
-        seconds = round(time.perf_counter() - started, 3)
+    def assess(order: int, classifier: Classifier) -> DataFrame:
         test_rows = test_cells if classifier.scores_profiles else test.withColumn("copies", F.lit(1))
         labels = {"model_name": F.lit(classifier.name), "model_order": F.lit(order)}
-        return seconds, stage(_tally(model, training, test_rows).withColumns(labels), "predictions")
+        return stage(_tally(classifier.fit(training), training, test_rows).withColumns(labels), "predictions")
 
     jobs = [partial(assess, order, classifier) for order, classifier in enumerate(classifiers, start=1)]
-    seconds, tallies = zip(*([job() for job in jobs] if in_turn else concurrently(training.spark, jobs)))
-    board = leaderboard(reduce(DataFrame.union, tallies))
-    timed = board.withColumn("fit_seconds", F.element_at(F.lit(list(seconds)), F.col("model_order")))
+    board = leaderboard(reduce(DataFrame.union, concurrently(training.spark, jobs)))
+    timed = board.withColumn("fit_seconds", F.element_at(F.lit(seconds), F.col("model_order")))
     return stage(timed, "leaderboard")
 
 
+def _fit_seconds(training: TrainingSet, classifiers: Sequence[Classifier]) -> list[float]:
+    """The wall time of each fit in turn, after loading the blocks that they share."""
+    training.blocks.rdd.count()
+    seconds = []
+    for classifier in classifiers:
+        started = time.perf_counter()
+        classifier.fit(training)
+        seconds.append(round(time.perf_counter() - started, 3))
+    return seconds
+
+
 def _tally(model: Model, training: TrainingSet, test: DataFrame) -> DataFrame:
     """A model's train, out-of-fold and test predictions from one scoring job, counted by outcome."""
     train = _training_rows(model.classifier, training).withColumn("split", F.explode(F.lit(["train", "cv"])))

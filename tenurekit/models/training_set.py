@@ -8,6 +8,7 @@ summarises each block and adds the summaries up.
 
 from __future__ import annotations
 
+import copy
 import math
 import pickle
 import threading
@@ -145,6 +146,12 @@ class TrainingSet:
             self._blocks = self._blocks or self._spread()
             return self._blocks
 
+    def without_folds(self) -> TrainingSet:
+        """A view that shares these blocks, on which a classifier makes only the fit on all records."""
+        blocks, view = self.blocks, copy.copy(self)
+        view.n_folds, view._blocks = 0, blocks
+        return view
+
     @property
     def held_out(self) -> range:
         """The fold that each fit leaves out, starting with the fit on all records."""

@@ -66,15 +66,12 @@ def select_and_price(
     spark = output.spark
     records = selection.split_records(panel)
     test = selection.side(records, "test")
-
-    def choose() -> tuple[DataFrame, list[selection.Trial]]:
-        with TrainingSet(selection.side(records, "train"), n_folds=N_FOLDS) as training:
-            board = selection.compare_models(training, test, classifiers)
-            winner = classifiers[board.where(F.col("f1_rank") == 1).first().model_order - 1]
-            log.info("Tuning %s, which has the best test F1", winner.name)
-            return board, selection.random_search(winner, training)
-
-    sides, (board, trials) = concurrently(spark, [lambda: _describe_input(panel, records, output), choose])
+    sides = _describe_input(panel, records, output)
+    with TrainingSet(selection.side(records, "train"), n_folds=N_FOLDS) as training:
+        board = selection.compare_models(training, test, classifiers)
+        winner = classifiers[board.where(F.col("f1_rank") == 1).first().model_order - 1]
+        log.info("Tuning %s, which has the best test F1", winner.name)
+        trials = selection.random_search(winner, training)
     model = selection.best_trial(trials).model
     save_model(spark, model, output.path(MODEL_FOLDER))
     assessed = _assess(model, trials, test, PANEL, costs, output, n_importances=10)
@@ -97,13 +94,8 @@ def study_boosting(
     records = selection.split_records(panel, FLAGGED_PANEL)
     test = selection.side(records, "test")
     with TrainingSet(selection.side(records, "train"), FLAGGED_PANEL, N_FOLDS) as training:
-        _, trials = concurrently(
-            output.spark,
-            [
-                lambda: write_comparison(selection.compare_models(training, test, classifiers), output),
-                lambda: selection.random_search(GradientBoosting(), training, space, n_trials),
-            ],
-        )
+        write_comparison(selection.compare_models(training, test, classifiers), output)
+        trials = selection.random_search(GradientBoosting(), training, space, n_trials)
     best = selection.best_trial(trials)
     assessed = _assess(best.model, trials, test, FLAGGED_PANEL, costs, output, n_importances=15)
     findings = assessed["decision"].select(
