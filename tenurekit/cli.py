@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenurekit.functions.risk import ALERT_THRESHOLD
 from tenurekit.operators import profile
 from tenurekit.operators.prepare import MissingColumnsError, entity_history
 from tenurekit.plans import exploration, ingestion, reporting, scoring, training
@@ -31,6 +32,8 @@ OPTIONS = {
     "reports": {"help": "a folder with one sub-folder per training run, or a Parquet table of their reports"},
     "model": {"help": "the folder of the saved model"},
     "output": {"help": "the folder for the results; a rerun replaces them"},
+    "labels": {"help": "display names as (field_name, raw_value, display_label) (Parquet)"},
+    "threshold": {"help": "the probability from which to raise an alert", "type": float, "default": ALERT_THRESHOLD},
     "employee": {"help": "also show this employee's records", "type": int},
     "every": {"help": 'keep running at this interval, such as "1 minute", instead of ending when caught up'},
 }
@@ -52,12 +55,12 @@ def ingest(spark: SparkSession, exports: str, output: OutputFolder) -> None:
 
 def explore(spark: SparkSession, panel: str, output: OutputFolder) -> None:
     """Write the tables of the exploratory study."""
-    _show("Class balance", exploration.explore(read_panel(spark, panel), output)["class_balance"])
+    _show("Class balance", exploration.explore(read_panel(spark, panel, output), output)["class_balance"])
 
 
 def train(spark: SparkSession, panel: str, output: OutputFolder, costs: CostModel) -> None:
     """Compare ten classifiers, then tune, save and price the winner."""
-    run = training.select_and_price(read_panel(spark, panel), output, costs=costs)
+    run = training.select_and_price(read_panel(spark, panel, output), output, costs=costs)
     for table in ("column_profile", "class_balance", "split_summary"):
         _show(table.replace("_", " ").capitalize(), spark.read.parquet(output.path(table)))
     _show("Models", run.summary.selectExpr("inline(metrics)"))
@@ -66,12 +69,12 @@ def train(spark: SparkSession, panel: str, output: OutputFolder, costs: CostMode
 
 def study(spark: SparkSession, panel: str, output: OutputFolder, costs: CostModel) -> None:
     """Add the rule flags and tune gradient boosting over a wide grid."""
-    _show("Findings", training.study_boosting(read_panel(spark, panel), output, costs=costs))
+    _show("Findings", training.study_boosting(read_panel(spark, panel, output), output, costs=costs))
 
 
 def retrain(spark: SparkSession, panel: str, updates: str, model: str, output: OutputFolder) -> None:
     """Merge the feed into the panel and replace the saved model."""
-    training.retrain(read_panel(spark, panel), spark.read.parquet(updates), model, output)
+    training.retrain(read_panel(spark, panel, output), spark.read.parquet(updates), model, output)
 
 
 def score_uploads(spark: SparkSession, uploads: str, model: str, output: OutputFolder, costs: CostModel) -> None:
@@ -84,13 +87,23 @@ def score_uploads(spark: SparkSession, uploads: str, model: str, output: OutputF
 
 def score_profiles(spark: SparkSession, requests: str, panel: str, model: str, output: OutputFolder) -> None:
     """Validate and score single-profile requests."""
-    answers = scoring.answer_requests(spark.read.parquet(requests), read_panel(spark, panel), model)
+    answers = scoring.answer_requests(spark.read.parquet(requests), read_panel(spark, panel, output), model)
     output.write_table("answers", answers)
 
 
-def risk_report(spark: SparkSession, scored: str, output: OutputFolder, costs: CostModel) -> None:
+def risk_report(
+    spark: SparkSession, scored: str, output: OutputFolder, costs: CostModel, labels: str | None = None
+) -> None:
     """Write the risk report of every scored staff list."""
-    reporting.risk_report(spark.read.parquet(scored), output, costs)
+    reporting.risk_report(spark.read.parquet(scored), output, costs, spark.read.parquet(labels) if labels else None)
+
+
+def recommend(
+    spark: SparkSession, scored: str, output: OutputFolder, costs: CostModel, threshold: float = ALERT_THRESHOLD
+) -> None:
+    """Decide who gets an interview and a retention budget."""
+    budgets = reporting.retention_plan(spark.read.parquet(scored), output, threshold, costs)
+    _show("In all", budgets.groupBy().sum("n_alerts", "budget"))
 
 
 def executive_report(spark: SparkSession, reports: str, output: OutputFolder) -> None:
@@ -110,7 +123,7 @@ def follow_requests(
 ) -> None:
     """Answer profile requests as they arrive."""
     stream = read_stream(spark, requests, "profile_requests")
-    scores.request_answers(stream, read_panel(spark, panel), model, output).start(every).awaitTermination()
+    scores.request_answers(stream, read_panel(spark, panel, output), model, output).start(every).awaitTermination()
 
 
 def follow_uploads(spark: SparkSession, uploads: str, output: OutputFolder, every: str | None = None) -> None:
@@ -133,7 +146,7 @@ def follow_panel(
 ) -> None:
     """Keep a stored panel current from the feed."""
     stream = read_stream(spark, updates, "panel_updates")
-    records.panel_upserts(stream, read_panel(spark, panel), output).start(every).awaitTermination()
+    records.panel_upserts(stream, read_panel(spark, panel, output), output).start(every).awaitTermination()
 
 
 def follow_rates(spark: SparkSession, updates: str, output: OutputFolder, every: str | None = None) -> None:
@@ -151,6 +164,7 @@ COMMANDS = (
     score_uploads,
     score_profiles,
     risk_report,
+    recommend,
     executive_report,
     dashboard,
     follow_requests,

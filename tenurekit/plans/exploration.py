@@ -59,6 +59,7 @@ def _analyses(segments: DataFrame, careers: DataFrame) -> dict[str, DataFrame]:
         "top_cities": rates.ranked_rates(segments, "city_name", TOP_SEGMENTS, MIN_CITY_RECORDS),
         "top_job_titles": rates.ranked_rates(segments, "job_title", TOP_SEGMENTS),
         "hotspots": rates.hotspots(segments, "department_name", "city_name", TOP_SEGMENTS),
+        "hotspots_wide": rates.hotspots_wide(segments, "department_name", "city_name", TOP_SEGMENTS),
         "histograms": distributions.histogram(careers, CAREER_COLUMNS, status, HISTOGRAM_WIDTH),
         "box_stats": distributions.box_stats(careers, CAREER_COLUMNS, status),
         "age_tenure_grid": distributions.density_grid(careers, *CAREER_COLUMNS, status),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tenurekit.operators import archive, pricing, risk
 from tenurekit.operators.evaluation import leaderboard
+from tenurekit.operators.prepare import with_display_labels
 from tenurekit.runtime import concurrently, stage
 from tenurekit.sources.outputs import OutputFolder
 from tenurekit.sources.reports import write_summary
@@ -18,19 +19,32 @@ SCORED_FILE = "scored_staff.csv"
 REPORTED_MODELS = 7
 
 
-def risk_report(scored: DataFrame, output: OutputFolder, costs: CostModel = COSTS) -> DataFrame:
-    """Write the headlines, the breakdowns and the download of each scored list, and return the headlines."""
+def risk_report(
+    scored: DataFrame, output: OutputFolder, costs: CostModel = COSTS, labels: DataFrame | None = None
+) -> DataFrame:
+    """Write the headlines, the breakdowns and the download of each scored list, and return the headlines.
+
+    With a table of (field_name, raw_value, display_label), the download also carries the display names.
+    """
+    shown = scored if labels is None else with_display_labels(scored, labels)
     headlines, *_ = concurrently(
         output.spark,
         [
             lambda: output.write_table("headline_figures", risk.headline_figures(scored, costs=costs)),
             lambda: risk_breakdowns(scored, output),
-            lambda: output.write_csv(SCORED_FILE, risk.with_risk(scored)),
+            lambda: output.write_csv(SCORED_FILE, risk.with_risk(shown)),
         ],
     )
     return headlines
 
 
+def retention_plan(scored: DataFrame, output: OutputFolder, threshold: float, costs: CostModel = COSTS) -> DataFrame:
+    """Write the `decisions` for all scores, and write and return each list's alerts and total in `budgets`."""
+    decisions = output.write_table("decisions", risk.recommend(scored, threshold, costs))
+    totals = decisions.groupBy("batch_id").agg(F.count_if("alert").alias("n_alerts"), F.sum("budget").alias("budget"))
+    return output.write_table("budgets", totals)
+
+
 def risk_breakdowns(scored: DataFrame, output: OutputFolder, batch: str = "batch_id", row_id: str = "row_id") -> None:
     """Write each list's `band_counts`, `class_profiles`, `top_segments` and `priority_list`."""
     tables = {

@@ -19,8 +19,7 @@ from tenurekit.spec import COSTS, PANEL, CostModel
 DOWNLOAD_FILE = "scored_uploads.csv"
 RISK_COLUMNS = ("risk_class", "risk_pct", "risk_band")
 
-# The download gives the commonest extra columns of the uploads their own place and packs the others into one.
-OWN_EXTRA_COLUMNS = 32
+# Uploads differ in their other columns, so the download holds those as a JSON list of [name, value] pairs.
 OTHER_COLUMNS = "other_columns"
 
 
@@ -29,8 +28,8 @@ def score_uploads(
 ) -> DataFrame:
     """Score uploaded staff lists with the saved model and return every line of the complete uploads.
 
-    Writes the download, each upload's `upload_figures`, the `refused_uploads` with the columns that they lack,
-    and the `unscored_lines` with the reason.
+    Writes the download, each upload's `previews` and `upload_figures`, the `refused_uploads` with the columns that
+    they lack, and the `unscored_lines` with the reason.
     """
     model = load_model(output.spark, model_folder)
     scored = F.col("scored")
@@ -43,6 +42,7 @@ def score_uploads(
     }
     rows = stage(rows.withColumns(outcome), "scored-uploads")
     tables = {
+        "previews": intake.first_lines(lines, "upload_id"),
         "refused_uploads": intake.check_uploads(lines).where(~F.col("complete")).drop("complete"),
         "unscored_lines": rows.where(~scored).select("upload_id", "line_no", "line_text", "reason"),
         "upload_figures": headline_figures(rows.where(scored), "upload_id", costs),
@@ -60,19 +60,10 @@ def score_uploads(
 def _download(rows: DataFrame) -> DataFrame:
     """All input columns of the scored lines, under the uploads' own spellings, and their risk."""
     given = ["upload_id", "line_no", *PROFILE_FIELDS]
-    common = rows.select(F.explode("extra_names").alias("name")).where(F.col("name").rlike(r"\A\w[\w ]*\z"))
-    taken = {name.lower() for name in (*given, OTHER_COLUMNS, *RISK_COLUMNS)}
-    places = {}
-    for name, _ in common.groupBy("name").count().orderBy(F.desc("count"), "name").take(OWN_EXTRA_COLUMNS):
-        if name.lower() not in taken:
-            taken.add(name.lower())
-            places[name] = (F.array_position("extra_names", name) - 1).cast("int")
     pairs = F.zip_with("extra_names", "extra_values", lambda name, value: F.array(name, value))
-    others = F.filter(pairs, lambda _, place: ~place.isin(list(places.values())))
     return rows.select(
         *[F.col(name).alias(header_name(name)) for name in given],
-        *[F.get("extra_values", place).alias(name) for name, place in places.items()],
-        F.nullif(F.to_json(others), F.lit("[]")).alias(OTHER_COLUMNS),
+        F.nullif(F.to_json(pairs), F.lit("[]")).alias(OTHER_COLUMNS),
         *RISK_COLUMNS,
     )
 

@@ -19,7 +19,7 @@ from tenurekit.queries import attrition, sql_definitions
 from tenurekit.sources.outputs import OutputFolder
 from tenurekit.sources.tables import read_table, table_path
 from tests import brute_force, made_up
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.support import assert_same_rows, frame, run_sql, tuples
 
 SMALL_BOOSTER = GradientBoosting(n_trees=6, learning_rate=0.5)
 
@@ -111,7 +111,7 @@ def test_upload_scoring_writes_the_download_and_explains_the_rest(spark, awkward
 
     download = {(int(row["upload_id"]), int(row["line_no"])): row for row in csv_rows(output, scoring.DOWNLOAD_FILE)}
     assert sorted(download) == tuples(lines.where("scored"), "upload_id", "line_no")
-    assert (download[1, 2003]["EmployeeID"], download[1, 2003]["note"]) == ("1", 'said "later", twice')
+    assert dict(json.loads(download[1, 2003]["other_columns"])) == {"EmployeeID": "1", "note": 'said "later", twice'}
     others = [["age", "second"], ["", "unnamed"], ["Age", "third"], ["risk_pct", "fourth"]]
     assert json.loads(download[5, 2003]["other_columns"]) == others
 
@@ -121,6 +121,20 @@ def test_upload_scoring_writes_the_download_and_explains_the_rest(spark, awkward
     assert {"no value for age", "age is not an integer", "unclosed or stray quote"} <= reasons
 
 
+def test_an_upload_reads_back_the_same_alone_or_beside_others(spark, awkward, model_folder, output):
+    extras = [[name, f"{name}!"] for name in ("e-mail", "Größe", *(f"extra{number}" for number in range(40)))]
+    names, values = zip(*extras)
+    texts = [",".join([made_up.PROFILE_HEADER, *names]), ",".join([made_up.PROFILE_LINE, *values])]
+    wide = frame(spark, "upload_lines", [{"upload_id": 77, "line_no": n, "line_text": t} for n, t in enumerate(texts)])
+    downloads = []
+    for lines in (wide, wide.union(read_table(spark, awkward, "upload_lines"))):
+        scoring.score_uploads(lines, model_folder, output)
+        downloads += [row for row in csv_rows(output, scoring.DOWNLOAD_FILE) if row["upload_id"] == "77"]
+    alone, beside_others = downloads
+    assert alone == beside_others and json.loads(alone["other_columns"]) == extras
+    assert tuples(written(output, "previews").where("upload_id = 77"), "row_no", "line_text") == list(enumerate(texts))
+
+
 def test_only_valid_requests_are_answered_with_a_risk(spark, awkward, panel, model_folder):
     answers = scoring.answer_requests(read_table(spark, awkward, "profile_requests"), panel, model_folder).collect()
     assert sorted(row.request_id for row in answers) == list(range(140))
@@ -148,6 +162,22 @@ def test_the_risk_report_tables_agree_with_its_headlines(spark, awkward, output)
     assert len(csv_rows(output, reporting.SCORED_FILE)) == 400
 
 
+def test_the_risk_report_can_show_display_names(awkward, output):
+    tables = ["--scored", table_path(awkward, "scored_staff"), "--labels", table_path(awkward, "value_labels")]
+    assert main(["risk-report", *tables, "--output", output.root]) == 0
+    shown = {int(row["row_id"]): row for row in csv_rows(output, reporting.SCORED_FILE)}
+    for row in run_sql(sql_definitions()["display_labels"], awkward).to_pylist():
+        assert all(shown[row["row_id"]][name] == (row[name] or "") for name in row if name.endswith("_label"))
+
+
+def test_recommendations_budget_one_action_per_alert(awkward, output):
+    options = ["--scored", table_path(awkward, "scored_staff"), "--threshold", "0.4", "--costs", "900", "50", "0.5"]
+    assert main(["recommend", *options, "--output", output.root]) == 0
+    alerts = [(row["row_id"],) for row in made_up.tables()["scored_staff"] if (row["probability"] or 0) >= 0.4]
+    assert tuples(written(output, "decisions").where("next_step = 'retention_interview'"), "row_id") == alerts
+    assert written(output, "budgets").agg(F.sum("budget")).first()[0] == 50 * len(alerts)
+
+
 def test_the_dashboard_names_runs_without_a_comparison(awkward, output):
     assert main(["dashboard", "--reports", table_path(awkward, "run_reports"), "--output", output.root]) == 0
     assert tuples(written(output, "runs_without_comparison")) == [(13,), (14,)]
@@ -164,6 +194,10 @@ def test_the_study_reads_the_same_figures_from_its_cubes_as_from_the_panel(spark
     }
     for table, name in definitions.items():
         assert_same_rows(tables[table], run_sql(sql_definitions()[name], awkward))
+    wide = tables["hotspots_wide"].toPandas().set_index("department_name").stack()
+    assert {(row, column.split(" ", 1)[1], rate) for (row, column), rate in wide.dropna().items()} == set(
+        tuples(tables["hotspots"].dropna(), "department_name", "city_name", "rate_pct")
+    )
     assert_same_rows(tables["welch_tests"], attrition.welch_t_test(spark, awkward))
     assert_same_rows(tables["chi_square_tests"], attrition.chi_square_test(spark, awkward))
 
