@@ -161,31 +161,35 @@ class _Reader:
     page_chars: int
 
     def read(self, token: Token, term: Term | None, in_article: bool) -> _Content:
-        in_article |= token.tag in ("article", "main")
+        in_article |= token.tag == "article"
         parts = []
         for child, child_term in zip(token.children, wrappers.match(term.children if term else [], token.children)):
             if child.tag == TEXT:
-                if self._is_slot_text(child, child_term, token):
+                if self._is_content(child, child_term, token.tag, in_article):
                     own = child_term or Term(TEXT, chars=len(child.text), linked=child.linked)
                     parts.append(_Content(child, [], (own.chars - own.linked) / own.seen))
-            elif not self._is_furniture(child, in_article):
+            elif not self._is_furniture(child, token.tag, in_article):
                 if (content := self.read(child, child_term, in_article)).parts:
                     parts.append(content)
         return _Content(token, parts, sum(part.weight for part in parts))
 
-    def _is_slot_text(self, token: Token, term: Term | None, parent: Token) -> bool:
+    def _is_content(self, token: Token, term: Term | None, parent_tag: str, in_article: bool) -> bool:
+        """Template text and link lists are not. An article keeps its headings, and paragraphs that are links."""
+        if in_article and parent_tag in HEADINGS:
+            return True
         if term and term.is_template and term.seen >= MIN_TEMPLATE_SHARE * self.host_pages:
             return False
         usually_links = term is None or term.linked > MAX_LINK_SHARE * term.chars
-        return parent.tag == "h1" or not (usually_links and token.linked > MAX_LINK_SHARE * len(token.text))
+        is_link_list = usually_links and token.linked > MAX_LINK_SHARE * len(token.text)
+        return not is_link_list or parent_tag == "h1" or (in_article and parent_tag == "p")
 
-    def _is_furniture(self, token: Token, in_article: bool) -> bool:
+    def _is_furniture(self, token: Token, parent_tag: str, in_article: bool) -> bool:
         """An article's own header is no furniture, nor is a form or a misleading name around most of the page."""
         claims = FURNITURE_NAMES.intersection(token.names) | FURNITURE_TAGS.intersection([token.tag])
         if not claims:
             return False
         tags = {inner.tag for inner in token.walk()}
-        if claims == {"header"} and in_article and not tags.isdisjoint(HEADINGS):
+        if claims == {"header"} and (in_article or parent_tag == "main") and not tags.isdisjoint(HEADINGS):
             return False
         is_large = 2 * sum(len(inner.text) for inner in token.walk()) > self.page_chars
         may_wrap = token.tag == "form" or token.tag not in FURNITURE_TAGS

@@ -85,6 +85,11 @@ def test_copies_of_an_article_do_not_make_it_template():
     assert main_text(page, wrapper_for(*[page] * 9)) == "Title\nThe one and only article of this site"
 
 
+def test_an_article_keeps_its_standing_headings_and_linked_paragraphs():
+    pages = [f"<article><h2>Method</h2><p><a href=x>{prose(n, 9)}</a></p><div>Print</div></article>" for n in range(5)]
+    assert main_text(pages[0], wrapper_for(*pages)) == f"Method\n{prose(0, 9)}"
+
+
 def test_each_host_gets_its_own_wrapper_however_its_pages_are_spread(spark, monkeypatch, as_if_large):
     monkeypatch.setattr("tenurekit.llm.html_extraction.FAN_IN", 2)
     sites = {"plain.test": unmarked_site, "Marked.test": marked_site}
