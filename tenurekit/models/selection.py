@@ -64,12 +64,17 @@ def cross_validate(model: Model, training: TrainingSet) -> DataFrame:
     )
 
 
-def compare_models(training: TrainingSet, test: DataFrame, classifiers: Sequence[Classifier] = CLASSIFIERS) -> DataFrame:
-    """Fit and assess the classifiers, giving `evaluation.leaderboard` with `fit_seconds`.
+def compare_models(
+    training: TrainingSet,
+    test: DataFrame,
+    classifiers: Sequence[Classifier] = CLASSIFIERS,
+    seconds: list[float] | None = None,
+) -> DataFrame:
+    """Fit and assess the classifiers side by side, giving `evaluation.leaderboard` with `fit_seconds`.
 
-    Each model's fit on all records is first timed on its own. The assessments then run side by side.
+    Those come from `time_fits` beforehand. Pass them as `seconds` if other work runs beside the comparison.
     """
-    seconds = _fit_seconds(training.without_folds(), classifiers)
+    seconds = seconds or time_fits(training, classifiers)
     test_cells = stage(count_cells(test, training.spec), "test-cells")
 
     def assess(order: int, classifier: Classifier) -> DataFrame:
@@ -83,8 +88,9 @@ def compare_models(training: TrainingSet, test: DataFrame, classifiers: Sequence
     return stage(timed, "leaderboard")
 
 
-def _fit_seconds(training: TrainingSet, classifiers: Sequence[Classifier]) -> list[float]:
-    """The wall time of each fit in turn, after loading the blocks that they share."""
+def time_fits(training: TrainingSet, classifiers: Sequence[Classifier] = CLASSIFIERS) -> list[float]:
+    """The wall time of each classifier's fit on all records, one after another, once the blocks are loaded."""
+    training = training.without_folds()
     training.blocks.rdd.count()
     seconds = []
     for classifier in classifiers:

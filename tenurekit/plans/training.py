@@ -94,8 +94,14 @@ def study_boosting(
     records = selection.split_records(panel, FLAGGED_PANEL)
     test = selection.side(records, "test")
     with TrainingSet(selection.side(records, "train"), FLAGGED_PANEL, N_FOLDS) as training:
-        write_comparison(selection.compare_models(training, test, classifiers), output)
-        trials = selection.random_search(GradientBoosting(), training, space, n_trials)
+        seconds = selection.time_fits(training, classifiers)
+        _, trials = concurrently(
+            output.spark,
+            [
+                lambda: write_comparison(selection.compare_models(training, test, classifiers, seconds), output),
+                lambda: selection.random_search(GradientBoosting(), training, space, n_trials),
+            ],
+        )
     best = selection.best_trial(trials)
     assessed = _assess(best.model, trials, test, FLAGGED_PANEL, costs, output, n_importances=15)
     findings = assessed["decision"].select(
