@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import json
+import math
 from pathlib import Path
 
 import pytest
@@ -173,7 +174,8 @@ def test_the_risk_report_can_show_display_names(awkward, output):
 def test_recommendations_budget_one_action_per_alert(awkward, output):
     options = ["--scored", table_path(awkward, "scored_staff"), "--threshold", "0.4", "--costs", "900", "50", "0.5"]
     assert main(["recommend", *options, "--output", output.root]) == 0
-    alerts = [(row["row_id"],) for row in made_up.tables()["scored_staff"] if (row["probability"] or 0) >= 0.4]
+    scored = made_up.tables()["scored_staff"]
+    alerts = sorted((row["row_id"],) for row in scored if 0.4 <= (row["probability"] or 0) < math.inf)
     assert tuples(written(output, "decisions").where("next_step = 'retention_interview'"), "row_id") == alerts
     assert written(output, "budgets").agg(F.sum("budget")).first()[0] == 50 * len(alerts)
 
