@@ -13,13 +13,20 @@ from xxhash import xxh3_64_intdigest
 SLICE_BYTES = 2 << 20
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Slices of about `SLICE_BYTES` of whole rows, each with its `text` column as UTF-8. Null is the empty text."""
+def row_slices(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Slices of whole rows with up to about this many bytes in their `text` column."""
     for batch in batches:
-        texts = batch["text"].cast(pa.large_binary()).fill_null(b"")
-        ends = np.cumsum(pc.binary_length(texts).to_numpy())
-        for start, stop in pairwise(run_bounds(ends // SLICE_BYTES)):
-            yield batch[start:stop], texts[start:stop].to_pylist()
+        ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
+        for start, stop in pairwise(run_bounds(ends // text_bytes)):
+            yield batch[start:stop]
+
+
+def text_slices(
+    batches: Iterable[pa.RecordBatch], text_bytes: int = SLICE_BYTES
+) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Small slices of rows, each with its `text` column as UTF-8. Null is the empty text."""
+    for rows in row_slices(batches, text_bytes):
+        yield rows, rows["text"].cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
 def word_hashes(text: bytes) -> np.ndarray:

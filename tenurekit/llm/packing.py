@@ -6,28 +6,31 @@ slot by its rank among the pieces of its length, so the packing is global althou
 
 from __future__ import annotations
 
+import struct
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import pairwise
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tenurekit.llm.arrays import text_slices
+from tenurekit.llm.arrays import SLICE_BYTES, row_slices
 from tenurekit.llm.packing_plan import Bins, plan_bins
 from tenurekit.operators.ordering import with_rank
 from tenurekit.runtime import ship_package, stage
 
-CACHED_WORDS = 500_000
-WORDS_PER_CALL = 2_000
+VOCABULARY_SPAN_BYTES = 32 << 20
+ROWS_PER_JOIN = 500
 
-_ID = np.dtype("<u4")
+_STOPS = "[.,!?;:]"
+_ID_BYTES = 4
 _PIECES = "piece int, start bigint, length bigint, token_ids binary"
 _SLOT_COLUMNS = ("slot_length", "first_rank", "last_rank", "copies", "first_sequence", "first_offset")
 
@@ -36,8 +39,9 @@ _SLOT_COLUMNS = ("slot_length", "first_rank", "last_rank", "copies", "first_sequ
 class Packing:
     """Documents become the ids of a `tokenizers` file followed by `end_id`, in sequences of at most `capacity`.
 
-    Set `wordwise` for a tokenizer that drops white space and never looks across it; each word is then encoded once
-    per task. Pieces above `large_share` of the capacity are rounded up within `groups` groups for planning.
+    Set `wordwise` for a tokenizer that lower-cases, splits at white space and between letters and punctuation, and
+    leaves the letters a to z as they are; each word is then encoded once for many texts. Pieces above `large_share`
+    of the capacity are rounded up within `groups` groups for planning.
     """
 
     tokenizer_file: str
@@ -63,9 +67,11 @@ def cut_pieces(docs: DataFrame, packing: Packing) -> DataFrame:
     definition = docs.sparkSession.sparkContext.broadcast(Path(packing.tokenizer_file).read_text(encoding="utf-8"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = (_WordEncoder if packing.wordwise else _TextEncoder)(_load_tokenizer(definition.value))
-        for rows, texts in text_slices(batches):
-            yield _pieces(rows["doc_id"], encoder.encode(texts), packing)
+        tokenizer, encode = _load_tokenizer(definition.value), _encode_by_word if packing.wordwise else _encode_whole
+        for span in row_slices(batches, VOCABULARY_SPAN_BYTES):
+            encoded = encode(tokenizer, span["text"].fill_null(""))
+            for rows in row_slices([span], SLICE_BYTES):
+                yield _pieces(rows["doc_id"], islice(encoded, len(rows)), packing)
 
     return docs.select("doc_id", "text").mapInArrow(cut, f"{docs.select('doc_id').schema.toDDL()}, {_PIECES}")
 
@@ -111,7 +117,7 @@ def _slots(plan: list[Bins]) -> pa.Table:
 
 
 def _pieces(doc_ids: pa.Array, encoded: Iterable[bytes], packing: Packing) -> pa.RecordBatch:
-    end, width = np.array(packing.end_id, _ID).tobytes(), packing.capacity * _ID.itemsize
+    end, width = _packed([packing.end_id]), packing.capacity * _ID_BYTES
     cuts = [
         (row, start // width, ids[start : start + width])
         for row, ids in enumerate(text_ids + end for text_ids in encoded)
@@ -123,7 +129,7 @@ def _pieces(doc_ids: pa.Array, encoded: Iterable[bytes], packing: Packing) -> pa
             "doc_id": doc_ids.take(rows),
             "piece": np.int32(numbers),
             "start": np.int64(numbers) * packing.capacity,
-            "length": [len(ids) // _ID.itemsize for ids in token_ids],
+            "length": [len(ids) // _ID_BYTES for ids in token_ids],
             "token_ids": token_ids,
         }
     )
@@ -137,36 +143,43 @@ def _load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-class _TextEncoder:
-    """Encodes each text as a whole."""
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        encodings = (self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False) for text in texts)
-        return [np.array(encoding.ids, _ID).tobytes() for encoding in encodings]
+def _ids(tokenizer: Tokenizer, text: bytes) -> bytes:
+    return _packed(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
 
-class _WordEncoder:
-    """Encodes the words that it has not met lately, and puts texts together from remembered ids."""
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[bytes]:
+    return (_ids(tokenizer, text.as_py()) for text in texts.cast(pa.large_binary()))
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
-        self._ids_of: dict[bytes, bytes] = {}
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        if len(self._ids_of) > CACHED_WORDS:
-            self._ids_of.clear()
-        split = [text.split() for text in texts]
-        unknown = list(set().union(*split).difference(self._ids_of))
-        for start in range(0, len(unknown), WORDS_PER_CALL):
-            self._learn(unknown[start : start + WORDS_PER_CALL])
-        return [b"".join(map(self._ids_of.__getitem__, words)) for words in split]
+def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[bytes]:
+    """Encode each different word once. Words that differ only in case or closing punctuation share their stem's ids."""
+    model = tokenizer.model
 
-    def _learn(self, words: list[bytes]) -> None:
-        spelt = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(spelt, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, _ID).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * _ID.itemsize
-        self._ids_of.update(zip(words, (ids[start:stop] for start, stop in pairwise(bounds.tolist()))))
+    def encode_stem(stem: bytes) -> bytes:
+        is_plain = stem.isalpha() and stem.islower()
+        return _packed([token.id for token in model.tokenize(stem.decode())]) if is_plain else _ids(tokenizer, stem)
+
+    def encode_stems(stems: pa.Array) -> pa.Array:
+        return pa.array(list(map(encode_stem, stems.cast(pa.binary()).to_pylist())), pa.binary())
+
+    def encode_words(words: pa.Array) -> pa.Array:
+        respelt = pc.replace_substring_regex(pc.ascii_lower(words), f"([a-z])({_STOPS})", r"\1 \2")
+        stemmed = pc.if_else(pc.match_substring_regex(words, rf"^\pL+{_STOPS}*$"), respelt, words)
+        return pa.chunked_array(list(_from_distinct_words(stemmed, encode_stems)), pa.binary()).combine_chunks()
+
+    return (ids for some in _from_distinct_words(texts, encode_words) for ids in some.to_pylist())
+
+
+def _from_distinct_words(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> Iterator[pa.Array]:
+    """The texts' ids, a few rows at a time, put together from the ids of their different words."""
+    split = pc.ascii_split_whitespace(texts)
+    words = split.values.dictionary_encode()
+    split = pa.ListArray.from_arrays(split.offsets, words.indices)
+    encoded = encode(words.dictionary)
+    for start in range(0, len(split), ROWS_PER_JOIN):
+        some = pa.concat_arrays([split[start : start + ROWS_PER_JOIN]])
+        yield pc.binary_join(pa.ListArray.from_arrays(some.offsets, encoded.take(some.values)), b"")

@@ -40,6 +40,7 @@ def assert_tightly_packed(pieces, capacity):
 
 def test_the_query_packs_every_token_once(spark, tmp_path):
     rows = [(row["doc_id"], row["text"]) for row in corpus.sample_table("documents").to_pylist()] + odd_rows()
+    rows.append((-1, "a ^ b^ ^^ x^2 ^ <|ENDOFTEXT|> Stop. STOP?! Été, été. It'S a.'s"))
     pieces = queries.packed_sequences(spark, corpus.data_folder(tmp_path, documents=documents(rows))).collect()
     expected = Counter((*piece[:4], zlib.crc32(piece[4])) for piece in plain_pieces(rows, queries.word_packing()))
     assert Counter(piece[:5] for piece in pieces) == expected
