@@ -30,6 +30,9 @@ KEYS_PER_FLUSH = 2_000_000
 MAX_ORDER = 6
 ALPHABET = 256
 
+# Every byte of text takes several 8-byte numbers while it is worked on, so the slices are short.
+SLICE_BYTES = 512 << 10
+
 # UTF-8 never uses this byte. It fills the context before a text and is the symbol that ends it.
 _BOUNDARY = b"\xff"
 # A gram's key is a 1 followed by its bytes, so it is positive. A word's key is its hash with the sign bit set.
@@ -173,7 +176,7 @@ def _word_keys(text: bytes) -> np.ndarray:
 def _count(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     """Count a task's keys in a sorted array, passing it on whenever it outgrows `KEYS_PER_FLUSH`."""
     keys = counts = nothing = np.empty(0, np.int64)
-    for _, texts in text_slices(batches):
+    for _, texts in text_slices(batches, SLICE_BYTES):
         occurrences = np.concatenate([part for text in texts for part in (_gram_keys(text, order), _word_keys(text))])
         new_keys, new_counts = np.unique(occurrences, return_counts=True)
         slots = np.searchsorted(keys, new_keys)
@@ -200,7 +203,7 @@ def _score_head(
         owners = np.searchsorted(np.cumsum(lengths), missing, "right")
         return lengths, range_sums(log_p[slots], lengths), keys[missing], owners
 
-    for rows, texts in text_slices(batches):
+    for rows, texts in text_slices(batches, SLICE_BYTES):
         n_tokens, base_scores, tail_words, word_owners = look_up([_word_keys(text) for text in texts])
         _, scores, tail_grams, gram_owners = look_up([_gram_keys(text, order) for text in texts])
         owners = np.concatenate([word_owners, gram_owners])
