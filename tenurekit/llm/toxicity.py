@@ -1,13 +1,13 @@
 """Scoring toxicity with a bag of subword embeddings under a linear softmax.
 
-A word is its character n-grams and itself, each hashed to an embedding. A text is the mean of the embeddings of
-its different words, and a softmax reads the class from it. Embeddings and softmax are trained together, and an unseen
+A word is its character n-grams and itself, each hashed to an embedding. A text is the mean of all its
+embeddings, and a softmax reads the class from it. Embeddings and softmax are trained together, and an unseen
 misspelling scores like the word it resembles because they share most of their n-grams.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import count
@@ -29,6 +29,7 @@ BUCKET_BITS = 18
 NEUTRAL_SUBWORDS = 300
 
 _WORDS_PER_BLOCK = 20_000
+_PRIOR_COUNT, _MIN_EVIDENCE = 2.0, 1e-6
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -104,19 +105,32 @@ def fit(texts: Sequence[bytes], toxic: np.ndarray, training: Training = Training
     )
     bags, toxic = SubwordBags(texts), toxic.astype(np.int64)
     shares, signs = 0.5 / np.bincount(toxic)[toxic], np.float32([-1, 1])
-    embeddings, weights, biases = (_Adam(values, training.learning_rate) for values in vars(model).values())
+    evidence, rate = _evidence(bags, toxic), training.learning_rate
+    embeddings = _Adam(model.embeddings, rate * evidence, training.shrinkage / evidence)
+    weights, biases = _Adam(model.weights, rate), _Adam(model.biases, rate)
     for _ in range(training.steps):
         errors = model.chances(bags) - toxic
         belief = 1 - np.abs(errors)
         errors *= shares * belief / (belief + training.label_doubt)
         bucket_errors = bags.spread(errors).astype(np.float32)
         weight_gradient = np.outer(signs, bucket_errors @ model.embeddings)
-        embeddings.step(np.outer(bucket_errors, model.direction), training.shrinkage)
+        embeddings.step(np.outer(bucket_errors, model.direction))
         weights.step(weight_gradient)
         biases.step(signs * errors.sum())
     return model
 
 
+def _evidence(bags: SubwordBags, toxic: np.ndarray) -> np.ndarray:
+    """Per bucket, the squared log ratio of its smoothed counts in the two classes.
+
+    One-sided subwords learn faster and shrink less, which matters most when labels are few.
+    """
+    in_toxic, in_clean = bags.counts(toxic), bags.counts(1 - toxic)
+    expected = in_clean * in_toxic.sum() / max(in_clean.sum(), 1)
+    ratio = (in_toxic + _PRIOR_COUNT) / (expected + _PRIOR_COUNT)
+    return np.maximum(np.log(ratio) ** 2, _MIN_EVIDENCE, dtype=np.float32)[:, None]
+
+
 def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     """(draw, toxic, text) for the texts that come first in a seeded order, while their class has room."""
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")).dropna()
@@ -133,13 +147,17 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) ->
 
 
 class SubwordBags:
-    """Texts as sets of words, and the different words as subword buckets: two small factors of one large matrix."""
+    """Texts as counts of words, and the different words as subword buckets: two small factors of one large matrix."""
 
     def __init__(self, texts: Sequence[bytes]) -> None:
         numbers: dict[bytes, int] = defaultdict(count().__next__)
-        words = [np.fromiter(map(numbers.__getitem__, dict.fromkeys(text.split())), np.int32) for text in texts]
-        self._lengths = np.array([len(part) for part in words], np.int64)
-        self._words, self._n_words = np.concatenate([np.empty(0, np.int32), *words]), len(numbers)
+        words, repeats = [np.empty(0, np.int32)], [np.empty(0, np.float32)]
+        for counted in (Counter(text.split()) for text in texts):
+            words.append(np.fromiter(map(numbers.__getitem__, counted), np.int32))
+            repeats.append(np.fromiter(counted.values(), np.float32))
+        self._lengths = np.array([len(part) for part in words[1:]], np.int64)
+        self._words, self._n_words = np.concatenate(words), len(numbers)
+        self._repeats = np.concatenate(repeats)
         vocabulary = list(numbers)
         firsts = range(0, len(vocabulary), _WORDS_PER_BLOCK)
         self._blocks = {first: _subwords(vocabulary[first : first + _WORDS_PER_BLOCK]) for first in firsts}
@@ -152,15 +170,22 @@ class SubwordBags:
 
     def spread(self, text_values: np.ndarray) -> np.ndarray:
         """The transpose of `means`: each bucket's sum of the texts' values, weighted by its share in each text."""
+        return self._by_bucket(np.repeat(text_values / self._sizes, self._lengths) * self._repeats)
+
+    def counts(self, chosen: np.ndarray) -> np.ndarray:
+        """How often each bucket occurs in the different words of the chosen texts."""
+        return self._by_bucket(np.repeat(chosen.astype(float), self._lengths))
+
+    def _by_bucket(self, entries: np.ndarray) -> np.ndarray:
         by_word, totals = np.zeros(self._n_words), np.zeros(1 << BUCKET_BITS)
-        np.add.at(by_word, self._words, np.repeat(text_values / self._sizes, self._lengths))
+        np.add.at(by_word, self._words, entries)
         for first, (buckets, lengths) in self._blocks.items():
             np.add.at(totals, buckets, np.repeat(by_word[first : first + _WORDS_PER_BLOCK], lengths))
         return totals
 
     def _sums(self, bucket_values: np.ndarray) -> np.ndarray:
         by_block = [range_sums(bucket_values.take(buckets), lengths) for buckets, lengths in self._blocks.values()]
-        return range_sums(np.concatenate([np.empty(0), *by_block])[self._words], self._lengths)
+        return range_sums(np.concatenate([np.empty(0), *by_block])[self._words] * self._repeats, self._lengths)
 
 
 def _subwords(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -186,22 +211,23 @@ def _subwords(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Adam:
-    """Updates an array in place, with one step size per row."""
+    """Updates an array in place, with one step size per row. The rate and the shrinkage may differ by row too."""
 
     _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.99, 1e-8
 
-    def __init__(self, values: np.ndarray, rate: float) -> None:
-        self._values, self._rate, self._steps = values, rate, 0
+    def __init__(self, values: np.ndarray, rate: np.ndarray | float, shrinkage: np.ndarray | float = 0.0) -> None:
+        self._values, self._rate, self._shrinkage, self._steps = values, rate, shrinkage, 0
         self._mean, self._square = np.zeros_like(values), np.zeros_like(_squared_lengths(values))
 
-    def step(self, gradient: np.ndarray, shrinkage: float = 0.0) -> None:
-        """Move against the gradient, then shorten each row by `shrinkage` times its step size, down to zero."""
+    def step(self, gradient: np.ndarray) -> None:
+        """Move against the gradient, then shorten each row by the shrinkage times its step size, down to zero."""
         self._steps += 1
         self._mean += (1 - self._MEAN_DECAY) * (gradient - self._mean)
         self._square += (1 - self._SQUARE_DECAY) * (_squared_lengths(gradient) - self._square)
         sizes = self._rate / (np.sqrt(self._square / (1 - self._SQUARE_DECAY**self._steps)) + self._EPSILON)
         self._values -= sizes / (1 - self._MEAN_DECAY**self._steps) * self._mean
-        self._values *= np.maximum(1 - shrinkage * sizes / (np.sqrt(_squared_lengths(self._values)) + self._EPSILON), 0)
+        lengths = np.sqrt(_squared_lengths(self._values)) + self._EPSILON
+        self._values *= np.maximum(1 - self._shrinkage * sizes / lengths, 0)
 
 
 def _squared_lengths(rows: np.ndarray) -> np.ndarray:
