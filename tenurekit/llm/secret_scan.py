@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tenurekit.llm.columns import bind, running, whole_text
 
 ENTROPY_KIND = "entropy"
+MARK = "[REDACTED]"
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,7 @@ ALLOW_LIST = (
     r"^[A-Z]{0,2}[0-9+/_-]+$",
     r"(?i)example|placeholder|changeme|dummy",
     r"(?i)abcdefgh|12345678",
-    r"^(?:(?:[a-z]++|[A-Z]++|[0-9]++)[0-9]{0,2}+(?:[+/_-]++|$)|[A-Z]?+[a-z]{3,}+|[+/_-])++$",
+    r"^(?:(?:[a-z]++|[A-Z]++|[0-9]++)[0-9]{0,2}+(?:[+/_-]++|$)|[A-Za-z][a-z]{2,}+|[+/_-])++$",
 )
 
 
@@ -85,7 +86,7 @@ def find_secrets(docs: DataFrame, rules: SecretRules = SecretRules()) -> DataFra
     return docs.select("doc_id", F.explode(F.array(secret_spans(whole_text(), rules))).alias("spans"))
 
 
-def redact_secrets(docs: DataFrame, rules: SecretRules = SecretRules(), mark: str = "[REDACTED]") -> DataFrame:
+def redact_secrets(docs: DataFrame, rules: SecretRules = SecretRules(), mark: str = MARK) -> DataFrame:
     """Every row of `docs`, with each stretch of overlapping spans in `text` replaced by `mark`. Null stays null."""
     text = F.col("text")
 
