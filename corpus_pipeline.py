@@ -2,17 +2,21 @@
 
 Each stage is a function of (spark, docs, sf_dir). All but the last return the columns of the documents, and each
 result is written as Parquet before the next stage reads it, so a lost executor costs at most one stage's work.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_DIR OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenurekit.llm import jaccard_join, mixing, packing, quality, secret_scan
 from tenurekit.llm.queries import CURRICULUM, word_packing
 from tenurekit.llm.tables import read_corpus_table
-from tenurekit.runtime import stage
+from tenurekit.runtime import build_session, stage
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,8 +30,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials in the texts with a mark, and recount the characters."""
-    return secret_scan.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace credentials in the texts with a mark, and recount the characters of the marked texts."""
+    n_chars = F.when(F.col("text").contains(secret_scan.MARK), F.length("text")).otherwise(F.col("n_chars"))
+    return secret_scan.redact_secrets(docs).withColumn("n_chars", n_chars)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in earlier:
         docs = stage(apply(spark, docs, sf_dir), name)
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
