@@ -32,6 +32,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read numbers of thousands of digits. Eight are enough to lie beyond Unicode.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -96,7 +98,7 @@ class _Page:
         self._linked, self._in_link = 0, False
 
     def add_text(self, raw: str) -> None:
-        self._pieces.append(unescape(raw))
+        self._pieces.append(unescape(_DECIMAL_REFERENCE.sub(r"&#\1", raw)))
         if self._in_link:
             self._linked += len(self._pieces[-1].strip())
 

@@ -72,9 +72,10 @@ def test_mismatches_generalise_the_wrapper(pages, expression):
         ("no markup", "no markup"),
         ("<div>" * 5_000 + "deep", "deep"),
         ("<a " * 50_000, ""),
+        (f"&#{'0' * 5_000}65;&#{'9' * 5_000};", "A\ufffd"),
         ("<nav>only a menu</nav>", ""),
     ],
-    ids=["blocks", "unseen", "hidden", "plain", "deep", "unclosed tags", "no article"],
+    ids=["blocks", "unseen", "hidden", "plain", "deep", "unclosed tags", "long references", "no article"],
 )
 def test_single_pages(page, text):
     assert main_text(page, None) == main_text(page, wrappers.from_json(wrappers.to_json(wrapper_for(page)))) == text

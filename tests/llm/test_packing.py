@@ -61,7 +61,8 @@ def test_an_empty_table(spark):
 
 
 def test_groups_have_equal_cardinality_and_round_up():
-    assert linear_groups({90: 1, 80: 3, 70: 1, 60: 7}, 4) == {90: {90: 1, 80: 2}, 80: {80: 1, 70: 1, 60: 1}, 60: {60: 6}}
+    groups = linear_groups({90: 1, 80: 3, 70: 1, 60: 7}, 4)
+    assert groups == {90: {90: 1, 80: 2}, 80: {80: 1, 70: 1, 60: 1}, 60: {60: 6}}
 
 
 @pytest.mark.parametrize("scale", [1, 10**9])
