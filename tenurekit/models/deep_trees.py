@@ -160,7 +160,7 @@ class Grower:
         firsts, lengths = runs(usable.node * n_features + self.grid.feature.take(usable.slot))
         starts, offered = runs(usable.node.take(firsts))
         wanted = np.maximum(draws.hypergeometric(offered, n_features - offered, self.n_tried), 1)
-        return usable.where(np.repeat(_random_subsets(starts, offered, wanted, draws), lengths))
+        return usable.where(np.repeat(_draw_subsets(starts, offered, wanted, draws), lengths))
 
     def grow(
         self, cells: Cells, sizes: np.ndarray, depth: np.ndarray, class_weights: np.ndarray, draws: np.random.Generator
@@ -196,7 +196,7 @@ class Grower:
             tallies = tallies.children(splits, in_smaller, self.is_open(sizes, depth))
 
 
-def _random_subsets(starts: np.ndarray, sizes: np.ndarray, wanted: np.ndarray, draws: np.random.Generator) -> np.ndarray:
+def _draw_subsets(starts: np.ndarray, sizes: np.ndarray, wanted: np.ndarray, draws: np.random.Generator) -> np.ndarray:
     """Mark `wanted` members of each consecutive range, by as many steps of a Fisher-Yates shuffle."""
     members, chosen = np.arange(sizes.sum()), np.zeros(sizes.sum(), bool)
     for step in range(wanted.max(initial=0)):

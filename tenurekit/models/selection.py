@@ -65,16 +65,9 @@ def cross_validate(model: Model, training: TrainingSet) -> DataFrame:
 
 
 def compare_models(
-    training: TrainingSet,
-    test: DataFrame,
-    classifiers: Sequence[Classifier] = CLASSIFIERS,
-    seconds: list[float] | None = None,
+    training: TrainingSet, test: DataFrame, classifiers: Sequence[Classifier] = CLASSIFIERS
 ) -> DataFrame:
-    """Fit and assess the classifiers side by side, giving `evaluation.leaderboard` with `fit_seconds`.
-
-    Those come from `time_fits` beforehand. Pass them as `seconds` if other work runs beside the comparison.
-    """
-    seconds = seconds or time_fits(training, classifiers)
+    """Fit and assess the classifiers side by side, giving `evaluation.leaderboard`."""
     test_cells = stage(count_cells(test, training.spec), "test-cells")
 
     def assess(order: int, classifier: Classifier) -> DataFrame:
@@ -83,9 +76,14 @@ def compare_models(
         return stage(_tally(classifier.fit(training), training, test_rows).withColumns(labels), "predictions")
 
     jobs = [partial(assess, order, classifier) for order, classifier in enumerate(classifiers, start=1)]
-    board = leaderboard(reduce(DataFrame.union, concurrently(training.spark, jobs)))
-    timed = board.withColumn("fit_seconds", F.element_at(F.lit(seconds), F.col("model_order")))
-    return stage(timed, "leaderboard")
+    return stage(leaderboard(reduce(DataFrame.union, concurrently(training.spark, jobs))), "leaderboard")
+
+
+def with_fit_seconds(
+    board: DataFrame, training: TrainingSet, classifiers: Sequence[Classifier] = CLASSIFIERS
+) -> DataFrame:
+    """Add `time_fits` to the classifiers' leaderboard as `fit_seconds`. No other work should run meanwhile."""
+    return board.withColumn("fit_seconds", F.element_at(F.lit(time_fits(training, classifiers)), F.col("model_order")))
 
 
 def time_fits(training: TrainingSet, classifiers: Sequence[Classifier] = CLASSIFIERS) -> list[float]:

@@ -68,7 +68,7 @@ def select_and_price(
     test = selection.side(records, "test")
     sides = _describe_input(panel, records, output)
     with TrainingSet(selection.side(records, "train"), n_folds=N_FOLDS) as training:
-        board = selection.compare_models(training, test, classifiers)
+        board = selection.with_fit_seconds(selection.compare_models(training, test, classifiers), training, classifiers)
         winner = classifiers[board.where(F.col("f1_rank") == 1).first().model_order - 1]
         log.info("Tuning %s, which has the best test F1", winner.name)
         trials = selection.random_search(winner, training)
@@ -94,11 +94,10 @@ def study_boosting(
     records = selection.split_records(panel, FLAGGED_PANEL)
     test = selection.side(records, "test")
     with TrainingSet(selection.side(records, "train"), FLAGGED_PANEL, N_FOLDS) as training:
-        seconds = selection.time_fits(training, classifiers)
         _, trials = concurrently(
             output.spark,
             [
-                lambda: write_comparison(selection.compare_models(training, test, classifiers, seconds), output),
+                lambda: write_comparison(selection.compare_models(training, test, classifiers), output),
                 lambda: selection.random_search(GradientBoosting(), training, space, n_trials),
             ],
         )

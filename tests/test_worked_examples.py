@@ -60,7 +60,7 @@ TABLES = {
         model_order=1,
         split="test",
     ),
-    "value_labels": table("field_name raw_value display_label", ("job_title", "Cook", "Kok"), ("job_title", "Tools", "-")),
+    "value_labels": table("raw_value display_label", ("Cook", "Kok"), ("Tools", "-"), field_name="job_title"),
     "run_reports": table(
         "run_id summary_json comparison_csv",
         (1, '{"best_model_name":"a","x":1,"x":2,"net_savings":4,"net_savings":5}', "Model\n"),
@@ -91,7 +91,10 @@ WORKED_OUT = {
         "record_no is_retirement_eligible is_critical_year target",
         [(1, 0, 0, 0), (2, 0, 0, 1), (3, 0, 1, 0), (4, 0, 0, 0), (5, 1, 0, 1), (6, 0, 0, 0)],
     ),
-    panel.tenure_cohorts: ("record_no cohort", [(1, "0-2"), (2, "3-5"), (3, "25+"), (4, None), (5, "16-24"), (6, None)]),
+    panel.tenure_cohorts: (
+        "record_no cohort",
+        [(1, "0-2"), (2, "3-5"), (3, "25+"), (4, None), (5, "16-24"), (6, None)],
+    ),
     attrition.rate_by_department: (f"rank_no {RATE}", [(1, 3, 1, 100 / 3), (2, 2, 0, 0)]),
     attrition.rate_by_tenure: ("length_of_service rate_pct", [(-1, 0), (2, 0), (3, 100), (21, 100), (25, 0)]),
     attrition.rate_by_business_unit: (f"business_unit {RATE}", [("HEADOFFICE", 1, 1, 100), ("STORES", 5, 1, 20)]),
@@ -149,9 +152,15 @@ WORKED_OUT = {
     assessment.best_threshold: ("best_threshold best_savings", [(0.2, 15_000)]),
     assessment.run_summary: ("best_model_name net_savings optimal_threshold", [("knn", 6_000, 0.2)]),
     assessment.leaderboard_export: ("model_name test_accuracy roc_auc", [("knn", 0.6, 5 / 6)]),
-    assessment.savings_by_department: ("department_name fp tp net_savings", [("Bakery", 2, 1, 3000), ("Tools", 0, 0, 0)]),
+    assessment.savings_by_department: (
+        "department_name fp tp net_savings",
+        [("Bakery", 2, 1, 3000), ("Tools", 0, 0, 0)],
+    ),
     assessment.summary_lookup: ("run_id readable net_savings", [(1, True, 5), (2, True, None), (3, False, None)]),
-    assessment.executive_report: ("run_id optimal_net_savings tn fp fn tp", [(1, 5, 0, 0, 0, 0), (2, 0, 12, 100, 0, 0)]),
+    assessment.executive_report: (
+        "run_id optimal_net_savings tn fp fn tp",
+        [(1, 5, 0, 0, 0, 0), (2, 0, 12, 100, 0, 0)],
+    ),
     assessment.model_dashboard: ("overfit_rank overfit_gap", [(1, 0.1), (2, 1e16), (3, None)]),
     staff_risk.batch_risk_report: ("n_rows high_pct mean_risk_pct exposure", [(1, 0, 50, 0), (4, 75, 64, 45_000)]),
     staff_risk.risk_band_counts: ("risk_band pct", [("critical", 50), ("high", 100), ("medium", 25), ("unknown", 25)]),
