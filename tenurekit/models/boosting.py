@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenurekit.models.base import Classifier, Model
+from tenurekit.models.batches import narrow
 from tenurekit.models.features import FeatureSpace
 from tenurekit.models.histograms import Bundles, Cuts, Grid, first_best
 from tenurekit.models.shallow_trees import ShallowTree, additive_fit, summed, tree_sum
@@ -291,8 +292,10 @@ class _State:
     def of(cls, booster: _Booster, grid: Grid, starts: list[float], block: Block) -> _State:
         held_back = np.random.default_rng([booster.seed, block.number]).binomial(block.copies, booster.validation_share)
         margins = [np.full(len(block.target), start) for start in starts]
-        block = replace(block, codes=grid.recoded(block.numbers, block.codes))
-        return cls(block, Bundles(grid, block.codes), margins, held_back)
+        # Every pass moves the state into a Python worker, so it keeps only what the passes read.
+        codes = grid.recoded(block.numbers, block.codes)
+        slim = replace(block, numbers=np.empty((0, 0)), codes=codes, copies=narrow(block.copies))
+        return cls(slim, Bundles(grid, codes), margins, narrow(held_back))
 
     def margin(self, fails: Callable[[int], np.ndarray], fit: int, trees: Sequence[ShallowTree]) -> np.ndarray:
         return self.margins[fit] + summed(trees, fails, len(self.block.target))
@@ -309,7 +312,7 @@ def _measure(booster: _Booster, grid: Grid, tasks: list[_Task], state: _State) -
 
     @cache
     def sample(tree_number: int, validates: bool) -> np.ndarray:
-        copies = block.copies - state.held_back if validates else block.copies
+        copies = (block.copies - state.held_back if validates else block.copies).astype(np.int64)
         if booster.subsample == 1:
             return copies
         return np.random.default_rng([booster.seed, block.number, tree_number + 1]).binomial(copies, booster.subsample)
