@@ -48,7 +48,7 @@ class Packing:
     end_id: int
     capacity: int = 4096
     wordwise: bool = False
-    large_share: float = 0.25
+    large_share: float = 1 / 3
     groups: int = 256
 
 
