@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenurekit.llm import jaccard_join, mixing, packing, quality, secret_scan
+from tenurekit.llm.columns import stored_order
 from tenurekit.llm.queries import CURRICULUM, word_packing
 from tenurekit.llm.tables import read_corpus_table
 from tenurekit.runtime import build_session, stage
@@ -41,8 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document, with its token ids and their checksum, a place in a training sequence."""
-    return packing.pack_documents(docs, word_packing()).withColumn("ids_crc32", F.crc32("token_ids"))
+    """Place each piece of each document, with its token ids and their checksum, in sequences that keep their order."""
+    return packing.pack_in_order(docs, word_packing(), stored_order()).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 STAGES = [

@@ -43,6 +43,15 @@ def row_digest() -> Column:
     return digest(F.to_json(F.struct("*")))
 
 
+def stored_order() -> Column:
+    """Sorts the rows of a table as they were written: by part file, then by place in the file.
+
+    A scan alone does not keep that order, because Spark reads the largest files first.
+    """
+    file = F.input_file_name()
+    return F.struct(F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id())
+
+
 def in_fold(doc_id: Column, fold: int, folds: int) -> Column:
     """Whether the CRC-32 of an id's text leaves the remainder `fold`. A null id is in no fold."""
     return (F.crc32(doc_id.cast("string")) % folds).eqNullSafe(fold)

@@ -2,13 +2,14 @@
 
 Only the histogram of piece lengths leaves the executors. `packing_plan` turns it into slots, and a piece finds its
 slot by its rank among the pieces of its length, so the packing is global although no task sees all pieces.
+Where the documents' order matters, tasks make such a plan for each bounded window of that order instead.
 """
 
 from __future__ import annotations
 
 import struct
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import islice
@@ -17,13 +18,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tenurekit.llm.arrays import SLICE_BYTES, row_slices
+from tenurekit.llm.arrays import SLICE_BYTES, ranges, row_slices
 from tenurekit.llm.packing_plan import Bins, plan_bins
-from tenurekit.operators.ordering import with_rank
+from tenurekit.operators.ordering import running_totals, with_rank
 from tenurekit.runtime import ship_package, stage
 
 VOCABULARY_SPAN_BYTES = 32 << 20
@@ -32,6 +33,7 @@ ROWS_PER_JOIN = 500
 _STOPS = "[.,!?;:]"
 _ID_BYTES = 4
 _PIECES = "piece int, start bigint, length bigint, token_ids binary"
+_PLACES = "key bigint, sequence_id bigint, offset bigint"
 _SLOT_COLUMNS = ("slot_length", "first_rank", "last_rank", "copies", "first_sequence", "first_offset")
 
 
@@ -41,7 +43,8 @@ class Packing:
 
     Set `wordwise` for a tokenizer that lower-cases, splits at white space and between letters and punctuation, and
     leaves the letters a to z as they are; each word is then encoded once for many texts. Pieces above `large_share`
-    of the capacity are rounded up within `groups` groups for planning.
+    of the capacity are rounded up within `groups` groups for planning. Packing in order combines only pieces of one
+    window, which holds tokens for `window_sequences` sequences.
     """
 
     tokenizer_file: str
@@ -50,6 +53,11 @@ class Packing:
     wordwise: bool = False
     large_share: float = 1 / 3
     groups: int = 256
+    window_sequences: int = 2048
+
+    def plan(self, histogram: Mapping[int, int]) -> list[Bins]:
+        """Sequences that hold exactly the counted piece lengths."""
+        return plan_bins(histogram, self.capacity, self.large_share, self.groups)
 
 
 def pack_documents(docs: DataFrame, packing: Packing) -> DataFrame:
@@ -57,8 +65,23 @@ def pack_documents(docs: DataFrame, packing: Packing) -> DataFrame:
     return place_pieces(cut_pieces(docs, packing), packing)
 
 
-def cut_pieces(docs: DataFrame, packing: Packing) -> DataFrame:
-    """Per piece of each row of (doc_id, text): `piece` from 0, `start`, `length` and `token_ids`.
+def pack_in_order(docs: DataFrame, packing: Packing, order: Column) -> DataFrame:
+    """As `pack_documents`, but reading the sequences by rising id follows `order`, such as a curriculum's positions.
+
+    A sequence's id is the number of tokens that precede its opening piece in that order, and its other pieces come
+    from the same window. Null comes first in the order, and ties go by doc_id.
+    """
+    keyed = _keyed(cut_pieces(docs.select("doc_id", order.alias("turn"), "text"), packing, ["doc_id", "turn"]))
+    lengths = keyed.select("key", "row.turn", "row.doc_id", "row.piece", "row.length")
+    queued = running_totals(lengths, [], ["turn", "doc_id", "piece", "key"], ["length"])
+    stream = queued.select("key", "length", F.expr("length_running - length").alias("tokens_before"))
+    windows = stream.withColumn("window", F.expr(f"tokens_before DIV {packing.window_sequences * packing.capacity}"))
+    places = windows.groupBy("window").applyInArrow(lambda window: _place_window(window, packing), _PLACES)
+    return _with_places(keyed, places).drop("turn")
+
+
+def cut_pieces(docs: DataFrame, packing: Packing, carried: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Per piece of each row's `text`: the `carried` columns, `piece` from 0, `start`, `length` and `token_ids`.
 
     The ids are little-endian unsigned 32-bit numbers. A null or empty text is the end id alone. A long text fills
     whole pieces and one shorter last piece. A repeated row gives its pieces again, and a null id is passed through.
@@ -71,9 +94,9 @@ def cut_pieces(docs: DataFrame, packing: Packing) -> DataFrame:
         for span in row_slices(batches, VOCABULARY_SPAN_BYTES):
             encoded = encode(tokenizer, span["text"].fill_null(""))
             for rows in row_slices([span], SLICE_BYTES):
-                yield _pieces(rows["doc_id"], islice(encoded, len(rows)), packing)
+                yield _pieces(rows.drop_columns("text"), islice(encoded, len(rows)), packing)
 
-    return docs.select("doc_id", "text").mapInArrow(cut, f"{docs.select('doc_id').schema.toDDL()}, {_PIECES}")
+    return docs.select(*carried, "text").mapInArrow(cut, f"{docs.select(*carried).schema.toDDL()}, {_PIECES}")
 
 
 def place_pieces(pieces: DataFrame, packing: Packing) -> DataFrame:
@@ -81,16 +104,14 @@ def place_pieces(pieces: DataFrame, packing: Packing) -> DataFrame:
 
     Sequences are numbered from 0 and filled from offset 0 without gaps. Equal lengths are placed in order of id.
     """
-    keyed = pieces.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row"))
-    keyed = stage(keyed, "pieces", {"compression": "zstd"})
+    keyed = _keyed(pieces)
     lengths = keyed.select("key", "row.doc_id", "row.piece", "row.length")
     histogram = dict(lengths.groupBy("length").count().collect())
     if not all(length and 0 < length <= packing.capacity for length in histogram):
         raise ValueError(f"Every piece must have a length from 1 to {packing.capacity}.")
 
     # Each length splits only a few rows of the plan, so the capacity and the groups bound the slots.
-    plan = plan_bins(histogram, packing.capacity, packing.large_share, packing.groups)
-    slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(plan)))
+    slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(packing.plan(histogram))))
     ranked = with_rank(lengths, ["length"], ["doc_id", "piece", "key"])
     slotted = ranked.join(slots, F.expr("length = slot_length AND rank_no BETWEEN first_rank AND last_rank"))
     places = slotted.select(
@@ -98,10 +119,38 @@ def place_pieces(pieces: DataFrame, packing: Packing) -> DataFrame:
         F.expr("first_sequence + (rank_no - first_rank) DIV copies").alias("sequence_id"),
         F.expr("first_offset + (rank_no - first_rank) % copies * length").alias("offset"),
     )
+    return _with_places(keyed, places)
+
+
+def _keyed(pieces: DataFrame) -> DataFrame:
+    """Write the pieces down as (key, row), so that they are tokenised once and planned without their ids."""
+    keyed = pieces.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row"))
+    return stage(keyed, "pieces", {"compression": "zstd"})
+
+
+def _with_places(keyed: DataFrame, places: DataFrame) -> DataFrame:
     placed = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
     return keyed.join(places, "key").select(placed.alias("row")).select("row.*")
 
 
+def _place_window(window: pa.Table, packing: Packing) -> pa.Table:
+    """Plan one window. Sorted by length and rank, its pieces line up with the plan's slots."""
+    pieces = window.sort_by([("length", "ascending"), ("tokens_before", "ascending")])
+    lengths = pieces["length"].to_numpy()
+    slots = _slots(packing.plan(Counter(lengths.tolist())))
+    slots = slots.sort_by([("slot_length", "ascending"), ("first_rank", "ascending")])
+    takers = slots["last_rank"].to_numpy() - slots["first_rank"].to_numpy() + 1
+
+    def of_slot(name: str) -> np.ndarray:
+        return np.repeat(slots[name].to_numpy(), takers)
+
+    further, copy_no = np.divmod(ranges(np.zeros_like(takers), takers), of_slot("copies"))
+    sequences, offsets = of_slot("first_sequence") + further, of_slot("first_offset") + copy_no * lengths
+    openers = np.flatnonzero(offsets == 0)
+    ids = pieces["tokens_before"].take(openers[np.argsort(sequences[openers])])
+    return pa.table({"key": pieces["key"], "sequence_id": ids.take(sequences), "offset": offsets})
+
+
 def _slots(plan: list[Bins]) -> pa.Table:
     """Which ranks of a length go, `copies` at a time, to which consecutive sequences."""
     slots, placed, first_sequence = [], Counter(), 0
@@ -116,7 +165,7 @@ def _slots(plan: list[Bins]) -> pa.Table:
     return pa.table(list(np.array(slots, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T), list(_SLOT_COLUMNS))
 
 
-def _pieces(doc_ids: pa.Array, encoded: Iterable[bytes], packing: Packing) -> pa.RecordBatch:
+def _pieces(carried: pa.RecordBatch, encoded: Iterable[bytes], packing: Packing) -> pa.RecordBatch:
     end, width = _packed([packing.end_id]), packing.capacity * _ID_BYTES
     cuts = [
         (row, start // width, ids[start : start + width])
@@ -126,7 +175,7 @@ def _pieces(doc_ids: pa.Array, encoded: Iterable[bytes], packing: Packing) -> pa
     rows, numbers, token_ids = map(list, zip(*cuts))
     return pa.record_batch(
         {
-            "doc_id": doc_ids.take(rows),
+            **{name: carried[name].take(rows) for name in carried.column_names},
             "piece": np.int32(numbers),
             "start": np.int64(numbers) * packing.capacity,
             "length": [len(ids) // _ID_BYTES for ids in token_ids],

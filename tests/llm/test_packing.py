@@ -5,16 +5,21 @@ from __future__ import annotations
 import os
 import zlib
 from collections import Counter
+from dataclasses import replace
+from itertools import accumulate
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tenurekit.llm import queries
-from tenurekit.llm.packing import Packing, pack_documents
+from tenurekit.llm.columns import stored_order
+from tenurekit.llm.packing import Packing, pack_documents, pack_in_order
 from tenurekit.llm.packing_plan import best_fit, linear_groups, plan_bins
+from tenurekit.runtime import stage
 from tests.llm import corpus
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -38,6 +43,16 @@ def assert_tightly_packed(pieces, capacity):
     assert len(filled) <= 1.01 * filled.total() / capacity + 2
 
 
+def assert_follows_order(pieces, rows, packing):
+    """Each sequence is named after its opening piece's place in the rows' tokens, and no piece leaves its window."""
+    stream = [piece[:4] for piece in plain_pieces(rows, packing)]
+    by_place = dict(zip(accumulate((length for *_, length in stream), initial=0), stream))
+    assert all(by_place[piece.sequence_id] == piece[:4] for piece in pieces if piece.offset == 0)
+    window = packing.window_sequences * packing.capacity
+    expected = Counter((place // window, piece) for place, piece in by_place.items())
+    assert Counter((piece.sequence_id // window, piece[:4]) for piece in pieces) == expected
+
+
 def test_the_query_packs_every_token_once(spark, tmp_path):
     rows = [(row["doc_id"], row["text"]) for row in corpus.sample_table("documents").to_pylist()] + odd_rows()
     rows.append((-1, "a ^ b^ ^^ x^2 ^ <|ENDOFTEXT|> Stop. STOP?! Été, été. It'S a.'s"))
@@ -56,8 +71,29 @@ def test_another_tokenizer_and_a_hot_length(spark, as_if_large):
     assert_tightly_packed(pieces, 64)
 
 
+def test_sequences_follow_the_order_in_which_a_table_was_written(spark, as_if_large):
+    packing = replace(queries.word_packing(), capacity=128, window_sequences=200)
+    rows = odd_rows() + [(-i, prose(i, 1 + i % 50) if i % 3 else "the same text") for i in range(2_000)]
+    table = corpus.with_clashing_columns(documents(rows)).append_column("turn", [range(len(rows))])
+    written = stage(spark.createDataFrame(table).orderBy("turn"), "sorted")
+    assert len(written.inputFiles()) > 1
+    pieces = pack_in_order(written, packing, stored_order()).collect()
+    assert Counter((*piece[:4], bytes(piece.token_ids)) for piece in pieces) == Counter(plain_pieces(rows, packing))
+    assert_follows_order(pieces, rows, packing)
+    assert_tightly_packed(pieces, 128)
+
+
+def test_nulls_come_first_in_the_order_and_ties_go_by_id(spark):
+    packing = replace(queries.word_packing(), capacity=16, window_sequences=2)
+    rows = [(i, prose(i, 20), lang, "web") for i, lang in [(9, None), (2, "de"), (5, "de"), (1, "en")]]
+    pieces = pack_in_order(spark.createDataFrame(documents(rows[::-1])), packing, F.col("lang")).collect()
+    assert_follows_order(pieces, rows, packing)
+
+
 def test_an_empty_table(spark):
-    assert pack_documents(spark.createDataFrame(documents([])), queries.word_packing()).collect() == []
+    docs = spark.createDataFrame(documents([]))
+    assert pack_documents(docs, queries.word_packing()).collect() == []
+    assert pack_in_order(docs, queries.word_packing(), stored_order()).collect() == []
 
 
 def test_groups_have_equal_cardinality_and_round_up():

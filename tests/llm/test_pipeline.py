@@ -9,7 +9,7 @@ from tenurekit.llm.queries import word_packing
 from tenurekit.runtime import stage
 from tests.llm import corpus
 from tests.llm.corpus import documents, odd_rows, prose
-from tests.llm.test_packing import assert_tightly_packed, plain_pieces
+from tests.llm.test_packing import assert_follows_order, assert_tightly_packed, plain_pieces
 
 
 def test_every_stage_takes_effect(spark):
@@ -22,7 +22,7 @@ def test_every_stage_takes_effect(spark):
     for name, apply in corpus_pipeline.STAGES:
         assert docs.columns == table.column_names
         docs = stage(apply(spark, docs, "unused"), name)
-        results.append(docs.collect())
+        results.append([row for file in sorted(docs.inputFiles()) for row in spark.read.parquet(file).collect()])
     good, unique, scrubbed, mixed, pieces = results
 
     assert Counter(row.doc_id for row in good) == Counter([*range(60), 101, 102, None, 9004, 9006, 9007, 9007, 9007])
@@ -31,6 +31,7 @@ def test_every_stage_takes_effect(spark):
     assert (changed.text, changed.n_chars) == (f"{prose(102, 120)} [REDACTED]", len(changed.text))
     assert set(mixed) <= set(scrubbed) and Counter(mixed)[changed] == 3
     assert Counter(piece[:4] for piece in pieces) == Counter(piece[:4] for piece in plain_pieces(mixed, word_packing()))
+    assert_follows_order(pieces, mixed, word_packing())
     assert_tightly_packed(pieces, 4096)
 
 
