@@ -6,7 +6,7 @@ seeds: linking to a bad host is the linker's choice, being linked from one is no
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,10 +15,15 @@ from pyspark.sql import functions as F
 
 from tenurekit.llm.columns import ascii_lower, url_host, url_path
 from tenurekit.operators.joins import lookup_join
-from tenurekit.runtime import stage
+from tenurekit.runtime import stage, task_count
 
 ALLOW, BLOCK = "allow", "block"
 
+STEPS_PER_PART = 100_000
+STEPS_PER_TASK = 2_000_000
+
+_PART_KEY = ["walk", "host", "part"]
+
 # Comments and scripts match too, with an empty group, so that links inside them are passed over.
 _LINKED_HOST = (
     r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)"
@@ -101,19 +106,15 @@ def host_links(pages: DataFrame) -> DataFrame:
 def propagate(links: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation()) -> DataFrame:
     """(host, trust, distrust) for every host that the seeds' (host, trust, distrust) reach over (host, target).
 
-    Both walks share each step's join. Mass that reaches a host with nowhere to go leaves the graph.
+    Both walks share each step's join. The links are partitioned and sorted for it once, so a step shuffles only the
+    hosts' mass. Mass that reaches a host with nowhere to go leaves the graph.
     """
-    steps = _steps(links)
-    moving = seeds.unpivot("host", ["trust", "distrust"], "walk", "mass").where(F.col("mass") > 0)
-    visits = [stage(moving, "host-mass")]
-    seeded = still_moving = _mass_by_walk(visits[0])
-    while any(mass > propagation.tolerance * seeded[walk] for walk, mass in still_moving.items()):
-        passed = lookup_join(steps, visits[-1], ["walk", "host"], "inner")
-        arrived = passed.groupBy(F.col("target").alias("host"), "walk").agg(
-            F.sum(propagation.damping * F.col("mass") / F.col("degree")).alias("mass")
-        )
-        visits.append(stage(arrived, "host-mass"))
-        still_moving = _mass_by_walk(visits[-1])
+    steps, degrees = _steps(links)
+    seeded = seeds.unpivot("host", ["trust", "distrust"], "walk", "mass").where(F.col("mass") > 0)
+    try:
+        visits = list(_walk(stage(seeded, "host-mass"), steps.persist(), degrees, propagation))
+    finally:
+        steps.unpersist()
 
     def settled(walk: str) -> Column:
         mass = F.when(F.col("walk") == walk, F.col("mass")).otherwise(0.0)
@@ -146,13 +147,37 @@ def _seeds(ruled: DataFrame, blocked_words: Sequence[str]) -> DataFrame:
     )
 
 
-def _steps(links: DataFrame) -> DataFrame:
-    """Each link forwards for trust and backwards for distrust, with the number of steps that leave its start."""
+def _steps(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each link forwards for trust and backwards for distrust; and per start its `degree` and number of `parts`.
+
+    The steps that leave a hub are dealt to parts of bounded size, so that they spread over many tasks.
+    """
     links = stage(links, "host-links")
     forwards = links.select(F.lit("trust").alias("walk"), "host", "target")
     steps = forwards.union(links.select(F.lit("distrust"), "target", "host"))
     degrees = steps.groupBy("walk", "host").agg(F.count("*").alias("degree"))
-    return stage(lookup_join(steps, degrees, ["walk", "host"], "inner"), "host-steps")
+    degrees = stage(degrees.withColumn("parts", F.ceil(F.col("degree") / STEPS_PER_PART)), "host-degrees")
+    part = F.pmod(F.xxhash64("target"), F.coalesce("parts", F.lit(1)))
+    dealt = lookup_join(steps, degrees.where("parts > 1"), ["walk", "host"]).withColumn("part", part)
+    tasks = task_count(links.sparkSession, steps.count(), STEPS_PER_TASK)
+    return dealt.select(*_PART_KEY, "target").repartition(tasks, *_PART_KEY).sortWithinPartitions(_PART_KEY), degrees
+
+
+def _walk(moving: DataFrame, steps: DataFrame, degrees: DataFrame, propagation: Propagation) -> Iterator[DataFrame]:
+    """Where the (host, walk, mass) is at the start and after each step, until too little of it is left."""
+    yield moving
+    seeded = left = _mass_by_walk(moving)
+    while any(mass > propagation.tolerance * seeded[walk] for walk, mass in left.items()):
+        shares = moving.join(degrees, ["walk", "host"]).select(
+            "walk",
+            "host",
+            F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+            (propagation.damping * F.col("mass") / F.col("degree")).alias("share"),
+        )
+        arrivals = steps.join(shares, _PART_KEY).groupBy(F.col("target").alias("host"), "walk")
+        moving = stage(arrivals.agg(F.sum("share").alias("mass")), "host-mass")
+        yield moving
+        left = _mass_by_walk(moving)
 
 
 def _mass_by_walk(moving: DataFrame) -> dict[str, float]:

@@ -45,7 +45,8 @@ def test_links_are_anchors_to_other_hosts(spark):
     assert tuples(host_links(pages)) == [("a.test", "b.test"), ("a.test", "c.test")]
 
 
-def test_propagation_solves_personalised_pagerank_both_ways(spark):
+def test_propagation_solves_personalised_pagerank_both_ways_with_split_hubs(spark, monkeypatch):
+    monkeypatch.setattr("tenurekit.llm.url_filter.STEPS_PER_PART", 2)
     draw = np.random.default_rng(2)
     linked, seeds = draw.random((12, 12)) < 0.2, draw.random((12, 2)) * (draw.random((12, 2)) < 0.3)
     links = spark.createDataFrame(pa.table(list(np.nonzero(linked)), ["host", "target"]))
