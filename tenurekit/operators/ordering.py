@@ -22,11 +22,7 @@ def running_totals(
     They are the sum up to and including the row, the group's sum, and the following row's value (null on
     the last row). `order` must tell a group's rows apart.
     """
-    # Range bounds are sampled, so the slabs are written down once and every later step sees the same cuts.
-    ordered = df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    positions = {"_slab": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-    rows = stage(ordered.withColumns(positions), "slabs").withColumn("_piece", F.struct(*by, "_slab"))
-
+    rows = _slabs(df, by, order)
     pieces = rows.groupBy(*by, "_slab").agg(
         *[F.sum(name).alias(name) for name in counts],
         *[F.min_by(name, "_position").alias(f"_first_{name}") for name in counts],
@@ -54,6 +50,20 @@ def running_totals(
 def with_rank(
     df: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str = "rank_no"
 ) -> DataFrame:
-    """Number the rows of each group from 1 in the given order, however large a group is."""
-    counted = running_totals(df.withColumn("_one", F.lit(1)), by, order, ["_one"])
-    return counted.select(*df.columns, F.col("_one_running").alias(name))
+    """Number the rows of each group from 1 in the given order, however large a group is.
+
+    Positions are consecutive within a slab, so a rank is a shifted position and the rows need no window.
+    """
+    rows = _slabs(df, by, order)
+    pieces = rows.groupBy(*by, "_slab").agg(F.count("*").alias("_rows"), F.max("_position").alias("_last"))
+    last_rank = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_slab"))
+    shifts = pieces.select(F.struct(*by, "_slab").alias("_piece"), (last_rank - F.col("_last")).alias("_shift"))
+    return rows.join(shifts, "_piece", "left").select(*df.columns, (F.col("_position") + F.col("_shift")).alias(name))
+
+
+def _slabs(df: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's `_slab`, its `_position` in the whole order, and as `_piece` its group's part of the slab."""
+    # Range bounds are sampled, so the slabs are written down once and every later step sees the same cuts.
+    ordered = df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    positions = {"_slab": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    return stage(ordered.withColumns(positions), "slabs").withColumn("_piece", F.struct(*by, "_slab"))

@@ -17,6 +17,8 @@ from zipfile import ZipFile
 from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tenurekit.sources.files import temporary_folder
+
 T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 12
@@ -24,6 +26,7 @@ MAX_CONCURRENT_JOBS = 12
 _PACKAGE = Path(__file__).resolve().parent
 _setup_lock = threading.Lock()
 _shipped_to: set[str] = set()
+_scratch_folders: dict[str, str] = {}
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -60,8 +63,12 @@ def _single_machine_folder(master: str) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A new, unused path in this run's own part of the shared folder, which is removed when the run ends."""
+    shared = shared_folder(spark)
+    with _setup_lock:
+        if shared not in _scratch_folders:
+            _scratch_folders[shared] = temporary_folder(spark, shared)
+    return f"{_scratch_folders[shared]}/{label}-{uuid.uuid4().hex}"
 
 
 def stage(df: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:

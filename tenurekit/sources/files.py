@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -46,6 +47,15 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a new name inside `parent`. It is removed when the application's process ends."""
+    path = f"{parent}/tenurekit-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    if not (file_system.mkdirs(location) and file_system.deleteOnExit(location)):
+        raise OSError(f"Could not create {path}.")
+    return path
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

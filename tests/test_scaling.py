@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+import subprocess
+import sys
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -19,7 +22,7 @@ from tenurekit.models.training_set import Blocks, TrainingSet, training_records
 from tenurekit.models.trunks import TRUNK_NODE, Routes
 from tenurekit.operators.intake import parse_exports
 from tenurekit.operators.joins import fits_broadcast, lookup_join
-from tenurekit.operators.ordering import running_totals
+from tenurekit.operators.ordering import running_totals, with_rank
 from tenurekit.queries import assessment, attrition, exchange, panel, preparation, staff_risk
 from tenurekit.runtime import shared_folder
 from tenurekit.sources.tables import read_table
@@ -176,6 +179,27 @@ def test_losing_every_cached_block_midway_changes_nothing(spark, monkeypatch, cl
     assert_same_rows(disturbed.transform(training.records), undisturbed.transform(training.records))
 
 
+@pytest.mark.parametrize("by", [[], ["key"]])
+def test_ranks_continue_across_slabs(spark, as_if_large, by):
+    rows, order = mostly_one_key(spark), [F.desc(F.col("id") % 10), "id"]
+    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("long")
+    assert_same_rows(with_rank(rows, by, order), rows.withColumn("rank_no", rank))
+
+
+def test_a_run_removes_its_own_scratch_tables_and_nothing_else(tmp_path):
+    other_table = tmp_path / "tenurekit-other-run" / "part-0.parquet"
+    other_table.parent.mkdir()
+    other_table.touch()
+    job = (
+        "import sys; from tenurekit.runtime import build_session, stage;"
+        "spark = build_session('local[1]', {'spark.checkpoint.dir': sys.argv[1]});"
+        "print(*stage(spark.range(3), 'numbers').inputFiles())"
+    )
+    written = subprocess.check_output([sys.executable, "-c", job, tmp_path], cwd=Path(__file__).parents[1], text=True)
+    assert str(tmp_path) in written
+    assert list(tmp_path.rglob("*.parquet")) == [other_table]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
