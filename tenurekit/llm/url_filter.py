@@ -49,10 +49,11 @@ class UrlRule:
 
 @dataclass(frozen=True)
 class Propagation:
-    """A host passes on the share `damping` of what reaches it, until under `tolerance` of all mass still moves.
+    """A host passes on the share `damping` of what reaches it.
 
     A full seed has mass 1, whatever the size of the graph. A host is blocked when its distrust is at least
-    `min_distrust` and more than `distrust_ratio` times its trust.
+    `min_distrust` and more than `distrust_ratio` times its trust. The walks go on until all scores together lack
+    less than `tolerance` times `min_distrust`, however many seeds there are.
     """
 
     damping: float = 0.85
@@ -61,8 +62,8 @@ class Propagation:
     distrust_ratio: float = 2.0
 
     def __post_init__(self) -> None:
-        if not (0 <= self.damping < 1 and self.tolerance > 0):
-            raise ValueError("Propagation ends only with a damping below 1 and a positive tolerance.")
+        if not (0 <= self.damping < 1 and self.tolerance > 0 and self.min_distrust > 0):
+            raise ValueError("Propagation ends only with a damping below 1 and a positive tolerance and min_distrust.")
 
 
 def judge_urls(
@@ -164,10 +165,13 @@ def _steps(links: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _walk(moving: DataFrame, steps: DataFrame, degrees: DataFrame, propagation: Propagation) -> Iterator[DataFrame]:
-    """Where the (host, walk, mass) is at the start and after each step, until too little of it is left."""
+    """Where the (host, walk, mass) is at the start and after each step, until too little of it is left.
+
+    Further steps would add less to the scores than the mass that still moves. Verdicts rest on absolute scores, so
+    the bound on that mass is absolute too.
+    """
     yield moving
-    seeded = left = _mass_by_walk(moving)
-    while any(mass > propagation.tolerance * seeded[walk] for walk, mass in left.items()):
+    while any(mass > propagation.tolerance * propagation.min_distrust for mass in _mass_by_walk(moving).values()):
         shares = moving.join(degrees, ["walk", "host"]).select(
             "walk",
             "host",
@@ -177,7 +181,6 @@ def _walk(moving: DataFrame, steps: DataFrame, degrees: DataFrame, propagation:
         arrivals = steps.join(shares, _PART_KEY).groupBy(F.col("target").alias("host"), "walk")
         moving = stage(arrivals.agg(F.sum("share").alias("mass")), "host-mass")
         yield moving
-        left = _mass_by_walk(moving)
 
 
 def _mass_by_walk(moving: DataFrame) -> dict[str, float]:

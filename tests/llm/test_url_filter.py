@@ -74,3 +74,10 @@ def test_linking_to_a_blocked_host_costs_what_trust_does_not_cover(spark, as_if_
 
 def test_an_empty_table_without_rules(spark):
     assert judge_urls(spark.createDataFrame(corpus.pages([])), []).collect() == []
+
+
+def test_unrelated_seeds_do_not_change_a_hosts_verdict(spark):
+    rows = [(1, "http://feeder/", "<a href='//farm'>"), (2, "http://farm/", "<a href='//bad'>"), (3, "http://bad/", "")]
+    rows += [(None, f"http://unrelated{number}.bad/", "") for number in range(1_000)]
+    verdicts = judge_urls(spark.createDataFrame(corpus.pages(rows)), [UrlRule(BLOCK, "bad")])
+    assert tuples(verdicts.where("page_id = 1"), "verdict", "distrust") == [(BLOCK, pytest.approx(0.15 * 0.85**2))]
