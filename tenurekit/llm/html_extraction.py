@@ -7,9 +7,10 @@ joined to the pages. They tell fixed template text and link lists from slots, an
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache, reduce
+from functools import lru_cache
 from itertools import takewhile
 
 import pyarrow as pa
@@ -25,7 +26,6 @@ from tenurekit.runtime import ship_package, stage
 
 FAN_IN = 64
 HOSTS_PER_FLUSH = 500
-MAX_TERMS = 1_000
 
 MIN_TEMPLATE_SHARE = 0.1
 MAX_LINK_SHARE = 0.7
@@ -53,8 +53,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     last_part = partial.agg(F.max("part")).first()[0] or 1
     while last_part:
         siblings = partial.withColumn("part", F.floor(F.col("part") / FAN_IN)).groupBy("host", "part")
-        partial = siblings.applyInArrow(lambda rows: _merge(rows), _WRAPPERS_DDL)
         last_part //= FAN_IN
+        partial = siblings.applyInArrow(_merger(is_last=not last_part), _WRAPPERS_DDL)
     return stage(partial.drop("part"), "wrappers")
 
 
@@ -80,30 +80,35 @@ def main_text(html: str, wrapper: Term | None) -> str:
 
 
 def _infer_locally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    inferred: dict[tuple[str, int], Term] = {}
+    inferred: dict[tuple[str, int], wrappers.Inference] = defaultdict(wrappers.Inference)
 
     def flush() -> pa.RecordBatch:
-        rows = [{"host": host, "part": part, "wrapper": _packed(wrapper)} for (host, part), wrapper in inferred.items()]
+        rows = [
+            {"host": host, "part": part, "wrapper": wrappers.to_json(inference.finish())}
+            for (host, part), inference in inferred.items()
+        ]
         inferred.clear()
         return pa.RecordBatch.from_pylist(rows, _WRAPPERS)
 
     for batch in batches:
         for key, html in zip(zip(batch["host"].to_pylist(), batch["part"].to_pylist()), batch["html"]):
-            sample = wrappers.wrapper_of(parse(html.as_py() or ""))
-            wrapper = wrappers.generalise(inferred[key], sample) if key in inferred else sample
-            inferred[key] = wrappers.forget_rare(wrapper, MAX_TERMS)
+            inferred[key].add(wrappers.wrapper_of(parse(html.as_py() or "")))
             if len(inferred) >= HOSTS_PER_FLUSH:
                 yield flush()
     yield flush()
 
 
-def _packed(wrapper: Term) -> str:
-    return wrappers.to_json(wrappers.forget_rare(wrapper, MAX_TERMS))
+def _merger(is_last: bool) -> Callable[[pa.Table], pa.Table]:
+    return lambda rows: _merge(rows, is_last)
 
 
-def _merge(siblings: pa.Table) -> pa.Table:
-    merged = reduce(wrappers.generalise, map(wrappers.from_json, sorted(siblings["wrapper"].to_pylist())))
-    return siblings.select(["host", "part"]).slice(0, 1).append_column("wrapper", pa.array([_packed(merged)]))
+def _merge(siblings: pa.Table, is_last: bool) -> pa.Table:
+    inference = wrappers.Inference()
+    for packed in sorted(siblings["wrapper"].to_pylist()):
+        inference.add(wrappers.from_json(packed))
+    merged = inference.finish()
+    packed = wrappers.to_json(wrappers.without_one_offs(merged) if is_last else merged)
+    return siblings.select(["host", "part"]).slice(0, 1).append_column("wrapper", pa.array([packed]))
 
 
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,14 +10,17 @@ from __future__ import annotations
 import json
 import zlib
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from itertools import groupby
 
 from tenurekit.llm.html_tokens import TEXT, Token
 
-GROUP = "#group"
+GROUP, GAP = "#group", "#gap"
 LONGEST_GROUP = 6
+SIZE_RATIO = 8
 WITNESSES = 3
 
 
@@ -52,6 +55,8 @@ class Term:
 
     def expression(self) -> str:
         """The regular expression, for people to read."""
+        if self.label == GAP:
+            return GAP
         inner = "".join(child.expression() for child in self.children)
         if self.label == GROUP:
             return f"({inner}){'*' if self.optional else '+'}"
@@ -98,29 +103,63 @@ def generalise(wrapper: Term, sample: Term) -> Term:
     return wrapper
 
 
-def forget_rare(wrapper: Term, max_terms: int) -> Term:
-    """Shrink an outgrown wrapper by removing its least seen terms. Tokens without a term are still extracted."""
+class Inference:
+    """Generalises any number of samples into one wrapper, forgetting nothing.
 
-    def prune(term: Term, min_seen: int) -> None:
-        term.children = [child for child in term.children if child.seen >= min_seen]
-        for child in term.children:
-            prune(child, min_seen)
+    A wrapper of over `SIZE_RATIO` times a sample's size waits until the later samples have grown to match it, so
+    that pages which share little do not each walk through the terms of all the others.
+    """
+
+    def __init__(self) -> None:
+        self._waiting: list[tuple[int, Term]] = []
+
+    def add(self, sample: Term) -> None:
+        size = sample.size()
+        while self._waiting and self._waiting[-1][0] <= SIZE_RATIO * size:
+            sample = generalise(self._waiting.pop()[1], sample)
+            size = sample.size()
+        self._waiting.append((size, sample))
+
+    def finish(self) -> Term:
+        """The wrapper of all samples. The inference is used up."""
+        return reduce(generalise, (wrapper for _, wrapper in self._waiting))
 
-    least = 1
-    while wrapper.size() > max_terms:
-        least *= 2
-        prune(wrapper, least)
+
+def without_one_offs(wrapper: Term) -> Term:
+    """In a wrapper that has met all its pages, put a gap for each stretch of labels that occurred there only once.
+
+    Such terms say no more than their page does by itself, and a site may have some for every page.
+    """
+    seen = Counter()
+    for term in wrapper.children:
+        for member in term.members:
+            seen[member.label] += member.seen
+
+    def shorten(terms: list[Term]) -> list[Term]:
+        stretches = groupby(terms, lambda term: seen[term.label] == 1)
+        return [term for once, stretch in stretches for term in ([Term(GAP, optional=True)] if once else stretch)]
+
+    wrapper.children = shorten(wrapper.children)
+    for term in wrapper.children:
+        if term.label == GROUP:
+            term.children = shorten(term.children)
+        for member in term.members:
+            without_one_offs(member)
     return wrapper
 
 
 def match(terms: Sequence[Term], tokens: Sequence[Token]) -> list[Term | None]:
-    """The term that each token falls on: the next that has its label, or else the last before, or else None."""
+    """The term that each token falls on: the next that has its label, or else the last before, or else None.
+
+    A token of an unknown label stands in the next gap, if there is one, so the terms before that are passed.
+    """
     places, position, matched = _Places(terms), 0, []
     for token in tokens:
         label = token.label
         place = places.nearest(label, position)
         if place is None:
             matched.append(None)
+            position = max(position, places.nearest(GAP, position) or 0)
         else:
             matched.append(next(member for member in terms[place].members if member.label == label))
             position = place if terms[place].label == GROUP else place + 1

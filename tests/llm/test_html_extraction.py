@@ -105,6 +105,38 @@ def test_each_host_gets_its_own_wrapper_however_its_pages_are_spread(spark, monk
     assert tuples(extract_main_text(pages, inferred), "page_id", "text") == expected
 
 
+@pytest.mark.parametrize("partitions", [1, 6])
+def test_pages_with_a_long_menu_still_lose_their_template(spark, monkeypatch, partitions):
+    monkeypatch.setattr("tenurekit.llm.html_extraction.FAN_IN", 2)
+    menus = {
+        "alike.test": "".join(f"<li><a href='/{i}'>{prose(i, 1)}</a>" for i in range(600)),
+        "named.test": "".join(f"<li class='{prose(i, 4)}'><a href='/{i}'>{prose(i, 1)}</a>" for i in range(600)),
+    }
+    rows = [
+        (n, f"https://{host}/{n}", unmarked_site(n).replace("<ul>", f"<ul>{menu}"))
+        for host, menu in menus.items()
+        for n in range(1, 13)
+    ]
+    pages = spark.createDataFrame(corpus.pages(rows)).repartition(partitions)
+    expected = sorted((n, "\n".join(article_blocks(n))) for n, _, _ in rows)
+    assert tuples(extract_main_text(pages), "page_id", "text") == expected
+
+
+def test_parts_that_only_one_page_has_leave_the_wrapper_and_stay_in_the_text():
+    pages = {n: unmarked_site(n).replace("<h1>", f"<h1 class='{prose(n, 7)}'>") for n in range(1, 301)}
+    inference = wrappers.Inference()
+    for page in pages.values():
+        inference.add(wrappers.wrapper_of(parse(page)))
+    wrapper = wrappers.without_one_offs(inference.finish())
+    assert wrapper.seen == 300 and wrapper.size() < 30
+    assert [main_text(page, wrapper) for page in pages.values()] == ["\n".join(article_blocks(n)) for n in pages]
+
+
+def test_a_gap_keeps_apart_the_terms_on_its_two_sides():
+    wrapper = wrappers.without_one_offs(wrapper_for("<p>before<h1>once</h1><p>after"))
+    assert wrappers.match(wrapper.children, parse("<h1>once</h1><p>after").children) == [None, wrapper.children[2]]
+
+
 def test_the_sample_pages_give_their_articles(spark):
     expected = []
     for page in corpus.sample_table("pages").to_pylist():
