@@ -25,7 +25,8 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 class Signal:
     """A ratio of two counts that is suspect when high or, if `two_sided`, also when low.
 
-    `min_spread` stands in for a smaller interquartile range, as where most documents have a ratio of zero.
+    `min_spread` stands in for a smaller interquartile range. Where the quartiles are zero, the peers' tail stands in
+    if it is smaller still, but no less than one occurrence, which adds `step` to the numerator, in a typical peer.
     """
 
     name: str
@@ -33,6 +34,7 @@ class Signal:
     denominator: str
     min_spread: float
     two_sided: bool = False
+    step: int = 1
 
     def value(self) -> Column:
         return F.try_divide(self.numerator, self.denominator)
@@ -42,13 +44,13 @@ SIGNALS = (
     Signal("word_length", "word_chars", "n_words", 0.5, two_sided=True),
     Signal("symbols", "n_symbols", "n_words", 0.025),
     Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.15),
-    Signal("repeated_words", "n_repeat_words", "n_words", 0.07),
+    Signal("repeated_words", "n_repeat_words", "n_words", 0.07, step=2 * REPEAT_WINDOW),
 )
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """Fences lie `reach` interquartile ranges outside the quartiles.
+    """Fences lie `reach` interquartile ranges outside the quartiles, or follow the quantile `tail` if those are zero.
 
     A source with fewer than `min_peers` documents in a language takes the language's fences, and such a language
     the corpus's. `min_words` and `max_repeat_percent` are a floor that holds whatever the peers look like.
@@ -60,6 +62,7 @@ class QualityRules:
     sketch_accuracy: int = 10_000
     min_words: int = 10
     max_repeat_percent: int = 20
+    tail: float = 0.95
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -136,9 +139,10 @@ def _repeated_words(words: Column) -> Column:
 
 def _fences(counted: DataFrame, rules: QualityRules) -> DataFrame:
     """Per language and source, the quartiles of the narrowest level that has enough documents."""
+    shares, sizes = [0.25, 0.75, rules.tail], sorted({signal.denominator for signal in rules.signals})
     quartiles = F.struct(
-        F.percentile_approx("n_words", 0.5, rules.sketch_accuracy).alias("median_words"),
-        *[F.percentile_approx(s.value(), [0.25, 0.75], rules.sketch_accuracy).alias(s.name) for s in rules.signals],
+        *[F.percentile_approx(size, 0.5, rules.sketch_accuracy).alias(f"median_{size}") for size in sizes],
+        *[F.percentile_approx(s.value(), shares, rules.sketch_accuracy).alias(s.name) for s in rules.signals],
     )
     levels = counted.select("*", "peers.*").rollup("lang", "source")
     sketched = levels.agg(F.grouping_id().alias("level"), F.count("*").alias("n"), quartiles.alias("quartiles"))
@@ -156,9 +160,13 @@ def _fences(counted: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _is_outside(signal: Signal, rules: QualityRules) -> Column:
-    """A ratio over few words is noisy, so the fences widen for documents shorter than their peers' median."""
-    low, high = F.col("quartiles")[signal.name][0], F.col("quartiles")[signal.name][1]
-    noise = F.sqrt(F.greatest(F.lit(1.0), F.try_divide("quartiles.median_words", "n_words")))
-    margin = rules.reach * F.greatest(high - low, F.lit(signal.min_spread)) * noise
+    """A ratio over few words or lines is noisy, so the fences widen for documents with fewer than their peers."""
+    low, high, tail = (F.col("quartiles")[signal.name][i] for i in range(3))
+    typical = F.col("quartiles")[f"median_{signal.denominator}"]
+    noise = F.sqrt(F.greatest(F.lit(1.0), F.try_divide(typical, signal.denominator)))
+    # The tail may itself consist of poor documents, so it can only narrow the fence.
+    of_tail = F.least(F.greatest(tail, F.try_divide(F.lit(signal.step), typical)), F.lit(signal.min_spread))
+    spread = F.when(high == 0, of_tail).otherwise(F.greatest(high - low, F.lit(signal.min_spread)))
+    margin = rules.reach * spread * noise
     too_high = signal.value() > high + margin
     return too_high | (signal.value() < low - margin) if signal.two_sided else too_high

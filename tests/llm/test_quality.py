@@ -51,6 +51,26 @@ def test_the_same_text_is_judged_by_its_own_source(spark, as_if_large):
     assert tuples(rejected, "doc_id", "failed_signals") == [(1000, "symbols"), (1002, "symbols"), (1003, "symbols")]
 
 
+def test_repeats_under_the_floor_are_judged_by_the_tail_of_their_source(spark):
+    def repeating(seed, n_words):
+        return f"{prose(seed, 400 - n_words)} {prose(seed, n_words)}"
+
+    rows = [(i, prose(i, 400), "en", "news") for i in range(100)]
+    rows += [(i, repeating(i, 0 if i % 10 else 12), "en", "songs") for i in range(100, 200)]
+    rows += [(1000, repeating(1000, 30), "en", "news"), (1001, repeating(1000, 30), "en", "songs")]
+    rows += [(1002, repeating(1002, 5), "en", "news")]
+    rejected = judge_quality(spark.createDataFrame(documents(rows))).where("NOT kept")
+    assert tuples(rejected, "doc_id", "base_failed", "failed_signals") == [(1000, False, "repeated_words")]
+
+
+def test_a_short_text_of_many_duplicate_lines_is_rejected(spark):
+    rows = [(i, "\n".join(prose(10 * i + line, 50) for line in range(10))) for i in range(100)]
+    rows += [(1000, "\n".join(letter * 5 for letter in "aabacbbccabcb"))]
+    rows += [(1001, f"again\n{prose(1001, 12)}\nagain")]
+    rejected = judge_quality(spark.createDataFrame(documents(rows))).where("NOT kept")
+    assert tuples(rejected, "doc_id", "base_failed", "failed_signals") == [(1000, False, "duplicate_lines")]
+
+
 def test_the_fences_agree_with_the_quality_labels(spark):
     verdicts = queries.quality_verdicts(spark, sample_dir("sf0.01")).where("NOT base_failed").toArrow()
     kept = verdicts.join(corpus.sample_table("labels"), "doc_id").to_pandas().groupby("quality").kept.mean()
