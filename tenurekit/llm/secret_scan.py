@@ -56,24 +56,37 @@ CLASSES = (
     CharacterClass(string.digits + string.ascii_letters + "+/_-", 3.8),
 )
 
+SHORTEST_KEY = 16
+
+# A long run of letters with consonants that words do not put together, however those that cluster freely join them.
+_UNSPEAKABLE = (
+    rf"(?<![a-z])(?=[a-z]{{{SHORTEST_KEY}}})[a-z]*?"
+    r"(?:(?:(?!pf)[bdfgjkmpqvwxz][chlnrst]*+){3}|(?:q|(?<!i)j)[b-df-hj-np-tv-xz])"
+)
+
 # Varied but harmless: UUIDs, numbers, placeholders, counting sequences, and names or paths made of words.
 ALLOW_LIST = (
     r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
     r"^[A-Z]{0,2}[0-9+/_-]+$",
     r"(?i)example|placeholder|changeme|dummy",
     r"(?i)abcdefgh|12345678",
-    r"^(?:(?:[a-z]++|[A-Z]++|[0-9]++)[0-9]{0,2}+(?:[+/_-]++|$)|[A-Za-z][a-z]{2,}+|[+/_-])++$",
+    rf"^(?!.*?(?:{_UNSPEAKABLE}|{_UNSPEAKABLE.upper()}))"
+    r"(?:(?:[a-z]++|[A-Z]++|[0-9]++)[0-9]{0,2}+(?:[+/_-]++|$)|[A-Za-z][a-z]{2,}+|[+/_-])++$",
 )
 
 
 @dataclass(frozen=True)
 class SecretRules:
-    """What to look for. The `allow_list` patterns excuse entropy findings only, never a known shape."""
+    """What to look for. The `allow_list` patterns excuse entropy findings only, never a known shape.
+
+    A run of at least `min_length` characters that does not fill the `window` is measured as one shorter window.
+    """
 
     shapes: Sequence[Shape] = SHAPES
     classes: Sequence[CharacterClass] = CLASSES
     window: int = 20
     allow_list: Sequence[str] = ALLOW_LIST
+    min_length: int = SHORTEST_KEY
 
 
 def find_secrets(docs: DataFrame, rules: SecretRules = SecretRules()) -> DataFrame:
@@ -115,7 +128,7 @@ def secret_spans(text: Column, rules: SecretRules = SecretRules()) -> Column:
     return F.transform(bind(ordered, without_repeats), named)
 
 
-def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
+def peak_entropy(run: Column, alphabet: str, window: int | Column) -> Column:
     """The highest entropy, in bits per character, among the windows of a run of at least `window` characters.
 
     A window's entropy is log2(window) - mass / window, where mass sums c log2 c over its character counts. Each
@@ -144,7 +157,7 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), empty, step)["least"]
 
     all_codes = F.transform(F.split(run, ""), lambda character: F.position(character, F.lit(alphabet)) - 1)
-    return math.log2(window) - bind(all_codes, slide) / window
+    return F.log2(F.lit(window)) - bind(all_codes, slide) / window
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -179,15 +192,23 @@ def _runs_of(alphabet: str, min_length: int) -> str:
 
 
 def _random_looking(text: Column, rules: SecretRules) -> Column:
+    shortest = min(rules.min_length, rules.window)
+
+    def is_random(run: Column, kind: CharacterClass) -> Column:
+        """A window of n characters has at most log2(n) bits for each, so the threshold shrinks with that."""
+        window = F.least(F.length(run), F.lit(rules.window))
+        min_bits = kind.min_bits * F.log(float(rules.window), window)
+        return bind(window, lambda size: peak_entropy(run, kind.alphabet, size)) >= min_bits
+
     def has_random_run(candidate: Column, kind: CharacterClass) -> Column:
-        runs = F.regexp_extract_all(candidate, F.lit(_runs_of(kind.alphabet, rules.window)), 0)
-        return F.exists(runs, lambda run: peak_entropy(run, kind.alphabet, rules.window) >= kind.min_bits)
+        runs = F.regexp_extract_all(candidate, F.lit(_runs_of(kind.alphabet, shortest)), 0)
+        return F.exists(runs, lambda run: is_random(run, kind))
 
     def is_secret(match: Column) -> Column:
         allowed = reduce(operator.or_, [match["found"].rlike(entry) for entry in rules.allow_list], F.lit(False))
         return ~allowed & reduce(operator.or_, [has_random_run(match["found"], kind) for kind in rules.classes])
 
-    candidate = _runs_of("".join(kind.alphabet for kind in rules.classes), rules.window) + "={0,2}"
+    candidate = _runs_of("".join(kind.alphabet for kind in rules.classes), shortest) + "={0,2}"
     return F.filter(_matches(text, candidate), is_secret)
 
 

@@ -80,6 +80,15 @@ def test_random_strings_are_added_and_harmless_ones_are_not(spark):
     assert [[tuple(span) for span in spans] for _, spans in found] == list(expected.values())
 
 
+def test_short_keys_and_keys_of_letters_alone_are_redacted(spark):
+    keys = [RANDOM_KEY[:length] for length in range(16, 20)]
+    keys += ["7f3a9c1e5b8d2046", "xkvqzbwrtmpdhgjf", "XKVQZBWRTMPDHGJFNCLSOYEA"]
+    harmless = [RANDOM_KEY[:15], "a1b1a1b1a1b1a1b1a", "4929183756029471", "docs/internationalization/xkcd"]
+    harmless += ["UNCOPYRIGHTABLEWORDS", "Dampfschifffahrt", "verantwoordelijkheid"]
+    result = redact_secrets(spark.createDataFrame(documents(enumerate(keys + harmless))))
+    assert tuples(result, "doc_id", "text") == list(enumerate(["[REDACTED]"] * len(keys) + harmless))
+
+
 def test_redaction_covers_overlapping_spans_once(spark):
     redacted = {
         f"é😀 token = {'c4' * 20} and {ACCESS_KEY}.": "é😀 [REDACTED] and [REDACTED].",
