@@ -10,20 +10,24 @@ from pyspark.sql import functions as F
 
 from tenurekit.llm import (
     collision_search,
+    filter_audit,
     html_extraction,
     jaccard_join,
     mixing,
     packing,
     ppm,
+    prefix_trie,
     quality,
     secret_scan,
+    token_files,
     toxicity,
     url_filter,
 )
-from tenurekit.llm.columns import in_fold
+from tenurekit.llm.columns import WORD, in_fold, whole_text
 from tenurekit.llm.shingle_sets import Similarity
 from tenurekit.llm.tables import read_corpus_table
 from tenurekit.llm.url_filter import ALLOW, BLOCK, UrlRule
+from tenurekit.runtime import scratch_path
 
 URL_RULES = (
     UrlRule(ALLOW, "org", "/"),
@@ -53,6 +57,25 @@ def word_packing(tokenizer_dir: str | None = None) -> packing.Packing:
     return packing.Packing(file, end_id=1, capacity=4096, wordwise=True)
 
 
+def byte_token_format(tokenizer_dir: str | None = None) -> token_files.TokenFormat:
+    """Ids of the byte-level BPE vocabulary in `tokenizer_dir`, by default $TOKENIZER_DIR, with 0 after each text."""
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_files.TokenFormat(file, end_id=0)
+
+
+def cleaning_filters() -> list[filter_audit.Filter]:
+    """Filters A to E fail texts that are short, repetitive, shouted, marked by symbols, or copies."""
+    text = whole_text()
+    words = F.regexp_extract_all(text, F.lit(WORD), 0)
+    return [
+        filter_audit.Filter("A", F.size(words) < 50),
+        filter_audit.Filter("B", 100 * F.size(F.array_distinct(words)).cast("long") < 65 * F.size(words).cast("long")),
+        filter_audit.Filter("C", 20 * F.regexp_count(text, F.lit("[A-Z]")).cast("long") > F.length(text)),
+        filter_audit.Filter("D", text.rlike(r"[#$%&*|]")),
+        filter_audit.Filter.exact_copies("E"),
+    ]
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word, symbol and repetition counts, and whether the adaptive rules keep it."""
     return quality.judge_quality(read_corpus_table(spark, data_dir, "documents"))
@@ -141,3 +164,25 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = word_packing()
     pieces = packing.cut_pieces(read_corpus_table(spark, data_dir, "documents"), settings)
     return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), settings)
+
+
+def shared_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every conversation prefix with its members, branches and savings, and a digest of those that end there."""
+    nodes = prefix_trie.with_ending_digests(prefix_trie.build_trie(turns, conversations))
+    return nodes.select("conv_id", "depth", "parent_conv_id", *prefix_trie.FIGURES, "ends_sha256")
+
+
+def coded_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as compressed token ids, and give each one's place, length and checksum as read back."""
+    path = scratch_path(spark, "token-files")
+    token_files.write_token_files(read_corpus_table(spark, data_dir, "documents"), byte_token_format(), path)
+    stored = token_files.read_token_files(spark, path)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the five cleaning filters remove from each source in each of their orders, good and toxic texts included."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    labels = read_corpus_table(spark, data_dir, "labels", "quality")
+    labelled = {"good_lost": labels.where(F.col("quality") == 1), "toxic_lost": labels.where(F.col("toxic") == 1)}
+    return filter_audit.audit_orders(filter_audit.store_failures(docs, cleaning_filters(), F.col("source")), labelled)

@@ -11,9 +11,10 @@ COLUMNS = {
     "labels": ("doc_id", "toxic"),
     "pages": ("page_id", "url", "html"),
     "embeddings": ("vec_id", "embedding"),
+    "conversations": ("conv_id", "turn", "role", "text"),
 }
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the corpus tables from a data folder."""
-    return spark.read.parquet(table_path(data_dir, name)).select(*COLUMNS[name])
+def read_corpus_table(spark: SparkSession, data_dir: str, name: str, *extra: str) -> DataFrame:
+    """Read one of the corpus tables from a data folder, with its usual columns and any `extra` ones."""
+    return spark.read.parquet(table_path(data_dir, name)).select(*COLUMNS[name], *extra)
