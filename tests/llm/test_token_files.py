@@ -64,9 +64,9 @@ def test_each_order_of_context_shortens_the_code():
     assert 4 < bits_per_id(skewed, 50_000) < 4.5
     in_turn = np.tile(DRAWS.permutation(997), 200)
     assert bits_per_id(in_turn, 1000) < 0.6
-    # Here the last id says nothing about the next, and the last two say all.
+    # Here the last id says nothing about the next, and the last two say all. Lanes of 511 start all over the cycle.
     by_pairs = [1, 2]
-    while len(by_pairs) < 200_000:
+    while len(by_pairs) < 511 * 391:
         by_pairs.append((by_pairs[-1] + 7 * by_pairs[-2]) % 31)
     assert len(set(zip(by_pairs, by_pairs[1:]))) > 900 and bits_per_id(np.array(by_pairs), 31) < 0.6
 
