@@ -9,7 +9,7 @@ from __future__ import annotations
 import codecs
 import json
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -74,24 +74,35 @@ class TextEncoder:
         self.vocabulary = max(self._tokenizer.get_vocab().values()) + 1
         self._merger = Tokenizer(self._tokenizer.model) if _splits_by_pattern(json.loads(definition)) else None
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and how many each text has. Null is the empty text."""
+    def encode(self, batches: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each batch of texts, all their ids in a row and how many each text has. Null is the empty text.
+
+        The batches share one dictionary of pieces, but the ids of only one are held at a time.
+        """
+        pieces, firsts = zip(*map(self._cut, batches))
+        pieces = pa.chunked_array(pieces).dictionary_encode().chunks
+        encoded = self._encode_pieces(pieces[0].dictionary)
+        pa.default_memory_pool().release_unused()
+        for own, first in zip(pieces, firsts, strict=True):
+            _, offsets, packed = encoded.take(own.indices).buffers()
+            edges = np.frombuffer(offsets, np.int64)[first] // 4
+            yield np.frombuffer(packed, "<u4", edges[-1]), np.diff(edges)
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The pieces of the texts and one empty last piece, with the place of each text's first and of that last."""
         whole = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
         joined, edges = b"".join(whole), np.cumsum([0, *map(len, whole)])
         cuts = _safe_cuts(joined) if self._merger else np.zeros(len(joined) + 1, bool)
         cuts[edges] = True
-        bounds = cuts.nonzero()[0]
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(joined)]
-        pieces = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers).dictionary_encode()
-        _, offsets, packed = self._encode_pieces(pieces.dictionary).take(pieces.indices).buffers()
-        ends = np.frombuffer(offsets, np.int64)[np.searchsorted(bounds, edges)] // 4
-        return np.frombuffer(packed, "<u4", ends[-1]), np.diff(ends)
+        bounds = np.append(cuts.nonzero()[0], len(joined)).astype(np.int32)
+        pieces = pa.Array.from_buffers(pa.string(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(joined)])
+        return pieces, np.searchsorted(bounds, edges)
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         """Each piece's ids as packed 32-bit numbers."""
         is_plain = pc.match_substring_regex(pieces, _PLAIN_WORD).to_numpy(zero_copy_only=False) & bool(self._merger)
-        plain, other = (pieces.filter(mask).cast(pa.large_binary()).to_pylist() for mask in (is_plain, ~is_plain))
-        texts = (text.decode(errors="replace") for text in other)
+        plain, other = (pieces.filter(mask).cast(pa.binary()) for mask in (is_plain, ~is_plain))
+        texts = (text.decode(errors="replace") for text in other.to_pylist())
         encoded = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         ids, ends = self._merge(plain)
         ends = np.concatenate([[0], ends, len(ids) + np.cumsum(list(map(len, encoded)), dtype=np.int64)])
@@ -100,11 +111,11 @@ class TextEncoder:
         packed = pa.Array.from_buffers(pa.large_binary(), len(pieces), buffers)
         return packed.take(np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1)
 
-    def _merge(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def _merge(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of plain words, which need the merges but not the pattern, and where each word's ids end."""
         runs = [np.empty(0, "<u4")]
         for first in range(0, len(words), WORDS_PER_CALL):
-            some = _DIVIDER.join(words[first : first + WORDS_PER_CALL]) + _DIVIDER
+            some = _DIVIDER.join(words[first : first + WORDS_PER_CALL].to_pylist()) + _DIVIDER
             spelt, _ = codecs.charmap_decode(some, "strict", _ALPHABET)
             runs.append(np.array(self._merger.encode_batch_fast([spelt], add_special_tokens=False)[0].ids, "<u4"))
         ids = np.concatenate(runs)

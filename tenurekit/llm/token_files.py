@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tenurekit.llm import range_coder
-from tenurekit.llm.arrays import row_slices, run_bounds
+from tenurekit.llm.arrays import row_slices
 from tenurekit.llm.byte_bpe import TextEncoder, load_encoder
 from tenurekit.operators.joins import lookup_join
 from tenurekit.runtime import ship_package, stage
@@ -62,11 +62,11 @@ class DamagedBlockError(ValueError):
 
 @dataclass(frozen=True)
 class TokenFormat:
-    """Documents become the ids of a `tokenizers` file followed by `end_id`, in blocks of about `block_ids` ids."""
+    """Documents become the ids of a `tokenizers` file followed by `end_id`. A block covers about this much text."""
 
     tokenizer_file: str
     end_id: int
-    block_ids: int = 1 << 21
+    block_text_bytes: int = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -122,15 +122,13 @@ def write_token_files(docs: DataFrame, token_format: TokenFormat, path: str) ->
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], encoder: TextEncoder, token_format: TokenFormat) -> Iterator[Block]:
-    """Each span of text in blocks of even size."""
+    end = np.array([token_format.end_id], "<u4")
     for span in row_slices(batches, SPAN_BYTES):
-        ids, lengths = encoder.encode(span["text"])
-        texts, edges = np.split(ids, lengths.cumsum()[:-1]), np.append(0, (lengths + 1).cumsum())
-        end = np.array([token_format.end_id], "<u4")
-        n_blocks = -(-edges[-1] // token_format.block_ids)
-        for first, stop in pairwise(run_bounds(edges[:-1] * n_blocks // edges[-1])):
-            ended = np.concatenate([part for text in texts[first:stop] for part in (text, end)])
-            yield Block(span["doc_id"][first:stop], lengths[first:stop] + 1, ended)
+        slices = list(row_slices([span], token_format.block_text_bytes))
+        for rows, (ids, lengths) in zip(slices, encoder.encode([rows["text"] for rows in slices]), strict=True):
+            ended = np.concatenate([part for text in np.split(ids, lengths.cumsum()[:-1]) for part in (text, end)])
+            yield Block(rows["doc_id"], lengths + 1, ended)
+        pa.default_memory_pool().release_unused()
 
 
 def read_token_files(spark: SparkSession, path: str, between: tuple[int, int] | None = None) -> DataFrame:

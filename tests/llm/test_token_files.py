@@ -85,14 +85,15 @@ def test_ids_outside_the_vocabulary_are_refused():
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=8))
 def test_sharing_work_between_words_changes_no_id(texts):
-    ids, lengths = encoder().encode(pa.array(texts, pa.string()))
+    batches = [pa.array(some, pa.string()) for some in (texts[:3], texts[3:])]
+    ids, lengths = map(np.concatenate, zip(*encoder().encode(batches)))
     assert lengths.tolist() == [len(plain_ids(text)) for text in texts]
     assert ids.tolist() == [token for text in texts for token in plain_ids(text)]
 
 
 def test_other_kinds_of_tokenizer_get_whole_texts():
     file, texts = queries.word_packing().tokenizer_file, ["Hello", "Two Words. And\nmore", ""]
-    ids, _ = encoder(file).encode(pa.array(texts))
+    ((ids, _),) = encoder(file).encode([pa.array(texts)])
     assert ids.tolist() == [token for text in texts for token in plain_ids(text, file)]
 
 
@@ -119,7 +120,7 @@ def test_the_sample_corpus_comes_back_in_order(spark):
 def test_odd_rows_in_many_blocks_and_parts(spark, tmp_path, as_if_large):
     rows = corpus.odd_rows() + [(number, corpus.prose(number, 30)) for number in range(40)]
     docs, path = spark.createDataFrame(corpus.with_clashing_columns(corpus.documents(rows))), str(tmp_path / "ids")
-    write_token_files(docs, TokenFormat(FILE, end_id=0, block_ids=300), path)
+    write_token_files(docs, TokenFormat(FILE, end_id=0, block_text_bytes=600), path)
     stored = sorted(read_token_files(spark, path).collect(), key=lambda row: row.start)
     assert [row.doc_id for row in stored] == [None, None, *sorted(row[0] for row in rows if row[0] is not None)]
     assert [row.start for row in stored] == np.cumsum([0, *(row.n_tokens for row in stored[:-1])]).tolist()
@@ -131,7 +132,7 @@ def test_odd_rows_in_many_blocks_and_parts(spark, tmp_path, as_if_large):
 
 def test_reading_stops_at_a_damaged_block_but_not_beside_it(spark, tmp_path):
     docs = spark.createDataFrame(corpus.documents([(1, "one"), (2, "two")]))
-    write_token_files(docs, TokenFormat(FILE, end_id=0, block_ids=2), str(tmp_path / "ids"))
+    write_token_files(docs, TokenFormat(FILE, end_id=0, block_text_bytes=2), str(tmp_path / "ids"))
     blocks = pq.read_table(tmp_path / "ids").sort_by("first_doc_id")
     first, second = blocks["block"].to_pylist()
     path = str(tmp_path / "damaged.parquet")
