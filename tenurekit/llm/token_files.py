@@ -1,6 +1,6 @@
 """Writing a corpus as compressed token ids, and reading it back.
 
-Documents are range-sorted by id, tokenised and cut into blocks of whole documents. A block is coded by `range_coder`
+Documents are tokenised, range-sorted by id and cut into blocks of whole documents. A block is coded by `range_coder`
 from a blank model and describes itself, so any task can check and decode it alone. All numbers are little-endian:
 
     header     "TKR1", vocabulary size, documents, documents without an id, CRC-32 of the plain ids (32 bits each)
@@ -14,34 +14,43 @@ therefore commit the files atomically on any store, split them between tasks and
 
 from __future__ import annotations
 
+import math
 import struct
 import zlib
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tenurekit.functions.common import constant_array
 from tenurekit.llm import range_coder
-from tenurekit.llm.arrays import row_slices
+from tenurekit.llm.arrays import SLICE_BYTES, row_slices, run_bounds
 from tenurekit.llm.byte_bpe import TextEncoder, load_encoder
 from tenurekit.operators.joins import lookup_join
 from tenurekit.runtime import ship_package, stage
 
+Batches = Iterable[pa.RecordBatch]
+
 # Equal words are encoded once within this much text.
-SPAN_BYTES = 24 << 20
+SPAN_BYTES = 20 << 20
 
 MAGIC = b"TKR1"
 _HEADER = struct.Struct("<4sIIII")
 _TRAILER = struct.Struct("<I")
 
-# A part is what one task wrote. `ids_before` counts the ids of its earlier blocks.
+_BEFORE_ALL = -(1 << 63)
+_TOKENISED = "part int, doc_id bigint, tie bigint, ids binary"
+
+# A part is a range of doc_ids that one task writes. `ids_before` counts the ids of its earlier blocks.
 _BLOCKS = pa.schema(
     {name: pa.int64() for name in ("part", "ids_before", "n_ids", "first_doc_id", "last_doc_id")}
     | {"block": pa.binary()}
@@ -62,11 +71,11 @@ class DamagedBlockError(ValueError):
 
 @dataclass(frozen=True)
 class TokenFormat:
-    """Documents become the ids of a `tokenizers` file followed by `end_id`. A block covers about this much text."""
+    """Documents become the ids of a `tokenizers` file followed by `end_id`, in blocks of about `block_ids` ids."""
 
     tokenizer_file: str
     end_id: int
-    block_text_bytes: int = 4 << 20
+    block_ids: int = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -103,32 +112,59 @@ def write_token_files(docs: DataFrame, token_format: TokenFormat, path: str) ->
     """Write the ids of every row's `text` to a new folder, by rising `doc_id`. Other columns are not read.
 
     A null or empty text is the end id alone, and a text of any length stays whole within its block. Null ids come
-    first. Rows that share an id are all written, ordered by a hash of their texts. An empty table gives no blocks.
+    first. Rows that share an id are all written, ordered by the checksum of their ids. An empty table gives no blocks.
     """
-    ship_package(docs.sparkSession)
-    definition = docs.sparkSession.sparkContext.broadcast(Path(token_format.tokenizer_file).read_text(encoding="utf-8"))
-
-    def write_part(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, ids_before = load_encoder(definition.value), TaskContext.get().partitionId(), 0
-        for block in _blocks(batches, encoder, token_format):
-            stored = block.pack(max(encoder.vocabulary, token_format.end_id + 1))
-            row = part, ids_before, len(block.ids), block.doc_ids[0].as_py(), block.doc_ids[-1].as_py(), stored
-            yield pa.record_batch([[value] for value in row], schema=_BLOCKS)
-            ids_before += len(block.ids)
-
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("tie"), "text")
-    in_order = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
-    in_order.mapInArrow(write_part, from_arrow_schema(_BLOCKS)).write.options(**_LAYOUT).parquet(path)
-
-
-def _blocks(batches: Iterable[pa.RecordBatch], encoder: TextEncoder, token_format: TokenFormat) -> Iterator[Block]:
-    end = np.array([token_format.end_id], "<u4")
+    spark = docs.sparkSession
+    ship_package(spark)
+    definition = spark.sparkContext.broadcast(Path(token_format.tokenizer_file).read_text(encoding="utf-8"))
+    vocabulary = max(load_encoder(definition.value).vocabulary, token_format.end_id + 1)
+    end = np.array([token_format.end_id], np.min_scalar_type(vocabulary - 1))
+    rows = docs.select(F.col("doc_id").cast("bigint"), "text")
+    bounds = _part_bounds(rows, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    (
+        rows.mapInArrow(lambda batches: _tokenise(load_encoder(definition.value), end, bounds, batches), _TOKENISED)
+        .repartitionById(len(bounds) + 1, "part")
+        .sortWithinPartitions("part", "doc_id", "tie")
+        .mapInArrow(partial(_code, vocabulary, end.dtype, token_format.block_ids), from_arrow_schema(_BLOCKS))
+        .write.options(**_LAYOUT)
+        .parquet(path)
+    )
+
+
+def _part_bounds(rows: DataFrame, n_parts: int) -> np.ndarray:
+    """Quantiles of the doc_ids. Spark's own range partitioner would tokenise everything once more to sample them."""
+    shares = constant_array([part / n_parts for part in range(n_parts)], "double")
+    quantiles = F.percentile_approx(F.coalesce("doc_id", F.lit(_BEFORE_ALL)), shares, max(10_000, 10 * n_parts))
+    return np.array(rows.agg(quantiles).first()[0] or [], np.int64)[1:]
+
+
+def _tokenise(encoder: TextEncoder, end: np.ndarray, bounds: np.ndarray, batches: Batches) -> Batches:
+    """Each document's ids and part. A doc_id that spans several parts is spread over them in the order of `tie`."""
     for span in row_slices(batches, SPAN_BYTES):
-        slices = list(row_slices([span], token_format.block_text_bytes))
+        slices = list(row_slices([span], SLICE_BYTES))
         for rows, (ids, lengths) in zip(slices, encoder.encode([rows["text"] for rows in slices]), strict=True):
-            ended = np.concatenate([part for text in np.split(ids, lengths.cumsum()[:-1]) for part in (text, end)])
-            yield Block(rows["doc_id"], lengths + 1, ended)
-        pa.default_memory_pool().release_unused()
+            packed = [own.tobytes() + end.tobytes() for own in np.split(ids.astype(end.dtype), lengths.cumsum()[:-1])]
+            ties, doc_ids = np.int64(list(map(zlib.crc32, packed))), rows["doc_id"].fill_null(_BEFORE_ALL)
+            first, last = (np.searchsorted(bounds, doc_ids, side) for side in ("left", "right"))
+            part = np.int32(first + (ties * (last - first + 1) >> 32))
+            yield pa.record_batch({"part": part, "doc_id": rows["doc_id"], "tie": ties, "ids": packed})
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+
+def _code(vocabulary: int, id_type: np.dtype, block_ids: int, batches: Batches) -> Batches:
+    """Cut sorted documents into blocks of even size, none of which spans two parts."""
+    written: Counter[int] = Counter()
+    for batch in batches:
+        lengths = pc.binary_length(batch["ids"]).to_numpy().astype(np.int64) // id_type.itemsize
+        block_no = (lengths.cumsum() - lengths) * math.ceil(lengths.sum() / block_ids) // lengths.sum()
+        for first, stop in pairwise(run_bounds(block_no + batch["part"].to_numpy())):
+            part, doc_ids = batch["part"][first].as_py(), batch["doc_id"][first:stop]
+            ids = np.frombuffer(b"".join(batch["ids"][first:stop].to_pylist()), id_type).astype("<u4")
+            stored = Block(doc_ids, lengths[first:stop], ids).pack(vocabulary)
+            row = part, written[part], len(ids), doc_ids[0].as_py(), doc_ids[-1].as_py(), stored
+            yield pa.record_batch([[value] for value in row], schema=_BLOCKS)
+            written[part] += len(ids)
 
 
 def read_token_files(spark: SparkSession, path: str, between: tuple[int, int] | None = None) -> DataFrame:
@@ -149,7 +185,7 @@ def read_token_files(spark: SparkSession, path: str, between: tuple[int, int] |
     return documents.where(F.col("doc_id").between(*between)) if between else documents
 
 
-def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read(batches: Batches) -> Batches:
     for batch in batches:
         for start, stored in zip(batch["start"], batch["block"]):
             block = Block.unpack(stored.as_py())
