@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import ClassVar
 
 import numpy as np
@@ -16,11 +17,14 @@ from tenurekit.functions.common import all_present
 from tenurekit.models.features import FeatureSpace
 from tenurekit.models.training_set import NO_FOLD, TrainingSet
 from tenurekit.operators.joins import lookup_join
-from tenurekit.runtime import ship_package, stage
+from tenurekit.runtime import concurrently, ship_package, stage
 
 # The column that tells a classifier which of a model's fits scores a row.
 FIT = "_fit"
 
+# A fit may hold the [tn, fp, fn, tp] of the records that it left out under this key, which spares scoring them.
+HELD_OUT_OUTCOMES = "held_out_outcomes"
+
 # A row of a model's table can be a megabyte. Small Parquet row groups keep readers from loading hundreds at once.
 TABLE_LAYOUT = {
     "parquet.block.size": str(8 << 20),
@@ -44,10 +48,14 @@ class Classifier(ABC):
 
     def fit(self, training: TrainingSet) -> Model:
         """Fit on all training records and, if they have folds, without each fold."""
-        if not training.n_cells:
-            raise ValueError("There are no complete records to train on.")
+        training.require_records()
         return self.train(training)
 
+    @classmethod
+    def train_all(cls, variants: Sequence[Classifier], training: TrainingSet) -> list[Model]:
+        """`train` for several settings of this algorithm: side by side, unless it can share passes between them."""
+        return concurrently(training.spark, [partial(variant.train, training) for variant in variants])
+
     @abstractmethod
     def train(self, training: TrainingSet) -> Model:
         """Return a model with one fit for each fold in `training.held_out`."""

@@ -54,3 +54,8 @@ def gathered(pieces: Iterable[Sequence[np.ndarray]], size: int) -> Iterator[list
 def narrow(counts: np.ndarray) -> np.ndarray:
     """Non-negative integers in the smallest type that holds them, to keep caches and shuffles small."""
     return counts.astype(np.min_scalar_type(counts.max(initial=0)))
+
+
+def pick(values: np.ndarray, index: np.ndarray) -> np.ndarray:
+    """`values[..., index]` for indices known to be in range. Wrapping them takes half the time of checking them."""
+    return values.take(index, axis=-1, mode="wrap")

@@ -1,55 +1,61 @@
 """Log-loss gradient boosting on histograms that Spark adds up across the blocks.
 
 Trees are grown strictly in turn, each on the residuals of the finished trees before it. One Spark pass deepens the
-current tree by a level, for the main fit and all cross-validation fits together.
+current tree of *every* fit: all tried settings, each with its main fit and its folds. Fits do not wait for each other,
+so a search takes as many passes as its longest trial. Of two siblings only the smaller is measured.
+
+Where a pass has so little to sum that starting it is the main cost, it also takes `joint_histograms` and decides two
+levels. The trees are the same either way.
 """
 
 from __future__ import annotations
 
+import math
 from abc import abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from contextlib import ExitStack, closing
-from dataclasses import dataclass, field, replace
-from functools import cache, partial
+from dataclasses import dataclass, field
+from functools import partial
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenurekit.models.base import Classifier, Model
-from tenurekit.models.batches import narrow
-from tenurekit.models.features import FeatureSpace
-from tenurekit.models.histograms import Bundles, Cuts, Grid, first_best
-from tenurekit.models.shallow_trees import ShallowTree, additive_fit, summed, tree_sum
-from tenurekit.models.training_set import Block, Blocks, Summary, TrainingSet
+from tenurekit.models.base import HELD_OUT_OUTCOMES, Classifier, Model
+from tenurekit.models.boosting_passes import CURVATURE, RESIDUAL, ROWS, Answer, BlockState, Request, Rows, answer_all
+from tenurekit.models.features import MAX_LEVELS, FeatureSpace
+from tenurekit.models.histograms import MAX_PASS_SLOTS, Cuts, Grid, first_best
+from tenurekit.models.joint_histograms import MAX_PAIRS, JointHistogram, pairs_per_node
+from tenurekit.models.profiles import Test
+from tenurekit.models.shallow_trees import ShallowTree, additive_fit, tree_sum
+from tenurekit.models.training_set import NO_FOLD, Blocks, TrainingSet
 from tenurekit.spec import SEED
 
 # Tasks replay the trees finished since the margins were last cached; the cache's lineage is cut less often.
-TREES_PER_REFRESH = 4
+TREES_PER_REFRESH = 2
 TREES_PER_CHECKPOINT = 40
 
-# The three sums in a histogram.
-_ROWS, _RESIDUAL, _CURVATURE = range(3)
+# A task takes about as long to sum this many (cell, pair of columns) as Spark takes to start a pass.
+PAIRED_SUMS_PER_PASS = 1_500_000
 
 _MIN_CURVATURE = 1e-12
-_LOWEST_MARGIN = -500.0
 _ROUNDING_NOISE = 1e-10
 
 
-class _Booster(Classifier):
+class Booster(Classifier):
     """The settings that both boosters have; each subclass turns the ones it offers into fields."""
 
     n_trees: int
     max_depth: int
     learning_rate: float
     seed: int
-    subsample: float = 1.0
+    max_bins: int | None = None
     max_leaves: float = np.inf
-    validation_share: float = 0.0
 
     @abstractmethod
-    def begin(self, training: TrainingSet, held_out: int) -> _Task:
-        """How the fit without this fold weighs its rows."""
+    def rows(self, training: TrainingSet, held_out: tuple[int, ...]) -> Rows:
+        """How the fit without these folds draws and weighs its records."""
 
     @abstractmethod
     def allowed(self, cuts: Cuts) -> np.ndarray:
@@ -59,60 +65,30 @@ class _Booster(Classifier):
     def merit(self, sums: np.ndarray) -> np.ndarray:
         """How much a leaf with these sums lowers the splitting criterion."""
 
-    def visible(self, features: FeatureSpace) -> FeatureSpace:
+    def visible(self, training: TrainingSet) -> FeatureSpace:
         """The features with the levels that the trees tell apart."""
-        return features
+        return training.features.binned(self.max_bins) if self.max_bins else training.with_all_levels
 
     def has_stalled(self, losses: list[float]) -> bool:
         """Whether to stop early, given the validation loss after each tree."""
         return False
 
+    def steps(self, sums: np.ndarray) -> list[float]:
+        """Leaf values: a Newton step on the log loss, shrunk by the learning rate."""
+        return (self.learning_rate * sums[RESIDUAL] / np.maximum(sums[CURVATURE], _MIN_CURVATURE)).tolist()
+
     def train(self, training: TrainingSet) -> Model:
-        features = self.visible(training.features)
-        grid = Grid(features)
-        ensembles = [_Ensemble.of(self.begin(training, fold), training) for fold in training.held_out]
-        first = training.blocks.derive(partial(_State.of, self, grid, [ensemble.start for ensemble in ensembles]))
-        with closing(_MarginCache(grid, first)) as margins:
-            while True:
-                for ensemble in ensembles:
-                    ensemble.plant(self)
-                growing = [ensemble.growing for ensemble in ensembles if ensemble.growing]
-                if not growing:
-                    break
-                losses, histogram = margins.measure(self, ensembles)
-                self._deepen(grid, growing, histogram)
-                for ensemble, loss in zip(ensembles, losses):
-                    ensemble.harvest(self, grid, loss)
-        fits = [additive_fit(each.start, each.finished, each.gains) for each in ensembles]
-        return Model(self, features, fits)
-
-    def _deepen(self, grid: Grid, trees: list[_Sapling], histogram: np.ndarray) -> None:
-        """Give the leaves of all growing trees fresh values and split those that gain by it."""
-        cuts = grid.cuts(histogram)
-        cuts = cuts[self.allowed(cuts)]
-        parted = self.merit(cuts.passed) + self.merit(cuts.failed)
-        gain = parted - self.merit(cuts.passed + cuts.failed)
-        # Single precision lets cuts that part the same rows tie, whatever order their sums were added in.
-        best = first_best(cuts.node, gain.astype(np.float32))
-        best = best[gain[best] > parted[best] * _ROUNDING_NOISE]
-        best = best[np.argsort(-gain[best], kind="stable")]
-        cuts, gain = cuts[best], gain[best]
+        return self.train_all([self], training)[0]
 
-        leaves = [(tree, leaf) for tree in trees for leaf in range(len(tree.values))]
-        for (tree, leaf), value in zip(leaves, self._steps(grid.totals(histogram))):
-            tree.values[leaf] = value
-        for tree in trees:
-            tree.depth, tree.has_grown = tree.depth + 1, False
-        tests = grid.between(cuts.slot, cuts.next_slot, 0.5).tolist()
-        sides = zip(self._steps(cuts.passed), self._steps(cuts.failed))
-        for node, test, (passed, failed), worth in zip(cuts.node, tests, sides, gain.tolist()):
-            tree, leaf = leaves[node]
-            if len(tree.values) < self.max_leaves:
-                tree.split(leaf, test, passed, failed, worth)
-
-    def _steps(self, sums: np.ndarray) -> list[float]:
-        """Leaf values: a Newton step on the log loss, shrunk by the learning rate."""
-        return (self.learning_rate * sums[_RESIDUAL] / np.maximum(sums[_CURVATURE], _MIN_CURVATURE)).tolist()
+    @classmethod
+    def train_all(cls, variants: Sequence[Booster], training: TrainingSet) -> list[Model]:
+        """Variants share their passes if they see the same bins."""
+        if len({variant.max_bins for variant in variants}) != 1:
+            return super().train_all(variants, training)
+        left_out = [() if fold == NO_FOLD else (fold,) for fold in training.held_out]
+        fits = iter(boost(training, [(variant, folds) for variant in variants for folds in left_out]))
+        features = variants[0].visible(training).binned(MAX_LEVELS)
+        return [Model(variant, features, [next(fits) for _ in left_out]) for variant in variants]
 
     def score(self, model: Model, encoded: DataFrame) -> DataFrame:
         return encoded.withColumn("score", 1 / (1 + F.exp(-tree_sum(model))))
@@ -122,7 +98,7 @@ class _Booster(Classifier):
 
 
 @dataclass(frozen=True)
-class GradientBoosting(_Booster):
+class GradientBoosting(Booster):
     """Friedman's unweighted boosting: cuts lower the squared error of the residuals."""
 
     name = "gradient_boosting"
@@ -135,18 +111,18 @@ class GradientBoosting(_Booster):
     min_split: int = 2
     seed: int = SEED
 
-    def begin(self, training: TrainingSet, held_out: int) -> _Task:
-        return _Task(held_out, np.ones(2), validates=False)
+    def rows(self, training: TrainingSet, held_out: tuple[int, ...]) -> Rows:
+        return Rows(held_out, (1.0, 1.0), 0.0, self.subsample, self.seed)
 
     def allowed(self, cuts: Cuts) -> np.ndarray:
-        return cuts.passed[_ROWS] + cuts.failed[_ROWS] >= self.min_split
+        return cuts.passed[ROWS] + cuts.failed[ROWS] >= self.min_split
 
     def merit(self, sums: np.ndarray) -> np.ndarray:
-        return sums[_RESIDUAL] ** 2 / sums[_ROWS]
+        return sums[RESIDUAL] ** 2 / sums[ROWS]
 
 
 @dataclass(frozen=True)
-class HistBoosting(_Booster):
+class HistBoosting(Booster):
     """Class-balanced boosting on at most `max_bins` bins per number, with second-order gains and a cap on leaves.
 
     Above `validate_above` records it holds back a share of them, and stops once their loss has not fallen by
@@ -169,168 +145,202 @@ class HistBoosting(_Booster):
     tolerance: float = 1e-7
     seed: int = SEED
 
-    def begin(self, training: TrainingSet, held_out: int) -> _Task:
-        validates = training.class_counts(held_out).sum() > self.validate_above
-        return _Task(held_out, training.balanced_weights(held_out), validates)
+    def rows(self, training: TrainingSet, held_out: tuple[int, ...]) -> Rows:
+        share = self.validation_share if training.class_counts(*held_out).sum() > self.validate_above else 0.0
+        return Rows(held_out, tuple(training.balanced_weights(*held_out).tolist()), share, 1.0, self.seed)
 
     def allowed(self, cuts: Cuts) -> np.ndarray:
         smaller = np.minimum(cuts.passed, cuts.failed)
-        return (smaller[_ROWS] >= self.min_leaf) & (smaller[_CURVATURE] >= self.min_curvature)
+        return (smaller[ROWS] >= self.min_leaf) & (smaller[CURVATURE] >= self.min_curvature)
 
     def merit(self, sums: np.ndarray) -> np.ndarray:
-        return sums[_RESIDUAL] ** 2 / sums[_CURVATURE]
-
-    def visible(self, features: FeatureSpace) -> FeatureSpace:
-        return features.binned(self.max_bins)
+        return sums[RESIDUAL] ** 2 / sums[CURVATURE]
 
     def has_stalled(self, losses: list[float]) -> bool:
         recent = losses[-self.patience - 1 :]
         return len(recent) > self.patience and min(recent[1:]) >= recent[0] - self.tolerance
 
 
+def boost(training: TrainingSet, plans: Sequence[tuple[Booster, tuple[int, ...]]]) -> list[dict]:
+    """The parameters of one fit per (settings, folds left out), all made in shared passes on the first one's bins."""
+    grid = Grid(plans[0][0].visible(training))
+    ensembles = [_Ensemble.of(fit, booster, folds, training) for fit, (booster, folds) in enumerate(plans)]
+    states = training.blocks.derive(partial(BlockState.of, grid, [(each.rows, each.start) for each in ensembles]))
+    paired_sums = training.n_cells / states.n_tasks * math.comb(len(grid.starts) - 1, 2)
+    with closing(_MarginCache(grid, states)) as margins:
+        while unfinished := [each for each in ensembles if each.tree or each.lacks_outcomes]:
+            admitted = _admit(unfinished, grid)
+            looks_ahead = 0 < len(admitted) * paired_sums <= PAIRED_SUMS_PER_PASS
+            max_paired = MAX_PAIRS // (pairs_per_node(grid) * len(admitted)) if looks_ahead else 0
+            answered = list(zip(admitted, margins.measure(unfinished, admitted, max_paired)))
+            growing = [(each, answer) for each, answer in answered if each.accepts(answer)]
+            _deepen(grid, [(each.booster, each.tree) for each, _ in growing])
+            ahead = [each for each, answer in growing if answer.joint and each.tree.derive_level(grid, answer.joint)]
+            _deepen(grid, [(each.booster, each.tree) for each in ahead])
+            for each, _ in growing:
+                each.harvest(grid)
+    return [each.parameters() for each in ensembles]
+
+
+def _admit(ensembles: list[_Ensemble], grid: Grid) -> list[_Ensemble]:
+    """All fits, unless very many categories make their histograms too large for one pass. The others then wait."""
+    nodes = np.cumsum([len(each.tree.measured) if each.tree else 0 for each in ensembles])
+    return ensembles[: max(1, np.searchsorted(nodes * grid.n_slots, MAX_PASS_SLOTS, "right"))]
+
+
+def _deepen(grid: Grid, growing: list[tuple[Booster, _Sapling]]) -> None:
+    """Split the newest leaves of the trees, the greatest gains first. Trees of one booster are searched together."""
+    for booster, pairs in groupby(growing, key=lambda pair: pair[0]):
+        trees = [tree for _, tree in pairs]
+        leaves = [(tree, place, leaf) for tree in trees for place, leaf in enumerate(tree.open_level(grid, booster))]
+        cuts = grid.cuts(np.concatenate([tree.histogram for tree in trees], axis=1))
+        cuts = cuts[booster.allowed(cuts)]
+        parted = booster.merit(cuts.passed) + booster.merit(cuts.failed)
+        gain = parted - booster.merit(cuts.passed + cuts.failed)
+        # Single precision lets cuts that part the same rows tie, whatever order their sums were added in.
+        best = first_best(cuts.node, gain.astype(np.float32))
+        best = best[gain[best] > parted[best] * _ROUNDING_NOISE]
+        best = best[np.argsort(-gain[best].astype(np.float32), kind="stable")]
+        cuts = cuts[best]
+        sides = zip(booster.steps(cuts.passed), booster.steps(cuts.failed), cuts.failed[ROWS] < cuts.passed[ROWS])
+        for node, slot, test, side, worth in zip(cuts.node, *grid.halfway(cuts), sides, gain[best].tolist()):
+            tree, place, leaf = leaves[node]
+            if len(tree.values) < booster.max_leaves:
+                tree.split(place, leaf, slot, test, worth, *side)
+        for tree in trees:
+            if tree.depth >= booster.max_depth or len(tree.values) >= booster.max_leaves:
+                tree.measured = []
+
+
 @dataclass
 class _Sapling(ShallowTree):
-    """An unfinished tree: its place in the ensemble, the levels grown so far and the gain of each split."""
+    """An unfinished tree. It is finished once it has no leaves left to be `measured`.
+
+    Its newest leaves are those and their larger `siblings`, whose parents lie at `parents` in `histogram`.
+    """
 
-    number: int = 0
     depth: int = 0
-    has_grown: bool = False
+    tests: list[Test] = field(default_factory=list)
     gains: list[float] = field(default_factory=list)
-
-    def split(self, leaf: int, test: int, passed_value: float, failed_value: float, gain: float) -> None:
-        self.splits.append((leaf, test))
-        self.values[leaf] = passed_value
-        self.values.append(failed_value)
+    measured: list[int] = field(default_factory=lambda: [0])
+    siblings: list[int] = field(default_factory=list)
+    parents: list[int] = field(default_factory=list)
+    histogram: np.ndarray | None = None
+
+    def receive(self, measured: np.ndarray) -> None:
+        """Make `histogram` that of the newest leaves. A sibling has whatever is left of its parent."""
+        rest = [self.histogram[:, self.parents] - measured] if self.parents else []
+        self.histogram = np.concatenate([measured, *rest], axis=1)
+
+    def derive_level(self, grid: Grid, joint: JointHistogram) -> bool:
+        """Receive the newest leaves' histograms from their parents' joint ones, if the tree is to grow on."""
+        if self.measured:
+            slots = [slot for _, slot in self.splits[-len(self.parents) :]]
+            passed = joint.passing(grid, self.histogram, self.parents, slots)
+            fewer_fail = np.greater(self.measured, self.siblings)[:, None]
+            self.receive(np.where(fewer_fail, self.histogram[:, self.parents] - passed, passed))
+        return bool(self.measured)
+
+    def open_level(self, grid: Grid, booster: Booster) -> list[int]:
+        """Start the next level and return the leaves that may be split for it."""
+        if not self.splits:
+            self.values = booster.steps(grid.totals(self.histogram))
+        leaves = self.measured + self.siblings
+        self.depth, self.measured, self.siblings, self.parents = self.depth + 1, [], [], []
+        return leaves
+
+    def split(
+        self, place: int, leaf: int, slot: int, test: Test, gain: float, passed: float, failed: float, fewer_fail: bool
+    ) -> None:
+        """Part a leaf, which lies at `place` in the histogram, into two with these values."""
+        new = len(self.values)
+        self.splits.append((leaf, slot))
+        self.tests.append(test)
         self.gains.append(gain)
-        self.has_grown = True
-
-
-@dataclass(frozen=True)
-class _Task:
-    """What the executors need to know about one fit in one pass."""
-
-    held_out: int
-    class_weights: np.ndarray
-    validates: bool
-    uncached: tuple[ShallowTree, ...] = ()
-    growing: _Sapling | None = None
+        self.values[leaf] = passed
+        self.values.append(failed)
+        self.parents.append(place)
+        self.measured.append(new if fewer_fail else leaf)
+        self.siblings.append(leaf if fewer_fail else new)
 
 
 @dataclass
 class _Ensemble:
-    """One fit's finished trees and the one that is growing."""
+    """One fit: its `finished` trees, those not yet in the executors' margins, and the tree that is growing."""
 
-    task: _Task
+    fit: int
+    booster: Booster
+    rows: Rows
     start: float
     gains: np.ndarray
+    tree: _Sapling | None
     finished: list[ShallowTree] = field(default_factory=list)
-    growing: _Sapling | None = None
+    uncached: list[ShallowTree] = field(default_factory=list)
     losses: list[float] = field(default_factory=list)
-    stalled: bool = False
+    outcomes: list[int] | None = None
 
     @classmethod
-    def of(cls, task: _Task, training: TrainingSet) -> _Ensemble:
-        stays, exits = np.maximum(training.class_counts(task.held_out) * task.class_weights, _MIN_CURVATURE)
-        return cls(task, np.log(exits / stays), np.zeros(training.grid.n_features))
-
-    def plant(self, booster: _Booster) -> None:
-        """Start the next tree if it is due."""
-        if not (self.growing or self.stalled) and len(self.finished) < booster.n_trees:
-            self.growing = _Sapling(number=len(self.finished))
-
-    def next_task(self, n_cached: int) -> _Task:
-        return replace(self.task, uncached=tuple(self.finished[n_cached:]), growing=self.growing)
-
-    def harvest(self, booster: _Booster, grid: Grid, loss: np.ndarray) -> None:
-        """Note the validation loss of the finished trees; then stop, or finish the tree if it can grow no more."""
-        total, weight = loss
-        if weight and len(self.losses) == len(self.finished):
-            self.losses.append(total / weight)
-            self.stalled = booster.has_stalled(self.losses)
-        tree = self.growing
-        if self.stalled:
-            self.growing = None
-        elif tree and not (tree.has_grown and tree.depth < booster.max_depth and len(tree.values) < booster.max_leaves):
-            np.add.at(self.gains, grid.feature[[test for _, test in tree.splits]], tree.gains)
-            self.finished.append(ShallowTree(tree.splits, tree.values))
-            self.growing = None
+    def of(cls, fit: int, booster: Booster, held_out: tuple[int, ...], training: TrainingSet) -> _Ensemble:
+        rows, gains = booster.rows(training, held_out), np.zeros(training.grid.n_features)
+        stays, exits = np.maximum(training.class_counts(*held_out) * rows.class_weights, _MIN_CURVATURE)
+        return cls(fit, booster, rows, np.log(exits / stays), gains, _Sapling() if booster.n_trees else None)
+
+    @property
+    def lacks_outcomes(self) -> bool:
+        return bool(self.rows.held_out) and self.outcomes is None
+
+    def request(self, max_paired: int) -> Request:
+        if not (tree := self.tree):
+            return Request(self.fit, self.rows, self.uncached)
+        newest = tree.measured + tree.siblings
+        paired = newest if len(newest) <= max_paired and tree.depth + 2 <= self.booster.max_depth else ()
+        return Request(self.fit, self.rows, self.uncached, len(self.finished), tree.splits, tree.measured, paired)
+
+    def accepts(self, answer: Answer) -> bool:
+        """Take in a pass, and tell whether the tree is to be deepened. A root's pass may stop the fit early."""
+        if not self.tree:
+            self.outcomes = answer.outcomes.astype(np.int64).tolist()
+        elif self.rows.validation_share and not self.tree.splits and answer.validation[1]:
+            self.losses.append(answer.validation[0] / answer.validation[1])
+            if self.booster.has_stalled(self.losses):
+                self.tree = None
+        if self.tree:
+            self.tree.receive(answer.histogram)
+        return bool(self.tree)
+
+    def harvest(self, grid: Grid) -> None:
+        """If the tree can grow no more, finish it and plant the next that is due."""
+        if (tree := self.tree).measured:
+            return
+        np.add.at(self.gains, grid.feature[[slot for _, slot in tree.splits]], tree.gains)
+        self.uncached.append(ShallowTree(tree.splits, tree.values))
+        splits = [(leaf, test) for (leaf, _), test in zip(tree.splits, tree.tests)]
+        self.finished.append(ShallowTree(splits, tree.values))
+        self.tree = _Sapling() if len(self.finished) < self.booster.n_trees else None
+
+    def parameters(self) -> dict:
+        fit = additive_fit(self.start, self.finished, self.gains)
+        return fit if self.outcomes is None else fit | {HELD_OUT_OUTCOMES: self.outcomes}
 
 
 class _MarginCache:
-    """The blocks' `_State`s on the executors, which include the first `n_cached` trees of every fit."""
+    """The blocks' states on the executors."""
 
     def __init__(self, grid: Grid, states: Blocks) -> None:
-        self.grid, self.states, self.n_cached = grid, states, 0
+        self.grid, self.states, self.n_refreshes = grid, states, 0
 
-    def measure(self, booster: _Booster, ensembles: list[_Ensemble]) -> Summary:
-        """Run one pass. When enough trees have been finished, the same pass brings the cache up to date."""
-        n_finished = max(len(ensemble.finished) for ensemble in ensembles)
+    def measure(self, unfinished: list[_Ensemble], admitted: list[_Ensemble], max_paired: int) -> tuple[Answer, ...]:
+        """Run one pass. When some fit has finished enough trees, the same pass brings the cache up to date."""
         with ExitStack() as after_pass:
-            if n_finished - self.n_cached >= TREES_PER_REFRESH:
+            if max(len(each.uncached) for each in admitted) >= TREES_PER_REFRESH:
                 after_pass.callback(self.states.close)
-                news = [ensemble.finished[self.n_cached :] for ensemble in ensembles]
-                update = partial(_State.after, grid=self.grid, trees=news)
-                self.states = self.states.derive(update, checkpoint=n_finished % TREES_PER_CHECKPOINT == 0)
-                self.n_cached = n_finished
-            tasks = [ensemble.next_task(self.n_cached) for ensemble in ensembles]
-            return self.states.total(partial(_measure, booster, self.grid, tasks))
+                self.n_refreshes += 1
+                news = {each.fit: each.uncached for each in unfinished}
+                checkpoint = self.n_refreshes * TREES_PER_REFRESH % TREES_PER_CHECKPOINT == 0
+                self.states = self.states.derive(partial(BlockState.after, grid=self.grid, trees=news), checkpoint)
+                for each in unfinished:
+                    each.uncached = []
+            return self.states.total(partial(answer_all, self.grid, [each.request(max_paired) for each in admitted]))
 
     def close(self) -> None:
         self.states.close()
-
-
-@dataclass(frozen=True)
-class _State:
-    """A block with each fit's cached margins and the records of each cell held back for validation."""
-
-    block: Block
-    bundles: Bundles
-    margins: list[np.ndarray]
-    held_back: np.ndarray
-
-    @classmethod
-    def of(cls, booster: _Booster, grid: Grid, starts: list[float], block: Block) -> _State:
-        held_back = np.random.default_rng([booster.seed, block.number]).binomial(block.copies, booster.validation_share)
-        margins = [np.full(len(block.target), start) for start in starts]
-        # Every pass moves the state into a Python worker, so it keeps only what the passes read.
-        codes = grid.recoded(block.numbers, block.codes)
-        slim = replace(block, numbers=np.empty((0, 0)), codes=codes, copies=narrow(block.copies))
-        return cls(slim, Bundles(grid, codes), margins, narrow(held_back))
-
-    def margin(self, fails: Callable[[int], np.ndarray], fit: int, trees: Sequence[ShallowTree]) -> np.ndarray:
-        return self.margins[fit] + summed(trees, fails, len(self.block.target))
-
-    def after(self, grid: Grid, trees: list[list[ShallowTree]]) -> _State:
-        fails = grid.failures(self.block.codes)
-        return replace(self, margins=[self.margin(fails, fit, news) for fit, news in enumerate(trees)])
-
-
-def _measure(booster: _Booster, grid: Grid, tasks: list[_Task], state: _State) -> Summary:
-    """A block's validation loss and weight per fit, and its histogram over the leaves of all growing trees."""
-    block, fails = state.block, grid.failures(state.block.codes)
-    target = block.target.astype(float)
-
-    @cache
-    def sample(tree_number: int, validates: bool) -> np.ndarray:
-        copies = (block.copies - state.held_back if validates else block.copies).astype(np.int64)
-        if booster.subsample == 1:
-            return copies
-        return np.random.default_rng([booster.seed, block.number, tree_number + 1]).binomial(copies, booster.subsample)
-
-    losses, histograms = np.zeros((len(tasks), 2)), []
-    for fit, task in enumerate(tasks):
-        if not task.growing:
-            continue
-        margin = state.margin(fails, fit, task.uncached)
-        in_training = (block.fold != task.held_out).astype(float)
-        weight = task.class_weights.take(block.target)
-        if task.validates:
-            checked = weight * in_training * state.held_back
-            losses[fit] = checked @ np.logaddexp(0.0, (1 - 2 * target) * margin), checked.sum()
-        tree = task.growing
-        leaf, rows = tree.leaves(fails, len(target)), in_training * sample(tree.number, task.validates)
-        chance = 1 / (1 + np.exp(-np.maximum(margin, _LOWEST_MARGIN)))
-        mass = weight * rows
-        weights = [rows, mass * (target - chance), mass * chance * (1 - chance)]
-        histograms.append(state.bundles.histogram(leaf, len(tree.values), weights))
-    return losses, np.concatenate(histograms, axis=1)

@@ -1,114 +1,166 @@
-"""Growing and walking fully grown Gini trees within a task; `forests` spreads this work over the cluster."""
+"""Growing and walking fully grown Gini trees within a task; `forests` spreads this work over the cluster.
+
+A node looks only at the features that it drew. An indicator takes one count of the cells that set it. A number takes
+its sorted values, or for a random cut just its range and one count at the cut.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
 
 import numpy as np
 
-from tenurekit.models.histograms import Grid, first_best, gini_gain, runs
+from tenurekit.models.batches import narrow, pick
+from tenurekit.models.histograms import Grid, gini_gain, runs
+from tenurekit.models.profiles import Profiles, threshold
 
-# A node's children lie side by side, the one for rows that pass its test first. A leaf has neither.
-NODE = np.dtype([("test", "<i4"), ("child", "<i4"), ("value", "<f8")])
+# An inner node holds a `Test`, and its children lie side by side, the passing one first. A leaf holds its vote.
+NODE = np.dtype([("column", "<i4"), ("child", "<i4"), ("value", "<f8")])
 NONE = -1
 
 _STEPS_PER_SWEEP = 4
+_DENSE_KEYS_PER_ROW = 8
 
 
 @dataclass(frozen=True)
-class Cells:
-    """Training cells, each with the number of the node that it is in."""
-
-    codes: np.ndarray
-    target: np.ndarray
-    copies: np.ndarray
-    node: np.ndarray | int
+class Candidates:
+    """Ways to part nodes: a feature, the value of its test, and the stays and exits that pass."""
 
-    @classmethod
-    def none(cls, grid: Grid) -> Cells:
-        """No cells at all."""
-        return cls(np.empty((len(grid.starts) - 1, 0), grid.code_type), *np.empty((3, 0), np.uint8))
+    node: np.ndarray
+    feature: np.ndarray
+    value: np.ndarray
+    passed: np.ndarray
 
-    @classmethod
-    def concatenate(cls, parts: list[Cells]) -> Cells:
-        """All parts as one."""
-        columns = zip(*((part.codes, part.target, part.copies, part.node) for part in parts))
-        return cls(*(np.concatenate(column, axis=-1) for column in columns))
+    def __getitem__(self, index: np.ndarray) -> Candidates:
+        return Candidates(*(array.take(index, axis=-1) for array in vars(self).values()))
 
-    def take(self, rows: np.ndarray, node: np.ndarray) -> Cells:
-        """Some of the cells, placed in other nodes."""
-        return Cells(self.codes.take(rows, axis=1), self.target.take(rows), self.copies.take(rows), node)
+    def __add__(self, other: Candidates) -> Candidates:
+        return Candidates(*(np.concatenate(pair, axis=-1) for pair in zip(vars(self).values(), vars(other).values())))
 
-    def histogram(self, grid: Grid, n_nodes: int) -> np.ndarray:
-        """The numbers of stays and exits, with shape (2, nodes, slots)."""
-        by_class = self.target.astype(np.intp) * n_nodes + self.node
-        return grid.histogram(self.codes, by_class, 2 * n_nodes, [self.copies]).reshape(2, n_nodes, grid.n_slots)
+    def children(self, sizes: np.ndarray) -> np.ndarray:
+        """The stays and exits on the passing and the failing side of each, given those of the nodes."""
+        return np.stack([self.passed, sizes.take(self.node, axis=1) - self.passed], axis=2).reshape(2, -1)
 
 
 @dataclass(frozen=True)
-class Splits:
-    """The splits chosen on one level. `sizes` has the stays and exits of the next level's nodes."""
+class FeatureOrder:
+    """The random order in which each node of a level tries the features.
 
-    node: np.ndarray
-    test: np.ndarray
-    gain: np.ndarray
-    sizes: np.ndarray
-    level_size: int
+    The features are shuffled into a ring for each level, and every node enters it at a place of its own. Each node's
+    order is thus uniform and independent of its ancestors', and a feature's turn is a subtraction, not a lookup.
+    """
 
-    @cached_property
-    def of_node(self) -> np.ndarray:
-        """Each node's place among the splits, or NONE."""
-        places = np.full(self.level_size, NONE)
-        places[self.node] = np.arange(len(self.node))
-        return places
+    ring: np.ndarray
+    places: np.ndarray
+    entries: np.ndarray
 
-    @cached_property
-    def smaller_fails(self) -> np.ndarray:
-        """Whether the smaller child is the one that fails the test."""
-        rows = self.sizes.sum(axis=0)
-        return rows[1::2] < rows[0::2]
+    def turns(self, places: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """The steps round the ring from entries to places. Unsigned numbers wrap around, which spares a division."""
+        ahead = places - entries
+        return np.minimum(ahead, ahead + len(self.ring), out=ahead)
 
 
 @dataclass(frozen=True)
-class Tallies:
-    """A sparse histogram of a level's open nodes: the stays and exits in each slot that they occupy.
+class Members:
+    """The cells of some nodes, node after node, each with the number of times that its tree drew it."""
 
-    Most nodes of a deep tree hold a handful of rows. A node's entries lie together, in slot order.
-    """
+    cell: np.ndarray
+    copies: np.ndarray
+    lengths: np.ndarray
 
-    node: np.ndarray
-    slot: np.ndarray
-    counts: np.ndarray
-
-    @classmethod
-    def of(cls, histogram: np.ndarray) -> Tallies:
-        """The occupied slots of a dense histogram."""
-        node, slot = np.nonzero(histogram.any(axis=0))
-        return cls(node, slot, histogram[:, node, slot])
-
-    def where(self, kept: np.ndarray) -> Tallies:
-        """The entries that a mask keeps."""
-        index = kept.nonzero()[0]
-        return Tallies(self.node.take(index), self.slot.take(index), self.counts.take(index, axis=1))
-
-    def count(self, grid: Grid, cells: Cells) -> np.ndarray:
-        """How many stays and exits of each entry are among these cells."""
-        n_entries = len(self.node)
-        entry = np.empty((self.node.max(initial=0) + 1) * grid.n_slots, np.int32)
-        entry[self.node * grid.n_slots + self.slot] = np.arange(n_entries)
-        keys = entry.take(grid.keys(cells.codes, cells.node)) + cells.target.astype(np.intp) * n_entries
-        return np.bincount(keys.ravel(), np.tile(cells.copies, len(keys)), 2 * n_entries).reshape(2, n_entries)
-
-    def children(self, splits: Splits, in_smaller: np.ndarray, is_open: np.ndarray) -> Tallies:
-        """The tallies of the open children. Only the smaller of two is counted; its sibling has the rest."""
-        split = splits.of_node.take(self.node)
-        smaller = 2 * split + splits.smaller_fails.take(split)
-        sides = [
-            Tallies(child, self.slot, counts).where((split != NONE) & is_open.take(child) & (counts.sum(axis=0) > 0))
-            for child, counts in ((smaller, in_smaller), (smaller ^ 1, self.counts - in_smaller))
-        ]
-        return Tallies(*(np.concatenate(pair, axis=-1) for pair in zip(*(vars(side).values() for side in sides))))
+    def spread(self, per_node: np.ndarray) -> np.ndarray:
+        """Each member's node's value."""
+        return per_node.repeat(self.lengths)
+
+    def of(self, nodes: np.ndarray) -> Members:
+        """Those of some nodes, which may be named repeatedly."""
+        lengths = self.lengths.take(nodes)
+        index = (self.lengths.cumsum().take(nodes) - lengths.cumsum()).repeat(lengths) + np.arange(lengths.sum())
+        return Members(pick(self.cell, index), pick(self.copies, index), lengths)
+
+    def parted(self, *sides: np.ndarray) -> Members:
+        """New nodes from those that have members in each mask: first all of one side, then all of the next."""
+        index, ends = [side.nonzero()[0] for side in sides], np.append(0, self.lengths.cumsum())
+        lengths = np.concatenate([np.diff(np.searchsorted(own, ends)) for own in index])
+        index = np.concatenate(index)
+        return Members(pick(self.cell, index), pick(self.copies, index), lengths[lengths > 0])
+
+
+class Cells:
+    """A task's cells, each held once however many trees it serves, with numbers ranked among the task's own values."""
+
+    def __init__(self, grid: Grid, profiles: Profiles, target: np.ndarray) -> None:
+        self.grid, self.target = grid, target
+        self.levels, ranks = np.unique(profiles.numbers, return_inverse=True)
+        self.codes = narrow(np.vstack([ranks.reshape(profiles.numbers.shape), profiles.codes]))
+        self.indicators = grid.feature.take(profiles.codes + grid.starts[grid.n_numeric : -1, None])
+
+    def candidates(self, members: Members, order: FeatureOrder, reach: int, draws: np.random.Generator | None):
+        """The cuts of each node's first `reach` features. With `draws`, a number has only one, at a random point."""
+        n_numeric = self.grid.n_numeric
+        feature, node = (order.turns(order.places[:n_numeric, None], order.entries) < reach).nonzero()
+        tried = members.of(node)
+        ranks = pick(self.codes.ravel(), tried.spread(feature * len(self.target)) + tried.cell)
+        pair, value, passed = self._random_cuts(tried, ranks, draws) if draws else self._all_cuts(tried, ranks)
+        return Candidates(node[pair], feature[pair], value, passed) + self._indicator_cuts(members, order, reach)
+
+    def _all_cuts(self, tried: Members, ranks: np.ndarray) -> tuple[np.ndarray, ...]:
+        n_pairs, width = len(tried.lengths), max(len(self.levels), 1)
+        keys = tried.spread(np.arange(n_pairs) * width) + ranks
+        pair, rank, counts = self._tally(keys, n_pairs, width, tried.cell, tried.copies)
+        firsts, lengths = runs(pair)
+        running = counts.cumsum(axis=1)
+        passed = running - (running - counts).take(firsts, axis=1).repeat(lengths, axis=1)
+        values = self.levels.take(rank)
+        return pair, threshold(values, np.append(values[1:], values[:1])), passed
+
+    def _random_cuts(self, tried: Members, ranks: np.ndarray, draws: np.random.Generator) -> tuple[np.ndarray, ...]:
+        starts = tried.lengths.cumsum() - tried.lengths
+        low, high = (self.levels.take(extreme.reduceat(ranks, starts)) for extreme in (np.minimum, np.maximum))
+        values = threshold(low, high, draws.random(len(starts)))
+        passing = tried.copies * (ranks <= tried.spread(self._rank(values)))
+        counts = [passing, passing * pick(self.target, tried.cell)]
+        rows, exits = (np.add.reduceat(own, starts, dtype=np.int64) for own in counts)
+        return np.arange(len(starts)), values, np.array([rows - exits, exits], float)
+
+    def _indicator_cuts(self, members: Members, order: FeatureOrder, reach: int) -> Candidates:
+        n_nodes = len(members.lengths)
+        if reach < len(order.ring) and 4 * len(members.cell) > len(self.target):
+            turns = pick(pick(narrow(order.places.clip(max=len(order.ring))), self.indicators), members.cell)
+            turns -= members.spread(order.entries.astype(turns.dtype))
+        else:
+            places = pick(order.places, pick(self.indicators, members.cell))
+            turns = order.turns(places, members.spread(order.entries))
+        touched = (turns < reach).any(axis=0).nonzero()[0]
+        turns = pick(turns, touched).ravel()
+        hits = (turns < reach).nonzero()[0]
+        member = touched.take(hits, mode="wrap")
+        keys = pick(members.spread(narrow(np.arange(n_nodes))), member) * np.intp(reach) + pick(turns, hits)
+        node, turn, counts = self._tally(keys, n_nodes, reach, pick(members.cell, member), pick(members.copies, member))
+        feature = order.ring.take(order.entries.take(node) + turn, mode="wrap")
+        return Candidates(node, feature, self.grid.value.take(self.grid.first_slot.take(feature)), counts)
+
+    def _tally(self, keys: np.ndarray, height: int, width: int, cell: np.ndarray, copies: np.ndarray):
+        """The occupied (row, column) of a table, in order, and their stays and exits. A thin table is never built."""
+        if height * width > _DENSE_KEYS_PER_ROW * len(keys):
+            occupied, keys = np.unique(keys, return_inverse=True)
+            counts = np.bincount(2 * keys + pick(self.target, cell), copies, 2 * len(occupied)).reshape(-1, 2)
+        else:
+            counts = np.bincount(2 * keys + pick(self.target, cell), copies, 2 * height * width).reshape(-1, 2)
+            occupied = (counts[:, 0] + counts[:, 1] > 0).nonzero()[0]
+            counts = counts.take(occupied, axis=0)
+        row = occupied // width
+        return row, occupied - row * width, counts.T
+
+    def _rank(self, values: np.ndarray) -> np.ndarray:
+        return (np.searchsorted(self.levels, values, "right") - 1).astype(self.codes.dtype)
+
+    def failing(self, members: Members, column: np.ndarray, value: np.ndarray) -> np.ndarray:
+        """Which members fail their node's test."""
+        is_number = column < self.grid.n_numeric
+        lowest, span = np.where(is_number, 0, value).astype(self.codes.dtype), self._rank(value) * is_number
+        codes = pick(self.codes.ravel(), members.spread(column * len(self.target)) + members.cell)
+        return codes - members.spread(lowest) > members.spread(span)
 
 
 @dataclass(frozen=True)
@@ -126,85 +178,83 @@ class Grower:
         """Which nodes with these numbers of stays and exits may still be split."""
         return sizes.all(axis=0) & (sizes.sum(axis=0) >= self.min_split) & (depth < self.max_depth)
 
-    def split(self, tallies: Tallies, sizes: np.ndarray, weights: np.ndarray, draws: np.random.Generator) -> Splits:
-        """Choose the splits of a level, given its nodes' class sizes and class weights. Equal rows get none."""
-        tried = self._tried(tallies, sizes.sum(axis=0), draws)
-        node, slot = tried.node, tried.slot
-        firsts, lengths = runs(node * self.grid.n_features + self.grid.feature.take(slot))
-        running = tried.counts.cumsum(axis=1)
-        passed = running - np.repeat((running - tried.counts).take(firsts, axis=1), lengths, axis=1)
-        failed = sizes.take(node, axis=1) - passed
-        if self.random_cuts:
-            tests = self.grid.between(slot[firsts], slot[firsts + lengths - 1], draws.random(len(firsts)))
-            cuts = firsts + np.add.reduceat(slot <= np.repeat(tests, lengths), firsts) - 1
-        else:
-            cuts = failed.any(axis=0).nonzero()[0]
-        weight = weights.take(node[cuts], axis=1)
-        gain = gini_gain(passed.take(cuts, axis=1) * weight, failed.take(cuts, axis=1) * weight)
-        best = first_best(node[cuts], gain)
-        cuts = cuts[best]
-        following = slot.take(cuts + 1, mode="clip")
-        tests = tests[best] if self.random_cuts else self.grid.between(slot[cuts], following, 0.5)
-        children = np.stack([passed[:, cuts], failed[:, cuts]], axis=2).reshape(2, 2 * len(cuts))
-        return Splits(node[cuts], tests, gain[best], children, sizes.shape[1])
-
-    def _tried(self, tallies: Tallies, rows: np.ndarray, draws: np.random.Generator) -> Tallies:
-        """Draw `n_tried` of all features afresh per node, and further ones only until one is not constant there.
-
-        Constant features need not be named: it is enough to draw how many of the others come up, and then which.
+    def draw_order(self, n_nodes: int, draws: np.random.Generator) -> FeatureOrder:
+        """A fresh order for each node. Its first `n_tried` never wrap around, and "no category" gets no turn."""
+        size = self.grid.n_features
+        ring = draws.permutation(size) if self.n_tried < size else np.arange(size)
+        places = np.full(size + 1, 2 * size, np.min_scalar_type(3 * size))
+        places[ring] = np.arange(size)
+        return FeatureOrder(ring, places, draws.integers(size - self.n_tried + 1, size=n_nodes, dtype=places.dtype))
+
+    def choose(
+        self, offered: Candidates, order: FeatureOrder, sizes: np.ndarray, weights: np.ndarray
+    ) -> tuple[Candidates, np.ndarray]:
+        """Each node's best candidate and its gain, given the nodes' class sizes and weights.
+
+        A node tries its first `n_tried` features, and goes on only until it meets one that is not constant there.
         """
-        feature, n_features = self.grid.feature.take(tallies.slot), self.grid.n_features
-        usable = tallies.where((feature != NONE) & (tallies.counts.sum(axis=0) < rows.take(tallies.node)))
-        if self.n_tried >= n_features:
-            return usable
-        firsts, lengths = runs(usable.node * n_features + self.grid.feature.take(usable.slot))
-        starts, offered = runs(usable.node.take(firsts))
-        wanted = np.maximum(draws.hypergeometric(offered, n_features - offered, self.n_tried), 1)
-        return usable.where(np.repeat(_draw_subsets(starts, offered, wanted, draws), lengths))
+        node = offered.node
+        turn = order.turns(order.places.take(offered.feature), order.entries.take(node))
+        first_turn, best = np.full_like(order.entries, len(order.ring)), np.zeros(len(order.entries))
+        np.minimum.at(first_turn, node, turn)
+        weight = weights.take(node, axis=1)
+        gain = gini_gain(offered.passed * weight, (sizes.take(node, axis=1) - offered.passed) * weight)
+        gain[turn > np.maximum(first_turn, self.n_tried - 1).take(node)] = -1
+        np.maximum.at(best, node, gain)
+        winners, chosen = (gain == best.take(node)).nonzero()[0][::-1], np.full(len(best), NONE)
+        chosen[node.take(winners)] = winners
+        chosen = chosen[chosen != NONE]
+        return offered[chosen], gain.take(chosen)
 
     def grow(
-        self, cells: Cells, sizes: np.ndarray, depth: np.ndarray, class_weights: np.ndarray, draws: np.random.Generator
+        self, cells: Cells, members: Members, roots: np.ndarray, class_weights: np.ndarray, draws: np.random.Generator
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Finish branches with the given sizes and depths, all of them a level at a time.
+        """Finish branches, all of them a level at a time. `roots` has their `sizes` and `depth`.
 
-        Returns their nodes, roots first, and the impurity reduction per feature. A branch without cells
-        becomes a leaf.
+        Returns their nodes, roots first, and the impurity reduction per feature. A branch without members is a leaf.
         """
-        grid = self.grid
-        rows, node = np.arange(len(cells.target)), cells.node.astype(np.intp)
-        tallies = Tallies.of(cells.histogram(grid, len(depth)))
-        levels, gains, n_nodes = [], np.zeros(grid.n_features), 0
-        while True:
-            weights = np.repeat(class_weights[:, None], len(depth), axis=1)
-            level = _leaves(sizes * weights)
-            levels.append(level)
-            n_nodes += len(level)
-            splits = self.split(tallies, sizes, weights, draws)
-            if not len(splits.node):
-                return np.concatenate(levels), gains
-            level["test"][splits.node] = splits.test
-            level["child"][splits.node] = n_nodes + 2 * np.arange(len(splits.node))
-            np.add.at(gains, grid.feature[splits.test], splits.gain)
-
-            split = splits.of_node.take(node)
-            moving = split != NONE
-            rows, split = rows[moving], split[moving]
-            fails = grid.examiner(cells.codes, splits.test)(rows, split)
-            few = (fails == splits.smaller_fails.take(split)).nonzero()[0]
-            in_smaller = tallies.count(grid, cells.take(rows.take(few), splits.node.take(split.take(few))))
-            node, sizes, depth = 2 * split + fails, splits.sizes, np.repeat(depth[splits.node] + 1, 2)
-            tallies = tallies.children(splits, in_smaller, self.is_open(sizes, depth))
-
-
-def _draw_subsets(starts: np.ndarray, sizes: np.ndarray, wanted: np.ndarray, draws: np.random.Generator) -> np.ndarray:
-    """Mark `wanted` members of each consecutive range, by as many steps of a Fisher-Yates shuffle."""
-    members, chosen = np.arange(sizes.sum()), np.zeros(sizes.sum(), bool)
-    for step in range(wanted.max(initial=0)):
-        drawing = (wanted > step).nonzero()[0]
-        picks = starts[drawing] + draws.integers(step, sizes[drawing])
-        chosen[members[picks]] = True
-        members[picks] = members[starts[drawing] + step]
-    return chosen
+        grid, sizes, depth, weights = self.grid, roots["sizes"].T, roots["depth"], class_weights[:, None]
+        growing = (self.is_open(sizes, depth) & (members.lengths > 0)).nonzero()[0]
+        members, levels, gains = members.of(growing), [_leaves(sizes * weights)], np.zeros(grid.n_features)
+        n_nodes = len(depth)
+        while len(growing):
+            sizes, order = sizes.take(growing, axis=1), self.draw_order(len(growing), draws)
+            offered = self._offers(cells, members, sizes, order, draws if self.random_cuts else None)
+            splits, gain = self.choose(offered, order, sizes, weights.repeat(len(growing), axis=1))
+            np.add.at(gains, splits.feature, gain)
+            parents, level = growing.take(splits.node), levels[-1]
+            column, value = np.zeros(len(growing), np.intp), np.zeros(len(growing))
+            level["column"][parents] = column[splits.node] = grid.column.take(grid.first_slot.take(splits.feature))
+            level["value"][parents] = value[splits.node] = splits.value
+            level["child"][parents] = n_nodes + 2 * np.arange(len(parents))
+
+            sizes, depth = splits.children(sizes), (depth.take(parents) + 1).repeat(2)
+            levels.append(_leaves(sizes * weights))
+            n_nodes += len(depth)
+            is_open, goes_on = self.is_open(sizes, depth).reshape(-1, 2).T, np.zeros((2, len(growing)), bool)
+            goes_on[:, splits.node] = is_open
+            fails = cells.failing(members, column, value)
+            members = members.parted(members.spread(goes_on[0]) & ~fails, members.spread(goes_on[1]) & fails)
+            side, split = is_open.nonzero()
+            growing = 2 * split + side
+        return np.concatenate(levels), gains
+
+    def _offers(
+        self, cells: Cells, members: Members, sizes: np.ndarray, order: FeatureOrder, draws: np.random.Generator | None
+    ) -> Candidates:
+        """The cuts that part a node by its drawn features, or by any feature where those are all constant."""
+        rows = sizes.sum(axis=0)
+
+        def parting(found: Candidates) -> Candidates:
+            return found[(found.passed[0] + found.passed[1] < rows.take(found.node)).nonzero()[0]]
+
+        offered = parting(cells.candidates(members, order, self.n_tried, draws))
+        barren = (np.bincount(offered.node, minlength=len(rows)) == 0).nonzero()[0]
+        if not len(barren) or self.n_tried == len(order.ring):
+            return offered
+        order = replace(order, entries=order.entries.take(barren))
+        further = cells.candidates(members.of(barren), order, len(order.ring), draws)
+        return offered + parting(replace(further, node=barren.take(further.node)))
 
 
 def _leaves(weighted_sizes: np.ndarray) -> np.ndarray:
@@ -215,16 +265,19 @@ def _leaves(weighted_sizes: np.ndarray) -> np.ndarray:
     return level
 
 
-def leaf_values(grid: Grid, nodes: np.ndarray, codes: np.ndarray, root: np.ndarray) -> np.ndarray:
-    """The value of the leaf that each row reaches from its root. Rows wait in leaves until the next sweep."""
-    inner = nodes["test"] != NONE
-    fails, child = grid.examiner(codes, nodes["test"]), np.where(inner, nodes["child"], np.arange(len(nodes)))
+def leaf_values(nodes: np.ndarray, profiles: Profiles, rows: np.ndarray, root: np.ndarray) -> np.ndarray:
+    """The value of the leaf that each of some rows reaches from its root. Rows wait in leaves until the next sweep."""
+    inner, values = nodes["child"] != NONE, np.vstack([profiles.numbers, profiles.codes])
+    child, column = np.where(inner, nodes["child"], np.arange(len(nodes))), nodes["column"].astype(np.intp) * inner
+    highest = np.where(inner, nodes["value"], np.inf)
+    lowest = np.where(nodes["column"] >= len(profiles.numbers), highest, -np.inf)
     reached = node = root.astype(np.intp)
-    rows = np.arange(len(root))
-    while len(rows):
+    walker, start, flat = np.arange(len(rows)), rows * len(values), values.T.ravel()
+    while len(walker):
         for _ in range(_STEPS_PER_SWEEP):
-            node = child.take(node) + fails(rows, node)
-        reached[rows] = node
-        moving = inner.take(node).nonzero()[0]
-        rows, node = rows.take(moving), node.take(moving)
+            value = pick(flat, start + pick(column, node))
+            node = pick(child, node) + ((value > pick(highest, node)) | (value < pick(lowest, node)))
+        reached[walker] = node
+        moving = pick(inner, node).nonzero()[0]
+        walker, start, node = pick(walker, moving), pick(start, moving), pick(node, moving)
     return nodes["value"][reached]

@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, replace
 from fractions import Fraction
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -15,15 +16,22 @@ from tenurekit.operators.prepare import require_columns, with_flags
 from tenurekit.runtime import concurrently
 from tenurekit.spec import PANEL, PanelSpec
 
+# Of a number with more different values than this, only a sample leaves the executors.
+MAX_LEVELS = 512
+
 
 @dataclass(frozen=True)
 class NumericFeature:
-    """A number's training mean, its population deviation (1 if it is constant) and its rising values."""
+    """A number's training mean, its population deviation (1 if it is constant) and its rising values.
+
+    The `levels` are all different values if it is `complete`, and otherwise a sample of them.
+    """
 
     name: str
     center: float
     spread: float
     levels: list[float]
+    complete: bool = True
 
     def standardised(self) -> Column:
         """The column's value in deviations from the training mean."""
@@ -32,7 +40,8 @@ class NumericFeature:
     def binned(self, bins: int) -> NumericFeature:
         """The feature with at most this many levels, evenly spaced among its own."""
         places = sorted({(2 * step + 1) * len(self.levels) // (2 * bins) for step in range(bins)})
-        return replace(self, levels=[self.levels[place] for place in places])
+        levels = [self.levels[place] for place in places]
+        return replace(self, levels=levels, complete=self.complete and levels == self.levels)
 
 
 @dataclass(frozen=True)
@@ -56,12 +65,16 @@ class FeatureSpace:
     flags: dict[str, str]
 
     @classmethod
-    def fit(cls, records: DataFrame, spec: PanelSpec = PANEL) -> FeatureSpace:
-        """Learn the scaling values and category lists; the records may be pre-aggregated with `copies`."""
-        numeric, categorical = concurrently(
-            records.sparkSession,
-            [lambda: fit_numeric(records, spec, with_levels=True), lambda: _fit_categorical(records, spec)],
-        )
+    def fit(cls, records: DataFrame, spec: PanelSpec = PANEL, all_levels: bool = False) -> FeatureSpace:
+        """Learn the scaling values, levels and category lists; the records may be pre-aggregated with `copies`."""
+        limit = None if all_levels else MAX_LEVELS
+        steps = fit_numeric, partial(_draw_levels, limit=limit), _fit_categorical
+        jobs = [partial(step, records, spec) for step in steps]
+        scaled, drawn, categorical = concurrently(records.sparkSession, jobs)
+        numeric = []
+        for column in scaled:
+            levels = drawn.get(column.name, column.levels)
+            numeric.append(replace(column, levels=sorted(levels[:limit]), complete=levels == levels[:limit]))
         return cls(numeric, categorical, dict(spec.flags))
 
     @classmethod
@@ -106,29 +119,37 @@ class FeatureSpace:
         return with_flags(df, self.flags).select(*df.columns, *encoded)
 
 
-def fit_numeric(records: DataFrame, spec: PanelSpec = PANEL, with_levels: bool = False) -> list[NumericFeature]:
-    """The scaling of the numbers and rule flags. Only trees need their `levels`, which are all different values."""
-    columns, value, n = [*spec.numeric, *spec.flags], F.col("value"), F.col("n")
-    all_levels = F.sort_array(F.collect_list(value)) if with_levels else F.array()
-    moments = (
-        with_flags(records, spec.flags)
-        .select(stacked(columns, "name", "value", "double"), row_count(records).alias("n"))
-        .dropna()
-        .groupBy("name", "value")
-        .agg(F.sum(n).alias("n"))
-        .groupBy("name")
-        .agg(F.sum(n), F.sum(n * value), F.sum(n * value * value), F.count("*") > 1, all_levels)
-    )
-    fitted = {name: NumericFeature(name, 0.0, 1.0, [0.0]) for name in columns}
-    for name, count, total, squares, varies, levels in moments.collect():
+def _number_values(records: DataFrame, spec: PanelSpec) -> DataFrame:
+    pairs = stacked([*spec.numeric, *spec.flags], "name", "value", "double")
+    return with_flags(records, spec.flags).select(pairs, row_count(records).alias("n")).dropna()
+
+
+def fit_numeric(records: DataFrame, spec: PanelSpec = PANEL) -> list[NumericFeature]:
+    """The scaling of the numbers and rule flags, without their levels."""
+    value, n = F.col("value"), F.col("n")
+    sums = F.sum(n), F.sum(n * value), F.sum(n * value * value), F.min(value) < F.max(value)
+    fitted = {name: NumericFeature(name, 0.0, 1.0, [0.0]) for name in (*spec.numeric, *spec.flags)}
+    for name, count, total, squares, varies in _number_values(records, spec).groupBy("name").agg(*sums).collect():
         # Sums of whole numbers are exact, so in fractions the fit does not depend on the partitioning.
         mean = Fraction(total) / count
         variance = Fraction(squares) / count - mean**2
         spread = math.sqrt(variance) if varies and variance > 0 else 1.0
-        fitted[name] = NumericFeature(name, float(mean), spread, levels)
+        fitted[name] = NumericFeature(name, float(mean), spread, [], complete=False)
     return list(fitted.values())
 
 
+def _draw_levels(records: DataFrame, spec: PanelSpec, limit: int | None) -> dict[str, list[float]]:
+    """Each number's different values in the order of their hashes, up to one more than the limit.
+
+    Spark applies the limit before it gathers a number's values.
+    """
+    values = _number_values(records, spec).select("name", F.xxhash64("value").alias("draw"), "value").distinct()
+    if limit:
+        place = F.row_number().over(Window.partitionBy("name").orderBy("draw", "value"))
+        values = values.withColumn("place", place).where(F.col("place") <= limit + 1)
+    return dict(values.groupBy("name").agg(F.sort_array(F.collect_list(F.struct("draw", "value")))["value"]).collect())
+
+
 def category_values(records: DataFrame, spec: PanelSpec = PANEL) -> DataFrame:
     """The different (source_column, value), with a `sort_key` that puts their indicators in order.
 

@@ -5,10 +5,12 @@ Following PLANET (Panda et al., 2009):
 
 1. The *trunk*: nodes too large for a task are split from histograms added up over the blocks, one Spark pass
    per level for a *grove* of trees together. The more cells there are, the fewer trees a grove has.
-2. The *branches* below it are bundled into bounded *shards*. One shuffle takes each shard's cells to a task
-   that finishes its branches. Trunks and shards are written as the model's table.
+   Numbers with very many values are searched on `attribute_lists` instead.
+2. The *branches* below it are bundled into bounded *shards*. One shuffle takes a shard's cells to a task, each cell
+   once however many of its trees need it. The task sends them down the trunks again, works out the bootstrap counts
+   and finishes the branches. Trunks and shards are written as the model's table.
 
-Scoring sends profiles down a grove's trunks, shuffles them to the shards that they reach and adds up the votes.
+Scoring shuffles profiles in the same way, once to each shard that they reach, and adds up the votes.
 """
 
 from __future__ import annotations
@@ -16,7 +18,6 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Iterable, Iterator
-from contextlib import closing
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import groupby
@@ -27,26 +28,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenurekit.models import batches
+from tenurekit.models import batches, timing
 from tenurekit.models.base import FIT, TABLE_LAYOUT, Classifier, Model, once_per_profile
-from tenurekit.models.deep_trees import NODE, NONE, Cells, Grower, leaf_values
-from tenurekit.models.histograms import Grid
-from tenurekit.models.training_set import BLOCK_CELLS, TrainingSet
-from tenurekit.models.trunks import TRUNK_NODE, Routes, Sample, grow_trunks
+from tenurekit.models.bootstrap import Bootstrap
+from tenurekit.models.deep_trees import NODE, NONE, Cells, Grower, Members, leaf_values
+from tenurekit.models.features import FeatureSpace
+from tenurekit.models.histograms import MAX_PASS_SLOTS, Grid, gini_gain
+from tenurekit.models.profiles import Profiles
+from tenurekit.models.training_set import BLOCK_CELLS, NO_FOLD, Block, TrainingSet
+from tenurekit.models.trunks import TRUNK_NODE, Routes, cell_ids, grow_trunks
 from tenurekit.runtime import stage, task_count
 from tenurekit.spec import SEED
 
-# A branch holds at most half of the cells, within these bounds. Wide feature spaces lower the upper one.
-MIN_BRANCH_CELLS = 2_048
+# A branch holds at most half of the cells, within these bounds. Below the lower one a pass costs more than it splits.
+MIN_BRANCH_CELLS = 2 * BLOCK_CELLS
 MAX_BRANCH_CELLS = 500_000
-MAX_BRANCH_SLOTS = 200_000_000
 
-SHARD_CELLS = 100_000
-SHARDS_PER_TASK = 8
+# A cell counts towards its shard's size once for each tree.
+SHARD_CELLS = 500_000
+SHARDS_PER_TASK = 2
 
 # A grove has as many trees as would fill this many branches.
 GROVE_BRANCHES = 2_048
 
+# So many (profile, tree) walk at a time.
+_WALKERS = 100_000
+
+Batches = Iterable[pa.RecordBatch]
+
 
 class _Forest(Classifier):
     """The table has a row for each shard of a grove, and for each fit one without a shard that holds the trunks."""
@@ -64,9 +73,9 @@ class _Forest(Classifier):
         grid = training.grid
         n_tried = max(1, math.isqrt(grid.n_features)) if self.draws_features else grid.n_features
         grower = Grower(grid, n_tried, self.random_cuts, self.max_depth or math.inf, self.min_split, self.seed)
-        bound = min(MAX_BRANCH_CELLS, MAX_BRANCH_SLOTS // grid.n_slots)
-        limit = max(MIN_BRANCH_CELLS, min(training.n_cells // 2, bound))
-        grove_size = max(1, GROVE_BRANCHES * limit // (training.n_cells * len(training.held_out)))
+        limit = max(MIN_BRANCH_CELLS, min(training.n_cells // 2, MAX_BRANCH_CELLS))
+        n_branches = min(GROVE_BRANCHES, MAX_PASS_SLOTS // grid.n_slots)
+        grove_size = max(1, n_branches * limit // (training.n_cells * len(training.held_out)))
         groves = []
         for grove, first in enumerate(range(0, self.n_trees, grove_size)):
             own = replace(grower, seed=self.seed * self.n_trees + first)
@@ -76,28 +85,36 @@ class _Forest(Classifier):
         return Model(self, training.features, fits, reduce(DataFrame.union, groves))
 
     def _grow_grove(self, training: TrainingSet, grower: Grower, n_trees: int, limit: int) -> DataFrame:
-        spark, grid = training.spark, training.grid
+        spark, seed, meter = training.spark, grower.seed if self.bootstrap else None, timing.TaskMeter.current()
         class_weights = np.array([training.balanced_weights(fold) for fold in training.held_out])
-        draw = partial(Sample.bootstrapped, n_trees, grower.seed) if self.bootstrap else Sample.whole
-        with closing(training.blocks.derive(draw)) as samples:
-            nodes = _with_shards(grow_trunks(samples, grower, class_weights, n_trees, limit))
-            branches = _branches(nodes)
-            n_shards, routes = int(branches["shard"][-1]) + 1, Routes(nodes, branches)
-            packets = samples.rdd.flatMap(partial(_deal_cells, grid, routes, branches, _shard_places(branches)))
-            every_shard = spark.range(0, n_shards, 1, 1).select("id", F.lit(pickle.dumps(Cells.none(grid))))
+        grove = _Grove(_with_shards(grow_trunks(training, grower, n_trees, seed, limit)))
+        fits = range(len(class_weights))
+        trunks = {
+            FIT: fits,
+            "nodes": [_own_trunks(grove.nodes, fit) for fit in fits],
+            "gains": [_trunk_gains(training.grid, grove.nodes, fit, class_weights[fit]) for fit in fits],
+        }
+
+        def grow(own_packets: pa.Table) -> pa.Table:
+            shard = own_packets["shard"][0].as_py()
+            fit = int(grove.branches_of(shard)["fit"][0])
+            with meter.measuring(is_main_fit=fit == 0):
+                nodes, gains = _grow_shard(grower, grove, shard, seed, class_weights[fit], own_packets["packet"])
+            return pa.table({"shard": np.int32([shard]), FIT: [fit], "nodes": [nodes.tobytes()], "gains": [gains]})
+
+        with timing.waiting():
+            packets = training.blocks.rdd.flatMap(partial(_deal_cells, grove, seed))
+            no_cells = F.lit(_empty_packet(training.features))
+            every_shard = spark.range(0, grove.n_shards, 1, 1).select(F.col("id").cast("int"), no_cells)
             shards = (
-                spark.createDataFrame(packets, "shard bigint, packet binary")
+                spark.createDataFrame(packets, "shard int, packet binary")
                 .union(every_shard)
-                .repartition(task_count(spark, n_shards, SHARDS_PER_TASK), "shard")
+                .repartitionById(task_count(spark, grove.n_shards, SHARDS_PER_TASK), "shard")
                 .groupBy("shard")
-                .applyInArrow(
-                    lambda own_packets: _grow_shard(grower, branches, class_weights, own_packets),
-                    f"shard bigint, {FIT} bigint, nodes binary, gains array<double>",
-                )
+                .applyInArrow(grow, f"shard int, {FIT} bigint, nodes binary, gains array<double>")
             )
-            fits = range(len(class_weights))
-            trunks = spark.createDataFrame(pa.table({FIT: fits, "nodes": [_own_trunks(nodes, fit) for fit in fits]}))
-            return stage(shards.unionByName(trunks, allowMissingColumns=True), "forest", TABLE_LAYOUT)
+            table = shards.unionByName(spark.createDataFrame(pa.table(trunks)), allowMissingColumns=True)
+            return stage(table, "forest", TABLE_LAYOUT)
 
     def score(self, model: Model, encoded: DataFrame) -> DataFrame:
         voted = once_per_profile(encoded, model.features, partial(self._votes, model))
@@ -117,22 +134,20 @@ class _Forest(Classifier):
 
         When there is more to score than the shards were grown on, each is repeated in several lanes.
         """
-        grid, spark = Grid(model.features), profiles.sparkSession
         stored = grove.where(F.col("shard").isNull()).select(FIT, "nodes").collect()
-        trunks = {fit: np.frombuffer(nodes, TRUNK_NODE) for fit, nodes in stored}
-        n_shards = max(int(nodes["shard"].max()) for nodes in trunks.values()) + 1
-        n_trees = int(trunks[0]["tree"].max()) + 1
+        trunks = {fit: _Grove(np.frombuffer(nodes, TRUNK_NODE)) for fit, nodes in stored}
+        n_shards, n_trees = max(own.n_shards for own in trunks.values()), int(trunks[0].nodes["tree"].max()) + 1
         n_lanes = max(1, math.ceil(count * n_trees / (n_shards * MAX_BRANCH_CELLS)))
-        lanes = F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))).alias("lane")
+        lanes = F.explode(F.sequence(F.col("shard") * n_lanes, (F.col("shard") + 1) * n_lanes - 1)).alias("lane")
         shards = grove.where(F.col("shard").isNotNull())
-        shards = shards.select("shard", lanes, F.lit(False).alias("is_packet"), F.col("nodes").alias("content"))
-        packets = profiles.mapInArrow(partial(_route, grid, trunks), "shard bigint, content binary")
-        packets = packets.select("shard", F.pmod(F.xxhash64("content"), F.lit(n_lanes)), F.lit(True), "content")
+        shards = shards.select(lanes, F.lit(False).alias("is_packet"), F.col("nodes").alias("content"))
+        lane = F.col("shard") * n_lanes + F.pmod(F.xxhash64("content"), F.lit(n_lanes))
+        packets = profiles.mapInArrow(partial(_route, model.features, trunks), "shard bigint, content binary")
         return (
-            shards.union(packets)
-            .repartition(task_count(spark, n_shards * n_lanes, SHARDS_PER_TASK), "shard", "lane")
-            .sortWithinPartitions("shard", "lane", "is_packet")
-            .mapInArrow(partial(_vote, grid), "profile_id bigint, vote double")
+            shards.union(packets.select(lane.cast("int"), F.lit(True), "content"))
+            .repartitionById(task_count(profiles.sparkSession, n_shards * n_lanes, 4 * SHARDS_PER_TASK), "lane")
+            .sortWithinPartitions("lane", "is_packet")
+            .mapInArrow(partial(_vote, trunks), "profile_id bigint, vote double")
         )
 
     def feature_gains(self, model: Model) -> np.ndarray:
@@ -189,14 +204,26 @@ def _tree_by_tree(nodes: np.ndarray) -> np.ndarray:
     return nodes[np.lexsort((nodes["tree"], nodes["fit"]))]
 
 
-def _branches(nodes: np.ndarray) -> np.ndarray:
-    return _tree_by_tree(nodes[nodes["shard"] != NONE])
+class _Grove:
+    """Trunk nodes whose branches have been given their shards."""
+
+    def __init__(self, nodes: np.ndarray) -> None:
+        self.nodes, self.branches = nodes, _tree_by_tree(nodes[nodes["shard"] != NONE])
+        self.n_shards = int(self.branches["shard"][-1]) + 1
 
+    def branches_of(self, shard: int) -> np.ndarray:
+        """A shard's branches, in the order in which they are the roots of its nodes."""
+        return self.branches[self.branches["shard"] == shard]
 
-def _shard_places(branches: np.ndarray) -> np.ndarray:
-    """Each branch's shard, and its number within that shard."""
-    shards = branches["shard"]
-    return np.array([shards, np.arange(len(shards)) - np.searchsorted(shards, shards)])
+    def deal(self, profiles: Profiles, wanted: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(shard, the branches reached there, the rows that reach any of them) for some wanted branches."""
+        shards = wanted["shard"]
+        for shard, reached in groupby(Routes(self.nodes, wanted).follow(profiles), lambda pair: shards.item(pair[0])):
+            places, row_sets = map(list, zip(*reached))
+            is_needed = np.zeros(len(profiles), bool)
+            for rows in row_sets:
+                is_needed[rows] = True
+            yield shard, wanted[places], is_needed.nonzero()[0]
 
 
 def _own_trunks(nodes: np.ndarray, fit: int) -> bytes:
@@ -207,58 +234,77 @@ def _own_trunks(nodes: np.ndarray, fit: int) -> bytes:
     return own.tobytes()
 
 
-def _by_shard(
-    shard_places: np.ndarray, reached: Iterable[tuple[int, np.ndarray]]
-) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Join the rows of consecutive branches into (shard, rows, their branches, and those numbered in the shard)."""
-    shards, numbers = shard_places
-    for shard, members in groupby(reached, key=lambda member: shards.item(member[0])):
-        places, row_sets = map(list, zip(*members))
-        sizes = [len(rows) for rows in row_sets]
-        yield shard, np.concatenate(row_sets), np.repeat(places, sizes), batches.narrow(numbers[places]).repeat(sizes)
+def _trunk_gains(grid: Grid, nodes: np.ndarray, fit: int, class_weights: np.ndarray) -> np.ndarray:
+    """The impurity reduction per feature in one fit's trunks, where siblings lie side by side."""
+    children = nodes[(nodes["fit"] == fit) & (nodes["parent"] != NONE)]
+    weighted, gains = (children["sizes"] * class_weights).T, np.zeros(grid.n_features)
+    features = [grid.feature_of(step[:2]) for step in children["step"][::2].tolist()]
+    np.add.at(gains, features, gini_gain(weighted[:, ::2], weighted[:, 1::2]))
+    return gains
 
 
-def _deal_cells(
-    grid: Grid, routes: Routes, branches: np.ndarray, shard_places: np.ndarray, sample: Sample
-) -> Iterator[tuple[int, bytes]]:
+def _deal_cells(grove: _Grove, seed: int | None, block: Block) -> Iterator[tuple[int, bytes]]:
     """A block's cells in the open branches, as one packet for each shard that gets any."""
-    reached = (member for member in sample.rows_in(grid, routes, branches) if branches["open"][member[0]])
-    for shard, rows, places, branch in _by_shard(shard_places, reached):
-        yield shard, pickle.dumps(sample.cells(rows, branches["tree"][places], branch))
-
-
-def _grow_shard(grower: Grower, branches: np.ndarray, class_weights: np.ndarray, packets: pa.Table) -> pa.Table:
-    shard = packets["shard"][0].as_py()
-    own = branches[branches["shard"] == shard]
-    fit = int(own["fit"][0])
-    cells = Cells.concatenate([pickle.loads(packet.as_py()) for packet in packets["packet"]])
+    profiles, copies = block.profiles, batches.narrow(block.copies)
+    bootstrap = Bootstrap(seed, cell_ids(block.number, np.arange(len(copies))), copies)
+    for shard, reached, rows in grove.deal(profiles, grove.branches[grove.branches["open"]]):
+        rows = rows[block.fold.take(rows) != reached["fit"][0] + NO_FOLD]
+        if reached["tree"][0] == reached["tree"][-1]:
+            rows = rows[bootstrap.draws(reached["tree"].item(0), rows) > 0]
+        cells = profiles.take(rows), block.target.take(rows), copies.take(rows)
+        yield shard, pickle.dumps((block.number, batches.narrow(np.diff(rows, prepend=0)), *cells))
+
+
+def _empty_packet(features: FeatureSpace) -> bytes:
+    nobody = Profiles(np.empty((len(features.numeric), 0)), np.empty((len(features.categorical), 0), np.uint8))
+    nothing = np.empty(0, np.uint8)
+    return pickle.dumps((0, nothing, nobody, nothing, nothing))
+
+
+def _grow_shard(
+    grower: Grower, grove: _Grove, shard: int, seed: int | None, class_weights: np.ndarray, packets: pa.ChunkedArray
+) -> tuple[np.ndarray, np.ndarray]:
+    numbers, gaps, profiles, target, copies = zip(*map(pickle.loads, packets.to_pylist()))
+    profiles, target = Profiles.concatenate(profiles), np.concatenate(target)
+    ids = np.concatenate([cell_ids(number, own.cumsum()) for number, own in zip(numbers, gaps)])
+    bootstrap, branches = Bootstrap(seed, ids, np.concatenate(copies)), grove.branches_of(shard)
+    members, lengths = [(np.empty(0, np.intp), np.empty(0, np.uint8))], np.zeros(len(branches), np.intp)
+    for place, rows in Routes(grove.nodes, branches).follow(profiles):
+        if branches["open"][place]:
+            drawn = bootstrap.draws(branches["tree"].item(place), rows)
+            kept = (drawn > 0).nonzero()[0]
+            rows, drawn = rows.take(kept), drawn.take(kept)
+            members.append((rows, drawn))
+            lengths[place], branches["sizes"][place] = len(rows), np.bincount(target.take(rows), drawn, 2)
+    members = Members(*map(np.concatenate, zip(*members)), lengths)
     draws = np.random.default_rng([grower.seed, shard, 2])
-    nodes, gains = grower.grow(cells, own["sizes"].T, own["depth"], class_weights[fit], draws)
-    return pa.table({"shard": [shard], FIT: [fit], "nodes": [nodes.tobytes()], "gains": [gains]})
+    return grower.grow(Cells(grower.grid, profiles, target), members, branches, class_weights, draws)
 
 
-def _route(grid: Grid, trunks: dict[int, np.ndarray], profiles: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _route(features: FeatureSpace, trunks: dict[int, _Grove], profiles: Batches) -> Batches:
     """Send profiles down their fit's trunks, giving a packet for each shard that some of them reach."""
-    ways = {fit: (Routes(nodes, _branches(nodes)), _shard_places(_branches(nodes))) for fit, nodes in trunks.items()}
     for chunk in batches.chunks(profiles, BLOCK_CELLS * len(trunks)):
         fit_of_row = batches.column(chunk, FIT)
         for fit in np.unique(fit_of_row).tolist():
-            own, (routes, shard_places) = chunk.filter(fit_of_row == fit), ways[fit]
-            codes, ids = grid.codes(own), batches.column(own, "profile_id")
+            own = chunk.filter(fit_of_row == fit)
+            travellers, ids = Profiles.of(features, own), batches.column(own, "profile_id")
             first_id, offsets = ids.min(), batches.narrow(ids - ids.min())
-            for shard, rows, _, branch in _by_shard(shard_places, routes.follow(grid, codes)):
-                packet = pickle.dumps((first_id, offsets.take(rows), codes.take(rows, axis=1), branch))
+            for shard, _, rows in trunks[fit].deal(travellers, trunks[fit].branches):
+                packet = pickle.dumps((fit, shard, first_id, offsets.take(rows), travellers.take(rows)))
                 yield pa.record_batch({"shard": [shard], "content": [packet]})
 
 
-def _vote(grid: Grid, deliveries: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _vote(trunks: dict[int, _Grove], deliveries: Batches) -> Batches:
     """Walk each packet through the shard before it. Most leaves hold no exit, and those votes are left out."""
     nodes = None
     for is_packet, content in batches.rows(deliveries, "is_packet", "content"):
         if not is_packet:
             nodes = np.frombuffer(content, NODE)
             continue
-        first_id, offsets, codes, branch = pickle.loads(content)
-        votes = leaf_values(grid, nodes, codes, branch)
+        fit, shard, first_id, offsets, profiles = pickle.loads(content)
+        reached = Routes(trunks[fit].nodes, trunks[fit].branches_of(shard)).follow(profiles)
+        votes = np.zeros(len(profiles))
+        for rows, roots in batches.gathered(((rows, np.full(len(rows), root)) for root, rows in reached), _WALKERS):
+            votes += np.bincount(rows, leaf_values(nodes, profiles, rows, roots), len(profiles))
         cast = votes > 0
         yield pa.record_batch({"profile_id": first_id + offsets[cast].astype(np.int64), "vote": votes[cast]})

@@ -6,21 +6,25 @@ level" or "the category is this one". A row fills one slot per column, however m
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 
 from tenurekit.models import batches
 from tenurekit.models.features import FeatureSpace
+from tenurekit.models.profiles import Test, threshold
 
 MAX_BUNDLE_VALUES = 512
+MIN_BUNDLED_ROWS = 800
+
+# The most slots, over all nodes, that a pass is to return from one task.
+MAX_PASS_SLOTS = 4_000_000
 
 
 class Grid:
-    """The slots of a feature space, with each slot's column, code, and feature index (-1 for no category)."""
+    """The slots of a feature space, with each one's column, code, value and feature (-1 for no category)."""
 
     def __init__(self, features: FeatureSpace) -> None:
         self._number_columns, self._code_columns = features.number_columns, features.code_columns
@@ -39,6 +43,9 @@ class Grid:
         self.feature = np.select(
             [self.is_numeric, indicator], [self.column, self.n_numeric + np.cumsum(indicator) - 1], -1
         )
+        self.first_slot = np.concatenate([self.starts[: self.n_numeric], indicator.nonzero()[0]])
+        self.value = np.concatenate([*self._levels, self.code[~self.is_numeric]], dtype=float)
+        self.binned_columns = [index for index, column in enumerate(features.numeric) if not column.complete]
 
     def codes(self, encoded: pa.Table | pa.RecordBatch) -> np.ndarray:
         """Rows of `FeatureSpace.encode` as small integers, a number becoming its nearest level's place."""
@@ -53,28 +60,10 @@ class Grid:
         places = [np.searchsorted((levels[:-1] + levels[1:]) / 2, own) for levels, own in zip(self._levels, numbers)]
         return np.array([*places, *categories]).astype(self.code_type)
 
-    def failures(self, codes: np.ndarray) -> Callable[[int], np.ndarray]:
-        """A function that tells which of these rows fail a test, working each test out only once."""
-
-        @cache
-        def fails(test: int) -> np.ndarray:
-            values = codes[self.column[test]]
-            return values > self.code[test] if self.is_numeric[test] else values != self.code[test]
-
-        return fails
-
-    def examiner(self, codes: np.ndarray, tests: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-        """Given each node's test, a function of (rows, their nodes) that tells who fails. Nobody fails test -1."""
-        flat, offset = codes.ravel(), (self.column * codes.shape[1]).take(tests)
-        lowest = np.where(self.is_numeric, 0, self.code)
-        span = np.append(self.code - lowest, ~self.code_type.type(0)).take(tests)
-        lowest = lowest.take(tests)
-        # Unsigned subtraction wraps around, so one comparison checks both ends of the passing range.
-        return lambda rows, node: flat.take(offset.take(node) + rows) - lowest.take(node) > span.take(node)
-
-    def keys(self, codes: np.ndarray, node: np.ndarray) -> np.ndarray:
-        """node * n_slots + slot for each column of each row."""
-        return codes + self.starts[:-1, None] + node * self.n_slots
+    def fails(self, codes: np.ndarray, slot: int) -> np.ndarray:
+        """Which of these rows fail a slot's test."""
+        values = codes[self.column[slot]]
+        return values > self.code[slot] if self.is_numeric[slot] else values != self.code[slot]
 
     def histogram(
         self, codes: np.ndarray, node: np.ndarray | int, n_nodes: int, weights: Sequence[np.ndarray]
@@ -82,16 +71,24 @@ class Grid:
         """Each weight summed per node and slot, with shape (weights, nodes, slots)."""
         return _sums_by_code(codes, self.starts, node, n_nodes, weights)
 
-    def between(self, lower: np.ndarray, upper: np.ndarray, fraction: np.ndarray | float) -> np.ndarray:
-        """The tests that cut this far from one level to a higher one; category tests stay as they are."""
-        tests = lower.copy()
-        fraction = np.broadcast_to(fraction, lower.shape)
+    def halfway(self, cuts: Cuts) -> tuple[list[int], list[Test]]:
+        """Each cut halfway to the next occupied level, as a slot's test and as a test of raw values.
+
+        Where levels are only bins, the raw test cuts at the edge of the slot's bin, so both tests always agree.
+        """
+        slots, columns, values = cuts.slot.copy(), self.column[cuts.slot], self.value[cuts.slot]
         for column, (levels, start) in enumerate(zip(self._levels, self.starts)):
-            here = np.flatnonzero(self.column[lower] == column)
-            low, high = levels[lower[here] - start], levels[upper[here] - start]
-            reached = np.searchsorted(levels, low + fraction[here] * (high - low), "right") - 1
-            tests[here] = np.minimum(start + reached, upper[here] - 1)
-        return tests
+            if len(here := (columns == column).nonzero()[0]):
+                middle = threshold(values[here], self.value[cuts.next_slot[here]])
+                place = np.searchsorted(levels, middle, "right") - 1
+                slots[here] = start + place
+                values[here] = (levels[place] + levels[place + 1]) / 2 if column in self.binned_columns else middle
+        return slots.tolist(), list(zip(columns.tolist(), values.tolist()))
+
+    def feature_of(self, test: Test) -> int:
+        """The feature that a test of raw values looks at."""
+        column, value = test
+        return column if column < self.n_numeric else self.feature[self.starts[column] + int(value)]
 
     def totals(self, histogram: np.ndarray) -> np.ndarray:
         """Each node's sums, with shape (weights, nodes)."""
@@ -102,16 +99,19 @@ class Grid:
         running = histogram.copy()
         for start, end in zip(self.starts, self.starts[1 : self.n_numeric + 1]):
             running[:, :, start:end] = histogram[:, :, start:end].cumsum(axis=2)
-        node, slot = np.nonzero(histogram[0])
-        passed = running[:, node, slot]
-        failed = self.totals(histogram)[:, node] - passed
-        return Cuts(node, slot, np.roll(slot, -1), passed, failed)[(failed[0] > 0) & (self.feature[slot] >= 0)]
+        totals, occupied = self.totals(histogram), np.flatnonzero(histogram[0] > 0)
+        parts = (running[0] < totals[0][:, None]) & (self.feature >= 0)
+        cuts = parts.take(occupied).nonzero()[0]
+        own, following = occupied.take(cuts), occupied.take(cuts + 1, mode="clip")
+        node, passed = own // self.n_slots, running.reshape(len(running), -1).take(own, axis=1)
+        slot, next_slot = own - node * self.n_slots, following - following // self.n_slots * self.n_slots
+        return Cuts(node, slot, next_slot, passed, totals.take(node, axis=1) - passed)
 
 
 class Bundles:
     """Some rows' columns, merged where they take few values together, as a store and its city do.
 
-    Fewer columns mean fewer sums per row, which pays off for rows that are summed in every pass.
+    Fewer columns mean fewer sums per row, which pays off for rows that are summed in every pass, in large nodes.
     """
 
     def __init__(self, grid: Grid, codes: np.ndarray) -> None:
@@ -133,14 +133,16 @@ class Bundles:
             links += [(start + distinct, grid.starts[column] + codes[column, row]) for column in columns]
         value, slot = np.concatenate(links, axis=1)
         order = np.argsort(slot, kind="stable")
-        self._values, self._slots, self._n_slots = value[order], slot[order], grid.n_slots
-
-    def histogram(self, node: np.ndarray, n_nodes: int, weights: Sequence[np.ndarray]) -> np.ndarray:
-        """`Grid.histogram` of these rows: they are summed per bundle value, and those sums per slot."""
-        sums = _sums_by_code(self._codes, self._starts, node, n_nodes, weights)
-        firsts, _ = runs(self._slots)
-        histogram = np.zeros((len(weights), n_nodes, self._n_slots))
-        histogram[:, :, self._slots[firsts]] = np.add.reduceat(sums.take(self._values, axis=2), firsts, axis=2)
+        self._grid, self._plain, self._values, (self._firsts, _) = grid, codes, value[order], runs(slot[order])
+        self._slots = slot[order][self._firsts]
+
+    def histogram(self, rows: np.ndarray, node: np.ndarray, n_nodes: int, weights: Sequence[np.ndarray]) -> np.ndarray:
+        """`Grid.histogram` of some of the rows: they are summed per bundle value, and those sums per slot."""
+        if len(rows) < MIN_BUNDLED_ROWS * n_nodes:
+            return self._grid.histogram(batches.pick(self._plain, rows), node, n_nodes, weights)
+        sums = _sums_by_code(batches.pick(self._codes, rows), self._starts, node, n_nodes, weights)
+        histogram = np.zeros((len(weights), n_nodes, self._grid.n_slots))
+        histogram[:, :, self._slots] = np.add.reduceat(batches.pick(sums, self._values), self._firsts, axis=2)
         return histogram
 
 
@@ -151,13 +153,14 @@ def _renumbered(values: np.ndarray) -> np.ndarray:
 def _sums_by_code(
     codes: np.ndarray, starts: np.ndarray, node: np.ndarray | int, n_nodes: int, weights: Sequence[np.ndarray]
 ) -> np.ndarray:
-    weights = [np.asarray(weight, float) for weight in weights]
-    sums = np.empty((len(weights), n_nodes, starts[-1]))
-    for column, start, end in zip(codes, starts, starts[1:]):
-        keys = node * (end - start) + column
-        for own, weight in zip(sums, weights):
-            own[:, start:end] = np.bincount(keys, weight, n_nodes * (end - start)).reshape(n_nodes, -1)
-    return sums
+    keys, spread = codes + starts[:-1, None], np.empty(codes.shape)
+    if n_nodes > 1:
+        keys += node * starts[-1]
+    sums = np.empty((len(weights), n_nodes * starts[-1]))
+    for own, weight in zip(sums, weights):
+        spread[:] = weight
+        own[:] = np.bincount(keys.ravel(), spread.ravel(), len(own))
+    return sums.reshape(len(weights), n_nodes, starts[-1])
 
 
 @dataclass(frozen=True)

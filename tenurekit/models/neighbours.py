@@ -1,47 +1,53 @@
 """Exact nearest training records, as a partitioned join with distance bounds (after Lu et al., 2012).
 
-Spark sorts the records and cuts them into *tiles* of bounded size. A small directory holds what bounds the
-distance to each tile. Every profile is first joined to the tile where it would sort, which caps the distance of
-its k-th neighbour, and then to the most promising few of the tiles that could hold something that close. Where there
-are more, those visits tighten the cap before the profile goes on to the ones still in reach. Each visit gives at most
-k candidates, and a window keeps the best. Profiles travel in packets, one per tile.
+Spark sorts the records and cuts them into *tiles* of one fixed size. What bounds the distance to a tile is listed on a
+directory *page*, and pages are rows of the model's table like the tiles. Only the top level, with one such entry per
+page, is handed to every task. Profiles travel in packets from there to pages, and from pages to tiles, twice: first
+to the most promising few tiles, which caps the distance of their k-th neighbour, then to all tiles that could hold
+something that close. Each visit gives at most k candidates, and a window keeps the best.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import starmap
+from itertools import islice, starmap
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenurekit.models import batches
+from tenurekit.models import batches, timing
 from tenurekit.models.base import FIT, TABLE_LAYOUT, Classifier, Model, once_per_profile
 from tenurekit.models.histograms import runs
 from tenurekit.models.tiles import ANYWHERE, DISTANCE_PLACES, PAIRS_PER_STEP, TILE_SCHEMA, Directory, Space
 from tenurekit.models.training_set import NO_FOLD, TrainingSet
+from tenurekit.operators.joins import spread_join
 from tenurekit.runtime import ship_package, stage, task_count
 
-# Tiles grow beyond their usual size where that is needed to keep the directory within its bound.
+# Pages list more tiles than usual where that is needed to keep the top level within its bound.
 TILE_RECORDS = 512
+PAGE_TILES = 256
 DIRECTORY_BYTES = 32 << 20
 
-SCOUTED_TILES = 8
+# A tile or page with more visitors than this is repeated, and they are spread over its copies.
+VISITORS_PER_COPY = 200_000
 
 PROFILES_PER_TASK = 500_000
 PROFILES_PER_STEP = 200
 ROWS_PER_FLUSH = 300_000
 
-_PACKETS = "tile bigint, packet binary"
-_CANDIDATES = "profile_id bigint, squared double, record_no bigint, target int, unfinished boolean"
+_PACKETS = "tile bigint, visitors bigint, packet binary"
+_CANDIDATES = "profile_id bigint, squared double, record_no bigint, target int"
 
 Batches = Iterable[pa.RecordBatch]
 
+# Where some profiles go from one level of the directory, as (profile index, entry).
+Route = Callable[[Directory, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class NearestNeighbours(Classifier):
@@ -61,16 +67,18 @@ class NearestNeighbours(Classifier):
         # Of identical records only the first k can be neighbours. Spark applies this limit before it shuffles.
         copy_no = F.row_number().over(Window.partitionBy(F.xxhash64(*place), *place).orderBy("id"))
         n_records = min(training.class_counts().sum(), self.k * training.n_cells)
-        size = max(TILE_RECORDS, 8 * self.k, math.ceil(n_records * space.directory_entry_bytes / DIRECTORY_BYTES))
+        size = max(TILE_RECORDS, 8 * self.k)
+        page_size = max(PAGE_TILES, math.ceil(n_records / size * space.directory_entry_bytes / DIRECTORY_BYTES))
         tiles = (
             records.withColumn("copy_no", copy_no)
             .where(F.col("copy_no") <= self.k)
             .repartitionByRange(*space.order())
             .sortWithinPartitions(*space.order(), "id")
             .withColumn("position", F.monotonically_increasing_id())
-            .mapInArrow(partial(_cut_tiles, space, size), TILE_SCHEMA)
+            .mapInArrow(partial(_cut_tiles, space, size, page_size, timing.TaskMeter.current()), TILE_SCHEMA)
         )
-        return Model(self, features, [{} for _ in training.held_out], stage(tiles, "tiles", TABLE_LAYOUT))
+        with timing.waiting():
+            return Model(self, features, [{} for _ in training.held_out], stage(tiles, "tiles", TABLE_LAYOUT))
 
     def score(self, model: Model, encoded: DataFrame) -> DataFrame:
         return _summarise_nearest(model, encoded, F.avg("target").alias("score"))
@@ -91,111 +99,94 @@ def with_neighbours(model: Model, df: DataFrame, tolerance: float = 0.0) -> Data
 
 
 def _summarise_nearest(model: Model, encoded: DataFrame, summary: Column, tolerance: float = 0.0) -> DataFrame:
-    """Add an aggregate over each row's k nearest records.
-
-    Tiles are never broadcast. They meet the packets in plain shuffle joins, whose hot tiles Spark splits adaptively.
-    """
-    k, space = model.classifier.k, Space(model.features)
-    directory = Directory(space, model.table.drop("records").toArrow().sort_by("tile"))
-    tiles = model.table.select("tile", "records").hint("merge")
+    """Add an aggregate over each row's k nearest records."""
+    k, space, is_page = model.classifier.k, Space(model.features), F.col("is_page")
+    top = Directory(space, model.table.where(is_page).drop("content").toArrow().sort_by("tile").to_pylist())
     closeness = Window.partitionBy("profile_id").orderBy(F.rint(F.col("squared") * 10.0**DISTANCE_PLACES), "record_no")
 
-    def visit(packets: DataFrame) -> DataFrame:
-        return packets.join(tiles, "tile").mapInArrow(partial(_candidates, space, k), _CANDIDATES)
-
-    def nearest(candidates: DataFrame) -> DataFrame:
-        return candidates.withColumn("rank_no", F.row_number().over(closeness)).where(F.col("rank_no") <= k)
-
     def search(profiles: DataFrame, count: int) -> DataFrame:
         n_tasks = task_count(encoded.sparkSession, math.ceil(count / TILE_RECORDS), PROFILES_PER_TASK // TILE_RECORDS)
+
+        def deliver(packets: DataFrame, level: Column) -> DataFrame:
+            """Join packets to their tiles or pages. A profile visits each at most once, so few cannot make one hot."""
+            contents = model.table.where(level).select("tile", "content").hint("merge")
+            if count <= VISITORS_PER_COPY:
+                return packets.repartition(n_tasks, "tile").join(contents, "tile")
+            load = F.col("visitors") / VISITORS_PER_COPY
+            return spread_join(stage(packets, "packets", TABLE_LAYOUT), contents, ["tile"], load, F.xxhash64("packet"))
+
+        def travel(sorted_profiles: DataFrame, route: Route) -> DataFrame:
+            at_pages = deliver(sorted_profiles.mapInArrow(partial(_set_out, top, route), _PACKETS), is_page)
+            at_tiles = deliver(at_pages.mapInArrow(partial(_look_up, space, route), _PACKETS), ~is_page)
+            return at_tiles.mapInArrow(partial(_candidates, space, k), _CANDIDATES)
+
+        def in_order(rows: DataFrame) -> DataFrame:
+            """Profiles with equal categories share directory work. Long runs of them are cut by their numbers."""
+            lane = F.pmod(F.xxhash64(*model.features.number_columns), F.lit(math.ceil(count / PROFILES_PER_TASK)))
+            return rows.repartition(n_tasks, space.order()[0], lane).sortWithinPartitions(*space.order())
+
         profiles = profiles.withColumns({"id": F.col("profile_id"), "fold": F.col(FIT) + NO_FOLD})
-        scouts = (
-            profiles.repartitionByRange(n_tasks, *space.order())
-            .sortWithinPartitions(*space.order())
-            .mapInArrow(partial(_send_home, directory), _PACKETS)
-            .join(tiles, "tile")
-            .mapInArrow(partial(_send_scouting, directory, k, tolerance), _PACKETS)
-        )
-        scouted = stage(nearest(visit(scouts)), "scouted")
-        so_far = scouted.where("unfinished")
-        kth = so_far.groupBy("profile_id").agg(F.max(F.when(F.col("rank_no") == k, F.col("squared"))).alias("reach"))
-        onwards = (
-            profiles.join(kth.fillna(ANYWHERE), "profile_id")
-            .repartition(n_tasks, "profile_id")
-            .sortWithinPartitions(*space.order())
-            .mapInArrow(partial(_send_onwards, directory, tolerance), _PACKETS)
-        )
-        completed = nearest(so_far.drop("rank_no").union(visit(onwards)))
-        return scouted.where("NOT unfinished").union(completed).groupBy("profile_id").agg(summary)
+        kth = F.get(F.sort_array(F.collect_list("squared")), k - 1)
+        reach = travel(in_order(profiles), Directory.most_promising).groupBy("profile_id").agg(kth.alias("reach"))
+        capped = profiles.join(reach, "profile_id", "left").fillna(ANYWHERE, "reach")
+        found = travel(in_order(capped), partial(Directory.within_reach, tolerance=tolerance))
+        nearest = found.withColumn("rank_no", F.row_number().over(closeness)).where(F.col("rank_no") <= k)
+        return nearest.groupBy("profile_id").agg(summary)
 
     return once_per_profile(encoded, model.features, search)
 
 
-def _cut_tiles(space: Space, size: int, records: Batches) -> Batches:
-    for chunk in batches.chunks(records, size):
-        yield pa.RecordBatch.from_pylist([space.tile(chunk["position"][0].as_py(), space.points(chunk))])
+def _cut_tiles(space: Space, size: int, page_size: int, meter: timing.TaskMeter, records: Batches) -> Batches:
+    tiles = (space.tile(chunk["position"][0].as_py(), space.points(chunk)) for chunk in batches.chunks(records, size))
+    with meter.measuring():
+        while True:
+            entries = []
+            for tile in islice(tiles, page_size):
+                yield pa.RecordBatch.from_pylist([tile])
+                entries.append(tile | {"content": None})
+            if not entries:
+                break
+            yield pa.RecordBatch.from_pylist([Directory.page(space, entries)])
 
 
 def _packets(profiles: np.ndarray, tiles: np.ndarray) -> pa.RecordBatch:
-    """One packet of profiles for each tile that is visited."""
+    """One packet of profiles for each tile or page that is visited."""
     order = np.argsort(tiles, kind="stable")
-    firsts, _ = runs(tiles[order])
+    firsts, visitors = runs(tiles[order])
     packets = [part.tobytes() for part in np.split(profiles.take(order), firsts[1:])]
-    return pa.record_batch({"tile": tiles[order[firsts]], "packet": packets})
-
-
-def _meetings(space: Space, packets: Batches) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(tile, visiting profiles, its records) for packets joined to their tiles, in steps of bounded size."""
-    for tile, packet, content in batches.rows(packets, "tile", "packet", "records"):
-        visitors, records = np.frombuffer(packet, space.point), np.frombuffer(content, space.point)
-        step = 1 + PAIRS_PER_STEP // len(records)
-        for start in range(0, len(visitors), step):
-            yield tile, visitors[start : start + step], records
-
+    return pa.record_batch({"tile": tiles[order[firsts]], "visitors": visitors, "packet": packets})
 
-def _send_home(directory: Directory, profiles: Batches) -> Batches:
-    for chunk in batches.chunks(profiles, ROWS_PER_FLUSH):
-        points = directory.space.points(chunk)
-        yield _packets(points, directory.home(points))
-
-
-def _send_scouting(directory: Directory, k: int, tolerance: float, packets: Batches) -> Batches:
-    """Set each profile's reach from its home tile, and address it to that and to its most promising tiles."""
 
+def _dispatch(arrivals: Iterable[tuple[Directory, np.ndarray]], route: Route) -> Batches:
     def visits() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for home, arrived, records in _meetings(directory.space, packets):
-            profile, _, squared, rank = directory.space.nearest(arrived, records, k)
-            profiles = arrived.copy()
-            profiles["reach"][profile[rank == k - 1]] = squared[rank == k - 1]
-            visitors, tiles, turns = directory.itineraries(profiles, tolerance)
-            first = turns < SCOUTED_TILES
-            profiles["unfinished"][visitors[~first]] = True
-            yield profiles, np.full(len(profiles), home)
-            yield profiles.take(visitors[first]), tiles[first]
+        for directory, profiles in arrivals:
+            for start in range(0, len(profiles), PROFILES_PER_STEP):
+                visitors, entries = route(directory, profiles[start : start + PROFILES_PER_STEP])
+                yield profiles.take(start + visitors), entries
 
     return starmap(_packets, batches.gathered(visits(), ROWS_PER_FLUSH))
 
 
-def _send_onwards(directory: Directory, tolerance: float, profiles: Batches) -> Batches:
-    """Address profiles to all tiles within their tightened reach that they have not scouted."""
+def _set_out(top: Directory, route: Route, profiles: Batches) -> Batches:
+    return _dispatch(((top, top.space.points(batch)) for batch in profiles), route)
 
-    def visits() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for chunk in batches.chunks(profiles, PROFILES_PER_STEP):
-            points = directory.space.points(chunk)
-            visitors, tiles, turns = directory.itineraries(points, tolerance)
-            yield points.take(visitors[turns >= SCOUTED_TILES]), tiles[turns >= SCOUTED_TILES]
 
-    return starmap(_packets, batches.gathered(visits(), ROWS_PER_FLUSH))
+def _look_up(space: Space, route: Route, packets: Batches) -> Batches:
+    pairs = batches.rows(packets, "content", "packet")
+    return _dispatch(((Directory.of_page(page), np.frombuffer(packet, space.point)) for page, packet in pairs), route)
 
 
 def _candidates(space: Space, k: int, packets: Batches) -> Batches:
     """Each visitor's k nearest records in a tile, as far as they are within its reach."""
 
     def found() -> Iterator[tuple[np.ndarray, ...]]:
-        for _, profiles, records in _meetings(space, packets):
-            profile, record, squared, _ = space.nearest(profiles, records, k)
-            own, other = profiles.take(profile), records.take(record)
-            yield own["id"], squared, other["id"], other["target"].astype(np.int32), own["unfinished"] > 0
+        for packet, content in batches.rows(packets, "packet", "content"):
+            visitors, records = np.frombuffer(packet, space.point), np.frombuffer(content, space.point)
+            step = 1 + PAIRS_PER_STEP // len(records)
+            for start in range(0, len(visitors), step):
+                profile, record, squared, _ = space.nearest(visitors[start : start + step], records, k)
+                other = records.take(record)
+                yield visitors["id"][start + profile], squared, other["id"], other["target"].astype(np.int32)
 
     for columns in batches.gathered(found(), ROWS_PER_FLUSH):
-        yield pa.record_batch(columns, names=["profile_id", "squared", "record_no", "target", "unfinished"])
+        yield pa.record_batch(columns, names=["profile_id", "squared", "record_no", "target"])

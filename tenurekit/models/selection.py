@@ -5,7 +5,6 @@ from __future__ import annotations
 import itertools
 import random
 import statistics
-import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
@@ -14,8 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tenurekit.models.base import Classifier, Model
+from tenurekit.functions.common import with_copies
+from tenurekit.models.base import HELD_OUT_OUTCOMES, Classifier, Model
 from tenurekit.models.catalogue import CLASSIFIERS
+from tenurekit.models.timing import FitClock
 from tenurekit.models.training_set import NO_FOLD, TrainingSet, count_cells, training_records
 from tenurekit.operators.evaluation import OUTCOMES, confusion, leaderboard, with_measures
 from tenurekit.operators.splits import with_split
@@ -50,12 +51,16 @@ def cross_validate(model: Model, training: TrainingSet) -> DataFrame:
     """Per fold, the outcomes and F1 of the fit that never saw it, with the folds' mean and deviation."""
     if not training.n_folds:
         raise ValueError("Cross-validation needs a training set with folds.")
-    scored = model.transform(_training_rows(model.classifier, training), F.col("fold"))
+    return fold_table(model.transform(_training_rows(model.classifier, training), F.col("fold")), training.n_folds)
+
+
+def fold_table(predictions: DataFrame, n_folds: int) -> DataFrame:
+    """Out-of-fold predictions as one row per fold, also an empty one, with the mean and deviation of their F1."""
     zero = F.lit(0)
-    every_fold = training.spark.range(0, training.n_folds, 1, 1).select(F.col("id").cast("int"), *[zero] * 3)
-    counts = confusion(scored.select("fold", "target", "prediction", "copies").union(every_fold), ["fold"])
+    every_fold = predictions.sparkSession.range(0, n_folds, 1, 1).select(F.col("id").cast("int"), *[zero] * 3)
+    judged = with_copies(predictions).select("fold", "target", "prediction", "copies").union(every_fold)
     folds = Window.partitionBy()
-    return with_measures(counts).select(
+    return with_measures(confusion(judged, ["fold"])).select(
         "fold",
         *OUTCOMES,
         "f1",
@@ -64,38 +69,35 @@ def cross_validate(model: Model, training: TrainingSet) -> DataFrame:
     )
 
 
+def _fold_f1(model: Model, training: TrainingSet) -> list[float]:
+    """Each fold's F1, from the outcomes that the fit counted itself or else by scoring the fold."""
+    counted = [fit.get(HELD_OUT_OUTCOMES) for fit in model.fits[1:]]
+    if counted and all(counted):
+        return [2 * tp / (2 * tp + fp + fn or 1) for _, fp, fn, tp in counted]
+    return [fold.f1 for fold in sorted(cross_validate(model, training).select("fold", "f1").collect())]
+
+
 def compare_models(
     training: TrainingSet, test: DataFrame, classifiers: Sequence[Classifier] = CLASSIFIERS
 ) -> DataFrame:
-    """Fit and assess the classifiers side by side, giving `evaluation.leaderboard`."""
+    """Fit each classifier once and assess them side by side, giving `evaluation.leaderboard` with `fit_seconds`.
+
+    Those are the seconds of work, on all cores together, of the fit on all training records; see `timing`.
+    """
     test_cells = stage(count_cells(test, training.spec), "test-cells")
+    training.blocks.rdd.count()
 
-    def assess(order: int, classifier: Classifier) -> DataFrame:
+    def assess(order: int, classifier: Classifier) -> tuple[DataFrame, float]:
+        with FitClock(training.spark, len(training.held_out)).running() as clock:
+            model = classifier.fit(training)
         test_rows = test_cells if classifier.scores_profiles else test.withColumn("copies", F.lit(1))
         labels = {"model_name": F.lit(classifier.name), "model_order": F.lit(order)}
-        return stage(_tally(classifier.fit(training), training, test_rows).withColumns(labels), "predictions")
+        return stage(_tally(model, training, test_rows).withColumns(labels), "predictions"), round(clock.seconds, 3)
 
     jobs = [partial(assess, order, classifier) for order, classifier in enumerate(classifiers, start=1)]
-    return stage(leaderboard(reduce(DataFrame.union, concurrently(training.spark, jobs))), "leaderboard")
-
-
-def with_fit_seconds(
-    board: DataFrame, training: TrainingSet, classifiers: Sequence[Classifier] = CLASSIFIERS
-) -> DataFrame:
-    """Add `time_fits` to the classifiers' leaderboard as `fit_seconds`. No other work should run meanwhile."""
-    return board.withColumn("fit_seconds", F.element_at(F.lit(time_fits(training, classifiers)), F.col("model_order")))
-
-
-def time_fits(training: TrainingSet, classifiers: Sequence[Classifier] = CLASSIFIERS) -> list[float]:
-    """The wall time of each classifier's fit on all records, one after another, once the blocks are loaded."""
-    training = training.without_folds()
-    training.blocks.rdd.count()
-    seconds = []
-    for classifier in classifiers:
-        started = time.perf_counter()
-        classifier.fit(training)
-        seconds.append(round(time.perf_counter() - started, 3))
-    return seconds
+    predictions, seconds = zip(*concurrently(training.spark, jobs))
+    board = stage(leaderboard(reduce(DataFrame.union, predictions)), "leaderboard")
+    return board.withColumn("fit_seconds", F.element_at(F.lit(list(seconds)), F.col("model_order")))
 
 
 def _tally(model: Model, training: TrainingSet, test: DataFrame) -> DataFrame:
@@ -135,18 +137,16 @@ def random_search(
     n_trials: int = N_TRIALS,
     seed: int = SEED,
 ) -> list[Trial]:
-    """Cross-validate settings drawn from `space`, by default the classifier's own, side by side.
+    """Cross-validate settings drawn from `space`, by default the classifier's own.
 
     Each setting's refit on all records rides along in the passes of its folds, so the winner is ready at once.
+    The boosters also share those passes between all settings.
     """
-
-    def attempt(settings: dict) -> Trial:
-        model = replace(classifier, **settings).fit(training)
-        folds = sorted(cross_validate(model, training).select("fold", "f1").collect())
-        return Trial(settings, [fold.f1 for fold in folds], model.without_folds())
-
+    training.require_records()
     drawn = draw_settings(classifier.search_space if space is None else space, n_trials, seed)
-    return concurrently(training.spark, [partial(attempt, settings) for settings in drawn])
+    models = classifier.train_all([replace(classifier, **settings) for settings in drawn], training)
+    fold_f1 = concurrently(training.spark, [partial(_fold_f1, model, training) for model in models])
+    return [Trial(settings, f1, model.without_folds()) for settings, f1, model in zip(drawn, fold_f1, models)]
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial:

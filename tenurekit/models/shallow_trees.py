@@ -1,9 +1,14 @@
-"""The small trees of the boosted models, and scoring rows with a sum of them."""
+"""The small trees of the boosted models, and scoring rows with a sum of them.
+
+Trees are compiled to nested Spark conditions, so scoring needs no Python worker and works on streams as it is.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Hashable, Iterable, Sequence
 from dataclasses import dataclass, field
+from functools import cache, reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -12,51 +17,112 @@ from pyspark.sql import functions as F
 
 from tenurekit.models import batches
 from tenurekit.models.base import FIT, Model
-from tenurekit.models.histograms import Grid
+from tenurekit.models.features import FeatureSpace
+from tenurekit.models.profiles import Profiles
+
+# Spark takes about a millisecond per split to plan and compile. Larger models are walked in Arrow batches instead.
+MAX_COMPILED_SPLITS = 3_200
 
 
 @dataclass
 class ShallowTree:
-    """A tree as its splits in order. Split i moves the rows of a leaf that fail its test to new leaf i + 1."""
+    """A tree as its splits in order. Split i moves the rows of a leaf that fail its test to new leaf i + 1.
+
+    While a tree is trained its tests are slots of a `Grid`; in a fitted model they are `profiles.Test`s.
+    """
 
-    splits: list[tuple[int, int]] = field(default_factory=list)
+    splits: list[tuple[int, Hashable]] = field(default_factory=list)
     values: list[float] = field(default_factory=lambda: [0.0])
 
-    def leaves(self, fails: Callable[[int], np.ndarray], n_rows: int) -> np.ndarray:
-        """Each row's leaf, given `Grid.failures`. On trees this small, byte masks beat following pointers."""
-        leaf = np.zeros(n_rows, np.min_scalar_type(len(self.splits)))
-        for new, (old, test) in enumerate(self.splits, start=1):
-            leaf += ((leaf == old) & fails(test)).view(np.uint8) * leaf.dtype.type(new - old)
-        return leaf.astype(np.intp)
+    def leaves(self, rows: RowSets, wanted: Sequence[int] | None = None) -> np.ndarray:
+        """Each row's leaf, or with `wanted` its leaf's place from 1 among those, and 0 in any other leaf."""
+        members = [rows.everyone]
+        for leaf, test in self.splits:
+            members.append(members[leaf] & rows.failing(test))
+            members[leaf] ^= members[-1]
+        return rows.numbered(members[1:] if wanted is None else [members[leaf] for leaf in wanted])
+
+
+class RowSets:
+    """Sets of rows as the bits of Python integers. A split is then two word-wise operations, however many rows move."""
 
+    def __init__(self, fails: Callable[[Hashable], np.ndarray], n_rows: int) -> None:
+        self.n_rows, self.everyone = n_rows, (1 << n_rows) - 1
+        self.failing = cache(lambda test: int.from_bytes(np.packbits(fails(test), bitorder="little"), "little"))
 
-def summed(trees: Iterable[ShallowTree], fails: Callable[[int], np.ndarray], n_rows: int) -> np.ndarray:
-    """Each row's sum of leaf values."""
-    total = np.zeros(n_rows)
+    def numbered(self, sets: Sequence[int]) -> np.ndarray:
+        """Each row's place from 1 among disjoint sets, or 0, put together from the highest bit down."""
+        numbers = np.zeros(self.n_rows, np.min_scalar_type(len(sets)))
+        for bit in reversed(range(len(sets).bit_length())):
+            rows = reduce(or_, [own for number, own in enumerate(sets, start=1) if number >> bit & 1])
+            packed = np.frombuffer(rows.to_bytes(self.n_rows // 8 + 1, "little"), np.uint8)
+            numbers += numbers + np.unpackbits(packed, count=self.n_rows, bitorder="little")
+        return numbers
+
+
+def summed(trees: Iterable[ShallowTree], rows: RowSets, start: np.ndarray) -> np.ndarray:
+    """Each row's start plus its leaf values. They are added in turn, so pausing between trees changes no bit."""
     for tree in trees:
-        total += np.array(tree.values).take(tree.leaves(fails, n_rows))
-    return total
+        start = start + batches.pick(np.array(tree.values), tree.leaves(rows))
+    return start
 
 
-def additive_fit(start: float, trees: list[ShallowTree], gains: np.ndarray) -> dict:
+def additive_fit(start: float, trees: Iterable[ShallowTree], gains: np.ndarray) -> dict:
     """The plain parameters of a fit whose margin is `start` plus the sum of its trees."""
-    return {"start": float(start), "trees": [(tree.splits, tree.values) for tree in trees], "gains": list(gains)}
+    listed = [([(leaf, *test) for leaf, test in tree.splits], tree.values) for tree in trees]
+    return {"start": float(start), "trees": listed, "gains": gains.tolist()}
+
+
+def trees_of(fit: dict) -> list[ShallowTree]:
+    """The trees of an `additive_fit`."""
+    return [ShallowTree([(leaf, tuple(test)) for leaf, *test in splits], values) for splits, values in fit["trees"]]
 
 
 def tree_sum(model: Model) -> Column:
     """The margin of each encoded row under a model made of `additive_fit`s. It needs no shuffle."""
-    grid, fits = Grid(model.features), model.fits
-    names = [*model.features.encoded_columns, FIT]
+    n_splits = sum(len(splits) for fit in model.fits for splits, _ in fit["trees"])
+    return _compiled_sum(model) if n_splits <= MAX_COMPILED_SPLITS else _walked_sum(model)
+
+
+def _compiled_sum(model: Model) -> Column:
+    sums = [_sum_sql([_tree_sql(tree, model.features) for tree in trees_of(fit)]) for fit in model.fits]
+    by_fit = " ".join(f"WHEN {index} THEN {total}" for index, total in enumerate(sums))
+    # Whole-stage code generation would put all trees into one method, too long for the JVM to compile. It leaves a
+    # projection that holds a lambda to the ordinary generator, which makes short methods.
+    start = F.filter(F.lit([fit["start"] for fit in model.fits]), lambda _, index: index == F.col(FIT))
+    return F.get(start, 0) + F.expr(f"CASE {FIT} {by_fit} END")
+
+
+def _tree_sql(tree: ShallowTree, features: FeatureSpace) -> str:
+    """Undo the splits from the last, each time joining two leaves' expressions into one."""
+    parts, names = [f"{value!r}D" for value in map(float, tree.values)], features.encoded_columns
+    for leaf, (column, value) in reversed(tree.splits):
+        test = f"<= {value!r}D" if column < len(features.numeric) else f"= {int(value)}"
+        failed = parts.pop()
+        parts[leaf] = f"IF({names[column]} {test}, {parts[leaf]}, {failed})"
+    return parts[0]
+
+
+def _sum_sql(terms: Sequence[str]) -> str:
+    """A balanced sum, since Spark's planner recurses over the depth of an expression."""
+    if len(terms) < 2:
+        return terms[0] if terms else "0D"
+    return f"({_sum_sql(terms[: len(terms) // 2])} + {_sum_sql(terms[len(terms) // 2 :])})"
+
+
+def _walked_sum(model: Model) -> Column:
+    features, fits = model.features, model.fits
+    names = [*features.encoded_columns, FIT]
 
     @F.arrow_udf("double")
     def margins(*columns: pa.Array) -> pa.Array:
         batch = pa.table(dict(zip(names, columns)))
-        codes, fit_of_row = grid.codes(batch), batches.column(batch, FIT)
+        profiles, fit_of_row = Profiles.of(features, batch), batches.column(batch, FIT)
         result = np.empty(batch.num_rows)
         for index in np.unique(fit_of_row):
-            rows = np.flatnonzero(fit_of_row == index)
-            trees = (ShallowTree(*tree) for tree in fits[index]["trees"])
-            result[rows] = fits[index]["start"] + summed(trees, grid.failures(codes.take(rows, axis=1)), len(rows))
+            rows, fit = np.flatnonzero(fit_of_row == index), fits[index]
+            own = RowSets(profiles.take(rows).fails, len(rows))
+            result[rows] = summed(trees_of(fit), own, np.full(len(rows), fit["start"]))
         return pa.array(result)
 
     return margins(*names)

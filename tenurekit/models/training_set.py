@@ -8,25 +8,26 @@ summarises each block and adds the summaries up.
 
 from __future__ import annotations
 
-import copy
 import math
 import pickle
 import threading
+import time
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenurekit.functions.common import all_present
-from tenurekit.models import batches
+from tenurekit.models import batches, timing
 from tenurekit.models.features import FeatureSpace
 from tenurekit.models.histograms import Grid
+from tenurekit.models.profiles import Profiles
 from tenurekit.operators.prepare import with_label
 from tenurekit.operators.splits import with_folds
 from tenurekit.runtime import concurrently, ship_package, stage, task_count
@@ -64,6 +65,11 @@ class Block:
     target: np.ndarray
     copies: np.ndarray
 
+    @property
+    def profiles(self) -> Profiles:
+        """The cells' raw numbers and category codes."""
+        return Profiles(self.numbers, self.codes[len(self.numbers) :])
+
     def copies_outside(self, fold: int) -> np.ndarray:
         """Each cell's records, or 0 if it belongs to the held-out fold."""
         return self.copies * (self.fold != fold)
@@ -78,11 +84,16 @@ class Blocks:
 
     def __init__(self, rdd: RDD) -> None:
         self.rdd = rdd.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        self._reduce_depth = max(1, math.ceil(math.log(rdd.getNumPartitions(), REDUCE_FAN_IN)))
+        self.n_tasks = rdd.getNumPartitions()
+        self._reduce_depth = max(1, math.ceil(math.log(self.n_tasks, REDUCE_FAN_IN)))
 
     def total(self, summarise: Callable[[Any], Summary]) -> Summary:
         """Run one pass: summarise every block as a tuple of arrays and add the tuples up in a tree."""
-        return self.rdd.mapPartitions(partial(_task_total, summarise)).treeReduce(_add, self._reduce_depth)
+        with timing.waiting():
+            per_task = self.rdd.mapPartitions(partial(_task_total, summarise))
+            seconds, *sums = per_task.treeReduce(_add, self._reduce_depth)
+        timing.add_shared(seconds)
+        return tuple(sums)
 
     def derive(self, update: Callable[[Any], Any], checkpoint: bool = False) -> Blocks:
         """New cached state computed from this one. With `checkpoint`, its lineage is cut on first use."""
@@ -101,26 +112,31 @@ def _add(left: Summary, right: Summary) -> Summary:
 
 
 def _task_total(summarise: Callable[[Any], Summary], blocks: Iterable[Any]) -> Iterator[Summary]:
-    summaries = map(summarise, blocks)
+    """The sum of a task's summaries, led by the seconds that it took."""
+    started, summaries = time.perf_counter(), map(summarise, blocks)
     for first in summaries:
-        yield reduce(_add, summaries, first)
+        total = reduce(_add, summaries, first)
+        yield time.perf_counter() - started, *total
 
 
 class TrainingSet:
     """Training records with their fitted preprocessing, shared by all classifiers. Use it in a `with` block.
 
     With `n_folds`, the employees are also dealt into folds, and each classifier then fits the model without
-    each fold in the same passes as the model on all records.
+    each fold in the same passes as the model on all records. Instead, `fold` may number groups of the caller's own,
+    such as years, for a caller that chooses itself which of them each fit leaves out.
     """
 
-    def __init__(self, records: DataFrame, spec: PanelSpec = PANEL, n_folds: int = 0, seed: int = SEED) -> None:
+    def __init__(
+        self, records: DataFrame, spec: PanelSpec = PANEL, n_folds: int = 0, seed: int = SEED, fold: Column | int = 0
+    ) -> None:
         self.spark = records.sparkSession
         self.spec = spec
         self.n_folds = n_folds
         if n_folds:
             self.records = with_folds(records, spec.entity, n_folds, seed)
         else:
-            self.records = records.withColumn("fold", F.lit(0))
+            self.records = records.withColumn("fold", F.lit(fold))
         self.cells = stage(count_cells(self.records, spec, "fold"), "cells")
         sizes = self.cells.groupBy("fold", "target").agg(F.sum("copies").alias("rows"), F.count("*").alias("n"))
         self.features, self._sizes = concurrently(
@@ -142,29 +158,36 @@ class TrainingSet:
     @property
     def blocks(self) -> Blocks:
         """The cells in blocks, spread over the executors when a classifier first asks for them."""
-        with self._spreading:
+        with timing.waiting(), self._spreading:
             self._blocks = self._blocks or self._spread()
             return self._blocks
 
-    def without_folds(self) -> TrainingSet:
-        """A view that shares these blocks, on which a classifier makes only the fit on all records."""
-        blocks, view = self.blocks, copy.copy(self)
-        view.n_folds, view._blocks = 0, blocks
-        return view
+    @cached_property
+    def with_all_levels(self) -> FeatureSpace:
+        """The features with every different value of each number, for learners that keep a sum per value."""
+        if self.grid.binned_columns:
+            with timing.waiting():
+                return FeatureSpace.fit(self.cells, self.spec, all_levels=True)
+        return self.features
+
+    def require_records(self) -> None:
+        """Stop with a clear error if there is nothing to learn from."""
+        if not self.n_cells:
+            raise ValueError("There are no complete records to train on.")
 
     @property
     def held_out(self) -> range:
         """The fold that each fit leaves out, starting with the fit on all records."""
         return range(NO_FOLD, self.n_folds)
 
-    def class_counts(self, held_out: int = NO_FOLD) -> np.ndarray:
-        """The numbers of stays and exits outside a fold."""
-        kept = [size for size in self._sizes if size.fold != held_out]
+    def class_counts(self, *held_out: int) -> np.ndarray:
+        """The numbers of stays and exits outside some folds."""
+        kept = [size for size in self._sizes if size.fold not in held_out]
         return np.array([sum(size.rows for size in kept if size.target == label) for label in (0, 1)], float)
 
-    def balanced_weights(self, held_out: int = NO_FOLD) -> np.ndarray:
-        """The weights of a stay and an exit that give both classes the same total outside a fold."""
-        counts = self.class_counts(held_out)
+    def balanced_weights(self, *held_out: int) -> np.ndarray:
+        """The weights of a stay and an exit that give both classes the same total outside some folds."""
+        counts = self.class_counts(*held_out)
         return counts.sum() / (2 * counts) if counts.all() else np.ones(2)
 
     def _spread(self) -> Blocks:

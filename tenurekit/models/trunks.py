@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from contextlib import closing
+from dataclasses import dataclass, replace
 from functools import cache, partial
 from operator import itemgetter
 
 import numpy as np
 
-from tenurekit.models.batches import narrow
-from tenurekit.models.deep_trees import NONE, Cells, Grower, Splits, Tallies
-from tenurekit.models.histograms import Grid
-from tenurekit.models.training_set import NO_FOLD, Block, Blocks, Summary
+from tenurekit.models import attribute_lists, timing
+from tenurekit.models.bootstrap import Bootstrap
+from tenurekit.models.deep_trees import NONE, Candidates, FeatureOrder, Grower
+from tenurekit.models.histograms import Grid, runs
+from tenurekit.models.profiles import Profiles, threshold
+from tenurekit.models.training_set import NO_FOLD, Block, Summary, TrainingSet
 
 # What is known about a trunk node while the trees grow. `sizes` are its stays and exits. A node without children
 # is a branch; it is `open` if a task has to split it further, and belongs to a `shard`. The `step` from the parent is
-# 2 * test for passing the parent's test and 2 * test + 1 for failing it.
+# the parent's test, and whether the node's rows fail it.
 TRUNK_NODE = np.dtype(
-    [(name, np.int32) for name in ("number", "parent", "step", "fit", "tree", "depth", "shard")]
+    [(name, np.int32) for name in ("number", "parent", "fit", "tree", "depth", "shard")]
+    + [("step", [("column", np.int32), ("value", float), ("fails", bool)])]
     + [("cells", np.int64), ("sizes", float, (2,)), ("open", bool)]
 )
 
@@ -34,36 +38,36 @@ class Routes:
         self._places = np.full(len(nodes), NONE, np.int32)
         self._places[wanted["number"]] = np.arange(len(wanted))
         self._children = np.full((len(nodes), 2), NONE, np.int32)
-        level, self._roots = wanted, set()
+        parents, level, self._roots = nodes["parent"], wanted["number"], set()
         while len(level):
-            self._roots.update(level["number"][level["parent"] == NONE].tolist())
-            level = level[level["parent"] != NONE]
-            self._children[level["parent"], level["step"] % 2] = level["number"]
-            level = nodes[np.unique(level["parent"])]
+            self._roots.update(level[parents[level] == NONE].tolist())
+            level = level[parents[level] != NONE]
+            self._children[parents[level], self._steps["fails"][level].astype(int)] = level
+            level = np.unique(parents[level])
 
-    def follow(self, grid: Grid, codes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    def follow(self, profiles: Profiles) -> Iterator[tuple[int, np.ndarray]]:
         """(place among the wanted nodes, rows) for those that any row reaches, tree by tree.
 
         Nodes without rows are never entered, so the work follows the rows and their depth, not the trunks' size.
         """
-        n_rows, fails = codes.shape[1], grid.failures(codes)
+        n_rows, failing = len(profiles), cache(profiles.fails)
         everyone = _bitmap(np.ones(n_rows, bool))
-        taking = cache(lambda step: _bitmap(fails(step // 2) == bool(step % 2)))
+        taking = cache(lambda column, value, fails: _bitmap(failing((column, value)) == fails))
 
-        def after(step: int, rows: np.ndarray) -> np.ndarray:
+        def after(rows: np.ndarray, column: int, value: float, fails: bool) -> np.ndarray:
             if rows.dtype == np.intp:
-                return rows[fails(step // 2).take(rows) == bool(step % 2)]
-            rows = rows & taking(step)
+                return rows[failing((column, value)).take(rows) == fails]
+            rows = rows & taking(column, value, fails)
             return rows if np.bitwise_count(rows).sum() * _SPARSE_BELOW >= n_rows else _listed(rows)
 
-        for root in sorted(self._roots):
+        for root in sorted(self._roots) if n_rows else ():
             waiting, reached = [(root, everyone)], []
             while waiting:
                 node, rows = waiting.pop()
                 if (place := self._places.item(node)) != NONE:
                     reached.append((place, _listed(rows)))
                 for child in self._children[node].tolist():
-                    if child != NONE and len(own := after(self._steps.item(child), rows)):
+                    if child != NONE and len(own := after(rows, *self._steps.item(child))):
                         waiting.append((child, own))
             yield from sorted(reached, key=itemgetter(0))
 
@@ -76,6 +80,11 @@ def _listed(rows: np.ndarray) -> np.ndarray:
     return rows if rows.dtype == np.intp else np.unpackbits(rows.view(np.uint8)).view(bool).nonzero()[0]
 
 
+def cell_ids(block_number: int, rows: np.ndarray) -> np.ndarray:
+    """What names some cells of a block in the bootstrap."""
+    return rows.astype(np.int64) + (block_number << 32)
+
+
 @dataclass(frozen=True)
 class Sample:
     """A block with how often each tree draws each cell; trees that use all records share one row of draws."""
@@ -84,62 +93,89 @@ class Sample:
     draws: np.ndarray
 
     @classmethod
-    def whole(cls, block: Block) -> Sample:
-        """Every record once, for every tree."""
-        return cls(block, narrow(block.copies)[None])
-
-    @classmethod
-    def bootstrapped(cls, n_trees: int, seed: int, block: Block) -> Sample:
-        """A Poisson bootstrap, which blocks can draw without knowing of each other."""
-        draws = np.random.default_rng([seed, block.number, 1])
-        return cls(block, np.array([narrow(draws.poisson(block.copies)) for _ in range(n_trees)]))
-
-    def rows_in(self, grid: Grid, routes: Routes, wanted: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """`Routes.follow` for the cells that are in a node's tree's sample and are not held out from its fit."""
+    def of(cls, n_trees: int, bootstrap_seed: int | None, block: Block) -> Sample:
+        """The draws, worked out once for all passes."""
+        rows, trees = np.arange(len(block.target)), range(1 if bootstrap_seed is None else n_trees)
+        bootstrap = Bootstrap(bootstrap_seed, cell_ids(block.number, rows), block.copies)
+        return cls(block, np.array([bootstrap.draws(tree, rows) for tree in trees]))
+
+    def members(self, routes: Routes, wanted: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(place, rows, their draws) for the cells that a node's tree drew and its fit does not hold out."""
         fits, trees = wanted["fit"], wanted["tree"]
-        for place, rows in routes.follow(grid, self.block.codes):
-            drawn = self.draws[trees[place] % len(self.draws)].take(rows) > 0
-            if len(rows := rows[drawn & (self.block.fold.take(rows) != fits.item(place) + NO_FOLD)]):
-                yield place, rows
-
-    def cells(self, rows: np.ndarray, tree: np.ndarray | int, node: np.ndarray | int) -> Cells:
-        """Some cells, each as often as its tree drew it."""
-        copies = self.draws[tree % len(self.draws), rows]
-        return Cells(self.block.codes.take(rows, axis=1), self.block.target.take(rows), copies, node)
-
-
-def grow_trunks(samples: Blocks, grower: Grower, class_weights: np.ndarray, n_trees: int, limit: int) -> np.ndarray:
-    """Split all nodes of more than `limit` cells, one pass per level, and return every `TRUNK_NODE`.
-
-    `class_weights` has one row for each fit, and each fit gets `n_trees` trees.
-    """
+        for place, rows in routes.follow(self.block.profiles):
+            copies = self.draws[trees[place] % len(self.draws)].take(rows)
+            counts = ((copies > 0) & (self.block.fold.take(rows) != fits.item(place) + NO_FOLD)).nonzero()[0]
+            yield place, rows.take(counts), copies.take(counts)
+
+
+def grow_trunks(
+    training: TrainingSet, grower: Grower, n_trees: int, bootstrap_seed: int | None, limit: int
+) -> np.ndarray:
+    """Give each fit `n_trees` trees, split all nodes of more than `limit` cells, and return every `TRUNK_NODE`."""
+    nodes = level = _roots(len(training.held_out), n_trees)
+    if training.n_cells <= limit:
+        nodes["cells"], nodes["open"] = training.n_cells, True
+        return nodes
     grid, draws = grower.grid, np.random.default_rng(grower.seed)
-
-    def may_split(nodes: np.ndarray) -> np.ndarray:
-        return grower.is_open(nodes["sizes"].T, nodes["depth"])
-
-    def is_large(nodes: np.ndarray) -> np.ndarray:
-        return may_split(nodes) & (nodes["cells"] > limit)
-
-    nodes = level = _roots(len(class_weights), n_trees)
-    histogram, level["cells"] = samples.total(partial(_count, grid, Routes(nodes, level), level))
-    level["sizes"] = grid.totals(histogram).T
-    tallies = Tallies.of(histogram * is_large(level)[:, None])
-    while True:
-        splits = grower.split(tallies, level["sizes"].T, class_weights[level["fit"]].T, draws)
-        parents = level[splits.node]
-        if not len(parents):
-            nodes["open"] = may_split(nodes) & ~is_large(nodes)
-            return nodes
-        nodes = np.concatenate([nodes, _children(parents, splits, first_number=len(nodes))])
-        level = nodes[-2 * len(parents) :]
-
-        # Only the smaller child of each split is counted. Its sibling has whatever is left of the parent.
-        smaller = 2 * np.arange(len(parents)) + splits.smaller_fails
-        histogram, cells = samples.total(partial(_count, grid, Routes(nodes, level[smaller]), level[smaller]))
-        level["cells"][smaller], level["cells"][smaller ^ 1] = cells, parents["cells"] - cells
-        in_smaller = histogram[:, splits.of_node[tallies.node], tallies.slot]
-        tallies = tallies.children(splits, in_smaller, is_large(level))
+    class_weights = np.array([training.balanced_weights(fold) for fold in training.held_out])
+
+    def may_split(some: np.ndarray) -> np.ndarray:
+        return grower.is_open(some["sizes"].T, some["depth"])
+
+    with closing(training.blocks.derive(partial(Sample.of, n_trees, bootstrap_seed))) as samples:
+        histogram, level["cells"] = samples.total(partial(_count, grid, Routes(nodes, level), level))
+        level["sizes"] = grid.totals(histogram).T
+        while (is_large := may_split(level) & (level["cells"] > limit)).any():
+            level, histogram = level[is_large], histogram[:, is_large]
+            order, weights = grower.draw_order(len(level), draws), class_weights[level["fit"]].T
+            offered = _histogram_cuts(grid, histogram, draws if grower.random_cuts else None)
+            if (wanted := _wanted_lists(grower, order, offered)).any():
+                fragments = samples.rdd.flatMap(partial(_fragments, Routes(nodes, level), level, wanted))
+                lists = attribute_lists.from_fragments(training.spark, fragments)
+                with timing.waiting():
+                    if grower.random_cuts:
+                        offered = attribute_lists.random_cuts(lists, draws) + offered
+                    else:
+                        offered = attribute_lists.best_cuts(lists, weights) + offered
+            splits, _ = grower.choose(offered, order, level["sizes"].T, weights)
+            if not len(parents := level[splits.node]):
+                break
+            nodes = np.concatenate([nodes, _children(grid, level, splits, first_number=len(nodes))])
+            level = nodes[-2 * len(parents) :]
+
+            # Only the smaller child of each split is counted. Its sibling has whatever is left of the parent.
+            smaller = 2 * np.arange(len(parents)) + level["sizes"].sum(axis=1).reshape(-1, 2).argmin(axis=1)
+            counted, cells = samples.total(partial(_count, grid, Routes(nodes, level[smaller]), level[smaller]))
+            level["cells"][smaller], level["cells"][smaller ^ 1] = cells, parents["cells"] - cells
+            histogram = histogram[:, splits.node.repeat(2)]
+            histogram[:, smaller] = counted
+            histogram[:, smaller ^ 1] -= counted
+    nodes["open"] = may_split(nodes) & (nodes["cells"] <= limit)
+    return nodes
+
+
+def _histogram_cuts(grid: Grid, histogram: np.ndarray, draws: np.random.Generator | None) -> Candidates:
+    """The cuts of all features whose every value has a slot. With `draws`, a number has one, at a random point."""
+    cuts = grid.cuts(np.concatenate([histogram.sum(axis=0, keepdims=True), histogram]))
+    cuts = cuts[~np.isin(grid.column[cuts.slot], grid.binned_columns)]
+    is_number, low, high = grid.is_numeric[cuts.slot], grid.value[cuts.slot], grid.value[cuts.next_slot]
+    found = Candidates(cuts.node, grid.feature[cuts.slot], low, cuts.passed[1:])
+    point = threshold(low, high)
+    if draws:
+        firsts, lengths = runs(found.node * grid.n_features + found.feature)
+        point = threshold(low[firsts], high[firsts + lengths - 1], draws.random(len(firsts))).repeat(lengths)
+    holds_point = ~is_number | (low <= point) & (point < high)
+    return replace(found, value=np.where(is_number, point, low))[holds_point.nonzero()[0]]
+
+
+def _wanted_lists(grower: Grower, order: FeatureOrder, offered: Candidates) -> np.ndarray:
+    """Per node and number: whether it has too many values for a histogram, and its turn may come."""
+    first_turn, binned = np.full_like(order.entries, len(order.ring)), grower.grid.binned_columns
+    np.minimum.at(first_turn, offered.node, order.turns(order.places[offered.feature], order.entries[offered.node]))
+    wanted = np.zeros((len(first_turn), grower.grid.n_numeric), bool)
+    last_turn = np.maximum(first_turn, grower.n_tried - 1)
+    wanted[:, binned] = order.turns(order.places[binned], order.entries[:, None]) <= last_turn[:, None]
+    return wanted
 
 
 def _roots(n_fits: int, n_trees: int) -> np.ndarray:
@@ -149,20 +185,30 @@ def _roots(n_fits: int, n_trees: int) -> np.ndarray:
     return roots
 
 
-def _children(parents: np.ndarray, splits: Splits, first_number: int) -> np.ndarray:
-    children = np.repeat(parents, 2)
+def _children(grid: Grid, level: np.ndarray, splits: Candidates, first_number: int) -> np.ndarray:
+    children = level[splits.node.repeat(2)]
     children["parent"] = children["number"]
     children["number"] = first_number + np.arange(len(children))
-    children["step"] = 2 * np.repeat(splits.test, 2) + np.arange(len(children)) % 2
+    children["step"]["column"] = grid.column[grid.first_slot[splits.feature]].repeat(2)
+    children["step"]["value"] = splits.value.repeat(2)
+    children["step"]["fails"] = np.arange(len(children)) % 2
     children["depth"] += 1
-    children["sizes"] = splits.sizes.T
+    children["sizes"] = splits.children(level["sizes"].T).T
     return children
 
 
 def _count(grid: Grid, routes: Routes, nodes: np.ndarray, sample: Sample) -> Summary:
-    """A block's histogram and number of cells in each node."""
-    histogram, sizes = np.zeros((2, len(nodes), grid.n_slots)), np.zeros(len(nodes), np.int64)
-    for place, rows in sample.rows_in(grid, routes, nodes):
-        histogram[:, place : place + 1] = sample.cells(rows, nodes["tree"][place], 0).histogram(grid, 1)
+    """A block's stays and exits per node and slot, and its number of cells in each node."""
+    block, histogram, sizes = sample.block, np.zeros((2, len(nodes), grid.n_slots)), np.zeros(len(nodes), np.int64)
+    for place, rows, copies in sample.members(routes, nodes):
+        by_class = block.target.take(rows).astype(np.intp)
+        histogram[:, place] = grid.histogram(block.codes.take(rows, axis=1), by_class, 2, [copies])[0]
         sizes[place] = len(rows)
     return histogram, sizes
+
+
+def _fragments(routes: Routes, nodes: np.ndarray, wanted: np.ndarray, sample: Sample) -> Iterator[tuple]:
+    block = sample.block
+    for place, rows, copies in sample.members(routes, nodes):
+        for feature in wanted[place].nonzero()[0].tolist():
+            yield attribute_lists.fragment(place, feature, block.numbers[feature, rows], block.target[rows], copies)

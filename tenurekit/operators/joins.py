@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenurekit.runtime import stage
@@ -46,28 +46,39 @@ def lookup_joins(
         if small:
             joined = joined.join(F.broadcast(lookup), list(on), how)
         else:
-            joined = _salted_join(joined, lookup, on, how, _hot_keys(facts, on))
+            hot = _hot_keys(facts, on, F.count("*") / ROWS_PER_SALT)
+            joined = _salted_join(joined, lookup, on, how, hot, F.spark_partition_id())
     return joined
 
 
-def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
+def spread_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], load: Column, draw: Column) -> DataFrame:
+    """An inner shuffle join for facts of unequal cost, where `load` is the share of a task that a fact takes up.
+
+    A key is spread over as many tasks as its load fills, by each fact's whole number `draw`.
+    """
+    return _salted_join(facts, lookup, on, "inner", _hot_keys(facts, on, F.sum(load)), draw)
+
+
+def _hot_keys(facts: DataFrame, on: Sequence[str], tasks_filled: Column) -> DataFrame:
     """How many salts the hot keys need, by the slot that they hash to. All other keys need none.
 
     A slot gets as many as its hottest key needs, so every hot key is covered by at most `SALT_SLOTS` rows.
     """
-    hot = facts.groupBy(F.xxhash64(*on).alias("hash")).count().where(F.col("count") > ROWS_PER_SALT)
+    hot = facts.groupBy(F.xxhash64(*on).alias("hash")).agg(tasks_filled.alias("tasks")).where(F.col("tasks") > 1)
     slots = hot.groupBy(F.pmod("hash", F.lit(SALT_SLOTS)).alias("_slot"))
-    return stage(slots.agg(F.ceil(F.max("count") / ROWS_PER_SALT).alias("_salts")), "hot-keys")
+    return stage(slots.agg(F.ceil(F.max("tasks")).alias("_salts")), "hot-keys")
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, hot: DataFrame) -> DataFrame:
+def _salted_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, hot: DataFrame, draw: Column
+) -> DataFrame:
     """Repeat the lookup rows of hot keys once per salt.
 
-    A fact's salt comes from its partition. That spreads even identical rows, and a retried task repeats it.
+    A fact's salt comes from its `draw`. Its partition spreads even identical rows, and a retried task repeats it.
     """
     is_hot, salts = F.pmod(F.xxhash64(*on), F.lit(SALT_SLOTS)) == F.col("_slot"), F.coalesce("_salts", F.lit(1))
     spread = facts.join(F.broadcast(hot), is_hot, "left").select(
-        *facts.columns, F.pmod(F.spark_partition_id(), salts).alias("_salt")
+        *facts.columns, F.pmod(draw, salts).alias("_salt")
     )
     repeated = lookup.join(F.broadcast(hot), is_hot, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")

@@ -40,12 +40,13 @@ def training(spark):
 
 @pytest.fixture
 def small_tasks(monkeypatch):
-    """Shrink the task bounds so that a few hundred records need trunks, groves, many shards and many tiles."""
+    """Shrink the task bounds so that a few hundred records need trunks, groves, many shards, tiles and pages."""
     monkeypatch.setattr("tenurekit.models.forests.MIN_BRANCH_CELLS", 1)
     monkeypatch.setattr("tenurekit.models.forests.MAX_BRANCH_CELLS", 90)
     monkeypatch.setattr("tenurekit.models.forests.SHARD_CELLS", 200)
     monkeypatch.setattr("tenurekit.models.forests.GROVE_BRANCHES", 400)
     monkeypatch.setattr("tenurekit.models.neighbours.TILE_RECORDS", 8)
+    monkeypatch.setattr("tenurekit.models.neighbours.PAGE_TILES", 3)
 
 
 def scores(model, df, key="record_no", held_out=None):
@@ -102,7 +103,9 @@ def test_linear_queries_give_no_rows_for_one_class(spark, tmp_path):
 
 
 @pytest.mark.parametrize("sizes", [[], ["small_tasks"], ["small_tasks", "as_if_large"]], ids=str)
-def test_neighbours_are_exact(spark, awkward, request, sizes):
+def test_neighbours_are_exact(spark, awkward, request, monkeypatch, sizes):
+    if "as_if_large" in sizes:
+        monkeypatch.setattr("tenurekit.models.neighbours.VISITORS_PER_COPY", 20)
     for fixture in sizes:
         request.getfixturevalue(fixture)
     exits = {row["record_no"] for row, label in zip(RECORDS, Y) if label}

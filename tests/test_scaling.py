@@ -14,14 +14,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tenurekit.models.boosting import GradientBoosting
-from tenurekit.models.features import FeatureSpace, NumericFeature
 from tenurekit.models.forests import DecisionTree, RandomForest
-from tenurekit.models.histograms import Grid
 from tenurekit.models.neighbours import NearestNeighbours
+from tenurekit.models.profiles import Profiles
+from tenurekit.models.tiles import Space
 from tenurekit.models.training_set import Blocks, TrainingSet, training_records
 from tenurekit.models.trunks import TRUNK_NODE, Routes
 from tenurekit.operators.intake import parse_exports
-from tenurekit.operators.joins import fits_broadcast, lookup_join
+from tenurekit.operators.joins import fits_broadcast, lookup_join, spread_join
 from tenurekit.operators.ordering import running_totals, with_rank
 from tenurekit.queries import assessment, attrition, exchange, panel, preparation, staff_risk
 from tenurekit.runtime import shared_folder
@@ -105,7 +105,7 @@ def test_hot_keys_that_share_a_salt_slot_are_all_spread(spark, as_if_large, monk
     assert spread == [(key, 1000, True) for key in range(9)]
 
 
-def test_routing_a_block_costs_the_same_however_many_branches_it_misses(monkeypatch):
+def test_routing_a_block_costs_the_same_however_many_branches_it_misses():
     def tests_taken(depth):
         """In a complete binary trunk over 2 ** depth values, the rows have only the two extreme values."""
         nodes = np.zeros(2 ** (depth + 1) - 1, TRUNK_NODE)
@@ -113,12 +113,17 @@ def test_routing_a_block_costs_the_same_however_many_branches_it_misses(monkeypa
         nodes["parent"] = (nodes["number"] - 1) // 2
         parent_no = nodes["parent"][1:] + 1
         below = depth - np.log2(parent_no).astype(int)
-        nodes["step"][1:] = 2 * ((2 * parent_no + 1) * 2 ** (below - 1) - 2**depth - 1) + (nodes["number"][1:] + 1) % 2
-        grid = Grid(FeatureSpace([NumericFeature("x", 0.0, 1.0, list(range(2**depth)))], [], {}))
-        codes = np.array([[0, 2**depth - 1] * 100], grid.code_type)
-        taken, fails = [], grid.failures(codes)
-        monkeypatch.setattr(grid, "failures", lambda _: lambda test: taken.append(test) or fails(test))
-        reached = Routes(nodes, nodes[2**depth - 1 :]).follow(grid, codes)
+        nodes["step"]["value"][1:] = (2 * parent_no + 1) * 2 ** (below - 1) - 2**depth - 1
+        nodes["step"]["fails"][1:] = (nodes["number"][1:] + 1) % 2
+        taken = []
+
+        class Watched(Profiles):
+            def fails(self, test):
+                taken.append(test)
+                return super().fails(test)
+
+        profiles = Watched(np.array([[0, 2**depth - 1] * 100]), np.empty((0, 200)))
+        reached = Routes(nodes, nodes[2**depth - 1 :]).follow(profiles)
         assert [(place, len(rows)) for place, rows in reached] == [(0, 100), (2**depth - 1, 100)]
         return len(taken)
 
@@ -208,3 +213,21 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///scratch/"})) == "hdfs:///scratch"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster({}))
+
+
+def test_few_but_costly_facts_of_one_key_are_spread_by_their_load(spark, as_if_large):
+    packets = spark.range(60).select("id", (F.col("id") >= 50).cast("long").alias("key"))
+    joined = spread_join(packets, spark.range(2).toDF("key"), ["key"], 1 - F.col("key") * 0.99, F.col("id"))
+    placed = joined.withColumn("task", F.spark_partition_id())
+    spread = placed.groupBy("key").agg(F.count("*"), F.count_distinct("task"))
+    assert [(key, n, min(tasks, 5)) for key, n, tasks in tuples(spread)] == [(0, 50, 5), (1, 10, 1)]
+
+
+def test_tiles_keep_their_size_when_the_top_directory_must_shrink(spark, monkeypatch):
+    for name, value in {"TILE_RECORDS": 8, "PAGE_TILES": 2, "DIRECTORY_BYTES": 1000}.items():
+        monkeypatch.setattr(f"tenurekit.models.neighbours.{name}", value)
+    with TrainingSet(training_records(frame(spark, "employee_years", made_up.panel()))) as training:
+        table, space = NearestNeighbours(k=1).fit(training).table, Space(training.features)
+    sizes = [len(content) // space.point.itemsize for (content,) in tuples(table.where("NOT is_page"), "content")]
+    assert len(sizes) > 60 and max(sizes) < 12
+    assert 1 < table.where("is_page").count() <= 1000 / space.directory_entry_bytes + 1
