@@ -15,6 +15,7 @@ NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN")
 # Possessive quantifiers keep matching linear, and off the stack, on very long fields.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?:{_QUOTED}|[^",]*+)'
+_UP_TO_OPEN_FIELD = rf'(?:{_FIELD},)*+"(?:[^"]++|"")*+'
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _NUMBER = r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
 
@@ -24,14 +25,24 @@ def without_byte_order_mark(text: Column) -> Column:
     return F.regexp_replace(text, r"\A\uFEFF", "")
 
 
+def without_return(text: Column) -> Column:
+    """The text less the carriage return of a Windows line end."""
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
 def is_well_quoted(line: Column) -> Column:
     """False if the line has an unclosed quote, or one that neither wraps a field nor is doubled in it."""
     return ~line.contains('"') | line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 
 
 def opens_quote(line: Column) -> Column:
-    """True if the line would start a record and end inside a quoted field. A lone first quote closes instead."""
-    return line.rlike(rf'\A(?!"(?:,|\z))(?:{_FIELD},)*+"(?:[^"]++|"")*+\z')
+    """True if the line would start a record and end inside a quoted field."""
+    return line.rlike(rf"\A{_UP_TO_OPEN_FIELD}\z")
+
+
+def continues_quote(line: Column) -> Column:
+    """True if the line could both start and end inside quoted fields."""
+    return line.rlike(rf'\A(?:[^"]++|"")*+(?:",{_UP_TO_OPEN_FIELD})?\z')
 
 
 def closes_quote(line: Column) -> Column:

@@ -12,47 +12,31 @@ from pyspark.sql import functions as F
 
 from tenurekit.functions import csv_fields
 from tenurekit.functions.common import all_present
-from tenurekit.operators.ordering import running_totals
 from tenurekit.sources.tables import PROFILE_FIELDS, RECORD_FIELDS, header_name
 from tenurekit.spec import PANEL
 
 LINES_PER_PART = 4_096
 MAX_PARTS = 16_384
 
-# A quote that stays open for more lines than this is reported as unclosed, and the lines after it are read singly.
-MAX_RECORD_LINES = 10_000
-
 ReadInteger = Callable[[Column, str], Column]
 
 
-def join_broken_records(lines: DataFrame, file_key: str) -> DataFrame:
-    """Join the lines of each record that has line breaks in a quoted field, under the number of its first line.
-
-    Only lines with an odd number of quotes can start or end such a record, so only those are compared.
-    """
-    text, line_no, last_no = F.col("line_text"), F.col("line_no"), F.col("closing_no_next")
-    uneven = lines.where(F.regexp_count(text, F.lit('"')) % 2 == 1).select(
-        file_key,
-        line_no,
-        csv_fields.opens_quote(text).alias("opens"),
-        F.when(csv_fields.closes_quote(text) & ~csv_fields.opens_quote(text), line_no).alias("closing_no"),
-    )
-    if uneven.isEmpty():
-        return lines
-    broken = running_totals(uneven, [file_key], [line_no], ["closing_no"])
-    members = broken.where(F.col("opens") & (last_no - line_no < MAX_RECORD_LINES)).select(
-        file_key, line_no.alias("first_no"), F.explode(F.sequence(line_no, last_no)).alias("line_no")
+def parse_exports(lines: DataFrame) -> DataFrame:
+    """Every non-empty line of the panel exports with `accepted`, `reason` and the eighteen typed fields."""
+    return _parse(_with_header(lines, "file_id", RECORD_FIELDS), RECORD_FIELDS).select(
+        *lines.columns, "accepted", "reason", *RECORD_FIELDS
     )
-    marked = lines.join(members, [file_key, "line_no"], "left")
-    in_order = F.sort_array(F.collect_list(F.struct(line_no, text)))["line_text"]
-    joined = marked.dropna(subset="first_no").groupBy(file_key, "first_no").agg(F.array_join(in_order, "\n"))
-    return marked.where(F.col("first_no").isNull()).select(file_key, line_no, text).union(joined)
 
 
-def parse_exports(lines: DataFrame, read_integer: ReadInteger = csv_fields.strict_integer) -> DataFrame:
-    """Every non-empty line of the panel exports with `accepted`, `reason` and the eighteen typed fields."""
-    return _parse(_with_header(lines, "file_id", RECORD_FIELDS), RECORD_FIELDS, read_integer).select(
-        *lines.columns, "accepted", "reason", *RECORD_FIELDS
+def parse_panel(records: DataFrame) -> DataFrame:
+    """`parse_exports` for panels that data frames wrote, in which a whole number may end in ".0".
+
+    It also reads `record_no`, which even a rejected record keeps as far as it can be made out.
+    """
+    fields = RECORD_FIELDS | {PANEL.row_id: "bigint"}
+    record_no = csv_fields.whole_number(F.col("_texts")[len(RECORD_FIELDS)], "bigint").alias(PANEL.row_id)
+    return _parse(_with_header(records, "file_id", fields), fields, csv_fields.whole_number).select(
+        *records.columns, record_no, "accepted", "reason", *RECORD_FIELDS
     )
 
 
@@ -98,6 +82,14 @@ def first_lines(lines: DataFrame, file_key: str, n: int = 5) -> DataFrame:
     return top.withColumn("row_no", F.col("row_no") - 1)
 
 
+def header_and_first_lines(lines: DataFrame, file_key: str, n: int = 5) -> DataFrame:
+    """`first_lines` in which `row_no` 0 is always the line that counts as the header, even if that is empty."""
+    in_order = Window.partitionBy(file_key).orderBy("line_no")
+    headers = lines.withColumn("row_no", F.row_number().over(in_order)).where(F.col("row_no") == 1)
+    top = first_lines(lines, file_key, n).union(headers.where(F.col("line_text") == ""))
+    return top.withColumn("row_no", F.row_number().over(in_order) - 1).where(F.col("row_no") <= n)
+
+
 def is_scorable() -> Column:
     """True for a parsed line that has all the numbers a model needs."""
     return F.col("accepted") & all_present(PANEL.numeric)

@@ -7,8 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenurekit.functions.csv_fields import whole_number
-from tenurekit.operators.intake import check_columns, join_broken_records, parse_exports
+from tenurekit.operators.csv_records import join_broken_records
+from tenurekit.operators.intake import check_columns, parse_exports, parse_panel
 from tenurekit.operators.ordering import with_rank
 from tenurekit.operators.prepare import MissingColumnsError, require_columns
 from tenurekit.operators.versions import RECORD_KEY, merge_updates
@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 
 NEEDED_COLUMNS = (PANEL.entity, *PROFILE_FIELDS, PANEL.status)
 
+_FILE_ORDER = ("file_id", "line_no")
+
 
 def ingest_exports(lines: DataFrame, output: OutputFolder) -> DataFrame:
     """Parse export lines into the table `panel`, and set the unreadable ones aside in `rejected_lines`.
@@ -45,32 +47,53 @@ def _rejected(parsed: DataFrame) -> DataFrame:
 
 
 def read_panel(spark: SparkSession, path: str, output: OutputFolder | None = None) -> DataFrame:
-    """Read a panel from Parquet or from header CSV; the file names decide which.
+    """Read a panel from Parquet, or from header CSV as `load_csv_panel` does; the file names decide which.
 
-    Columns bind by name, and only `NEEDED_COLUMNS` must be there. Records that have no `record_no` are numbered
-    in file order, or else by employee and year. CSV fields may hold quoted line breaks, and whole numbers may end
-    in ".0". Unreadable lines go to `rejected_lines` in `output`, or without one in the shared scratch space.
+    Only `NEEDED_COLUMNS` must be there. A table without `record_no` is numbered by employee and year. Unreadable
+    records go to `rejected_lines` in `output`, or without one in the shared scratch space.
     """
-    if holds_parquet(spark, path):
-        stored = spark.read.parquet(path)
-        panel = stored.toDF(*[name.lower() for name in stored.columns])
-        require_columns(panel, NEEDED_COLUMNS)
-    else:
-        panel = _read_csv_panel(spark, path, output or OutputFolder.scratch(spark, "ingest"))
+    if not holds_parquet(spark, path):
+        return _numbered(_read_csv_panel(spark, path, output or OutputFolder.scratch(spark, "ingest")))
+    stored = spark.read.parquet(path)
+    panel = stored.toDF(*[name.lower() for name in stored.columns])
+    require_columns(panel, NEEDED_COLUMNS)
     if PANEL.row_id not in panel.columns:
-        order = ["file_id", "line_no"] if "line_no" in panel.columns else RECORD_KEY
+        order = _FILE_ORDER if "line_no" in panel.columns else RECORD_KEY
         panel = stage(with_rank(panel, [], order, PANEL.row_id), "panel")
     filled = panel.withColumns({name: F.lit(None) for name in RECORD_FIELDS if name not in panel.columns})
     return filled.select(PANEL.row_id, *[F.col(name).cast(kind) for name, kind in RECORD_FIELDS.items()])
 
 
+def load_csv_panel(path: str, output: OutputFolder) -> DataFrame:
+    """Load a header CSV file or folder into the table `panel`, and return every record with `accepted`.
+
+    Columns bind by name. Quoted fields may hold any number of line breaks, and whole numbers may end in ".0". A record
+    with anything else in an integer field, or with faulty quotes, goes to `rejected_lines` with its text and the
+    reason. In the table, records without a `record_no` are numbered in file order, after the highest given one.
+    """
+    records = _read_csv_panel(output.spark, path, output)
+    output.write_table("panel", _numbered(records))
+    return records.select(PANEL.row_id, "accepted", *RECORD_FIELDS)
+
+
+def _numbered(records: DataFrame) -> DataFrame:
+    accepted, number = records.where("accepted"), F.col(PANEL.row_id)
+    n_lacking, highest = records.agg(F.count_if(F.col("accepted") & number.isNull()), F.max(number)).first()
+    given = accepted.where(number.isNotNull()).select(number, *RECORD_FIELDS)
+    if not n_lacking:
+        return given
+    ranked = with_rank(accepted.where(number.isNull()), [], _FILE_ORDER)
+    return stage(given.union(ranked.select(F.col("rank_no") + (highest or 0), *RECORD_FIELDS)), "panel")
+
+
 def _read_csv_panel(spark: SparkSession, path: str, output: OutputFolder) -> DataFrame:
-    """The readable records of CSV files whose headers use either the table's or the exports' spellings."""
+    """The parsed records of CSV files whose headers use either the table's or the exports' spellings."""
     respelt = text = F.col("line_text")
     for name, spelling in HEADER_SPELLINGS.items():
         respelt = F.regexp_replace(respelt, rf"\b{name}\b", spelling)
     is_table_header = (F.col("line_no") == 1) & ~text.rlike(rf"\b({'|'.join(HEADER_SPELLINGS.values())})\b")
-    lines = read_lines(spark, path, "file_id").withColumn("line_text", F.when(is_table_header, respelt).otherwise(text))
+    lines = read_lines(spark, path, "file_id", line_end="\n")
+    lines = lines.withColumn("line_text", F.when(is_table_header, respelt).otherwise(text))
     lines = join_broken_records(stage(lines, "panel-lines"), "file_id")
 
     missing = F.split("missing_columns", ",")
@@ -79,10 +102,10 @@ def _read_csv_panel(spark: SparkSession, path: str, output: OutputFolder) -> Dat
     if any(absent.values()):
         raise MissingColumnsError([name for name in absent if absent[name]])
 
-    parsed = _staged(parse_exports(lines, whole_number))
+    parsed = _staged(parse_panel(lines))
     if rejected := output.write_table("rejected_lines", _rejected(parsed)).count():
         log.warning("%d unreadable lines were set aside in %s", rejected, output.path("rejected_lines"))
-    return parsed.where("accepted")
+    return parsed
 
 
 def read_csv_lines(spark: SparkSession, path: str, file_key: str) -> DataFrame:

@@ -37,12 +37,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return text.select(*[text[field.name].cast(field.dataType) for field in schema])
 
 
-def read_lines(spark: SparkSession, path: str, file_key: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, file_key: str, line_end: str | None = None) -> DataFrame:
     """A file, or a folder of files, as rows of (`file_key`, line_no, line_text); the key is the file's path.
 
-    Large files are read in splits and numbered in parallel.
+    Large files are read in splits and numbered in parallel. By default any of the usual line ends is one.
     """
-    lines = spark.read.text(path).select(
+    lines = spark.read.text(path, lineSep=line_end).select(
         F.col("_metadata.file_path").alias(file_key),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("read_order"),

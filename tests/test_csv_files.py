@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import csv
+import io
+import random
 from math import inf, nan
 
 import pytest
@@ -10,6 +12,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
+from tenurekit.cli import main
+from tenurekit.operators.csv_records import join_broken_records
 from tenurekit.operators.intake import parse_exports
 from tenurekit.operators.prepare import MissingColumnsError
 from tenurekit.plans.ingestion import ingest_exports, read_panel
@@ -136,3 +140,45 @@ def test_rejected_lines_are_set_aside_with_text_and_reason(spark, awkward, outpu
         ("more fields than the header", f"{made_up.RECORD_LINE},"),
         ("unclosed or stray quote", '9,"x'),
     ]
+
+
+def joined_records(spark, files):
+    lines = [
+        {"file_id": number, "line_no": line_no, "line_text": text}
+        for number, records in files.items()
+        for line_no, text in enumerate("\n".join(records).split("\n"), start=1)
+    ]
+    found = tuples(join_broken_records(frame(spark, "export_lines", lines), "file_id"))
+    return {number: [text for own, _, text in found if own == number] for number in files}
+
+
+def test_the_quote_scan_finds_the_records_that_the_standard_library_wrote(spark, as_if_large):
+    def record():
+        fields = ["".join(draw.choices('a,"\n\r', k=draw.randrange(5))) for _ in range(draw.randint(1, 3))]
+        csv.writer(text := io.StringIO()).writerow(fields)
+        return text.getvalue().removesuffix("\r\n")
+
+    draw = random.Random(0)
+    files = {1: [record() for _ in range(3000)], 2: ['"\n"'] * 500, 3: ['",\n,",",\n,"', "plain"] * 200}
+    assert joined_records(spark, files) == files
+
+
+def test_a_record_may_be_any_length_and_faulty_quotes_spoil_only_their_line(spark):
+    long, plain = '1,"' + "line\n" * 25_000 + '",2', ["a,b"] * 30
+    files = {
+        1: [long, *plain, '2,"never closed', *plain],
+        2: ['1,"unclosed', '2,"quoted, whole"', *plain, '3,nails 6",x', '4,"two\nlines"'],
+        3: ['1,"unclosed', '2,"two\nlines"', 'six" nails', '3,"\n",x'],
+    }
+    assert joined_records(spark, files) == files
+
+
+def test_the_load_command_keeps_given_numbers_and_windows_line_breaks(spark, output, tmp_path):
+    header, line = f"{made_up.RECORD_HEADER},record_no", made_up.RECORD_LINE
+    records = [line.replace("Clerk", '"Night\r\nclerk"') + ",70.0", line.replace(",40,", ",forty,") + ",90", line]
+    (tmp_path / "panel.csv").write_bytes("\r\n".join([header, *records, ""]).encode())
+    output.write_table("panel", spark.range(3))
+    assert main(["load-panel", "--panel", str(tmp_path / "panel.csv"), "--output", output.root]) == 0
+    loaded, rejected = (spark.read.parquet(output.path(name)) for name in ("panel", "rejected_lines"))
+    assert tuples(loaded, "record_no", "job_title") == [(70, "Night\r\nclerk"), (91, "Clerk")]
+    assert tuples(rejected, "line_no", "line_text", "reason") == [(4, records[1], "age is not an integer")]
