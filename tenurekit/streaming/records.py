@@ -11,20 +11,26 @@ from tenurekit.operators.versions import RECORD_KEY, UPDATE_ORDER, latest_versio
 from tenurekit.sources.outputs import OutputFolder
 from tenurekit.sources.tables import RECORD_FIELDS
 from tenurekit.spec import PANEL
-from tenurekit.streaming.tables import KeyedTable, StreamJob
+from tenurekit.streaming.tables import BatchLog, StreamJob
 
+_STARTING_BATCH = -1
 
-def panel_upserts(updates: DataFrame, panel: DataFrame, output: OutputFolder) -> StreamJob:
-    """Keep the table `panel` current. It starts as `panel`, whose rows any update replaces."""
-    versions = updates.select(*RECORD_FIELDS, "update_id", "changed_at")
-    table = KeyedTable(output.spark, output.path("panel"), versions.schema, RECORD_KEY, UPDATE_ORDER)
-    start = latest_versions(panel, RECORD_KEY, [PANEL.row_id])
-    table.seed(start.withColumns({name: F.lit(None) for name in UPDATE_ORDER}))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.write(latest_versions(batch, RECORD_KEY, UPDATE_ORDER), batch_id)
+def _current_versions(updates: DataFrame) -> DataFrame:
+    """Each record's newest version so far, kept in the state store. A micro-batch holds the records that it touched."""
+    others = [name for name in updates.columns if name not in (*RECORD_KEY, *UPDATE_ORDER)]
+    newest = updates.groupBy(*RECORD_KEY).agg(F.max(F.struct(*UPDATE_ORDER, *others)).alias("newest"))
+    return newest.select(*RECORD_KEY, "newest.*").select(*updates.columns)
+
 
-    return StreamJob(versions, upsert, table.read, output)
+def panel_upserts(updates: DataFrame, panel: DataFrame, output: OutputFolder) -> StreamJob:
+    """Keep the table `panel` current. It starts as `panel`, whose rows any update replaces."""
+    versions = _current_versions(updates.select(*RECORD_FIELDS, "update_id", "changed_at"))
+    table = BatchLog(output.spark, output.path("panel"), versions.schema, RECORD_KEY)
+    if not table.finished():
+        start = latest_versions(panel, RECORD_KEY, [PANEL.row_id])
+        table.write(start.withColumns({name: F.lit(None) for name in UPDATE_ORDER}), _STARTING_BATCH)
+    return StreamJob(versions, table.write, table.read, output)
 
 
 def attrition_rates(updates: DataFrame, output: OutputFolder, segment: str = "department_name") -> StreamJob:
@@ -34,15 +40,16 @@ def attrition_rates(updates: DataFrame, output: OutputFolder, segment: str = "de
     so it shuffles only the records that it touches.
     """
     by = [PANEL.period, segment]
-    slim = with_label(updates).select(*RECORD_KEY, *UPDATE_ORDER, segment, "target")
-    versions = KeyedTable(output.spark, output.path("versions"), slim.schema, RECORD_KEY, UPDATE_ORDER)
-    rates = KeyedTable(output.spark, output.path("rates"), rate_by(slim, *by).schema, by)
+    slim = _current_versions(with_label(updates).select(*RECORD_KEY, *UPDATE_ORDER, segment, "target"))
+    versions = BatchLog(output.spark, output.path("versions"), slim.schema, RECORD_KEY)
+    rates = BatchLog(output.spark, output.path("rates"), rate_by(slim, *by).schema, by)
 
     def recount(batch: DataFrame, batch_id: int) -> None:
-        arrived = latest_versions(batch, RECORD_KEY, UPDATE_ORDER)
-        versions.write(arrived, batch_id)
-        stored = versions.read(batch_id, keys=batch.select(*RECORD_KEY).distinct())
-        gained = latest_versions(stored.union(arrived), RECORD_KEY, UPDATE_ORDER).select(*by, F.lit(1), "target")
+        # The batch is read three times, which must not repeat the stream's stateful step.
+        current = output.write_table("current_batch", batch)
+        versions.write(current, batch_id)
+        stored = versions.read(batch_id, matching=current.select(*RECORD_KEY))
+        gained = current.select(*by, F.lit(1), "target")
         lost = stored.select(*by, F.lit(-1), -F.col("target"))
         entries = rates.read(batch_id).drop("rate_pct").union(gained).union(lost).dropna()
         totals = entries.groupBy(*by).agg(F.sum("n").alias("n"), F.sum("n_exits").alias("n_exits"))

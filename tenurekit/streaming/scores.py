@@ -13,7 +13,7 @@ from tenurekit.operators.validation import PickLists
 from tenurekit.plans.scoring import assess_profiles
 from tenurekit.sources.outputs import OutputFolder
 from tenurekit.spec import COSTS, PANEL, CostModel
-from tenurekit.streaming.tables import BatchLog, KeyedTable, StreamJob
+from tenurekit.streaming.tables import BatchLog, StreamJob
 
 _SECONDS_PER_DAY = 86_400
 _ANSWER = """
@@ -50,7 +50,7 @@ def risk_alerts(
             F.lit(float(costs.action)).alias("budget"),
         )
     )
-    table = KeyedTable(output.spark, output.path("alerts"), alerts.schema, [PANEL.entity])
+    table = BatchLog(output.spark, output.path("alerts"), alerts.schema, [PANEL.entity])
     return StreamJob(alerts, table.write, table.read, output)
 
 
@@ -63,5 +63,5 @@ def daily_risk(scored: DataFrame, output: OutputFolder, costs: CostModel = COSTS
         .groupBy(day.alias("scored_day"), "risk_band")
         .agg(F.count("*").alias("n"), n_high.alias("n_high"), (n_high * float(costs.loss)).alias("exposure"))
     )
-    table = KeyedTable(output.spark, output.path("daily_risk"), days.schema, ["scored_day", "risk_band"])
+    table = BatchLog(output.spark, output.path("daily_risk"), days.schema, ["scored_day", "risk_band"])
     return StreamJob(days, table.write, table.read, output)

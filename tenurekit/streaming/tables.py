@@ -2,33 +2,28 @@
 
 Every micro-batch writes a folder named by its id and reads only the folders of earlier ones. Spark replays
 an interrupted batch under the same id, so the replay overwrites its own folder and nothing is doubled.
-Keyed results are split into hash buckets, and a batch reads and compacts only the buckets that it touches.
+A keyed result's current rows live in Spark's state store. A batch writes only those that it changed, and a reader takes
+the latest per key.
 """
 
 from __future__ import annotations
 
-import json
 import math
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tenurekit.operators.joins import fits_broadcast
 from tenurekit.operators.versions import latest_versions
 from tenurekit.sources import files
 from tenurekit.sources.outputs import OutputFolder
 from tenurekit.sources.tables import SCHEMAS, ddl
 
-CHANGES_PER_SNAPSHOT = 50
-MIN_BUCKETS = 16
-
-_BATCH, _BUCKET, _MANIFEST = "_batch", "key_bucket", "_manifest.json"
+_BATCH = "_batch"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -45,110 +40,32 @@ def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int
 
 @dataclass(frozen=True)
 class BatchLog:
-    """An append-only result."""
+    """Plain Parquet with one folder per micro-batch. With a `key`, a later row replaces the earlier ones of its key."""
 
     spark: SparkSession
     path: str
     schema: StructType
+    key: Sequence[str] = ()
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Store a micro-batch's rows."""
-        self._stamped(df, batch_id).write.parquet(f"{self.path}/changes{batch_id}", mode="overwrite")
-
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The rows of all finished micro-batches, or of those before one."""
-        return self._load(self._finished(before, "_SUCCESS")).drop(_BATCH)
-
-    def _stamped(self, df: DataFrame, batch_id: int) -> DataFrame:
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        return df.select(*columns, F.lit(batch_id).cast("bigint").alias(_BATCH))
+        stamped = df.select(*columns, F.lit(batch_id).cast("bigint").alias(_BATCH))
+        stamped.write.parquet(f"{self.path}/changes{batch_id}", mode="overwrite")
 
-    def _finished(self, before: float, marker: str) -> Iterable[str]:
-        """The earlier batches' folders that hold the marker, newest first."""
-        names = (re.fullmatch(r"changes(-?\d+)", name) for name in files.child_names(self.spark, self.path))
-        earlier = sorted((int(name[1]) for name in names if name and int(name[1]) < before), reverse=True)
-        return (f"changes{n}" for n in earlier if files.exists(self.spark, f"{self.path}/changes{n}/{marker}"))
-
-    def _load(self, folders: Iterable[str]) -> DataFrame:
+    def read(self, before: float = math.inf, matching: DataFrame | None = None) -> DataFrame:
+        """The rows of all finished micro-batches or of those before one, perhaps only those `matching` some values."""
         reader = self.spark.read.schema(StructType([*self.schema, StructField(_BATCH, LongType())]))
-        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
-
+        rows = reader.parquet(*self.finished(before))
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
+        return (latest_versions(rows, self.key, [_BATCH]) if self.key else rows).select(*self.schema.names)
 
-@dataclass(frozen=True)
-class KeyedLog(BatchLog):
-    """An append-only result that can be read by `key`.
-
-    Its first batch fixes the number of buckets at the session's number of shuffle partitions. A batch is finished
-    by its manifest, which lists the folders that then make up each bucket.
-    """
-
-    key: Sequence[str]
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        """Store a micro-batch's rows."""
-        manifest = self._manifest(batch_id)
-        changes = self._store(self._stamped(df, batch_id), f"changes{batch_id}", len(manifest))
-        for bucket, folder in changes.items():
-            manifest[bucket].append(folder)
-        for bucket, folder in self._compact(manifest, batch_id).items():
-            manifest[bucket] = [folder]
-        files.publish_text(self.spark, f"{self.path}/changes{batch_id}/{_MANIFEST}", json.dumps(manifest))
-
-    def read(self, before: float = math.inf, keys: DataFrame | None = None) -> DataFrame:
-        """The rows, optionally as they were before a micro-batch, or only those of some keys."""
-        manifest = self._manifest(before)
-        if keys is not None:
-            manifest = [manifest[bucket] for (bucket,) in keys.select(self._bucket(len(manifest))).distinct().collect()]
-        rows = self._load(chain(*manifest))
-        if keys is not None:
-            rows = rows.join(F.broadcast(keys) if fits_broadcast(keys) else keys, list(self.key), "left_semi")
-        return self._current(rows).select(*self.schema.names)
-
-    def _current(self, rows: DataFrame) -> DataFrame:
-        return rows
-
-    def _compact(self, manifest: list[list[str]], batch_id: int) -> dict[int, str]:
-        return {}
-
-    def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.xxhash64(*self.key), F.lit(buckets)).cast("int")
-
-    def _manifest(self, before: float) -> list[list[str]]:
-        for folder in self._finished(before, _MANIFEST):
-            return json.loads(files.read_text(self.spark, f"{self.path}/{folder}/{_MANIFEST}"))
-        return [[] for _ in range(max(MIN_BUCKETS, int(self.spark.conf.get("spark.sql.shuffle.partitions"))))]
-
-    def _store(self, rows: DataFrame, folder: str, buckets: int) -> dict[int, str]:
-        """Write the rows by bucket, and return the sub-folder of each bucket that got any."""
-        dealt = rows.withColumn(_BUCKET, self._bucket(buckets)).hint("rebalance", _BUCKET)
-        dealt.write.partitionBy(_BUCKET).option("partitionOverwriteMode", "static").parquet(
-            f"{self.path}/{folder}", mode="overwrite"
-        )
-        names = files.child_names(self.spark, f"{self.path}/{folder}")
-        return {int(name.partition("=")[2]): f"{folder}/{name}" for name in names if name.startswith(_BUCKET)}
-
-
-@dataclass(frozen=True)
-class KeyedTable(KeyedLog):
-    """A result with one current row per `key`: the one with the greatest `order`, then the latest written.
-
-    A micro-batch writes only the rows that it changes. A bucket that has gathered many changes gets a snapshot,
-    which keeps its reads short and makes its older folders dispensable.
-    """
-
-    order: Sequence[str] = ()
-
-    def seed(self, df: DataFrame) -> None:
-        """Give the table its starting rows, unless it has any content already."""
-        if not any(self._finished(math.inf, _MANIFEST)):
-            self.write(df, -1)
-
-    def _current(self, rows: DataFrame) -> DataFrame:
-        return latest_versions(rows, self.key, [*self.order, _BATCH])
-
-    def _compact(self, manifest: list[list[str]], batch_id: int) -> dict[int, str]:
-        crowded = [folder for folders in manifest if len(folders) > CHANGES_PER_SNAPSHOT for folder in folders]
-        return self._store(self._current(self._load(crowded)), f"snapshot{batch_id}", len(manifest)) if crowded else {}
+    def finished(self, before: float = math.inf) -> list[str]:
+        """The folders that earlier micro-batches have written in full."""
+        names = (re.fullmatch(r"changes(-?\d+)", name) for name in files.child_names(self.spark, self.path))
+        earlier = (f"{self.path}/{name[0]}" for name in names if name and int(name[1]) < before)
+        return [folder for folder in earlier if files.exists(self.spark, f"{folder}/_SUCCESS")]
 
 
 @dataclass(frozen=True)

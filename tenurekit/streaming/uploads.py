@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tenurekit.operators.intake import upload_receipts
 from tenurekit.runtime import concurrently
 from tenurekit.sources.outputs import OutputFolder
-from tenurekit.streaming.tables import KeyedLog, KeyedTable, StreamJob
+from tenurekit.streaming.tables import BatchLog, StreamJob
 
 _COUNTS = ("n_lines", "n_accepted", "n_scorable")
 _RECEIPT = """
@@ -24,8 +24,8 @@ def intake_receipts(lines: DataFrame, output: OutputFolder) -> StreamJob:
     The lowest line so far serves as an upload's header, and new lines are counted on top of its receipt. All
     lines are also logged, so that an upload is counted afresh if its real header comes after some of them.
     """
-    log = KeyedLog(output.spark, output.path("lines"), lines.drop("uploaded_at").schema, ["upload_id"])
-    receipts = KeyedTable(output.spark, output.path("receipts"), StructType.fromDDL(_RECEIPT), ["upload_id"])
+    log = BatchLog(output.spark, output.path("lines"), lines.drop("uploaded_at").schema)
+    receipts = BatchLog(output.spark, output.path("receipts"), StructType.fromDDL(_RECEIPT), ["upload_id"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
         uploads = output.write_table("current_batch", _touched_uploads(batch, receipts, batch_id))
@@ -45,7 +45,7 @@ def intake_receipts(lines: DataFrame, output: OutputFolder) -> StreamJob:
     return StreamJob(lines, process, lambda: receipts.read().drop("header"), output)
 
 
-def _touched_uploads(batch: DataFrame, receipts: KeyedTable, batch_id: int) -> DataFrame:
+def _touched_uploads(batch: DataFrame, receipts: BatchLog, batch_id: int) -> DataFrame:
     """Per upload in the batch: its header, whether that `displaced` an earlier one, and counts `carried` on."""
     arrived = batch.groupBy("upload_id").agg(
         F.min("uploaded_at").alias("arrived_at"), F.min(F.struct("line_no", "line_text")).alias("lowest")

@@ -17,9 +17,9 @@ from tenurekit.plans.training import train_and_save
 from tenurekit.queries import sql_definitions
 from tenurekit.sources.tables import read_table
 from tenurekit.streaming import records, scores, uploads
-from tenurekit.streaming.tables import KeyedTable, read_stream
+from tenurekit.streaming.tables import BatchLog, read_stream
 from tests import made_up
-from tests.support import arrow_table, assert_same_rows, run_sql, tuples
+from tests.support import arrow_table, assert_same_rows, frame, instant, run_sql, tuples
 
 
 def follow_in_pieces(spark, folder, table, make_job):
@@ -58,8 +58,7 @@ def test_the_final_table_is_the_batch_answer(spark, awkward, output, tmp_path, d
     assert_same_rows(result, run_sql(sql_definitions()[definition], awkward))
 
 
-def test_the_stored_panel_follows_the_feed(spark, awkward, output, tmp_path, monkeypatch):
-    monkeypatch.setattr("tenurekit.streaming.tables.CHANGES_PER_SNAPSHOT", 2)
+def test_the_stored_panel_follows_the_feed(spark, awkward, output, tmp_path):
     panel = read_table(spark, awkward, "employee_years")
     result = follow_in_pieces(
         spark, tmp_path / "inbox", "panel_updates", lambda stream: records.panel_upserts(stream, panel, output)
@@ -88,27 +87,26 @@ def test_days_are_utc_days_in_any_session(spark, awkward, output):
 
 
 def test_a_keyed_table_ignores_unfinished_batches(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL("id bigint, value int"), ["id"])
+    table = BatchLog(spark, str(tmp_path), StructType.fromDDL("id bigint, value int"), ["id"])
     for batch_id in range(4):
         table.write(spark.range(batch_id, batch_id + 2).selectExpr("id", f"{batch_id} AS value"), batch_id)
     assert tuples(table.read()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)]
-    (tmp_path / "changes3" / "_manifest.json").unlink()
+    (tmp_path / "changes3" / "_SUCCESS").unlink()
     assert tuples(table.read()) == tuples(table.read(before=3)) == [(0, 0), (1, 1), (2, 2), (3, 2)]
 
 
-def test_a_one_key_batch_reads_and_compacts_only_its_own_bucket(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tenurekit.streaming.tables.CHANGES_PER_SNAPSHOT", 2)
-    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL("id bigint, value int"), ["id"])
-    table.seed(spark.range(1_600).selectExpr("id", "-1 AS value"))
-    one_key = spark.range(7, 8)
-    for batch_id in range(3):
-        table.write(one_key.selectExpr("id", f"{batch_id} AS value"), batch_id)
+def test_the_state_store_holds_every_record_and_a_batch_writes_only_its_own(spark, output, tmp_path):
+    def deliver(name, employees, hour):
+        version = {"status_year": 2025, "update_id": 1, "changed_at": instant(hour), "age": hour}
+        pq.write_table(arrow_table("panel_updates", [version | {"employeeid": n} for n in employees]), inbox / name)
+        stream = read_stream(spark, str(inbox), "panel_updates")
+        query = records.panel_upserts(stream, frame(spark, "employee_years", []), output).start()
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0].numRowsTotal
 
-    (compacted,) = tmp_path.glob("snapshot*/*=*")
-    assert spark.read.parquet(str(compacted)).count() < 200
-    read = {tuple(file.split("/")[-3:-1]) for file in table.read(keys=one_key).inputFiles()}
-    assert read == {("snapshot1", compacted.name), ("changes2", compacted.name)}
-    assert tuples(table.read()) == [(key, 2 if key == 7 else -1) for key in range(1_600)]
+    (inbox := tmp_path / "inbox").mkdir()
+    assert deliver("first.parquet", range(1_600), hour=9) == deliver("late.parquet", [7], hour=3) == 1_600
+    assert tuples(spark.read.parquet(output.path("panel/changes1")), "employeeid", "age") == [(7, 9)]
 
 
 def test_state_is_kept_off_the_heap(spark, awkward, output):
