@@ -11,9 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tenurekit.functions.risk import ALERT_THRESHOLD
-from tenurekit.operators import profile
+from tenurekit.models.backtest import ageing_backtest
+from tenurekit.models.explanations import UnexplainableModelError
+from tenurekit.operators import drift, profile
 from tenurekit.operators.prepare import MissingColumnsError, entity_history
-from tenurekit.plans import exploration, ingestion, reporting, scoring, training
+from tenurekit.plans import exploration, ingestion, portal, preparation, reporting, scoring, training
 from tenurekit.plans.ingestion import read_csv_lines, read_panel, read_runs
 from tenurekit.runtime import build_session
 from tenurekit.sources.outputs import OutputFolder
@@ -34,6 +36,7 @@ OPTIONS = {
     "output": {"help": "the folder for the results; a rerun replaces them"},
     "labels": {"help": "display names as (field_name, raw_value, display_label) (Parquet)"},
     "threshold": {"help": "the probability from which to raise an alert", "type": float, "default": ALERT_THRESHOLD},
+    "budget": {"help": "the retention budget that an alert grants", "type": float, "default": COSTS.action},
     "employee": {"help": "also show this employee's records", "type": int},
     "every": {"help": 'keep running at this interval, such as "1 minute", instead of ending when caught up'},
 }
@@ -53,6 +56,23 @@ def ingest(spark: SparkSession, exports: str, output: OutputFolder) -> None:
     _show("Lines", lines.groupBy("accepted").count())
 
 
+def load_panel(spark: SparkSession, panel: str, output: OutputFolder) -> None:
+    """Load a panel CSV file or folder into a typed table, setting unreadable records aside."""
+    _show("Records", ingestion.load_csv_panel(panel, output).groupBy("accepted").count())
+
+
+def audit(spark: SparkSession, panel: str, output: OutputFolder) -> None:
+    """Find the records that are copies, contradict others or do not follow from the years before."""
+    preparation.audit_panel(read_panel(spark, panel, output), output)
+    _show("Flags", spark.read.parquet(output.path("flag_summary")))
+
+
+def prepare(spark: SparkSession, panel: str, output: OutputFolder) -> None:
+    """Split the panel, fit the preprocessing on its train side and write both sides encoded."""
+    preparation.prepare_inputs(read_panel(spark, panel, output), output)
+    _show("Sides", spark.read.parquet(output.path("split_summary")))
+
+
 def explore(spark: SparkSession, panel: str, output: OutputFolder) -> None:
     """Write the tables of the exploratory study."""
     _show("Class balance", exploration.explore(read_panel(spark, panel, output), output)["class_balance"])
@@ -77,6 +97,47 @@ def retrain(spark: SparkSession, panel: str, updates: str, model: str, output: O
     training.retrain(read_panel(spark, panel, output), spark.read.parquet(updates), model, output)
 
 
+def backtest(
+    spark: SparkSession, panel: str, output: OutputFolder, costs: CostModel, threshold: float = ALERT_THRESHOLD
+) -> None:
+    """Refit the everyday model as of each past year, and measure and price it on every later one."""
+    years = ageing_backtest(read_panel(spark, panel, output), threshold=threshold, costs=costs)
+    _show("Backtest", output.write_table("backtest", years).orderBy("trained_through", "status_year"))
+
+
+def decide(
+    spark: SparkSession,
+    panel: str,
+    updates: str,
+    labels: str,
+    model: str,
+    output: OutputFolder,
+    threshold: float = ALERT_THRESHOLD,
+    budget: float = COSTS.action,
+) -> None:
+    """Score everyone still employed with the saved model, and decide on alerts, budgets and next steps."""
+    tables = read_panel(spark, panel, output), spark.read.parquet(updates), spark.read.parquet(labels)
+    _show("Decisions", scoring.decide_retention(*tables, model, output, threshold, budget).groupBy("next_step").count())
+
+
+def explain(spark: SparkSession, panel: str, model: str, output: OutputFolder) -> None:
+    """Break each record's risk under the saved model down by field."""
+    explained = scoring.explain_risk(read_panel(spark, panel, output), model, output)
+    _show("Main causes of risk", explained.groupBy("top_field").count())
+
+
+def drift_report(spark: SparkSession, panel: str, scored: str, output: OutputFolder) -> None:
+    """Report for each month how far the scored staff differ from the panel."""
+    report = drift.monthly_drift(spark.read.parquet(scored), read_panel(spark, panel, output))
+    _show("Greatest drift", output.write_table("input_drift", report).orderBy("distance", ascending=False))
+
+
+def form_data(spark: SparkSession, panel: str, labels: str, uploads: str, output: OutputFolder) -> None:
+    """Write the choices, limits, defaults and upload previews of the portal's input pages."""
+    lines = read_csv_lines(spark, uploads, "upload_id")
+    portal.write_form_data(read_panel(spark, panel, output), spark.read.parquet(labels), lines, output)
+
+
 def score_uploads(spark: SparkSession, uploads: str, model: str, output: OutputFolder, costs: CostModel) -> None:
     """Check and score uploaded staff lists, and report on their risk."""
     lines = scoring.score_uploads(read_csv_lines(spark, uploads, "upload_id"), model, output, costs)
@@ -157,10 +218,18 @@ def follow_rates(spark: SparkSession, updates: str, output: OutputFolder, every:
 COMMANDS = (
     inspect_panel,
     ingest,
+    load_panel,
+    audit,
+    prepare,
     explore,
     train,
     study,
     retrain,
+    backtest,
+    decide,
+    explain,
+    drift_report,
+    form_data,
     score_uploads,
     score_profiles,
     risk_report,
@@ -214,7 +283,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         arguments["costs"] = CostModel(*arguments["costs"])
     try:
         arguments.pop("command")(spark, **arguments)
-    except (MissingColumnsError, FileExistsError, FileNotFoundError) as problem:
+    except (MissingColumnsError, UnexplainableModelError, FileExistsError, FileNotFoundError) as problem:
         print(f"tenurekit: {problem}", file=sys.stderr)
         return 1
     return 0

@@ -2,25 +2,65 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenurekit.functions.common import all_present, single_row, stacked
 from tenurekit.models.features import NumericFeature, category_values, fit_numeric
-from tenurekit.operators.joins import lookup_join
+from tenurekit.operators.joins import fits_broadcast, lookup_join, lookup_joins
 from tenurekit.operators.ordering import with_rank
 from tenurekit.operators.prepare import with_flags
 from tenurekit.runtime import concurrently, stage
 from tenurekit.spec import PANEL, PanelSpec
 
 
+@dataclass(frozen=True)
+class Preprocessing:
+    """Fitted scaling values, and the `indicators` as (feature_index, feature_name, source_column, value)."""
+
+    numeric: list[NumericFeature]
+    indicators: DataFrame
+    spec: PanelSpec = PANEL
+
+    @classmethod
+    def fit(cls, records: DataFrame, spec: PanelSpec = PANEL) -> Preprocessing:
+        """Learn it from the training records."""
+        return cls(*_fit(records, spec), spec)
+
+    @classmethod
+    def from_table(cls, table: DataFrame, spec: PanelSpec = PANEL) -> Preprocessing:
+        """Restore it from what `to_table` gave, without the records or any classifier."""
+        scaled = sorted(table.dropna(subset="center").collect())
+        numeric = [NumericFeature(row.source_column, row.center, row.spread, [], complete=False) for row in scaled]
+        return cls(numeric, table.dropna(subset="value").drop("center", "spread"), spec)
+
+    def to_table(self) -> DataFrame:
+        """One row per feature, with its index, name, source column, and scaling values or category."""
+        names = ("feature_index", "feature_name", "source_column", "center", "spread")
+        rows = [(index, own.name, own.name, own.center, own.spread) for index, own in enumerate(self.numeric)]
+        listed = F.inline(F.array(*[F.struct(*map(F.lit, row)) for row in rows]))
+        scaled = single_row(self.indicators.sparkSession).select(listed)
+        return scaled.toDF(*names).unionByName(self.indicators, allowMissingColumns=True)
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add each number's standard score as `z_<name>`, and the rising indexes of the `indicators` that are set."""
+        lookups, indexes = [], {name: f"_index_{name}" for name in self.spec.categorical}
+        for name, index in indexes.items():
+            value = F.col("value").try_cast(rows.schema[name].dataType)
+            own = self.indicators.where(F.col("source_column") == name).select(value, "feature_index")
+            lookups.append((own.toDF(name, index), [name]))
+        return lookup_joins(with_flags(rows, self.spec.flags), lookups, fits_broadcast(self.indicators)).select(
+            *rows.columns,
+            *[column.standardised().alias(f"z_{column.name}") for column in self.numeric],
+            F.array_compact(F.array(*indexes.values())).cast("array<int>").alias("indicators"),
+        )
+
+
 def feature_dictionary(records: DataFrame, spec: PanelSpec = PANEL) -> DataFrame:
     """One row per feature of the training records, with its index, name, source column and scaling values."""
-    numeric, indicators = _fit(records, spec)
-    names = ("feature_index", "feature_name", "source_column", "center", "spread")
-    rows = [(index, column.name, column.name, column.center, column.spread) for index, column in enumerate(numeric)]
-    scaled = single_row(records.sparkSession).select(F.inline(F.array(*[F.struct(*map(F.lit, row)) for row in rows])))
-    return scaled.toDF(*names).unionByName(indicators.drop("value"), allowMissingColumns=True)
+    return Preprocessing.fit(records, spec).to_table().drop("value")
 
 
 def feature_entries(records: DataFrame, profiles: DataFrame, key: str, spec: PanelSpec = PANEL) -> DataFrame:

@@ -14,8 +14,9 @@ from tenurekit.sources.outputs import OutputFolder
 from tenurekit.sources.tables import PROFILE_FIELDS
 from tenurekit.spec import PANEL
 
-# The inclusive limits and the fixed choices of the assessment form.
+# The inclusive limits, the defaults and the fixed choices of the assessment form.
 FORM_LIMITS = {"age": (18, 70), "length_of_service": (0, 30), "status_year": (2006, 2026)}
+FORM_DEFAULTS = {"age": 35, "length_of_service": 5, "status_year": 2015}
 GENDERS = ("Female", "Male")
 
 

@@ -48,3 +48,15 @@ def merge_updates(panel: DataFrame, updates: DataFrame) -> DataFrame:
         .where(F.col("_version") == 1)
         .select(*RECORD_FIELDS, "merge_action")
     )
+
+
+def current_records(panel: DataFrame, updates: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some columns, the year among them, of the record that `merge_updates` keeps for each employee's latest year.
+
+    The year leads the order of versions, so one shuffle is enough and each task sends at most one row per employee.
+    """
+    stored = panel.select(PANEL.entity, *columns, *({PANEL.row_id} & set(panel.columns)), F.lit(False).alias("_fed"))
+    fed = updates.select(PANEL.entity, *columns, *UPDATE_ORDER, F.lit(True).alias("_fed"))
+    versions = stored.unionByName(fed, allowMissingColumns=True)
+    order = [name for name in (PANEL.period, "_fed", *UPDATE_ORDER, PANEL.row_id) if name in versions.columns]
+    return latest_versions(versions, [PANEL.entity], order).select(PANEL.entity, *columns)

@@ -1,4 +1,4 @@
-"""The scoring jobs: uploaded staff lists and single-profile requests."""
+"""The jobs that use the saved model: on uploaded lists, on single requests and on the panel itself."""
 
 from __future__ import annotations
 
@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from tenurekit.functions import risk
 from tenurekit.models.base import Model
+from tenurekit.models.explanations import with_effects
+from tenurekit.models.selection import side, split_records
 from tenurekit.models.store import load_model
 from tenurekit.operators import intake
-from tenurekit.operators.risk import headline_figures, with_risk
+from tenurekit.operators.prepare import with_display_labels
+from tenurekit.operators.risk import headline_figures, recommend, with_risk
 from tenurekit.operators.validation import PickLists, validate_profiles
+from tenurekit.operators.versions import current_records
 from tenurekit.runtime import concurrently, stage
 from tenurekit.sources.outputs import OutputFolder
 from tenurekit.sources.tables import PROFILE_FIELDS, header_name
@@ -81,3 +85,34 @@ def answer_requests(requests: DataFrame, panel: DataFrame, model_folder: str) ->
     """Assess each request once, however often it was delivered, with the saved model."""
     model = load_model(requests.sparkSession, model_folder)
     return assess_profiles(requests.dropDuplicates(["request_id"]), PickLists.of(panel), model)
+
+
+def decide_retention(
+    panel: DataFrame,
+    updates: DataFrame,
+    labels: DataFrame,
+    model_folder: str,
+    output: OutputFolder,
+    threshold: float = risk.ALERT_THRESHOLD,
+    budget: float = COSTS.action,
+) -> DataFrame:
+    """Score everyone who is still employed, and write and return the table `retention_decisions`.
+
+    Each person's current record gets a probability, an alert from `threshold` on, a budget, a next step and display
+    names. A record that lacks a number is not scored and gets the routine follow-up.
+    """
+    model = load_model(output.spark, model_folder)
+    current = current_records(panel, updates, [*PROFILE_FIELDS, PANEL.status])
+    employed = current.where(F.col(PANEL.status) == PANEL.stay_status).drop(PANEL.status)
+    decided = recommend(model.transform(with_display_labels(employed, labels)), threshold, CostModel(action=budget))
+    return output.write_table("retention_decisions", decided.withColumn("scored", F.col("score").isNotNull()))
+
+
+def explain_risk(panel: DataFrame, model_folder: str, output: OutputFolder) -> DataFrame:
+    """Write and return the table `explanations`: each record's risk under the saved model, broken down by field.
+
+    Effects are measured against the panel's train side, and `top_field` names the one that raises the risk most.
+    """
+    model, records = load_model(output.spark, model_folder), split_records(panel)
+    shown = records.select(PANEL.row_id, PANEL.entity, *PANEL.numeric, *PANEL.categorical, "target", "split")
+    return output.write_table("explanations", with_effects(model, model.transform(shown), side(records, "train")))

@@ -9,6 +9,10 @@ from tenurekit.models import feature_tables
 from tenurekit.models.features import fit_numeric
 from tenurekit.models.training_set import training_records
 from tenurekit.operators import prepare, splits, validation
+from tenurekit.operators.histories import HISTORY_FLAGS
+from tenurekit.plans.portal import write_form_data
+from tenurekit.plans.preparation import audit_panel, prepare_inputs
+from tenurekit.sources.outputs import OutputFolder
 from tenurekit.sources.tables import read_requests, read_table
 from tenurekit.spec import FLAGGED_PANEL, PANEL
 
@@ -69,3 +73,21 @@ def validate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = validation.PickLists.of(read_table(spark, data_dir, "employee_years"))
     checked = validation.validate_profiles(read_requests(spark, data_dir), lists)
     return checked.select("request_id", "valid", "n_violations", "violations")
+
+
+def audit_panel_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every record, whether it is a copy, contradicts another or does not follow from the years before."""
+    audited = audit_panel(read_table(spark, data_dir, "employee_years"), OutputFolder.scratch(spark, "audit"))
+    return audited.select("record_no", "employeeid", "status_year", *HISTORY_FLAGS, "flagged")
+
+
+def prepare_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both sides of the split, encoded by preprocessing that saw only the train side, with each side's size."""
+    encoded = prepare_inputs(read_table(spark, data_dir, "employee_years"), OutputFolder.scratch(spark, "inputs"))
+    return encoded.withColumnsRenamed({"z_length_of_service": "z_service", "z_status_year": "z_year"})
+
+
+def portal_form_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all that the portal's input pages show, and return the assessment form's labelled choices."""
+    tables = (read_table(spark, data_dir, name) for name in ("employee_years", "value_labels", "upload_lines"))
+    return write_form_data(*tables, OutputFolder.scratch(spark, "portal"))

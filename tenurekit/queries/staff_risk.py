@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tenurekit.operators import monitoring, risk
+from tenurekit.operators.drift import monthly_drift
 from tenurekit.operators.prepare import LABEL_COLUMNS, with_display_labels
 from tenurekit.plans import reporting
 from tenurekit.sources.outputs import OutputFolder
@@ -66,3 +67,9 @@ def band_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def critical_staff_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full history of everyone whose career interview is urgent."""
     return monitoring.urgent_histories(_scored(spark, data_dir), read_table(spark, data_dir, "employee_years"))
+
+
+def input_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each month and model field, how far the scored staff differ from the panel."""
+    report = monthly_drift(read_table(spark, data_dir, "scored_staff"), read_table(spark, data_dir, "employee_years"))
+    return OutputFolder.scratch(spark, "drift").write_table("input_drift", report)
