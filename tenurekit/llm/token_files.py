@@ -190,6 +190,7 @@ def _read(batches: Batches) -> Batches:
         for start, stored in zip(batch["start"], batch["block"]):
             block = Block.unpack(stored.as_py())
             edges = np.append(0, block.lengths.cumsum())
-            token_ids = pa.array([block.ids[first:stop].data.cast("B") for first, stop in pairwise(edges)], pa.binary())
+            buffers = [None, pa.py_buffer(np.int32(edges * block.ids.itemsize)), pa.py_buffer(block.ids)]
+            token_ids = pa.Array.from_buffers(pa.binary(), len(block.lengths), buffers)
             columns = block.doc_ids, start.as_py() + edges[:-1], block.lengths, token_ids
             yield pa.record_batch(list(columns), names=["doc_id", "start", "n_tokens", "token_ids"])
