@@ -3,9 +3,9 @@
 The texts are read once, and the rows that fail each filter are stored as a table of ids. What is left after some steps
 depends only on which filters have run, so the k! orders share 2^k *prefixes*, written here as bit sets. Left-anti joins
 with the id tables give the survivors of every prefix. Left-semi joins give what the next filter removes from them, what
-it would have removed of the others, and which of its removals carry a label. All tables are partitioned by row id once,
-so the joins need no further shuffle and no source or group of copies can make a partition hot. No Python runs on the
-executors.
+it would have removed of the others, and which of its removals carry a label. All tables are partitioned by row id, so
+the rows of the prefixes are never shuffled and no source or group of copies can make a partition hot. No Python runs on
+the executors.
 """
 
 from __future__ import annotations
@@ -154,7 +154,8 @@ def _count_prefixes(failures: Failures, labelled: Mapping[str, DataFrame]) -> Da
 
     def failing_next(rows: DataFrame) -> DataFrame:
         steps = rows.withColumn("next", F.explode(F.lit(bits))).where(~has_run(F.col("next")))
-        return joined(steps, "left_semi", any_failure, F.col("failed") == F.col("next"))
+        # An equality would become a second join key and cost a shuffle.
+        return joined(steps, "left_semi", any_failure, F.col("next").bitwiseAND(F.col("failed")) != 0)
 
     everyone = documents.select("row_id", "part").repartition(n_tasks, "row_id")
     suspects = joined(everyone, "left_semi", any_failure)
