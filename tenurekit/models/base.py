@@ -5,7 +5,6 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 from typing import ClassVar
 
 import numpy as np
@@ -17,7 +16,7 @@ from tenurekit.functions.common import all_present
 from tenurekit.models.features import FeatureSpace
 from tenurekit.models.training_set import NO_FOLD, TrainingSet
 from tenurekit.operators.joins import lookup_join
-from tenurekit.runtime import concurrently, ship_package, stage
+from tenurekit.runtime import ship_package, stage
 
 # The column that tells a classifier which of a model's fits scores a row.
 FIT = "_fit"
@@ -51,10 +50,14 @@ class Classifier(ABC):
         training.require_records()
         return self.train(training)
 
+    def shares_passes_with(self, other: Classifier, training: TrainingSet) -> bool:
+        """Whether one Spark pass can advance both classifiers."""
+        return False
+
     @classmethod
-    def train_all(cls, variants: Sequence[Classifier], training: TrainingSet) -> list[Model]:
-        """`train` for several settings of this algorithm: side by side, unless it can share passes between them."""
-        return concurrently(training.spark, [partial(variant.train, training) for variant in variants])
+    def train_together(cls, variants: Sequence[Classifier], training: TrainingSet) -> list[Model]:
+        """`train` for classifiers that share their passes."""
+        return [variant.train(training) for variant in variants]
 
     @abstractmethod
     def train(self, training: TrainingSet) -> Model:

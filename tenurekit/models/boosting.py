@@ -22,6 +22,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenurekit.models import timing
 from tenurekit.models.base import HELD_OUT_OUTCOMES, Classifier, Model
 from tenurekit.models.boosting_passes import CURVATURE, RESIDUAL, ROWS, Answer, BlockState, Request, Rows, answer_all
 from tenurekit.models.features import MAX_LEVELS, FeatureSpace
@@ -78,13 +79,13 @@ class Booster(Classifier):
         return (self.learning_rate * sums[RESIDUAL] / np.maximum(sums[CURVATURE], _MIN_CURVATURE)).tolist()
 
     def train(self, training: TrainingSet) -> Model:
-        return self.train_all([self], training)[0]
+        return self.train_together([self], training)[0]
+
+    def shares_passes_with(self, other: Classifier, training: TrainingSet) -> bool:
+        return isinstance(other, Booster) and self.visible(training) == other.visible(training)
 
     @classmethod
-    def train_all(cls, variants: Sequence[Booster], training: TrainingSet) -> list[Model]:
-        """Variants share their passes if they see the same bins."""
-        if len({variant.max_bins for variant in variants}) != 1:
-            return super().train_all(variants, training)
+    def train_together(cls, variants: Sequence[Booster], training: TrainingSet) -> list[Model]:
         left_out = [() if fold == NO_FOLD else (fold,) for fold in training.held_out]
         fits = iter(boost(training, [(variant, folds) for variant in variants for folds in left_out]))
         features = variants[0].visible(training).binned(MAX_LEVELS)
@@ -298,6 +299,7 @@ class _Ensemble:
 
     def accepts(self, answer: Answer) -> bool:
         """Take in a pass, and tell whether the tree is to be deepened. A root's pass may stop the fit early."""
+        timing.assign(answer.seconds, self.fit)
         if not self.tree:
             self.outcomes = answer.outcomes.astype(np.int64).tolist()
         elif self.rows.validation_share and not self.tree.splits and answer.validation[1]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cache, partial
@@ -54,6 +55,7 @@ class Answer:
     joint: JointHistogram | int = 0
     validation: np.ndarray | int = 0
     outcomes: np.ndarray | int = 0
+    seconds: float = 0.0
 
     def __add__(self, other: Answer) -> Answer:
         return Answer(*(own + theirs for own, theirs in zip(vars(self).values(), vars(other).values())))
@@ -131,7 +133,11 @@ def answer_all(grid: Grid, requests: Sequence[Request], state: BlockState) -> tu
             validation = _validation(rows, *(values[checked > 0] for values in (checked, target, margin)))
         return Answer(histogram, joint, validation)
 
-    return tuple(map(answer, requests))
+    def timed(request: Request) -> Answer:
+        started = time.perf_counter()
+        return replace(answer(request), seconds=time.perf_counter() - started)
+
+    return tuple(map(timed, requests))
 
 
 def _chance(margin: np.ndarray) -> np.ndarray:

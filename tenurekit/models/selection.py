@@ -5,9 +5,11 @@ from __future__ import annotations
 import itertools
 import random
 import statistics
-from collections.abc import Mapping, Sequence
+from collections import ChainMap
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,6 +25,8 @@ from tenurekit.operators.splits import with_split
 from tenurekit.runtime import concurrently, stage
 from tenurekit.spec import PANEL, SEED, PanelSpec
 
+T = TypeVar("T")
+
 N_TRIALS = 4
 
 
@@ -42,6 +46,28 @@ def fit_on_train(classifier: Classifier, records: DataFrame, spec: PanelSpec = P
         return classifier.fit(training)
 
 
+def fit_all(classifiers: Sequence[Classifier], training: TrainingSet, use: Callable[[int, Model, float], T]) -> list[T]:
+    """Fit classifiers side by side, in shared passes where they can, and `use` each model as soon as it is ready.
+
+    `use` gets the classifier's place, its model, and the seconds of work of its fit on all training records.
+    """
+    training.require_records()
+    teams: dict[int, list[int]] = {}
+    for place, classifier in enumerate(classifiers):
+        leader = next((first for first in teams if classifiers[first].shares_passes_with(classifier, training)), place)
+        teams.setdefault(leader, []).append(place)
+
+    def fit(places: list[int]) -> dict[int, T]:
+        n_fits, team = len(training.held_out), [classifiers[place] for place in places]
+        with FitClock(training.spark, n_fits * len(team)).running() as clock:
+            models = team[0].train_together(team, training)
+        jobs = [partial(use, *fitted, clock.seconds(n * n_fits)) for n, fitted in enumerate(zip(places, models))]
+        return dict(zip(places, concurrently(training.spark, jobs)))
+
+    results = ChainMap(*concurrently(training.spark, [partial(fit, places) for places in teams.values()]))
+    return [results[place] for place in range(len(classifiers))]
+
+
 def _training_rows(classifier: Classifier, training: TrainingSet) -> DataFrame:
     """The training records as cells, or one by one for a classifier that scores equal profiles differently."""
     return training.cells if classifier.scores_profiles else training.records.withColumn("copies", F.lit(1))
@@ -87,15 +113,12 @@ def compare_models(
     test_cells = stage(count_cells(test, training.spec), "test-cells")
     training.blocks.rdd.count()
 
-    def assess(order: int, classifier: Classifier) -> tuple[DataFrame, float]:
-        with FitClock(training.spark, len(training.held_out)).running() as clock:
-            model = classifier.fit(training)
-        test_rows = test_cells if classifier.scores_profiles else test.withColumn("copies", F.lit(1))
-        labels = {"model_name": F.lit(classifier.name), "model_order": F.lit(order)}
-        return stage(_tally(model, training, test_rows).withColumns(labels), "predictions"), round(clock.seconds, 3)
+    def assess(place: int, model: Model, seconds: float) -> tuple[DataFrame, float]:
+        test_rows = test_cells if model.classifier.scores_profiles else test.withColumn("copies", F.lit(1))
+        labels = {"model_name": F.lit(model.classifier.name), "model_order": F.lit(place + 1)}
+        return stage(_tally(model, training, test_rows).withColumns(labels), "predictions"), round(seconds, 3)
 
-    jobs = [partial(assess, order, classifier) for order, classifier in enumerate(classifiers, start=1)]
-    predictions, seconds = zip(*concurrently(training.spark, jobs))
+    predictions, seconds = zip(*fit_all(classifiers, training, assess))
     board = stage(leaderboard(reduce(DataFrame.union, predictions)), "leaderboard")
     return board.withColumn("fit_seconds", F.element_at(F.lit(list(seconds)), F.col("model_order")))
 
@@ -142,11 +165,12 @@ def random_search(
     Each setting's refit on all records rides along in the passes of its folds, so the winner is ready at once.
     The boosters also share those passes between all settings.
     """
-    training.require_records()
     drawn = draw_settings(classifier.search_space if space is None else space, n_trials, seed)
-    models = classifier.train_all([replace(classifier, **settings) for settings in drawn], training)
-    fold_f1 = concurrently(training.spark, [partial(_fold_f1, model, training) for model in models])
-    return [Trial(settings, f1, model.without_folds()) for settings, f1, model in zip(drawn, fold_f1, models)]
+
+    def judge(place: int, model: Model, _: float) -> Trial:
+        return Trial(drawn[place], _fold_f1(model, training), model.without_folds())
+
+    return fit_all([replace(classifier, **settings) for settings in drawn], training, judge)
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial:

@@ -7,6 +7,7 @@ that the fitting thread waits for Spark is left out. Outside `FitClock.running`,
 from __future__ import annotations
 
 import time
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -23,11 +24,11 @@ class FitClock:
 
     def __init__(self, spark: SparkSession, n_fits: int) -> None:
         self.n_fits, self.shared, self.main_only = n_fits, 0.0, spark.sparkContext.accumulator(0.0)
+        self.assigned: Counter[int] = Counter()
 
-    @property
-    def seconds(self) -> float:
-        """The work of the fit on all training records."""
-        return self.shared / self.n_fits + self.main_only.value
+    def seconds(self, fit: int) -> float:
+        """The work of a main fit, given its place among all fits."""
+        return self.shared / self.n_fits + self.assigned[fit] + self.main_only.value
 
     @contextmanager
     def running(self) -> Iterator[FitClock]:
@@ -46,6 +47,13 @@ def add_shared(seconds: float) -> None:
         clock.shared += seconds
 
 
+def assign(seconds: float, fit: int) -> None:
+    """Move work that was recorded as shared to the one fit that it served."""
+    if clock := _running.get():
+        clock.shared -= seconds
+        clock.assigned[fit] += seconds
+
+
 @contextmanager
 def waiting() -> Iterator[None]:
     """Leave out a stretch in which the thread only waits for Spark."""

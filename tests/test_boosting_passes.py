@@ -52,10 +52,10 @@ def test_a_search_takes_the_passes_of_its_longest_trial_and_equals_separate_fits
 
 def test_trials_that_stop_early_or_wait_for_room_equal_separate_fits(training, monkeypatch, one_level_per_pass):
     early = {"n_trees": 12, "min_leaf": 2, "validate_above": 100, "patience": 1, "max_depth": 2}
-    variants = [HistBoosting(learning_rate=1.0, **early), HistBoosting(n_trees=2, max_depth=2, seed=7)]
+    variants = [HistBoosting(learning_rate=1.0, **early), AdaBoost(n_stumps=1), GradientBoosting(n_trees=2, seed=7)]
     alone = [variant.fit(training).fits for variant in variants]
     monkeypatch.setattr("tenurekit.models.boosting.MAX_PASS_SLOTS", 3 * training.grid.n_slots)
-    assert [model.fits for model in HistBoosting.train_all(variants, training)] == alone
+    assert selection.fit_all(variants, training, lambda _, model, seconds: model.fits) == alone
     assert len(alone[0][0]["trees"]) < 12
 
 
