@@ -1,201 +1,155 @@
 """Extracting each page's article with a wrapper inferred from all pages of its host.
 
-Every task generalises one wrapper per host from the pages that it reads, and the tasks' wrappers are aligned with
-each other in a tree of bounded fan-in, so the HTML of a huge host never meets in one place. The wrappers are then
-joined to the pages. They tell fixed template text and link lists from slots, and which branch holds the most prose.
+Each page is reduced to its own wrapper, which holds digests in place of texts. Spark counts the host's landmarks over
+these. They are then hashed into parts of bounded size and aligned in sorted order, and the parts' wrappers are aligned
+in a tree of bounded fan-in. So a huge host never meets in one place, and the data alone fixes the order of alignment:
+the result is the same however the pages are partitioned. `article_reader` then reads each page along its wrapper.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
 from functools import lru_cache
-from itertools import takewhile
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenurekit.llm import wrappers
+from tenurekit.llm.article_reader import read_article
 from tenurekit.llm.columns import url_host
-from tenurekit.llm.html_tokens import HEADINGS, TEXT, Token, parse
-from tenurekit.llm.wrappers import Term
-from tenurekit.operators.joins import lookup_join
+from tenurekit.llm.html_tokens import parse
+from tenurekit.llm.wrappers import WITNESSES, Term
+from tenurekit.operators.joins import fits_broadcast, lookup_join
 from tenurekit.runtime import ship_package, stage
 
+PAGES_PER_PART = 1_000
 FAN_IN = 64
-HOSTS_PER_FLUSH = 500
+PAGES_PER_BATCH = 500
+CACHED_WRAPPERS = 500
 
-MIN_TEMPLATE_SHARE = 0.1
-MAX_LINK_SHARE = 0.7
-DOMINANT_SHARE = 0.6
+# A landmark is on at least this share of the different pages that have its parent.
+MIN_LANDMARK_SHARE = 0.1
 
-# Tags, and words of classes, ids and roles, by which pages declare a part to be no part of the article.
-FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select".split())
-FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer header hidden masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
-)
-# Elements that are a piece of running text, as opposed to a region of the page.
-PROSE_TAGS = HEADINGS | {TEXT, "p", "blockquote", "pre", "ul", "ol", "dl", "table", "figure"}
+Batches = Iterable[pa.RecordBatch]
 
-_WRAPPERS = pa.schema({"host": pa.string(), "part": pa.int64(), "wrapper": pa.string()})
-_WRAPPERS_DDL = "host string, part bigint, wrapper string"
+_OUTLINES = "host string, witness bigint, wrapper string, parents array<bigint>, marks array<bigint>"
+_WRAPPERS = "host string, part bigint, wrapper string"
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """(host, wrapper) from all rows of (url, html). `wrappers.from_json(wrapper).expression()` shows one."""
     ship_package(pages.sparkSession)
-    hosted = pages.select(url_host(F.col("url")).alias("host"), F.spark_partition_id().alias("part"), "html")
-    partial = stage(hosted.mapInArrow(_infer_locally, _WRAPPERS_DDL), "partial-wrappers")
+    hosted = pages.select(url_host(F.col("url")).alias("host"), "html")
+    outlines = stage(hosted.mapInArrow(_outline, _OUTLINES).distinct(), "page-outlines", {"compression": "zstd"})
+    dealt = _in_parts(outlines.select("host", "wrapper"), F.xxhash64("wrapper"), _landmarks(outlines))
+    partial = stage(dealt.groupBy("host", "part").applyInArrow(_infer_part, _WRAPPERS), "partial-wrappers")
     last_part = partial.agg(F.max("part")).first()[0] or 1
     while last_part:
         siblings = partial.withColumn("part", F.floor(F.col("part") / FAN_IN)).groupBy("host", "part")
         last_part //= FAN_IN
-        partial = siblings.applyInArrow(_merger(is_last=not last_part), _WRAPPERS_DDL)
+        partial = siblings.applyInArrow(_merger(is_last=not last_part), _WRAPPERS)
     return stage(partial.drop("part"), "wrappers")
 
 
 def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None) -> DataFrame:
     """For each row of (page_id, url, html): the article's blocks as `text`, one per line, and its `n_chars`.
 
-    Wrappers are inferred from these pages unless given. Null HTML gives the empty text, and long pages are read
-    whole. Pages without a host share one wrapper. Parts of a page that its wrapper does not cover are judged by
-    their own markup and text. Every row gives a row, whether its id is null or repeated.
+    Wrappers are inferred from these pages unless given, and a task receives each once, not once per page. Null HTML
+    gives the empty text, and long or deep pages are read whole. Pages without a host share one wrapper. Parts of a page
+    that its wrapper does not cover are judged by their own markup and text. Every row gives a row, whether its id is
+    null or repeated; other columns are not read, and an empty table gives no rows.
     """
     ship_package(pages.sparkSession)
     hosted = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
-    wrapped = lookup_join(hosted, infer_wrappers(pages) if host_wrappers is None else host_wrappers, ["host"])
-    texts = wrapped.mapInArrow(_extract, f"{pages.select('page_id', 'url').schema.toDDL()}, text string")
+    host_wrappers = infer_wrappers(pages) if host_wrappers is None else host_wrappers
+    schema = f"{pages.select('page_id', 'url').schema.toDDL()}, text string"
+    if fits_broadcast(host_wrappers):
+        known = pages.sparkSession.sparkContext.broadcast(dict(host_wrappers.collect()))
+        texts = hosted.mapInArrow(lambda batches: _extract_by_lookup(known.value, batches), schema)
+    else:
+        dealt = _in_parts(hosted, F.xxhash64("page_id", "url"), host_wrappers).repartition("host", "part")
+        in_turn = dealt.sortWithinPartitions("host", "part", F.col("wrapper").isNull())
+        texts = in_turn.mapInArrow(_extract_in_turn, schema)
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def main_text(html: str, wrapper: Term | None) -> str:
+def main_text(html: str | None, wrapper: Term | None) -> str:
     """One page's article."""
-    page = parse(html)
-    reader = _Reader(wrapper.seen if wrapper else 0, sum(len(token.text) for token in page.walk()))
-    return "\n".join(reader.read(page, wrapper, False).article())
+    return "\n".join(read_article(parse(html or ""), wrapper))
 
 
-def _infer_locally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    inferred: dict[tuple[str, int], wrappers.Inference] = defaultdict(wrappers.Inference)
+def _landmarks(outlines: DataFrame) -> DataFrame:
+    """Per host, the marks that recur. Of the pages that have the same longest block, one speaks for all."""
+    voices = outlines.groupBy("host", "witness").agg(F.min(F.struct("parents", "marks")).alias("page"))
+    voices, enough = voices.select("host", "page.*"), F.col("count") >= WITNESSES
+    marks = voices.select("host", F.inline(F.arrays_zip("parents", "marks")).alias("parent", "mark"))
+    parents = voices.select("host", F.explode(F.array_distinct("parents")).alias("parent"))
+    marks, parents = (rows.groupBy(*rows.columns).count().where(enough) for rows in (marks, parents))
+    compared = lookup_join(marks, stage(parents.withColumnRenamed("count", "pages"), "parents"), ["host", "parent"])
+    recurring = compared.where(F.col("count") >= MIN_LANDMARK_SHARE * F.col("pages"))
+    return recurring.groupBy("host").agg(F.collect_set("mark").alias("landmarks"))
 
-    def flush() -> pa.RecordBatch:
-        rows = [
-            {"host": host, "part": part, "wrapper": wrappers.to_json(inference.finish())}
-            for (host, part), inference in inferred.items()
-        ]
-        inferred.clear()
-        return pa.RecordBatch.from_pylist(rows, _WRAPPERS)
 
+def _in_parts(pages: DataFrame, draw: Column, per_host: DataFrame) -> DataFrame:
+    """Deal each host's pages into as many parts as they fill, and add the host's row of `per_host` to every part."""
+    sizes = stage(pages.groupBy("host").agg(F.ceil(F.count("*") / PAGES_PER_PART).alias("n_parts")), "host-sizes")
+    dealt = lookup_join(pages, sizes, ["host"]).withColumn("part", F.pmod(draw, "n_parts"))
+    every_part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))
+    repeated = per_host.join(sizes, "host").withColumn("part", every_part)
+    return dealt.unionByName(repeated, allowMissingColumns=True).drop("n_parts")
+
+
+def _outline(batches: Batches) -> Batches:
     for batch in batches:
-        for key, html in zip(zip(batch["host"].to_pylist(), batch["part"].to_pylist()), batch["html"]):
-            inferred[key].add(wrappers.wrapper_of(parse(html.as_py() or "")))
-            if len(inferred) >= HOSTS_PER_FLUSH:
-                yield flush()
-    yield flush()
+        for first in range(0, batch.num_rows, PAGES_PER_BATCH):
+            some, rows = batch[first : first + PAGES_PER_BATCH], []
+            for html in some["html"]:
+                page = wrappers.wrapper_of(parse(html.as_py() or ""))
+                marks = sorted(wrappers.marks_of(page))
+                rows.append((*page.witnesses, wrappers.to_json(page), *(zip(*marks) if marks else ((), ()))))
+            kinds = pa.int64(), pa.string(), pa.list_(pa.int64()), pa.list_(pa.int64())
+            columns = [some["host"], *map(pa.array, zip(*rows), kinds)]
+            yield pa.record_batch(columns, names=["host", "witness", "wrapper", "parents", "marks"])
+
+
+def _generalised(rows: pa.Table, prepare: Callable[[Term], Term], finish: Callable[[Term], Term]) -> pa.Table:
+    inference = wrappers.Inference()
+    for packed in sorted(rows["wrapper"].drop_null().to_pylist()):
+        inference.add(prepare(wrappers.from_json(packed)))
+    packed = wrappers.to_json(finish(inference.finish()))
+    return rows.select(["host", "part"]).slice(0, 1).append_column("wrapper", pa.array([packed]))
 
 
-def _merger(is_last: bool) -> Callable[[pa.Table], pa.Table]:
-    return lambda rows: _merge(rows, is_last)
+def _unchanged(wrapper: Term) -> Term:
+    return wrapper
 
 
-def _merge(siblings: pa.Table, is_last: bool) -> pa.Table:
-    inference = wrappers.Inference()
-    for packed in sorted(siblings["wrapper"].to_pylist()):
-        inference.add(wrappers.from_json(packed))
-    merged = inference.finish()
-    packed = wrappers.to_json(wrappers.without_one_offs(merged) if is_last else merged)
-    return siblings.select(["host", "part"]).slice(0, 1).append_column("wrapper", pa.array([packed]))
+def _infer_part(rows: pa.Table) -> pa.Table:
+    landmarks = set().union(*rows["landmarks"].drop_null().to_pylist())
+    return _generalised(rows, lambda page: wrappers.anchored(page, landmarks), _unchanged)
 
 
-def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    unpack = lru_cache(maxsize=HOSTS_PER_FLUSH)(lambda packed: packed and wrappers.from_json(packed))
+def _merger(is_last: bool) -> Callable[[pa.Table], pa.Table]:
+    return lambda rows: _generalised(rows, _unchanged, wrappers.without_one_offs if is_last else _unchanged)
+
+
+def _extract_by_lookup(known: dict[str, str], batches: Batches) -> Batches:
+    wrapper_of = lru_cache(CACHED_WRAPPERS)(lambda host: wrappers.from_json(known[host]) if host in known else None)
     for batch in batches:
-        pairs = zip(batch["html"], batch["wrapper"])
-        texts = (main_text(html.as_py() or "", unpack(wrapper.as_py())) for html, wrapper in pairs)
+        texts = [main_text(html.as_py(), wrapper_of(host.as_py())) for html, host in zip(batch["html"], batch["host"])]
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
-@dataclass(slots=True)
-class _Content:
-    """What remains of a token without furniture and template. `weight` is the prose that the wrapper expects there."""
-
-    token: Token
-    parts: list[_Content]
-    weight: float
-
-    def blocks(self) -> list[str]:
-        return [self.token.text] if self.token.tag == TEXT else [text for part in self.parts for text in part.blocks()]
-
-    def holds(self, *tags: str) -> bool:
-        return self.token.tag in tags or any(part.holds(*tags) for part in self.parts)
-
-    def article(self) -> list[str]:
-        """Descend into the region that the markup calls the article, or else that outweighs everything beside it."""
-        if self.token.tag == "article":
-            return self.blocks()
-        if declared := [part for part in self.parts if part.holds("article", "main")]:
-            chosen = max(declared, key=lambda part: (part.holds("h1"), part.weight))
-            if chosen.holds("h1", "main") or chosen.weight >= (1 - DOMINANT_SHARE) * self.weight:
-                return self._titles_before(chosen) + chosen.article()
-        regions = [part for part in self.parts if part.token.tag not in PROSE_TAGS]
-        chosen = max(regions, key=lambda part: part.weight, default=None)
-        if chosen is None or chosen.weight < DOMINANT_SHARE * self.weight or self._is_titled_prose():
-            return self.blocks()
-        return self._titles_before(chosen) + chosen.article()
-
-    def _is_titled_prose(self) -> bool:
-        tags = {part.token.tag for part in self.parts}
-        return "h1" in tags and not tags.isdisjoint(("p", "section"))
-
-    def _titles_before(self, chosen: _Content) -> list[str]:
-        if chosen.holds("h1"):
-            return []
-        before = takewhile(lambda part: part is not chosen, self.parts)
-        return [text for part in before if part.holds("h1") for text in part.blocks()]
-
-
-@dataclass(frozen=True)
-class _Reader:
-    """Reads a page of `page_chars` characters along a wrapper that has seen `host_pages` pages."""
-
-    host_pages: int
-    page_chars: int
-
-    def read(self, token: Token, term: Term | None, in_article: bool) -> _Content:
-        in_article |= token.tag == "article"
-        parts = []
-        for child, child_term in zip(token.children, wrappers.match(term.children if term else [], token.children)):
-            if child.tag == TEXT:
-                if self._is_content(child, child_term, token.tag, in_article):
-                    own = child_term or Term(TEXT, chars=len(child.text), linked=child.linked)
-                    parts.append(_Content(child, [], (own.chars - own.linked) / own.seen))
-            elif not self._is_furniture(child, token.tag, in_article):
-                if (content := self.read(child, child_term, in_article)).parts:
-                    parts.append(content)
-        return _Content(token, parts, sum(part.weight for part in parts))
-
-    def _is_content(self, token: Token, term: Term | None, parent_tag: str, in_article: bool) -> bool:
-        """Template text and link lists are not. An article keeps its headings, and paragraphs that are links."""
-        if in_article and parent_tag in HEADINGS:
-            return True
-        if term and term.is_template and term.seen >= MIN_TEMPLATE_SHARE * self.host_pages:
-            return False
-        usually_links = term is None or term.linked > MAX_LINK_SHARE * term.chars
-        is_link_list = usually_links and token.linked > MAX_LINK_SHARE * len(token.text)
-        return not is_link_list or parent_tag == "h1" or (in_article and parent_tag == "p")
-
-    def _is_furniture(self, token: Token, parent_tag: str, in_article: bool) -> bool:
-        """An article's own header is no furniture, nor is a form or a misleading name around most of the page."""
-        claims = FURNITURE_NAMES.intersection(token.names) | FURNITURE_TAGS.intersection([token.tag])
-        if not claims:
-            return False
-        tags = {inner.tag for inner in token.walk()}
-        if claims == {"header"} and (in_article or parent_tag == "main") and not tags.isdisjoint(HEADINGS):
-            return False
-        is_large = 2 * sum(len(inner.text) for inner in token.walk()) > self.page_chars
-        may_wrap = token.tag == "form" or token.tag not in FURNITURE_TAGS
-        return not (may_wrap and ("main" in tags or "h1" in tags and (is_large or "article" in tags)))
+def _extract_in_turn(batches: Batches) -> Batches:
+    """Read pages that are sorted behind their host's wrapper."""
+    latest: dict[str, Term] = {}
+    for batch in batches:
+        texts = []
+        for host, html, packed in zip(batch["host"].to_pylist(), batch["html"], batch["wrapper"]):
+            if packed.is_valid:
+                latest = {host: wrappers.from_json(packed.as_py())}
+            else:
+                texts.append(main_text(html.as_py(), latest.get(host)))
+        read = batch.select(["page_id", "url"]).filter(batch["wrapper"].is_null())
+        yield read.append_column("text", pa.array(texts, pa.string()))

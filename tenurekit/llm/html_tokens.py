@@ -3,24 +3,30 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
 
+from xxhash import xxh3_64_intdigest
+
 TEXT = "#text"
-MAX_DEPTH = 100
 
 # Tags by their role in HTML.
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q ruby s samp small source "
     "span strike strong sub sup time tt u var wbr".split()
 )
+EMPTY_INLINE = frozenset("img source wbr".split())
 WITHOUT_CONTENT = frozenset("area base body col embed head hr html input link meta param track".split())
 UNSEEN = "script|style|title|textarea|noscript|template|svg|iframe"
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "tr": {"tr"}}
 ENDED_BY |= {"td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
+NOTABLE = HEADINGS | {"article", "main"}
+
+# The words of a class, id or role that take even a piece of running text out of its block.
+MUTING_NAMES = frozenset("ad ads adsbygoogle advert advertisement adverts hidden sponsored".split())
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -31,21 +37,48 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_MAY_NAME = re.compile("class|id|role|style", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read numbers of thousands of digits. Eight are enough to lie beyond Unicode.
 _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Classes that name an element's topic or its neighbours, not the element.
+_ABOUT_OTHERS = re.compile(r"(?<![\w-])(?:category|has|no|tag|topic|with)[-_][\w-]*", re.IGNORECASE)
+
+
+def text_digest(text: str) -> int:
+    """A 63-bit hash."""
+    return xxh3_64_intdigest(text.encode(errors="replace")) >> 1
+
+
+def chained(digest: int, following: int) -> int:
+    """The 63-bit hash of one hash followed by another."""
+    return ((digest ^ digest >> 29) * 0x2545F4914F6CDD1D + following) & 0x7FFFFFFFFFFFFFFF
 
 
 @dataclass(slots=True)
 class Token:
-    """An element with the words of its class, id and role, or a block of text with how much of it is linked."""
+    """An element with the words of its class, id and role, or a block of text.
+
+    The characters, how many of them are linked, their `digest` and the `NOTABLE` tags held cover all that is within.
+    """
 
     tag: str
     names: tuple[str, ...] = ()
     children: list[Token] = field(default_factory=list)
     text: str = ""
+    chars: int = 0
     linked: int = 0
+    digest: int = 0
+    holds: frozenset[str] = frozenset()
+
+    def adopt(self, child: Token) -> None:
+        """Add a finished token as the last child."""
+        self.children.append(child)
+        self.chars, self.linked = self.chars + child.chars, self.linked + child.linked
+        self.digest = chained(self.digest, child.digest)
+        if child.holds:
+            self.holds |= child.holds
 
     @property
     def label(self) -> str:
@@ -54,13 +87,6 @@ class Token:
             return ".".join((self.tag, *self.names))
         return f"div>{self.children[0].tag}" if self.tag == "div" else self.tag
 
-    def walk(self) -> Iterator[Token]:
-        """This token and all within it, in page order."""
-        waiting = [self]
-        while waiting:
-            yield (token := waiting.pop())
-            waiting += reversed(token.children)
-
 
 def parse(html: str) -> Token:
     """The page's elements that hold visible text. Missing end tags are implied and stray ones ignored."""
@@ -83,21 +109,29 @@ def _names(attributes: str) -> tuple[str, ...]:
     names = []
     for name, value in _ATTRIBUTE.findall(attributes):
         if name.lower() in ("class", "id", "role"):
-            names += _NAME_WORD.findall(value)
+            names += _NAME_WORD.findall(_ABOUT_OTHERS.sub("", value))
         elif name.lower() == "hidden" or name.lower() == "style" and _INVISIBLE.search(value):
             names.append("hidden")
     return tuple(dict.fromkeys(name.lower() for name in names))
 
 
+def _mutes(attributes: str) -> bool:
+    return bool(_MAY_NAME.search(attributes)) and not MUTING_NAMES.isdisjoint(_names(attributes))
+
+
 class _Page:
-    """A page being read. Elements deeper than `MAX_DEPTH` leave their text to the deepest one kept."""
+    """A page being read, to any depth. A muted inline element hides text until it or the block around it ends."""
 
     def __init__(self) -> None:
         self._open = [Token("body")]
         self._pieces: list[str] = []
         self._linked, self._in_link = 0, False
+        self._n_open: Counter[str] = Counter()
+        self._muted: list[tuple[str, int]] = []
 
     def add_text(self, raw: str) -> None:
+        if self._muted:
+            return
         self._pieces.append(unescape(_DECIMAL_REFERENCE.sub(r"&#\1", raw)))
         if self._in_link:
             self._linked += len(self._pieces[-1].strip())
@@ -105,24 +139,29 @@ class _Page:
     def start(self, tag: str, attributes: str) -> None:
         if tag in INLINE:
             self._in_link |= tag == "a"
+            if self._muted[0][0] == tag if self._muted else _mutes(attributes):
+                self._muted.append((tag, len(self._open)))
+            if tag in EMPTY_INLINE:
+                self.end(tag)
         elif tag == "br":
             self._pieces.append(" ")
         else:
             self._end_block()
             while self._open[-1].tag == "p" or tag in ENDED_BY.get(self._open[-1].tag, ()):
                 self._close_to(len(self._open) - 1)
-            if tag not in WITHOUT_CONTENT and len(self._open) < MAX_DEPTH:
-                self._open.append(Token(tag, _names(attributes)))
+            if tag not in WITHOUT_CONTENT:
+                self._open.append(Token(tag, _names(attributes), holds=NOTABLE & {tag}))
+                self._n_open[tag] += 1
 
     def end(self, tag: str) -> None:
         if tag in INLINE:
             self._in_link &= tag != "a"
+            if self._muted and self._muted[0][0] == tag:
+                self._muted.pop()
             return
         self._end_block()
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag == tag:
-                self._close_to(depth)
-                return
+        if self._n_open[tag]:
+            self._close_to(next(depth for depth in reversed(range(len(self._open))) if self._open[depth].tag == tag))
 
     def finish(self) -> Token:
         self._end_block()
@@ -131,10 +170,13 @@ class _Page:
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            self._open[-1].children.append(Token(TEXT, text=text, linked=min(self._linked, len(text))))
+            self._open[-1].adopt(Token(TEXT, (), [], text, len(text), min(self._linked, len(text)), text_digest(text)))
         self._pieces, self._linked, self._in_link = [], 0, False
 
     def _close_to(self, depth: int) -> None:
         while len(self._open) > depth:
             if (element := self._open.pop()).children:
-                self._open[-1].children.append(element)
+                self._open[-1].adopt(element)
+            self._n_open[element.tag] -= 1
+        if self._muted and self._muted[0][1] > depth:
+            self._muted = []

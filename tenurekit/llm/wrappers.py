@@ -3,32 +3,40 @@
 A page is the wrapper that matches only itself. Aligning two wrappers generalises the first wherever they differ:
 different texts make a slot, and different tags make a repeated group if the tag restarts a stretch just matched,
 and otherwise make optional whatever only one side has.
+
+Alignment is anchored on *landmarks*: the content and the labels that recur at one place on many of a site's pages. Such
+content aligns only with itself, and a label that is no landmark counts as its bare tag. Nothing here recurses, so pages
+may be of any depth.
 """
 
 from __future__ import annotations
 
 import json
-import zlib
+import math
+import re
 from bisect import bisect_left
-from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections import Counter, defaultdict, deque
+from collections.abc import Container, Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import lru_cache, reduce
 from itertools import groupby
+from operator import attrgetter
 
-from tenurekit.llm.html_tokens import TEXT, Token
+from tenurekit.llm.html_tokens import TEXT, Token, chained, text_digest
 
-GROUP, GAP = "#group", "#gap"
-LONGEST_GROUP = 6
+GROUP, GAP, ANCHOR = "#group", "#gap", "="
 SIZE_RATIO = 8
 WITNESSES = 3
 
+_TAG = re.compile(r"[^.>]*")
+_FIGURES = attrgetter("optional", "seen", "chars", "linked", "constant", "witnesses", "repeats")
+
 
 @dataclass(slots=True)
 class Term:
-    """An element, a text, or a group whose children repeat, with what the aligned pages held there.
+    """An element, a text, an anchor, or a group whose children repeat, with what the aligned pages held there.
 
-    `constant` is the checksum of a text that never varied, and None for a slot. `witnesses` marks up to
+    `constant` is the digest of content that never varied, and None for a slot. `witnesses` marks up to
     `WITNESSES` pages with different content that had this constant.
     """
 
@@ -40,6 +48,8 @@ class Term:
     linked: int = 0
     constant: int | None = None
     witnesses: Sequence[int] = ()
+    repeats: bool = False
+    places: Places | None = field(default=None, compare=False)
 
     @property
     def members(self) -> list[Term]:
@@ -48,61 +58,133 @@ class Term:
 
     @property
     def is_template(self) -> bool:
-        return self.constant is not None and len(self.witnesses) >= WITNESSES
+        return self.label[0] == ANCHOR or self.constant is not None and len(self.witnesses) >= WITNESSES
+
+    def all_terms(self) -> list[Term]:
+        """This term and all within it, level by level."""
+        terms = [self]
+        for term in terms:
+            terms += term.children
+        return terms
 
     def size(self) -> int:
-        return 1 + sum(child.size() for child in self.children)
+        return len(self.all_terms())
+
+    def match_children(self, tokens: Sequence[Token]) -> list[Term | None]:
+        """`match` for a finished wrapper. Its index is built once, so a page's cost does not grow with the site."""
+        self.places = self.places or Places(self.children)
+        return match(self.children, tokens, self.places)
 
     def expression(self) -> str:
         """The regular expression, for people to read."""
+        spelt: dict[int, str] = {}
+        for term in reversed(self.all_terms()):
+            spelt[id(term)] = term._spelt_around("".join(spelt.pop(id(child)) for child in term.children))
+        return spelt[id(self)]
+
+    def _spelt_around(self, inner: str) -> str:
         if self.label == GAP:
             return GAP
-        inner = "".join(child.expression() for child in self.children)
         if self.label == GROUP:
             return f"({inner}){'*' if self.optional else '+'}"
-        own = f"<{self.label}>{inner}</>" if self.label != TEXT else "#slot" if self.constant is None else "#fixed"
+        is_text = self.label == TEXT or self.label[0] == ANCHOR
+        own = f"<{self.label}>{inner}</>" if not is_text else "#slot" if self.constant is None else "#fixed"
         return f"({own})?" if self.optional else own
 
 
 def to_json(wrapper: Term) -> str:
-    return json.dumps(wrapper, default=lambda term: [getattr(term, name) for name in Term.__slots__])
+    """The terms as a flat list, level by level."""
+    rows = [(term.label, len(term.children), *_FIGURES(term)) for term in wrapper.all_terms()]
+    return json.dumps(rows, separators=(",", ":"))
 
 
 def from_json(text: str) -> Term:
-    def build(label: str, children: list, *figures) -> Term:
-        return Term(label, [build(*child) for child in children], *figures)
-
-    return build(*json.loads(text))
+    rows, first = json.loads(text), 1
+    terms = [Term(label, [], *figures) for label, _, *figures in rows]
+    for term, row in zip(terms, rows):
+        term.children, first = terms[first : first + row[1]], first + row[1]
+    return terms[0]
 
 
 def wrapper_of(page: Token) -> Term:
     """The wrapper of one page. Its longest block stands for its content, so copies are not independent witnesses."""
-    witnesses = (_checksum(max((token.text for token in page.walk()), key=len)),)
+    tokens, first = [page], 1
+    for token in tokens:
+        tokens += token.children
+    witnesses = (max(tokens, key=lambda token: len(token.text)).digest >> 24,)
+    terms = [Term(token.label, [], False, 1, token.chars, token.linked, token.digest, witnesses) for token in tokens]
+    for term, token in zip(terms, tokens):
+        term.children, first = terms[first : first + len(token.children)], first + len(token.children)
+    return terms[0]
+
+
+@lru_cache(maxsize=4096)
+def _label_parts(label: str) -> tuple[str, int, int]:
+    """A label's bare tag, and the digests of both."""
+    tag = _TAG.match(label)[0]
+    return tag, text_digest(tag), text_digest(label)
+
+
+def _placed(page: Term) -> Iterator[tuple[Term, int, int]]:
+    """The terms of a page with the digests of the tags, and of the labels, above them. A lone text is its element."""
+    waiting = [(page, 0, 0)]
+    while waiting:
+        parent, tags, labels = waiting.pop()
+        _, tag, label = _label_parts(parent.label)
+        tags, labels = chained(tags, tag), chained(labels, label)
+        for term in parent.children:
+            if term.label != TEXT or len(parent.children) > 1:
+                yield term, tags, labels
+                waiting.append((term, tags, labels))
+
+
+def marks_of(page: Term) -> set[tuple[int, int]]:
+    """What could be a landmark on a page, as (the parent under which it is counted, its mark).
+
+    A parent is known both by its tags and by its labels, so a section's template is judged among its own pages.
+    """
+    marks = set()
+    for term, tags, labels in _placed(page):
+        tag, _, label = _label_parts(term.label)
+        for mark in (term.constant,) if tag == term.label else (term.constant, label):
+            marks.update(((tags, own := chained(tags, mark)), (labels, own)))
+    return marks
 
-    def term(token: Token) -> Term:
-        if token.tag == TEXT:
-            return Term(TEXT, [], False, 1, len(token.text), token.linked, _checksum(token.text), witnesses)
-        return Term(token.label, [term(child) for child in token.children])
 
-    return term(page)
+def anchored(page: Term, landmarks: Container[int]) -> Term:
+    """Turn a page's landmark content into anchors, and strip the labels that are no landmarks."""
+    for term, tags, _ in _placed(page):
+        tag, _, label = _label_parts(term.label)
+        if chained(tags, term.constant) in landmarks:
+            term.label, term.children = f"{ANCHOR}{term.constant:x}", []
+        elif chained(tags, label) not in landmarks:
+            term.label = tag
+    return page
 
 
 def generalise(wrapper: Term, sample: Term) -> Term:
     """Change `wrapper` so that it also matches what `sample` does, and return it. The sample is used up."""
-    wrapper.optional |= sample.optional
-    wrapper.seen += sample.seen
-    if wrapper.label != TEXT:
-        wrapper.children = _align(wrapper.children, sample.children)
-        return wrapper
-    wrapper.chars += sample.chars
-    wrapper.linked += sample.linked
-    if wrapper.constant != sample.constant:
-        wrapper.constant, wrapper.witnesses = None, ()
-    elif len(wrapper.witnesses) < WITNESSES:
-        wrapper.witnesses = sorted({*wrapper.witnesses, *sample.witnesses})[:WITNESSES]
+    pending: deque[tuple[Term, Term]] = deque()
+    _unite(wrapper, sample, pending)
+    while pending:
+        ours, theirs = pending.popleft()
+        ours.children = _Alignment(pending).of(ours.children, theirs.children)
     return wrapper
 
 
+def _unite(ours: Term, theirs: Term, pending: deque[tuple[Term, Term]]) -> Term:
+    """Take in the figures of a term with the same label, leaving the children of both to be aligned later."""
+    ours.optional |= theirs.optional
+    ours.seen, ours.chars, ours.linked = ours.seen + theirs.seen, ours.chars + theirs.chars, ours.linked + theirs.linked
+    if ours.constant != theirs.constant:
+        ours.constant, ours.witnesses = None, ()
+    elif ours.constant is not None and len(ours.witnesses) < WITNESSES:
+        ours.witnesses = sorted({*ours.witnesses, *theirs.witnesses})[:WITNESSES]
+    if ours.children or theirs.children:
+        pending.append((ours, theirs))
+    return ours
+
+
 class Inference:
     """Generalises any number of samples into one wrapper, forgetting nothing.
 
@@ -130,128 +212,154 @@ def without_one_offs(wrapper: Term) -> Term:
 
     Such terms say no more than their page does by itself, and a site may have some for every page.
     """
-    seen = Counter()
-    for term in wrapper.children:
-        for member in term.members:
-            seen[member.label] += member.seen
 
-    def shorten(terms: list[Term]) -> list[Term]:
-        stretches = groupby(terms, lambda term: seen[term.label] == 1)
+    def shorten(terms: list[Term], seen: Counter[str]) -> list[Term]:
+        stretches = groupby(terms, lambda term: seen[term.label] == 1 and not term.is_template)
         return [term for once, stretch in stretches for term in ([Term(GAP, optional=True)] if once else stretch)]
 
-    wrapper.children = shorten(wrapper.children)
-    for term in wrapper.children:
-        if term.label == GROUP:
-            term.children = shorten(term.children)
-        for member in term.members:
-            without_one_offs(member)
+    waiting = [wrapper]
+    while waiting:
+        parent, counts = waiting.pop(), Counter()
+        for member in (member for term in parent.children for member in term.members):
+            counts[member.label] += member.seen
+        parent.children = shorten(parent.children, counts)
+        for term in parent.children:
+            if term.label == GROUP:
+                term.children = shorten(term.children, counts)
+            waiting += term.members
     return wrapper
 
 
-def match(terms: Sequence[Term], tokens: Sequence[Token]) -> list[Term | None]:
-    """The term that each token falls on: the next that has its label, or else the last before, or else None.
+def match(terms: Sequence[Term], tokens: Sequence[Token], places: Places | None = None) -> list[Term | None]:
+    """The term that each token falls on: the next that fits it, or else the last before, or else None.
 
-    A token of an unknown label stands in the next gap, if there is one, so the terms before that are passed.
+    An anchor with its content fits best, then its label, then its bare tag. A token that nothing fits stands in the
+    next gap, if there is one, so the terms before that are passed.
     """
-    places, position, matched = _Places(terms), 0, []
+    places, position, matched = places or Places(terms), 0, []
     for token in tokens:
-        label = token.label
-        place = places.nearest(label, position)
-        if place is None:
-            matched.append(None)
-            position = max(position, places.nearest(GAP, position) or 0)
+        anchor = places.nearest(f"{ANCHOR}{token.digest:x}", position)
+        if found := anchor or places.nearest(token.label, position) or places.nearest(token.tag, position):
+            place, term = found
+            position = place if term.repeats else place + 1
         else:
-            matched.append(next(member for member in terms[place].members if member.label == label))
-            position = place if terms[place].label == GROUP else place + 1
+            term, position = None, max(position, (places.nearest(GAP, position) or [0])[0])
+        matched.append(term)
     return matched
 
 
-class _Places:
-    """Where each label occurs in a sequence of terms."""
+class Places:
+    """Where each label occurs in a sequence of terms, and as which term. Terms can be added and taken off the end."""
 
     def __init__(self, terms: Sequence[Term]) -> None:
-        self._of = defaultdict(list)
+        self._of: dict[str, list[tuple[int, Term]]] = defaultdict(list)
         for place, term in enumerate(terms):
-            for member in term.members:
-                self._of[member.label].append(place)
-
-    def nearest(self, label: str, start: int) -> int | None:
-        places = self._of.get(label)
-        return places[min(bisect_left(places, start), len(places) - 1)] if places else None
+            self.add(place, term)
 
-    def distance(self, term: Term, start: int) -> float:
-        """How many terms from `start` on must be skipped to reach one that aligns with `term`."""
-        places = (self.nearest(member.label, start) for member in term.members)
-        return min((place - start for place in places if place is not None and place >= start), default=float("inf"))
-
-
-def _checksum(text: str) -> int:
-    return zlib.crc32(text.encode(errors="replace"))
-
-
-def _aligns(one: Term, other: Term) -> bool:
-    if GROUP not in (one.label, other.label):
-        return one.label == other.label
-    return any(mine.label == theirs.label for mine in one.members for theirs in other.members)
-
-
-def _align(ours: list[Term], theirs: list[Term]) -> list[Term]:
-    """Walk both sequences. At a mismatch, the side that reaches the other's term sooner holds the surplus."""
-    merged: list[Term] = []
-    i = j = 0
-    our_places = their_places = None
-    while i < len(ours) and j < len(theirs):
-        mine, other = ours[i], theirs[j]
-        if _aligns(mine, other):
-            is_plain = GROUP not in (mine.label, other.label)
-            _append(merged, generalise(mine, other) if is_plain else _repeated([mine, other]))
-            i, j = i + 1, j + 1
-            continue
-        our_places, their_places = our_places or _Places(ours), their_places or _Places(theirs)
-        if _continues_group(merged, mine) or (
-            not _continues_group(merged, other) and our_places.distance(other, i) <= their_places.distance(mine, j)
-        ):
-            _add_surplus(merged, mine)
-            i += 1
-        else:
-            _add_surplus(merged, other)
-            j += 1
-    for term in ours[i:] + theirs[j:]:
-        _add_surplus(merged, term)
-    return merged
-
-
-def _continues_group(merged: list[Term], term: Term) -> bool:
-    return bool(merged) and merged[-1].label == GROUP and _aligns(merged[-1], term)
-
-
-def _append(merged: list[Term], term: Term) -> None:
-    """A group takes in the repetitions next to it, on either side."""
-    while merged and GROUP in (merged[-1].label, term.label) and _aligns(merged[-1], term):
-        term = _repeated([merged.pop(), term])
-    merged.append(term)
+    def add(self, place: int, term: Term) -> None:
+        for member in term.members:
+            self._of[member.label].append((place, member))
 
+    def remove_last(self, term: Term) -> None:
+        for member in term.members:
+            self._of[member.label].pop()
 
-def _add_surplus(merged: list[Term], term: Term) -> None:
-    """Try a term that only one side has as a repetition of the last few terms; failing that, it is optional."""
-    term.optional = True
-    for start in range(len(merged) - 1, max(len(merged) - LONGEST_GROUP, 0) - 1, -1):
-        if _aligns(merged[start], term):
-            term = _repeated([*merged[start:], term])
-            del merged[start:]
-            break
-    _append(merged, term)
+    def nearest(self, label: str, start: float) -> tuple[int, Term] | None:
+        """A label's first place from `start` on, or else its last."""
+        found = self._of.get(label)
+        return found[min(bisect_left(found, (start,)), len(found) - 1)] if found else None
 
+    def aligning(self, term: Term, start: float) -> list[int]:
+        """The `nearest` place of each label that a term can match."""
+        return [found[0] for member in term.members if (found := self.nearest(member.label, start))]
 
-def _repeated(terms: list[Term]) -> Term:
-    """One group for a stretch of terms. Several members are each optional, so they may come in any order."""
-    optional = all(term.optional for term in terms)
-    by_label: dict[str, Term] = {}
-    for term in terms:
-        for member in term.members:
-            if by_label.setdefault(member.label, member) is not member:
-                generalise(by_label[member.label], member)
-    members = list(by_label.values())
-    for member in members:
-        member.optional = len(members) > 1
-    return Term(GROUP, members, optional, max((member.seen for member in members), default=0))
+    def distance(self, term: Term, start: int) -> float:
+        """How many terms from `start` on must be skipped to reach one that aligns with `term`."""
+        return min((place - start for place in self.aligning(term, start) if place >= start), default=math.inf)
+
+
+class _Alignment:
+    """Two sequences of sibling terms being merged into one."""
+
+    def __init__(self, pending: deque[tuple[Term, Term]]) -> None:
+        self._pending, self._merged, self._places = pending, [], Places(())
+
+    def of(self, ours: list[Term], theirs: list[Term]) -> list[Term]:
+        """Walk both sequences. At a mismatch, the side that reaches the other's term sooner holds the surplus."""
+        labels = [term.label for term in ours]
+        if GROUP not in labels and labels == [term.label for term in theirs]:
+            return [_unite(mine, other, self._pending) for mine, other in zip(ours, theirs)]
+        our_places, their_places, i, j = Places(ours), Places(theirs), 0, 0
+        while i < len(ours) and j < len(theirs):
+            mine, other = ours[i], theirs[j]
+            if not (distance := our_places.distance(other, i)):
+                if GROUP in (mine.label, other.label):
+                    mine.optional = other.optional = mine.optional or other.optional
+                    self._append(mine)
+                    self._repeat_from(len(self._merged) - 1, other)
+                else:
+                    self._append(_unite(mine, other, self._pending))
+                i, j = i + 1, j + 1
+            elif self._continues(mine) or not self._continues(other) and distance <= their_places.distance(mine, j):
+                self._add_surplus(mine)
+                i += 1
+            else:
+                self._add_surplus(other)
+                j += 1
+        for term in ours[i:] + theirs[j:]:
+            self._add_surplus(term)
+        return self._merged
+
+    def _last_aligning(self, term: Term) -> int | None:
+        return max(self._places.aligning(term, math.inf), default=None)
+
+    def _continues(self, term: Term) -> bool:
+        """Whether a term is one more repetition of the group before it."""
+        return self._last_aligning(term) == len(self._merged) - 1 and self._merged[-1].label == GROUP
+
+    def _append(self, term: Term) -> None:
+        """A group takes in the repetitions next to it, on either side."""
+        merged, start = self._merged, len(self._merged)
+        if self._continues(term):
+            start -= 1
+        elif term.label == GROUP:
+            labels = {member.label for member in term.members}
+            while start and merged[start - 1].label in labels:
+                start -= 1
+        if start < len(merged):
+            self._repeat_from(start, term)
+        else:
+            self._places.add(start, term)
+            merged.append(term)
+
+    def _add_surplus(self, term: Term) -> None:
+        """A term that only one side has repeats the stretch since its label last came; failing that, it is optional."""
+        term.optional = True
+        if (start := self._last_aligning(term)) is None:
+            self._append(term)
+        else:
+            self._repeat_from(start, term)
+
+    def _repeat_from(self, start: int, last: Term) -> None:
+        """Make one group of the terms from `start` on and one more, and of the repetitions just before them."""
+        merged, places = self._merged, self._places
+        if merged[start].label != GROUP:
+            labels = {member.label for term in (*merged[start:], last) for member in term.members}
+            while start and any(member.label in labels for member in merged[start - 1].members):
+                start -= 1
+        group = merged[start] if merged[start].label == GROUP else Term(GROUP, optional=True)
+        stretch = [term for term in merged[start:] if term is not group]
+        for term in stretch:
+            places.remove_last(term)
+        merged[start:] = [group]
+        for term in (*stretch, last):
+            group.optional &= term.optional
+            for member in term.members:
+                if (found := places.nearest(member.label, start)) and found[0] == start:
+                    member = _unite(found[1], member, self._pending)
+                else:
+                    group.children.append(member)
+                    places.add(start, member)
+                member.optional = member.repeats = True
+        # Several members are each optional, so they may come in any order.
+        group.children[0].optional = len(group.children) > 1

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import html
+import random
 import re
 from functools import reduce
 
@@ -93,6 +94,7 @@ def test_an_article_keeps_its_standing_headings_and_linked_paragraphs():
 
 def test_each_host_gets_its_own_wrapper_however_its_pages_are_spread(spark, monkeypatch, as_if_large):
     monkeypatch.setattr("tenurekit.llm.html_extraction.FAN_IN", 2)
+    monkeypatch.setattr("tenurekit.llm.html_extraction.PAGES_PER_PART", 4)
     sites = {"plain.test": unmarked_site, "Marked.test": marked_site}
     rows = [(n, f"https://{host}/{n}", site(n)) for host, site in sites.items() for n in range(1, 31)]
     pages = spark.createDataFrame(corpus.pages(rows)).repartition(5)
@@ -108,6 +110,7 @@ def test_each_host_gets_its_own_wrapper_however_its_pages_are_spread(spark, monk
 @pytest.mark.parametrize("partitions", [1, 6])
 def test_pages_with_a_long_menu_still_lose_their_template(spark, monkeypatch, partitions):
     monkeypatch.setattr("tenurekit.llm.html_extraction.FAN_IN", 2)
+    monkeypatch.setattr("tenurekit.llm.html_extraction.PAGES_PER_PART", 4)
     menus = {
         "alike.test": "".join(f"<li><a href='/{i}'>{prose(i, 1)}</a>" for i in range(600)),
         "named.test": "".join(f"<li class='{prose(i, 4)}'><a href='/{i}'>{prose(i, 1)}</a>" for i in range(600)),
@@ -154,3 +157,133 @@ def test_odd_rows_and_an_empty_table(spark):
     expected = [(None, "é😀", 2), (1, "", 0), (2, "", 0), *[(3, long, len(long))] * 2]
     assert tuples(extract_main_text(pages), "page_id", "text", "n_chars") == expected
     assert extract_main_text(pages.limit(0)).collect() == []
+
+
+def paragraphs(texts):
+    return "".join(f"<p>{text}</p>" for text in texts)
+
+
+def misleading_names(n):
+    title, first, *rest = blocks = article_blocks(n)
+    inner = f"<section id='related-work'><p>{first}</p></section><h2 id='market-share'>Share</h2>{paragraphs(rest)}"
+    page = f"<article class='post tag-social'><h2>{title}</h2>{inner}<p class='share-links'>{n} likes</p></article>"
+    return page, [*blocks[:2], "Share", *rest]
+
+
+def lead_body_and_close(n):
+    (title, *body), lead, close = article_blocks(n), prose(-n, 15), prose(-n - 999, 12)
+    opening = f"<div class='lead'><h1>{title}</h1><p>{lead}</div>" if n % 2 else f"<div class='lead'><p>{lead}</div>"
+    page = f"<main>{opening}<div class='body'>{paragraphs(body)}</div><div class='end'><p>{close}</div></main>"
+    return page, [title] * (n % 2) + [lead, *body, close]
+
+
+def table_and_sources(n):
+    (title, *body), source = article_blocks(n), prose(-n, 4)
+    table = f"<table><tr><th>Year<th>Count<tr><td>{1900 + n}<td>{n}</table><ul><li><a href=x>{source}</a></ul>"
+    blocks = [title, *body, "Year", "Count", str(1900 + n), str(n), source]
+    return f"<article><h1>{title}</h1>{paragraphs(body)}{table}</article>", blocks
+
+
+def unmarked_comments(n):
+    title, *body = blocks = article_blocks(n)
+    comments = "".join(f"<div><div>reader {n}-{i}</div><p>{prose(-9 * n - i, 70)}</div>" for i in range(n % 7))
+    return f"<div><div><h1>{title}</h1>{paragraphs(body)}</div><div>{comments}</div></div>", blocks
+
+
+def comments_among_the_paragraphs(n):
+    title, *body = blocks = article_blocks(n)
+    comments = "".join(f"<div><div>reader {n}-{i}</div><p>{prose(-9 * n - i, 70)}</div>" for i in range(n % 4))
+    return f"<div><h1>{title}</h1>{paragraphs(body)}{comments}</div>", blocks
+
+
+def optional_notice_and_footer_line(n):
+    title, *body = blocks = article_blocks(n)
+    shown = [*body[: n % 3], *["Subscribe to read more."] * (n % 2), *body[n % 3 :], "Printed on recycled pixels."]
+    return f"<h1>{title}</h1>{paragraphs(shown)}", blocks
+
+
+def small_section_of_a_large_host(n):
+    title, *body = blocks = article_blocks(n)
+    section, extra = ("recipes", "<p>All measures are metric.") if n % 20 == 0 else ("news", "")
+    return f"<div class='{section}'><h1>{title}</h1>{paragraphs(body)}{extra}</div>", blocks
+
+
+def deeply_nested(n):
+    return "<div>" * 150 + marked_site(n), article_blocks(n)
+
+
+def a_class_for_every_two_pages(n):
+    return unmarked_site(n).replace("<div><h1>", f"<div class='{prose(n // 2, 5)}'><h1>"), article_blocks(n)
+
+
+HARD_SITES = (
+    misleading_names,
+    lead_body_and_close,
+    table_and_sources,
+    unmarked_comments,
+    comments_among_the_paragraphs,
+    optional_notice_and_footer_line,
+    small_section_of_a_large_host,
+    deeply_nested,
+    a_class_for_every_two_pages,
+)
+
+
+@pytest.fixture(scope="module")
+def hard_pages(spark):
+    rows = [(n, f"https://{site.__name__}/", site(n)[0]) for site in HARD_SITES for n in range(1, 81)]
+    return spark.createDataFrame(corpus.pages(rows))
+
+
+@pytest.fixture(scope="module")
+def hard_wrappers(hard_pages):
+    return infer_wrappers(hard_pages.repartition(1))
+
+
+@pytest.fixture(scope="module")
+def hard_texts(hard_pages, hard_wrappers):
+    return tuples(extract_main_text(hard_pages, hard_wrappers), "page_id", "url", "text")
+
+
+@pytest.mark.parametrize("site", HARD_SITES)
+def test_hard_sites_give_their_articles_and_nothing_else(hard_texts, site):
+    found = [text.split("\n") for _, url, text in hard_texts if url == f"https://{site.__name__}/"]
+    assert found == [site(n)[1] for n in range(1, 81)]
+
+
+@pytest.mark.parametrize("partitions", [4, 211])
+def test_wrappers_do_not_depend_on_the_partitioning(hard_pages, hard_wrappers, partitions):
+    assert tuples(infer_wrappers(hard_pages.repartition(partitions))) == tuples(hard_wrappers)
+
+
+def test_wrappers_too_large_to_broadcast_reach_every_part(hard_pages, hard_wrappers, hard_texts, monkeypatch):
+    monkeypatch.setattr("tenurekit.llm.html_extraction.fits_broadcast", lambda _: False)
+    monkeypatch.setattr("tenurekit.llm.html_extraction.PAGES_PER_PART", 7)
+    assert tuples(extract_main_text(hard_pages, hard_wrappers), "page_id", "url", "text") == hard_texts
+
+
+def test_varying_classes_do_not_make_a_wrapper_grow(hard_wrappers):
+    assert wrappers.from_json(dict(tuples(hard_wrappers))["a_class_for_every_two_pages"]).size() < 30
+
+
+def test_inline_adverts_and_hidden_words_are_left_out():
+    page = "<p>a <ins class='ad'>buy <ins>it</ins> now</ins>b<span hidden>x</span> <img class='ad'>c<b hidden>y<p>d"
+    assert main_text(page, None) == "a b c\nd"
+
+
+def test_a_record_of_any_length_is_found_to_repeat():
+    record = "".join(f"<x{field}>{field}</x{field}>" for field in range(40))
+    (group,) = wrapper_for(record, record * 3).children
+    assert group.label == wrappers.GROUP and [member.seen for member in group.members] == [4] * 40
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_a_wrapper_read_as_a_regular_expression_accepts_all_its_pages(seed):
+    def elements(depth):
+        tags = draw.choices("xyz", k=draw.randint(1, 4))
+        return "".join(f"<{tag}>{elements(depth - 1) if depth * draw.randrange(2) else 'w'}</{tag}>" for tag in tags)
+
+    draw = random.Random(seed)
+    pages = [elements(2) for _ in range(4)]
+    expression = re.sub("#slot|#fixed", "w", wrapper_for(*pages).expression())
+    assert all(re.fullmatch(expression, f"<body>{re.sub('</.>', '</>', page)}</>") for page in pages)
