@@ -44,8 +44,9 @@ from tenurekit.spec import SEED
 MIN_BRANCH_CELLS = 2 * BLOCK_CELLS
 MAX_BRANCH_CELLS = 500_000
 
-# A cell counts towards its shard's size once for each tree.
+# A cell counts towards its shard's size once for each tree, and several times for a tree that tries every feature.
 SHARD_CELLS = 500_000
+FULL_SEARCH_COST = 8
 SHARDS_PER_TASK = 2
 
 # A grove has as many trees as would fill this many branches.
@@ -87,7 +88,8 @@ class _Forest(Classifier):
     def _grow_grove(self, training: TrainingSet, grower: Grower, n_trees: int, limit: int) -> DataFrame:
         spark, seed, meter = training.spark, grower.seed if self.bootstrap else None, timing.TaskMeter.current()
         class_weights = np.array([training.balanced_weights(fold) for fold in training.held_out])
-        grove = _Grove(_with_shards(grow_trunks(training, grower, n_trees, seed, limit)))
+        cell_cost = 1 if self.draws_features else FULL_SEARCH_COST
+        grove = _Grove(_with_shards(grow_trunks(training, grower, n_trees, seed, limit), cell_cost))
         fits = range(len(class_weights))
         trunks = {
             FIT: fits,
@@ -191,10 +193,10 @@ class ExtraTrees(RandomForest):
     random_cuts = True
 
 
-def _with_shards(nodes: np.ndarray) -> np.ndarray:
+def _with_shards(nodes: np.ndarray, cell_cost: int = 1) -> np.ndarray:
     """Cut the trunks' ends, tree by tree, into shards: runs within one fit of about SHARD_CELLS cells."""
     ends = _tree_by_tree(nodes[~np.isin(nodes["number"], nodes["parent"])])
-    work = np.where(ends["open"], ends["cells"], np.minimum(ends["cells"], SHARD_CELLS))
+    work = np.where(ends["open"], ends["cells"] * cell_cost, np.minimum(ends["cells"], SHARD_CELLS))
     filled = (np.cumsum(work) - work) // SHARD_CELLS
     nodes["shard"][ends["number"]] = np.unique(filled + ends["fit"], return_inverse=True)[1]
     return nodes
