@@ -18,7 +18,6 @@ import numpy as np
 
 _EPSILON = 1e-9
 _RELATIVE_GAP = 1e-4
-_PIVOTS_PER_SIZE = 50
 
 
 @dataclass(frozen=True)
@@ -75,9 +74,10 @@ def optimal_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int
         return []
     basis = np.diag(capacity // sizes)
     inverse = np.diag(1 / (capacity // sizes))
-    # Equal demands tie everywhere; a nudge to each keeps the pivots from cycling.
-    uses = inverse @ (demands + np.random.default_rng(0).uniform(0, 1e-4, len(sizes)))
-    for _ in range(_PIVOTS_PER_SIZE * len(sizes)):
+    # A random nudge to each demand, well above rounding error, breaks all ties. Every pivot then saves some bins, so no
+    # basis comes twice (Charnes, 1952).
+    uses = inverse @ (demands + np.random.default_rng(0).uniform(0, max(1e-4, 1e-9 * demands.max()), len(sizes)))
+    while True:
         prices = inverse.sum(axis=0)
         entering = _most_valuable(sizes, prices, capacity)
         if prices @ entering <= 1 + _RELATIVE_GAP:
