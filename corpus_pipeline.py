@@ -2,6 +2,7 @@
 
 Each stage is a function of (spark, docs, sf_dir). All but the last return the columns of the documents, and each
 result is written as Parquet before the next stage reads it, so a lost executor costs at most one stage's work.
+Every stage reads long texts whole, turns an empty table into an empty one, and is not disturbed by extra columns.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_DIR OUTPUT
 """
@@ -21,28 +22,46 @@ from tenurekit.runtime import build_session, stage
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that lie within the quality fences of their language and source."""
+    """Keep the documents that lie within the quality fences of their language and source.
+
+    Null and empty texts go. A null language or source is a group of its own, a value on a fence passes, and repeated
+    rows share one verdict.
+    """
     return quality.keep_good_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose five-word shingles are at least 80% alike."""
+    """Keep the first document of each group whose five-word shingles are at least 80% alike.
+
+    Texts without words link with nothing and stay. Of repeated rows one stays.
+    """
     return jaccard_join.keep_one_per_group(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials in the texts with a mark, and recount the characters of the marked texts."""
+    """Replace credentials in the texts with a mark, and recount the characters of the marked texts.
+
+    Every row stays, repeated or not. Null and empty texts are left as they are.
+    """
     n_chars = F.when(F.col("text").contains(secret_scan.MARK), F.length("text")).otherwise(F.col("n_chars"))
     return secret_scan.redact_secrets(docs).withColumn("n_chars", n_chars)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents to meet each source's target, and sort them into training order."""
+    """Repeat or leave out documents to meet each source's target, and sort them into training order.
+
+    Texts without words are never taken, the null source is a source, and repeated rows count each on their own. Equal
+    positions go by a digest of the row.
+    """
     return mixing.training_order(docs, CURRICULUM)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place each piece of each document, with its token ids and their checksum, in sequences that keep their order."""
+    """Place each piece of each document, with its token ids and their checksum, in sequences that keep their order.
+
+    That order is the one in which `docs` is stored, so it must be a scan of the files that the mixing stage wrote. A
+    null or empty text is the end id alone, and a repeated row is packed again.
+    """
     return packing.pack_in_order(docs, word_packing(), stored_order()).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
