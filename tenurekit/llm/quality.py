@@ -52,13 +52,14 @@ SIGNALS = (
 class QualityRules:
     """Fences lie `reach` interquartile ranges outside the quartiles, or follow the quantile `tail` if those are zero.
 
-    A source with fewer than `min_peers` documents in a language takes the language's fences, and such a language
-    the corpus's. `min_words` and `max_repeat_percent` are a floor that holds whatever the peers look like.
+    A source's norms are blended with its language's, and a language's with the corpus's. A group's own weight rises
+    smoothly with its size and is a half at `half_peers` documents. `min_words` and `max_repeat_percent` are a floor
+    that holds whatever the peers look like.
     """
 
     signals: Sequence[Signal] = SIGNALS
     reach: float = 3.0
-    min_peers: int = 50
+    half_peers: int = 50
     sketch_accuracy: int = 10_000
     min_words: int = 10
     max_repeat_percent: int = 20
@@ -69,7 +70,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     """For each row of (doc_id, text, lang, source): its counts, `base_failed`, `kept` and `failed_signals`.
 
     A null or empty text has no words and fails the floor. A null language or source is a group like any other.
-    Every row is judged, whole, on its own text, whether its id is null or repeated. A value on a fence passes.
+    Every row is judged, whole, on its own text, whether its id is null or repeated. A value on a fence passes. Other
+    columns are not read, and an empty table gives no rows.
     """
     floor = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
@@ -88,7 +90,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
 
 def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows of `docs` that `judge_quality` keeps, unchanged."""
+    """The rows of `docs` that `judge_quality` keeps, unchanged, whatever their other columns are called."""
     rows = docs.select(row_digest().alias("doc_id"), F.struct("*").alias("row"))
     verdicts = judge_quality(rows.select("doc_id", "row.text", "row.lang", "row.source"), rules)
     rejected = stage(verdicts.where(~F.col("kept")).select("doc_id", "kept").distinct(), "quality-rejects")
@@ -138,35 +140,49 @@ def _repeated_words(words: Column) -> Column:
 
 
 def _fences(counted: DataFrame, rules: QualityRules) -> DataFrame:
-    """Per language and source, the quartiles of the narrowest level that has enough documents."""
-    shares, sizes = [0.25, 0.75, rules.tail], sorted({signal.denominator for signal in rules.signals})
-    quartiles = F.struct(
-        *[F.percentile_approx(size, 0.5, rules.sketch_accuracy).alias(f"median_{size}") for size in sizes],
-        *[F.percentile_approx(s.value(), shares, rules.sketch_accuracy).alias(s.name) for s in rules.signals],
-    )
+    """Per language and source, its `norms` blended with those of the language and of the corpus."""
+    norms = F.struct(*[_norm(signal, rules).alias(signal.name) for signal in rules.signals])
     levels = counted.select("*", "peers.*").rollup("lang", "source")
-    sketched = levels.agg(F.grouping_id().alias("level"), F.count("*").alias("n"), quartiles.alias("quartiles"))
-    sketched = stage(sketched, "quality-sketches")
-    if_enough = F.when(F.col("n") >= rules.min_peers, F.col("quartiles"))
-    language = F.struct("lang").alias("language")
-    sources = sketched.where("level = 0").select(
-        F.struct("lang", "source").alias("peers"), language, if_enough.alias("of_source")
-    )
-    languages = sketched.where("level = 1").select(language, if_enough.alias("of_language"))
-    of_corpus = sketched.where("level = 3").select("quartiles").scalar()
-    return lookup_join(sources, languages, ["language"]).select(
-        "peers", F.coalesce("of_source", "of_language", of_corpus).alias("quartiles")
-    )
+    sketched = levels.agg(F.grouping_id().alias("level"), F.count("*").alias("n"), norms.alias("own"))
+    sketched = stage(sketched, "quality-sketches").withColumn("language", F.struct("lang"))
+    blended = F.struct(*[_blend(signal, rules).alias(signal.name) for signal in rules.signals])
+    of_corpus = sketched.where("level = 3").select("own").scalar()
+    languages = sketched.where("level = 1").withColumn("wider", of_corpus).select("language", blended.alias("wider"))
+    sources = lookup_join(sketched.where("level = 0"), languages, ["language"])
+    return sources.select(F.struct("lang", "source").alias("peers"), blended.alias("norms"))
+
+
+def _norm(signal: Signal, rules: QualityRules) -> Column:
+    """The aggregate that sketches a signal's quartiles, its spread and its typical denominator."""
+    quantiles = F.percentile_approx(signal.value(), [0.25, 0.75, rules.tail], rules.sketch_accuracy)
+    low, high, tail = (quantiles[i] for i in range(3))
+    typical = F.percentile_approx(signal.denominator, 0.5, rules.sketch_accuracy)
+    # The tail may itself consist of poor documents, so it can only narrow the fence.
+    of_tail = F.least(F.greatest(tail, F.try_divide(F.lit(signal.step), typical)), F.lit(signal.min_spread))
+    spread = F.when(high == 0, of_tail).otherwise(F.greatest(high - low, F.lit(signal.min_spread)))
+    return F.struct(low.alias("low"), high.alias("high"), spread.alias("spread"), typical.alias("typical"))
+
+
+def _blend(signal: Signal, rules: QualityRules) -> Column:
+    """The weighted mean of a group's `own` norm and the `wider` one.
+
+    Each quartile also moves outwards by the standard deviation of its two estimates. A group unlike its parent would
+    otherwise get narrow fences halfway between the two, where neither has any documents.
+    """
+    weight = 1 / (1 + (rules.half_peers / F.col("n")) ** 2)
+
+    def mixed(field: str, outwards: int = 0) -> Column:
+        own, wider = (F.col(level)[signal.name][field] for level in ("own", "wider"))
+        doubt = F.sqrt(weight * (1 - weight)) * F.abs(own - wider)
+        return (wider + weight * (own - wider) + outwards * doubt).alias(field)
+
+    return F.struct(mixed("low", -1), mixed("high", 1), mixed("spread"), mixed("typical"))
 
 
 def _is_outside(signal: Signal, rules: QualityRules) -> Column:
     """A ratio over few words or lines is noisy, so the fences widen for documents with fewer than their peers."""
-    low, high, tail = (F.col("quartiles")[signal.name][i] for i in range(3))
-    typical = F.col("quartiles")[f"median_{signal.denominator}"]
-    noise = F.sqrt(F.greatest(F.lit(1.0), F.try_divide(typical, signal.denominator)))
-    # The tail may itself consist of poor documents, so it can only narrow the fence.
-    of_tail = F.least(F.greatest(tail, F.try_divide(F.lit(signal.step), typical)), F.lit(signal.min_spread))
-    spread = F.when(high == 0, of_tail).otherwise(F.greatest(high - low, F.lit(signal.min_spread)))
-    margin = rules.reach * spread * noise
-    too_high = signal.value() > high + margin
-    return too_high | (signal.value() < low - margin) if signal.two_sided else too_high
+    norm = F.col("norms")[signal.name]
+    noise = F.sqrt(F.greatest(F.lit(1.0), F.try_divide(norm["typical"], signal.denominator)))
+    margin = rules.reach * norm["spread"] * noise
+    too_high = signal.value() > norm["high"] + margin
+    return too_high | (signal.value() < norm["low"] - margin) if signal.two_sided else too_high

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
+import random
+
+import numpy as np
 import pyarrow as pa
 
 from tenurekit.llm import queries
-from tenurekit.llm.quality import judge_quality, keep_good_documents
+from tenurekit.llm.quality import QualityRules, judge_quality, keep_good_documents
 from tests.llm import corpus
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_same_rows, sample_dir, tuples
@@ -71,6 +75,56 @@ def test_a_short_text_of_many_duplicate_lines_is_rejected(spark):
     assert tuples(rejected, "doc_id", "base_failed", "failed_signals") == [(1000, False, "duplicate_lines")]
 
 
+def test_one_more_peer_does_not_overturn_a_source(spark):
+    rows = [(i, prose(i, 100), "en", "news") for i in range(600)]
+    rows += [(1000 * n + i, with_symbols(i), "en", f"code{n}") for n in (3, 49, 50, 51) for i in range(n)]
+    rejected = judge_quality(spark.createDataFrame(documents(rows))).where("NOT kept")
+    assert tuples(rejected, "doc_id") == [(3000,), (3001,), (3002,)]
+
+
+def outside_exact_fences(counts, signal, rules):
+    """The ids that a signal rejects, from exact quantiles of each group."""
+
+    def norm(group, wider=None):
+        ratios = group[signal.numerator] / group[signal.denominator]
+        low, high, tail = np.quantile(ratios, [0.25, 0.75, rules.tail], method="inverted_cdf")
+        typical = np.quantile(group[signal.denominator], 0.5, method="inverted_cdf")
+        of_tail = min(max(tail, signal.step / typical), signal.min_spread)
+        own = np.array([low, high, max(high - low, signal.min_spread) if high else of_tail, typical])
+        if wider is None:
+            return own
+        weights = len(group) ** 2, rules.half_peers**2
+        mean = np.average([own, wider], 0, weights)
+        return mean + [-1, 1, 0, 0] * np.sqrt(np.average(([own, wider] - mean) ** 2, 0, weights))
+
+    for _, language in counts.groupby("lang"):
+        for _, source in language.groupby("source"):
+            low, high, spread, typical = norm(source, norm(language, norm(counts)))
+            for doc_id, part, whole in source[["doc_id", signal.numerator, signal.denominator]].to_numpy():
+                margin = rules.reach * spread * math.sqrt(max(1, typical / whole))
+                if part / whole > high + margin or (signal.two_sided and part / whole < low - margin):
+                    yield doc_id
+
+
+def test_verdicts_equal_those_of_exact_quantiles(spark):
+    draw, rules = random.Random(1), QualityRules()
+
+    def row(i):
+        source = draw.choices(range(4), [20, 6, 2, 1])[0]
+        lines = [prose(10 * i + line, draw.randint(10, 40)) for line in range(draw.randint(2, 8))]
+        lines += ["again"] * int(draw.expovariate(0.7)) + [prose(10 * i, int(draw.expovariate(0.4)))]
+        lines += ["#" * int(draw.expovariate(1 / (1 + 9 * source))) + "x" * int(draw.paretovariate(0.7))]
+        return i, "\n".join(lines), draw.choice(["en", "en", "fr"]), f"source{source}"
+
+    table = documents(map(row, range(900)))
+    counts = corpus.run_definition("text_counts", documents=table).join(table, "doc_id").to_pandas()
+    counts = counts[~counts.base_failed]
+    counts = counts.assign(n_lines=[sum(map(bool, text.split("\n"))) for text in counts.text])
+    outside = {doc_id for signal in rules.signals for doc_id in outside_exact_fences(counts, signal, rules)}
+    kept = judge_quality(spark.createDataFrame(table), rules).where("kept")
+    assert len(outside) > 20 and {row.doc_id for row in kept.collect()} == set(counts.doc_id) - outside
+
+
 def test_the_fences_agree_with_the_quality_labels(spark):
     verdicts = queries.quality_verdicts(spark, sample_dir("sf0.01")).where("NOT base_failed").toArrow()
     kept = verdicts.join(corpus.sample_table("labels"), "doc_id").to_pandas().groupby("quality").kept.mean()
