@@ -28,12 +28,14 @@ class Curriculum:
     """The mix holds `budget` times the corpus's words, and no document more than `max_epochs` times.
 
     `schedule_of(source, source_no)` gives a source's weights; sources are numbered from 0 by code point, null last.
+    With `exact`, the take that would overshoot a source's target ends at the word that meets it.
     """
 
     schedule_of: Callable[[Column, Column], Column]
     budget: float = 1.0
     max_epochs: int = 3
     seed: int = 0
+    exact: bool = False
 
 
 def by_name(schedules: Mapping[str | None, Schedule], others: Schedule = (0, 0)) -> Callable[[Column, Column], Column]:
@@ -52,22 +54,32 @@ def in_rotation(schedules: Sequence[Schedule]) -> Callable[[Column, Column], Col
 
 
 def plan_mix(docs: DataFrame, curriculum: Curriculum) -> DataFrame:
-    """For each row of (doc_id, text, source): `size` in words, `source_size`, `target` and `positions`.
+    """For each row of (doc_id, text, source): `size` in words, `source_size`, `target`, `taken` words and `positions`.
 
     There is one position for each time that the mix takes the document. A source's taken words miss its target by
-    at most half a document. Targets stop at `max_epochs` times the source's size, and the excess goes to the other
-    sources by weight. A text that is null or has no words is never taken, and long texts are taken whole. The null
-    source is a source. Rows with null or repeated ids count each on their own. Reruns agree.
+    at most half a document, or half a word if the curriculum is exact. Targets stop at `max_epochs` times the source's
+    size, and the excess goes to the other sources by weight. A text that is null or has no words is never taken, and
+    long texts count in full. The null source is a source. Rows with null or repeated ids count each on their own.
+    Other columns are not read, and an empty table gives no rows. Reruns agree.
     """
-    return _plan(docs.select("doc_id", "source", _size()), curriculum)
+    plan = _plan(docs.select("doc_id", "source", _size()), curriculum)
+    taken = F.aggregate("takes.words", F.lit(0).cast("long"), lambda total, words: total + words)
+    return plan.withColumns({"taken": taken, "positions": F.col("takes.position")}).drop("takes")
 
 
 def training_order(docs: DataFrame, curriculum: Curriculum, position_column: str | None = None) -> DataFrame:
-    """The rows that `plan_mix` takes, once per take, range-sorted by position, which `position_column` can show."""
+    """The rows that `plan_mix` takes, once per take, range-sorted by position, which `position_column` can show.
+
+    Equal positions go by a digest of the row. All columns stay as they are, but for the `text` of a shortened take.
+    """
     plan = _plan(docs.select("doc_id", "source", _size(), row_digest().alias("row_key")), curriculum)
-    takes = plan.select("row_key", F.explode("positions").alias("position"))
+    takes = plan.select("row_key", "size", F.inline("takes"))
     rows = docs.select(row_digest().alias("row_key"), F.struct("*").alias("row")).dropDuplicates(["row_key"])
     row = F.col("row").withField(position_column, F.col("position")) if position_column else F.col("row")
+    if curriculum.exact:
+        spaced_words = F.regexp_extract_all("row.text", F.lit(rf"\s*+{WORD}"), 0)
+        opening = F.array_join(F.slice(spaced_words, 1, F.col("words").cast("int")), "")
+        row = row.withField("text", F.when(F.col("words") < F.col("size"), opening).otherwise(F.col("row.text")))
     return takes.join(rows, "row_key").orderBy("position", "row_key").select(row.alias("row")).select("row.*")
 
 
@@ -87,12 +99,20 @@ def _plan(sized: DataFrame, curriculum: Curriculum) -> DataFrame:
     shuffled = [F.xxhash64("doc_id", "size", F.lit(curriculum.seed)), *identity]
     queued = running_totals(sized, ["source"], shuffled, ["size"]).withColumn("source_key", F.struct("source"))
 
-    first_middle = F.col("size_running") - F.col("size") / 2
-    middles = F.array(*[first_middle + epoch * F.col("source_size") for epoch in range(curriculum.max_epochs)])
-    demanded = F.filter(middles, lambda middle: (F.col("size") > 0) & (middle < F.col("target")))
-    positions = F.transform(demanded, lambda middle: _moment_of(middle / F.col("target") * F.col("weight")))
+    def take(epoch: int) -> Column:
+        size = F.col("size")
+        before = F.col("size_running") - size + epoch * F.col("source_size")
+        words = F.least(size, F.round("target").cast("long") - before) if curriculum.exact else size
+        return F.struct((before + words / 2).alias("middle"), words.alias("words"))
+
+    def placed(own: Column) -> Column:
+        position = _moment_of(own["middle"] / F.col("target") * F.col("weight"))
+        return F.struct(position.alias("position"), own["words"].alias("words"))
+
+    offered = F.array(*map(take, range(curriculum.max_epochs)))
+    demanded = F.filter(offered, lambda own: (own["words"] > 0) & (own["middle"] < F.col("target")))
     return lookup_join(queued, _targets(sized, curriculum), ["source_key"]).select(
-        *identity, "source_size", "target", positions.alias("positions")
+        *identity, "source_size", "target", F.transform(demanded, placed).alias("takes")
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -148,15 +149,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the curriculum takes of each document, in the order in which training first meets them."""
-    plan = mixing.plan_mix(read_corpus_table(spark, data_dir, "documents"), CURRICULUM)
-    return plan.select(
-        "doc_id",
-        "size",
-        "source_size",
-        "target",
-        (F.col("size") * F.size("positions")).alias("taken"),
-        F.get("positions", 0).alias("first_position"),
-    ).orderBy(F.asc_nulls_last("first_position"), "doc_id")
+    plan = mixing.plan_mix(read_corpus_table(spark, data_dir, "documents"), replace(CURRICULUM, exact=True))
+    first_met = plan.withColumn("first_position", F.get("positions", 0)).drop("positions")
+    return first_met.orderBy(F.asc_nulls_last("first_position"), "doc_id")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

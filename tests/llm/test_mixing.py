@@ -39,7 +39,7 @@ def test_sources_come_near_their_reshared_targets(spark, tmp_path, as_if_large):
         own = mix[mix.doc_id.isin([row[0] for row in rows if row[3] == source])]
         assert own["size"].sum() == sizes[source] and set(own.source_size) == {sizes[source]}
         assert own.target.to_numpy() == pytest.approx(target)
-        assert abs(own.taken.sum() - target) <= own["size"].max() / 2
+        assert abs(own.taken.sum() - target) <= 0.5
 
 
 def test_demand_is_met_at_every_moment_however_rows_are_partitioned(spark):
@@ -57,6 +57,23 @@ def test_demand_is_met_at_every_moment_however_rows_are_partitioned(spark):
     assert tuples(planned) == sorted(zip(ordered.doc_id, ordered.moment))
 
 
+def test_an_exact_mix_meets_the_target_of_a_source_that_is_one_text(spark):
+    long, short = f" {prose(1, 2_000)}\n\n{prose(2, 8_000)}", prose(3, 5_000)
+    docs = spark.createDataFrame(documents([(1, long, "en", "book"), (2, short, "en", "paper")]))
+    curriculum = Curriculum(by_name({"book": (1, 1), "paper": (5, 5)}), exact=True)
+    assert tuples(plan_mix(docs, curriculum), "doc_id", "taken") == [(1, 2_500), (2, 12_500)]
+    texts = [row.text for row in training_order(docs, curriculum).collect()]
+    assert texts == [short, f" {prose(1, 2_000)}\n\n{prose(2, 500)}", short, prose(3, 2_500)]
+
+
+def test_equal_positions_keep_their_order_however_rows_are_partitioned(spark):
+    docs = spark.createDataFrame(documents([(i, prose(i, 10), "en", f"source{i}") for i in range(12)]))
+    curriculum = Curriculum(by_name({}, others=(1, 1)))
+    ordered = training_order(docs, curriculum, "moment").collect()
+    assert [row.moment for row in ordered] == [0.5] * 12
+    assert training_order(docs.repartition(5), curriculum, "moment").collect() == ordered
+
+
 def test_odd_rows_come_back_unchanged_once_per_take(spark):
     table = corpus.with_clashing_columns(documents(odd_rows()))
     everything_twice = Curriculum(by_name({}, others=(1, 1)), budget=5.0, max_epochs=2)
