@@ -74,12 +74,18 @@ ALLOW_LIST = (
     r"(?:(?:[a-z]++|[A-Z]++|[0-9]++)[0-9]{0,2}+(?:[+/_-]++|$)|[A-Za-z][a-z]{2,}+|[+/_-])++$",
 )
 
+# A word of a name is capitalised, or else of one case and not glued to a digit or a letter before it.
+_NAME_WORD = r"[A-Z][a-z]{3,}+|(?<![A-Za-z0-9])(?:[a-z]{4,}+|[A-Z]{4,}+)(?![0-9]*+[a-z]|[0-9]++[A-Z])"
+_NO_WORD = rf"(?i)^[^aeiouy]+$|^.{{{SHORTEST_KEY}}}|(?:[bdfgjkmpqvwxz][chlnrst]*+){{3}}|[jq][^aeiou]"
+
 
 @dataclass(frozen=True)
 class SecretRules:
     """What to look for. The `allow_list` patterns excuse entropy findings only, never a known shape.
 
     A run of at least `min_length` characters that does not fill the `window` is measured as one shorter window.
+    Names in code are allowed too: at least `name_share` of their letters and digits form words, and acronyms, prefixes
+    and versions make up no more than `name_rest`, which is too little to hide a key.
     """
 
     shapes: Sequence[Shape] = SHAPES
@@ -87,13 +93,16 @@ class SecretRules:
     window: int = 20
     allow_list: Sequence[str] = ALLOW_LIST
     min_length: int = SHORTEST_KEY
+    name_share: float = 0.5
+    name_rest: int = 12
 
 
 def find_secrets(docs: DataFrame, rules: SecretRules = SecretRules()) -> DataFrame:
     """For each row of (doc_id, text): `spans` of (kind, start, end), by start and then in the order of the shapes.
 
     Offsets count code points and the end is exclusive. An entropy finding inside a known shape is not repeated.
-    Texts are scanned whole; a null or empty one has no spans. Null and repeated ids are passed through.
+    Texts are scanned whole; a null or empty one has no spans. Null and repeated ids are passed through. Other columns
+    are not read, and an empty table gives no rows.
     """
     # A generator keeps the optimizer from copying the scan into every expression that reads the spans.
     return docs.select("doc_id", F.explode(F.array(secret_spans(whole_text(), rules))).alias("spans"))
@@ -191,6 +200,12 @@ def _runs_of(alphabet: str, min_length: int) -> str:
     return f"[{re.escape(''.join(sorted(set(alphabet))))}]{{{min_length},}}"
 
 
+def _is_name(candidate: Column, rules: SecretRules) -> Column:
+    words = F.filter(F.regexp_extract_all(candidate, F.lit(_NAME_WORD), 0), lambda word: ~word.rlike(_NO_WORD))
+    size = F.regexp_count(candidate, F.lit("[A-Za-z0-9]"))
+    return F.length(F.array_join(words, "")) >= F.greatest(rules.name_share * size, size - rules.name_rest)
+
+
 def _random_looking(text: Column, rules: SecretRules) -> Column:
     shortest = min(rules.min_length, rules.window)
 
@@ -205,7 +220,7 @@ def _random_looking(text: Column, rules: SecretRules) -> Column:
         return F.exists(runs, lambda run: is_random(run, kind))
 
     def is_secret(match: Column) -> Column:
-        allowed = reduce(operator.or_, [match["found"].rlike(entry) for entry in rules.allow_list], F.lit(False))
+        allowed = reduce(operator.or_, [*map(match["found"].rlike, rules.allow_list), _is_name(match["found"], rules)])
         return ~allowed & reduce(operator.or_, [has_random_run(match["found"], kind) for kind in rules.classes])
 
     candidate = _runs_of("".join(kind.alphabet for kind in rules.classes), shortest) + "={0,2}"

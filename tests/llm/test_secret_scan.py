@@ -8,7 +8,9 @@ import random
 import re
 import string
 from collections import Counter
+from pathlib import Path
 
+import pyspark.ml
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,6 +91,24 @@ def test_short_keys_and_keys_of_letters_alone_are_redacted(spark):
     assert tuples(result, "doc_id", "text") == list(enumerate(["[REDACTED]"] * len(keys) + harmless))
 
 
+def test_names_with_acronyms_stay_but_hide_no_key(spark):
+    names = ["XMLHttpRequestUpload", "PyUnicode_FromString", "docs/v2beta1/APIReference", "parseJSONWebSignature"]
+    keys = [f"{'/'.join(names)}/{RANDOM_KEY[:16]}", f"services/incoming/webhooks/production/{RANDOM_KEY[:16]}"]
+    result = redact_secrets(spark.createDataFrame(documents(enumerate(names + keys))))
+    assert tuples(result, "doc_id", "text") == list(enumerate(names + ["[REDACTED]"] * len(keys)))
+
+
+def test_false_alarms_on_real_names_and_recall_on_random_keys(spark):
+    def share_found(texts):
+        found = find_secrets(spark.createDataFrame(documents(enumerate(texts))))
+        return found.where("size(spans) > 0").count() / len(texts)
+
+    code = " ".join(file.read_text() for file in Path(pyspark.ml.__file__).parent.glob("*.py"))
+    names, draw = sorted(set(re.findall(r"\b[A-Za-z_]\w{15,}", code))), random.Random(6)
+    assert len(names) > 500 and share_found(names) < 0.01
+    assert share_found(["".join(draw.choices(string.ascii_letters + string.digits, k=24)) for _ in range(500)]) > 0.96
+
+
 def test_redaction_covers_overlapping_spans_once(spark):
     redacted = {
         f"é😀 token = {'c4' * 20} and {ACCESS_KEY}.": "é😀 [REDACTED] and [REDACTED].",
