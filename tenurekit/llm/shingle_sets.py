@@ -3,6 +3,7 @@
 Two sets that are similar enough share one of their rarest shingles; lengthen both prefixes by m - 1 shingles and
 they share m. Frequencies are counted over all texts. Texts are dealt into chunks, each chunk sends its counts to
 hash buckets, and the buckets answer with the totals, so a shingle costs one entry per chunk however common it is.
+No task addresses more than `FAN_OUT` others. Where there are more buckets, the counts pass through levels of relays.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from tenurekit.runtime import ship_package, task_count
 
 CHUNK_BYTES = 6 << 20
 ROW_OVERHEAD_BYTES = 64
+FAN_OUT = 256
 
 # A set's id is its candidate cost, then its chunk, then its place there, so well-connected sets have high ids.
 _COST_SHIFT, _CHUNK_SHIFT, _COST_STEPS = 47, 18, 1024
@@ -62,15 +64,38 @@ def ordered_sets(texts: DataFrame, rows: int, text_bytes: int, similarity: Simil
     """
     spark = texts.sparkSession
     ship_package(spark)
-    chunks = buckets = task_count(spark, text_bytes + rows * ROW_OVERHEAD_BYTES, CHUNK_BYTES)
+    chunks = task_count(spark, text_bytes + rows * ROW_OVERHEAD_BYTES, CHUNK_BYTES)
+    levels = max(1, math.ceil(math.log(chunks, FAN_OUT)))
+    fan_out = math.ceil(chunks ** (1 / levels))
+    buckets, span = fan_out**levels, fan_out ** (levels - 1)
     chunked = texts.select(
         F.pmod(F.xxhash64("text_key"), F.lit(chunks)).alias("chunk"), "text_key", F.col("text").cast("binary")
     )
     chunked = chunked.mapInArrow(_without_local_copies, chunked.schema)
-    counted = chunked.groupBy("chunk").applyInArrow(lambda chunk: _count(chunk, similarity, buckets), _PACKETS)
-    totals = counted.groupBy("bucket").applyInArrow(lambda packets: _total(packets), _PACKETS)
-    answered = chunked.groupBy("chunk").cogroup(totals.groupBy("chunk"))
-    return answered.applyInArrow(lambda chunk, packets: _order(chunk, packets, similarity, buckets), _SETS)
+    counted = chunked.groupBy("chunk").applyInArrow(lambda chunk: _count(chunk, similarity, buckets, span), _PACKETS)
+    answered = chunked.groupBy("chunk").cogroup(_answers(counted, span, fan_out).groupBy("chunk"))
+    return answered.applyInArrow(lambda chunk, totals: _order(chunk, totals, similarity, buckets, span), _SETS)
+
+
+def _answers(packets: DataFrame, span: int, fan_out: int) -> DataFrame:
+    """Answer each packet, which covers `span` buckets, with the totals of its codes that occur more than once.
+
+    A relay adds up the packets of `fan_out` chunks, asks about narrower spans as one chunk, and hands the totals back.
+    """
+    if span == 1:
+        return packets.groupBy("bucket").applyInArrow(lambda asked: _reply(asked, 1, *_summed(asked, 1)), _PACKETS)
+    narrower = span // fan_out
+
+    def forward(asked: pa.Table) -> pa.Table:
+        return _send(asked["relay"][0].as_py(), *_summed(asked, span), narrower)
+
+    def hand_back(asked: pa.Table, totals: pa.Table) -> pa.Table:
+        return _reply(asked, span, *_summed(totals, narrower))
+
+    relays = packets.withColumn("relay", F.expr(f"chunk div {fan_out}")).groupBy("relay", "bucket")
+    answers = _answers(relays.applyInArrow(forward, _PACKETS), narrower, fan_out)
+    by_relay = answers.withColumn("wider", F.expr(f"bucket div {fan_out}")).groupBy("chunk", "wider")
+    return relays.cogroup(by_relay).applyInArrow(hand_back, _PACKETS)
 
 
 def shingle_set(text: bytes, shingle_words: int) -> np.ndarray:
@@ -115,53 +140,74 @@ def _codes(shingles: np.ndarray, buckets: int) -> np.ndarray:
     return (((shingles >> 32) * buckets) >> 32 << 32) | (shingles & 0xFFFFFFFF)
 
 
-def _count(chunk: pa.Table, similarity: Similarity, buckets: int) -> pa.Table:
+def _count(chunk: pa.Table, similarity: Similarity, buckets: int, span: int) -> pa.Table:
     shingles = np.concatenate(list(_sets_by_key(chunk, similarity).values()))
-    codes, counts = np.unique(_codes(shingles, buckets), return_counts=True)
-    bounds = run_bounds(codes >> 32)
-    addressed = (codes[bounds[:-1]] >> 32).astype(np.int64)
-    return _pack(np.full_like(addressed, chunk["chunk"][0].as_py()), addressed, codes, counts, bounds)
-
-
-def _total(packets: pa.Table) -> pa.Table:
-    """Answer each chunk's packet with the corpus-wide counts of its codes that occur more than once."""
-    codes, counts, lengths = _unpack(packets)
-    slots = np.unique(codes, return_inverse=True)[1]
-    totals = np.bincount(slots, counts)[slots]
-    shared = np.flatnonzero(totals > 1)
+    return _send(chunk["chunk"][0].as_py(), *np.unique(_codes(shingles, buckets), return_counts=True), span)
+
+
+def _send(sender: int, codes: np.ndarray, counts: np.ndarray, span: int) -> pa.Table:
+    """Rising codes and their counts as one packet for each `span` buckets."""
+    addresses = (codes >> 32).astype(np.int64) // span
+    bounds = run_bounds(addresses)
+    return _pack(np.full(len(bounds) - 1, sender), addresses[bounds[:-1]], codes, counts, bounds, span)
+
+
+def _summed(packets: pa.Table, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different codes of some packets, rising, with the sums of their counts."""
+    codes, counts, _ = _unpack(packets, span)
+    different, slots = np.unique(codes, return_inverse=True)
+    return different, np.bincount(slots, counts)
+
+
+def _found(codes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the codes that are among the rising `known` ones, and their places there."""
+    slots = np.searchsorted(known, codes)
+    places = np.flatnonzero(known.take(slots, mode="clip") == codes) if len(known) else slots[:0]
+    return places, slots[places]
+
+
+def _reply(packets: pa.Table, span: int, known: np.ndarray, totals: np.ndarray) -> pa.Table:
+    codes, _, lengths = _unpack(packets, span)
+    shared, slots = _found(codes, known[totals > 1])
     bounds = np.searchsorted(shared, np.cumsum([0, *lengths]))
-    return _pack(packets["chunk"].to_numpy(), packets["bucket"].to_numpy(), codes[shared], totals[shared], bounds)
+    chunks, buckets = packets["chunk"].to_numpy(), packets["bucket"].to_numpy()
+    return _pack(chunks, buckets, codes[shared], totals[totals > 1][slots], bounds, span)
+
+
+def _code_type(span: int) -> str:
+    """The address of a packet for a single bucket already tells its codes' upper halves."""
+    return "<u4" if span == 1 else "<u8"
 
 
-def _pack(chunks: np.ndarray, buckets: np.ndarray, codes: np.ndarray, counts: np.ndarray, cuts: np.ndarray) -> pa.Table:
+def _pack(
+    chunks: np.ndarray, buckets: np.ndarray, codes: np.ndarray, counts: np.ndarray, cuts: np.ndarray, span: int
+) -> pa.Table:
     def packed(values: np.ndarray) -> pa.Array:
-        return pa.array([values[start:stop].astype("<u4").tobytes() for start, stop in pairwise(cuts)], pa.binary())
+        return pa.array([values[start:stop].tobytes() for start, stop in pairwise(cuts)], pa.binary())
 
-    saturated = np.minimum(counts, np.iinfo(np.uint32).max)
-    return pa.table({"chunk": chunks, "bucket": buckets, "codes": packed(codes), "counts": packed(saturated)})
+    stored, saturated = codes.astype(_code_type(span)), np.minimum(counts, np.iinfo(np.uint32).max).astype("<u4")
+    return pa.table({"chunk": chunks, "bucket": buckets, "codes": packed(stored), "counts": packed(saturated)})
 
 
-def _unpack(packets: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    codes, counts = packets["codes"].to_pylist(), packets["counts"].to_pylist()
-    lengths = np.array([len(packet) // 4 for packet in codes], np.int64)
-    return np.frombuffer(b"".join(codes), "<u4"), np.frombuffer(b"".join(counts), "<u4"), lengths
+def _unpack(packets: pa.Table, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    codes = np.frombuffer(b"".join(packets["codes"].to_pylist()), _code_type(span))
+    counts = packets["counts"].to_pylist()
+    lengths = np.array([len(packet) // 4 for packet in counts], np.int64)
+    if span == 1:
+        codes = np.repeat(packets["bucket"].to_numpy().astype(np.uint64) << 32, lengths) | codes
+    return codes, np.frombuffer(b"".join(counts), "<u4"), lengths
 
 
-def _order(chunk: pa.Table, packets: pa.Table, similarity: Similarity, buckets: int) -> pa.Table:
-    packets = packets.sort_by("bucket")
-    low_bits, totals, lengths = _unpack(packets)
-    shared_codes = np.repeat(packets["bucket"].to_numpy().astype(np.uint64) << 32, lengths) | low_bits
-    shared_codes = np.append(shared_codes, np.uint64(np.iinfo(np.uint64).max))
+def _order(chunk: pa.Table, answers: pa.Table, similarity: Similarity, buckets: int, span: int) -> pa.Table:
+    shared_codes, totals = _summed(answers, span)
     first_id = chunk["chunk"][0].as_py() << _CHUNK_SHIFT
 
     def describe(place: int, shingles: np.ndarray) -> tuple[int, int, int, int, np.ndarray]:
-        codes = _codes(shingles, buckets)
-        slots = np.searchsorted(shared_codes, codes)
-        shared = np.flatnonzero(shared_codes[slots] == codes)
+        shared, slots = _found(_codes(shingles, buckets), shared_codes)
         prefix = len(shared) - max(similarity.min_overlap(len(shingles)), 1) + 1
         if prefix < 1:
             return first_id + place, len(shingles), 0, 0, np.empty(0, np.int64)
-        frequencies = totals[slots[shared]].astype(np.int64)
+        frequencies = totals[slots].astype(np.int64)
         rarest_first = np.argsort(frequencies, kind="stable")
         frequencies = frequencies[rarest_first]
         cost = int(math.log2(frequencies[:prefix].sum()) * _COST_STEPS)

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tenurekit.llm import jaccard_join, queries
+from tenurekit.llm import jaccard_join, queries, shingle_sets
 from tenurekit.llm.components import connected_components
 from tenurekit.llm.jaccard_join import keep_one_per_group, near_duplicate_groups
 from tenurekit.llm.shingle_sets import Similarity, cheapest_matches
@@ -70,6 +70,23 @@ def test_no_link_is_lost_between_chunks_cells_and_parties(spark, monkeypatch, si
     assert sorted(found, key=str) == all_pairs_groups(rows, similarity.shingle_words, similarity.min_percent)
 
 
+@pytest.mark.parametrize("fan_out", [3, 6], ids=["three levels", "two levels"])
+def test_relays_bound_the_packets_and_change_no_set(spark, monkeypatch, fan_out):
+    texts = spark.createDataFrame(documents([*drifting_families(), (999, "")]))
+    texts = texts.selectExpr("unhex(md5(text)) AS text_key", "text")
+    sent, answers = [], shingle_sets._answers
+
+    def sets_of_27_chunks():
+        sets = shingle_sets.ordered_sets(texts, 0, 27 * shingle_sets.CHUNK_BYTES, Similarity())
+        return sorted((*row[1:-1], sorted(row.shingles)) for row in sets.collect())
+
+    direct = sets_of_27_chunks()
+    monkeypatch.setattr(shingle_sets, "FAN_OUT", fan_out)
+    monkeypatch.setattr(shingle_sets, "_answers", lambda *given: sent.append(given[0]) or answers(*given))
+    assert sets_of_27_chunks() == direct
+    assert len(sent) > 1 and all(packets.count() <= 30 * fan_out for packets in sent)
+
+
 def test_a_large_group_of_near_copies_is_settled_without_visits(spark, monkeypatch, as_if_large):
     monkeypatch.setattr("tenurekit.llm.jaccard_join.CELL_SHINGLES", 5_000)
     planned, plan_visits = [], jaccard_join._visits
