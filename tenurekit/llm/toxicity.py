@@ -62,7 +62,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row of (doc_id, text): `score`, the chance from 0 to 1 that the whole text is toxic.
 
-        A text that is null or has no words scores 0. Null and repeated ids are passed through.
+        A text that is null or has no words scores 0. Null and repeated ids are passed through. Other columns
+        are not read, and an empty table gives no rows.
         """
         ship_package(docs.sparkSession)
         shared = docs.sparkSession.sparkContext.broadcast(self)
@@ -81,6 +82,11 @@ class ToxicityModel:
         margins = bags.means(self.embeddings @ self.direction) + self.biases[1] - self.biases[0]
         return np.exp(-np.logaddexp(0, -margins))
 
+    def gradients(self, bags: SubwordBags, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The log loss's gradients for embeddings, weights and biases, given each text's weighted chance - label."""
+        by_bucket, signs = bags.spread(errors).astype(np.float32), np.float32([-1, 1])
+        return np.outer(by_bucket, self.direction), np.outer(signs, by_bucket @ self.embeddings), signs * errors.sum()
+
     @property
     def direction(self) -> np.ndarray:
         return self.weights[1] - self.weights[0]
@@ -104,7 +110,7 @@ def fit(texts: Sequence[bytes], toxic: np.ndarray, training: Training = Training
         np.zeros(2, np.float32),
     )
     bags, toxic = SubwordBags(texts), toxic.astype(np.int64)
-    shares, signs = 0.5 / np.bincount(toxic)[toxic], np.float32([-1, 1])
+    shares = 0.5 / np.bincount(toxic)[toxic]
     evidence, rate = _evidence(bags, toxic), training.learning_rate
     embeddings = _Adam(model.embeddings, rate * evidence, training.shrinkage / evidence)
     weights, biases = _Adam(model.weights, rate), _Adam(model.biases, rate)
@@ -112,11 +118,8 @@ def fit(texts: Sequence[bytes], toxic: np.ndarray, training: Training = Training
         errors = model.chances(bags) - toxic
         belief = 1 - np.abs(errors)
         errors *= shares * belief / (belief + training.label_doubt)
-        bucket_errors = bags.spread(errors).astype(np.float32)
-        weight_gradient = np.outer(signs, bucket_errors @ model.embeddings)
-        embeddings.step(np.outer(bucket_errors, model.direction))
-        weights.step(weight_gradient)
-        biases.step(signs * errors.sum())
+        for optimiser, gradient in zip((embeddings, weights, biases), model.gradients(bags, errors)):
+            optimiser.step(gradient)
     return model
 
 

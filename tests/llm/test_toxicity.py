@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tenurekit.llm import queries, toxicity
-from tenurekit.llm.toxicity import SubwordBags, Training, fit, train_toxicity
+from tenurekit.llm.toxicity import SubwordBags, ToxicityModel, Training, fit, train_toxicity
 from tests.brute_force import auc
 from tests.llm import corpus
 from tests.llm.corpus import documents, odd_rows, prose
@@ -28,6 +28,43 @@ def is_held_out(doc_id):
     return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 3 == 1
 
 
+def plain_buckets(text):
+    def hashed(gram):
+        value = 0
+        for character in gram:
+            value = ((value ^ value >> 29) + ord(character)) * 0x9E3779B97F4A7C15 % 2**64
+        return value
+
+    hashes = []
+    for word in (f" {word} " for word in text.lower().split()):
+        by_length = [[hashed(word[i : i + n]) for i in range(len(word) - n + 1)] for n in toxicity.GRAM_LENGTHS]
+        hashes += sum(by_length, []) + [sum(by_length[-1]) % 2**64] * (len(by_length[-1]) > 1)
+    return [value >> 64 - toxicity.BUCKET_BITS for value in hashes]
+
+
+def plain_softmax(model, text):
+    buckets = plain_buckets(text)
+    mean = model.embeddings[buckets].sum(axis=0) / (len(buckets) + toxicity.NEUTRAL_SUBWORDS)
+    odds = np.exp(model.weights @ mean + model.biases)
+    return odds / odds.sum()
+
+
+def test_chances_and_gradients_equal_those_of_a_plain_softmax():
+    draw, texts, labels = np.random.default_rng(2), ["a bb A", "", "Éé longerword cat", prose(3, 30)], [1, 0, 0, 1]
+    parameters = draw.normal(0, 9, (1 << toxicity.BUCKET_BITS, 3)), draw.normal(size=(2, 3)), draw.normal(size=2)
+    model, bags = ToxicityModel(*parameters), SubwordBags([text.encode() for text in texts])
+    assert model.chances(bags) == pytest.approx([plain_softmax(model, text)[1] for text in texts])
+
+    def loss_after(changed, change):
+        moved = ToxicityModel(*[own + change if own is changed else own for own in parameters])
+        return -sum(np.log(plain_softmax(moved, text)[label]) for text, label in zip(texts, labels))
+
+    for values, gradient in zip(parameters, model.gradients(bags, model.chances(bags) - labels)):
+        step = draw.normal(0, 1e-4, values.shape)
+        difference = (loss_after(values, step) - loss_after(values, -step)) / 2
+        assert (gradient * step).sum() == pytest.approx(difference, rel=1e-4)
+
+
 def test_held_out_sample_documents(spark):
     scored = queries.toxicity_scores(spark, sample_dir("sf0.1")).toArrow()
     labelled = scored.join(corpus.sample_table("labels", "sf0.1"), "doc_id", join_type="inner").to_pandas()
