@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tenurekit.llm.arrays import from_lists
 from tenurekit.runtime import ship_package
@@ -23,9 +24,13 @@ from tenurekit.runtime import ship_package
 SHARD_NUMBERS = 3_000_000
 BLOCK_NUMBERS = 500_000
 
-_MIN_GROWTH, _MAX_GROWTH = 1.1, 8.0
+# The first windows hold about this share of a shard. Verifying that many vectors costs no more than one widening.
+_FIRST_SHARE = 1 / 8
+_MIN_GROWTH, _MAX_GROWTH = 1.25, 8.0
 _ROUNDING = 1e-12
 
+_FOUND = pa.schema({"query_id": pa.int64(), "query_key": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+
 
 @dataclass(frozen=True)
 class CollisionSearch:
@@ -59,9 +64,10 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, search: CollisionSea
     """(query_id, rank, vec_id, score) for the k nearest vectors found per query; both sides are (vec_id, embedding).
 
     The score is the exact Euclidean distance in double precision, and ties go to the smaller id. A query meets the
-    vectors of its own length and of another id, and gets all of them if they are fewer than k. Rows without an id,
-    and vectors that are null, empty or zero or hold a null or non-finite number, take no part. Of the rows with one
-    id, the one with the smallest vector counts.
+    vectors of its own length in every other row, and gets all of them if they are fewer than k. Rows without an id,
+    and vectors that are null, empty or zero or hold a null or non-finite number, take no part. Different vectors under
+    one id each ask and answer on their own, and a repeated row counts once. Other columns are not read. If either side
+    is empty there are no rows.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -70,42 +76,35 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, search: CollisionSea
     indexed = _usable(vectors).withColumns({"shard": _one_of(shards), "block": _each_of(blocks), "asks": F.lit(False)})
     asking = _usable(queries).withColumns({"shard": _each_of(shards), "block": _one_of(blocks), "asks": F.lit(True)})
     meetings = indexed.unionByName(asking).groupBy("dimension", "shard", "block")
-    found = meetings.applyInArrow(lambda rows: _search(rows, search), "query_id bigint, vec_id bigint, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    found = meetings.applyInArrow(lambda rows: _search(rows, search), from_arrow_schema(_FOUND))
+    rank = F.row_number().over(Window.partitionBy("query_id", "query_key").orderBy("score", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= search.k)
 
 
 class ProjectionIndex:
-    """One shard's vectors, sorted along each projection."""
+    """One shard's vectors, sorted along each projection, and each vector's place in each of those arrays."""
 
     def __init__(self, vectors: np.ndarray, search: CollisionSearch) -> None:
         self._vectors, self._search, self._threshold = vectors, search, search.threshold()
         self._directions = search.directions(vectors.shape[1])
         values = self._directions @ vectors.T
         order = np.argsort(values, axis=1)
-        self._rows = order.ravel().astype(np.int32)
+        self._places = np.empty(order.shape, np.min_scalar_type(len(vectors)))
+        np.put_along_axis(self._places, order, np.arange(len(vectors)), axis=1)
+        self._firsts = np.arange(len(order)) * len(vectors)
         self._keys = _keys(np.take_along_axis(values, order, axis=1)).ravel()
 
     def verified(self, query: np.ndarray, eligible: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The eligible rows that the search for this query verifies, and their distances."""
         k, centres = self._search.k, self._directions @ query
-        collisions, waiting = np.zeros(len(self._vectors), np.int64), eligible.copy()
-        rows, distances = np.empty(0, np.int64), np.empty(0)
-        left = right = np.searchsorted(self._keys, _keys(centres))
-        radius = self._first_radius(centres, left)
+        rows, distances, waiting = np.empty(0, np.int64), np.empty(0), eligible.copy()
+        radius = self._first_radius(centres)
         while waiting.any():
-            reach = self._search.half_width * radius
-            new_left = np.searchsorted(self._keys, _keys(centres - reach))
-            new_right = np.searchsorted(self._keys, _keys(centres + reach), "right")
-            rims = zip([*new_left.tolist(), *right.tolist()], [*left.tolist(), *new_right.tolist()])
-            entered = np.concatenate([self._rows[start:stop] for start, stop in rims], dtype=np.intp)
-            collisions += np.bincount(entered, minlength=len(collisions))
-            left, right = new_left, new_right
-
+            collisions = self.collisions(centres, self._search.half_width * radius)
             due = np.flatnonzero(waiting & ((collisions >= self._threshold) | (not math.isfinite(radius))))
             waiting[due] = False
-            rows = np.concatenate([rows, due])
-            distances = np.concatenate([distances, np.linalg.norm(self._vectors[due] - query, axis=1)])
+            rows, offsets = np.concatenate([rows, due]), self._vectors.take(due, axis=0) - query
+            distances = np.concatenate([distances, np.sqrt(np.einsum("ij,ij->i", offsets, offsets))])
             kth_distance = np.partition(distances, k - 1)[k - 1] if len(rows) >= k else math.inf
             if kth_distance <= radius:
                 break
@@ -114,10 +113,19 @@ class ProjectionIndex:
             radius = min(radius * min(max(growth, _MIN_GROWTH), _MAX_GROWTH), kth_distance)
         return rows, distances
 
-    def _first_radius(self, centres: np.ndarray, places: np.ndarray) -> float:
-        """The typical gap to the nearest value in a projection, or else just more than rounding errors."""
-        first = np.arange(len(centres)) * len(self._vectors)
-        beside = np.clip([places - 1, places], first, first + len(self._vectors) - 1)
+    def collisions(self, centres: np.ndarray, reach: float) -> np.ndarray:
+        """In how many of the windows around the centres each vector lies."""
+        left = np.searchsorted(self._keys, _keys(centres - reach))
+        right = np.searchsorted(self._keys, _keys(centres + reach), "right")
+        starts, widths = np.array([left - self._firsts, right - left], self._places.dtype)[:, :, None]
+        # Places are unsigned, so one before the window's start wraps around to beyond its width.
+        inside = self._places - starts < widths
+        return inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(centres)))
+
+    def _first_radius(self, centres: np.ndarray) -> float:
+        """The typical gap that spans `_FIRST_SHARE` of a projection, or else just more than rounding errors."""
+        places, step = np.searchsorted(self._keys, _keys(centres)), math.ceil(len(self._vectors) * _FIRST_SHARE / 2)
+        beside = np.clip([places - step, places + step], self._firsts, self._firsts + len(self._vectors) - 1)
         gap = np.median(np.abs(self._keys[beside].imag - centres).min(axis=0))
         return float(max(gap, _ROUNDING * np.abs(centres).max(), np.finfo(float).tiny))
 
@@ -134,7 +142,7 @@ def _numbers(rows: DataFrame, extra_per_row: int) -> int:
 
 
 def _one_of(count: int) -> Column:
-    return F.pmod(F.hash("vec_id"), F.lit(count))
+    return F.pmod(F.hash("row_key"), F.lit(count))
 
 
 def _each_of(count: int) -> Column:
@@ -145,19 +153,18 @@ def _usable(rows: DataFrame) -> DataFrame:
     typed = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     is_finite = F.forall("embedding", lambda number: F.abs(number) < math.inf)
     valid = typed.where(F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda number: number != 0))
-    unique = valid.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    return unique.withColumn("dimension", F.size("embedding"))
+    return valid.distinct().withColumns({"dimension": F.size("embedding"), "row_key": F.xxhash64(*typed.columns)})
 
 
 def _search(meeting: pa.Table, search: CollisionSearch) -> pa.Table:
     """Each query's k nearest among the vectors that one shard verifies for it."""
-    ids, asks = meeting["vec_id"].to_numpy(), meeting["asks"].to_numpy()
+    ids, keys, asks = (meeting[name].to_numpy() for name in ("vec_id", "row_key", "asks"))
     vectors = from_lists(meeting["embedding"])[0].reshape(len(ids), -1)
-    found = [(ids[:0], ids[:0], np.empty(0))]
-    if asks.any() and not asks.all():
-        index, indexed_ids = ProjectionIndex(vectors[~asks], search), ids[~asks]
-        for query_id, query in zip(ids[asks], vectors[asks]):
-            rows, distances = index.verified(query, indexed_ids != query_id)
-            best = np.lexsort((indexed_ids[rows], distances))[: search.k]
-            found.append((np.full(len(best), query_id), indexed_ids[rows[best]], distances[best]))
-    return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
+    if asks.all() or not asks.any():
+        return _FOUND.empty_table()
+    index, indexed_ids, indexed_keys, found = ProjectionIndex(vectors[~asks], search), ids[~asks], keys[~asks], []
+    for query_id, key, query in zip(ids[asks], keys[asks], vectors[asks]):
+        rows, distances = index.verified(query, (indexed_ids != query_id) | (indexed_keys != key))
+        best = np.lexsort((indexed_ids[rows], distances))[: search.k]
+        found.append((np.full(len(best), query_id), np.full(len(best), key), indexed_ids[rows[best]], distances[best]))
+    return pa.table([np.concatenate(column) for column in zip(*found)], schema=_FOUND)

@@ -52,9 +52,30 @@ def test_ties_among_copies_go_to_the_smaller_ids(spark):
     assert tuples(nearest_vectors(vectors.where("vec_id = 5"), vectors)) == expected
 
 
+@pytest.mark.parametrize("n_vectors", [1, 255, 256, 700])
+def test_collision_counts_equal_comparing_every_projection(n_vectors):
+    vectors, search = np.random.default_rng(2).normal(size=(n_vectors, 8)), CollisionSearch()
+    values, centres = search.directions(8) @ vectors.T, search.directions(8) @ np.ones(8)
+    for reach in (0.01, 2.0, 1e9):
+        expected = (np.abs(values - centres[:, None]) <= reach).sum(axis=0)
+        assert ProjectionIndex(vectors, search).collisions(centres, reach).tolist() == expected.tolist()
+
+
+def test_every_vector_of_a_repeated_id_is_searched(spark):
+    vectors = embeddings(spark, [(1, [1, 1]), (2, [4, 5]), (2, [10, 13])])
+    assert tuples(nearest_vectors(vectors, vectors)) == [
+        (1, 1, 2, 5.0),
+        (1, 2, 2, 15.0),
+        (2, 1, 1, 5.0),
+        (2, 1, 2, 10.0),
+        (2, 2, 1, 15.0),
+        (2, 2, 2, 10.0),
+    ]
+
+
 def test_odd_vectors_take_no_part(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [-math.inf, 1]]
-    rows = [(1, [1, 1]), (2, [4, 5]), (2, [4, 5]), (2, [9, 9]), (None, [1, 2]), (3, [1, 1, 1])]
+    rows = [(1, [1, 1]), (2, [4, 5]), (2, [4, 5]), (None, [1, 2]), (3, [1, 1, 1])]
     vectors = embeddings(spark, rows + list(enumerate(unusable, start=10)))
     assert tuples(nearest_vectors(vectors, vectors)) == [(1, 1, 2, 5.0), (2, 1, 1, 5.0)]
     assert nearest_vectors(vectors, vectors.limit(0)).collect() == nearest_vectors(vectors.limit(0), vectors).collect()
