@@ -30,7 +30,7 @@ from tenurekit.models.histograms import Grid
 from tenurekit.models.profiles import Profiles
 from tenurekit.operators.prepare import with_label
 from tenurekit.operators.splits import with_folds
-from tenurekit.runtime import concurrently, ship_package, stage, task_count
+from tenurekit.runtime import concurrently, settle_worker, ship_package, stage, task_count
 from tenurekit.spec import PANEL, SEED, PanelSpec
 
 # The "held-out fold" of the fit that uses every training record.
@@ -113,6 +113,7 @@ def _add(left: Summary, right: Summary) -> Summary:
 
 def _task_total(summarise: Callable[[Any], Summary], blocks: Iterable[Any]) -> Iterator[Summary]:
     """The sum of a task's summaries, led by the seconds that it took."""
+    settle_worker()
     started, summaries = time.perf_counter(), map(summarise, blocks)
     for first in summaries:
         total = reduce(_add, summaries, first)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import gc
 import math
 import shutil
 import tempfile
@@ -10,6 +11,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 from typing import TypeVar
 from zipfile import ZipFile
@@ -101,6 +103,17 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
+@cache
+def settle_worker() -> None:
+    """Exempt what a Python worker has loaded so far from garbage collection, once per process.
+
+    Spark runs a full collection after every task. Going through the imported modules takes longer than a short task,
+    and the worker's next task has to wait for it.
+    """
+    gc.collect()
+    gc.freeze()
+
+
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs together, so that short ones fill the cluster, and wait for all."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
