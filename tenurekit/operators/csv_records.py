@@ -14,7 +14,7 @@ anchors, and its own line stays alone, to be rejected when it is parsed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenurekit.functions.csv_fields import closes_quote, continues_quote, opens_quote, without_return
@@ -23,20 +23,23 @@ from tenurekit.operators.ordering import running_totals
 from tenurekit.runtime import stage
 
 
-def join_broken_records(lines: DataFrame, file_key: str) -> DataFrame:
+def join_broken_records(lines: DataFrame, file_key: str, line_end: Column | str = "\n") -> DataFrame:
     """Rows of (`file_key`, line_no, line_text) with each record's lines joined, under the number of its first.
 
-    A file's lines must be numbered consecutively. A carriage return is dropped at a record's end and kept within it.
+    A file's lines must be numbered consecutively, and are joined by the `line_end` that they were cut at. A carriage
+    return is dropped at a record's end and kept within it.
     """
     text, line_no = F.col("line_text"), F.col("line_no")
     marks, records = _marks(lines, file_key), lines.select(file_key, line_no, text)
     if not marks.where("opens").isEmpty():
         numbers = F.explode(F.sequence("first_no", "last_no")).alias("line_no")
         members = _spans(marks, file_key).select(file_key, "first_no", numbers)
-        marked = records.join(members.hint("merge"), [file_key, "line_no"], "left")
+        ended = lines.select(file_key, line_no, text, F.lit(line_end).alias("line_end"))
+        marked = ended.join(members.hint("merge"), [file_key, "line_no"], "left")
         in_order = F.sort_array(F.collect_list(F.struct(line_no, text)))["line_text"]
-        joined = marked.dropna(subset="first_no").groupBy(file_key, "first_no").agg(F.array_join(in_order, "\n"))
-        records = marked.where(F.col("first_no").isNull()).drop("first_no").union(joined)
+        whole = F.call_function("array_join", in_order, F.first("line_end"))
+        joined = marked.dropna(subset="first_no").groupBy(file_key, "first_no").agg(whole)
+        records = marked.where(F.col("first_no").isNull()).drop("first_no", "line_end").union(joined)
     return records.withColumn("line_text", without_return(text))
 
 

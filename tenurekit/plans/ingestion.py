@@ -13,7 +13,7 @@ from tenurekit.operators.ordering import with_rank
 from tenurekit.operators.prepare import MissingColumnsError, require_columns
 from tenurekit.operators.versions import RECORD_KEY, merge_updates
 from tenurekit.runtime import stage
-from tenurekit.sources.csv_files import read_lines
+from tenurekit.sources.csv_files import read_lines, read_lines_like_header
 from tenurekit.sources.files import holds_parquet
 from tenurekit.sources.outputs import OutputFolder
 from tenurekit.sources.reports import read_run_folders
@@ -92,9 +92,9 @@ def _read_csv_panel(spark: SparkSession, path: str, output: OutputFolder) -> Dat
     for name, spelling in HEADER_SPELLINGS.items():
         respelt = F.regexp_replace(respelt, rf"\b{name}\b", spelling)
     is_table_header = (F.col("line_no") == 1) & ~text.rlike(rf"\b({'|'.join(HEADER_SPELLINGS.values())})\b")
-    lines = read_lines(spark, path, "file_id", line_end="\n")
+    lines = read_lines_like_header(spark, path, "file_id")
     lines = lines.withColumn("line_text", F.when(is_table_header, respelt).otherwise(text))
-    lines = join_broken_records(stage(lines, "panel-lines"), "file_id")
+    lines = join_broken_records(lines, "file_id", F.col("line_end"))
 
     missing = F.split("missing_columns", ",")
     in_no_file = [F.every(F.array_contains(missing, name)).alias(name) for name in map(header_name, NEEDED_COLUMNS)]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tenurekit.operators.joins import lookup_join
 from tenurekit.operators.ordering import with_rank
 from tenurekit.operators.prepare import require_columns
 from tenurekit.runtime import stage
@@ -50,3 +51,22 @@ def read_lines(spark: SparkSession, path: str, file_key: str, line_end: str | No
     )
     numbered = with_rank(stage(lines, "lines"), [file_key], ["split_start", "read_order"], "line_no")
     return numbered.select(file_key, "line_no", "line_text")
+
+
+def read_lines_like_header(spark: SparkSession, path: str, file_key: str) -> DataFrame:
+    """`read_lines` that cuts each file only at the line end of its header, so that quoted fields keep the other kind.
+
+    That `line_end` is a line feed, or a carriage return that no line feed follows.
+    """
+
+    def cut_at(line_end: str) -> DataFrame:
+        return read_lines(spark, path, file_key, line_end).withColumn("line_end", F.lit(line_end))
+
+    lines = stage(cut_at("\n"), "header-lines")
+    runs_on = (F.col("line_no") == 1) & F.col("line_text").rlike(r'^(?:[^"\r]++|"[^"]*+")*+\r++[^\r]')
+    files = lines.where(runs_on).select(file_key, F.lit(True).alias("by_return"))
+    if files.isEmpty():
+        return lines
+    by_feed = lookup_join(lines, files, [file_key]).where(F.col("by_return").isNull())
+    by_return = lookup_join(cut_at("\r"), files, [file_key], "inner")
+    return stage(by_feed.unionByName(by_return).drop("by_return"), "header-lines")

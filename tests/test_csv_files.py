@@ -90,6 +90,15 @@ def test_a_csv_panel_may_use_the_tables_spellings_but_not_lack_columns(spark, tm
         read_panel(spark, str(file))
 
 
+def test_the_files_of_a_csv_panel_may_end_their_lines_differently(spark, tmp_path):
+    for number, end in enumerate(["\n", "\r\n", "\r"]):
+        lines = [f"status,employeeid,{made_up.PROFILE_HEADER.lower()},termreason_desc"]
+        lines += [f'ACTIVE,{10 * number + row},{made_up.PROFILE_LINE},"a\rb\nc"' for row in range(2)]
+        (tmp_path / f"panel{number}.csv").write_bytes((end.join(lines) + end).encode())
+    found = tuples(read_panel(spark, str(tmp_path)), "employeeid", "termreason_desc")
+    assert found == [(employee, "a\rb\nc") for employee in (0, 1, 10, 11, 20, 21)]
+
+
 def test_a_csv_panel_keeps_quoted_line_breaks_and_whole_decimals(spark, output, tmp_path):
     titles = ['"Night\n""first"",\n\nshift"', '"unclosed', "Baker", '"\nCook\n"', "Clerk", 'six" nails']
     ages = ["40", "40", "41.0", "42", "41.5", "40"]
