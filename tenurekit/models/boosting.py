@@ -2,7 +2,8 @@
 
 Trees are grown strictly in turn, each on the residuals of the finished trees before it. One Spark pass deepens the
 current tree of *every* fit: all tried settings, each with its main fit and its folds. Fits do not wait for each other,
-so a search takes as many passes as its longest trial. Of two siblings only the smaller is measured.
+so a search takes as many passes as its longest trial. Of two siblings only the smaller is measured. Where the margins
+of all fits would be too many for a task, the fits are dealt into *teams* that get tasks of their own.
 
 Where a pass has so little to sum that starting it is the main cost, it also takes `joint_histograms` and decides two
 levels. The trees are the same either way.
@@ -37,6 +38,9 @@ from tenurekit.spec import SEED
 TREES_PER_REFRESH = 2
 TREES_PER_CHECKPOINT = 40
 
+# The most margins, one per cell and fit, that a task is to hold.
+MAX_TASK_MARGINS = 1 << 24
+
 # A task takes about as long to sum this many (cell, pair of columns) as Spark takes to start a pass.
 PAIRED_SUMS_PER_PASS = 1_500_000
 
@@ -166,8 +170,9 @@ def boost(training: TrainingSet, plans: Sequence[tuple[Booster, tuple[int, ...]]
     """The parameters of one fit per (settings, folds left out), all made in shared passes on the first one's bins."""
     grid = Grid(plans[0][0].visible(training))
     ensembles = [_Ensemble.of(fit, booster, folds, training) for fit, (booster, folds) in enumerate(plans)]
-    states = training.blocks.derive(partial(BlockState.of, grid, [(each.rows, each.start) for each in ensembles]))
-    paired_sums = training.n_cells / states.n_tasks * math.comb(len(grid.starts) - 1, 2)
+    task_cells = math.ceil(training.n_cells / training.blocks.n_tasks)
+    states = training.blocks.derive_each(partial(BlockState.of, grid, team) for team in _teams(ensembles, task_cells))
+    paired_sums = task_cells * math.comb(len(grid.starts) - 1, 2)
     with closing(_MarginCache(grid, states)) as margins:
         while unfinished := [each for each in ensembles if each.tree or each.lacks_outcomes]:
             admitted = _admit(unfinished, grid)
@@ -183,6 +188,12 @@ def boost(training: TrainingSet, plans: Sequence[tuple[Booster, tuple[int, ...]]
     return [each.parameters() for each in ensembles]
 
 
+def _teams(ensembles: list[_Ensemble], task_cells: int) -> list[dict[int, tuple[Rows, float]]]:
+    """Each team's fits with their rows and starting margins. Dealing in turn spreads a long trial over all teams."""
+    n_teams = math.ceil(len(ensembles) / max(1, MAX_TASK_MARGINS // max(1, task_cells)))
+    return [{each.fit: (each.rows, each.start) for each in ensembles[team::n_teams]} for team in range(n_teams)]
+
+
 def _admit(ensembles: list[_Ensemble], grid: Grid) -> list[_Ensemble]:
     """All fits, unless very many categories make their histograms too large for one pass. The others then wait."""
     nodes = np.cumsum([len(each.tree.measured) if each.tree else 0 for each in ensembles])

@@ -57,13 +57,17 @@ class Answer:
     outcomes: np.ndarray | int = 0
     seconds: float = 0.0
 
-    def __add__(self, other: Answer) -> Answer:
+    def __add__(self, other: Answer | int) -> Answer:
+        if not isinstance(other, Answer):
+            return self
         return Answer(*(own + theirs for own, theirs in zip(vars(self).values(), vars(other).values())))
 
+    __radd__ = __add__
+
 
 @dataclass(frozen=True)
 class BlockState:
-    """A block with the cached margins of each unfinished fit, and the records held back per (seed, share)."""
+    """A block with the cached margins of a team's unfinished fits, and the records held back per (seed, share)."""
 
     block: Block
     bundles: Bundles
@@ -71,13 +75,13 @@ class BlockState:
     held_back: dict[tuple[int, float], np.ndarray]
 
     @classmethod
-    def of(cls, grid: Grid, fits: Sequence[tuple[Rows, float]], block: Block) -> BlockState:
+    def of(cls, grid: Grid, fits: Mapping[int, tuple[Rows, float]], block: Block) -> BlockState:
         """The state before the first tree, given each fit's rows and starting margin."""
         held_back = {
             (seed, share): narrow(np.random.default_rng([seed, block.number]).binomial(block.copies, share))
-            for seed, share in {(rows.seed, rows.validation_share) for rows, _ in fits}
+            for seed, share in {(rows.seed, rows.validation_share) for rows, _ in fits.values()}
         }
-        margins = {fit: np.full(len(block.target), start) for fit, (_, start) in enumerate(fits)}
+        margins = {fit: np.full(len(block.target), start) for fit, (_, start) in fits.items()}
         # Every pass moves the state into a Python worker, so it keeps only what the passes read.
         codes = grid.recoded(block.numbers, block.codes)
         slim = replace(block, numbers=np.empty((0, 0)), codes=codes, copies=narrow(block.copies))
@@ -85,16 +89,16 @@ class BlockState:
 
     def after(self, grid: Grid, trees: Mapping[int, Sequence[ShallowTree]]) -> BlockState:
         """The state with these trees added. Fits that are not named have ended, and their margins are dropped."""
-        cells = self.row_sets(grid)
-        return replace(self, margins={fit: summed(own, cells, self.margins[fit]) for fit, own in trees.items()})
+        cells, going_on = self.row_sets(grid), self.margins.keys() & trees.keys()
+        return replace(self, margins={fit: summed(trees[fit], cells, self.margins[fit]) for fit in going_on})
 
     def row_sets(self, grid: Grid) -> RowSets:
         """The cells, for sending them down trees whose tests are slots."""
         return RowSets(partial(grid.fails, self.block.codes), len(self.block.target))
 
 
-def answer_all(grid: Grid, requests: Sequence[Request], state: BlockState) -> tuple[Answer, ...]:
-    """One block's answers. Tests and random draws are worked out once for all fits that share them."""
+def answer_all(grid: Grid, requests: Sequence[Request], state: BlockState) -> tuple[Answer | int, ...]:
+    """One block's answers, with 0 for other teams' fits. Shared tests and random draws are worked out once."""
     block, row_sets = state.block, state.row_sets(grid)
     target = block.target.astype(float)
 
@@ -137,7 +141,7 @@ def answer_all(grid: Grid, requests: Sequence[Request], state: BlockState) -> tu
         started = time.perf_counter()
         return replace(answer(request), seconds=time.perf_counter() - started)
 
-    return tuple(map(timed, requests))
+    return tuple(timed(request) if request.fit in state.margins else 0 for request in requests)
 
 
 def _chance(margin: np.ndarray) -> np.ndarray:

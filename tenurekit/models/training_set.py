@@ -102,6 +102,10 @@ class Blocks:
             derived.rdd.checkpoint()
         return derived
 
+    def derive_each(self, updates: Iterable[Callable[[Any], Any]]) -> Blocks:
+        """New cached states, one per block and update. Each update's states get tasks of their own."""
+        return Blocks(self.rdd.context.union([self.rdd.map(update) for update in updates]))
+
     def close(self) -> None:
         """Free the executors' memory."""
         self.rdd.unpersist()

@@ -59,6 +59,20 @@ def test_trials_that_stop_early_or_wait_for_room_equal_separate_fits(training, m
     assert len(alone[0][0]["trees"]) < 12
 
 
+def test_teams_bound_the_margins_of_a_task_and_change_no_fit(training, monkeypatch):
+    booster, held, total = HistBoosting(n_trees=3, max_depth=3, min_leaf=5), [], Blocks.total
+
+    def watched(blocks, summarise):
+        held.append(blocks.rdd.map(lambda state: sorted(state.margins)).collect())
+        return total(blocks, summarise)
+
+    as_one_team = booster.fit(training).fits
+    monkeypatch.setattr("tenurekit.models.boosting.MAX_TASK_MARGINS", training.n_cells + 1)
+    monkeypatch.setattr(Blocks, "total", watched)
+    assert booster.fit(training).fits == as_one_team
+    assert held[0] == [[0, 2], [0, 2], [1, 3], [1, 3]]
+
+
 @pytest.mark.parametrize("depth", [4, 5])
 def test_joint_histograms_give_the_textbook_trees_in_half_the_passes(training, passes, request, depth):
     booster = HistBoosting(n_trees=4, max_depth=depth, min_leaf=12)
