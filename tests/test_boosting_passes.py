@@ -122,3 +122,17 @@ def test_a_value_between_two_levels_goes_to_the_nearer_side_of_a_cut(spark):
         model = GradientBoosting(n_trees=1, learning_rate=1.0).fit(training)
     scored = model.transform(frame(spark, "employee_years", [RECORDS[0] | {"age": age} for age in (45, 46)]))
     assert tuples(scored, "age", "prediction") == [(45, 0), (46, 1)]
+
+
+def test_large_tasks_never_replay_a_finished_tree(training, monkeypatch):
+    booster, replayed, total = GradientBoosting(n_trees=3, max_depth=2), [], Blocks.total
+
+    def watched(blocks, summarise):
+        replayed.extend(tree for request in summarise.args[1] for tree in request.uncached)
+        return total(blocks, summarise)
+
+    with_replays = booster.fit(training).fits
+    monkeypatch.setattr("tenurekit.models.boosting.MAX_REPLAYED_CELLS", 100)
+    monkeypatch.setattr(Blocks, "total", watched)
+    assert booster.fit(training).fits == with_replays
+    assert not replayed
