@@ -24,10 +24,14 @@ _DIALECT = {
 }
 _INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# Fields may hold line breaks, so a part can only be read whole, by one task.
+RECORDS_PER_PART = 100_000
+
 
 def csv_writer(df: DataFrame) -> DataFrameWriter:
     """A writer of CSV parts from which `read_csv` restores every value."""
-    return df.write.format("csv").options(**_DIALECT, timeZone="UTC", timestampFormat=_INSTANT_FORMAT)
+    writer = df.write.format("csv").option("maxRecordsPerFile", RECORDS_PER_PART)
+    return writer.options(**_DIALECT, timeZone="UTC", timestampFormat=_INSTANT_FORMAT)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -191,3 +191,11 @@ def test_the_load_command_keeps_given_numbers_and_windows_line_breaks(spark, out
     loaded, rejected = (spark.read.parquet(output.path(name)) for name in ("panel", "rejected_lines"))
     assert tuples(loaded, "record_no", "job_title") == [(70, "Night\r\nclerk"), (91, "Clerk")]
     assert tuples(rejected, "line_no", "line_text", "reason") == [(4, records[1], "age is not an integer")]
+
+
+def test_a_large_split_is_exported_in_parts_that_tasks_can_share(spark, output, monkeypatch):
+    monkeypatch.setattr("tenurekit.sources.csv_files.RECORDS_PER_PART", 100)
+    df = spark.range(0, 950, 1, 1).selectExpr("id", "concat(id, '\\n', id) AS text")
+    read_back = output.round_trip_csv("export", df)
+    assert len(read_back.inputFiles()) == 10
+    assert_same_rows(read_back, df)
