@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenurekit.functions.csv_fields import closes_quote, continues_quote, opens_quote, without_return
-from tenurekit.operators.joins import lookup_join
+from tenurekit.operators.joins import fits_broadcast, lookup_join, lookup_joins
 from tenurekit.operators.ordering import running_totals
-from tenurekit.runtime import stage
+from tenurekit.runtime import TEXT_LAYOUT, stage
 
 
 def join_broken_records(lines: DataFrame, file_key: str, line_end: Column | str = "\n") -> DataFrame:
@@ -28,26 +28,43 @@ def join_broken_records(lines: DataFrame, file_key: str, line_end: Column | str
 
     A file's lines must be numbered consecutively, and are joined by the `line_end` that they were cut at. A carriage
     return is dropped at a record's end and kept within it.
+
+    Only marks and the lines between a record's two marks are shuffled, unless the latter are too many to broadcast.
     """
-    text, line_no = F.col("line_text"), F.col("line_no")
-    marks, records = _marks(lines, file_key), lines.select(file_key, line_no, text)
+    text, line_no, first_no, place = F.col("line_text"), F.col("line_no"), F.col("first_no"), [file_key, "line_no"]
+    ended = lines.select(*place, text, F.lit(line_end).alias("line_end"))
+    marks, records = stage(_marks(ended), "marks", TEXT_LAYOUT), ended.drop("line_end")
     if not marks.where("opens").isEmpty():
-        numbers = F.explode(F.sequence("first_no", "last_no")).alias("line_no")
-        members = _spans(marks, file_key).select(file_key, "first_no", numbers)
-        ended = lines.select(file_key, line_no, text, F.lit(line_end).alias("line_end"))
-        marked = ended.join(members.hint("merge"), [file_key, "line_no"], "left")
+        spans = stage(_spans(marks.select(*place, "opens", "closes"), file_key), "spans")
+        ends = spans.select(file_key, first_no, F.explode(F.array(first_no, "last_no")).alias("line_no"))
+        edges = marks.drop("opens", "closes").join(ends.hint("merge"), place, "left")
+        others = _with_first_no(ended.where(~_is_mark()), spans, file_key)
+        pieces = edges.withColumn("first_no", F.coalesce(first_no, line_no)).union(others.dropna(subset="first_no"))
         in_order = F.sort_array(F.collect_list(F.struct(line_no, text)))["line_text"]
-        whole = F.call_function("array_join", in_order, F.first("line_end"))
-        joined = marked.dropna(subset="first_no").groupBy(file_key, "first_no").agg(whole)
-        records = marked.where(F.col("first_no").isNull()).drop("first_no", "line_end").union(joined)
+        whole = F.call_function("array_join", in_order, F.first("line_end")).alias("line_text")
+        joined = stage(pieces.groupBy(file_key, first_no).agg(whole), "joined-lines", TEXT_LAYOUT)
+        records = others.where(first_no.isNull()).select(*place, text).union(joined)
     return records.withColumn("line_text", without_return(text))
 
 
-def _marks(lines: DataFrame, file_key: str) -> DataFrame:
+def _is_mark() -> Column:
+    text = without_return(F.col("line_text"))
+    return text.isNotNull() & text.contains('"') & ~continues_quote(text)
+
+
+def _marks(lines: DataFrame) -> DataFrame:
     """The lines that cannot lie wholly within a record, with whether they could open one and close one."""
     text = without_return(F.col("line_text"))
-    marks = lines.where(text.contains('"') & ~continues_quote(text))
-    return marks.select(file_key, "line_no", opens_quote(text).alias("opens"), closes_quote(text).alias("closes"))
+    return lines.where(_is_mark()).withColumns({"opens": opens_quote(text), "closes": closes_quote(text)})
+
+
+def _with_first_no(lines: DataFrame, spans: DataFrame, file_key: str) -> DataFrame:
+    """Add the first line of the span that encloses a line, or null. The lines must not be marks."""
+    numbers = F.explode(F.sequence(F.col("first_no") + 1, F.col("last_no") - 1)).alias("line_no")
+    enclosed = spans.where(F.col("last_no") > F.col("first_no") + 1).select(file_key, "first_no", numbers)
+    is_small = fits_broadcast(enclosed)
+    found = lookup_joins(lines, [(enclosed, [file_key, "line_no"])], is_small)
+    return found if is_small else stage(found, "enclosed-lines", TEXT_LAYOUT)
 
 
 def _spans(marks: DataFrame, file_key: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tenurekit.functions import csv_fields
 from tenurekit.functions.common import all_present
+from tenurekit.operators.joins import lookup_join
 from tenurekit.sources.tables import PROFILE_FIELDS, RECORD_FIELDS, header_name
 from tenurekit.spec import PANEL
 
@@ -28,14 +29,17 @@ def parse_exports(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_panel(records: DataFrame) -> DataFrame:
+def parse_panel(records: DataFrame, header_lines: DataFrame) -> DataFrame:
     """`parse_exports` for panels that data frames wrote, in which a whole number may end in ".0".
 
-    It also reads `record_no`, which even a rejected record keeps as far as it can be made out.
+    It also reads `record_no`, which even a rejected record keeps as far as it can be made out. `header_lines` holds
+    each file's first record. They are looked up, so the other records stay where they are.
     """
     fields = RECORD_FIELDS | {PANEL.row_id: "bigint"}
     record_no = csv_fields.whole_number(F.col("_texts")[len(RECORD_FIELDS)], "bigint").alias(PANEL.row_id)
-    return _parse(_with_header(records, "file_id", fields), fields, csv_fields.whole_number).select(
+    headed = lookup_join(records, _headers(header_lines, "file_id", fields), ["file_id"])
+    data = headed.where((F.col("line_no") > F.col("_header_no")) & (F.col("line_text") != ""))
+    return _parse(data, fields, csv_fields.whole_number).select(
         *records.columns, record_no, "accepted", "reason", *RECORD_FIELDS
     )
 
@@ -109,26 +113,25 @@ def _header_names() -> Column:
     return csv_fields.split_fields(csv_fields.without_byte_order_mark(F.min_by("line_text", "line_no")))
 
 
+def _headers(lines: DataFrame, file_key: str, fields: Mapping[str, str], *more: Column) -> DataFrame:
+    wanted = F.lit([header_name(name) for name in fields])
+    places = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
+    return (
+        lines.groupBy(file_key)
+        .agg(F.min("line_no").alias("_header_no"), _header_names().alias("names"), *more)
+        .withColumn("places", places)
+        .withColumn("other_places", F.array_except(F.sequence(F.lit(0), F.size("names") - 1), "places"))
+    )
+
+
 def _with_header(lines: DataFrame, file_key: str, fields: Mapping[str, str]) -> DataFrame:
     """The data lines with their header's `names`, the `places` of `fields` in it and its `other_places`.
 
     A long file is cut into parts that each get a copy of the header, so no file has to fit one task.
     """
     parted = lines.withColumn("_part", F.pmod(F.floor(F.col("line_no") / LINES_PER_PART), F.lit(MAX_PARTS)))
-    wanted = F.lit([header_name(name) for name in fields])
-    places = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
-    headers = (
-        parted.groupBy(file_key)
-        .agg(
-            F.min("line_no").alias("_header_no"),
-            _header_names().alias("names"),
-            F.collect_set("_part").alias("_parts"),
-        )
-        .withColumn("places", places)
-        .withColumn("other_places", F.array_except(F.sequence(F.lit(0), F.size("names") - 1), "places"))
-        .withColumn("_part", F.explode("_parts"))
-        .drop("_parts")
-    )
+    headers = _headers(parted, file_key, fields, F.collect_set("_part").alias("_parts"))
+    headers = headers.withColumn("_part", F.explode("_parts")).drop("_parts")
     headed = parted.where(F.col("line_text") != "").join(headers, [file_key, "_part"])
     return headed.where(F.col("line_no") > F.col("_header_no"))
 

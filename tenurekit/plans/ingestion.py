@@ -95,14 +95,15 @@ def _read_csv_panel(spark: SparkSession, path: str, output: OutputFolder) -> Dat
     lines = read_lines_like_header(spark, path, "file_id")
     lines = lines.withColumn("line_text", F.when(is_table_header, respelt).otherwise(text))
     lines = join_broken_records(lines, "file_id", F.col("line_end"))
+    headers = stage(lines.where(F.col("line_no") == 1), "headers")
 
     missing = F.split("missing_columns", ",")
     in_no_file = [F.every(F.array_contains(missing, name)).alias(name) for name in map(header_name, NEEDED_COLUMNS)]
-    absent = check_columns(lines, "file_id", NEEDED_COLUMNS).agg(*in_no_file).first().asDict()
+    absent = check_columns(headers, "file_id", NEEDED_COLUMNS).agg(*in_no_file).first().asDict()
     if any(absent.values()):
         raise MissingColumnsError([name for name in absent if absent[name]])
 
-    parsed = _staged(parse_panel(lines))
+    parsed = _staged(parse_panel(lines, headers))
     if rejected := output.write_table("rejected_lines", _rejected(parsed)).count():
         log.warning("%d unreadable lines were set aside in %s", rejected, output.path("rejected_lines"))
     return parsed

@@ -25,6 +25,9 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 12
 
+# Whole lines of text gain nothing from a dictionary, so staging them takes a stronger codec instead.
+TEXT_LAYOUT = {"compression": "zstd"}
+
 _PACKAGE = Path(__file__).resolve().parent
 _setup_lock = threading.Lock()
 _shipped_to: set[str] = set()

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenurekit.operators.joins import lookup_join
-from tenurekit.operators.ordering import with_rank
 from tenurekit.operators.prepare import require_columns
-from tenurekit.runtime import stage
+from tenurekit.runtime import TEXT_LAYOUT, stage
 
 # RFC 4180 quoting with nothing trimmed. A null is an empty field and the empty string is "".
 _DIALECT = {
@@ -45,7 +44,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def read_lines(spark: SparkSession, path: str, file_key: str, line_end: str | None = None) -> DataFrame:
     """A file, or a folder of files, as rows of (`file_key`, line_no, line_text); the key is the file's path.
 
-    Large files are read in splits and numbered in parallel. By default any of the usual line ends is one.
+    Large files are read in splits. A line's number is its place in its split plus the sizes of the splits before, so
+    the lines are not shuffled. By default any of the usual line ends is one.
     """
     lines = spark.read.text(path, lineSep=line_end).select(
         F.col("_metadata.file_path").alias(file_key),
@@ -53,8 +53,12 @@ def read_lines(spark: SparkSession, path: str, file_key: str, line_end: str | No
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line_text"),
     )
-    numbered = with_rank(stage(lines, "lines"), [file_key], ["split_start", "read_order"], "line_no")
-    return numbered.select(file_key, "line_no", "line_text")
+    lines, split = stage(lines, "lines", TEXT_LAYOUT), [file_key, "split_start"]
+    sizes = lines.groupBy(*split).agg(F.count("*").alias("n_lines"), F.max("read_order").alias("last"))
+    last_no = F.sum("n_lines").over(Window.partitionBy(file_key).orderBy("split_start"))
+    shifts = stage(sizes.select(*split, (last_no - F.col("last")).alias("shift")), "splits")
+    line_no = (F.col("read_order") + F.col("shift")).alias("line_no")
+    return lookup_join(lines, shifts, split).select(file_key, line_no, "line_text")
 
 
 def read_lines_like_header(spark: SparkSession, path: str, file_key: str) -> DataFrame:
@@ -66,11 +70,11 @@ def read_lines_like_header(spark: SparkSession, path: str, file_key: str) -> Dat
     def cut_at(line_end: str) -> DataFrame:
         return read_lines(spark, path, file_key, line_end).withColumn("line_end", F.lit(line_end))
 
-    lines = stage(cut_at("\n"), "header-lines")
+    lines = cut_at("\n")
     runs_on = (F.col("line_no") == 1) & F.col("line_text").rlike(r'^(?:[^"\r]++|"[^"]*+")*+\r++[^\r]')
     files = lines.where(runs_on).select(file_key, F.lit(True).alias("by_return"))
     if files.isEmpty():
         return lines
     by_feed = lookup_join(lines, files, [file_key]).where(F.col("by_return").isNull())
     by_return = lookup_join(cut_at("\r"), files, [file_key], "inner")
-    return stage(by_feed.unionByName(by_return).drop("by_return"), "header-lines")
+    return stage(by_feed.unionByName(by_return).drop("by_return"), "header-lines", TEXT_LAYOUT)
