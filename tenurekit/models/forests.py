@@ -36,7 +36,7 @@ from tenurekit.models.features import FeatureSpace
 from tenurekit.models.histograms import MAX_PASS_SLOTS, Grid, gini_gain
 from tenurekit.models.profiles import Profiles
 from tenurekit.models.training_set import BLOCK_CELLS, NO_FOLD, Block, TrainingSet
-from tenurekit.models.trunks import TRUNK_NODE, Routes, cell_ids, grow_trunks
+from tenurekit.models.trunks import BLOCKS_PER_ROUTE, TRUNK_NODE, Routes, grow_trunks, ids_in_blocks, joined
 from tenurekit.runtime import stage, task_count
 from tenurekit.spec import SEED
 
@@ -53,7 +53,7 @@ SHARDS_PER_TASK = 2
 GROVE_BRANCHES = 2_048
 
 # So many (profile, tree) walk at a time.
-_WALKERS = 100_000
+_WALKERS = 200_000
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -105,7 +105,8 @@ class _Forest(Classifier):
             return pa.table({"shard": np.int32([shard]), FIT: [fit], "nodes": [nodes.tobytes()], "gains": [gains]})
 
         with timing.waiting():
-            packets = training.blocks.rdd.flatMap(partial(_deal_cells, grove, seed))
+            together = training.blocks.rdd.mapPartitions(partial(batches.several, size=BLOCKS_PER_ROUTE))
+            packets = together.flatMap(lambda blocks: _deal_cells(grove, seed, *blocks))
             no_cells = F.lit(_empty_packet(training.features))
             every_shard = spark.range(0, grove.n_shards, 1, 1).select(F.col("id").cast("int"), no_cells)
             shards = (
@@ -245,30 +246,32 @@ def _trunk_gains(grid: Grid, nodes: np.ndarray, fit: int, class_weights: np.ndar
     return gains
 
 
-def _deal_cells(grove: _Grove, seed: int | None, block: Block) -> Iterator[tuple[int, bytes]]:
-    """A block's cells in the open branches, as one packet for each shard that gets any."""
-    profiles, copies = block.profiles, batches.narrow(block.copies)
-    bootstrap = Bootstrap(seed, cell_ids(block.number, np.arange(len(copies))), copies)
+def _deal_cells(grove: _Grove, seed: int | None, *blocks: Block) -> Iterator[tuple[int, bytes]]:
+    """Some blocks' cells in the open branches, as one packet for each shard that gets any."""
+    block, sizes = joined(blocks)
+    profiles, copies = block.profiles, block.copies
+    least, steps = profiles.in_steps()
+    bootstrap = Bootstrap(seed, ids_in_blocks(sizes, np.arange(len(copies))), copies)
     for shard, reached, rows in grove.deal(profiles, grove.branches[grove.branches["open"]]):
         rows = rows[block.fold.take(rows) != reached["fit"][0] + NO_FOLD]
-        if reached["tree"][0] == reached["tree"][-1]:
-            rows = rows[bootstrap.draws(reached["tree"].item(0), rows) > 0]
-        cells = profiles.take(rows), block.target.take(rows), copies.take(rows)
-        yield shard, pickle.dumps((block.number, batches.narrow(np.diff(rows, prepend=0)), *cells))
+        if seed is not None and reached["tree"][0] == reached["tree"][-1]:
+            rows = rows.take((bootstrap.draws(reached["tree"].item(0), rows) > 0).nonzero()[0])
+        own_steps, codes, *counts = (batches.pick(own, rows) for own in (steps, profiles.codes, block.target, copies))
+        yield shard, pickle.dumps((sizes, batches.narrow(np.diff(rows, prepend=0)), (least, own_steps, codes), *counts))
 
 
 def _empty_packet(features: FeatureSpace) -> bytes:
-    nobody = Profiles(np.empty((len(features.numeric), 0)), np.empty((len(features.categorical), 0), np.uint8))
+    nobody = None, np.empty((len(features.numeric), 0)), np.empty((len(features.categorical), 0), np.uint8)
     nothing = np.empty(0, np.uint8)
-    return pickle.dumps((0, nothing, nobody, nothing, nothing))
+    return pickle.dumps(([(0, 0)], nothing, nobody, nothing, nothing))
 
 
 def _grow_shard(
     grower: Grower, grove: _Grove, shard: int, seed: int | None, class_weights: np.ndarray, packets: pa.ChunkedArray
 ) -> tuple[np.ndarray, np.ndarray]:
-    numbers, gaps, profiles, target, copies = zip(*map(pickle.loads, packets.to_pylist()))
-    profiles, target = Profiles.concatenate(profiles), np.concatenate(target)
-    ids = np.concatenate([cell_ids(number, own.cumsum()) for number, own in zip(numbers, gaps)])
+    sizes, gaps, steps, target, copies = zip(*map(pickle.loads, packets.to_pylist()))
+    profiles, target = Profiles.concatenate([Profiles.from_steps(*own) for own in steps]), np.concatenate(target)
+    ids = np.concatenate([ids_in_blocks(blocks, own.cumsum(dtype=np.int64)) for blocks, own in zip(sizes, gaps)])
     bootstrap, branches = Bootstrap(seed, ids, np.concatenate(copies)), grove.branches_of(shard)
     members, lengths = [(np.empty(0, np.intp), np.empty(0, np.uint8))], np.zeros(len(branches), np.intp)
     for place, rows in Routes(grove.nodes, branches).follow(profiles):
@@ -285,28 +288,46 @@ def _grow_shard(
 
 def _route(features: FeatureSpace, trunks: dict[int, _Grove], profiles: Batches) -> Batches:
     """Send profiles down their fit's trunks, giving a packet for each shard that some of them reach."""
-    for chunk in batches.chunks(profiles, BLOCK_CELLS * len(trunks)):
+    for chunk in batches.chunks(profiles, BLOCK_CELLS * (BLOCKS_PER_ROUTE + len(trunks) - 1)):
         fit_of_row = batches.column(chunk, FIT)
         for fit in np.unique(fit_of_row).tolist():
-            own = chunk.filter(fit_of_row == fit)
+            own = chunk.filter(fit_of_row == fit).sort_by("profile_id")
             travellers, ids = Profiles.of(features, own), batches.column(own, "profile_id")
-            first_id, offsets = ids.min(), batches.narrow(ids - ids.min())
+            least, steps = travellers.in_steps()
             for shard, _, rows in trunks[fit].deal(travellers, trunks[fit].branches):
-                packet = pickle.dumps((fit, shard, first_id, offsets.take(rows), travellers.take(rows)))
-                yield pa.record_batch({"shard": [shard], "content": [packet]})
+                gaps = batches.narrow(np.diff(batches.pick(ids, rows), prepend=ids[0]))
+                parcel = least, batches.pick(steps, rows), batches.pick(travellers.codes, rows)
+                yield pa.record_batch({"shard": [shard], "content": [pickle.dumps((fit, shard, ids[0], gaps, parcel))]})
 
 
-def _vote(trunks: dict[int, _Grove], deliveries: Batches) -> Batches:
-    """Walk each packet through the shard before it. Most leaves hold no exit, and those votes are left out."""
-    nodes = None
+def _arrivals(deliveries: Batches) -> Iterator[tuple[np.ndarray, list[tuple]]]:
+    """Each shard's nodes with the packets that follow it, about `_WALKERS` profiles at a time."""
+    nodes, packets, count = None, [], 0
     for is_packet, content in batches.rows(deliveries, "is_packet", "content"):
-        if not is_packet:
+        if packets and (count >= _WALKERS or not is_packet):
+            yield nodes, packets
+            packets, count = [], 0
+        if is_packet:
+            fit, shard, first_id, gaps, parcel = pickle.loads(content)
+            packets.append((fit, shard, first_id + gaps.cumsum(dtype=np.int64), Profiles.from_steps(*parcel)))
+            count += len(gaps)
+        else:
             nodes = np.frombuffer(content, NODE)
-            continue
-        fit, shard, first_id, offsets, profiles = pickle.loads(content)
+    if packets:
+        yield nodes, packets
+
+
+def _vote(trunks: dict[int, _Grove], deliveries: Batches) -> Batches:
+    """Walk the packets through the shard before them. Most leaves hold no exit, and those votes are left out.
+
+    Packets number chunks times shards, and setting up a walk costs the size of a shard, so they are walked together.
+    """
+    for nodes, packets in _arrivals(deliveries):
+        (fit, *_), (shard, *_), ids, parts = zip(*packets)
+        profiles = Profiles.concatenate(parts)
         reached = Routes(trunks[fit].nodes, trunks[fit].branches_of(shard)).follow(profiles)
         votes = np.zeros(len(profiles))
         for rows, roots in batches.gathered(((rows, np.full(len(rows), root)) for root, rows in reached), _WALKERS):
             votes += np.bincount(rows, leaf_values(nodes, profiles, rows, roots), len(profiles))
         cast = votes > 0
-        yield pa.record_batch({"profile_id": first_id + offsets[cast].astype(np.int64), "vote": votes[cast]})
+        yield pa.record_batch({"profile_id": np.concatenate(ids)[cast], "vote": votes[cast]})
