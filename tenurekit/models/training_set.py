@@ -15,6 +15,8 @@ import time
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
+from itertools import groupby
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from tenurekit.functions.common import all_present
 from tenurekit.models import batches, timing
 from tenurekit.models.features import FeatureSpace
-from tenurekit.models.histograms import Grid
+from tenurekit.models.histograms import Grid, runs
 from tenurekit.models.profiles import Profiles
 from tenurekit.operators.prepare import with_label
 from tenurekit.operators.splits import with_folds
@@ -198,25 +200,32 @@ class TrainingSet:
     def _spread(self) -> Blocks:
         """Hash the cells into blocks. Their content depends on the data alone, so seeded draws repeat."""
         n_blocks = max(MIN_BLOCKS, math.ceil(self.n_cells / BLOCK_CELLS))
-        encoded = self.features.encoded_columns
+        encoded, n_cores = self.features.encoded_columns, self.spark.sparkContext.defaultParallelism
+        # Every pass waits for its last task, so the tasks come in whole waves.
+        n_waves = math.ceil(task_count(self.spark, n_blocks, MAX_BLOCKS_PER_TASK) / n_cores)
         packed = (
             self.features.encode(self.cells)
             .select(*encoded, "fold", "target", "copies", F.xxhash64(*encoded, "fold", "target").alias("hash"))
             .withColumn("block", F.pmod("hash", F.lit(n_blocks)).cast("int"))
-            .repartitionById(task_count(self.spark, n_blocks, MAX_BLOCKS_PER_TASK), "block")
+            .repartitionById(min(n_blocks, n_waves * n_cores), "block")
+            .sortWithinPartitions("block")
             .mapInArrow(partial(_pack, self.features), "block binary")
         )
         return Blocks(packed.rdd.map(lambda row: pickle.loads(row.block)))
 
 
+def _stretches(partition: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in partition:
+        numbers = batches.column(batch, "block")
+        for first, length in zip(*runs(numbers)):
+            yield numbers.item(first), batch.slice(first, length)
+
+
 def _pack(features: FeatureSpace, partition: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts, grid = list(partition), Grid(features)
-    if not parts:
-        return
-    cells = pa.Table.from_batches(parts)
-    numbers = batches.column(cells, "block")
-    for number in np.unique(numbers).tolist():
-        own = cells.filter(numbers == number).sort_by("hash")
+    """The blocks of cells that are sorted by block. Only one is held at a time, however many the task has."""
+    grid = Grid(features)
+    for number, parts in groupby(_stretches(partition), itemgetter(0)):
+        own = pa.Table.from_batches(part for _, part in parts).sort_by("hash")
         block = Block(
             number=number,
             numbers=batches.matrix(own, features.number_columns, np.float64),
