@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tenurekit.runtime import task_count
 from tenurekit.sources.tables import RECORD_FIELDS
 from tenurekit.spec import PANEL
 
@@ -15,6 +16,12 @@ RECORD_KEY = (PANEL.entity, PANEL.period)
 # The later edit wins, whenever it arrived. Nulls come last, so any update beats a row that has neither.
 UPDATE_ORDER = ("changed_at", "update_id")
 
+# A task sorts about this many rows at most, and is not started for fewer than the least.
+MAX_SORTED_ROWS = 500_000
+MIN_SORTED_ROWS = 10_000
+
+_KEY_SLOTS = 16_384
+
 
 def _newest_first(key: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*key).orderBy(*map(F.desc_nulls_last, order))
@@ -23,10 +30,21 @@ def _newest_first(key: Sequence[str], order: Sequence[str]) -> WindowSpec:
 def latest_versions(df: DataFrame, key: Sequence[str], order: Sequence[str], n: int = 1) -> DataFrame:
     """The `n` whole rows with the greatest `order` for each key.
 
-    Spark applies the limit on both sides of the shuffle, so a key with very many versions is thinned first.
+    The keys are counted first, and the rows are sorted only after a shuffle into as many tasks as they need, so no
+    sort grows with the table or its files. Where a key has too many versions for a task, they are thinned in several.
     """
-    ranked = df.withColumn("_version", F.row_number().over(_newest_first(key, order)))
-    return ranked.where(F.col("_version") <= n).drop("_version")
+    slots = df.groupBy(F.pmod(F.xxhash64(*key), F.lit(_KEY_SLOTS))).count()
+    n_rows, fullest = (size or 0 for size in slots.agg(F.sum("count"), F.max("count")).first())
+    n_tasks = min(task_count(df.sparkSession, n_rows, MAX_SORTED_ROWS), 1 + n_rows // MIN_SORTED_ROWS)
+
+    def newest(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        ranked = rows.repartition(n_tasks, *by).withColumn("_version", F.row_number().over(_newest_first(by, order)))
+        return ranked.where(F.col("_version") <= n).drop("_version")
+
+    if fullest > MAX_SORTED_ROWS:
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *order), F.lit(8 * n_tasks))
+        df = newest(df.withColumn("_salt", salt), [*key, "_salt"]).drop("_salt")
+    return newest(df, key)
 
 
 def merge_updates(panel: DataFrame, updates: DataFrame) -> DataFrame:
