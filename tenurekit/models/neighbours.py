@@ -40,6 +40,10 @@ PROFILES_PER_TASK = 500_000
 PROFILES_PER_STEP = 200
 ROWS_PER_FLUSH = 300_000
 
+# Each packet arrives with its tile or page, so a batch of the usual number of rows would be very large.
+BATCH_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _PACKETS = "tile bigint, visitors bigint, packet binary"
 _CANDIDATES = "profile_id bigint, squared double, record_no bigint, target int"
 
@@ -99,7 +103,12 @@ def with_neighbours(model: Model, df: DataFrame, tolerance: float = 0.0) -> Data
 
 
 def _summarise_nearest(model: Model, encoded: DataFrame, summary: Column, tolerance: float = 0.0) -> DataFrame:
-    """Add an aggregate over each row's k nearest records."""
+    """Add an aggregate over each row's k nearest records.
+
+    The session's Arrow batches are limited to `BATCH_BYTES` from here on, unless it has set a limit of its own.
+    """
+    settings = encoded.sparkSession.conf
+    settings.set(_BATCH_BYTES_SETTING, settings.get(_BATCH_BYTES_SETTING, str(BATCH_BYTES)))
     k, space, is_page = model.classifier.k, Space(model.features), F.col("is_page")
     top = Directory(space, model.table.where(is_page).drop("content").toArrow().sort_by("tile").to_pylist())
     closeness = Window.partitionBy("profile_id").orderBy(F.rint(F.col("squared") * 10.0**DISTANCE_PLACES), "record_no")

@@ -276,3 +276,25 @@ def test_any_entity_period_table_can_be_modelled(spark, classifier):
         scored = classifier.fit(training).transform(training.records)
     accuracy = scored.agg(F.avg((F.col("prediction") == F.col("target")).cast("int"))).first()[0]
     assert accuracy > (0.5 if classifier.name == "baseline" else 0.8)
+
+
+def test_tiles_reach_python_in_batches_of_bounded_size(spark, training, monkeypatch):
+    oversized, make_candidates = spark.sparkContext.accumulator(0), neighbour_search._candidates
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+    def weighing(space, k, packets):
+        for batch in packets:
+            oversized.add(int(batch.num_rows > 1))
+            yield from make_candidates(space, k, [batch])
+
+    monkeypatch.setattr(neighbour_search, "TILE_RECORDS", 8)
+    model = NearestNeighbours().fit(training)
+    monkeypatch.setattr(neighbour_search, "BATCH_BYTES", 100)
+    monkeypatch.setattr(neighbour_search, "_candidates", weighing)
+    spark.conf.unset(setting)
+    try:
+        found = with_neighbours(model, frame(spark, "profile_requests", REQUESTS)).collect()
+    finally:
+        spark.conf.unset(setting)
+    assert [len(row.neighbours) for row in found] == [5] * len(REQUESTS)
+    assert oversized.value == 0
