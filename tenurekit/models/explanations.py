@@ -3,14 +3,15 @@
 A set of fields is worth the model's mean log-odds over the background after those fields take the explained row's
 values. For one leaf, all that matters about a row is its *misses*: the set of fields that keep it out of that leaf.
 Spark counts the background by leaf and misses. From these counts follows one table of effects per leaf and misses,
-whose size depends on the model alone, and explaining a row is one lookup per leaf.
+whose size depends on the model alone, and explaining a row is one lookup per leaf. Rows that answer all tests of a
+tree alike share those lookups, so most rows cost one step per tree.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from functools import cache, partial
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ from tenurekit.runtime import ship_package
 
 MAX_TABLE_BYTES = 256 << 20
 
+_COUNTED_TOGETHER = 50_000
+
 
 class UnexplainableModelError(ValueError):
     """A model's log-odds are no sum of trees, or its table of effects would be too large to broadcast."""
@@ -54,8 +57,9 @@ def with_effects(model: Model, df: DataFrame, background: DataFrame) -> DataFram
     def effects_of(*columns: pa.Array) -> pa.Array:
         profiles = Profiles.of(features, pa.table(dict(zip(features.encoded_columns, columns))))
         effects = np.zeros((len(profiles), len(fields)))
-        for own, misses in zip(table.value, _misses(trees, profiles)):
-            effects += own.take(misses, axis=0)
+        of_leaves = iter(table.value)
+        for kind, leaves in _misses(trees, profiles):
+            effects += sum(own.take(misses, axis=0) for misses, own in zip(leaves, of_leaves)).take(kind, axis=0)
         return pa.FixedSizeListArray.from_arrays(effects.ravel(), len(fields)).cast(pa.list_(pa.float64()))
 
     base = F.lit(model.fits[0]["start"] + float(worth[:, 0].sum())).alias("base_log_odds")
@@ -64,21 +68,22 @@ def with_effects(model: Model, df: DataFrame, background: DataFrame) -> DataFram
     return explained.withColumn("top_field", F.element_at(F.lit(fields), highest))
 
 
-def _misses(trees: Sequence[ShallowTree], profiles: Profiles) -> Iterator[np.ndarray]:
-    """For each leaf of each tree, every row's misses as a bit set."""
+def _misses(trees: Sequence[ShallowTree], profiles: Profiles) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """For each tree, every row's kind by its answers to the tests, and per leaf every kind's misses as a bit set."""
+    failing = cache(profiles.fails)
 
-    @cache
-    def by_side(test: tuple[int, float]) -> tuple[np.ndarray, np.ndarray]:
-        fails, field = profiles.fails(test), np.uint16(1 << test[0])
-        return fails * field, ~fails * field
+    def answers(tests: list[tuple[int, float]]) -> np.ndarray:
+        return reduce(lambda bits, test: bits + bits + failing(test), tests, np.zeros(len(profiles), np.uint8))
 
     for tree in trees:
-        leaves = [np.zeros(len(profiles), np.uint16)]
+        tests = dict.fromkeys(test for _, test in tree.splits)
+        examples, kind = batches.kinds(map(answers, batches.several(tests, 8)), len(profiles))
+        leaves = [np.zeros(len(examples), np.uint16)]
         for leaf, test in tree.splits:
-            of_passing_side, of_failing_side = by_side(test)
-            leaves.append(leaves[leaf] | of_failing_side)
-            leaves[leaf] |= of_passing_side
-        yield from leaves
+            fails, field = failing(test).take(examples), np.uint16(1 << test[0])
+            leaves.append(leaves[leaf] | ~fails * field)
+            leaves[leaf] |= fails * field
+        yield kind, leaves
 
 
 def _background_shares(
@@ -97,9 +102,12 @@ def _count_misses(
     features: FeatureSpace, trees: Sequence[ShallowTree], shape: tuple[int, int], rows: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(shape, np.int64)
-    for batch in rows:
-        for own, misses in zip(counts, _misses(trees, Profiles.of(features, batch))):
-            own += np.bincount(misses, minlength=len(own))
+    for chunk in batches.chunks(rows, _COUNTED_TOGETHER):
+        of_leaves = iter(counts)
+        for kind, leaves in _misses(trees, Profiles.of(features, chunk)):
+            sizes = np.bincount(kind)
+            for misses, own in zip(leaves, of_leaves):
+                np.add.at(own, misses, sizes)
     entries = np.flatnonzero(counts)
     yield pa.record_batch({"entry": entries, "n": counts.take(entries)})
 
