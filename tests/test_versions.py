@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenurekit.operators.versions import latest_versions
+from tenurekit.streaming.tables import BatchLog
 
 
 @pytest.fixture
@@ -37,3 +38,12 @@ def test_a_key_with_very_many_versions_is_thinned_first(spark, small_sorts, caps
     latest.explain()
     assert capsys.readouterr().out.count("Exchange") == 2
     assert sorted(map(tuple, latest.collect())) == [(1, 1), (2, 1), (998, None), (999, None)]
+
+
+def test_a_keyed_log_sorts_none_of_its_files_whole(spark, small_sorts, capsys, tmp_path):
+    rows = spark.range(0, 3000, 1, 1)
+    log = BatchLog(spark, str(tmp_path), rows.schema, ["id"])
+    log.write(rows, 0)
+    current = log.read()
+    assert not sorts_before_shuffling(current, capsys)
+    assert current.count() == 3000 and fullest_task(current) < 150
