@@ -7,8 +7,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tenurekit.operators.versions import latest_versions
+from tenurekit.operators.versions import latest_versions, merge_updates
 from tenurekit.streaming.tables import BatchLog
+from tests.support import frame, instant, tuples
 
 
 @pytest.fixture
@@ -47,3 +48,13 @@ def test_a_keyed_log_sorts_none_of_its_files_whole(spark, small_sorts, capsys, t
     current = log.read()
     assert not sorts_before_shuffling(current, capsys)
     assert current.count() == 3000 and fullest_task(current) < 150
+
+
+def test_a_merged_panel_comes_in_parts_of_bounded_size(spark, small_sorts, capsys):
+    record = frame(spark, "employee_years", [{"record_no": 1, "status_year": 2020}])
+    panel = record.withColumn("employeeid", F.explode(F.sequence(F.lit(1), F.lit(3000))))
+    feed = [{"update_id": n, "changed_at": instant(0), "employeeid": n, "status_year": 2020} for n in (0, 1)]
+    merged = merge_updates(panel, frame(spark, "panel_updates", feed))
+    assert not sorts_before_shuffling(merged, capsys)
+    assert tuples(merged.groupBy("merge_action").count()) == [("inserted", 1), ("kept", 2999), ("updated", 1)]
+    assert fullest_task(merged) < 150
