@@ -136,3 +136,17 @@ def test_large_tasks_never_replay_a_finished_tree(training, monkeypatch):
     monkeypatch.setattr(Blocks, "total", watched)
     assert booster.fit(training).fits == with_replays
     assert not replayed
+
+
+def test_one_finished_trial_does_not_rewrite_the_margins_of_a_whole_search(training, monkeypatch, one_level_per_pass):
+    trials, shares, derive = [GradientBoosting(n_trees=2, max_depth=depth) for depth in (3, 4, 5)], [], Blocks.derive
+
+    def watched(blocks, update, checkpoint):
+        shares.append(np.mean([len(trees) for trees in update.keywords["trees"].values()]))
+        return derive(blocks, update, checkpoint)
+
+    with_replays = [model.fits for model in GradientBoosting.train_together(trials, training)]
+    monkeypatch.setattr("tenurekit.models.boosting.MAX_REPLAYED_CELLS", 100)
+    monkeypatch.setattr(Blocks, "derive", watched)
+    assert [model.fits for model in GradientBoosting.train_together(trials, training)] == with_replays
+    assert shares and min(shares) >= 0.5
