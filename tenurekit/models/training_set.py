@@ -32,12 +32,15 @@ from tenurekit.models.histograms import Grid, runs
 from tenurekit.models.profiles import Profiles
 from tenurekit.operators.prepare import with_label
 from tenurekit.operators.splits import with_folds
-from tenurekit.runtime import concurrently, settle_worker, ship_package, stage, task_count
+from tenurekit.runtime import concurrently, key_sizes, settle_worker, ship_package, stage, task_count
 from tenurekit.spec import PANEL, SEED, PanelSpec
 
 # The "held-out fold" of the fit that uses every training record.
 NO_FOLD = -1
 
+# A task counts about this many records into cells at most.
+MAX_COUNTED_RECORDS = 500_000
+
 BLOCK_CELLS = 32_768
 MIN_BLOCKS = 2
 MAX_BLOCKS_PER_TASK = 32
@@ -52,8 +55,25 @@ def training_records(panel: DataFrame, spec: PanelSpec = PANEL) -> DataFrame:
 
 
 def count_cells(records: DataFrame, spec: PanelSpec, *extra: str) -> DataFrame:
-    """One row per different profile, label and `extra` columns, with the number of records in `copies`."""
-    return records.groupBy(*spec.numeric, *spec.categorical, *extra, "target").agg(F.count("*").alias("copies"))
+    """One row per different profile, label and `extra` columns, with the number of records in `copies`.
+
+    Many records are counted only after a shuffle into as many tasks as they need, so no task's hash table grows with
+    the panel or its files. Where one cell has too many records for a task, they are first counted in several.
+    """
+    cell = [*spec.numeric, *spec.categorical, *extra, "target"]
+    n_records, fullest = key_sizes(records, cell)
+    n_tasks = task_count(records.sparkSession, n_records, MAX_COUNTED_RECORDS)
+
+    def counted(rows: DataFrame, by: list[str]) -> DataFrame:
+        if n_records > MAX_COUNTED_RECORDS:
+            # Dealt by the columns themselves, the rows would be shuffled again if one is a constant, as `fold` may be.
+            rows, by = rows.withColumn("_hash", F.hash(*by)).repartition(n_tasks, "_hash"), [*by, "_hash"]
+        return rows.groupBy(*by).agg(F.sum("copies").alias("copies")).drop("_hash")
+
+    rows = records.select(*cell, F.lit(1).alias("copies"))
+    if fullest > MAX_COUNTED_RECORDS:
+        rows = counted(rows.withColumn("_salt", F.spark_partition_id()), [*cell, "_salt"])
+    return counted(rows, cell)
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tenurekit.runtime import task_count
+from tenurekit.runtime import key_sizes, task_count
 from tenurekit.sources.tables import RECORD_FIELDS
 from tenurekit.spec import PANEL
 
@@ -20,8 +20,6 @@ UPDATE_ORDER = ("changed_at", "update_id")
 MAX_SORTED_ROWS = 500_000
 MIN_SORTED_ROWS = 10_000
 
-_KEY_SLOTS = 16_384
-
 
 def _newest_first(key: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*key).orderBy(*map(F.desc_nulls_last, order))
@@ -33,8 +31,7 @@ def latest_versions(df: DataFrame, key: Sequence[str], order: Sequence[str], n:
     The keys are counted first, and the rows are sorted only after a shuffle into as many tasks as they need, so no
     sort grows with the table or its files. Where a key has too many versions for a task, they are thinned in several.
     """
-    slots = df.groupBy(F.pmod(F.xxhash64(*key), F.lit(_KEY_SLOTS))).count()
-    n_rows, fullest = (size or 0 for size in slots.agg(F.sum("count"), F.max("count")).first())
+    n_rows, fullest = key_sizes(df, key)
     n_tasks = min(task_count(df.sparkSession, n_rows, MAX_SORTED_ROWS), 1 + n_rows // MIN_SORTED_ROWS)
 
     def newest(rows: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from pathlib import Path
@@ -18,6 +18,7 @@ from zipfile import ZipFile
 
 from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenurekit.sources.files import temporary_folder
 
@@ -28,6 +29,7 @@ MAX_CONCURRENT_JOBS = 12
 # Whole lines of text gain nothing from a dictionary, so staging them takes a stronger codec instead.
 TEXT_LAYOUT = {"compression": "zstd"}
 
+_KEY_SLOTS = 16_384
 _PACKAGE = Path(__file__).resolve().parent
 _setup_lock = threading.Lock()
 _shipped_to: set[str] = set()
@@ -91,6 +93,13 @@ def task_count(spark: SparkSession, items: int, per_task: int) -> int:
     return int(max(1, min(spark.sparkContext.defaultParallelism, items), math.ceil(items / per_task)))
 
 
+def key_sizes(df: DataFrame, key: Sequence[str]) -> tuple[int, int]:
+    """The number of rows, and an upper bound on those of any one key, from a fixed number of counters."""
+    slots = df.groupBy(F.pmod(F.xxhash64(*key), F.lit(_KEY_SLOTS))).count()
+    n_rows, fullest = slots.agg(F.sum("count"), F.max("count")).first()
+    return n_rows or 0, fullest or 0
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers, once per application."""
     context = spark.sparkContext
